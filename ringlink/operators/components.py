@@ -1,8 +1,8 @@
 """Connected components by repeated contraction.
 
-Each task reduces its share of the edges to a forest of stars. While these forests are too large to merge in one
-task, every vertex is contracted into one of its star centres, picked by hash, and the search continues on the
-centres alone. The random pick shrinks even a sorted chain by a constant factor per level (Bögeholz, Brand and Todor,
+Each task reduces its bounded share of the edges to a forest of stars. While the edges fill more than one task,
+every vertex is contracted into one of its star centres, picked by hash, and the search continues on the centres
+alone. The random pick shrinks even a sorted chain by a constant factor per level (Bögeholz, Brand and Todor,
 "In-database connected component analysis", ICDE 2020). No step groups the edges of a vertex, so hubs need no care.
 """
 
@@ -14,30 +14,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringlink.operators.joins import skew_join
-from ringlink.sources.scratch import materialise, materialise_measured
+from ringlink.sources.scratch import materialise
 
-EDGES_PER_TASK = 2_000_000
+EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label the ends of undirected ``member_a``, ``member_b`` edges.
+    """Label the ends of undirected ``member_a``, ``member_b`` edges, which should be a stored table.
 
     Returns ``member_id``, ``component_id`` (the smallest id reachable) and ``degree`` (its number of edge ends).
     No task holds more than about ``edges_per_task`` edges at a time.
     """
-    return _components(edges, edges_per_task, level=0)
+    return _components(edges.select("member_a", "member_b"), edges_per_task, level=0)
 
 
 def _components(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
-    counted = edges.selectExpr("member_a", "member_b", "1L AS degree_a", "1L AS degree_b")
-    stars, size = materialise_measured(
-        _star_forests(counted, edges_per_task), rows="count(*)", forests="count_if(starts_forest)"
-    )
-    if size["forests"] <= 1:
-        return stars.drop("starts_forest")
-    if size["rows"] <= edges_per_task:
-        spokes = stars.selectExpr("member_id", "component_id", "degree", "0L AS centre_degree").coalesce(1)
-        return materialise(_star_forests(spokes, edges_per_task).drop("starts_forest"))
+    tasks = edges.count() // edges_per_task + 1
+    stars = materialise(_star_forests(edges.coalesce(tasks), edges_per_task))
+    if tasks == 1:
+        return stars
 
     groups = materialise(
         stars.groupBy("member_id").agg(
@@ -45,11 +40,9 @@ def _components(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
             F.expr("sum(degree) AS degree"),
         )
     )
-    above = _components(_edges_between_groups(stars, groups), edges_per_task, level + 1)
-    merged = materialise(
-        skew_join(groups, above.selectExpr("member_id AS centre", "component_id"), "centre", "left").selectExpr(
-            "member_id", "coalesce(component_id, centre) AS centre", "degree"
-        )
+    above = _components(materialise(_edges_between_groups(stars, groups)), edges_per_task, level + 1)
+    merged = skew_join(groups, above.selectExpr("member_id AS centre", "component_id"), "centre", "left").selectExpr(
+        "member_id", "coalesce(component_id, centre) AS centre", "degree"
     )
     smallest = merged.groupBy("centre").agg(F.expr("min(member_id) AS component_id"))
     return materialise(skew_join(merged, smallest, "centre").select("member_id", "component_id", "degree"))
@@ -67,15 +60,14 @@ def _edges_between_groups(stars: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _star_forests(edges: DataFrame, edges_per_task: int) -> DataFrame:
-    """Solve each run of edges on its own. The four input columns are the two ends and the degree each brings along.
+    """Solve each run of edges on its own, by hooking roots to smaller neighbours and compressing the paths.
 
     The task's code is nested so that it is shipped by value and executors need not have this package installed.
     """
 
     def solve(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        first, second, *degrees = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        ids, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
-        degree = np.bincount(ends, np.concatenate(degrees)).astype(np.int64)
+        endpoints = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
+        ids, ends, degree = np.unique(endpoints, return_inverse=True, return_counts=True)
         parent = np.arange(len(ids))
         ends = ends.reshape(2, -1)
         while ends.size:
@@ -84,9 +76,7 @@ def _star_forests(edges: DataFrame, edges_per_task: int) -> DataFrame:
                 parent = grandparent
             ends = parent[ends]
             ends = ends[:, ends[0] != ends[1]]
-        return pa.record_batch(
-            {"member_id": ids, "component_id": ids[parent], "degree": degree, "starts_forest": ids == ids[0]}
-        )
+        return pa.record_batch({"member_id": ids, "component_id": ids[parent], "degree": degree})
 
     def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_edges = [], 0
@@ -99,4 +89,4 @@ def _star_forests(edges: DataFrame, edges_per_task: int) -> DataFrame:
         if held_edges:
             yield solve(held)
 
-    return edges.mapInArrow(forests, "member_id bigint, component_id bigint, degree bigint, starts_forest boolean")
+    return edges.mapInArrow(forests, "member_id bigint, component_id bigint, degree bigint")

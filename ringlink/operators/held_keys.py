@@ -6,25 +6,32 @@ from pyspark.sql import functions as F
 from ringlink.operators.joins import skew_join
 from ringlink.operators.pair_scoring import PairScoring
 from ringlink.operators.tiles import TILE_SIDE
-from ringlink.sources.scratch import materialise_measured
+from ringlink.sources.scratch import materialise
 
-KEY = ("kind", "key_value")
+KEY = ("key_value", "kind")
+# Of two sides ``a`` and ``b``, the member with fewer hubs.
+PROBE = "if(a.hubs_held <= b.hubs_held, a.member_id, b.member_id) AS probe"
+
+_HUB_SIZE = 48
 
 
 class HeldKeys:
-    """Keys divided into small ones, whose holders can be compared directly, and hubs, whose holders cannot.
+    """Keys divided into small ones, whose holders are compared directly, and hubs, whose holders are not.
 
     ``keys`` has one row per ``member_id``, ``dimension`` (the name of a kind) and ``key_value``. Its ``key_size`` is
-    the same on all rows of a key and at least their number. A hub is a key whose size exceeds ``hub_size``.
+    the same on all rows of a key and at least their number.
+
+    Treating hubs apart takes several more stages, so there are none while every key fits a tile of ``tile_side``.
+    Once one does not, those stages also pay off for keys of a few dozen members.
     """
 
-    def __init__(self, keys: DataFrame, scoring: PairScoring, hub_size: int = TILE_SIDE):
+    def __init__(self, keys: DataFrame, scoring: PairScoring, tile_side: int = TILE_SIDE):
         self.scoring = scoring
-        self.hub_size = hub_size
-        self.is_hub = f"key_size > {hub_size}"
-        numbered = keys.selectExpr("member_id", f"{scoring.kind_number('dimension')} AS kind", "key_value", "key_size")
-        self.rows, measured = materialise_measured(numbered, hub_rows=f"count_if({self.is_hub})")
-        self.has_hubs = bool(measured["hub_rows"])
+        self.tile_side = tile_side
+        kind = f"{scoring.kind_number('dimension')} AS kind"
+        self.rows = materialise(keys.selectExpr("member_id", kind, "key_value", "key_size"))
+        self.has_hubs = not self.rows.where(f"key_size > {tile_side}").isEmpty()
+        self.is_hub = f"key_size > {min(_HUB_SIZE, tile_side) if self.has_hubs else tile_side}"
 
     @property
     def small(self) -> DataFrame:
@@ -36,9 +43,11 @@ class HeldKeys:
 
 
 def merge_evidence(evidence: DataFrame) -> DataFrame:
-    """One row per pair, with the union of its ``kinds`` bit masks. All other columns must be the same for a pair."""
-    pair = [column for column in evidence.columns if column != "kinds"]
-    return evidence.groupBy(*pair).agg(F.expr("bit_or(kinds) AS kinds"))
+    """One row per pair, with the union of its ``kinds`` bit masks and, if it has any, one ``probe``."""
+    merged = {"kinds": "bit_or", "probe": "min"}
+    return evidence.groupBy(*(column for column in evidence.columns if column not in merged)).agg(
+        *(F.expr(f"{merged[column]}({column}) AS {column}") for column in evidence.columns if column in merged)
+    )
 
 
 def look_up_shared(pairs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -16,7 +16,10 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"other_{key}" for key in keys}
-    other = other.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).withColumnsRenamed(renamed)
+    has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    if how in ("inner", "left_semi"):
+        rows = rows.where(has_key)
+    other = other.where(has_key).withColumnsRenamed(renamed)
     joined = rows.join(other, F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in renamed.items())), how)
     return joined.drop(*renamed.values())
 

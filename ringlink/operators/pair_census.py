@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringlink.operators.held_keys import KEY, HeldKeys, look_up_shared, merge_evidence
+from ringlink.operators.held_keys import KEY, PROBE, HeldKeys, look_up_shared, merge_evidence
 from ringlink.operators.joins import skew_join
 from ringlink.operators.pair_scoring import PairScoring
 from ringlink.operators.tiles import TILE_SIDE, group_product, tiled_join
@@ -17,7 +17,6 @@ from ringlink.sources.scratch import materialise
 
 _PAIR = ("a.member_id AS member_a", "b.member_id AS member_b")
 _KINDS = "shiftleft(1L, a.kind) AS kinds"
-_PROBE = "if(a.hubs_held <= b.hubs_held, a.member_id, b.member_id) AS probe"
 _MAX_COUNTED_HUBS = 12
 
 
@@ -37,10 +36,10 @@ def list_pairs(keys: HeldKeys, min_points: int) -> DataFrame:
         is_weak_hub = f"{keys.is_hub} AND kind IN ({', '.join(map(str, weak_kinds))})"
         weak_hubs = keys.rows.where(is_weak_hub)
         holders = _with_hubs_held(keys.rows.where(f"NOT ({is_weak_hub})"), weak_hubs)
-        evidence = holder_pairs(holders, KEY, keys.hub_size).selectExpr(*_PAIR, _PROBE, _KINDS)
+        evidence = holder_pairs(holders, KEY, keys.tile_side).selectExpr(*_PAIR, PROBE, _KINDS)
         pairs, shared = look_up_shared(merge_evidence(evidence), weak_hubs), "(kinds | found_kinds)"
     else:
-        pairs, shared = merge_evidence(holder_pairs(keys.rows, KEY, keys.hub_size).selectExpr(*_PAIR, _KINDS)), "kinds"
+        pairs, shared = merge_evidence(holder_pairs(keys.rows, KEY, keys.tile_side).selectExpr(*_PAIR, _KINDS)), "kinds"
     scored = pairs.selectExpr("member_a", "member_b", f"{scoring.mask_points(shared)} AS base_points")
     return scored.where(f"base_points >= {min_points}")
 
@@ -51,7 +50,7 @@ def with_bonus(pairs: DataFrame, traits: DataFrame, scoring: PairScoring) -> Dat
     for side in "ab":
         packed = traits.selectExpr(f"member_id AS member_{side}", f"struct({', '.join(scoring.trait_columns)}) {side}")
         with_traits = skew_join(with_traits, packed, f"member_{side}")
-    return with_traits.selectExpr(*pairs.columns, f"{scoring.bonus_points} AS bonus_points").selectExpr(
+    return with_traits.selectExpr(*pairs.columns, f"{scoring.bonus()} AS bonus_points").selectExpr(
         "*", "base_points + bonus_points AS total_points"
     )
 
@@ -64,16 +63,16 @@ def count_pairs(keys: HeldKeys, min_points: int, max_counted_hubs: int = _MAX_CO
     combinations to count, so their pairs are listed as well.
     """
     if not keys.has_hubs:
-        listed = merge_evidence(holder_pairs(keys.rows, KEY, keys.hub_size).selectExpr(*_PAIR, _KINDS))
+        listed = merge_evidence(holder_pairs(keys.rows, KEY, keys.tile_side).selectExpr(*_PAIR, _KINDS))
         tallies = listed.selectExpr("kinds", "1L AS pairs")
     else:
         holders = materialise(_with_hubs_held(keys.rows, keys.hubs))
         hubs, is_counted = holders.where(keys.is_hub), f"hubs_held <= {max_counted_hubs}"
-        on_small_keys = holder_pairs(holders.where(f"NOT {keys.is_hub}"), KEY, keys.hub_size).selectExpr(
-            *_PAIR, _PROBE, f"a.{is_counted} AND b.{is_counted} AS is_counted", _KINDS
+        on_small_keys = holder_pairs(holders.where(f"NOT {keys.is_hub}"), KEY, keys.tile_side).selectExpr(
+            *_PAIR, PROBE, f"a.{is_counted} AND b.{is_counted} AS is_counted", _KINDS
         )
-        uncounted = _pairs_between(hubs.where(f"NOT {is_counted}"), hubs, keys.hub_size).selectExpr(
-            *_PAIR, _PROBE, "false", "0L"
+        uncounted = _pairs_between(hubs.where(f"NOT {is_counted}"), hubs, keys.tile_side).selectExpr(
+            *_PAIR, PROBE, "false", "0L"
         )
         moves = look_up_shared(merge_evidence(on_small_keys.union(uncounted)), hubs).selectExpr(
             "stack(2, kinds | found_kinds, 1L, found_kinds, -bigint(is_counted)) AS (kinds, pairs)"

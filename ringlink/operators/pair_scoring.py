@@ -39,9 +39,9 @@ class Closeness:
 
         Cells are slightly wider than the distance, so that floating-point error cannot skip one.
         """
-        usable = "IS NOT NULL" if self.ceiling is None else f"< {self.ceiling + self.distance}D"
+        limit = "double('Infinity')" if self.ceiling is None else f"{self.ceiling + self.distance}D"
         cell = f"floor(greatest(least({self.column} / {self.distance * 1.001}D, 1e12), -1e12))"
-        return f"if({self.column} {usable}, {cell}, NULL)"
+        return f"if({self.column} < {limit}, {cell}, NULL)"
 
 
 @dataclass(frozen=True)
@@ -71,16 +71,13 @@ class PairScoring:
         """SQL for the base points of a bit mask of shared kinds."""
         return self.base_points(lambda number: f"({mask} & {1 << number}) <> 0")
 
-    @property
-    def bonus_points(self) -> str:
-        """SQL over two sides named ``a`` and ``b``."""
-        return f"({' + '.join(f'if({test.passed}, {test.points}, 0)' for test in self.tests)})"
-
-    @property
-    def first_passed(self) -> str:
-        """SQL for the number of the first test that ``a`` and ``b`` pass, or the number of tests if they pass none."""
-        branches = " ".join(f"WHEN {test.passed} THEN {number}" for number, test in enumerate(self.tests))
-        return f"CASE {branches} ELSE {len(self.tests)} END"
+    def bonus(self, void_before: str = "0") -> str:
+        """SQL for the bonus of sides ``a`` and ``b``; negative if they pass a test numbered below ``void_before``."""
+        earned = (
+            f"if({test.passed}, if({number} < {void_before}, {-self.best_bonus() - 1}, {test.points}), 0)"
+            for number, test in enumerate(self.tests)
+        )
+        return f"({' + '.join(earned)})"
 
     def best_bonus(self, first_passed: int = 0) -> int:
         """The greatest bonus of a pair that fails every test before number ``first_passed``."""
@@ -88,5 +85,5 @@ class PairScoring:
 
     @property
     def trait_columns(self) -> list[str]:
-        """SQL that selects the tested columns as plain numbers."""
-        return [f"double({test.column}) AS {test.column}" for test in self.tests]
+        """SQL that selects the tested columns in the form that the tests expect: doubles, with NaN for null."""
+        return [f"coalesce(double({test.column}), double('NaN')) AS {test.column}" for test in self.tests]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringlink.operators.joins import skew_join
-from ringlink.sources.scratch import materialise, materialise_measured
+from ringlink.sources.scratch import materialise
 
 _CROWDED_ABOVE = 64
 
@@ -27,9 +27,9 @@ def count_reached(
     """
     sizes = items.groupBy(*key).agg(F.expr("count(*) AS key_items"), F.expr(f"min({item}) AS first_item"))
     is_crowded = f"key_items > {crowded_above}"
-    held, measured = materialise_measured(skew_join(owned, sizes, key), crowded=f"count_if({is_crowded})")
+    held = materialise(skew_join(owned, sizes, key))
     first_item = F.expr("min(first_item) AS first_item")
-    if not measured["crowded"]:
+    if held.where(is_crowded).isEmpty():
         reached = skew_join(held, items, key)
         return reached.groupBy(*owner).agg(F.expr(f"count(DISTINCT {item}) AS item_count"), first_item)
 

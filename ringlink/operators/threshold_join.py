@@ -18,14 +18,26 @@ from pyspark.sql import functions as F
 
 from ringlink.concurrency import stage
 from ringlink.operators.components import connected_components
-from ringlink.operators.held_keys import KEY, HeldKeys, look_up_shared, merge_evidence
+from ringlink.operators.held_keys import KEY, PROBE, HeldKeys, look_up_shared, merge_evidence
 from ringlink.operators.joins import skew_join, with_group_size
 from ringlink.operators.tiles import spread_join, tiled_join
-from ringlink.sources.scratch import materialise, materialise_measured
+from ringlink.sources.scratch import materialise
 
 _BLOCK = ("block", "test")
+_PAIR = ("member_a", "member_b")
 _ANCHORS_PER_BLOCK = 32
 
+# A fingerprint gives each kind a field of bits, of which each key sets one. Three fields fill a 64-bit word.
+_FIELD_BITS = 21
+_FIELDS_PER_WORD = 3
+
+
+def _may_share(kind: int) -> str:
+    """SQL for whether the fingerprints of sides ``a`` and ``b`` have a common bit in the field of ``kind``."""
+    word, field = divmod(kind, _FIELDS_PER_WORD)
+    mask = ((1 << _FIELD_BITS) - 1) << (field * _FIELD_BITS)
+    return f"(a.marks_{word} & b.marks_{word} & {mask}L) <> 0"
+
 
 class ThresholdJoin:
     """The pairs with at least ``min_total`` points, ``min_bonus`` of them from the bonus and ``min_base`` from keys.
@@ -37,7 +49,7 @@ class ThresholdJoin:
     def __init__(self, keys: HeldKeys, traits: DataFrame, min_total: int, min_bonus: int = 0, min_base: int = 0):
         self._keys = keys
         self._scoring = keys.scoring
-        self._traits = traits.selectExpr("member_id", *keys.scoring.trait_columns)
+        self._traits = traits.selectExpr("member_id", *(test.column for test in keys.scoring.tests))
         self._min_total = min_total
         self._min_bonus = min_bonus
         self._min_base = min_base
@@ -46,31 +58,36 @@ class ThresholdJoin:
         """Every such pair: ``member_a`` < ``member_b``, ``base_points``, ``bonus_points`` and ``total_points``."""
         evidence = self._small_key_evidence()
         if self._keys.has_hubs:
-            blocks, _ = self._blocks
-            evidence = evidence.union(self._hub_candidates(blocks, chosen="true", chosen_count="block_size"))
+            evidence = evidence.union(self._hub_candidates(self._blocks, chosen="true", chosen_count="block_size"))
         return self._qualifying(evidence)
 
-    def spanning_pairs(self, min_degree: int = 1) -> DataFrame:
-        """Enough of :meth:`pairs` to give the same components and the same members with ``min_degree`` partners.
+    def components(self, min_degree: int = 1) -> DataFrame:
+        """``member_id``, ``component_id`` and ``has_min_degree`` in the graph of :meth:`pairs`.
 
-        A farm of look-alike accounts is a clique whose pairs are too many to list. So in a crowded block, members
-        first meet only a few anchors. Those who then have ``min_degree`` partners and lie in the block's main
-        component have nothing to learn from each other; all others are compared with the whole block.
+        A farm of look-alike accounts is a clique whose pairs are too many to list. So in a block too crowded for
+        one tile, members first meet only a few anchors. Those who then have ``min_degree`` partners and lie in the
+        block's main component have nothing to learn from each other; all others are compared with the whole block.
         """
-        hub_size = self._keys.hub_size
-        if not self._keys.has_hubs or self._blocks[1] <= hub_size:
-            return self.pairs().select("member_a", "member_b")
-
-        blocks, _ = self._blocks
-        anchors = min(_ANCHORS_PER_BLOCK, hub_size)
-        is_anchor = f"block_size <= {hub_size} OR abs(xxhash64(member_id) / pow(2, 63)) * block_size < {anchors}"
-        evidence = self._small_key_evidence().union(self._hub_candidates(blocks, is_anchor, str(anchors)))
-        found = materialise(self._qualifying(evidence).select("member_a", "member_b"))
-
-        settled = connected_components(found).where(f"degree >= {min_degree}").drop("degree")
-        crowded = materialise(skew_join(blocks.where(f"block_size > {hub_size}"), settled, "member_id", "left"))
+        is_crowded = f"block_size > {self._keys.tile_side}"
+        if self._keys.has_hubs and not self._blocks.where(is_crowded).isEmpty():
+            first = self._pairs_with_anchors(is_crowded)
+            settled = connected_components(first).where(f"degree >= {min_degree}").drop("degree")
+            edges = first.union(self._pairs_with_outsiders(self._blocks.where(is_crowded), settled)).distinct()
+        else:
+            edges = self.pairs().select(*_PAIR)
+        labelled = connected_components(materialise(edges))
+        return labelled.selectExpr("member_id", "component_id", f"degree >= {min_degree} AS has_min_degree")
+
+    def _pairs_with_anchors(self, is_crowded: str) -> DataFrame:
+        anchors = min(_ANCHORS_PER_BLOCK, self._keys.tile_side)
+        is_chosen = f"NOT {is_crowded} OR abs(xxhash64(member_id) / pow(2, 63)) * block_size < {anchors}"
+        evidence = self._small_key_evidence().union(self._hub_candidates(self._blocks, is_chosen, str(anchors)))
+        return materialise(self._qualifying(evidence).select(*_PAIR))
+
+    def _pairs_with_outsiders(self, blocks: DataFrame, settled: DataFrame) -> DataFrame:
+        members = materialise(skew_join(blocks, settled, "member_id", "left"))
         unfinished = (
-            crowded.groupBy(*_BLOCK, "block_size", "component_id")
+            members.groupBy(*_BLOCK, "block_size", "component_id")
             .agg(F.expr("count(component_id) AS members"))
             .groupBy(*_BLOCK)
             .agg(
@@ -80,30 +97,36 @@ class ThresholdJoin:
             .where("outsiders > 0")
         )
         is_outsider = "NOT coalesce(component_id = main_component, false)"
-        rest = self._hub_candidates(skew_join(crowded, unfinished, _BLOCK), is_outsider, "outsiders")
-        return found.union(self._qualifying(rest).select("member_a", "member_b")).distinct()
+        evidence = self._hub_candidates(skew_join(members, unfinished, _BLOCK), is_outsider, "outsiders")
+        return self._qualifying(evidence).select(*_PAIR)
 
     @stage
     def _profiles(self) -> DataFrame:
-        """Per member that could qualify at all: its traits and, per kind, its keys' fingerprint and greatest size."""
+        """Per member: its traits, its keys' fingerprint, its number of hubs and the size of its largest key per kind."""
         kinds = range(len(self._scoring.kinds))
-        summaries = (
-            self._keys.rows.selectExpr("*", "shiftleft(1L, pmod(hash(key_value), 64)) AS mark")
+        bit = f"kind % {_FIELDS_PER_WORD} * {_FIELD_BITS} + pmod(hash(key_value), {_FIELD_BITS})"
+        marks = {f"marks_{word}": word for word in range(kinds[-1] // _FIELDS_PER_WORD + 1)}
+        profiles = (
+            self._keys.rows.selectExpr("*", f"kind div {_FIELDS_PER_WORD} AS word", f"shiftleft(1L, {bit}) AS mark")
             .groupBy("member_id")
             .agg(
-                F.expr(f"count_if({self._keys.is_hub}) AS hubs_held"),
-                *(F.expr(f"bit_or(if(kind = {kind}, mark, 0)) AS marks_{kind}") for kind in kinds),
+                F.expr(f"sum(int({self._keys.is_hub})) AS hubs_held"),
+                *(F.expr(f"bit_or(if(word = {word}, mark, 0)) AS {name}") for name, word in marks.items()),
                 *(F.expr(f"max(if(kind = {kind}, key_size, 0)) AS largest_{kind}") for kind in kinds),
             )
+            .join(self._traits, "member_id")
+        )
+        # Columns that cannot be null keep the generated comparison loop small enough for the JVM to compile.
+        return (materialise(profiles) if self._keys.has_hubs else profiles).selectExpr(
+            "member_id",
+            *(f"coalesce({column}, 0) AS {column}" for column in ("hubs_held", *marks)),
+            *(f"largest_{kind}" for kind in kinds),
+            *self._scoring.trait_columns,
         )
-        best_base = self._scoring.base_points(lambda kind: f"marks_{kind} <> 0")
-        hopeful = summaries.where(f"{best_base} + {self._scoring.best_bonus()} >= {self._min_total}")
-        profiles = hopeful.join(self._traits, "member_id")
-        return materialise(profiles) if self._keys.has_hubs else profiles
 
     @stage
-    def _blocks(self) -> tuple[DataFrame, int]:
-        """The groups within hubs whose members must be compared, and the size of the largest.
+    def _blocks(self) -> DataFrame:
+        """The groups within hubs whose members must be compared, with their ``block_size``.
 
         A member is at home in its own cell and a guest in the next, so close values always meet. The extra last
         test has a single cell; it serves members whose hubs could be enough without any bonus.
@@ -121,41 +144,36 @@ class ThresholdJoin:
             .selectExpr("*", "explode(array(false, true)) AS is_guest")
             .selectExpr("member_id", "xxhash64(hub, cell + int(is_guest)) AS block", "test", "is_guest")
         )
-        blocks, measured = materialise_measured(
-            with_group_size(filed, _BLOCK, "block_size", above=1), largest="coalesce(max(block_size), 0)"
-        )
-        return blocks, measured["largest"]
+        return materialise(with_group_size(filed, _BLOCK, "block_size", above=1))
 
     def _small_key_evidence(self) -> DataFrame:
         holders = skew_join(self._keys.small, self._profiles, "member_id")
-        met = spread_join(holders, holders, KEY, f"a.member_id < b.member_id AND {self._is_hopeful}")
+        met = spread_join(holders, holders, KEY, f"a.member_id < b.member_id AND {self._is_hopeful(self._scoring.bonus())}")
         return self._as_evidence(met, kinds="shiftleft(1L, a.kind)")
 
     def _hub_candidates(self, blocks: DataFrame, chosen: str, chosen_count: str) -> DataFrame:
-        """The hopeful pairs in ``blocks`` with at least one ``chosen`` member, each once per hub."""
+        """The hopeful pairs in ``blocks`` with a ``chosen`` member, left to the block of the first test they pass."""
         members = skew_join(blocks.selectExpr("*", f"{chosen} AS is_chosen"), self._profiles, "member_id")
         condition = f"""
             (a.member_id < b.member_id OR NOT b.is_chosen) AND NOT (a.is_guest AND b.is_guest)
-            AND {self._is_hopeful} AND {self._scoring.first_passed} = a.test"""
+            AND {self._is_hopeful(self._scoring.bonus(void_before='a.test'))}"""
         met = tiled_join(
-            members.where("is_chosen"), members, _BLOCK, chosen_count, "block_size", condition, self._keys.hub_size
+            members.where("is_chosen"), members, _BLOCK, chosen_count, "block_size", condition, self._keys.tile_side
         )
         return self._as_evidence(met, kinds="0L")
 
     def _bonus_needed(self, base_points: str) -> str:
         return f"greatest({self._min_bonus}, {self._min_total} - {base_points})"
 
-    @property
-    def _is_hopeful(self) -> str:
-        best_base = self._scoring.base_points(lambda kind: f"(a.marks_{kind} & b.marks_{kind}) <> 0")
-        return f"{self._scoring.bonus_points} >= {self._bonus_needed(best_base)}"
+    def _is_hopeful(self, bonus: str) -> str:
+        return f"{bonus} >= {self._bonus_needed(self._scoring.base_points(_may_share))}"
 
     def _as_evidence(self, met: DataFrame, kinds: str) -> DataFrame:
         return met.selectExpr(
             "least(a.member_id, b.member_id) AS member_a",
             "greatest(a.member_id, b.member_id) AS member_b",
-            "least(struct(a.hubs_held, a.member_id), struct(b.hubs_held, b.member_id)).member_id AS probe",
-            f"{self._scoring.bonus_points} AS bonus_points",
+            PROBE,
+            f"{self._scoring.bonus()} AS bonus_points",
             f"{kinds} AS kinds",
         )
 
@@ -165,7 +183,7 @@ class ThresholdJoin:
             pairs, shared = look_up_shared(pairs, self._keys.hubs), "(kinds | found_kinds)"
         base_points = f"{self._scoring.mask_points(shared)} AS base_points"
         return (
-            pairs.selectExpr("member_a", "member_b", base_points, "bonus_points")
+            pairs.selectExpr(*_PAIR, base_points, "bonus_points")
             .selectExpr("*", "base_points + bonus_points AS total_points")
             .where(f"base_points >= greatest({self._min_base}, {self._min_total} - bonus_points)")
         )

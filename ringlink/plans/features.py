@@ -39,7 +39,7 @@ def with_key_counts(identities: DataFrame, window_start: date) -> DataFrame:
     active = identities.where(is_active(window_start))
     shared = key_member_counts(identities).where("member_count > 1")
     found = (
-        skew_join(key_rows(active, DIMENSIONS, "identity_id"), shared, ["dimension", "key_value"])
+        skew_join(key_rows(active, DIMENSIONS, "identity_id"), shared, ["key_value", "dimension"])
         .groupBy("identity_id")
         .agg(*(F.expr(f"max(if(dimension = '{name}', member_count, NULL)) AS shared_{name}") for name in DIMENSIONS))
     )

@@ -1,10 +1,11 @@
 """Can the eleven members-per-key counts alone predict who is in a ring?"""
 
-from dataclasses import dataclass, field
+import re
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from ringlink.operators.joins import flag_listed
 from ringlink.plans.features import COUNT_COLUMNS
 from ringlink.plans.identities import IDENTITY
 from ringlink.sources.literals import literal_table
-from ringlink.sources.scratch import materialise_measured
+from ringlink.sources.scratch import materialise, measure
 
 SEED = 1234
 TEST_SHARE = 0.1
@@ -41,12 +42,18 @@ def _with_vector(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(COUNT_COLUMNS), outputCol="features").transform(rows)
 
 
+def _tree_rules(tree: DecisionTreeClassificationModel) -> str:
+    """The tree as nested conditions on named counts."""
+    _, _, rules = tree.toDebugString.partition("\n")
+    return re.sub(r"feature (\d+)", lambda feature: COUNT_COLUMNS[int(feature[1])], rules)
+
+
 @dataclass(frozen=True)
 class Classification:
     """Every row with its ``probability`` and ``prediction``, and tables that describe the fitted model by name."""
 
     predictions: DataFrame
-    descriptions: dict[str, DataFrame] = field(default_factory=dict)
+    descriptions: dict[str, DataFrame]
 
 
 class LearningSet:
@@ -54,9 +61,8 @@ class LearningSet:
 
     def __init__(self, labelled: DataFrame):
         self._spark = labelled.sparkSession
-        self._rows, self._training = materialise_measured(
-            with_holdout(labelled), rows="count_if(NOT is_test)", positives="count_if(NOT is_test AND label = 1)"
-        )
+        self._rows = materialise(with_holdout(labelled))
+        self._training = measure(self._rows.where("NOT is_test"), rows="count(*)", positives="count_if(label = 1)")
 
     def logistic(self) -> Classification:
         """An elastic-net logistic regression on standardised counts, with its coefficients and loss history."""
@@ -76,7 +82,7 @@ class LearningSet:
                 numTrees=3, maxDepth=4, maxBins=32, impurity="gini", featureSubsetStrategy="4", seed=SEED
             )
         )
-        trees = enumerate(tree.toDebugString.partition("\n")[2] for tree in model.trees) if model else []
+        trees = enumerate(map(_tree_rules, model.trees)) if model else []
         descriptions = {"forest_trees": literal_table(self._spark, trees, "tree int, rules string")}
         return Classification(self._predict(model, FOREST_THRESHOLD), descriptions)
 
@@ -124,9 +130,9 @@ def evaluate(model_name: str, predictions: DataFrame) -> DataFrame:
 
 def principal_components(counted: DataFrame, components: int) -> DataFrame:
     """Each row's counts, not centred, projected on the leading axes; an axis's largest entry is made positive."""
-    rows, measured = materialise_measured(counted, rows="count(*)")
+    rows = materialise(counted)
     projections = ["double(NULL)"] * components
-    if measured["rows"] > 1:
+    if rows.count() > 1:
         axes = PCA(k=components, inputCol="features").fit(_with_vector(rows)).pc.toArray().T
         signed = (axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes)
         projections = [

@@ -18,6 +18,10 @@ from ringlink.rules import DEFAULT_RULES, RingRules
 from ringlink.sources.scratch import materialise
 
 
+def _edges(search: ThresholdJoin) -> DataFrame:
+    return materialise(search.pairs().select("member_a", "member_b"))
+
+
 class LinkGraph:
     """The links among the members of ``features``, a stored table, and the rings that they form.
 
@@ -30,7 +34,7 @@ class LinkGraph:
 
     @stage
     def _keys(self) -> HeldKeys:
-        return HeldKeys(linkage.link_keys(self.features, self.rules), self.rules.scoring, self.rules.hub_size)
+        return HeldKeys(linkage.link_keys(self.features, self.rules), self.rules.scoring, self.rules.tile_side)
 
     @property
     def _traits(self) -> DataFrame:
@@ -61,20 +65,18 @@ class LinkGraph:
 
     def components(self) -> DataFrame:
         """Each strongly linked member with its component, that component's size, and its exact degree."""
-        sized = with_group_size(connected_components(self.strong_links()), ["component_id"], "component_size")
+        sized = with_group_size(connected_components(_edges(self._strong_search)), ["component_id"], "component_size")
         return sized.select("member_id", "component_id", "component_size", "degree")
 
     @stage
     def linked_members(self) -> DataFrame:
-        """``member_id``, ``component_id`` and ``is_kept``, found without listing the links inside large cliques."""
-        enough = self.rules.degree_above + 1
-        labelled = connected_components(self._strong_search.spanning_pairs(enough))
-        return labelled.selectExpr("member_id", "component_id", f"degree >= {enough} AS is_kept")
+        """``member_id``, ``component_id`` and ``has_min_degree``, found without listing the links in large cliques."""
+        return self._strong_search.components(min_degree=self.rules.degree_above + 1)
 
     @stage
     def rings(self) -> DataFrame:
         """``ring_id``, ``ring_size`` and ``member_id``: the well-connected members of components with enough of them."""
-        kept = self.linked_members.where("is_kept").selectExpr("component_id AS ring_id", "member_id")
+        kept = self.linked_members.where("has_min_degree").selectExpr("component_id AS ring_id", "member_id")
         sized = with_group_size(kept, ["ring_id"], "ring_size", above=self.rules.size_above)
         return materialise(sized.selectExpr(*scoring.RING, "member_id"))
 
@@ -85,7 +87,7 @@ class LinkGraph:
 
     def communities(self, steps: int) -> DataFrame:
         """Split components into densely linked crews by ``steps`` of label propagation."""
-        edges = materialise(self.strong_links().select("member_a", "member_b"))
+        edges = _edges(self._strong_search)
         components, labels = side_by_side(
             edges.sparkSession, partial(connected_components, edges), partial(propagate_labels, edges, steps)
         )
@@ -94,7 +96,7 @@ class LinkGraph:
 
     def central_members(self, places: int) -> DataFrame:
         """The members with the highest PageRank among the links with a high total, whatever their bonus."""
-        edges = materialise(self._search(self.rules.total_above, bonus_above=-1).pairs().select("member_a", "member_b"))
+        edges = _edges(self._search(self.rules.total_above, bonus_above=-1))
         ranks = page_rank(edges).selectExpr("-round(page_rank, 9) AS position", "member_id", "page_rank", "degree")
         leaders = ranks.orderBy("position", "member_id").limit(places)
         return leaders.selectExpr("posexplode(sort_array(collect_list(struct(*)))) AS (index, leader)").selectExpr(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringlink.functions.measures import LINE_DISCOUNT, cents, floor_mean
-from ringlink.operators.components import connected_components
 from ringlink.operators.held_keys import HeldKeys
 from ringlink.operators.joins import skew_join, with_group_size
 from ringlink.operators.pair_scoring import Closeness, KeyKind, PairScoring
@@ -101,7 +100,7 @@ def _set_value(columns: tuple[str, ...]) -> str:
     return value
 
 
-def similarity_search(identities: DataFrame, profiles: DataFrame, hub_size: int = TILE_SIDE) -> ThresholdJoin:
+def similarity_search(identities: DataFrame, profiles: DataFrame, tile_side: int = TILE_SIDE) -> ThresholdJoin:
     """The search for all pairs of buyers with more than ``POINTS_ABOVE``. ``profiles`` should be a stored table."""
     names = [kind.name for kind in SIMILARITY_SCORING.kinds]
     values = (f"{_set_value(columns)} AS {name}" for name, (_, columns) in zip(names, _COLUMN_SETS))
@@ -110,14 +109,20 @@ def similarity_search(identities: DataFrame, profiles: DataFrame, hub_size: int
         .selectExpr("member_id", *values)
         .unpivot("member_id", names, "dimension", "key_value")
         .where("key_value IS NOT NULL")
-        .distinct()
+        .selectExpr("*", "xxhash64(dimension, key_value) AS digest")
     )
-    shared = with_group_size(held, ["dimension", "key_value"], "key_size", above=1)
-    return ThresholdJoin(HeldKeys(shared, SIMILARITY_SCORING, hub_size), profiles, min_total=POINTS_ABOVE + 1)
+    # Most keys belong to one member. Digests weed these out cheaply; a collision merely lets one through.
+    sizes = (
+        held.groupBy("digest")
+        .agg(F.expr("count(*) AS key_size"), F.expr("min(member_id) < max(member_id) AS is_shared"))
+        .where("is_shared")
+    )
+    shared = skew_join(held, sizes, "digest").select("member_id", "dimension", "key_value", "key_size").distinct()
+    return ThresholdJoin(HeldKeys(shared, SIMILARITY_SCORING, tile_side), profiles, min_total=POINTS_ABOVE + 1)
 
 
 def similarity_rings(search: ThresholdJoin) -> DataFrame:
     """``ring_id``, ``ring_size`` and ``member_id`` of the connected groups larger than ``GROUP_SIZE_ABOVE``."""
-    members = connected_components(search.spanning_pairs()).selectExpr("component_id AS ring_id", "member_id")
+    members = search.components().selectExpr("component_id AS ring_id", "member_id")
     sized = with_group_size(members, ["ring_id"], "ring_size", above=GROUP_SIZE_ABOVE)
     return materialise(sized.select("ring_id", "ring_size", "member_id"))

@@ -123,7 +123,7 @@ class Snapshot:
     @stage
     def similarity_search(self) -> ThresholdJoin:
         stored = side_by_side(self.spark, lambda: self.identities, lambda: materialise(self.spend_profiles))
-        return similarity.similarity_search(*stored, self.rules.hub_size)
+        return similarity.similarity_search(*stored, self.rules.tile_side)
 
     @stage
     def similarity_rings(self) -> DataFrame:

@@ -58,8 +58,8 @@ class RingRules:
     """Kept members that a component needs to be a ring."""
     busy_above: int = 2
     """Ring members active in a clock hour before it can be a peak."""
-    hub_size: int = TILE_SIDE
-    """Keys with more members are searched by blocks. This affects speed only, never a result."""
+    tile_side: int = TILE_SIDE
+    """About the most members that are compared with each other in one place. It never affects a result."""
 
     def window_start(self, run_day: date) -> date:
         return run_day - timedelta(days=self.window_days)

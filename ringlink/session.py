@@ -12,14 +12,27 @@ _REQUIRED = {
 
 # Applied only where the cluster has not made its own choice.
 _PREFERRED = {
+    # Times get Parquet statistics, so filters on them skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Joins hash instead of sorting wherever every partition is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Most groupings here have nearly as many keys as rows, for which a second, small hash map is only overhead.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # The JVM interprets longer methods, which is far slower than not fusing the operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Repeated steps share their generated classes.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Inferring constraints takes time exponential in the columns of a condition, and pair scores have dozens.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 # These can only be chosen when a session starts.
 _AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # One run generates more classes than the default cache holds, and a stream repeats them in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

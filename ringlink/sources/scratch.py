@@ -12,8 +12,7 @@ from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ringlink.concurrency import side_by_side
 from ringlink.sources.files import OwnedFolder
@@ -73,8 +72,6 @@ def materialise_all(*tables: DataFrame) -> list[DataFrame]:
     return side_by_side(tables[0].sparkSession, *(partial(materialise, rows) for rows in tables))
 
 
-def materialise_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialise`, and evaluate SQL ``aggregates`` over the rows in the same pass."""
-    observation = Observation()
-    measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return materialise(rows.observe(observation, *measures)), observation.get
+def measure(stored: DataFrame, /, **aggregates: str) -> dict[str, Any]:
+    """The values of SQL ``aggregates`` over a stored table, from which the next step is planned."""
+    return stored.selectExpr(*(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())).first().asDict()

@@ -1,5 +1,7 @@
 """Text files: tab-separated reports going out, hand-kept lists coming in."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,6 +14,7 @@ _REPORT_FORMAT = {
     "lineSep": "\n",
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": TIME_FORMAT,
@@ -25,7 +28,8 @@ def write_report(rows: DataFrame, path: str) -> None:
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The rows that :func:`write_report` wrote."""
-    return spark.read.schema(schema).options(**_REPORT_FORMAT, multiLine=True).csv(path)
+    # An empty field is always null. A null marker that occurs nowhere keeps a quoted empty text from becoming one too.
+    return spark.read.schema(schema).options(**_REPORT_FORMAT, multiLine=True, nullValue=uuid4().hex).csv(path)
 
 
 def read_whitelist_lines(spark: SparkSession, path: str) -> DataFrame:

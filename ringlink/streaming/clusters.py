@@ -30,7 +30,7 @@ class DeviceClusters:
         """Unite the clusters that ``sign_ins`` connect. Sign-ins that were merged before change nothing."""
         with scratch_scope(self._spark):
             uses = materialise(sign_ins.select("member_id", "device_id").distinct())
-            united = connected_components(self._edges(uses)).drop("degree")
+            united = connected_components(materialise(self._edges(uses))).drop("degree")
             absorbed = united.where("member_id <> component_id").withColumnRenamed("member_id", "cluster_id")
             # An absorbed id is never a cluster's id again, so only current rows match the ids absorbed now.
             moved = skew_join(self._table.read_matching(absorbed, "cluster_id"), absorbed, "cluster_id")

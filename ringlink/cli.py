@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringlink.jobs import daily, detection, features, indexes, legacy, publishing, training
+from ringlink.jobs import daily, detection, features, indexes, legacy, publishing, training, whitelists
 from ringlink.plans.snapshot import Snapshot
 from ringlink.queries.catalogue import NAMED_QUERIES
 from ringlink.rules import DEFAULT_RULES
@@ -55,7 +55,8 @@ def _daily(spark: SparkSession, sources: str, output: str, run_day: date) -> Dat
 
 def _features(spark: SparkSession, sources: str, output: str, run_day: date) -> None:
     """Replace the feature table and its companions."""
-    features.build_features(Snapshot.open(spark, sources), Warehouse(spark, output), DEFAULT_RULES.window_start(run_day))
+    window_start = DEFAULT_RULES.window_start(run_day)
+    features.build_features(Snapshot.open(spark, sources), Warehouse(spark, output), window_start)
 
 
 def _detect(spark: SparkSession, output: str, run_day: date) -> None:
@@ -80,8 +81,8 @@ def _backfill(spark: SparkSession, sources: str, output: str, run_days: list[dat
 
 
 def _load_phones(spark: SparkSession, output: str, text_file: str) -> None:
-    """Replace the table of trusted phones from a text file."""
-    publishing.load_trusted_phones(Warehouse(spark, output), text_file)
+    """Load a text file of phones that later runs trust in addition to those in the sources."""
+    whitelists.load_trusted_phones(Warehouse(spark, output), text_file)
 
 
 def _index(spark: SparkSession, sources: str, output: str) -> None:

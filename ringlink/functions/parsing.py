@@ -1,5 +1,7 @@
 """Read the warehouse's loosely typed text. Whatever is unreadable becomes null; nothing raises."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,16 @@ def time_or_null(text: str) -> Column:
     return F.expr(f"if({text} RLIKE r'{_TIME}', try_cast(left({text}, 19) AS timestamp), NULL)")
 
 
+def on_days(time: str, first: date, last: date | None = None) -> str:
+    """SQL for whether ``time`` lies on or after day ``first`` and, if given, on or before day ``last``.
+
+    Readable times sort as their text does. So the test is made on the stored text, kept as ``<time>_text``, where it
+    reaches the Parquet scan and skips the files of other days.
+    """
+    before_end = f" AND {time}_text < '{last + timedelta(days=1)}'" if last else ""
+    return f"{time}_text >= '{first}'{before_end} AND {time} IS NOT NULL"
+
+
 def code_or_null(text: str) -> Column:
     """One to nine ASCII digits as an integer."""
     return F.expr(f"if({text} RLIKE r'{_CODE}', try_cast({text} AS int), NULL)")

@@ -28,10 +28,13 @@ _DAILY_SOURCES = [name for name in SOURCE_SCHEMAS if name != "sub_orders"]
 
 @dataclass(frozen=True)
 class Retries:
-    """How often a failed stage is tried again, and how long to wait before each new attempt."""
+    """How often a failed stage is tried again. The pause doubles from one second up to its limit."""
 
     times: int = 10
-    pause_seconds: float = 60.0
+    longest_pause_seconds: float = 60.0
+
+    def pause_after(self, attempts: int) -> float:
+        return min(2.0 ** (attempts - 1), self.longest_pause_seconds)
 
 
 DEFAULT_RETRIES = Retries()
@@ -67,7 +70,7 @@ class _RunLog:
                     self.record(stage, f"{type(error).__name__}: {error}", attempts)
                     raise
                 logger.warning("%s %s failed on attempt %d: %s", self._run_day, stage, attempts, error)
-                time.sleep(retries.pause_seconds)
+                time.sleep(retries.pause_after(attempts))
                 attempts += 1
             else:
                 self.record(stage, None, attempts)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ringlink.concurrency import side_by_side
+from ringlink.jobs.whitelists import build_member_whitelist
 from ringlink.plans.identities import with_composites
 from ringlink.plans.reports import members_per_period
 from ringlink.plans.snapshot import Snapshot
@@ -28,13 +29,12 @@ def build_population(snapshot: Snapshot, warehouse: Warehouse) -> DataFrame:
 
 
 def build_features(snapshot: Snapshot, warehouse: Warehouse, window_start: date) -> DataFrame:
-    """Replace the model's inputs, all identities, the population and both whitelists; return the features."""
+    """Replace the model's inputs, all identities, the population and the member whitelist; return the features."""
     features, *_ = side_by_side(
         snapshot.spark,
         lambda: build_model_inputs(snapshot, warehouse, window_start),
         lambda: warehouse.replace(tables.MEMBER_IDENTITIES, with_composites(snapshot.identities)),
         lambda: build_population(snapshot, warehouse),
-        lambda: warehouse.replace(tables.TRUSTED_PHONES, snapshot.trusted_phones),
-        lambda: warehouse.replace(tables.MEMBER_WHITELIST, snapshot.whitelist),
+        lambda: build_member_whitelist(snapshot, warehouse),
     )
     return features

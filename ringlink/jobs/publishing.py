@@ -1,4 +1,4 @@
-"""The publishing job and the upkeep of its hand-made lists."""
+"""The publishing job, and the upkeep of exemptions between its runs."""
 
 from datetime import date
 
@@ -6,20 +6,14 @@ from pyspark.sql import DataFrame
 
 from ringlink.concurrency import side_by_side
 from ringlink.jobs.detection import stored_result
-from ringlink.plans import cleaning, lists
+from ringlink.jobs.whitelists import trusted_phones
+from ringlink.plans import lists
 from ringlink.plans.reports import order_details_on
 from ringlink.plans.snapshot import Snapshot
 from ringlink.sources import tables
-from ringlink.sources.text import read_whitelist_lines
 from ringlink.sources.warehouse import Warehouse
 
 
-def load_trusted_phones(warehouse: Warehouse, text_path: str) -> DataFrame:
-    """Replace the table of trusted phones from a space-delimited text file, or a folder of them."""
-    lines = read_whitelist_lines(warehouse.spark, text_path)
-    return warehouse.replace(tables.TRUSTED_PHONES, cleaning.trusted_phones(lines))
-
-
 def archived_exemptions(warehouse: Warehouse) -> DataFrame:
     return warehouse.read_partitions(tables.LIST_ARCHIVE).where(f"special = '{tables.EXEMPTED}'")
 
@@ -39,7 +33,7 @@ def publish(snapshot: Snapshot, warehouse: Warehouse, run_day: date, exemptions:
     the interception report needs, are stored along the way.
     """
     result = stored_result(warehouse, run_day)
-    details = order_details_on(run_day, warehouse.read(tables.MODELLED_ORDERS), snapshot.orders, snapshot.lines)
+    details = order_details_on(run_day, snapshot.orders, snapshot.lines)
     side_by_side(
         snapshot.spark,
         lambda: add_exemptions(warehouse, exemptions),
@@ -47,7 +41,7 @@ def publish(snapshot: Snapshot, warehouse: Warehouse, run_day: date, exemptions:
     )
     listed = lists.block_list(
         lists.suspect_rows(result, snapshot.orders, snapshot.members),
-        warehouse.read(tables.TRUSTED_PHONES),
+        trusted_phones(snapshot, warehouse),
         warehouse.read(tables.MEMBER_WHITELIST),
         archived_exemptions(warehouse),
     )

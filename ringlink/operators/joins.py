@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to ``other``. Null keys match nothing.
 
-    Adaptive execution splits a hot partition only if both sides of the join come straight from a shuffle. An
-    aggregate on the join key, the usual ``other``, hands its own partitioning to the join and so turns that off.
-    Comparing null-safely gives the join shuffles of its own, at no cost when Spark measures a side small enough
-    to broadcast.
+    Adaptive execution splits a hot partition only if both sides of the join come straight from a shuffle. But
+    ``other`` is usually an aggregate or a join on the same key, which hands its partitioning on and so turns the
+    splitting off. Joining on ``greatest(key, key)``, the same value under another expression, gives ``other`` a
+    shuffle of its own. That costs nothing when Spark measures a side small enough to broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"other_{key}" for key in keys}
@@ -20,8 +20,8 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     if how in ("inner", "left_semi"):
         rows = rows.where(has_key)
     other = other.where(has_key).withColumnsRenamed(renamed)
-    joined = rows.join(other, F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in renamed.items())), how)
-    return joined.drop(*renamed.values())
+    same_key = " AND ".join(f"{key} = greatest({alias}, {alias})" for key, alias in renamed.items())
+    return rows.join(other, F.expr(same_key), how).drop(*renamed.values())
 
 
 def keep_listed(rows: DataFrame, listed: DataFrame, *on: str) -> DataFrame:

@@ -102,7 +102,7 @@ class ThresholdJoin:
 
     @stage
     def _profiles(self) -> DataFrame:
-        """Per member: its traits, its keys' fingerprint, its number of hubs and the size of its largest key per kind."""
+        """Per member: its traits, its keys' fingerprint, its number of hubs and its largest key size per kind."""
         kinds = range(len(self._scoring.kinds))
         bit = f"kind % {_FIELDS_PER_WORD} * {_FIELD_BITS} + pmod(hash(key_value), {_FIELD_BITS})"
         marks = {f"marks_{word}": word for word in range(kinds[-1] // _FIELDS_PER_WORD + 1)}
@@ -148,8 +148,8 @@ class ThresholdJoin:
 
     def _small_key_evidence(self) -> DataFrame:
         holders = skew_join(self._keys.small, self._profiles, "member_id")
-        met = spread_join(holders, holders, KEY, f"a.member_id < b.member_id AND {self._is_hopeful(self._scoring.bonus())}")
-        return self._as_evidence(met, kinds="shiftleft(1L, a.kind)")
+        condition = f"a.member_id < b.member_id AND {self._is_hopeful(self._scoring.bonus())}"
+        return self._as_evidence(spread_join(holders, holders, KEY, condition), kinds="shiftleft(1L, a.kind)")
 
     def _hub_candidates(self, blocks: DataFrame, chosen: str, chosen_count: str) -> DataFrame:
         """The hopeful pairs in ``blocks`` with a ``chosen`` member, left to the block of the first test they pass."""

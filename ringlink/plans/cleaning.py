@@ -27,12 +27,16 @@ def _times(*columns: str) -> dict[str, Column]:
     return {column: time_or_null(column) for column in columns}
 
 
+def _time_and_its_text(column: str) -> dict[str, Column]:
+    return {**_times(column), f"{column}_text": F.expr(column)}
+
+
 def typed_orders(order_snap: DataFrame) -> DataFrame:
     """Orders with their street and three flags: online, valid (online and accepted) and settled."""
     typed = order_snap.withColumns(
         {
             **_texts(*RECEIVER, "order_source", "order_type"),
-            **_times("sale_time"),
+            **_time_and_its_text("sale_time"),
             "order_valid_ind": code_or_null("order_valid_ind"),
             "street": street_of("recept_address_detail"),
         }
@@ -50,6 +54,7 @@ def typed_orders(order_snap: DataFrame) -> DataFrame:
         *ORDER_AMOUNTS,
         "order_source",
         "order_type",
+        "sale_time_text",
     )
 
 
@@ -101,7 +106,8 @@ def typed_coupons(member_coupons: DataFrame) -> DataFrame:
 
 
 def typed_stopped_orders(abnormal_orders: DataFrame) -> DataFrame:
-    return abnormal_orders.withColumns({**_texts("abn_log_record", "follow_up_action"), **_times("create_time")})
+    notes = _texts("abn_log_record", "follow_up_action")
+    return abnormal_orders.withColumns({**notes, **_time_and_its_text("create_time")})
 
 
 def typed_exemptions(exemptions: DataFrame) -> DataFrame:

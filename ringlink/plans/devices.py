@@ -1,11 +1,14 @@
 """Which device and ip each member uses now, from the tracking log and from orders."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
+from ringlink.functions.parsing import on_days
 from ringlink.operators.joins import skew_join
 from ringlink.operators.ranking import latest_rows
 
-FIRST_TRACKED_YEAR = 2018
+TRACKING_START = date(2018, 1, 1)
 
 
 def latest_sign_ins(sign_ins: DataFrame) -> DataFrame:
@@ -25,7 +28,7 @@ def line_devices(lines: DataFrame) -> DataFrame:
 
 def order_devices(orders: DataFrame, ips: DataFrame, devices: DataFrame) -> DataFrame:
     """The distinct member, ip, device and sale time of online orders since tracking began; null where unknown."""
-    online = orders.where(f"is_online AND year(sale_time) >= {FIRST_TRACKED_YEAR}")
+    online = orders.where("is_online").where(on_days("sale_time", TRACKING_START))
     located = skew_join(skew_join(online, devices, "order_no", "left"), ips, "parent_order_no", "left")
     return located.select("member_id", "ip", "device_id", "sale_time").distinct()
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringlink.functions.moments import Moments
+from ringlink.functions.parsing import on_days
 from ringlink.operators.joins import keep_listed, skew_join
 from ringlink.operators.scaling import sample_deviations
 from ringlink.plans.behaviour import BEHAVIOUR_DEFAULTS, with_behaviour
@@ -60,13 +61,12 @@ def member_features(identities: DataFrame, members: DataFrame, coupons: DataFram
 
 def recent_purchases(orders: DataFrame, window_start: date) -> DataFrame:
     """The orders that bring a member into the model: valid, to a complete receiver, from ``window_start`` on."""
-    return member_purchases(orders).where(f"{_HAS_RECEIVER} AND sale_time >= timestamp'{window_start}'")
+    return member_purchases(orders).where(on_days("sale_time", window_start)).where(_HAS_RECEIVER)
 
 
 def modelled_orders(orders: DataFrame, window_start: date) -> DataFrame:
     """The whole history of valid orders of each member and receiver that has a recent purchase."""
-    complete = member_purchases(orders).where(_HAS_RECEIVER)
-    history = keep_listed(complete, recent_purchases(orders, window_start), "member_id", *RECEIVER)
+    history = keep_listed(member_purchases(orders), recent_purchases(orders, window_start), "member_id", *RECEIVER)
     return history.selectExpr("order_no", "member_id", *RECEIVER, "sale_time", "is_settled", *ORDER_AMOUNTS).distinct()
 
 
@@ -94,7 +94,7 @@ def composite_counts(identities: DataFrame, window_start: date) -> DataFrame:
 
 
 def with_z_scores(counts: DataFrame) -> DataFrame:
-    """Add each ``member_count``'s z-score within its dimension, null if they are all equal. ``counts`` is read twice."""
+    """Add each ``member_count``'s z-score within its dimension, null if all are equal. ``counts`` is read twice."""
     moments = Moments("members")
     one_row_per_dimension = (
         counts.groupBy("dimension")

@@ -13,7 +13,13 @@ from ringlink.sources.scratch import materialise
 IDENTITY = ("member_id", "ip", "device_id", *RECEIVER)
 
 # The plain link dimensions with their columns, and the pairs of them that form composite keys.
-PLAIN_DIMENSIONS = {"device": "device_id", "phone": "recept_phone", "street": "street", "ip": "ip", "name": "recept_name"}
+PLAIN_DIMENSIONS = {
+    "device": "device_id",
+    "phone": "recept_phone",
+    "street": "street",
+    "ip": "ip",
+    "name": "recept_name",
+}
 COMPOSITES = (
     "ip_name",
     "ip_phone",
@@ -113,7 +119,8 @@ def with_placeholders(identities: DataFrame, members: DataFrame) -> DataFrame:
     """Identities with their member's values in the warehouse's convention: times as text, and never a null."""
     totals = [f"online_total_{amount}_amt" for amount in ("sale", "discount", "need")]
     times = (f"date_format({time}, '{TIME_FORMAT}') AS {time}" for time in MEMBER_TIMES)
-    rows = skew_join(identities, members, "member_id", "left").selectExpr(*IDENTITY, "street", *times, "ecp_ind", *totals)
+    known = skew_join(identities, members, "member_id", "left")
+    rows = known.selectExpr(*IDENTITY, "street", *times, "ecp_ind", *totals)
     defaults = {"string": f"'{MISSING_TEXT}'", "int": UNKNOWN_CODE, "double": "0D"}
     return rows.selectExpr(
         *(f"coalesce({name}, {defaults[kind]}) AS {name}" if kind in defaults else name for name, kind in rows.dtypes)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from ringlink.functions.measures import LINE_DISCOUNT, cents
 from ringlink.functions.parsing import is_honorific
-from ringlink.operators.joins import drop_listed, flag_listed, skew_join, with_group_size
+from ringlink.operators.joins import drop_listed, flag_listed, keep_listed, skew_join, with_group_size
 from ringlink.operators.ranking import top_rows
 from ringlink.operators.reach import count_reached
 from ringlink.plans.behaviour import BEHAVIOUR_DEFAULTS, with_behaviour
 from ringlink.plans.cleaning import ORDER_AMOUNTS, RECEIVER, member_purchases
+from ringlink.plans.features import COUNT_COLUMNS
 from ringlink.plans.identities import IDENTITY
-from ringlink.plans.lists import IS_ORDINARY
+from ringlink.plans.lists import IS_ORDINARY, TOP_MEMBER_LEVEL
 from ringlink.plans.scoring import RING
 from ringlink.sources.scratch import materialise
 
@@ -131,6 +132,17 @@ def version_overlap(old_rings: DataFrame, new_rings: DataFrame, features: DataFr
     return flag_listed(both.selectExpr("*", f"{outcome} AS outcome"), features, "member_id", "is_modelled")
 
 
+def lost_features(old_rings: DataFrame, new_rings: DataFrame, features: DataFrame) -> DataFrame:
+    """The identities and key counts of modelled members whom only the older model flags, with their old ring."""
+    lost = old_rings.join(new_rings, "member_id", "left_anti")
+    return skew_join(features, lost, "member_id").selectExpr("ring_id AS old_ring_id", *IDENTITY, *COUNT_COLUMNS)
+
+
+def top_level_suspects(suspects: DataFrame, members: DataFrame) -> DataFrame:
+    """The suspect rows of members with the top level."""
+    return keep_listed(suspects, members.where(f"member_level_id = {TOP_MEMBER_LEVEL}"), "member_id")
+
+
 def component_regression_rows(linked: DataFrame, regression: DataFrame) -> DataFrame:
     """The fully dated ``regression`` rows of linked members, by component, less the member it is named after."""
     followers = linked.where("member_id <> component_id").select("component_id", "member_id")

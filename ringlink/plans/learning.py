@@ -111,7 +111,12 @@ class LearningSet:
 
 def evaluate(model_name: str, predictions: DataFrame) -> DataFrame:
     """One row: the sizes of the split, the confusion counts of the test rows, their error and the precision."""
-    outcomes = {"true_positives": (1, 1), "false_positives": (0, 1), "true_negatives": (0, 0), "false_negatives": (1, 0)}
+    outcomes = {
+        "true_positives": (1, 1),
+        "false_positives": (0, 1),
+        "true_negatives": (0, 0),
+        "false_negatives": (1, 0),
+    }
     counts = predictions.selectExpr(
         f"'{model_name}' AS model_name",
         "count_if(NOT is_test) AS train_rows",
@@ -134,8 +139,8 @@ def principal_components(counted: DataFrame, components: int) -> DataFrame:
     projections = ["double(NULL)"] * components
     if rows.count() > 1:
         axes = PCA(k=components, inputCol="features").fit(_with_vector(rows)).pc.toArray().T
-        signed = (axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes)
+        signed = ((axis * np.sign(axis[np.abs(axis).argmax()])).tolist() for axis in axes)
         projections = [
-            " + ".join(f"{weight!r}D * {count}" for weight, count in zip(axis.tolist(), COUNT_COLUMNS)) for axis in signed
+            " + ".join(f"{weight!r}D * {count}" for weight, count in zip(axis, COUNT_COLUMNS)) for axis in signed
         ]
     return rows.selectExpr(*IDENTITY, *(f"{value} AS pc{number}" for number, value in enumerate(projections, 1)))

@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ringlink.operators.joins import drop_listed, flag_listed, keep_listed, skew_join
 from ringlink.plans.cleaning import RECEIVER
 
 # Suspicion levels as consumers expect them: "seriously suspected" for ordinary members, who can be blocked, and
-# "highly suspected" for members with the retailer's ECP mark or an unknown one, who are only reviewed.
+# "highly suspected" for members with the retailer's ECP mark or an unknown one, who never are.
 SERIOUSLY_SUSPECTED = "严重怀疑"
 HIGHLY_SUSPECTED = "非常怀疑"
 IS_ORDINARY = "ecp_ind <=> 0"
@@ -66,3 +67,16 @@ def flag_matches(rows: DataFrame, entries: DataFrame, matches: Mapping[str, str]
 def complaint_lookup(suspects: DataFrame, complaints: DataFrame) -> DataFrame:
     """The suspect rows that any complaint may concern, with the ways in which they match."""
     return flag_matches(suspects, complaints, COMPLAINT_MATCHES).where(" OR ".join(COMPLAINT_MATCHES))
+
+
+def attrition(suspects: DataFrame, phones: DataFrame, whitelist: DataFrame, exemptions: DataFrame) -> DataFrame:
+    """Suspect rows and their members by the first rule of :func:`block_list` that spares them, or ``listed``."""
+    exempted = {f"exempted_{column}": column for column in EXEMPTING_COLUMNS}
+    rows = suspects.selectExpr("*", f"suspicion = '{HIGHLY_SUSPECTED}' AS marked", "recept_phone IS NULL AS no_phone")
+    rows = flag_listed(rows, phones.selectExpr("phone AS recept_phone"), "recept_phone", "trusted_phone")
+    rows = flag_matches(flag_listed(rows, whitelist, "member_id", "whitelisted"), exemptions, exempted)
+    rules = ("marked", "no_phone", "trusted_phone", "whitelisted", *exempted)
+    outcome = f"CASE {' '.join(f'WHEN {rule} THEN {rule!r}' for rule in rules)} ELSE 'listed' END AS outcome"
+    return rows.groupBy(F.expr(outcome)).agg(
+        F.expr("count(*) AS row_count"), F.expr("count(DISTINCT member_id) AS member_count")
+    )

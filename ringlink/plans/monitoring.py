@@ -25,7 +25,7 @@ def _for_every_dimension(*summaries: DataFrame) -> DataFrame:
 
 
 def pair_load(link_keys: DataFrame) -> DataFrame:
-    """Per dimension: its keys, their members, the pairs they imply, and its largest key. ``link_keys`` is read twice."""
+    """Per dimension: its keys, their members, the pairs they imply, and its largest key."""
     keys = (
         link_keys.groupBy("dimension", "key_value")
         .agg(F.expr("count(*) AS size"))
@@ -157,7 +157,7 @@ def approx_attribute_cardinality(orders: DataFrame) -> DataFrame:
         .groupBy("month_start")
         .agg(*summaries)
         .unpivot("month_start", list(attributes), "attribute", "summary")
-        .selectExpr("explode(array(date_format(month_start, 'yyyy-MM'), 'all')) AS sale_month", "attribute", "summary.*")
+        .selectExpr("*", "summary.*", "explode(array(date_format(month_start, 'yyyy-MM'), 'all')) AS sale_month")
         .groupBy("sale_month", "attribute")
         .agg(
             F.expr("sum(filled) AS filled_orders"),

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringlink.functions.measures import LINE_DISCOUNT
+from ringlink.functions.parsing import on_days
 from ringlink.operators.joins import skew_join
 from ringlink.plans.cleaning import RECEIVER
+from ringlink.plans.features import recent_purchases
 from ringlink.plans.identities import IDENTITY
 from ringlink.plans.lists import IS_ORDINARY
 from ringlink.plans.scoring import RING
@@ -49,10 +51,12 @@ def ring_statistics(results: DataFrame, population: DataFrame) -> DataFrame:
     )
 
 
-def order_details_on(day: date, modelled: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines of the ``modelled`` orders sold on ``day``, each with its discount."""
-    on_day = f"date(sale_time) = date'{day}'"
-    sold = skew_join(orders.where(on_day), modelled.where(on_day).select("order_no"), "order_no").distinct()
+def order_details_on(run_day: date, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of the modelled orders sold on ``run_day``, each with its discount.
+
+    The run day lies inside the activity window, so its modelled orders are simply its recent purchases.
+    """
+    sold = recent_purchases(orders, run_day).where(on_days("sale_time", run_day, run_day)).distinct()
     return (
         skew_join(lines, sold, "order_no")
         .selectExpr(
@@ -87,7 +91,7 @@ def flagged_members(result: DataFrame, features: DataFrame) -> DataFrame:
 def intercepted_orders(day: date, stopped: DataFrame, details: DataFrame, listed: DataFrame) -> DataFrame:
     """The orders intercepted on ``day``, with their lines and their buyer's ring and devices where these are known."""
     notes = ("abn_log_record", "follow_up_action")
-    intercepted = stopped.where(f"abn_code = '{INTERCEPTED_CODE}' AND date(create_time) = date'{day}'")
+    intercepted = stopped.where(f"abn_code = '{INTERCEPTED_CODE}'").where(on_days("create_time", day, day))
     bought = skew_join(intercepted.selectExpr("order_no", *notes).distinct(), details, "order_no", "left")
     rings = listed.selectExpr("member_id", *RING, "device_id").distinct()
     return skew_join(bought, rings, "member_id", "left").selectExpr(*RING, "device_id", *details.columns, *notes)

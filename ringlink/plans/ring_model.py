@@ -75,7 +75,7 @@ class LinkGraph:
 
     @stage
     def rings(self) -> DataFrame:
-        """``ring_id``, ``ring_size`` and ``member_id``: the well-connected members of components with enough of them."""
+        """``ring_id``, ``ring_size`` and ``member_id``: the well-connected members, where a component has enough."""
         kept = self.linked_members.where("has_min_degree").selectExpr("component_id AS ring_id", "member_id")
         sized = with_group_size(kept, ["ring_id"], "ring_size", above=self.rules.size_above)
         return materialise(sized.selectExpr(*scoring.RING, "member_id"))
@@ -126,7 +126,7 @@ class LinkGraph:
 
 
 class RingModel(LinkGraph):
-    """A link graph together with the modelled ``orders`` on which its rings are scored."""
+    """A link graph together with the valid ``orders`` on which its rings are scored."""
 
     def __init__(self, features: DataFrame, orders: DataFrame, rules: RingRules = DEFAULT_RULES):
         super().__init__(features, rules)

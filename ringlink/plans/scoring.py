@@ -31,27 +31,19 @@ _HOUR = ("ring_id", "activity", "hour_start")
 
 
 def ring_orders(rings: DataFrame, features: DataFrame, orders: DataFrame) -> DataFrame:
-    """The rows that rings are scored on: each modelled order of a ring member, once per current ip and device."""
-    identities = skew_join(features.selectExpr(*IDENTITY, "street", "register_time"), rings, "member_id")
-    return skew_join(orders, identities, ["member_id", *RECEIVER]).selectExpr(
-        *RING,
-        *IDENTITY,
-        "street",
-        "register_time",
-        "order_no",
-        "is_settled",
-        "sale_time",
-        "need_money",
-        "ticket_money",
-        "discount_money_sum",
-    )
+    """The rows that rings are scored on: ring members' valid ``orders`` to active receivers, per ip and device."""
+    member = (*IDENTITY, "street", "register_time")
+    order = ("order_no", "is_settled", "sale_time", "need_money", "ticket_money", "discount_money_sum")
+    identities = skew_join(features.selectExpr(*member), rings, "member_id")
+    placed = skew_join(orders.selectExpr("member_id", *RECEIVER, *order), identities, ["member_id", *RECEIVER])
+    return placed.selectExpr(*RING, *member, *order).distinct()
 
 
 def _activity_rows(rows: DataFrame) -> DataFrame:
     """Each ring order as a registration and as a sale. Unsettled sales have no say in which hour is the peak."""
-    activities = "stack(2, 'register', register_time, true, 'sale', sale_time, is_settled) AS (activity, moment, counts)"
+    both = "stack(2, 'register', register_time, true, 'sale', sale_time, is_settled) AS (activity, moment, counts)"
     return (
-        rows.selectExpr(*RING, "member_id", "need_money", "discount_money_sum", activities)
+        rows.selectExpr(*RING, "member_id", "need_money", "discount_money_sum", both)
         .where("moment IS NOT NULL")
         .selectExpr("*", "date_trunc('hour', moment) AS hour_start")
     )

@@ -106,8 +106,8 @@ class Snapshot:
     @computed_once
     def model(self, run_day: date) -> RingModel:
         """The ring model on the members who are active as of ``run_day``."""
-        start = self.rules.window_start(run_day)
-        return RingModel(materialise(self.features(start)), self.modelled_orders(start), self.rules)
+        rows = self.features(self.rules.window_start(run_day)).drop(*identities.COMPOSITES)
+        return RingModel(materialise(rows), cleaning.member_purchases(self.orders), self.rules)
 
     def suspects(self, run_day: date) -> DataFrame:
         return lists.suspect_rows(self.model(run_day).ring_features, self.orders, self.members)

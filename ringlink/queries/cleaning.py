@@ -11,7 +11,7 @@ from ringlink.sources.warehouse import Warehouse
 
 def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed row per order, with missing text as null, validity flags and the street of its address."""
-    return Snapshot.open(spark, source_dir).orders.distinct()
+    return Snapshot.open(spark, source_dir).orders.drop("sale_time_text").distinct()
 
 
 def clean_members(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def clean_members(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Repeats, unreadable times, missing link values and dangling ids per source, to judge input before a run."""
+    """Repeats, unreadable times, missing link values and dangling ids per source, to check input before a run."""
     return source_quality(Snapshot.open(spark, source_dir).raw)
 
 

@@ -88,8 +88,23 @@ def ring_goods_exposure(spark: SparkSession, source_dir: str, run_day: date = RU
 def model_version_overlap(spark: SparkSession, source_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Who is flagged by both the older and the current model, who is lost by the change, and who is gained."""
     snapshot = Snapshot.open(spark, source_dir)
-    old, new = side_by_side(spark, lambda: snapshot.similarity_rings, lambda: snapshot.model(run_day).rings)
-    return investigation.version_overlap(old, new, snapshot.model(run_day).features)
+    return investigation.version_overlap(*_old_and_new_rings(snapshot, run_day), snapshot.model(run_day).features)
+
+
+def lost_member_features(spark: SparkSession, source_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """The key counts of active members whom only the older model flags, to see which rule lets them go."""
+    snapshot = Snapshot.open(spark, source_dir)
+    return investigation.lost_features(*_old_and_new_rings(snapshot, run_day), snapshot.model(run_day).features)
+
+
+def _old_and_new_rings(snapshot: Snapshot, run_day: date) -> list[DataFrame]:
+    return side_by_side(snapshot.spark, lambda: snapshot.similarity_rings, lambda: snapshot.model(run_day).rings)
+
+
+def top_level_suspects(spark: SparkSession, source_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """Top-level members caught in rings, with their devices and receivers. They are never blocked, so need a look."""
+    snapshot = Snapshot.open(spark, source_dir)
+    return investigation.top_level_suspects(snapshot.suspects(run_day), snapshot.members)
 
 
 def payment_ratios(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringlink.plans import features, monitoring
+from ringlink.plans import features, lists, monitoring
 from ringlink.plans.cleaning import typed_events
 from ringlink.plans.identities import key_member_counts
 from ringlink.plans.snapshot import Snapshot
@@ -27,6 +27,12 @@ def funnel_by_level(spark: SparkSession, source_dir: str, run_day: date = RUN_DA
     return monitoring.funnel_by_level(member_funnel(spark, source_dir, run_day))
 
 
+def block_list_attrition(spark: SparkSession, source_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """How many suspect rows each publishing rule keeps off the block list, to notice a list that spares too many."""
+    snapshot = Snapshot.open(spark, source_dir)
+    return lists.attrition(snapshot.suspects(run_day), snapshot.trusted_phones, snapshot.whitelist, snapshot.exemptions)
+
+
 def flagged_by_street(spark: SparkSession, source_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Modelled and flagged members per street, to spot workplaces and campuses that are mistaken for rings."""
     model = Snapshot.open(spark, source_dir).model(run_day)

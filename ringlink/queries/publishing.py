@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlink.concurrency import side_by_side
-from ringlink.jobs import detection, publishing, reports
+from ringlink.jobs import detection, publishing, reports, whitelists
 from ringlink.jobs.daily import run_daily
 from ringlink.jobs.features import build_features, build_population
 from ringlink.operators.joins import flag_listed
@@ -18,7 +18,9 @@ from ringlink.sources.scratch import scratch_path
 from ringlink.sources.warehouse import Warehouse
 
 
-def daily_run(spark: SparkSession, source_dir: str, output_dir: str | None = None, run_day: date = RUN_DAY) -> DataFrame:
+def daily_run(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, run_day: date = RUN_DAY
+) -> DataFrame:
     """Run the whole daily job, from features to reports, and return the number of rows in each output."""
     return run_daily(spark, run_day, source_dir, output_dir)
 
@@ -27,7 +29,7 @@ def load_phone_whitelist(spark: SparkSession, source_dir: str, output_dir: str |
     """Lay the source's whitelist lines out as the text file they stand for, and load its trusted phones."""
     text_path = scratch_path(spark)
     Snapshot.open(spark, source_dir).raw("phone_whitelist").write.text(text_path)
-    return publishing.load_trusted_phones(Warehouse(spark, output_dir), text_path)
+    return whitelists.load_trusted_phones(Warehouse(spark, output_dir), text_path)
 
 
 def member_whitelist(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,12 +71,8 @@ def _model_and_publish(snapshot: Snapshot, warehouse: Warehouse, run_day: date,
 
 def daily_order_details(spark: SparkSession, source_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """What modelled members bought on the run day, line by line, with each line's discount."""
-    return _order_details(Snapshot.open(spark, source_dir), run_day)
-
-
-def _order_details(snapshot: Snapshot, run_day: date) -> DataFrame:
-    modelled = snapshot.modelled_orders(window_start=run_day)
-    return order_details_on(run_day, modelled, snapshot.orders, snapshot.lines)
+    snapshot = Snapshot.open(spark, source_dir)
+    return order_details_on(run_day, snapshot.orders, snapshot.lines)
 
 
 def daily_flagged_report(
@@ -91,7 +89,7 @@ def intercepted_orders_report(
 ) -> DataFrame:
     """Export the orders that were intercepted on the run day, with what was bought and the buyer's ring."""
     snapshot = Snapshot.open(spark, source_dir)
-    details = _order_details(snapshot, run_day)
+    details = order_details_on(run_day, snapshot.orders, snapshot.lines)
     rows = intercepted_orders(run_day, snapshot.stopped_orders, details, snapshot.block_list(run_day))
     return Warehouse(spark, output_dir).export(f"{run_day}/intercepted_orders", rows)
 

@@ -38,7 +38,9 @@ def ring_purchase_sync(spark: SparkSession, source_dir: str, run_day: date = RUN
     """How alike each ring's purchases are in time, amount paid and discount during its peak hours."""
     model = Snapshot.open(spark, source_dir).model(run_day)
     measured = scoring.synchrony(model.ring_orders, model.rules.busy_above).where("sale_members IS NOT NULL")
-    return measured.selectExpr(*scoring.RING, "sale_members AS peak_members", "raw_sale_time", "raw_paid", "raw_discount")
+    return measured.selectExpr(
+        *scoring.RING, "sale_members AS peak_members", "raw_sale_time", "raw_paid", "raw_discount"
+    )
 
 
 def ring_scores(spark: SparkSession, source_dir: str, run_day: date = RUN_DAY) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH held AS (
-    SELECT *, key_value IS NOT NULL AND count(DISTINCT member_id) OVER (PARTITION BY dimension, key_value) > 2 AS is_shared
+    SELECT *,
+           key_value IS NOT NULL AND count(DISTINCT member_id) OVER (PARTITION BY dimension, key_value) > 2 AS is_shared
     FROM feature_keys
 )
 SELECT dimension,

@@ -1,5 +1,6 @@
 SELECT member_id, dimension, key_value, member_count,
-       register_time IS NOT NULL AND online_first_sale_time IS NOT NULL AND online_last_sale_time IS NOT NULL AS is_dated
+       register_time IS NOT NULL AND online_first_sale_time IS NOT NULL
+           AND online_last_sale_time IS NOT NULL AS is_dated
 FROM build_member_features, LATERAL (VALUES
     ('device', device_id, n_device), ('phone', recept_phone, n_phone), ('ip', ip, n_ip),
     ('street', street, n_street), ('name', recept_name, n_name),

@@ -6,4 +6,6 @@ WITH stopped AS (
                        '%Y-%m-%d %H:%M:%S')::DATE = $run_day
 )
 SELECT DISTINCT ring_id, ring_size, device_id, order_no, d.* EXCLUDE (order_no), abn_log_record, follow_up_action
-FROM stopped LEFT JOIN daily_order_details d USING (order_no) LEFT JOIN publish_block_list b ON b.member_id = d.member_id
+FROM stopped
+LEFT JOIN daily_order_details d USING (order_no)
+LEFT JOIN publish_block_list b ON b.member_id = d.member_id

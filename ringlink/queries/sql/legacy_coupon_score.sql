@@ -1,6 +1,7 @@
 WITH dates AS (
     SELECT ring_id, ring_size, count(DISTINCT member_id) AS members, count(DISTINCT acquire_time) AS claims,
-           stddev_pop(epoch(acquire_time::TIME)) AS claim_deviation, stddev_pop(epoch(sale_time::TIME)) AS sale_deviation
+           stddev_pop(epoch(acquire_time::TIME)) AS claim_deviation,
+           stddev_pop(epoch(sale_time::TIME)) AS sale_deviation
     FROM legacy_ring_base WHERE acquire_time IS NOT NULL GROUP BY ring_id, ring_size, acquire_time::DATE
 ), raw AS (
     SELECT ring_id, ring_size,

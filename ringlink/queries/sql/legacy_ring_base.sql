@@ -1,4 +1,5 @@
-SELECT DISTINCT ring_id, ring_size, member_id, device_id, register_time, acquire_time, sale_time, need_money, ticket_money
+SELECT DISTINCT ring_id, ring_size, member_id, device_id, register_time, acquire_time,
+       sale_time, need_money, ticket_money
 FROM similarity_rings
 JOIN (SELECT DISTINCT member_id, device_id FROM member_identities) USING (member_id)
 JOIN (FROM clean_orders WHERE is_valid) USING (member_id)

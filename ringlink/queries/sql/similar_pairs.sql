@@ -2,7 +2,8 @@
 WITH buyer AS (
     SELECT row_number() OVER () AS row_no, * FROM member_identities JOIN spend_profiles USING (member_id)
 ), held AS (
-    SELECT row_no, member_id, unnest([device_id, recept_address_detail, recept_name, recept_phone, mobile, ip_street]) AS text
+    SELECT row_no, member_id,
+           unnest([device_id, recept_address_detail, recept_name, recept_phone, mobile, ip_street]) AS text
     FROM buyer
 ), candidates AS (
     SELECT DISTINCT a.row_no AS row_a, b.row_no AS row_b

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlink.operators.joins import with_group_size
+from ringlink.plans.cleaning import sign_ins
 from ringlink.plans.snapshot import Snapshot
 from ringlink.queries.defaults import RUN_DAY, WINDOW_START
 from ringlink.sources.warehouse import Warehouse
@@ -61,9 +62,9 @@ def incremental_device_clusters(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, run_day: date = RUN_DAY
 ) -> DataFrame:
     """Store the device clusters up to the run day, merge in the later sign-ins, and show where each member moved."""
-    sign_ins, is_earlier = Snapshot.open(spark, source_dir).sign_ins, f"event_time < timestamp'{run_day}'"
+    events = Snapshot.open(spark, source_dir).raw("tracking_events")
     clusters = DeviceClusters(Warehouse(spark, output_dir))
-    clusters.merge(sign_ins.where(is_earlier))
+    clusters.merge(sign_ins(events.where(f"event_time < '{run_day}'")))
     before = clusters.members().withColumnRenamed("cluster_id", "previous_cluster_id")
-    clusters.merge(sign_ins.where(f"NOT {is_earlier}"))
+    clusters.merge(sign_ins(events.where(f"event_time >= '{run_day}'")))
     return with_group_size(clusters.members(), ["cluster_id"], "cluster_size").join(before, "member_id", "left")

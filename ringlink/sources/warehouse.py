@@ -38,6 +38,9 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def has(self, table: Table) -> bool:
+        return files.exists(self.spark, self.path(table.name))
+
     def replace(self, table: Table, rows: DataFrame, partition: Mapping[str, object] | None = None) -> DataFrame:
         """Replace an unpartitioned table, or one partition of a partitioned one, and return it as stored.
 
@@ -58,7 +61,7 @@ class Warehouse:
     def read_partitions(self, table: Table) -> DataFrame:
         """All partitions of a table with their partition columns; filters on these prune the scan."""
         schema = f"{table.columns}, {table.partitions}"
-        if not files.exists(self.spark, self.path(table.name)):
+        if not self.has(table):
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(self.path(table.name))
 

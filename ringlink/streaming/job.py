@@ -1,5 +1,6 @@
 """What all streaming jobs share: a file stream of one source table, a checkpoint, and a table to keep current."""
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ class StreamJob(ABC):
         """Bring the tables up to date with one batch of raw source rows."""
 
     def start(self, input_dir: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
-        """Follow the Parquet files that land in ``input_dir``: at the interval ``every``, or else until none is left."""
+        """Follow the Parquet files that land in ``input_dir``: at the interval ``every``, or until none is left."""
         reader = self.spark.readStream.schema(SOURCE_SCHEMAS[self.source_table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -44,12 +45,12 @@ class StreamJob(ABC):
         return self.table.read()
 
     def replay(self, history: DataFrame, batches: int) -> DataFrame:
-        """Feed a stored source table through the stream in at least ``batches`` parts, as far as it has the rows."""
+        """Feed a stored source table through the stream in about ``batches`` parts, and return the job's table."""
         landing = f"{self.folder}/replayed"
         if not is_complete(self.spark, landing):
-            write_complete(history, landing, maxRecordsPerFile=-(-history.count() // batches))
+            write_complete(history, landing, maxRecordsPerFile=math.ceil(history.count() / batches))
         file_count = len(self.spark.read.schema(history.schema).parquet(landing).inputFiles())
-        return self.drain(landing, max(file_count // batches, 1))
+        return self.drain(landing, math.ceil(file_count / batches))
 
     def _process_in_scope(self, rows: DataFrame, batch: int) -> None:
         with scratch_scope(self.spark):

@@ -38,9 +38,10 @@ class RingRefresh(StreamJob):
         receivers = """member_id bigint, recept_name string, recept_phone string, recept_address_detail string,
             sale_time timestamp"""
         ordered = "member_id bigint, ip string, device_id string, sale_time timestamp"
+        rings = "ring_id bigint, ring_size bigint, member_id bigint"
         self._receivers = BatchTable(self.spark, f"{self.folder}/receivers", receivers, last_use_of_receivers)
         self._ordered = BatchTable(self.spark, f"{self.folder}/ordered_from", ordered, devices.latest_order_devices)
-        self.table = ReplacedTable(self.spark, f"{self.folder}/table", "ring_id bigint, ring_size bigint, member_id bigint")
+        self.table = ReplacedTable(self.spark, f"{self.folder}/table", rings)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         orders = typed_orders(rows)
@@ -50,6 +51,7 @@ class RingRefresh(StreamJob):
             lambda: self._receivers.commit(batch, last_use_of_receivers(member_purchases(orders))),
             lambda: self._ordered.commit(batch, devices.latest_order_devices(ordered)),
         )
-        identities = store_identities(self._receivers.read(), devices.member_devices(self._tracked, self._ordered.read()))
+        current_devices = devices.member_devices(self._tracked, self._ordered.read())
+        identities = store_identities(self._receivers.read(), current_devices)
         features = member_features(identities, self._standing.members, self._standing.coupons, self._window_start)
         self.table.commit(batch, LinkGraph(materialise(features), self._standing.rules).rings)

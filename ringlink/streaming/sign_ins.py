@@ -46,7 +46,7 @@ class SharedDeviceAlerts(StreamJob):
         self.table = BatchTable(self.spark, f"{self.folder}/table", alerts, merge=newest_per("device_id"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        seen = sign_ins(rows).selectExpr("device_id", "member_id", "event_time AS first_seen", "event_time AS last_seen")
+        seen = sign_ins(rows).selectExpr("*", "event_time AS first_seen", "event_time AS last_seen")
         arrived = materialise(_spans_of_use(seen))
         self._uses.commit(batch, arrived)
         self.table.commit(batch, self._alerts(materialise(self._uses.read_matching(arrived, "device_id"))))

@@ -136,12 +136,14 @@ def _plant_odd_rows(shop: Shop) -> None:
     shop.order(777, "2018-04-11 25:00:00", "unknown member", "p", "丙街1号")
     shop.order(PHONE_RING[1], "2017-08-01 12:00:00", None, None, None, online_order_ind="0", parent_order_no=None)
     shop.order(PHONE_RING[2], "2018-03-18 00:30:00", "n202", "one phone", "甲路202号", paid=None, order_valid_ind="x")
-    for ip, time, event in [("a", "10:00:00", "76"), (" ", "10:00:00.9", "76"), ("b", "11:00:00", "12"), ("c", "x", "76")]:
+    events = [("a", "10:00:00", "76"), (" ", "10:00:00.9", "76"), ("b", "11:00:00", "12"), ("c", "x", "76")]
+    for ip, time, event in events:
         event_time = f"2018-04-01 {time}"
         shop.add("tracking_events", member_id=ODD_MEMBER, ip=ip, device_id="z", event_time=event_time, event_id=event)
     shop.add("tracking_events")
     for code, kind, member in [("k1", None, MARKED), ("k2", 20.0, MARKED), ("k3", 5.0, MARKED), ("k4", 5.0, None)]:
-        shop.add("member_coupons", coupon_code=code, member_id=member, coupon_type=kind, acquire_time="2018-03-05 08:00:00")
+        pack = {"coupon_code": code, "coupon_type": kind, "acquire_time": "2018-03-05 08:00:00"}
+        shop.add("member_coupons", member_id=member, **pack)
     for name, rows in shop.tables.items():
         if name != "member_snap":
             rows.extend(rows[::3])

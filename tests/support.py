@@ -22,7 +22,10 @@ def values_of(frame: DataFrame, column: str) -> set:
 
 
 def _ordered(rows: Iterable[tuple]) -> list[tuple]:
-    return sorted(rows, key=lambda row: repr([round(cell, 5) + 0.0 if isinstance(cell, float) else cell for cell in row]))
+    def without_noise(row: tuple) -> str:
+        return repr([round(cell, 5) + 0.0 if isinstance(cell, float) else cell for cell in row])
+
+    return sorted(rows, key=without_noise)
 
 
 def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:

@@ -29,7 +29,7 @@ UNREADABLE_TIMES = (
 )
 PARSED = {
     text_or_null: {**dict.fromkeys((None, "", "   ", "999999")), " 999999": " 999999", "\t": "\t", "　": "　"},
-    code_or_null: {"040": 40, "999999999": 999999999, **dict.fromkeys((None, "", "-1", " 1", "1\n", "１", "1234567890"))},
+    code_or_null: {"040": 40, "999999999": 999999999, **dict.fromkeys((None, "", "-1", " 1", "1\n", "１", "1" * 10))},
     street_of: {
         "甲市 乙路12号": "甲市 乙路",
         " 乙路 B座": " 乙路 ",

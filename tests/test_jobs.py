@@ -17,7 +17,7 @@ from ringlink.sources.warehouse import Warehouse
 from tests import shop
 from tests.support import assert_matches_definition, assert_rows, rows_of, values_of
 
-AT_ONCE = daily.Retries(times=10, pause_seconds=0)
+AT_ONCE = daily.Retries(times=10, longest_pause_seconds=0)
 SPARED = {shop.TOP_LEVEL, shop.TRUSTED, shop.MARKED, shop.EXEMPTED_EARLY, shop.EXEMPTED_LATE}
 LISTED = {*shop.DEVICE_RING, *shop.SECOND_DEVICE_RING, *shop.PHONE_RING} - SPARED
 

@@ -31,12 +31,22 @@ def test_null_keys_match_nothing(spark):
     assert_rows(flag_listed(rows, listed, "k", "found"), [("a", True), ("b", False), (None, False), ("", False)])
 
 
-def test_a_key_with_a_third_of_the_rows_is_split_when_joined_to_its_own_aggregate(spark):
-    rows = spark.range(0, 60_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS load")
+@pytest.fixture
+def skewed(spark):
+    """Rows of which a third have the key 0, in a session that treats them as too large to broadcast."""
     with settings(spark, AS_IF_LARGE):
-        sized = with_group_size(rows, ["k"], "size").selectExpr("max(size)", "max(load / size)")
-        assert "skew=true" in executed_plan(sized)
-        assert sized.collect()[0][0] == 20_000
+        yield spark.range(0, 60_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS load")
+
+
+def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed):
+    sized = with_group_size(skewed, ["k"], "size").selectExpr("max(size)", "max(load / size)")
+    assert "skew=true" in executed_plan(sized)
+    assert sized.collect()[0][0] == 20_000
+
+
+def test_a_hot_key_is_split_when_the_other_side_comes_from_a_join_on_that_key(spark, skewed):
+    other = skew_join(spark.range(9000).toDF("k"), spark.range(500).selectExpr("id AS k", "id + 1 AS v"), "k", "left")
+    assert "skew=true" in executed_plan(skew_join(skewed, other, "k").groupBy("k").max("load", "v"))
 
 
 def test_latest_rows_keep_ties_once_and_are_cut_before_the_shuffle(spark):
@@ -49,9 +59,8 @@ def test_latest_rows_keep_ties_once_and_are_cut_before_the_shuffle(spark):
 def test_group_product_equals_a_plain_join_and_spreads_one_group_over_all_tasks(spark):
     left = [("hot", n) for n in range(60)] + [("cold", 1), ("cold", 1), ("left only", 2), (None, 3)]
     right = [("hot", n) for n in range(45)] + [("cold", None), (None, 4)] + [("right only", n) for n in range(9)]
-    product = group_product(
-        literal_table(spark, left, "k string, x int"), literal_table(spark, right, "k string, y int"), ["k"], tile_side=5
-    )
+    sides = literal_table(spark, left, "k string, x int"), literal_table(spark, right, "k string, y int")
+    product = group_product(*sides, ["k"], tile_side=5)
     rows = product.withColumn("task", F.spark_partition_id()).collect()
     assert Counter(row[:3] for row in rows) == Counter((k, x, y) for k, x in left for j, y in right if k and k == j)
     assert max(Counter(row.task for row in rows).values()) < len(rows) / 2

@@ -62,7 +62,8 @@ def test_the_logistic_fit_comes_within_a_percent_of_the_least_loss(spark, data_d
 
     def loss(weights):
         margins, slopes = design @ weights, weights[1:]
-        return np.mean(np.logaddexp(0, margins) - labels * margins) + 0.24 * np.abs(slopes).sum() + 0.03 * slopes @ slopes
+        penalty = 0.24 * np.abs(slopes).sum() + 0.03 * slopes @ slopes
+        return np.mean(np.logaddexp(0, margins) - labels * margins) + penalty
 
     best, step = np.zeros(design.shape[1]), 0.3
     for _ in range(3000):
@@ -77,7 +78,8 @@ def test_the_logistic_fit_comes_within_a_percent_of_the_least_loss(spark, data_d
 def test_the_forest_rivals_the_best_single_threshold_and_the_job_reports_the_same_model(spark, data_dir, tmp_path):
     rows = with_counts(spark, data_dir, queries.ring_forest_model(spark, data_dir))
     training, test = rows.query("not is_test"), rows.query("is_test")
-    errors = [((training[name] > bound) != training.label).mean() for name in COUNT_COLUMNS for bound in set(rows[name])]
+    stumps = (training[name] > bound for name in COUNT_COLUMNS for bound in set(rows[name]))
+    errors = [(guess != training.label).mean() for guess in stumps]
     assert (training.prediction != training.label).mean() <= min(errors) + 0.03
 
     measures = {row.model_name: row for row in queries.train_ring_classifiers(spark, data_dir, str(tmp_path)).collect()}

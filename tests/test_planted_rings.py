@@ -18,7 +18,8 @@ pytestmark = pytest.mark.usefixtures("shared_stages")
 
 def test_rings_are_found_but_no_family_gateway_or_lapsed_ring(spark, shop_dir):
     planted = (DEVICE_RING, SECOND_DEVICE_RING, PHONE_RING)
-    assert_rows(rings.ring_members(spark, shop_dir), [(ring[0], len(ring), member) for ring in planted for member in ring])
+    expected = [(ring[0], len(ring), member) for ring in planted for member in ring]
+    assert_rows(rings.ring_members(spark, shop_dir), expected)
 
 
 def test_the_perfectly_synchronised_ring_scores_highest_and_one_without_devices_stays_unscored(spark, shop_dir):

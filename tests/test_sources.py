@@ -59,8 +59,8 @@ def test_reports_read_back_exactly(spark, tmp_path):
     pieces = ["\t", "\n", "\r", "\r\n", "\0", '"', '""', "\\", " ", "#", ",", "|", "a", "路", "😀", "\\N"]
     chance = random.Random(1)
     texts = [None, "", "null", *("".join(chance.choices(pieces, k=chance.randrange(1, 6))) for _ in range(600))]
-    times = [None, datetime(2018, 4, 17, 1, 2, 3)]
-    rows = [(text, chance.choice([None, 0.1 + 0.2, -1e-7]), chance.choice(times), chance.choice(texts)) for text in texts]
+    amounts, times = [None, 0.1 + 0.2, -1e-7], [None, datetime(2018, 4, 17, 1, 2, 3)]
+    rows = [(text, chance.choice(amounts), chance.choice(times), chance.choice(texts)) for text in texts]
     table = literal_table(spark, [*rows, (None,) * 4], "first string, amount double, time timestamp, last string")
     assert_rows(Warehouse(spark, str(tmp_path)).export("report", table), map(tuple, table.collect()))
     headers = {part.read_text().partition("\n")[0] for part in (tmp_path / "reports" / "report").glob("*.tsv")}

@@ -1 +1,5 @@
-"""Column expressions. Arguments are column names or SQL expressions, so that helpers compose as text."""
+"""Column expressions. Arguments are column names or SQL expressions, so that helpers compose as text.
+
+The library builds its wide expressions from SQL text throughout: every Column method is a call into the JVM, and the
+thousands that a model run would need cost seconds before any data is read.
+"""

@@ -6,16 +6,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringlink.functions.moments import Moments
+from ringlink.sources.scratch import measure
 
-_RELATIVE_TOLERANCE = 1e-9
+_NOISE = 1e-9
 
 
 def sample_deviations(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The sample standard deviation of each whole-number column: exactly 0 if constant, None below two rows."""
-    sums = rows.agg(*(aggregate for column in columns for aggregate in Moments(column).of(column)))
-    deviations = sums.selectExpr(*(f"{Moments(column).deviation(sample=True)} AS {column}" for column in columns))
-    return deviations.first().asDict()
+    """The sample standard deviation of each column, or None below two rows.
+
+    Counts are compared with it, so a whole number, 0 above all, is returned without floating-point residue.
+    """
+    deviations = measure(rows, **{column: f"stddev_samp({column})" for column in columns})
+    for column, deviation in deviations.items():
+        if deviation and abs(deviation - round(deviation)) < _NOISE:
+            deviations[column] = float(round(deviation))
+    return deviations
 
 
 def scale_min_max(
@@ -29,7 +34,7 @@ def scale_min_max(
     extremes = rows.selectExpr(*(f"array(min({value}), max({value}))" for value in scaled.values())).first()
     columns = {}
     for (name, value), (low, high) in zip(scaled.items(), extremes):
-        if low is None or math.isclose(low, high, rel_tol=_RELATIVE_TOLERANCE, abs_tol=absolute_tolerance):
+        if low is None or math.isclose(low, high, rel_tol=_NOISE, abs_tol=absolute_tolerance):
             columns[name] = F.lit(if_constant).cast("double")
         else:
             columns[name] = (F.expr(value) - low) / (high - low)

@@ -32,7 +32,10 @@ def _time_and_its_text(column: str) -> dict[str, Column]:
 
 
 def typed_orders(order_snap: DataFrame) -> DataFrame:
-    """Orders with their street and three flags: online, valid (online and accepted) and settled."""
+    """Orders with their street and three flags: online, valid (online and accepted) and settled.
+
+    ``sale_time_text`` keeps the stored text for date filters; see :func:`ringlink.functions.parsing.on_days`.
+    """
     typed = order_snap.withColumns(
         {
             **_texts(*RECEIVER, "order_source", "order_type"),

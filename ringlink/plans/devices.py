@@ -26,10 +26,15 @@ def line_devices(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("order_no", "device_no AS device_id").where("device_id IS NOT NULL").distinct()
 
 
-def order_devices(orders: DataFrame, ips: DataFrame, devices: DataFrame) -> DataFrame:
-    """The distinct member, ip, device and sale time of online orders since tracking began; null where unknown."""
+def traceable_orders(orders: DataFrame) -> DataFrame:
+    """The online orders, valid or not, since ips and devices have been recorded."""
     online = orders.where("is_online").where(on_days("sale_time", TRACKING_START))
-    located = skew_join(skew_join(online, devices, "order_no", "left"), ips, "parent_order_no", "left")
+    return online.select("order_no", "parent_order_no", "member_id", "sale_time")
+
+
+def order_devices(traceable: DataFrame, ips: DataFrame, devices: DataFrame) -> DataFrame:
+    """The distinct member, ip, device and sale time of the ``traceable`` orders; null where unknown."""
+    located = skew_join(skew_join(traceable, devices, "order_no", "left"), ips, "parent_order_no", "left")
     return located.select("member_id", "ip", "device_id", "sale_time").distinct()
 
 

@@ -12,7 +12,7 @@ from ringlink.operators.tiles import group_product
 from ringlink.plans.cleaning import member_purchases
 from ringlink.plans.identities import IDENTITY, count_members, key_rows
 from ringlink.plans.scoring import RING
-from ringlink.sources.scratch import materialise
+from ringlink.sources.scratch import materialise, materialise_all
 
 # The weight of each scaled score in the blend.
 BLEND_WEIGHTS = {"register_score": 0.2, "coupon_score": 0.3, "money_score": 0.5}
@@ -144,7 +144,7 @@ def member_receivers(orders: DataFrame, shipments: DataFrame, members: DataFrame
     shipped = skew_join(orders.where("is_online").drop("recept_phone"), shipments.distinct(), "order_no")
     receivers = shipped.selectExpr("member_id", "recept_name", "recept_phone", "recept_address_detail", "street")
     devices = skew_join(ordered.drop("sale_time"), members.select("member_id", "ecp_ind"), "member_id")
-    rows = group_product(materialise(receivers.distinct()), materialise(devices.distinct()), ["member_id"])
+    rows = group_product(*materialise_all(receivers.distinct(), devices.distinct()), ["member_id"])
     return rows.selectExpr(*IDENTITY, "street", "ecp_ind")
 
 

@@ -25,10 +25,10 @@ _PERIOD = ["period_year", "period_month"]
 def members_per_period(orders: DataFrame, members: DataFrame) -> DataFrame:
     """The population that flagged members are set against: registrations per early year, then buyers per month."""
     registered = members.selectExpr("year(register_time) AS period_year", f"{WHOLE_YEAR} AS period_month", "member_id")
-    bought = orders.selectExpr("year(sale_time) AS period_year", "month(sale_time) AS period_month", "member_id")
+    later = orders.where(on_days("sale_time", date(LAST_WHOLE_YEAR + 1, 1, 1)))
     return (
         registered.where(f"period_year <= {LAST_WHOLE_YEAR}")
-        .union(bought.where(f"period_year > {LAST_WHOLE_YEAR}"))
+        .union(later.selectExpr("year(sale_time)", "month(sale_time)", "member_id"))
         .groupBy(_PERIOD)
         .agg(F.expr("count(DISTINCT member_id) AS member_count"))
     )

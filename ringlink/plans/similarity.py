@@ -57,8 +57,12 @@ SIMILARITY_SCORING = PairScoring(
 
 def spend_profiles(orders: DataFrame, lines: DataFrame, members: DataFrame, coupons: DataFrame) -> DataFrame:
     """Per buyer, the times and the spending and coupon measures that are compared, in whole cents and seconds."""
-    purchases = member_purchases(orders).selectExpr("order_no", "member_id", f"{cents('ticket_money')} AS ticket")
-    purchases = purchases.distinct()
+    purchases = (
+        member_purchases(orders)
+        .where("order_no IS NOT NULL")
+        .selectExpr("order_no", "member_id", f"{cents('ticket_money')} AS ticket")
+        .distinct()
+    )
     priced = lines.selectExpr(
         "order_no", "order_detail_no", f"{cents('sale_price')} AS price", f"{cents(LINE_DISCOUNT)} AS discount"
     ).distinct()

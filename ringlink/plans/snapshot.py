@@ -83,7 +83,7 @@ class Snapshot:
 
     @stage
     def order_devices(self) -> DataFrame:
-        return devices.order_devices(self.orders, self.checkout_ips, self.line_devices)
+        return devices.order_devices(devices.traceable_orders(self.orders), self.checkout_ips, self.line_devices)
 
     @stage
     def tracked_devices(self) -> DataFrame:

@@ -1,9 +1,9 @@
--- Closeness alone gives at most 15 points, so a pair needs one equal value worth 10 or more, or both ip and street.
+-- Closeness alone gives at most 17 points, so only rows with some equal value are compared.
 WITH buyer AS (
     SELECT row_number() OVER () AS row_no, * FROM member_identities JOIN spend_profiles USING (member_id)
 ), held AS (
     SELECT row_no, member_id,
-           unnest([device_id, recept_address_detail, recept_name, recept_phone, mobile, ip_street]) AS text
+           unnest([device_id, recept_address_detail, recept_name, recept_phone, ip, street, mobile]) AS text
     FROM buyer
 ), candidates AS (
     SELECT DISTINCT a.row_no AS row_a, b.row_no AS row_b

@@ -50,7 +50,10 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the intermediate tables made inside the block when it ends, as a long-running stream must."""
+    """Free the intermediate tables made inside the block when it ends, as a long-running stream must.
+
+    No DataFrame that reads one of them may be used afterwards.
+    """
     folder = _new_folder(spark)
     outer = _scoped_folder.set(folder)
     try:

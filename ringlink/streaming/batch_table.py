@@ -52,14 +52,15 @@ class BatchTable:
         last = max((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), default=0)
         return last + 1 if is_complete(self._spark, self._folder(last)) else last
 
-    def commit(self, batch: int, rows: DataFrame) -> None:
-        """Store ``rows`` as the changes of ``batch``, unless it is stored already. No batch may be skipped."""
+    def commit(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as the changes of the next ``batch``, unless it is stored already; return its folder."""
         expected = self.next_batch()
         if batch > expected:
             raise ValueError(f"{self._path} needs batch {expected} before batch {batch}")
         if batch == expected:
             stored = self._whole_table(batch, rows) if batch and batch % self._fold_every == 0 else rows
             write_complete(conform(stored, self._schema), self._folder(batch))
+        return self._spark.read.schema(self._schema).parquet(self._folder(batch))
 
     def commit_unseen(self, batch: int, rows: DataFrame, located_by: str) -> None:
         """Commit the distinct ``rows`` that the table does not hold yet. ``located_by`` is a column without nulls."""

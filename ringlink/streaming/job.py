@@ -26,18 +26,22 @@ class StreamJob(ABC):
         self.spark: SparkSession = warehouse.spark
         self.folder = warehouse.path(self.name)
 
+    @abstractmethod
+    def prepare(self, source: DataFrame) -> DataFrame:
+        """Clean, filter and project the raw stream. Done here rather than per batch, this reaches the file scan."""
+
     @abstractmethod
     def process(self, rows: DataFrame, batch: int) -> None:
-        """Bring the tables up to date with one batch of raw source rows."""
+        """Bring the tables up to date with one batch of prepared rows."""
 
     def start(self, input_dir: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
         """Follow the Parquet files that land in ``input_dir``: at the interval ``every``, or until none is left."""
         reader = self.spark.readStream.schema(SOURCE_SCHEMAS[self.source_table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = reader.parquet(input_dir).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self.prepare(reader.parquet(input_dir)).writeStream.foreachBatch(self._process_in_scope)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.foreachBatch(self._process_in_scope).start()
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def drain(self, input_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """Process the files that have landed since the last run and return the job's table."""

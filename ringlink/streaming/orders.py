@@ -7,7 +7,7 @@ from ringlink.functions.measures import second_of_day
 from ringlink.functions.moments import Moments
 from ringlink.operators.joins import flag_listed, keep_listed
 from ringlink.plans.cleaning import member_purchases, typed_orders
-from ringlink.plans.devices import order_devices
+from ringlink.plans.devices import order_devices, traceable_orders
 from ringlink.plans.lists import flag_matches
 from ringlink.rules import DEFAULT_RULES
 from ringlink.sources.scratch import materialise, materialise_all
@@ -16,6 +16,7 @@ from ringlink.streaming.batch_table import BatchTable, newest_per
 from ringlink.streaming.job import StreamJob
 
 _BLOCKING_MATCHES = {"by_member": "member_id", "by_phone": "recept_phone", "by_address": "recept_address_detail"}
+_HIT_FLAGS = (*_BLOCKING_MATCHES, "by_device")
 _BURST = ("hour_start", "street")
 
 
@@ -31,8 +32,11 @@ class OrderDevices(StreamJob):
         columns = "member_id bigint, ip string, device_id string, sale_time timestamp"
         self.table = BatchTable(self.spark, f"{self.folder}/table", columns)
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return traceable_orders(typed_orders(source))
+
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.table.commit_unseen(batch, order_devices(typed_orders(rows), self._ips, self._devices), "sale_time")
+        self.table.commit_unseen(batch, order_devices(rows, self._ips, self._devices), "sale_time")
 
 
 class OrderInterception(StreamJob):
@@ -45,15 +49,17 @@ class OrderInterception(StreamJob):
         super().__init__(warehouse)
         self._block_list = materialise(block_list)
         self._from_listed_devices = materialise(keep_listed(devices, self._block_list, "device_id").select("order_no"))
-        flags = ", ".join(f"{flag} boolean" for flag in (*_BLOCKING_MATCHES, "by_device"))
+        flags = ", ".join(f"{flag} boolean" for flag in _HIT_FLAGS)
         columns = f"order_no bigint, member_id bigint, sale_time timestamp, {flags}"
         self.table = BatchTable(self.spark, f"{self.folder}/table", columns)
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return typed_orders(source).where("is_online").selectExpr("order_no", "sale_time", *_BLOCKING_MATCHES.values())
+
     def process(self, rows: DataFrame, batch: int) -> None:
-        screened = flag_matches(typed_orders(rows).where("is_online"), self._block_list, _BLOCKING_MATCHES)
+        screened = flag_matches(rows, self._block_list, _BLOCKING_MATCHES)
         screened = flag_listed(screened, self._from_listed_devices, "order_no", "by_device")
-        flags = (*_BLOCKING_MATCHES, "by_device")
-        hits = screened.where(" OR ".join(flags)).selectExpr("order_no", "member_id", "sale_time", *flags)
+        hits = screened.where(" OR ".join(_HIT_FLAGS)).selectExpr("order_no", "member_id", "sale_time", *_HIT_FLAGS)
         self.table.commit_unseen(batch, hits, "order_no")
 
 
@@ -71,12 +77,15 @@ class PurchaseBursts(StreamJob):
         self._orders = BatchTable(self.spark, f"{self.folder}/orders", orders, merge=_each_once)
         self.table = BatchTable(self.spark, f"{self.folder}/table", bursts, merge=newest_per(*_BURST))
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        purchases = member_purchases(typed_orders(rows)).selectExpr(
-            "street", "date_trunc('hour', sale_time) AS hour_start", "order_no", "member_id", "sale_time"
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return (
+            member_purchases(typed_orders(source))
+            .where("street IS NOT NULL AND sale_time IS NOT NULL")
+            .selectExpr("street", "date_trunc('hour', sale_time) AS hour_start", "order_no", "member_id", "sale_time")
         )
-        arrived = materialise(purchases.where("street IS NOT NULL AND sale_time IS NOT NULL"))
-        self._orders.commit(batch, arrived)
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        arrived = self._orders.commit(batch, rows)
         self.table.commit(batch, self._bursts(self._orders.read_matching(arrived, *_BURST)))
 
     def _bursts(self, orders: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ringlink.concurrency import side_by_side
 from ringlink.plans import devices
-from ringlink.plans.cleaning import member_purchases, typed_orders
+from ringlink.plans.cleaning import RECEIVER, member_purchases, typed_orders
 from ringlink.plans.features import member_features
 from ringlink.plans.identities import last_use_of_receivers, store_identities
 from ringlink.plans.ring_model import LinkGraph
@@ -43,12 +43,15 @@ class RingRefresh(StreamJob):
         self._ordered = BatchTable(self.spark, f"{self.folder}/ordered_from", ordered, devices.latest_order_devices)
         self.table = ReplacedTable(self.spark, f"{self.folder}/table", rings)
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        order = ("order_no", "parent_order_no", "member_id", "sale_time", "sale_time_text", "is_online", "is_valid")
+        return typed_orders(source).where("is_online AND member_id IS NOT NULL").selectExpr(*order, *RECEIVER)
+
     def process(self, rows: DataFrame, batch: int) -> None:
-        orders = typed_orders(rows)
-        ordered = devices.order_devices(orders, self._ips, self._devices)
+        ordered = devices.order_devices(devices.traceable_orders(rows), self._ips, self._devices)
         side_by_side(
             self.spark,
-            lambda: self._receivers.commit(batch, last_use_of_receivers(member_purchases(orders))),
+            lambda: self._receivers.commit(batch, last_use_of_receivers(member_purchases(rows))),
             lambda: self._ordered.commit(batch, devices.latest_order_devices(ordered)),
         )
         current_devices = devices.member_devices(self._tracked, self._ordered.read())

@@ -27,8 +27,11 @@ class LatestDevices(StreamJob):
         columns = "member_id bigint, ip string, device_id string, event_time timestamp"
         self.table = BatchTable(self.spark, f"{self.folder}/table", columns, merge=latest_sign_ins)
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return sign_ins(source)
+
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.table.commit(batch, latest_sign_ins(sign_ins(rows)))
+        self.table.commit(batch, latest_sign_ins(rows))
 
 
 class SharedDeviceAlerts(StreamJob):
@@ -45,10 +48,11 @@ class SharedDeviceAlerts(StreamJob):
         self._uses = BatchTable(self.spark, f"{self.folder}/device_uses", uses, merge=_spans_of_use)
         self.table = BatchTable(self.spark, f"{self.folder}/table", alerts, merge=newest_per("device_id"))
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return sign_ins(source).drop("ip").withColumnRenamed("event_time", "first_seen")
+
     def process(self, rows: DataFrame, batch: int) -> None:
-        seen = sign_ins(rows).selectExpr("*", "event_time AS first_seen", "event_time AS last_seen")
-        arrived = materialise(_spans_of_use(seen))
-        self._uses.commit(batch, arrived)
+        arrived = self._uses.commit(batch, _spans_of_use(rows.selectExpr("*", "first_seen AS last_seen")))
         self.table.commit(batch, self._alerts(materialise(self._uses.read_matching(arrived, "device_id"))))
 
     def _alerts(self, uses: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ def spark():
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "3",
+            # Any join without a condition between its sides fails the test that runs it.
+            "spark.sql.crossJoin.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -106,6 +106,14 @@ def test_republishing_applies_new_exemptions_once_and_keeps_the_archived_day(spa
     assert values_of(publishing.archived_list(warehouse, RUN_DAY), "member_id") == LISTED
 
 
+def test_phones_loaded_from_a_text_file_are_spared_by_the_next_publication(shop_dir, warehouse, tmp_path):
+    text_file = tmp_path / "phones.txt"
+    text_file.write_bytes(f"p{shop.SECOND_DEVICE_RING[0]} a remark\r\n p{shop.SECOND_DEVICE_RING[1]}\r\n".encode())
+    cli.main(["load-phones", "--output", warehouse.folder, "--text-file", str(text_file)])
+    cli.main(["publish", "--sources", shop_dir, "--output", warehouse.folder, "--run-day", str(RUN_DAY)])
+    assert values_of(warehouse.read(tables.CURRENT_LIST), "member_id") == LISTED - {shop.SECOND_DEVICE_RING[0]}
+
+
 def test_backfill_moves_the_window_and_leaves_other_days_alone(spark, shop_dir, warehouse):
     detection.backfill(Snapshot.open(spark, shop_dir), warehouse, [RUN_DAY - timedelta(days=1)])
     current = [shop.DEVICE_RING[0], shop.SECOND_DEVICE_RING[0], shop.PHONE_RING[0]]

@@ -17,33 +17,47 @@ from ringlink.sources.scratch import materialise
 
 _PAIR = ("a.member_id AS member_a", "b.member_id AS member_b")
 _KINDS = "shiftleft(1L, a.kind) AS kinds"
+_SHARE_NOTHING_ELSE = "(a.other_keys & b.other_keys) = 0"
 _MAX_COUNTED_HUBS = 12
 
 
-def holder_pairs(holders: DataFrame, key: Sequence[str], tile_side: int = TILE_SIDE) -> DataFrame:
-    """Holders ``a`` and ``b`` of the same key, with ``a.member_id`` < ``b.member_id``, tiled by ``key_size``."""
-    return tiled_join(holders, holders, key, "key_size", "key_size", "a.member_id < b.member_id", tile_side)
-
-
 def list_pairs(keys: HeldKeys, min_points: int) -> DataFrame:
     """``member_a`` < ``member_b`` and ``base_points`` of every pair with at least ``min_points``.
 
-    Hubs of the kinds that cannot reach ``min_points`` even together add no pair, so they are only looked up.
+    Most pairs in a hub share nothing else, and leave their tile without a shuffle. Hubs of the kinds that cannot
+    reach ``min_points`` even together add no pair, so they are only looked up.
     """
-    scoring = keys.scoring
-    weak_kinds = _weak_kinds(scoring, min_points)
-    if keys.has_hubs and weak_kinds:
-        is_weak_hub = f"{keys.is_hub} AND kind IN ({', '.join(map(str, weak_kinds))})"
-        weak_hubs = keys.rows.where(is_weak_hub)
-        holders = _with_hubs_held(keys.rows.where(f"NOT ({is_weak_hub})"), weak_hubs)
-        evidence = holder_pairs(holders, KEY, keys.tile_side).selectExpr(*_PAIR, PROBE, _KINDS)
-        pairs, shared = look_up_shared(merge_evidence(evidence), weak_hubs), "(kinds | found_kinds)"
+    if keys.has_hubs:
+        is_weak_hub = f"{keys.is_hub} AND getbit({_weak_kinds(keys.scoring, min_points)}L, kind) = 1"
+        holders = materialise(_with_other_keys(keys.rows, KEY, is_weak_hub).where(f"NOT ({is_weak_hub})"))
+        met = _holder_pairs(holders, KEY, keys.tile_side)
+        several = merge_evidence(met.where(f"NOT {_SHARE_NOTHING_ELSE}").selectExpr(*_PAIR, PROBE, _KINDS))
+        completed = look_up_shared(several, keys.rows.where(is_weak_hub))
+        alone = met.where(_SHARE_NOTHING_ELSE).selectExpr(*_PAIR, _KINDS)
+        pairs = alone.union(completed.selectExpr("member_a", "member_b", "kinds | found_kinds"))
     else:
-        pairs, shared = merge_evidence(holder_pairs(keys.rows, KEY, keys.tile_side).selectExpr(*_PAIR, _KINDS)), "kinds"
-    scored = pairs.selectExpr("member_a", "member_b", f"{scoring.mask_points(shared)} AS base_points")
+        pairs = _list_small_keys(keys)
+    scored = pairs.selectExpr("member_a", "member_b", f"{keys.scoring.mask_points('kinds')} AS base_points")
     return scored.where(f"base_points >= {min_points}")
 
 
+def count_shared_keys(holders: DataFrame, key: Sequence[str], name: str, tile_side: int = TILE_SIDE) -> DataFrame:
+    """``member_a`` < ``member_b`` of every pair with a key in common, and as ``name`` the number of such keys.
+
+    ``holders`` is a stored table with one row per ``member_id`` and key, and the key's number of rows as ``key_size``.
+    """
+    is_hub = f"key_size > {tile_side}"
+
+    def counted(met: DataFrame) -> DataFrame:
+        return met.groupBy(*map(F.expr, _PAIR)).agg(F.expr(f"count(*) AS {name}"))
+
+    if holders.where(is_hub).isEmpty():
+        return counted(_holder_pairs(holders, key, tile_side))
+    met = _holder_pairs(materialise(_with_other_keys(holders, key, is_hub)), key, tile_side)
+    alone = met.where(_SHARE_NOTHING_ELSE).selectExpr(*_PAIR, f"1L AS {name}")
+    return alone.union(counted(met.where(f"NOT {_SHARE_NOTHING_ELSE}")))
+
+
 def with_bonus(pairs: DataFrame, traits: DataFrame, scoring: PairScoring) -> DataFrame:
     """Add ``bonus_points`` and ``total_points`` to listed pairs, from one row of ``traits`` per member."""
     with_traits = pairs
@@ -63,12 +77,11 @@ def count_pairs(keys: HeldKeys, min_points: int, max_counted_hubs: int = _MAX_CO
     combinations to count, so their pairs are listed as well.
     """
     if not keys.has_hubs:
-        listed = merge_evidence(holder_pairs(keys.rows, KEY, keys.tile_side).selectExpr(*_PAIR, _KINDS))
-        tallies = listed.selectExpr("kinds", "1L AS pairs")
+        tallies = _list_small_keys(keys).selectExpr("kinds", "1L AS pairs")
     else:
-        holders = materialise(_with_hubs_held(keys.rows, keys.hubs))
+        holders = materialise(_with_other_keys(keys.rows, KEY, keys.is_hub))
         hubs, is_counted = holders.where(keys.is_hub), f"hubs_held <= {max_counted_hubs}"
-        on_small_keys = holder_pairs(holders.where(f"NOT {keys.is_hub}"), KEY, keys.tile_side).selectExpr(
+        on_small_keys = _holder_pairs(holders.where(f"NOT {keys.is_hub}"), KEY, keys.tile_side).selectExpr(
             *_PAIR, PROBE, f"a.{is_counted} AND b.{is_counted} AS is_counted", _KINDS
         )
         uncounted = _pairs_between(hubs.where(f"NOT {is_counted}"), hubs, keys.tile_side).selectExpr(
@@ -85,18 +98,41 @@ def count_pairs(keys: HeldKeys, min_points: int, max_counted_hubs: int = _MAX_CO
     )
 
 
-def _weak_kinds(scoring: PairScoring, min_points: int) -> list[int]:
-    weak, points = [], 0
+def _holder_pairs(holders: DataFrame, key: Sequence[str], tile_side: int) -> DataFrame:
+    """Holders ``a`` and ``b`` of the same key, with ``a.member_id`` < ``b.member_id``."""
+    return tiled_join(holders, holders, key, "key_size", "key_size", "a.member_id < b.member_id", tile_side)
+
+
+def _list_small_keys(keys: HeldKeys) -> DataFrame:
+    return merge_evidence(_holder_pairs(keys.small, KEY, keys.tile_side).selectExpr(*_PAIR, _KINDS))
+
+
+def _weak_kinds(scoring: PairScoring, min_points: int) -> int:
+    """A bit mask of the cheapest kinds, as many as stay below ``min_points`` together."""
+    mask, points = 0, 0
     for number, kind in sorted(enumerate(scoring.kinds), key=lambda numbered: numbered[1].points):
         points += kind.points
         if points < min_points:
-            weak.append(number)
-    return weak
-
-
-def _with_hubs_held(holders: DataFrame, hubs: DataFrame) -> DataFrame:
-    held = hubs.groupBy("member_id").agg(F.expr("count(*) AS hubs_held"))
-    return skew_join(holders, held, "member_id", "left").fillna({"hubs_held": 0})
+            mask |= 1 << number
+    return mask
+
+
+def _with_other_keys(holders: DataFrame, key: Sequence[str], is_hub: str) -> DataFrame:
+    """Add the member's ``hubs_held``, and ``other_keys``: a word in which each of its other keys sets one bit."""
+    marked = holders.selectExpr("*", f"shiftleft(1L, pmod(hash({', '.join(key)}), 64)) AS mark")
+    members = (
+        marked.groupBy("member_id", "mark")
+        .agg(F.expr("count(*) AS keys"), F.expr(f"count_if({is_hub}) AS hubs"))
+        .groupBy("member_id")
+        .agg(
+            F.expr("bit_or(mark) AS marks"),
+            F.expr("bit_or(if(keys > 1, mark, 0)) AS repeated_marks"),
+            F.expr("sum(hubs) AS hubs_held"),
+        )
+    )
+    return skew_join(marked, members, "member_id").selectExpr(
+        *holders.columns, "hubs_held", "(marks & ~mark) | repeated_marks AS other_keys"
+    )
 
 
 def _pairs_between(some: DataFrame, others: DataFrame, tile_side: int) -> DataFrame:

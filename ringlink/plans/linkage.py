@@ -1,10 +1,9 @@
 """Link members through the values that they share."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ringlink.operators.joins import with_group_size
-from ringlink.operators.pair_census import holder_pairs
+from ringlink.operators.pair_census import count_shared_keys
 from ringlink.operators.scaling import sample_deviations
 from ringlink.plans.cleaning import MEMBER_TIMES
 from ringlink.plans.identities import key_value
@@ -43,8 +42,4 @@ def shared_device_pairs(sign_ins: DataFrame, shared_above: int) -> DataFrame:
     """Every pair of members with the number of devices that both used, among those with over ``shared_above`` users."""
     users = sign_ins.select("device_id", "member_id").distinct()
     sharing = materialise(with_group_size(users, ["device_id"], "key_size", above=shared_above))
-    return (
-        holder_pairs(sharing, ["device_id"])
-        .groupBy(F.expr("a.member_id AS member_a"), F.expr("b.member_id AS member_b"))
-        .agg(F.expr("count(*) AS shared_devices"))
-    )
+    return count_shared_keys(sharing, ["device_id"], "shared_devices")

@@ -98,7 +98,8 @@ class Snapshot:
         return identities.store_identities(cleaning.member_purchases(self.orders), self.member_devices)
 
     def features(self, window_start: date) -> DataFrame:
-        return features.member_features(self.identities, self.members, self.coupons, window_start)
+        inputs = side_by_side(self.spark, lambda: self.identities, lambda: self.members, lambda: self.coupons)
+        return features.member_features(*inputs, window_start)
 
     def modelled_orders(self, window_start: date) -> DataFrame:
         return features.modelled_orders(self.orders, window_start)

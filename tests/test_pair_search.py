@@ -7,8 +7,8 @@ from itertools import combinations
 import pytest
 
 from ringlink.operators import threshold_join
-from ringlink.operators.held_keys import HeldKeys
-from ringlink.operators.pair_census import count_pairs, list_pairs, with_bonus
+from ringlink.operators.held_keys import KEY, HeldKeys
+from ringlink.operators.pair_census import count_pairs, count_shared_keys, list_pairs, with_bonus
 from ringlink.operators.pair_scoring import Closeness, KeyKind, PairScoring
 from ringlink.operators.threshold_join import ThresholdJoin
 from ringlink.operators.tiles import TILE_SIDE
@@ -110,3 +110,11 @@ def test_listing_and_counting_agree_with_all_pairs(spark, tile_side):
     expected = list(crowd.scored_pairs(min_base=15))
     assert_rows(with_bonus(list_pairs(keys, min_points=15), traits, SCORING), expected)
     assert_rows(count_pairs(keys, 15, max_counted_hubs=4), Counter(base for _, _, base, _, _ in expected).items())
+
+
+@pytest.mark.parametrize("tile_side", [6, TILE_SIDE])
+def test_shared_keys_are_counted_for_every_pair(spark, tile_side):
+    crowd = Crowd(seed=9)
+    keys, _ = crowd.tables(spark, tile_side)
+    overlaps = ((a, b, len(crowd.keys[a] & crowd.keys[b])) for a, b in combinations(crowd.keys, 2))
+    assert_rows(count_shared_keys(keys.rows, KEY, "shared", tile_side), [row for row in overlaps if row[2]])

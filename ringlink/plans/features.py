@@ -73,11 +73,8 @@ def modelled_orders(orders: DataFrame, window_start: date) -> DataFrame:
 def scaled_key_counts(counted: DataFrame) -> DataFrame:
     """Each count divided by its column's sample standard deviation, or 0 if that is 0. ``counted`` is read twice."""
     deviations = sample_deviations(counted, COUNT_COLUMNS)
-    scaled = (
-        f"{f'{count} / {deviations[count]!r}D' if deviations[count] else '0D'} AS scaled_{dimension}"
-        for dimension, count in zip(DIMENSIONS, COUNT_COLUMNS)
-    )
-    return counted.selectExpr(*IDENTITY, *scaled)
+    scaled = (f"{count} / {deviation!r}D" if deviation else "0D" for count, deviation in deviations.items())
+    return counted.selectExpr(*IDENTITY, *(f"{value} AS scaled_{name}" for name, value in zip(DIMENSIONS, scaled)))
 
 
 def composite_counts(identities: DataFrame, window_start: date) -> DataFrame:

@@ -40,7 +40,10 @@ class OrderDevices(StreamJob):
 
 
 class OrderInterception(StreamJob):
-    """Appends, once, each online order whose member, phone, address or device is on the ``block_list``."""
+    """Appends, once, each online order whose member, phone, address or device is on the ``block_list``.
+
+    The job works on its own copy of the list, so publishing cannot disturb it; restart it to take up a new list.
+    """
 
     name = "order_interception"
     source_table = "order_snap"

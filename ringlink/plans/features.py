@@ -20,6 +20,7 @@ from ringlink.plans.identities import (
     key_rows,
     with_composites,
 )
+from ringlink.sources.scratch import materialise
 
 COUNT_COLUMNS = tuple(f"n_{dimension}" for dimension in DIMENSIONS)
 
@@ -31,14 +32,18 @@ def is_active(window_start: date) -> str:
     return f"{_HAS_RECEIVER} AND last_sale_time >= timestamp'{window_start}'"
 
 
-def with_key_counts(identities: DataFrame, window_start: date) -> DataFrame:
+def store_shared_values(identities: DataFrame) -> DataFrame:
+    """The ``member_count`` of the values with several members: a small part of all values, the same for any window."""
+    return materialise(key_member_counts(identities).where("member_count > 1"))
+
+
+def with_key_counts(identities: DataFrame, shared: DataFrame, window_start: date) -> DataFrame:
     """The active identities with ``n_<dimension>``: how many members, active or not, share each of their values.
 
     Where a value is missing, the count of the device stands in, or else that of the phone. All dimensions are
-    looked up in one narrow join by ``identity_id``, and only values with several members take part in it.
+    looked up among the ``shared`` values in one narrow join, and come back to their rows by ``identity_id``.
     """
     active = identities.where(is_active(window_start))
-    shared = key_member_counts(identities).where("member_count > 1")
     found = (
         skew_join(key_rows(active, DIMENSIONS, "identity_id"), shared, ["key_value", "dimension"])
         .groupBy("identity_id")
@@ -53,9 +58,8 @@ def with_key_counts(identities: DataFrame, window_start: date) -> DataFrame:
     )
 
 
-def member_features(identities: DataFrame, members: DataFrame, coupons: DataFrame, window_start: date) -> DataFrame:
-    """The feature rows: active identities with their composite keys, their member's behaviour and their counts."""
-    counted = with_key_counts(identities, window_start)
+def member_features(counted: DataFrame, members: DataFrame, coupons: DataFrame) -> DataFrame:
+    """The feature rows: ``counted`` identities with their composite keys and their member's behaviour."""
     return with_composites(with_behaviour(counted, members, coupons), *BEHAVIOUR_DEFAULTS, *COUNT_COLUMNS)
 
 

@@ -1,5 +1,6 @@
 """Can the eleven members-per-key counts alone predict who is in a ring?"""
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -23,7 +24,8 @@ TEST_SHARE = 0.1
 LOGISTIC_THRESHOLD = 0.9
 FOREST_THRESHOLD = 0.5
 
-_TRAINING_ROWS_PER_TASK = 250_000
+# Training tasks grow in number and in size alike: one up to this many rows, a thousand at ten billion.
+_ROWS_FOR_ONE_TASK = 10_000
 
 
 def labelled_features(features: DataFrame, flagged: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ class LearningSet:
         """
         if not 0 < self._training["positives"] < self._training["rows"]:
             return None
-        tasks = -(-self._training["rows"] // _TRAINING_ROWS_PER_TASK)
+        tasks = math.ceil(math.sqrt(self._training["rows"] / _ROWS_FOR_ONE_TASK))
         training = self._rows.where("NOT is_test").selectExpr(
             f"xxhash64({', '.join(IDENTITY)}) AS place", "label", *COUNT_COLUMNS
         )

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringlink.functions.parsing import text_or_null, time_or_null
-from ringlink.operators.joins import flag_listed
 from ringlink.plans.cleaning import RECEIVER
 
 
@@ -64,7 +63,9 @@ def _check_table(read_table: Callable[[str], DataFrame], checks: TableChecks) ->
         failed["missing_link_value"] = F.when(any_missing, copies)
     rows, names = rows.withColumns(failed), list(failed)
     if key := checks.foreign_key:
-        rows = flag_listed(rows, read_table(key.parent_table), key.column, "is_known")
+        per_id = rows.groupBy(key.column).agg(*(F.expr(f"sum({name}) AS {name}") for name in ["copies", *names]))
+        known = read_table(key.parent_table).select(key.column).distinct().selectExpr("*", "true AS is_known")
+        rows = per_id.join(known, key.column, "left")
         rows = rows.selectExpr("*", f"if({key.column} IS NULL OR is_known, 0, copies) AS {key.check_name}")
         names.append(key.check_name)
     sums = rows.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in ["copies", *names]))

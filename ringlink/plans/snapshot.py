@@ -1,6 +1,7 @@
 """One state of the source tables, and the stages that several jobs and analyses derive from it."""
 
 from datetime import date
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,9 +98,16 @@ class Snapshot:
     def identities(self) -> DataFrame:
         return identities.store_identities(cleaning.member_purchases(self.orders), self.member_devices)
 
+    @stage
+    def shared_values(self) -> DataFrame:
+        return features.store_shared_values(self.identities)
+
+    def counted_identities(self, window_start: date) -> DataFrame:
+        return features.with_key_counts(self.identities, self.shared_values, window_start)
+
     def features(self, window_start: date) -> DataFrame:
-        inputs = side_by_side(self.spark, lambda: self.identities, lambda: self.members, lambda: self.coupons)
-        return features.member_features(*inputs, window_start)
+        counted = partial(self.counted_identities, window_start)
+        return features.member_features(*side_by_side(self.spark, counted, lambda: self.members, lambda: self.coupons))
 
     def modelled_orders(self, window_start: date) -> DataFrame:
         return features.modelled_orders(self.orders, window_start)

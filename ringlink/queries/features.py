@@ -64,7 +64,7 @@ def modelled_orders(spark: SparkSession, source_dir: str, window_start: date = W
 
 def scaled_key_counts(spark: SparkSession, source_dir: str, window_start: date = WINDOW_START) -> DataFrame:
     """Each feature row's members-per-key counts in units of their standard deviation, to compare dimensions."""
-    counted = features.with_key_counts(Snapshot.open(spark, source_dir).identities, window_start)
+    counted = Snapshot.open(spark, source_dir).counted_identities(window_start)
     return features.scaled_key_counts(materialise(counted))
 
 

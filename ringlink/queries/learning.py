@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringlink.jobs.training import export_model, train_classifiers
 from ringlink.plans import behaviour, investigation, learning
-from ringlink.plans.features import COUNT_COLUMNS, with_key_counts
+from ringlink.plans.features import COUNT_COLUMNS
 from ringlink.plans.snapshot import Snapshot
 from ringlink.queries.defaults import RUN_DAY, WINDOW_START
 from ringlink.queries.rings import detect_rings
@@ -56,7 +56,7 @@ def count_principal_components(
     spark: SparkSession, source_dir: str, window_start: date = WINDOW_START, components: int = 5
 ) -> DataFrame:
     """Reduce each feature row's eleven correlated key counts to a few uncorrelated components."""
-    counted = with_key_counts(Snapshot.open(spark, source_dir).identities, window_start)
+    counted = Snapshot.open(spark, source_dir).counted_identities(window_start)
     return learning.principal_components(counted, components)
 
 

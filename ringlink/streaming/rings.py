@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ringlink.concurrency import side_by_side
 from ringlink.plans import devices
 from ringlink.plans.cleaning import RECEIVER, member_purchases, typed_orders
-from ringlink.plans.features import member_features
+from ringlink.plans.features import member_features, store_shared_values, with_key_counts
 from ringlink.plans.identities import last_use_of_receivers, store_identities
 from ringlink.plans.ring_model import LinkGraph
 from ringlink.plans.snapshot import Snapshot
@@ -56,5 +56,6 @@ class RingRefresh(StreamJob):
         )
         current_devices = devices.member_devices(self._tracked, self._ordered.read())
         identities = store_identities(self._receivers.read(), current_devices)
-        features = member_features(identities, self._standing.members, self._standing.coupons, self._window_start)
+        counted = with_key_counts(identities, store_shared_values(identities), self._window_start)
+        features = member_features(counted, self._standing.members, self._standing.coupons)
         self.table.commit(batch, LinkGraph(materialise(features), self._standing.rules).rings)

@@ -27,6 +27,7 @@ UNREADABLE_TIMES = (
     "2018-01-01 10:00:00.",
     "2018-01-01 10:00:00Z",
 )
+# The addresses and names are made up for the test.
 PARSED = {
     text_or_null: {**dict.fromkeys((None, "", "   ", "999999")), " 999999": " 999999", "\t": "\t", "　": "　"},
     code_or_null: {"040": 40, "999999999": 999999999, **dict.fromkeys((None, "", "-1", " 1", "1\n", "１", "1" * 10))},

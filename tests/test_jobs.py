@@ -2,7 +2,9 @@
 
 import shutil
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
+from threading import Timer
 
 import pyarrow.parquet as pq
 import pytest
@@ -75,6 +77,18 @@ def test_a_stage_that_keeps_failing_is_recorded_and_the_old_list_stays(spark, sh
     assert values_of(warehouse.read(tables.CURRENT_LIST), "member_id") == LISTED
 
 
+def test_the_model_survives_the_loss_of_all_shuffle_outputs(spark, shop_dir, warehouse):
+    environment = spark.sparkContext._jsc.sc().env()
+    lose_outputs = partial(environment.mapOutputTracker().removeOutputsOnExecutor, environment.executorId())
+    losses = [Timer(seconds, lose_outputs) for seconds in (0.5, 1.5, 3)]
+    for loss in losses:
+        loss.start()
+    result = detection.detect_rings(warehouse, RUN_DAY.year, RUN_DAY.month, RUN_DAY.day)
+    for loss in losses:
+        loss.join()
+    assert_matches_definition(result, shop_dir, "detect_rings")
+
+
 def test_empty_sources_fail_the_check_and_export_no_reports(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "outputs"))
     counts = daily.run_daily(spark, RUN_DAY, shop.Shop().write(tmp_path / "sources"), warehouse.folder, retries=AT_ONCE)

@@ -71,10 +71,10 @@ class PairScoring:
         """SQL for the base points of a bit mask of shared kinds."""
         return self.base_points(lambda number: f"({mask} & {1 << number}) <> 0")
 
-    def bonus(self, void_before: str = "0") -> str:
-        """SQL for the bonus of sides ``a`` and ``b``; negative if they pass a test numbered below ``void_before``."""
+    def bonus(self, forbidden: str = "0") -> str:
+        """SQL for the bonus of sides ``a`` and ``b``; negative if they pass a test in the bit mask ``forbidden``."""
         earned = (
-            f"if({test.passed}, if({number} < {void_before}, {-self.best_bonus() - 1}, {test.points}), 0)"
+            f"if({test.passed}, if(({forbidden} & {1 << number}) <> 0, {-self.best_bonus() - 1}, {test.points}), 0)"
             for number, test in enumerate(self.tests)
         )
         return f"({' + '.join(earned)})"

@@ -1,12 +1,10 @@
 """Find every pair of members that reaches a score, without pairing up all the holders of a hub.
 
-Holders of a small key are compared directly. A hub, such as a carrier gateway or a main street, is searched by
-prefix filtering (Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins in data cleaning", 2006):
+Holders of a small key are compared directly. For a hub, such as a carrier gateway or a main street:
 
 1. A pair that shares only hubs is looked for in the smallest of them. There, its base points cannot exceed what
    either member holds in hubs at least as large, which fixes the least bonus it needs.
-2. To earn that bonus it must pass one of the first few closeness tests, so each member is filed under the value
-   cells of those tests only, and meets only the members in the same cells.
+2. The hub is cut into blocks of members who could earn that bonus; see :mod:`ringlink.operators.hub_blocks`.
 3. Fixed-size fingerprints of each member's keys discard hopeless pairs inside the join. The few that remain have
    their shared hubs looked up exactly.
 
@@ -19,11 +17,11 @@ from pyspark.sql import functions as F
 from ringlink.concurrency import stage
 from ringlink.operators.components import connected_components
 from ringlink.operators.held_keys import KEY, PROBE, HeldKeys, look_up_shared, merge_evidence
-from ringlink.operators.joins import skew_join, with_group_size
+from ringlink.operators.hub_blocks import MEET_HERE, among_about, hub_blocks
+from ringlink.operators.joins import skew_join
 from ringlink.operators.tiles import spread_join, tiled_join
 from ringlink.sources.scratch import materialise
 
-_BLOCK = ("block", "test")
 _PAIR = ("member_a", "member_b")
 _ANCHORS_PER_BLOCK = 32
 
@@ -80,16 +78,16 @@ class ThresholdJoin:
 
     def _pairs_with_anchors(self, is_crowded: str) -> DataFrame:
         anchors = min(_ANCHORS_PER_BLOCK, self._keys.tile_side)
-        is_chosen = f"NOT {is_crowded} OR abs(xxhash64(member_id) / pow(2, 63)) * block_size < {anchors}"
+        is_chosen = f"NOT {is_crowded} OR {among_about(anchors)}"
         evidence = self._small_key_evidence().union(self._hub_candidates(self._blocks, is_chosen, str(anchors)))
         return materialise(self._qualifying(evidence).select(*_PAIR))
 
     def _pairs_with_outsiders(self, blocks: DataFrame, settled: DataFrame) -> DataFrame:
         members = materialise(skew_join(blocks, settled, "member_id", "left"))
         unfinished = (
-            members.groupBy(*_BLOCK, "block_size", "component_id")
+            members.groupBy("block", "block_size", "component_id")
             .agg(F.expr("count(component_id) AS members"))
-            .groupBy(*_BLOCK)
+            .groupBy("block")
             .agg(
                 F.expr("max(struct(members, component_id)).component_id AS main_component"),
                 F.expr("min(block_size - members) AS outsiders"),
@@ -97,7 +95,7 @@ class ThresholdJoin:
             .where("outsiders > 0")
         )
         is_outsider = "NOT coalesce(component_id = main_component, false)"
-        evidence = self._hub_candidates(skew_join(members, unfinished, _BLOCK), is_outsider, "outsiders")
+        evidence = self._hub_candidates(skew_join(members, unfinished, "block"), is_outsider, "outsiders")
         return self._qualifying(evidence).select(*_PAIR)
 
     @stage
@@ -126,25 +124,11 @@ class ThresholdJoin:
 
     @stage
     def _blocks(self) -> DataFrame:
-        """The groups within hubs whose members must be compared, with their ``block_size``.
-
-        A member is at home in its own cell and a guest in the next, so close values always meet. The extra last
-        test has a single cell; it serves members whose hubs could be enough without any bonus.
-        """
         reach = self._scoring.base_points(lambda kind: f"largest_{kind} >= key_size")
-        cells = ", ".join(
-            f"if({self._scoring.best_bonus(number)} >= needed, {cell}, NULL)"
-            for number, cell in enumerate([*(test.cell for test in self._scoring.tests), "0L"])
-        )
-        filed = (
-            skew_join(self._keys.hubs, self._profiles, "member_id")
-            .selectExpr("*", f"{self._bonus_needed(reach)} AS needed")
-            .selectExpr("member_id", "xxhash64(kind, key_value) AS hub", f"posexplode(array({cells})) AS (test, cell)")
-            .where("cell IS NOT NULL")
-            .selectExpr("*", "explode(array(false, true)) AS is_guest")
-            .selectExpr("member_id", "xxhash64(hub, cell + int(is_guest)) AS block", "test", "is_guest")
+        holders = skew_join(self._keys.hubs, self._profiles, "member_id").selectExpr(
+            "member_id", "xxhash64(kind, key_value) AS hub", f"{self._bonus_needed(reach)} AS needed"
         )
-        return materialise(with_group_size(filed, _BLOCK, "block_size", above=1))
+        return hub_blocks(holders, self._profiles, self._scoring, self._keys.tile_side)
 
     def _small_key_evidence(self) -> DataFrame:
         holders = skew_join(self._keys.small, self._profiles, "member_id")
@@ -152,13 +136,12 @@ class ThresholdJoin:
         return self._as_evidence(spread_join(holders, holders, KEY, condition), kinds="shiftleft(1L, a.kind)")
 
     def _hub_candidates(self, blocks: DataFrame, chosen: str, chosen_count: str) -> DataFrame:
-        """The hopeful pairs in ``blocks`` with a ``chosen`` member, left to the block of the first test they pass."""
+        """The hopeful pairs in ``blocks`` with a ``chosen`` member, unless they belong to another block."""
         members = skew_join(blocks.selectExpr("*", f"{chosen} AS is_chosen"), self._profiles, "member_id")
-        condition = f"""
-            (a.member_id < b.member_id OR NOT b.is_chosen) AND NOT (a.is_guest AND b.is_guest)
-            AND {self._is_hopeful(self._scoring.bonus(void_before='a.test'))}"""
+        is_hopeful = self._is_hopeful(self._scoring.bonus(forbidden="a.failed_tests"))
+        condition = f"(a.member_id < b.member_id OR NOT b.is_chosen) AND {MEET_HERE} AND {is_hopeful}"
         met = tiled_join(
-            members.where("is_chosen"), members, _BLOCK, chosen_count, "block_size", condition, self._keys.tile_side
+            members.where("is_chosen"), members, ["block"], chosen_count, "block_size", condition, self._keys.tile_side
         )
         return self._as_evidence(met, kinds="0L")
 

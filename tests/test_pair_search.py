@@ -8,12 +8,13 @@ import pytest
 
 from ringlink.operators import threshold_join
 from ringlink.operators.held_keys import KEY, HeldKeys
+from ringlink.operators.hub_blocks import hub_blocks
 from ringlink.operators.pair_census import count_pairs, count_shared_keys, list_pairs, with_bonus
 from ringlink.operators.pair_scoring import Closeness, KeyKind, PairScoring
 from ringlink.operators.threshold_join import ThresholdJoin
 from ringlink.operators.tiles import TILE_SIDE
 from ringlink.sources.literals import literal_table
-from tests.support import assert_rows, smallest_reachable
+from tests.support import assert_rows, smallest_reachable, values_of
 
 SCORING = PairScoring(
     kinds=(KeyKind("device", 40), KeyKind("town", 15, "place"), KeyKind("house", 25, "place"), KeyKind("name", 5)),
@@ -103,6 +104,16 @@ def test_a_farm_of_identical_accounts_is_found_without_listing_its_pairs(spark,
     assert max(edge_counts) < 4000 * 64
 
 
+def test_a_hub_whose_members_also_share_some_values_is_cut_further_without_losing_a_pair(spark):
+    members = spark.range(6000).selectExpr("id AS member_id", "0D AS joined", "0D AS delay", "id div 2 * 9D AS spent")
+    blocks = hub_blocks(members.selectExpr("member_id", "1L AS hub", "31 AS needed"), members, SCORING, TILE_SIDE)
+    assert max(values_of(blocks, "block_size")) == 2
+
+    keys = members.selectExpr("member_id", "'town' AS dimension", "'one' AS key_value", "6000L AS key_size")
+    found = ThresholdJoin(HeldKeys(keys, SCORING), members, min_total=46).pairs()
+    assert_rows(found, [(a, a + 1, 15, 31, 46) for a in range(0, 6000, 2)])
+
+
 @pytest.mark.parametrize("tile_side", [6, TILE_SIDE])
 def test_listing_and_counting_agree_with_all_pairs(spark, tile_side):
     crowd = Crowd(seed=8)

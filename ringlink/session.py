@@ -32,7 +32,9 @@ _AT_START = {
     "spark.ui.showConsoleProgress": "false",
     # One run generates more classes than the default cache holds, and a stream repeats them in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one class loader for all sessions, streams use that cache too.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

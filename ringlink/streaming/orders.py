@@ -60,7 +60,7 @@ class OrderInterception(StreamJob):
         return typed_orders(source).where("is_online").selectExpr("order_no", "sale_time", *_BLOCKING_MATCHES.values())
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        screened = flag_matches(rows, self._block_list, _BLOCKING_MATCHES)
+        screened = flag_matches(rows.distinct(), self._block_list, _BLOCKING_MATCHES)
         screened = flag_listed(screened, self._from_listed_devices, "order_no", "by_device")
         hits = screened.where(" OR ".join(_HIT_FLAGS)).selectExpr("order_no", "member_id", "sale_time", *_HIT_FLAGS)
         self.table.commit_unseen(batch, hits, "order_no")

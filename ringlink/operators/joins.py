@@ -5,6 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 32 << 20
+
+
+def is_small(stored: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether a stored table of plain columns is measured to take at most ``limit`` bytes in memory."""
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in stored.dtypes if kind in ("string", "binary")]
+    row_bytes = " + ".join([str(16 * (len(stored.columns) + 1)), *texts])
+    return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Have a join broadcast a stored table that :func:`is_small`. A larger one is shuffled as usual."""
+    return F.broadcast(stored) if is_small(stored) else stored
+
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to ``other``. Null keys match nothing.

@@ -1,5 +1,8 @@
 """The Spark settings that the library relies on."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Source times carry no zone and mean UTC; hot join keys are split by adaptive execution.
@@ -49,6 +52,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply runtime settings to the work done inside the block, and then put back what was there."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def create_session(app_name: str = "ringlink", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a configured session. Master, memory and shuffle width come from ``settings`` or spark-submit."""
     builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})})

@@ -1,99 +1,42 @@
 """PageRank and label propagation on a stored table of undirected ``member_a``, ``member_b`` edges, each listed once."""
 
-from collections.abc import Iterator
-from itertools import islice, takewhile
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringlink.operators.components import EDGES_PER_TASK, connected_components
 from ringlink.operators.joins import skew_join
 from ringlink.sources.scratch import materialise, measure
 
 _STEPS_PER_JOB = 8
 
 
-def page_rank(
-    edges: DataFrame, reset: float = 0.15, tolerance: float = 0.001, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def page_rank(edges: DataFrame, reset: float = 0.15, tolerance: float = 0.001) -> DataFrame:
     """``member_id``, ``page_rank`` and ``degree`` after the first step that moves no rank by more than ``tolerance``.
 
-    All ranks start at 1. Rank never leaves a component, so components that fit a task are bundled and iterated in
-    memory; only larger ones pay for a shuffle per step. Both kinds stop at the same step.
-    """
-    components = connected_components(edges, edges_per_task)
-    sizes = components.groupBy("component_id").agg(F.expr(f"sum(degree) <= {2 * edges_per_task} AS fits"))
-    located = skew_join(edges, components.selectExpr("member_id AS member_a", "component_id"), "member_a")
-    placed = materialise(skew_join(located, sizes, "component_id"))
-    edge_counts = measure(placed, small="count_if(fits)", large="count_if(NOT fits)")
-    bundle = f"pmod(xxhash64(component_id), {edge_counts['small'] // edges_per_task + 1}) AS bundle"
-    bundles = placed.where("fits").selectExpr("member_a", "member_b", bundle).groupBy("bundle")
-
-    # The total change shrinks by a fixed factor per step, so there are only a few hundred such steps at any scale.
-    unsettled = {row.step for row in _iterate_bundles(bundles, reset, tolerance).distinct().collect()}
-    if not edge_counts["large"]:
-        last_step = min(set(range(1, len(unsettled) + 2)) - unsettled)
-        return _iterate_bundles(bundles, reset, tolerance, last_step)
-    last_step, large_ranks = next(
-        (step, ranks)
-        for step, (ranks, largest_move) in enumerate(_iterate_by_joins(placed.where("NOT fits"), reset), 1)
-        if largest_move <= tolerance and step not in unsettled
-    )
-    return large_ranks.union(_iterate_bundles(bundles, reset, tolerance, last_step))
-
-
-def _iterate_bundles(bundles: GroupedData, reset: float, tolerance: float, last_step: int | None = None) -> DataFrame:
-    """The ranks after ``last_step``; without one, each ``step`` that moves a rank by more than ``tolerance``."""
-
-    def steps(edges: pa.Table) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray]]:
-        endpoints = np.concatenate([edges["member_a"].to_numpy(), edges["member_b"].to_numpy()])
-        ids, source, degree = np.unique(endpoints, return_inverse=True, return_counts=True)
-        target, rank = np.roll(source, len(edges)), np.ones(len(ids))
-        while True:
-            previous, rank = rank, reset + (1 - reset) * np.bincount(target, (rank / degree)[source])
-            yield {"member_id": ids, "page_rank": rank, "degree": degree}, np.abs(rank - previous)
-
-    def unsettled_steps(edges: pa.Table) -> pa.Table:
-        moves = takewhile(lambda moved: moved.sum() > tolerance, (moved for _, moved in steps(edges)))
-        return pa.table({"step": np.flatnonzero([moved.max() > tolerance for moved in moves]) + 1})
-
-    def final_ranks(edges: pa.Table) -> pa.Table:
-        ranks, _ = next(islice(steps(edges), last_step - 1, None))
-        return pa.table(ranks)
-
-    if last_step is None:
-        return bundles.applyInArrow(unsettled_steps, "step bigint")
-    return bundles.applyInArrow(final_ranks, "member_id bigint, page_rank double, degree bigint")
-
-
-def _iterate_by_joins(edges: DataFrame, reset: float) -> Iterator[tuple[DataFrame, float]]:
-    """The ranks after each step, with that step's largest move.
-
-    Several steps run in one job: each vertex passes its earlier ranks to itself along its loop.
+    All ranks start at 1. Several steps run as one job, which shuffles the arcs once: each vertex passes its earlier
+    ranks to itself along its loop, so that the step at which to stop can be picked afterwards.
     """
     arcs, degrees = _arcs_and_degrees(edges)
-    ranks = degrees.selectExpr("member_id", "1D AS page_rank", "degree")
+    history = degrees.selectExpr("member_id", "degree", "1D AS rank_0")
     while True:
-        history = ranks.withColumnRenamed("page_rank", "rank_0")
         for step in range(_STEPS_PER_JOB):
-            kept = ["degree", *(f"rank_{earlier}" for earlier in range(step + 1))]
-            received = f"sum(if(member_id = neighbour, 0, rank_{step} / degree))"
-            history = (
-                skew_join(arcs, history, "member_id")
-                .groupBy("neighbour")
-                .agg(
-                    *(F.expr(f"max(if(member_id = neighbour, {column}, NULL)) AS {column}") for column in kept),
-                    F.expr(f"{reset}D + {1 - reset}D * {received} AS rank_{step + 1}"),
-                )
-                .withColumnRenamed("neighbour", "member_id")
-            )
+            history = _with_next_rank(arcs, history, step, reset)
         history = materialise(history)
         moves = {f"rank_{step + 1}": f"max(abs(rank_{step + 1} - rank_{step}))" for step in range(_STEPS_PER_JOB)}
         for rank, largest_move in measure(history, **moves).items():
-            ranks = history.selectExpr("member_id", f"{rank} AS page_rank", "degree")
-            yield ranks, largest_move
+            if largest_move is None or largest_move <= tolerance:
+                return history.selectExpr("member_id", f"{rank} AS page_rank", "degree")
+        history = history.selectExpr("member_id", "degree", f"rank_{_STEPS_PER_JOB} AS rank_0")
+
+
+def _with_next_rank(arcs: DataFrame, history: DataFrame, step: int, reset: float) -> DataFrame:
+    kept = (f"max(if(member_id = neighbour, {column}, NULL)) AS {column}" for column in history.columns[1:])
+    received = f"sum(if(member_id = neighbour, 0, rank_{step} / degree))"
+    return (
+        skew_join(arcs, history, "member_id")
+        .groupBy("neighbour")
+        .agg(*map(F.expr, kept), F.expr(f"{reset}D + {1 - reset}D * {received} AS rank_{step + 1}"))
+        .withColumnRenamed("neighbour", "member_id")
+    )
 
 
 def propagate_labels(edges: DataFrame, steps: int) -> DataFrame:

@@ -46,16 +46,17 @@ def test_a_graph_without_edges_has_no_components_ranks_or_labels(spark):
     assert propagate_labels(edges, steps=2).isEmpty()
 
 
-@pytest.mark.parametrize(("edges_per_task", "tolerance"), [(10, 0.3), (EDGES_PER_TASK, 0.001)])
-def test_page_rank_stops_all_components_at_the_same_step(spark, edges_per_task, tolerance):
+@pytest.mark.parametrize(("tolerance", "expected_steps"), [(1.5, 2), (0.001, 47)])
+def test_page_rank_stops_all_components_at_the_same_step(spark, tolerance, expected_steps):
     slow_small_star = [(100, 101), (100, 102), (100, 103)]
     edges = random_edges(range(25), 70, seed=4) + slow_small_star + [(n, n + 1) for n in range(200, 240, 2)]
     neighbours = neighbours_in(edges)
-    ranks, moved = dict.fromkeys(neighbours, 1.0), 1.0
+    ranks, moved, steps = dict.fromkeys(neighbours, 1.0), 2.0, 0
     while moved > tolerance:
         following = {v: 0.15 + 0.85 * sum(ranks[n] / len(neighbours[n]) for n in neighbours[v]) for v in ranks}
-        ranks, moved = following, max(abs(following[v] - ranks[v]) for v in ranks)
-    found = page_rank(literal_table(spark, edges, EDGE), tolerance=tolerance, edges_per_task=edges_per_task)
+        ranks, moved, steps = following, max(abs(following[v] - ranks[v]) for v in ranks), steps + 1
+    assert steps == expected_steps
+    found = page_rank(literal_table(spark, edges, EDGE), tolerance=tolerance)
     assert_rows(found, [(vertex, rank, len(neighbours[vertex])) for vertex, rank in ranks.items()])
 
 

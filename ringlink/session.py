@@ -1,7 +1,9 @@
 """The Spark settings that the library relies on."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +15,7 @@ _REQUIRED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Applied only where the cluster has not made its own choice.
+# Tuning for sessions that the library starts, where the cluster has not made its own choice.
 _PREFERRED = {
     # Times get Parquet statistics, so filters on them skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -41,34 +43,45 @@ _AT_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scopes_lock = Lock()
+_open_scopes: Counter[tuple[SparkSession, str]] = Counter()
+_values_outside: dict[tuple[SparkSession, str], str | None] = {}
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's runtime settings to an existing session and return it."""
+    """Give an existing session the settings that results and skew handling depend on, and no others."""
     for key, value in _REQUIRED.items():
         spark.conf.set(key, value)
-    for key, value in _PREFERRED.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
     return spark
 
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings to the work done inside the block, and then put back what was there."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply runtime settings inside the block. The last thread to leave such a block puts back what was there."""
+    with _scopes_lock:
+        for key, value in settings.items():
+            _values_outside.setdefault((spark, key), spark.conf.get(key, None))
+            _open_scopes[spark, key] += 1
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _scopes_lock:
+            for key in settings:
+                _open_scopes[spark, key] -= 1
+                if _open_scopes[spark, key]:
+                    continue
+                del _open_scopes[spark, key]
+                if (value := _values_outside.pop((spark, key))) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def create_session(app_name: str = "ringlink", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a configured session. Master, memory and shuffle width come from ``settings`` or spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})})
-    return configure(builder.getOrCreate())
+    """Start a tuned session. Master, memory and shuffle width come from ``settings`` or spark-submit."""
+    spark = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    for key, value in _PREFERRED.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return configure(spark)

@@ -41,6 +41,14 @@ class HeldKeys:
     def hubs(self) -> DataFrame:
         return self.rows.where(self.is_hub)
 
+    def between(self, parties: DataFrame) -> "HeldKeys":
+        """The keys of the members of ``parties`` that are held in more than one ``party``."""
+        held = skew_join(self.rows.drop("key_size"), parties, "member_id")
+        sizes = held.groupBy(*KEY).agg(F.expr("count(*) AS key_size"), F.expr("min(party) < max(party) AS is_shared"))
+        shared = skew_join(held, sizes.where("is_shared"), KEY)
+        named = shared.selectExpr("*", f"{self.scoring.kind_name('kind')} AS dimension")
+        return HeldKeys(named, self.scoring, self.tile_side)
+
 
 def merge_evidence(evidence: DataFrame) -> DataFrame:
     """One row per pair, with the union of its ``kinds`` bit masks and, if it has any, one ``probe``."""

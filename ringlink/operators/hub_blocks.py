@@ -30,17 +30,21 @@ def among_about(count: int) -> str:
 def hub_blocks(holders: DataFrame, traits: DataFrame, scoring: PairScoring, tile_side: int) -> DataFrame:
     """The blocks of ``holders``, which has ``member_id``, ``hub`` and the bonus ``needed`` by any pair with it there.
 
+    Two members with the same ``party`` in ``traits`` need not meet; without that column each is a party of their own.
+
     Returns ``member_id``, ``block``, ``block_size`` and two bit masks: ``guest_tests``, see :data:`MEET_HERE`, and
     ``failed_tests``, any of which sends a pair that passes it to another block.
 
     One value can crowd a cell, such as the registration time of accounts imported together. That block is cut by
     the next test its pairs must pass, and so on.
     """
+    if "party" not in traits.columns:
+        traits = traits.selectExpr("*", "member_id AS party")
 
     def cut(rows: DataFrame) -> DataFrame:
         filed = _file_by_next_test(rows, traits, scoring)
         sizes = _block_summaries(filed).selectExpr("block", "block_size", "mean_needed > 0 AS needs_more")
-        return materialise(skew_join(filed.drop("parent"), sizes, "block"))
+        return materialise(skew_join(filed.drop("parent", "party"), sizes, "block"))
 
     blocks = cut(holders.selectExpr("*", "hub AS block", "0 AS next_test", "0L AS guest_tests", "0L AS failed_tests"))
     finished = []
@@ -67,11 +71,12 @@ def _file_by_next_test(rows: DataFrame, traits: DataFrame, scoring: PairScoring)
     )
     return (
         skew_join(rows, traits, "member_id")
-        .selectExpr(*rows.columns, f"posexplode(array({cells})) AS (test, cell)")
+        .selectExpr(*rows.columns, "party", f"posexplode(array({cells})) AS (test, cell)")
         .where("cell IS NOT NULL")
         .selectExpr("*", "explode(array(0L, 1L)) AS away")
         .selectExpr(
             "member_id",
+            "party",
             "block AS parent",
             "xxhash64(block, test, cell + away) AS block",
             f"least(test + 1, {len(scoring.tests)}) AS next_test",
@@ -83,14 +88,14 @@ def _file_by_next_test(rows: DataFrame, traits: DataFrame, scoring: PairScoring)
 
 
 def _block_summaries(filed: DataFrame) -> DataFrame:
-    """One row per block in which a pair can meet: it has several members, and not all are guests."""
+    """One row per block in which a pair can meet: it has several parties, and not all are guests."""
     summaries = filed.groupBy("block").agg(
         F.expr("count(*) AS block_size"),
         F.expr("bit_and(guest_tests) AS all_guests"),
         F.expr("avg(needed) AS mean_needed"),
-        F.expr("min(parent) AS parent"),
+        F.expr("min(party) < max(party) AS is_mixed"),
     )
-    return summaries.where("block_size > 1 AND all_guests = 0")
+    return summaries.where("is_mixed AND all_guests = 0")
 
 
 def _worth_cutting(crowded: DataFrame, traits: DataFrame, scoring: PairScoring) -> DataFrame:
@@ -99,7 +104,17 @@ def _worth_cutting(crowded: DataFrame, traits: DataFrame, scoring: PairScoring)
     A trial on a few members decides. Either decision keeps every pair.
     """
     trial = crowded.where(among_about(_TRIAL_MEMBERS))
-    before = trial.groupBy("block").agg(F.expr("pow(count(*), 2) AS uncut"))
-    parts = _block_summaries(_file_by_next_test(trial, traits, scoring))
-    after = parts.groupBy(F.expr("parent AS block")).agg(F.expr("sum(pow(block_size, 2)) AS cut"))
-    return before.join(after, "block", "left").where(f"coalesce(cut, 0) <= {_TOLERATED_GROWTH} * uncut").select("block")
+    before = _comparisons(skew_join(trial, traits.select("member_id", "party"), "member_id"), "block")
+    filed = _file_by_next_test(trial, traits, scoring)
+    parts = _comparisons(filed, "parent", "block").where("all_guests = 0")
+    after = parts.groupBy(F.expr("parent AS block")).agg(F.expr("sum(comparisons) AS cut"))
+    worthwhile = before.join(after, "block", "left").where(f"coalesce(cut, 0) < {_TOLERATED_GROWTH} * comparisons")
+    return worthwhile.select("block")
+
+
+def _comparisons(members: DataFrame, *block: str) -> DataFrame:
+    """Per block, the number of ordered pairs from different parties."""
+    parties = members.groupBy(*block, "party").agg(F.expr("count(*) AS size"), F.expr("bit_and(guest_tests) AS guests"))
+    return parties.groupBy(*block).agg(
+        F.expr("pow(sum(size), 2) - sum(pow(size, 2)) AS comparisons"), F.expr("bit_and(guests) AS all_guests")
+    )

@@ -43,6 +43,14 @@ def keep_listed(rows: DataFrame, listed: DataFrame, *on: str) -> DataFrame:
     return skew_join(rows, listed.selectExpr(*on).distinct(), on, "left_semi")
 
 
+def narrow_to(rows: DataFrame, stored: DataFrame, *on: str) -> DataFrame:
+    """:func:`keep_listed` for a stored list. If that :func:`is_small`, ``rows`` are filtered without a shuffle."""
+    listed = stored.select(*on)
+    if is_small(listed):
+        return rows.join(F.broadcast(listed), list(on), "left_semi").select(*rows.columns)
+    return keep_listed(rows, listed, *on)
+
+
 def drop_listed(rows: DataFrame, listed: DataFrame, *on: str) -> DataFrame:
     """The rows whose values in ``on`` do not occur together in ``listed``."""
     return skew_join(rows, listed.selectExpr(*on).distinct(), on, "left_anti")

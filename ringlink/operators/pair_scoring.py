@@ -59,6 +59,10 @@ class PairScoring:
         """SQL for the position of the kind that column ``name`` names."""
         return f"CASE {name} {' '.join(f'WHEN {kind.name!r} THEN {n}' for n, kind in enumerate(self.kinds))} END"
 
+    def kind_name(self, number: str) -> str:
+        """SQL for the name of the kind whose position is in column ``number``."""
+        return f"array({', '.join(repr(kind.name) for kind in self.kinds)})[{number}]"
+
     def base_points(self, is_shared: Callable[[int], str]) -> str:
         """SQL for the base points, given SQL for whether each numbered kind is shared."""
         groups = defaultdict(list)

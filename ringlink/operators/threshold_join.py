@@ -11,6 +11,9 @@ Holders of a small key are compared directly. For a hub, such as a carrier gatew
 No step loses a qualifying pair.
 """
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +23,14 @@ from ringlink.operators.held_keys import KEY, PROBE, HeldKeys, look_up_shared, m
 from ringlink.operators.hub_blocks import MEET_HERE, among_about, hub_blocks
 from ringlink.operators.joins import skew_join
 from ringlink.operators.tiles import spread_join, tiled_join
+from ringlink.session import scoped_settings
 from ringlink.sources.scratch import materialise
 
 _PAIR = ("member_a", "member_b")
-_ANCHORS_PER_BLOCK = 32
+_ANCHORS_PER_ROUND = (32, 256)
+
+# Inferring constraints takes time exponential in the columns of a condition, and pair scores have dozens.
+_PLANNING = {"spark.sql.constraintPropagation.enabled": "false"}
 
 # A fingerprint gives each kind a field of bits, of which each key sets one. Three fields fill a 64-bit word.
 _FIELD_BITS = 21
@@ -37,66 +44,85 @@ def _may_share(kind: int) -> str:
     return f"(a.marks_{word} & b.marks_{word} & {mask}L) <> 0"
 
 
+def _components_of(found: list[DataFrame]) -> DataFrame:
+    edges = reduce(DataFrame.union, found).select(*_PAIR)
+    return connected_components(materialise(edges.distinct()) if found[1:] else edges)
+
+
 class ThresholdJoin:
     """The pairs with at least ``min_total`` points, ``min_bonus`` of them from the bonus and ``min_base`` from keys.
 
     ``traits`` has one row per ``member_id`` with the columns that the closeness tests compare. Only members who
-    share a key can form a pair.
+    share a key can form a pair; and if ``traits`` has a ``party``, only members of different parties.
     """
 
     def __init__(self, keys: HeldKeys, traits: DataFrame, min_total: int, min_bonus: int = 0, min_base: int = 0):
         self._keys = keys
         self._scoring = keys.scoring
-        self._traits = traits.selectExpr("member_id", *(test.column for test in keys.scoring.tests))
+        party = "party" if "party" in traits.columns else "member_id AS party"
+        self._traits = traits.selectExpr("member_id", party, *(test.column for test in keys.scoring.tests))
         self._min_total = min_total
         self._min_bonus = min_bonus
         self._min_base = min_base
 
     def pairs(self) -> DataFrame:
-        """Every such pair: ``member_a`` < ``member_b``, ``base_points``, ``bonus_points`` and ``total_points``."""
-        evidence = self._small_key_evidence()
-        if self._keys.has_hubs:
-            evidence = evidence.union(self._hub_candidates(self._blocks, chosen="true", chosen_count="block_size"))
-        return self._qualifying(evidence)
+        """Every such pair, stored: ``member_a`` < ``member_b``, ``base_points``, ``bonus_points``, ``total_points``."""
+        with scoped_settings(self._traits.sparkSession, _PLANNING):
+            return self._pairs(self._all_candidates)
 
     def components(self, min_degree: int = 1) -> DataFrame:
         """``member_id``, ``component_id`` and ``has_min_degree`` in the graph of :meth:`pairs`.
 
-        A farm of look-alike accounts is a clique whose pairs are too many to list. So in a block too crowded for
-        one tile, members first meet only a few anchors. Those who then have ``min_degree`` partners and lie in the
-        block's main component have nothing to learn from each other; all others are compared with the whole block.
+        A farm of look-alike accounts is a clique whose pairs are too many to list. So in a block too crowded for one
+        tile, members first meet only a few anchors. Those who then have ``min_degree`` partners and lie in one
+        component have nothing to learn from each other: they become one party. The search is repeated between parties,
+        without the keys that only one of them holds and with blocks cut by the tests that tell them apart.
         """
-        is_crowded = f"block_size > {self._keys.tile_side}"
-        if self._keys.has_hubs and not self._blocks.where(is_crowded).isEmpty():
-            first = self._pairs_with_anchors(is_crowded)
-            settled = connected_components(first).where(f"degree >= {min_degree}").drop("degree")
-            edges = first.union(self._pairs_with_outsiders(self._blocks.where(is_crowded), settled)).distinct()
-        else:
-            edges = self.pairs().select(*_PAIR)
-        labelled = connected_components(materialise(edges))
+        with scoped_settings(self._traits.sparkSession, _PLANNING):
+            search, found = self, []
+            for anchors in _ANCHORS_PER_ROUND:
+                if not search._keys.has_hubs or search._blocks.where(self._is_crowded).isEmpty():
+                    break
+                found.append(search._pairs(partial(search._anchor_candidates, min(anchors, self._keys.tile_side))))
+                search = search._between_parties(_components_of(found).where(f"degree >= {min_degree}"))
+            found.append(search._pairs(search._outsider_candidates if found else search._all_candidates))
+            labelled = _components_of(found)
         return labelled.selectExpr("member_id", "component_id", f"degree >= {min_degree} AS has_min_degree")
 
-    def _pairs_with_anchors(self, is_crowded: str) -> DataFrame:
-        anchors = min(_ANCHORS_PER_BLOCK, self._keys.tile_side)
-        is_chosen = f"NOT {is_crowded} OR {among_about(anchors)}"
-        evidence = self._small_key_evidence().union(self._hub_candidates(self._blocks, is_chosen, str(anchors)))
-        return materialise(self._qualifying(evidence).select(*_PAIR))
-
-    def _pairs_with_outsiders(self, blocks: DataFrame, settled: DataFrame) -> DataFrame:
-        members = materialise(skew_join(blocks, settled, "member_id", "left"))
-        unfinished = (
-            members.groupBy("block", "block_size", "component_id")
-            .agg(F.expr("count(component_id) AS members"))
+    @property
+    def _is_crowded(self) -> str:
+        return f"block_size > {self._keys.tile_side}"
+
+    def _pairs(self, hub_evidence: Callable[[], DataFrame]) -> DataFrame:
+        evidence = self._small_key_evidence()
+        return materialise(self._qualifying(evidence.union(hub_evidence()) if self._keys.has_hubs else evidence))
+
+    def _all_candidates(self) -> DataFrame:
+        return self._hub_candidates(self._blocks, chosen="true", chosen_count="block_size")
+
+    def _anchor_candidates(self, anchors: int) -> DataFrame:
+        return self._hub_candidates(self._blocks, f"NOT {self._is_crowded} OR {among_about(anchors)}", str(anchors))
+
+    def _outsider_candidates(self) -> DataFrame:
+        """All pairs of a block but those within its largest party."""
+        mains = (
+            skew_join(self._blocks, self._profiles.select("member_id", "party"), "member_id")
+            .groupBy("block", "party")
+            .count()
             .groupBy("block")
-            .agg(
-                F.expr("max(struct(members, component_id)).component_id AS main_component"),
-                F.expr("min(block_size - members) AS outsiders"),
-            )
-            .where("outsiders > 0")
+            .agg(F.expr("max(struct(count, party)).party AS main"), F.expr("sum(count) - max(count) AS outsiders"))
         )
-        is_outsider = "NOT coalesce(component_id = main_component, false)"
-        evidence = self._hub_candidates(skew_join(members, unfinished, "block"), is_outsider, "outsiders")
-        return self._qualifying(evidence).select(*_PAIR)
+        return self._hub_candidates(skew_join(self._blocks, mains, "block"), "party <> main", "outsiders")
+
+    def _between_parties(self, settled: DataFrame) -> "ThresholdJoin":
+        """The search for what is still open: pairs in crowded blocks, unless both are ``settled`` in one component."""
+        names = settled.groupBy("component_id").agg(F.expr("min(member_id) AS party"))
+        named = skew_join(settled, names, "component_id")
+        crowd = self._blocks.where(self._is_crowded).select("member_id").distinct()
+        parties = crowd.join(named, "member_id", "left").selectExpr("member_id", "coalesce(party, member_id) AS party")
+        traits = materialise(parties.join(self._profiles.drop("party"), "member_id"))
+        keys = self._keys.between(traits.select("member_id", "party"))
+        return ThresholdJoin(keys, traits, self._min_total, self._min_bonus, self._min_base)
 
     @stage
     def _profiles(self) -> DataFrame:
@@ -117,7 +143,7 @@ class ThresholdJoin:
         # Columns that cannot be null keep the generated comparison loop small enough for the JVM to compile.
         return (materialise(profiles) if self._keys.has_hubs else profiles).selectExpr(
             "member_id",
-            *(f"coalesce({column}, 0) AS {column}" for column in ("hubs_held", *marks)),
+            *(f"coalesce({column}, 0) AS {column}" for column in ("party", "hubs_held", *marks)),
             *(f"largest_{kind}" for kind in kinds),
             *self._scoring.trait_columns,
         )
@@ -137,7 +163,7 @@ class ThresholdJoin:
 
     def _hub_candidates(self, blocks: DataFrame, chosen: str, chosen_count: str) -> DataFrame:
         """The hopeful pairs in ``blocks`` with a ``chosen`` member, unless they belong to another block."""
-        members = skew_join(blocks.selectExpr("*", f"{chosen} AS is_chosen"), self._profiles, "member_id")
+        members = skew_join(blocks, self._profiles, "member_id").selectExpr("*", f"{chosen} AS is_chosen")
         is_hopeful = self._is_hopeful(self._scoring.bonus(forbidden="a.failed_tests"))
         condition = f"(a.member_id < b.member_id OR NOT b.is_chosen) AND {MEET_HERE} AND {is_hopeful}"
         met = tiled_join(
@@ -149,7 +175,7 @@ class ThresholdJoin:
         return f"greatest({self._min_bonus}, {self._min_total} - {base_points})"
 
     def _is_hopeful(self, bonus: str) -> str:
-        return f"{bonus} >= {self._bonus_needed(self._scoring.base_points(_may_share))}"
+        return f"a.party <> b.party AND {bonus} >= {self._bonus_needed(self._scoring.base_points(_may_share))}"
 
     def _as_evidence(self, met: DataFrame, kinds: str) -> DataFrame:
         return met.selectExpr(

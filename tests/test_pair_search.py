@@ -6,9 +6,10 @@ from itertools import combinations
 
 import pytest
 
-from ringlink.operators import threshold_join
+from ringlink.operators import components, threshold_join, tiles
 from ringlink.operators.held_keys import KEY, HeldKeys
 from ringlink.operators.hub_blocks import hub_blocks
+from ringlink.operators.joins import with_group_size
 from ringlink.operators.pair_census import count_pairs, count_shared_keys, list_pairs, with_bonus
 from ringlink.operators.pair_scoring import Closeness, KeyKind, PairScoring
 from ringlink.operators.threshold_join import ThresholdJoin
@@ -104,6 +105,34 @@ def test_a_farm_of_identical_accounts_is_found_without_listing_its_pairs(spark,
     assert max(edge_counts) < 4000 * 64
 
 
+def search_farms(spark, monkeypatch, members, farms, device, spent):
+    """The components of farms on one street with one registration time, and the comparisons and edges they took."""
+    comparisons, edges = [], []
+    join, components_of = tiles.tiled_join, components.connected_components
+
+    def counting_join(left, right, *arguments):
+        sizes = left.groupBy("block").count().toDF("block", "rows").join(right.groupBy("block").count(), "block")
+        comparisons.append(sizes.selectExpr("sum(rows * count)").first()[0] or 0)
+        return join(left, right, *arguments)
+
+    monkeypatch.setattr(threshold_join, "tiled_join", counting_join)
+    monkeypatch.setattr(threshold_join, "connected_components", lambda e: edges.append(e.count()) or components_of(e))
+    accounts = spark.range(members).selectExpr("id AS member_id", f"id % {farms} AS farm")
+    held = f"stack(2, 'device', string({device}), 'town', 'one') AS (dimension, key_value)"
+    keys = with_group_size(accounts.selectExpr("member_id", held), ["dimension", "key_value"], "key_size")
+    traits = accounts.selectExpr("member_id", "0 AS joined", "0 AS delay", f"{spent} AS spent")
+    min_total = 50 if device == "farm" else 86
+    found = ThresholdJoin(HeldKeys(keys, SCORING, tile_side=64), traits, min_total).components(min_degree=6)
+    assert_rows(found, [(member, member % farms, True) for member in range(members)])
+    return sum(comparisons), max(edges)
+
+
+@pytest.mark.parametrize(("farms", "device", "spent"), [(2, "farm", "0"), (10, "farm", "0"), (2, "0", "farm * 100")])
+def test_twice_the_members_in_several_farms_of_one_block_cost_about_twice(spark, monkeypatch, farms, device, spent):
+    small, large = (search_farms(spark, monkeypatch, members, farms, device, spent) for members in (3000, 6000))
+    assert all(more < 2.7 * less for less, more in zip(small, large))
+
+
 def test_a_hub_whose_members_also_share_some_values_is_cut_further_without_losing_a_pair(spark):
     members = spark.range(6000).selectExpr("id AS member_id", "0D AS joined", "0D AS delay", "id div 2 * 9D AS spent")
     blocks = hub_blocks(members.selectExpr("member_id", "1L AS hub", "31 AS needed"), members, SCORING, TILE_SIDE)

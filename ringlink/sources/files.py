@@ -21,16 +21,27 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [child.getPath().getName() for child in file_system.listStatus(location)]
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target``, which must not exist."""
+    file_system, location = _locate(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
 class OwnedFolder:
-    """A folder that this process creates, and that is removed when it is released or the application ends."""
+    """A folder that this process creates. It is removed when released and, unless ``lasting``, when Spark ends."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, *, lasting: bool = False):
         self.path = path
         self._file_system, self._location = _locate(spark, path)
         if self._file_system.exists(self._location):
             raise FileExistsError(path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
+        if not lasting:
+            self._file_system.deleteOnExit(self._location)
 
     def release(self) -> None:
         self._file_system.cancelDeleteOnExit(self._location)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ringlink.sources.catalog import Database
+
 SOURCE_SCHEMAS = {
     "tracking_events": "member_id bigint, ip string, device_id string, event_time string, event_id string",
     "order_snap": """
@@ -31,6 +33,7 @@ SOURCE_SCHEMAS = {
     "exemptions": """
         entry_day string, member_id bigint, recept_phone string, recept_name string, recept_address_detail string,
         ip string, device_id string""",
+    "ring_history": "member_id bigint, ring_id bigint, run_day string",
 }
 
 
@@ -38,13 +41,14 @@ class SourceSchemaError(ValueError):
     """A source table lacks a declared column."""
 
 
-def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The declared columns of ``folder/name.parquet``, in their declared types.
+def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The declared columns, in their declared types, of ``location/name.parquet`` or of a table of ``catalog:NAME``.
 
     The stored schema is checked first: reading with a schema alone would turn an absent column into nulls, and a
     run on such input would quietly find no rings.
     """
-    stored = spark.read.parquet(f"{folder}/{name}.parquet")
+    database = Database.at(spark, location)
+    stored = database.read(name) if database else spark.read.parquet(f"{location}/{name}.parquet")
     declared = StructType.fromDDL(SOURCE_SCHEMAS[name])
     present = {column.lower() for column in stored.columns}
     absent = [column for column in declared.names if column not in present]

@@ -16,6 +16,10 @@ class Table:
 _RECEIVER = "recept_name string, recept_phone string, recept_address_detail string"
 _IDENTITY = f"member_id bigint, ip string, device_id string, {_RECEIVER}, street string"
 _BY_RUN = "year int, month int, day int, category string"
+_LISTED = f"""member_id bigint, {_RECEIVER}, ip string, device_id string, register_time timestamp,
+    ring_id bigint, ring_size bigint, suspicion string"""
+_SCORES = """score double, register_score double, device_score double, sale_time_score double, paid_score double,
+    discount_score double"""
 _KEY_INDEX = "key_value string, member_count bigint, member_list string"
 
 MEMBER_IDENTITIES = Table(
@@ -50,17 +54,19 @@ RING_RESULTS = Table(
     sale_time_score double, paid_score double, discount_score double""",
     _BY_RUN,
 )
-LIST_ARCHIVE = Table(
-    "block_list_archive",
-    f"""member_id bigint, {_RECEIVER}, ip string, device_id string, register_time timestamp,
-    ring_id bigint, ring_size bigint, suspicion string""",
-    "day string, special string",
-)
+LIST_ARCHIVE = Table("block_list_archive", _LISTED, "day string, special string")
 CURRENT_LIST = Table(
     "block_list",
     f"""member_id bigint, {_RECEIVER}, ip string, device_id string, register_time timestamp,
     ring_id string, ring_size string, suspicion string""",
 )
+SCORED_SUSPECTS = Table("scored_suspects", f"{_LISTED}, run_day date, {_SCORES}")
+STANDING_LIST = Table("standing_block_list", f"{_LISTED}, first_run_day date, last_run_day date, {_SCORES}")
+RING_CHANGES = Table(
+    "ring_changes",
+    """run_day string, ring_id bigint, ring_size bigint, change string, previous_ring_id bigint,
+    previous_ring_size bigint, shared_members bigint, origin_day string, origin_ring_id bigint""",
+)
 DAILY_ORDER_DETAILS = Table(
     "daily_order_details",
     f"""order_no bigint, order_detail_no bigint, member_id bigint, {_RECEIVER}, goods_code string, goods_name string,
@@ -80,6 +86,10 @@ LEGACY_RING_RESULTS = Table(
 )
 IP_INDEX = Table("ip_index", _KEY_INDEX)
 DEVICE_INDEX = Table("device_index", _KEY_INDEX)
+KEY_SEGMENTS = Table(
+    "key_segments",
+    "dimension string, key_value string, first_member_id bigint, member_count bigint, member_list string",
+)
 SENTINEL_IDENTITIES = Table(
     "sentinel_identities",
     f"""{_IDENTITY}, register_time string, online_first_sale_time string, online_last_sale_time string, ecp_ind int,

@@ -22,8 +22,8 @@ _REPORT_FORMAT = {
 
 
 def write_report(rows: DataFrame, path: str) -> None:
-    """Replace ``path`` by tab-separated files, each with a header."""
-    rows.write.mode("overwrite").options(**_REPORT_FORMAT, extension="tsv").csv(path)
+    """Write tab-separated files, each with a header, to the new folder ``path``."""
+    rows.write.options(**_REPORT_FORMAT, extension="tsv").csv(path)
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -1,12 +1,21 @@
-"""The output folder. Every write replaces one well-defined unit, so any job can simply be run again."""
+"""The output folder. Every write replaces one well-defined unit, so any job can simply be run again.
 
-from collections.abc import Mapping
+A new version is written aside and takes the place of the live one only when it is complete. The version that it
+replaces is kept under ``_replaced``, from where it can be brought back.
+"""
+
+from collections.abc import Callable, Mapping
+from datetime import UTC, datetime
+from functools import partial
+from urllib.parse import quote, unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ringlink.session import configure
 from ringlink.sources import files
+from ringlink.sources.catalog import Database
 from ringlink.sources.literals import literal_table
 from ringlink.sources.raw import conform
 from ringlink.sources.scratch import scratch_path
@@ -29,11 +38,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 class Warehouse:
-    """Tables and reports under ``folder``; without one, under a scratch folder that ends with the application."""
+    """Tables and reports at ``location``; without one, in a scratch folder that ends with the application.
+
+    A location is a folder, or ``catalog:NAME`` for a database, whose tables are then written and read by name.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = configure(spark)
-        self.folder = folder or scratch_path(spark)
+        self.location = location or scratch_path(spark)
+        self._database = Database.at(spark, self.location)
+        self.folder = self._database.folder if self._database else self.location
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -47,22 +61,33 @@ class Warehouse:
         A partition is written straight to its own folder. Dynamic partition overwrite would keep the old rows
         when there are no new ones.
         """
-        schema, path = StructType.fromDDL(table.columns), self._unit_path(table, partition)
-        write_complete(conform(rows, schema), path)
-        return self.spark.read.schema(schema).parquet(path)
+        self._put(_unit(table, partition), partial(write_complete, conform(rows, StructType.fromDDL(table.columns))))
+        if self._database:
+            self._database.register(table)
+        return self.read(table, partition)
 
     def read(self, table: Table, partition: Mapping[str, object] | None = None) -> DataFrame:
         """What :meth:`replace` wrote. A write that was cut short raises rather than reading as empty."""
-        path = self._unit_path(table, partition)
+        path = self.path(_unit(table, partition))
         if not is_complete(self.spark, path):
             raise IncompleteTableError(f"{path} has not been written completely")
+        if self._database:
+            return self._database.read(table.name, partition)
         return self.spark.read.schema(table.columns).parquet(path)
 
     def read_partitions(self, table: Table) -> DataFrame:
-        """All partitions of a table with their partition columns; filters on these prune the scan."""
+        """All partitions of a table with their partition columns; filters on these prune the scan.
+
+        While the replacement of a partition is unfinished this raises, rather than leaving that partition out.
+        """
+        for unit in map(unquote, files.child_names(self.spark, self.path("_incoming"))):
+            if unit.startswith(f"{table.name}/"):
+                raise IncompleteTableError(f"{self.path(unit)} has not been replaced completely")
         schema = f"{table.columns}, {table.partitions}"
         if not self.has(table):
             return literal_table(self.spark, [], schema)
+        if self._database:
+            return self._database.read(table.name)
         return self.spark.read.schema(schema).parquet(self.path(table.name))
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -70,15 +95,38 @@ class Warehouse:
         rows = conform(rows, StructType.fromDDL(f"{table.columns}, {table.partitions}"))
         partitions = StructType.fromDDL(table.partitions).names
         rows.hint("rebalance", *partitions).write.mode("append").partitionBy(*partitions).parquet(self.path(table.name))
+        if self._database:
+            self._database.register(table)
 
     def export(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the tab-separated report ``reports/name`` and return it as read back."""
-        path = self.path(f"reports/{name}")
-        write_report(rows, path)
-        return read_report(self.spark, path, rows.schema)
-
-    def _unit_path(self, table: Table, partition: Mapping[str, object] | None) -> str:
-        columns = StructType.fromDDL(table.partitions).names if table.partitions else []
-        if set(partition or ()) != set(columns):
-            raise ValueError(f"{table.name} is partitioned by {columns}, not by {list(partition or ())}")
-        return "/".join([self.path(table.name), *(f"{column}={partition[column]}" for column in columns)])
+        self._put(f"reports/{name}", partial(write_report, rows))
+        return read_report(self.spark, self.path(f"reports/{name}"), rows.schema)
+
+    def withdraw(self, name: str) -> None:
+        """Take the report ``reports/name`` out of view, if there is one."""
+        self._set_aside(f"reports/{name}")
+
+    def _put(self, unit: str, write: Callable[[str], None]) -> None:
+        """Between the renames the new version lies in ``_incoming``, which shows a switch that was cut short."""
+        incoming = f"_incoming/{quote(unit, safe='')}"
+        staging = files.OwnedFolder(self.spark, self.path(f"_staging/{uuid4().hex}"))
+        try:
+            write(f"{staging.path}/new")
+            self._set_aside(incoming)
+            files.move(self.spark, f"{staging.path}/new", self.path(incoming))
+        finally:
+            staging.release()
+        self._set_aside(unit)
+        files.move(self.spark, self.path(incoming), self.path(unit))
+
+    def _set_aside(self, unit: str) -> None:
+        if files.exists(self.spark, self.path(unit)):
+            files.move(self.spark, self.path(unit), self.path(f"_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}/{unit}"))
+
+
+def _unit(table: Table, partition: Mapping[str, object] | None) -> str:
+    columns = StructType.fromDDL(table.partitions).names if table.partitions else []
+    if set(partition or ()) != set(columns):
+        raise ValueError(f"{table.name} is partitioned by {columns}, not by {list(partition or ())}")
+    return "/".join([table.name, *(f"{column}={partition[column]}" for column in columns)])

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringlink.jobs import daily, detection, features, indexes, legacy, publishing, training, whitelists
+from ringlink.jobs import cases, daily, detection, features, history, indexes, legacy, publishing, training, whitelists
 from ringlink.plans.snapshot import Snapshot
 from ringlink.queries.catalogue import NAMED_QUERIES
 from ringlink.rules import DEFAULT_RULES
@@ -36,11 +36,15 @@ _STREAMS = {
 
 # A command takes the options that its function has parameters for; those without a default are required.
 _OPTIONS = {
-    "sources": {"help": "folder with one NAME.parquet per source table"},
-    "output": {"help": "folder for tables and reports"},
+    "sources": {"help": "folder with one NAME.parquet per source table, or catalog:DATABASE"},
+    "output": {"help": "folder for tables and reports, or catalog:DATABASE"},
     "run_day": {"type": date.fromisoformat, "help": "yyyy-mm-dd; the activity window starts 30 days earlier"},
     "run_days": {"type": date.fromisoformat, "nargs": "+", "help": "yyyy-mm-dd ..."},
     "text_file": {"help": "one trusted phone per line, optionally followed by a space and a remark"},
+    "members": {"type": int, "nargs": "+", "help": "member ids"},
+    "phones": {"nargs": "+", "help": "receiver phones, exactly as stored"},
+    "rings": {"type": int, "nargs": "+", "help": "ring ids of the run day"},
+    "delivery": {"type": int, "help": "number of the delivery, from 0; one that is merged already is skipped"},
     "job": {"choices": _STREAMS},
     "arrivals": {"help": "folder in which new Parquet files of the streamed table land"},
     "every": {"help": "keep running at this interval, such as '5 minutes', instead of stopping when caught up"},
@@ -66,8 +70,12 @@ def _detect(spark: SparkSession, output: str, run_day: date) -> None:
 
 def _publish(spark: SparkSession, sources: str, output: str, run_day: date) -> None:
     """Turn the run day's stored result into the current block list."""
-    snapshot = Snapshot.open(spark, sources)
-    publishing.publish(snapshot, Warehouse(spark, output), run_day, snapshot.exemptions)
+    publishing.publish(Snapshot.open(spark, sources), Warehouse(spark, output), run_day)
+
+
+def _publish_standing(spark: SparkSession, sources: str, output: str, run_day: date) -> None:
+    """Turn the results of all stored days, of which the run day is the latest, into the current block list."""
+    publishing.publish_standing(Snapshot.open(spark, sources), Warehouse(spark, output), run_day)
 
 
 def _republish(spark: SparkSession, sources: str, output: str, run_day: date) -> None:
@@ -80,6 +88,32 @@ def _backfill(spark: SparkSession, sources: str, output: str, run_days: list[dat
     detection.backfill(Snapshot.open(spark, sources), Warehouse(spark, output), run_days)
 
 
+def _backtest(spark: SparkSession, sources: str, run_days: list[date], run_day: date) -> DataFrame:
+    """Show how the lists of past nights would have done against the rings of the run day."""
+    return history.backtest(Snapshot.open(spark, sources), run_days, hindsight_day=run_day)
+
+
+def _track_rings(spark: SparkSession, output: str) -> None:
+    """Replace the table of how rings changed between the stored run days."""
+    warehouse = Warehouse(spark, output)
+    history.track_rings(history.result_history(warehouse), warehouse)
+
+
+def _look_up(
+    spark: SparkSession,
+    sources: str,
+    output: str,
+    run_day: date,
+    members: list[int] | None = None,
+    phones: list[str] | None = None,
+    rings: list[int] | None = None,
+) -> DataFrame:
+    """Look up members, phones or rings in the stored tables, and export what is known of those found."""
+    warehouse, asked = Warehouse(spark, output), cases.cases_of(spark, members or (), phones or (), rings or ())
+    found = cases.look_up_cases(warehouse, run_day, asked, Snapshot.open(spark, sources).members)
+    return cases.export_cases(warehouse, run_day, found)
+
+
 def _load_phones(spark: SparkSession, output: str, text_file: str) -> None:
     """Load a text file of phones that later runs trust in addition to those in the sources."""
     whitelists.load_trusted_phones(Warehouse(spark, output), text_file)
@@ -100,9 +134,10 @@ def _train(spark: SparkSession, output: str, run_day: date) -> DataFrame:
     return training.train_classifiers(Warehouse(spark, output), run_day)
 
 
-def _merge_clusters(spark: SparkSession, sources: str, output: str) -> None:
+def _merge_clusters(spark: SparkSession, sources: str, output: str, delivery: int | None = None) -> None:
     """Merge the sign-ins of a delivery of tracking_events into the stored device clusters."""
-    DeviceClusters(Warehouse(spark, output)).merge(Snapshot.open(spark, sources).sign_ins)
+    clusters = DeviceClusters(Warehouse(spark, output))
+    clusters.merge(clusters.next_delivery() if delivery is None else delivery, Snapshot.open(spark, sources).sign_ins)
 
 
 def _stream(
@@ -129,8 +164,12 @@ _COMMANDS = {
     "features": _features,
     "detect": _detect,
     "publish": _publish,
+    "publish-standing": _publish_standing,
     "republish": _republish,
     "backfill": _backfill,
+    "backtest": _backtest,
+    "track-rings": _track_rings,
+    "look-up": _look_up,
     "load-phones": _load_phones,
     "index": _index,
     "legacy": _legacy,

@@ -23,7 +23,7 @@ from ringlink.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_DAILY_SOURCES = [name for name in SOURCE_SCHEMAS if name != "sub_orders"]
+DAILY_SOURCES = [name for name in SOURCE_SCHEMAS if name not in ("sub_orders", "ring_history")]
 
 
 @dataclass(frozen=True)
@@ -89,16 +89,16 @@ def run_daily(
 
     A source that lacks a column stops the run before anything is written. The model and publishing stages are
     retried; if one still fails, the run log says so and the error is raised. An empty block list points to broken
-    input, so it is logged as a failed check and no reports go out.
+    input, so it is logged as a failed check, no reports go out, and those of an earlier run that day are withdrawn.
     """
     snapshot, warehouse = Snapshot.open(spark, source_dir, rules), Warehouse(spark, output_dir)
-    side_by_side(spark, *(partial(snapshot.raw, name) for name in _DAILY_SOURCES))
+    side_by_side(spark, *(partial(snapshot.raw, name) for name in DAILY_SOURCES))
 
     with _RunLog(warehouse, run_day) as log:
         features = log.run("features", partial(build_features, snapshot, warehouse, rules.window_start(run_day)))
         model = partial(detect_rings, warehouse, run_day.year, run_day.month, run_day.day, rules)
         result = log.run("model", model, retries)
-        listed = log.run("publish", partial(publish, snapshot, warehouse, run_day, snapshot.exemptions), retries)
+        listed = log.run("publish", partial(publish, snapshot, warehouse, run_day), retries)
         outputs = {
             "build_member_features": features,
             "modelled_orders": warehouse.read(tables.MODELLED_ORDERS),
@@ -110,6 +110,7 @@ def run_daily(
         }
         if listed.isEmpty():
             log.record("check", "the published block list is empty")
+            reports.withdraw_reports(warehouse, run_day)
             return _row_counts(outputs)
         log.record("check", None)
         return _row_counts(outputs).union(log.run("reports", partial(_export_reports, snapshot, warehouse, run_day)))

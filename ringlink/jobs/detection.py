@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ringlink.concurrency import side_by_side
+from ringlink.jobs.features import build_model_inputs
 from ringlink.plans.ring_model import RingModel
 from ringlink.plans.snapshot import Snapshot
 from ringlink.rules import DEFAULT_RULES, RingRules
@@ -14,30 +14,42 @@ from ringlink.sources import tables
 from ringlink.sources.scratch import scratch_scope
 from ringlink.sources.warehouse import Warehouse
 
+RUN_DAY_OF_RESULT = "make_date(year, month, day)"
+
 _REQUIRED_FEATURES = ["member_id", "ecp_ind", "online_total_need_amt"]
 
 
-def detect_rings(warehouse: Warehouse, year: int, month: int, day: int, rules: RingRules = DEFAULT_RULES) -> DataFrame:
-    """Run the model on the stored feature table and replace that day's result partition; return it as stored."""
-    features = warehouse.read(tables.MEMBER_FEATURES).dropna(subset=_REQUIRED_FEATURES)
+def detect_rings(
+    warehouse: Warehouse,
+    year: int,
+    month: int,
+    day: int,
+    rules: RingRules = DEFAULT_RULES,
+    inputs: Warehouse | None = None,
+) -> DataFrame:
+    """Run the model on the stored feature table and replace that day's result partition; return it as stored.
+
+    The features are those of ``warehouse``, unless another one is named for the ``inputs``.
+    """
+    inputs = inputs or warehouse
+    features = inputs.read(tables.MEMBER_FEATURES).dropna(subset=_REQUIRED_FEATURES)
     with scratch_scope(warehouse.spark):
-        model = RingModel(features, warehouse.read(tables.MODELLED_ORDERS), rules)
+        model = RingModel(features, inputs.read(tables.MODELLED_ORDERS), rules)
         return warehouse.replace(tables.RING_RESULTS, model.result, tables.result_partition(date(year, month, day)))
 
 
 def backfill(snapshot: Snapshot, warehouse: Warehouse, run_days: Sequence[date]) -> None:
-    """Replace the result partition of each run day, in the given order, leaving the current feature table alone.
+    """Run the model job for each run day in turn, leaving the current feature table alone.
 
-    The days differ only in their activity window, so they share the identities and are modelled side by side.
+    A day is stored, and its intermediate tables are freed, before the next begins; so a failure loses only that day.
+    The days share just the identities and their key counts, which no activity window changes.
     """
-
-    def result_of(run_day: date) -> DataFrame:
-        return snapshot.model(run_day).result
-
-    days = sorted(set(run_days))
-    results = dict(zip(days, side_by_side(snapshot.spark, *(partial(result_of, day) for day in days))))
+    snapshot.store_common_stages()
     for run_day in run_days:
-        warehouse.replace(tables.RING_RESULTS, results[run_day], tables.result_partition(run_day))
+        with scratch_scope(snapshot.spark):
+            inputs = Warehouse(snapshot.spark)
+            build_model_inputs(snapshot, inputs, snapshot.rules.window_start(run_day))
+            detect_rings(warehouse, run_day.year, run_day.month, run_day.day, snapshot.rules, inputs)
 
 
 def stored_result(warehouse: Warehouse, run_day: date) -> DataFrame:
@@ -45,6 +57,6 @@ def stored_result(warehouse: Warehouse, run_day: date) -> DataFrame:
     return warehouse.read(tables.RING_RESULTS, tables.result_partition(run_day))
 
 
-def stored_results(warehouse: Warehouse) -> DataFrame:
+def stored_results(warehouse: Warehouse, category: str = tables.MODEL_CATEGORY) -> DataFrame:
     """The results of all run days, with ``year``, ``month`` and ``day``."""
-    return warehouse.read_partitions(tables.RING_RESULTS).where(f"category = '{tables.MODEL_CATEGORY}'")
+    return warehouse.read_partitions(tables.RING_RESULTS).where(F.col("category") == category)

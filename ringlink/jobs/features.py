@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from ringlink.concurrency import side_by_side
 from ringlink.jobs.whitelists import build_member_whitelist
+from ringlink.plans.features import is_active, modelled_orders
 from ringlink.plans.identities import with_composites
 from ringlink.plans.reports import members_per_period
 from ringlink.plans.snapshot import Snapshot
@@ -15,10 +16,11 @@ from ringlink.sources.warehouse import Warehouse
 
 def build_model_inputs(snapshot: Snapshot, warehouse: Warehouse, window_start: date) -> DataFrame:
     """Replace the two tables that the model reads, for members active from ``window_start`` on; return the features."""
+    active = snapshot.identities.where(is_active(window_start))
     features, _ = side_by_side(
         snapshot.spark,
         lambda: warehouse.replace(tables.MEMBER_FEATURES, snapshot.features(window_start)),
-        lambda: warehouse.replace(tables.MODELLED_ORDERS, snapshot.modelled_orders(window_start)),
+        lambda: warehouse.replace(tables.MODELLED_ORDERS, modelled_orders(snapshot.orders, active)),
     )
     return features
 

@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from ringlink.concurrency import side_by_side
-from ringlink.plans.identities import shared_key_index
+from ringlink.plans.identities import shared_key_index, shared_key_segments
 from ringlink.sources import tables
 from ringlink.sources.warehouse import Warehouse
 
@@ -20,3 +20,8 @@ def build_key_indexes(identities: DataFrame, warehouse: Warehouse) -> DataFrame:
         return stored.selectExpr(f"'{dimension}' AS dimension", "*")
 
     return reduce(DataFrame.union, side_by_side(warehouse.spark, *(partial(build, name) for name in _INDEXES)))
+
+
+def build_key_segments(identities: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the index that holds the same lists in segments, so that no cell or task grows with a hub."""
+    return warehouse.replace(tables.KEY_SEGMENTS, shared_key_segments(identities, _INDEXES))

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ringlink.concurrency import side_by_side
-from ringlink.jobs.detection import stored_result
+from ringlink.jobs.detection import RUN_DAY_OF_RESULT, stored_result, stored_results
 from ringlink.jobs.whitelists import trusted_phones
 from ringlink.plans import lists
 from ringlink.plans.reports import order_details_on
+from ringlink.plans.scoring import SCORES
 from ringlink.plans.snapshot import Snapshot
 from ringlink.sources import tables
 from ringlink.sources.warehouse import Warehouse
@@ -26,25 +27,52 @@ def add_exemptions(warehouse: Warehouse, exemptions: DataFrame) -> None:
     warehouse.append(tables.LIST_ARCHIVE, as_archived.subtract(archived))
 
 
-def publish(snapshot: Snapshot, warehouse: Warehouse, run_day: date, exemptions: DataFrame) -> DataFrame:
+def publish(snapshot: Snapshot, warehouse: Warehouse, run_day: date, entered_before: date | None = None) -> DataFrame:
     """Turn the run day's stored result into its block list: archive it, make it current, and return it as archived.
 
-    ``exemptions`` join those of earlier runs in the archive, and all of them apply. The day's order lines, which
-    the interception report needs, are stored along the way.
+    The sources' exemptions join those of earlier runs in the archive, and all of them apply; with ``entered_before``,
+    only those of earlier entry days. The day's order lines, which the interception report needs, are stored too.
     """
-    result = stored_result(warehouse, run_day)
+
+    def in_time(day: str) -> str:
+        return f"coalesce({day}, '') < '{entered_before}'" if entered_before else "true"
+
+    suspects = lists.suspect_rows(stored_result(warehouse, run_day), snapshot.orders, snapshot.members)
     details = order_details_on(run_day, snapshot.orders, snapshot.lines)
     side_by_side(
         snapshot.spark,
-        lambda: add_exemptions(warehouse, exemptions),
+        lambda: add_exemptions(warehouse, snapshot.exemptions.where(in_time("entry_day"))),
         lambda: warehouse.replace(tables.DAILY_ORDER_DETAILS, details),
     )
-    listed = lists.block_list(
-        lists.suspect_rows(result, snapshot.orders, snapshot.members),
-        trusted_phones(snapshot, warehouse),
-        warehouse.read(tables.MEMBER_WHITELIST),
-        archived_exemptions(warehouse),
+    exemptions = archived_exemptions(warehouse).where(in_time("day"))
+    return _make_current(warehouse, run_day, _unspared(snapshot, warehouse, suspects, exemptions))
+
+
+def publish_standing(snapshot: Snapshot, warehouse: Warehouse, latest_run_day: date) -> DataFrame:
+    """Publish from every stored run day, so that a ring stays blocked after it has gone quiet.
+
+    Replaces the table of all suspects with their scores, the standing list, which is returned, the current list, and
+    the archive's partition for ``latest_run_day``.
+    """
+    results = stored_results(warehouse).selectExpr("*", f"{RUN_DAY_OF_RESULT} AS run_day")
+    scored = lists.suspect_rows(results, snapshot.orders, snapshot.members, "run_day", *SCORES)
+    suspects, _ = side_by_side(
+        snapshot.spark,
+        lambda: warehouse.replace(tables.SCORED_SUSPECTS, scored),
+        lambda: add_exemptions(warehouse, snapshot.exemptions),
     )
+    listed = _unspared(snapshot, warehouse, suspects, archived_exemptions(warehouse))
+    standing = warehouse.replace(tables.STANDING_LIST, lists.standing_list(listed))
+    _make_current(warehouse, latest_run_day, standing)
+    return standing
+
+
+def _unspared(snapshot: Snapshot, warehouse: Warehouse, suspects: DataFrame, exemptions: DataFrame) -> DataFrame:
+    whitelist = warehouse.read(tables.MEMBER_WHITELIST)
+    return lists.block_list(suspects, trusted_phones(snapshot, warehouse), whitelist, exemptions)
+
+
+def _make_current(warehouse: Warehouse, run_day: date, listed: DataFrame) -> DataFrame:
     archived = warehouse.replace(tables.LIST_ARCHIVE, listed, tables.published_partition(run_day))
     warehouse.replace(tables.CURRENT_LIST, archived)
     return archived

@@ -26,3 +26,8 @@ def export_ring_statistics(warehouse: Warehouse, run_day: date) -> DataFrame:
     """Covers every stored run, not only that of ``run_day``."""
     rows = reports.ring_statistics(stored_results(warehouse), warehouse.read(tables.MEMBERS_PER_PERIOD))
     return warehouse.export(f"{run_day}/ring_statistics", rows)
+
+
+def withdraw_reports(warehouse: Warehouse, run_day: date) -> None:
+    for name in ("flagged_members", "intercepted_orders", "ring_statistics"):
+        warehouse.withdraw(f"{run_day}/{name}")

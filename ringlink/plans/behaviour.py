@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ringlink.functions.measures import PAID_SHARE
 from ringlink.functions.parsing import UNKNOWN_CODE
-from ringlink.operators.joins import keep_listed, skew_join
+from ringlink.operators.joins import skew_join
 from ringlink.plans.cleaning import MEMBER_AMOUNTS, member_purchases
 
 CLAIM_SECONDS = "unix_seconds(acquire_time) - unix_seconds(create_time)"
@@ -65,8 +65,8 @@ def payment_ratios(orders: DataFrame, members: DataFrame) -> DataFrame:
 
 def regression_features(orders: DataFrame, members: DataFrame, coupons: DataFrame) -> DataFrame:
     """One numeric row per buyer who holds coupons. Nulls stay, so that a model can choose how to treat them."""
-    buyers = keep_listed(members, member_purchases(orders), "member_id")
-    return skew_join(buyers, coupon_intervals(coupons), "member_id").selectExpr(
+    buyers = members.join(member_purchases(orders).select("member_id").distinct(), "member_id")
+    return buyers.join(coupon_intervals(coupons), "member_id").selectExpr(
         "member_id",
         "bigint(member_level_id) AS member_level_id",
         "bigint(ecp_ind) AS ecp_ind",

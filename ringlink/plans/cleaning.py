@@ -4,6 +4,8 @@ These steps work row by row, on tables and streams alike, and keep repeated rows
 have filtered and projected, which shuffles far less than deduplicating whole rows first.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ MEMBER_AMOUNTS = tuple(
 
 SIGN_IN_EVENT = "76"
 
+_DATED_BY = {"order_snap": "sale_time", "tracking_events": "event_time", "member_coupons": "acquire_time"}
+
 
 def _texts(*columns: str) -> dict[str, Column]:
     return {column: text_or_null(column) for column in columns}
@@ -126,3 +130,10 @@ def trusted_phones(lines: DataFrame) -> DataFrame:
         .where("phone IS NOT NULL")
         .distinct()
     )
+
+
+def rows_until(name: str, rows: DataFrame, last_day: date) -> DataFrame:
+    """Source table ``name`` without the rows known to date from after ``last_day``."""
+    if name in _DATED_BY:
+        return rows.where(F.coalesce(F.to_date(time_or_null(_DATED_BY[name])) <= last_day, F.lit(True)))
+    return rows.where(f"entry_day <= '{last_day}'") if name == "exemptions" else rows

@@ -26,12 +26,20 @@ COUNT_COLUMNS = tuple(f"n_{dimension}" for dimension in DIMENSIONS)
 
 _HAS_RECEIVER = " AND ".join(f"{column} IS NOT NULL" for column in RECEIVER)
 
+# Where an identity lacks a value, the count of the first of these that it has stands in.
+_STAND_INS = ("device", "phone")
+
 
 def is_active(window_start: date) -> str:
     """SQL for whether an identity is modelled: its receiver is complete and was used on or after ``window_start``."""
     return f"{_HAS_RECEIVER} AND last_sale_time >= timestamp'{window_start}'"
 
 
+def counted_dimension(dimension: str) -> str:
+    """SQL for the name of the dimension whose count an identity has as its ``n_<dimension>``."""
+    return f"CASE {' '.join(f'WHEN {has_value(name)} THEN {name!r}' for name in (dimension, *_STAND_INS))} END"
+
+
 def store_shared_values(identities: DataFrame) -> DataFrame:
     """The ``member_count`` of the values with several members: a small part of all values, the same for any window."""
     return materialise(key_member_counts(identities).where("member_count > 1"))
@@ -53,7 +61,7 @@ def with_key_counts(identities: DataFrame, shared: DataFrame, window_start: date
     counts = (f"coalesce({own[name]}, stand_in) AS n_{name}" for name in DIMENSIONS)
     return (
         active.join(found, "identity_id", "left")
-        .selectExpr("*", f"coalesce({own['device']}, {own['phone']}) AS stand_in")
+        .selectExpr("*", f"coalesce({', '.join(own[name] for name in _STAND_INS)}) AS stand_in")
         .selectExpr(*IDENTITY, "street", *counts)
     )
 
@@ -68,9 +76,9 @@ def recent_purchases(orders: DataFrame, window_start: date) -> DataFrame:
     return member_purchases(orders).where(on_days("sale_time", window_start)).where(_HAS_RECEIVER)
 
 
-def modelled_orders(orders: DataFrame, window_start: date) -> DataFrame:
-    """The whole history of valid orders of each member and receiver that has a recent purchase."""
-    history = keep_listed(member_purchases(orders), recent_purchases(orders, window_start), "member_id", *RECEIVER)
+def modelled_orders(orders: DataFrame, active: DataFrame) -> DataFrame:
+    """The whole history of valid orders of each member and receiver in ``active``: recent purchases or identities."""
+    history = keep_listed(member_purchases(orders), active, "member_id", *RECEIVER)
     return history.selectExpr("order_no", "member_id", *RECEIVER, "sale_time", "is_settled", *ORDER_AMOUNTS).distinct()
 
 

@@ -53,17 +53,17 @@ def last_use_of_receivers(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("member_id", *RECEIVER).agg(F.expr("max(sale_time) AS sale_time"))
 
 
-def store_identities(purchases: DataFrame, devices: DataFrame) -> DataFrame:
-    """Each buyer's receivers crossed with their devices, with ``street`` and the receiver's ``last_sale_time``.
+def identities_of(receivers: DataFrame, devices: DataFrame) -> DataFrame:
+    """:func:`last_use_of_receivers` crossed with each buyer's devices, with ``street`` and ``last_sale_time``."""
+    located = receivers.withColumn("street", street_of("recept_address_detail"))
+    crossed = skew_join(located, devices, "member_id", "left")
+    return crossed.selectExpr(*IDENTITY, "street", "sale_time AS last_sale_time")
 
-    The table is stored, both because many stages read it and because that fixes its unique ``identity_id``.
-    """
-    receivers = last_use_of_receivers(purchases).withColumn("street", street_of("recept_address_detail"))
-    return materialise(
-        skew_join(receivers, devices, "member_id", "left").selectExpr(
-            *IDENTITY, "street", "sale_time AS last_sale_time", "monotonically_increasing_id() AS identity_id"
-        )
-    )
+
+def store_identities(purchases: DataFrame, devices: DataFrame) -> DataFrame:
+    """All identities, stored both because many stages read them and because that fixes their unique ``identity_id``."""
+    identities = identities_of(last_use_of_receivers(purchases), devices)
+    return materialise(identities.selectExpr("*", "monotonically_increasing_id() AS identity_id"))
 
 
 def with_composites(identities: DataFrame, *carried: str) -> DataFrame:
@@ -94,23 +94,33 @@ def key_member_counts(identities: DataFrame) -> DataFrame:
     return count_members(key_rows(identities, DIMENSIONS, "member_id"))
 
 
+def _member_segments(identities: DataFrame, dimensions: Iterable[str]) -> DataFrame:
+    holders = key_rows(identities, dimensions, "member_id").where("key_value IS NOT NULL")
+    return holders.groupBy("dimension", "key_value", F.expr(f"shiftright(member_id, {_IDS_PER_SEGMENT_BITS})")).agg(
+        F.expr("min(member_id) AS first_member_id"),
+        F.expr("bigint(size(collect_set(member_id))) AS member_count"),
+        F.expr("array_join(cast(sort_array(collect_set(member_id)) AS array<string>), ',') AS member_list"),
+    )
+
+
+def shared_key_segments(identities: DataFrame, dimensions: Iterable[str]) -> DataFrame:
+    """For each value with several members, their ids as ascending text, in one row per range of 65,536 ids."""
+    segments = _member_segments(identities, dimensions)
+    shared = segments.groupBy("dimension", "key_value").agg(F.expr("sum(member_count) AS members")).where("members > 1")
+    return skew_join(segments, shared, ["dimension", "key_value"], "left_semi")
+
+
 def shared_key_index(identities: DataFrame, dimension: str) -> DataFrame:
     """For each value of ``dimension`` with several members: their number and their ids as ascending text.
 
-    Ids are sorted and formatted in segments of a fixed id range, spread over the cluster. Only the finished
-    pieces of a list meet in the task that writes it.
+    Ids are sorted and formatted in segments, spread over the cluster. The finished pieces of a list meet in the task
+    that writes it; where a list is too long for one cell, use :func:`shared_key_segments`.
     """
-    holders = identities.selectExpr(f"{key_value(dimension)} AS key_value", "member_id").where("key_value IS NOT NULL")
-    segments = holders.groupBy("key_value", F.expr(f"shiftright(member_id, {_IDS_PER_SEGMENT_BITS}) AS segment")).agg(
-        F.expr("size(collect_set(member_id)) AS members"),
-        F.expr("array_join(cast(sort_array(collect_set(member_id)) AS array<string>), ',') AS ids"),
-    )
+    pieces = "sort_array(collect_list(struct(first_member_id, member_list))).member_list"
     return (
-        segments.groupBy("key_value")
-        .agg(
-            F.expr("sum(members) AS member_count"),
-            F.expr("array_join(sort_array(collect_list(struct(segment, ids))).ids, ',') AS member_list"),
-        )
+        _member_segments(identities, [dimension])
+        .groupBy("key_value")
+        .agg(F.expr("sum(member_count) AS member_count"), F.expr(f"array_join({pieces}, ',') AS member_list"))
         .where("member_count > 1")
     )
 

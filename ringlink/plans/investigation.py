@@ -15,6 +15,7 @@ from ringlink.plans.cleaning import ORDER_AMOUNTS, RECEIVER, member_purchases
 from ringlink.plans.features import COUNT_COLUMNS
 from ringlink.plans.identities import IDENTITY
 from ringlink.plans.lists import IS_ORDINARY, TOP_MEMBER_LEVEL
+from ringlink.plans.reports import INTERCEPTED_CODE
 from ringlink.plans.scoring import RING
 from ringlink.sources.scratch import materialise
 
@@ -124,6 +125,28 @@ def goods_exposure(rings: DataFrame, orders: DataFrame, lines: DataFrame) -> Dat
     )
 
 
+def interception_outcomes(rings: DataFrame, orders: DataFrame, stopped: DataFrame) -> DataFrame:
+    """Online orders that were intercepted or came from a ring, by ring, interception and what staff did last."""
+    latest = "min(struct(-nvl(unix_seconds(create_time), -1e18), follow_up_action IS NULL, follow_up_action))"
+    actions = (
+        stopped.where(f"abn_code = '{INTERCEPTED_CODE}'")
+        .groupBy("order_no")
+        .agg(F.expr(f"{latest}.follow_up_action AS follow_up_action"), F.expr("true AS was_stopped"))
+    )
+    amounts = {"discount_cents": "discount_money_sum", "coupon_cents": "ticket_money"}
+    online = orders.where("is_online").select("order_no", "member_id", *amounts.values()).distinct()
+    return (
+        skew_join(online.join(actions, "order_no", "left"), rings.select("member_id", "ring_id"), "member_id", "left")
+        .where("was_stopped OR ring_id IS NOT NULL")
+        .groupBy("ring_id", F.expr("was_stopped IS NOT NULL AS is_intercepted"), "follow_up_action")
+        .agg(
+            F.expr("count(*) AS order_count"),
+            F.expr("count(DISTINCT member_id) AS member_count"),
+            *(F.expr(f"coalesce(sum({cents(amount)}), 0) AS {name}") for name, amount in amounts.items()),
+        )
+    )
+
+
 def version_overlap(old_rings: DataFrame, new_rings: DataFrame, features: DataFrame) -> DataFrame:
     """Each member that either model flags, with both rings and whether the current model saw the member at all."""
     old = old_rings.selectExpr("member_id", "ring_id AS old_ring_id")

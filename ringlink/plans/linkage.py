@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from ringlink.operators.joins import with_group_size
+from ringlink.operators.held_keys import KEY, HeldKeys
+from ringlink.operators.joins import skew_join, with_group_size
 from ringlink.operators.pair_census import count_shared_keys
 from ringlink.operators.scaling import sample_deviations
 from ringlink.plans.cleaning import MEMBER_TIMES
@@ -11,6 +12,7 @@ from ringlink.rules import RingRules
 from ringlink.sources.scratch import materialise
 
 _IS_DATED = " AND ".join(f"{time} IS NOT NULL" for time in MEMBER_TIMES)
+_LINK = ("ring_id", "member_a", "member_b", "total_points")
 
 
 def link_keys(features: DataFrame, rules: RingRules) -> DataFrame:
@@ -38,6 +40,43 @@ def member_traits(features: DataFrame, rules: RingRules) -> DataFrame:
     return features.where(_IS_DATED).selectExpr("member_id", *(test.column for test in rules.scoring.tests)).distinct()
 
 
+def explain_links(links: DataFrame, rings: DataFrame, keys: HeldKeys, traits: DataFrame) -> DataFrame:
+    """One row per shared value and per passed behaviour test of each link that has an end in a ring.
+
+    A dimension's points go to its first shared value, so the points of a link's rows add up to its total.
+    """
+    ends = keys.rows.groupBy("member_id").count().join(rings.select("member_id", "ring_id"), "member_id", "left")
+    ends = ends.join(traits.selectExpr("member_id", *keys.scoring.trait_columns), "member_id")
+    for end in "ab":
+        links = skew_join(links, ends.selectExpr(f"member_id AS member_{end}", f"struct(*) AS {end}"), f"member_{end}")
+    links = materialise(links.selectExpr("*", "coalesce(a.ring_id, b.ring_id) AS ring_id").where("ring_id IS NOT NULL"))
+    return _shared_values(links, keys).union(_passed_tests(links, keys))
+
+
+def _shared_values(links: DataFrame, keys: HeldKeys) -> DataFrame:
+    """The keys of the end that has fewer are tried on the other."""
+    ends = "if(a.count <= b.count, array(member_a, member_b), array(member_b, member_a))"
+    probes = links.selectExpr(*_LINK, f"{ends}[0] AS member_id", f"{ends}[1] AS partner")
+    tried = skew_join(probes, keys.rows, "member_id")
+    shared = skew_join(tried, keys.rows.selectExpr("member_id AS partner", *KEY), ["partner", *KEY], "left_semi")
+    is_first = "row_number() OVER (PARTITION BY member_a, member_b, kind ORDER BY key_value) = 1"
+    points = f"if({is_first}, {keys.scoring.mask_points('shiftleft(1L, kind)')}, 0) AS points"
+    reason = f"{keys.scoring.kind_name('kind')} AS reason"
+    return shared.selectExpr(*_LINK, reason, "key_value", "key_size AS key_members", points).selectExpr(
+        *_LINK, "'shared' AS kind", "reason", "key_value", "key_members", "double(NULL) AS distance", "points"
+    )
+
+
+def _passed_tests(links: DataFrame, keys: HeldKeys) -> DataFrame:
+    tests = keys.scoring.tests
+    outcomes = (f"'{t.column}', abs(a.{t.column} - b.{t.column}), {t.points}, {t.passed}" for t in tests)
+    return (
+        links.selectExpr(*_LINK, f"stack({len(tests)}, {', '.join(outcomes)}) AS (reason, distance, points, passed)")
+        .where("passed")
+        .selectExpr(*_LINK, "'behaviour'", "reason", "NULL", "NULL", "distance", "points")
+    )
+
+
 def shared_device_pairs(sign_ins: DataFrame, shared_above: int) -> DataFrame:
     """Every pair of members with the number of devices that both used, among those with over ``shared_above`` users."""
     users = sign_ins.select("device_id", "member_id").distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ringlink.operators.joins import drop_listed, flag_listed, keep_listed, skew_join
 from ringlink.plans.cleaning import RECEIVER
+from ringlink.plans.scoring import SCORES
 
 # Suspicion levels as consumers expect them: "seriously suspected" for ordinary members, who can be blocked, and
 # "highly suspected" for members with the retailer's ECP mark or an unknown one, who never are.
@@ -23,6 +24,9 @@ COMPLAINT_MATCHES = {
     "by_name": "recept_name",
     "by_device": "device_id",
 }
+# An order is stopped if it has a listed value in one of these columns, or a line from a listed device.
+BLOCKING_MATCHES = {"by_member": "member_id", "by_phone": "recept_phone", "by_address": "recept_address_detail"}
+BLOCKING_FLAGS = (*BLOCKING_MATCHES, "by_device")
 
 _SUSPECT = ("ip", "device_id", "register_time", "ring_id", "ring_size")
 
@@ -35,12 +39,14 @@ def member_whitelist(orders: DataFrame, members: DataFrame, phones: DataFrame) -
     return keep_listed(used.where("phone IS NOT NULL"), phones, "phone").union(top_level).distinct()
 
 
-def suspect_rows(flagged: DataFrame, orders: DataFrame, members: DataFrame) -> DataFrame:
+def suspect_rows(flagged: DataFrame, orders: DataFrame, members: DataFrame, *carried: str) -> DataFrame:
     """Each ``flagged`` member's ring, ips and devices with every receiver of any of their orders, and a suspicion."""
-    suspects = flagged.selectExpr("member_id", *_SUSPECT).distinct()
+    suspects = flagged.selectExpr("member_id", *_SUSPECT, *carried).distinct()
+    receivers = keep_listed(orders.select("member_id", *RECEIVER), suspects, "member_id").distinct()
     suspects = skew_join(suspects, members.select("member_id", "ecp_ind"), "member_id", "left")
     suspicion = f"if({IS_ORDINARY}, '{SERIOUSLY_SUSPECTED}', '{HIGHLY_SUSPECTED}') AS suspicion"
-    return skew_join(orders, suspects, "member_id").selectExpr("member_id", *RECEIVER, *_SUSPECT, suspicion).distinct()
+    rows = skew_join(receivers, suspects, "member_id")
+    return rows.selectExpr("member_id", *RECEIVER, *_SUSPECT, suspicion, *carried)
 
 
 def drop_exempted(rows: DataFrame, exemptions: DataFrame) -> DataFrame:
@@ -57,6 +63,15 @@ def block_list(suspects: DataFrame, phones: DataFrame, whitelist: DataFrame, exe
     return drop_exempted(drop_listed(rows, whitelist, "member_id"), exemptions)
 
 
+def standing_list(listed: DataFrame) -> DataFrame:
+    """The distinct rows that are ``listed`` on any ``run_day``, with the first and last such day and its scores."""
+    return listed.groupBy("member_id", *RECEIVER, *_SUSPECT, "suspicion").agg(
+        F.expr("min(run_day) AS first_run_day"),
+        F.expr("max(run_day) AS last_run_day"),
+        *(F.expr(f"max_by({score}, run_day) AS {score}") for score in SCORES),
+    )
+
+
 def flag_matches(rows: DataFrame, entries: DataFrame, matches: Mapping[str, str]) -> DataFrame:
     """Add one flag per item of ``matches``: whether the row's value in that column occurs among the ``entries``."""
     for flag, column in matches.items():
@@ -64,6 +79,18 @@ def flag_matches(rows: DataFrame, entries: DataFrame, matches: Mapping[str, str]
     return rows
 
 
+def orders_from_listed_devices(line_devices: DataFrame, listed: DataFrame) -> DataFrame:
+    return keep_listed(line_devices, listed, "device_id").select("order_no")
+
+
+def screen_orders(orders: DataFrame, listed: DataFrame, from_listed_devices: DataFrame) -> DataFrame:
+    """Each order once, with the :data:`BLOCKING_FLAGS` that tell how it matches the block list ``listed``."""
+    distinct = orders.select("order_no", "sale_time", *BLOCKING_MATCHES.values()).distinct()
+    screened = flag_matches(distinct, listed, BLOCKING_MATCHES)
+    screened = flag_listed(screened, from_listed_devices, "order_no", "by_device")
+    return screened.select("order_no", "member_id", "sale_time", *BLOCKING_FLAGS)
+
+
 def complaint_lookup(suspects: DataFrame, complaints: DataFrame) -> DataFrame:
     """The suspect rows that any complaint may concern, with the ways in which they match."""
     return flag_matches(suspects, complaints, COMPLAINT_MATCHES).where(" OR ".join(COMPLAINT_MATCHES))

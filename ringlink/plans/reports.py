@@ -88,10 +88,14 @@ def flagged_members(result: DataFrame, features: DataFrame) -> DataFrame:
     return skew_join(ordinary, result.selectExpr(*RING, same_row), "result_key").drop("result_key")
 
 
+def intercepted_on(day: date, stopped: DataFrame) -> DataFrame:
+    return stopped.where(f"abn_code = '{INTERCEPTED_CODE}'").where(on_days("create_time", day, day))
+
+
 def intercepted_orders(day: date, stopped: DataFrame, details: DataFrame, listed: DataFrame) -> DataFrame:
     """The orders intercepted on ``day``, with their lines and their buyer's ring and devices where these are known."""
     notes = ("abn_log_record", "follow_up_action")
-    intercepted = stopped.where(f"abn_code = '{INTERCEPTED_CODE}'").where(on_days("create_time", day, day))
-    bought = skew_join(intercepted.selectExpr("order_no", *notes).distinct(), details, "order_no", "left")
+    intercepted = intercepted_on(day, stopped).selectExpr("order_no", *notes).distinct()
+    bought = skew_join(intercepted, details, "order_no", "left")
     rings = listed.selectExpr("member_id", *RING, "device_id").distinct()
     return skew_join(bought, rings, "member_id", "left").selectExpr(*RING, "device_id", *details.columns, *notes)

@@ -19,7 +19,23 @@ from ringlink.sources.scratch import materialise
 
 
 def _edges(search: ThresholdJoin) -> DataFrame:
-    return materialise(search.pairs().select("member_a", "member_b"))
+    return search.pairs().select("member_a", "member_b")
+
+
+def _linked_members(keys: HeldKeys, traits: DataFrame, rules: RingRules) -> DataFrame:
+    search = ThresholdJoin(keys, traits, rules.total_above + 1, rules.bonus_above + 1, rules.min_base_points)
+    return search.components(min_degree=rules.degree_above + 1)
+
+
+def linked_members(link_keys: DataFrame, traits: DataFrame, rules: RingRules) -> DataFrame:
+    """:attr:`LinkGraph.linked_members` for those who keep link keys and traits in place of feature rows."""
+    return _linked_members(HeldKeys(link_keys, rules.scoring, rules.tile_side), traits, rules)
+
+
+def rings_among(linked: DataFrame, rules: RingRules) -> DataFrame:
+    """``ring_id``, ``ring_size`` and ``member_id``: the well-connected members, where a component has enough."""
+    kept = linked.where("has_min_degree").selectExpr("component_id AS ring_id", "member_id")
+    return with_group_size(kept, ["ring_id"], "ring_size", above=rules.size_above).select(*scoring.RING, "member_id")
 
 
 class LinkGraph:
@@ -71,20 +87,22 @@ class LinkGraph:
     @stage
     def linked_members(self) -> DataFrame:
         """``member_id``, ``component_id`` and ``has_min_degree``, found without listing the links in large cliques."""
-        return self._strong_search.components(min_degree=self.rules.degree_above + 1)
+        return _linked_members(self._keys, self._traits, self.rules)
 
     @stage
     def rings(self) -> DataFrame:
-        """``ring_id``, ``ring_size`` and ``member_id``: the well-connected members, where a component has enough."""
-        kept = self.linked_members.where("has_min_degree").selectExpr("component_id AS ring_id", "member_id")
-        sized = with_group_size(kept, ["ring_id"], "ring_size", above=self.rules.size_above)
-        return materialise(sized.selectExpr(*scoring.RING, "member_id"))
+        return materialise(rings_among(self.linked_members, self.rules))
 
     @property
     def ring_features(self) -> DataFrame:
         """The feature rows of ring members, with their ring."""
         return skew_join(self.features, self.rings, "member_id")
 
+    def explained_links(self) -> DataFrame:
+        """The shared values and behaviour tests behind every strong link of a ring member."""
+        links, rings = side_by_side(self.features.sparkSession, self.strong_links, lambda: self.rings)
+        return linkage.explain_links(links, rings, self._keys, self._traits)
+
     def communities(self, steps: int) -> DataFrame:
         """Split components into densely linked crews by ``steps`` of label propagation."""
         edges = _edges(self._strong_search)
@@ -105,7 +123,7 @@ class LinkGraph:
 
     def threshold_sweep(self, thresholds: Sequence[int]) -> DataFrame:
         """One summary row per alternative to ``total_above``. Links are searched once, at the lowest."""
-        edges = materialise(self._search(min(thresholds), self.rules.bonus_above).pairs())
+        edges = self._search(min(thresholds), self.rules.bonus_above).pairs()
         steps = (partial(self._summary_at, edges, threshold) for threshold in thresholds)
         return reduce(DataFrame.union, side_by_side(edges.sparkSession, *steps))
 

@@ -22,6 +22,7 @@ PART_SCORES = {
     "paid_score": "raw_paid",
     "discount_score": "raw_discount",
 }
+SCORES = ("score", *PART_SCORES)
 _PART_WEIGHT = 0.2
 # Stands in for a deviation too small to divide by.
 _LEAST_DEVIATION = 0.001

@@ -104,18 +104,39 @@ def _set_value(columns: tuple[str, ...]) -> str:
     return value
 
 
+def _shared_columns(identities: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each member's distinct rows of compared columns, with null for a value that no other member has.
+
+    A set of columns can only be equal between two members if each of them is, so this rules out most sets, and most
+    long addresses, before any set is written out.
+    """
+    columns = [column for points in EQUAL_VALUE_POINTS.values() for column in points]
+    accounts = profiles.selectExpr("member_id", "-1L AS identity_id", "mobile")
+    rows = identities.unionByName(accounts, allowMissingColumns=True)
+    digests = ", ".join(f"nvl2({column}, xxhash64('{column}', {column}), NULL)" for column in columns)
+    values = rows.selectExpr("member_id", "identity_id", f"posexplode(array({digests})) AS (place, digest)").dropna()
+    holders = values.groupBy("digest").agg(F.expr("min(member_id) < max(member_id) AS is_shared"))
+    masks = (
+        skew_join(values, holders.where("is_shared"), "digest")
+        .groupBy("member_id", "identity_id")
+        .agg(F.expr("bit_or(shiftleft(1, place)) AS mask"))
+    )
+    kept = (f"if(getbit(mask, {place}) = 1, {column}, NULL) AS {column}" for place, column in enumerate(columns))
+    return materialise(rows.join(masks, ["member_id", "identity_id"]).selectExpr("member_id", *kept).distinct())
+
+
 def similarity_search(identities: DataFrame, profiles: DataFrame, tile_side: int = TILE_SIDE) -> ThresholdJoin:
     """The search for all pairs of buyers with more than ``POINTS_ABOVE``. ``profiles`` should be a stored table."""
     names = [kind.name for kind in SIMILARITY_SCORING.kinds]
     values = (f"{_set_value(columns)} AS {name}" for name, (_, columns) in zip(names, _COLUMN_SETS))
     held = (
-        skew_join(identities, profiles.select("member_id", "mobile"), "member_id")
+        _shared_columns(identities, profiles)
         .selectExpr("member_id", *values)
         .unpivot("member_id", names, "dimension", "key_value")
         .where("key_value IS NOT NULL")
         .selectExpr("*", "xxhash64(dimension, key_value) AS digest")
     )
-    # Most keys belong to one member. Digests weed these out cheaply; a collision merely lets one through.
+    # Many sets still belong to one member. Digests weed these out cheaply; a collision merely lets one through.
     sizes = (
         held.groupBy("digest")
         .agg(F.expr("count(*) AS key_size"), F.expr("min(member_id) < max(member_id) AS is_shared"))

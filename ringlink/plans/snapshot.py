@@ -23,20 +23,28 @@ class Snapshot:
     Keep one snapshot to ask several questions of the same data, and open a new one when the sources have changed.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, rules: RingRules = DEFAULT_RULES):
+    def __init__(
+        self, spark: SparkSession, source_dir: str, rules: RingRules = DEFAULT_RULES, last_day: date | None = None
+    ):
         self.spark = spark
         self.source_dir = source_dir
         self.rules = rules
+        self._last_day = last_day
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, rules: RingRules = DEFAULT_RULES) -> Self:
-        """Configure the session and open the tables in ``source_dir``, one ``NAME.parquet`` each."""
+        """Configure the session and open ``source_dir``: a folder of ``NAME.parquet`` tables, or ``catalog:NAME``."""
         return cls(configure(spark), source_dir, rules)
 
+    def until(self, last_day: date) -> Self:
+        """The same sources without the orders, events, coupons and exemptions of later days."""
+        return type(self)(self.spark, self.source_dir, self.rules, last_day)
+
     @computed_once
     def raw(self, name: str) -> DataFrame:
         """A source table as stored, checked against its declared schema."""
-        return read_source(self.spark, self.source_dir, name)
+        rows = read_source(self.spark, self.source_dir, name)
+        return cleaning.rows_until(name, rows, self._last_day) if self._last_day else rows
 
     @stage
     def orders(self) -> DataFrame:
@@ -102,6 +110,10 @@ class Snapshot:
     def shared_values(self) -> DataFrame:
         return features.store_shared_values(self.identities)
 
+    def store_common_stages(self) -> list[DataFrame]:
+        """Store now what all run days share, so that it outlasts the scratch scope of any one of them."""
+        return [self.identities, self.shared_values]
+
     def counted_identities(self, window_start: date) -> DataFrame:
         return features.with_key_counts(self.identities, self.shared_values, window_start)
 
@@ -110,7 +122,7 @@ class Snapshot:
         return features.member_features(*side_by_side(self.spark, counted, lambda: self.members, lambda: self.coupons))
 
     def modelled_orders(self, window_start: date) -> DataFrame:
-        return features.modelled_orders(self.orders, window_start)
+        return features.modelled_orders(self.orders, features.recent_purchases(self.orders, window_start))
 
     @computed_once
     def model(self, run_day: date) -> RingModel:

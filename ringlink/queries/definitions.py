@@ -1,7 +1,8 @@
 """What each query computes, stated as brute-force DuckDB SQL that the tests compare Spark's result with.
 
 ``sql/NAME.sql`` defines one relation and may read the source tables and other such relations by name.
-``$run_day`` stands for the run day, and ``$NAME(yyyy-mm-dd)`` for a relation as of another run day.
+``$run_day`` stands for the run day, and ``$NAME(yyyy-mm-dd)`` for a relation as of another run day;
+``$NAME(until yyyy-mm-dd)`` also leaves out the source rows of later days.
 """
 
 import re
@@ -12,16 +13,30 @@ from ringlink.queries.defaults import RUN_DAY
 
 _FOLDER = Path(__file__).with_name("sql")
 
+_NOT_LATER = r"""coalesce(try_strptime(regexp_extract({}, '^(\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d)(\.\d+)?$', 1),
+    '%Y-%m-%d %H:%M:%S')::DATE <= $run_day, true)"""
+_KNOWN_THAT_NIGHT = {
+    "order_snap": _NOT_LATER.format("sale_time"),
+    "tracking_events": _NOT_LATER.format("event_time"),
+    "member_coupons": _NOT_LATER.format("acquire_time"),
+    "exemptions": "entry_day <= $run_day::VARCHAR",
+}
 
-def definition_sql(name: str, run_day: date = RUN_DAY) -> str:
+
+def definition_sql(name: str, run_day: date = RUN_DAY, *, that_night: bool = False) -> str:
     """One self-contained statement that computes relation ``name`` from the source tables."""
     relations: dict[str, str] = {}
     _add_with_inputs(name, relations)
     steps = ",\n".join(f"{relation} AS MATERIALIZED (\n{body})" for relation, body in relations.items())
+    if that_night:
+        for table, is_known in _KNOWN_THAT_NIGHT.items():
+            steps = re.sub(rf"\bFROM {table}\b", lambda read: f"FROM ({read[0]} WHERE {is_known})", steps)
     statement = f"WITH {steps}\nSELECT * FROM {name}".replace("$run_day", f"DATE '{run_day}'")
-    return re.sub(
-        r"\$(\w+)\(([\d-]+)\)", lambda call: f"({definition_sql(call[1], date.fromisoformat(call[2]))})", statement
-    )
+
+    def expanded(call: re.Match) -> str:
+        return f"({definition_sql(call[1], date.fromisoformat(call[3]), that_night=bool(call[2]))})"
+
+    return re.sub(r"\$(\w+)\((until )?([\d-]+)\)", expanded, statement)
 
 
 def _add_with_inputs(name: str, relations: dict[str, str]) -> None:

@@ -19,6 +19,17 @@ def complaint_lookup(spark: SparkSession, source_dir: str, run_day: date = RUN_D
     return lists.complaint_lookup(snapshot.suspects(run_day), snapshot.exemptions)
 
 
+def link_explanation(spark: SparkSession, source_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """The shared values and behaviour tests behind each strong link of every ring member, to answer a complaint."""
+    return Snapshot.open(spark, source_dir).model(run_day).explained_links()
+
+
+def interception_outcomes(spark: SparkSession, source_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """Per ring, which online orders were intercepted, what staff did with them, and how much discount got through."""
+    snapshot = Snapshot.open(spark, source_dir)
+    return investigation.interception_outcomes(snapshot.model(run_day).rings, snapshot.orders, snapshot.stopped_orders)
+
+
 def ring_dossier(spark: SparkSession, source_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """All that is known about each ring's members, including the receivers they no longer use."""
     snapshot = Snapshot.open(spark, source_dir)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringlink.jobs.indexes import build_key_indexes
+from ringlink.jobs.indexes import build_key_indexes, build_key_segments
 from ringlink.plans import linkage, monitoring
 from ringlink.plans.snapshot import Snapshot
 from ringlink.queries.defaults import RUN_DAY
@@ -47,6 +47,11 @@ def shared_key_index(spark: SparkSession, source_dir: str, output_dir: str | Non
     return build_key_indexes(Snapshot.open(spark, source_dir).identities, Warehouse(spark, output_dir))
 
 
+def shared_key_segments(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same member lists in one row per range of ids, which stays complete however many members share a value."""
+    return build_key_segments(Snapshot.open(spark, source_dir).identities, Warehouse(spark, output_dir))
+
+
 def shared_device_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every two members who ever signed in on the same widely shared device, and on how many such devices."""
     snapshot = Snapshot.open(spark, source_dir)

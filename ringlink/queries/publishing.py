@@ -1,19 +1,21 @@
 """Queries that publish the block list and export the daily reports."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlink.concurrency import side_by_side
-from ringlink.jobs import detection, publishing, reports, whitelists
-from ringlink.jobs.daily import run_daily
+from ringlink.jobs import cases, detection, history, publishing, reports, whitelists
+from ringlink.jobs.daily import DAILY_SOURCES, run_daily
 from ringlink.jobs.features import build_features, build_population
-from ringlink.operators.joins import flag_listed
+from ringlink.operators.joins import flag_listed, keep_listed
 from ringlink.plans.identities import IDENTITY
-from ringlink.plans.reports import intercepted_orders, order_details_on
+from ringlink.plans.reports import intercepted_on, intercepted_orders, order_details_on
 from ringlink.plans.snapshot import Snapshot
-from ringlink.queries.defaults import PREVIOUS_YEAR_END, RUN_DAY
+from ringlink.queries.defaults import BACKTESTED_DAYS, PREVIOUS_YEAR_END, RUN_DAY, STORED_RUN_DAYS
 from ringlink.queries.rings import detect_rings
+from ringlink.sources.catalog import Database
 from ringlink.sources.scratch import scratch_path
 from ringlink.sources.warehouse import Warehouse
 
@@ -46,8 +48,48 @@ def publish_block_list(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, run_day: date = RUN_DAY
 ) -> DataFrame:
     """Run the feature, model and publishing jobs, and return the day's archived block list."""
-    snapshot = Snapshot.open(spark, source_dir)
-    return _model_and_publish(snapshot, Warehouse(spark, output_dir), run_day, snapshot.exemptions)
+    return _model_and_publish(Snapshot.open(spark, source_dir), Warehouse(spark, output_dir), run_day)
+
+
+def cumulative_block_list(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, run_days: Sequence[date] = STORED_RUN_DAYS
+) -> DataFrame:
+    """Store several model runs in catalog tables and publish from all of them, each row with its ring's scores.
+
+    A folder, unlike ``catalog:NAME``, is entered into the session's catalog as a new database first.
+    """
+    sources = Database.at(spark, source_dir)
+    if sources is None:
+        sources = Database.create(spark)
+        sources.attach(source_dir, [name for name in DAILY_SOURCES if name != "abnormal_orders"])
+    outputs = Database.at(spark, output_dir or "") or Database.create(spark, output_dir)
+    snapshot, warehouse = Snapshot.open(spark, sources.location), Warehouse(spark, outputs.location)
+    side_by_side(
+        spark,
+        lambda: detection.backfill(snapshot, warehouse, run_days),
+        lambda: whitelists.build_member_whitelist(snapshot, warehouse),
+    )
+    return publishing.publish_standing(snapshot, warehouse, max(run_days))
+
+
+def block_list_backtest(
+    spark: SparkSession, source_dir: str, run_days: Sequence[date] = BACKTESTED_DAYS, run_day: date = RUN_DAY
+) -> DataFrame:
+    """How many of the next day's orders each past night's list would have stopped, against the rings of ``run_day``."""
+    return history.backtest(Snapshot.open(spark, source_dir), run_days, hindsight_day=run_day)
+
+
+def case_lookup(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, run_day: date = RUN_DAY
+) -> DataFrame:
+    """Publish the run day, then look up the members, phones and rings of its intercepted orders in what is stored."""
+    snapshot, warehouse = Snapshot.open(spark, source_dir), Warehouse(spark, output_dir)
+    _model_and_publish(snapshot, warehouse, run_day)
+    orders = keep_listed(snapshot.orders, intercepted_on(run_day, snapshot.stopped_orders), "order_no")
+    rings = keep_listed(detection.stored_result(warehouse, run_day), orders, "member_id")
+    asked = cases.cases_in(orders, member="member_id", phone="recept_phone")
+    asked = asked.union(cases.cases_in(rings, ring="ring_id"))
+    return cases.export_cases(warehouse, run_day, cases.look_up_cases(warehouse, run_day, asked, snapshot.members))
 
 
 def republish_after_exemptions(
@@ -55,18 +97,19 @@ def republish_after_exemptions(
 ) -> DataFrame:
     """Publish with the exemptions entered before the run day, add the later ones, and show which rows stay listed."""
     snapshot, warehouse = Snapshot.open(spark, source_dir), Warehouse(spark, output_dir)
-    was_known = f"entry_day < '{run_day}'"
-    archived = _model_and_publish(snapshot, warehouse, run_day, snapshot.exemptions.where(was_known))
-    current = publishing.republish(warehouse, run_day, snapshot.exemptions.where(f"NOT {was_known}"))
+    archived = _model_and_publish(snapshot, warehouse, run_day, entered_before=run_day)
+    current = publishing.republish(warehouse, run_day, snapshot.exemptions.where(f"entry_day >= '{run_day}'"))
     identity = f"struct({', '.join(IDENTITY)}) AS identity"
     compared = flag_listed(archived.selectExpr("*", identity), current.selectExpr(identity), "identity", "still_listed")
     return compared.drop("identity")
 
 
-def _model_and_publish(snapshot: Snapshot, warehouse: Warehouse, run_day: date, exemptions: DataFrame) -> DataFrame:
+def _model_and_publish(
+    snapshot: Snapshot, warehouse: Warehouse, run_day: date, entered_before: date | None = None
+) -> DataFrame:
     build_features(snapshot, warehouse, snapshot.rules.window_start(run_day))
     detection.detect_rings(warehouse, run_day.year, run_day.month, run_day.day, snapshot.rules)
-    return publishing.publish(snapshot, warehouse, run_day, exemptions)
+    return publishing.publish(snapshot, warehouse, run_day, entered_before)
 
 
 def daily_order_details(spark: SparkSession, source_dir: str, run_day: date = RUN_DAY) -> DataFrame:
@@ -80,7 +123,7 @@ def daily_flagged_report(
 ) -> DataFrame:
     """Run the model and export the ordinary members it placed in rings, with their devices and receivers."""
     warehouse = Warehouse(spark, output_dir)
-    detect_rings(spark, source_dir, warehouse.folder, run_day)
+    detect_rings(spark, source_dir, warehouse.location, run_day)
     return reports.export_flagged_members(warehouse, run_day)
 
 

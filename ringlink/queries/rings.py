@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringlink.jobs import detection
+from ringlink.jobs import detection, history
 from ringlink.jobs.features import build_model_inputs
 from ringlink.plans.snapshot import Snapshot
 from ringlink.queries.defaults import RUN_DAY, SWEPT_THRESHOLDS
@@ -30,11 +30,16 @@ def backfill_ring_partitions(
     detection.backfill(Snapshot.open(spark, source_dir), warehouse, [day_before, run_day, day_before])
     return (
         detection.stored_results(warehouse)
-        .groupBy(F.expr("make_date(year, month, day) AS run_day"), "ring_id", "ring_size", "score")
+        .groupBy(F.expr(f"{detection.RUN_DAY_OF_RESULT} AS run_day"), "ring_id", "ring_size", "score")
         .agg(F.expr("count(*) AS row_count"))
     )
 
 
+def ring_changes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Follow every ring through past runs: whether it is new, grew, merged, split or went, and where it began."""
+    return history.track_rings(Snapshot.open(spark, source_dir).raw("ring_history"), Warehouse(spark, output_dir))
+
+
 def member_components(spark: SparkSession, source_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Each member with a strong link: their connected component, its size, and their number of strong links."""
     return Snapshot.open(spark, source_dir).model(run_day).components()

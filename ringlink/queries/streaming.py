@@ -64,7 +64,7 @@ def incremental_device_clusters(
     """Store the device clusters up to the run day, merge in the later sign-ins, and show where each member moved."""
     events = Snapshot.open(spark, source_dir).raw("tracking_events")
     clusters = DeviceClusters(Warehouse(spark, output_dir))
-    clusters.merge(sign_ins(events.where(f"event_time < '{run_day}'")))
-    before = clusters.members().withColumnRenamed("cluster_id", "previous_cluster_id")
-    clusters.merge(sign_ins(events.where(f"event_time >= '{run_day}'")))
-    return with_group_size(clusters.members(), ["cluster_id"], "cluster_size").join(before, "member_id", "left")
+    clusters.merge(0, sign_ins(events.where(f"event_time < '{run_day}'")))
+    clusters.merge(1, sign_ins(events.where(f"event_time >= '{run_day}'")))
+    before = clusters.members(as_of=0).withColumnRenamed("cluster_id", "previous_cluster_id")
+    return with_group_size(clusters.members(as_of=1), ["cluster_id"], "cluster_size").join(before, "member_id", "left")

@@ -1,18 +1,19 @@
 """A Parquet table that is changed one numbered batch at a time, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ringlink.operators.joins import keep_listed
+from ringlink.operators.joins import narrow_to
 from ringlink.operators.ranking import top_rows
 from ringlink.sources import files
 from ringlink.sources.literals import literal_table
 from ringlink.sources.raw import conform
 from ringlink.sources.scratch import materialise
 from ringlink.sources.warehouse import is_complete, write_complete
+from ringlink.streaming.keyed import clustered, in_buckets_of, with_bucket
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -28,23 +29,38 @@ def newest_per(*key: str) -> Merge:
     return lambda rows: top_rows(rows, key, "batch DESC")
 
 
+def summed_per(key: Sequence[str], counts: Sequence[str]) -> Merge:
+    """The merge rule of a ledger: ``counts`` add up per ``key``, and a row whose counts all come to zero is gone."""
+    sums = [f"sum({count}) AS {count}" for count in counts]
+    return lambda rows: rows.groupBy(*key).agg(*map(F.expr, sums)).where(" OR ".join(f"{n} <> 0" for n in counts))
+
+
 class BatchTable:
     """Each batch adds a folder ``batch=N`` of changed rows, and reading applies ``merge`` to these.
 
     A folder counts only once it is complete and is never written again, so a batch that is repeated after a stop
-    changes nothing. Every ``fold_every``-th batch stores the whole merged table, which bounds what a read must
-    open; the folders before it are no longer read and may be expired.
+    changes nothing. Every ``fold_every``-th batch stores the whole merged table, arranged by a hash of the column
+    ``located_by``, which bounds what a read must open. The folders before the previous fold then expire, if this object
+    wrote them; those of earlier runs are left alone.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: str, merge: Merge = keep_all, fold_every: int = FOLD_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        merge: Merge = keep_all,
+        located_by: str | None = None,
+        fold_every: int = FOLD_EVERY,
     ):
         self._spark = spark
         self._path = path
         self._columns = columns
         self._schema = StructType.fromDDL(columns)
         self._merge = merge
+        self._located_by = located_by or self._schema.names[0]
         self._fold_every = fold_every
+        self._written: dict[int, files.OwnedFolder] = {}
 
     def next_batch(self) -> int:
         """The number of the first batch that has not been committed."""
@@ -52,53 +68,52 @@ class BatchTable:
         last = max((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), default=0)
         return last + 1 if is_complete(self._spark, self._folder(last)) else last
 
-    def commit(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as the changes of the next ``batch``, unless it is stored already; return its folder."""
+    def commit(self, batch: int, rows: DataFrame) -> None:
+        """Store ``rows`` as the changes of the next ``batch``, unless it is stored already."""
         expected = self.next_batch()
         if batch > expected:
             raise ValueError(f"{self._path} needs batch {expected} before batch {batch}")
-        if batch == expected:
-            stored = self._whole_table(batch, rows) if batch and batch % self._fold_every == 0 else rows
-            write_complete(conform(stored, self._schema), self._folder(batch))
-        return self._spark.read.schema(self._schema).parquet(self._folder(batch))
-
-    def commit_unseen(self, batch: int, rows: DataFrame, located_by: str) -> None:
-        """Commit the distinct ``rows`` that the table does not hold yet. ``located_by`` is a column without nulls."""
+        if batch < expected:
+            return
+        if not files.exists(self._spark, self._folder(batch)):
+            self._written[batch] = files.OwnedFolder(self._spark, self._folder(batch), lasting=True)
+        if batch == 0 or batch % self._fold_every:
+            write_complete(self._as_stored(rows), self._folder(batch))
+            return
+        whole = self._merge(self._changes(batch - 1).union(self._as_stored(rows).selectExpr("*", f"{batch}L")))
+        write_complete(clustered(self._as_stored(whole)), self._folder(batch))
+        for superseded in [written for written in self._written if written < batch - self._fold_every]:
+            self._written.pop(superseded).release()
+
+    def commit_unseen(self, batch: int, rows: DataFrame) -> None:
+        """Commit the distinct ``rows`` that the table does not hold yet. ``located_by`` must have no nulls."""
         rows = materialise(rows)
-        self.commit(batch, rows.subtract(self.read_matching(rows, located_by)))
+        self.commit(batch, rows.subtract(self.read_matching(rows, self._located_by)))
 
-    def read(self) -> DataFrame:
-        """The table as of the last committed batch; later commits do not affect the returned DataFrame."""
-        return conform(self._merge(self._changes()), self._schema)
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table as of a recent batch, by default the last; later commits do not change the returned rows."""
+        return conform(self._merge(self._changes(as_of).drop("key_bucket")), self._schema)
 
-    def read_matching(self, wanted: DataFrame, *on: str) -> DataFrame:
-        """The part of :meth:`read` whose values in ``on``, which merging must not change, occur in ``wanted``.
+    def read_matching(self, wanted: DataFrame, *on: str, as_of: int | None = None) -> DataFrame:
+        """The part of :meth:`read` whose values in ``on``, which merging must not change, occur in stored ``wanted``.
 
-        Only those rows are shuffled, and files outside ``wanted``'s range in the first column are skipped.
+        Only those rows are shuffled; and if ``on`` includes ``located_by``, most others are not even read.
         """
-        first, last = (wanted.selectExpr(f"{bound}({on[0]})").scalar() for bound in ("min", "max"))
-        near = self._changes().where(F.col(on[0]).between(first, last))
-        return conform(self._merge(keep_listed(near, wanted, *on)), self._schema)
+        changes = self._changes(as_of)
+        if self._located_by in on:
+            changes = in_buckets_of(changes, wanted, self._located_by)
+        return conform(self._merge(narrow_to(changes.drop("key_bucket"), wanted, *on)), self._schema)
 
     def _folder(self, batch: int) -> str:
         return f"{self._path}/batch={batch}"
 
-    def _whole_table(self, batch: int, rows: DataFrame) -> DataFrame:
-        return self._merge(self._changes().union(conform(rows, self._schema).selectExpr("*", f"{batch}L")))
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return with_bucket(conform(rows, self._schema), self._located_by)
 
-    def _changes(self) -> DataFrame:
-        schema, last = f"{self._columns}, batch bigint", self.next_batch() - 1
+    def _changes(self, as_of: int | None) -> DataFrame:
+        schema = f"{self._columns}, key_bucket int, batch bigint"
+        last = self.next_batch() - 1 if as_of is None else as_of
         if last < 0:
             return literal_table(self._spark, [], schema)
         folders = map(self._folder, range(last - last % self._fold_every, last + 1))
         return self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
-
-
-class ReplacedTable(BatchTable):
-    """A table that every batch replaces in full. Readers see the previous version until the new one is complete."""
-
-    def __init__(self, spark: SparkSession, path: str, columns: str):
-        super().__init__(spark, path, columns, fold_every=1)
-
-    def _whole_table(self, batch: int, rows: DataFrame) -> DataFrame:
-        return rows

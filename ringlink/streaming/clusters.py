@@ -20,14 +20,20 @@ class DeviceClusters:
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
         columns = "member_id bigint, device_id string, cluster_id bigint"
-        self._table = BatchTable(self._spark, warehouse.path("device_clusters"), columns, merge=_smallest_cluster)
+        path = warehouse.path("device_clusters")
+        self._table = BatchTable(self._spark, path, columns, _smallest_cluster, located_by="device_id")
 
-    def members(self) -> DataFrame:
-        """``member_id`` and ``cluster_id`` as of the last merge."""
-        return self._table.read().select("member_id", "cluster_id").distinct()
+    def next_delivery(self) -> int:
+        return self._table.next_batch()
 
-    def merge(self, sign_ins: DataFrame) -> None:
-        """Unite the clusters that ``sign_ins`` connect. Sign-ins that were merged before change nothing."""
+    def members(self, as_of: int | None = None) -> DataFrame:
+        """``member_id`` and ``cluster_id`` as of a recent delivery, by default the last."""
+        return self._table.read(as_of).select("member_id", "cluster_id").distinct()
+
+    def merge(self, delivery: int, sign_ins: DataFrame) -> None:
+        """Unite the clusters that ``sign_ins`` connect. Deliveries count from 0; repeating one changes nothing."""
+        if delivery < self.next_delivery():
+            return
         with scratch_scope(self._spark):
             uses = materialise(sign_ins.select("member_id", "device_id").distinct())
             united = connected_components(materialise(self._edges(uses))).drop("degree")
@@ -35,7 +41,7 @@ class DeviceClusters:
             # An absorbed id is never a cluster's id again, so only current rows match the ids absorbed now.
             moved = skew_join(self._table.read_matching(absorbed, "cluster_id"), absorbed, "cluster_id")
             changes = skew_join(uses, united, "member_id").unionByName(moved.drop("cluster_id"))
-            self._table.commit(self._table.next_batch(), changes.withColumnRenamed("component_id", "cluster_id"))
+            self._table.commit(delivery, changes.withColumnRenamed("component_id", "cluster_id"))
 
     def _edges(self, uses: DataFrame) -> DataFrame:
         """A star per device over its new users and its stored cluster, and an edge from each known member to theirs."""

@@ -1,25 +1,40 @@
 """Streaming jobs on arriving orders."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringlink.concurrency import side_by_side
 from ringlink.functions.measures import second_of_day
 from ringlink.functions.moments import Moments
-from ringlink.operators.joins import flag_listed, keep_listed
 from ringlink.plans.cleaning import member_purchases, typed_orders
 from ringlink.plans.devices import order_devices, traceable_orders
-from ringlink.plans.lists import flag_matches
+from ringlink.plans.lists import BLOCKING_FLAGS, BLOCKING_MATCHES, orders_from_listed_devices, screen_orders
 from ringlink.rules import DEFAULT_RULES
-from ringlink.sources.scratch import materialise, materialise_all
+from ringlink.sources.scratch import materialise
 from ringlink.sources.warehouse import Warehouse
 from ringlink.streaming.batch_table import BatchTable, newest_per
 from ringlink.streaming.job import StreamJob
+from ringlink.streaming.keyed import StandingTable
 
-_BLOCKING_MATCHES = {"by_member": "member_id", "by_phone": "recept_phone", "by_address": "recept_address_detail"}
-_HIT_FLAGS = (*_BLOCKING_MATCHES, "by_device")
 _BURST = ("hour_start", "street")
 
 
+class OrderTracer:
+    """Finds the ips and devices of a batch of orders, touching only their part of the standing tables."""
+
+    def __init__(self, ips: DataFrame, devices: DataFrame):
+        self._ips, self._devices = side_by_side(
+            ips.sparkSession,
+            partial(StandingTable, ips, "parent_order_no"),
+            partial(StandingTable, devices, "order_no"),
+        )
+
+    def order_devices(self, traceable: DataFrame) -> DataFrame:
+        return order_devices(traceable, self._ips.matching(traceable), self._devices.matching(traceable))
+
+
 class OrderDevices(StreamJob):
     """Appends each new combination of member, ip, device and sale time. ``ips`` and ``devices`` stand still."""
 
@@ -28,15 +43,15 @@ class OrderDevices(StreamJob):
 
     def __init__(self, warehouse: Warehouse, ips: DataFrame, devices: DataFrame):
         super().__init__(warehouse)
-        self._ips, self._devices = materialise_all(ips, devices)
+        self._tracer = OrderTracer(ips, devices)
         columns = "member_id bigint, ip string, device_id string, sale_time timestamp"
-        self.table = BatchTable(self.spark, f"{self.folder}/table", columns)
+        self.table = BatchTable(self.spark, f"{self.folder}/table", columns, located_by="sale_time")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return traceable_orders(typed_orders(source))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.table.commit_unseen(batch, order_devices(rows, self._ips, self._devices), "sale_time")
+        self.table.commit_unseen(batch, self._tracer.order_devices(materialise(rows)))
 
 
 class OrderInterception(StreamJob):
@@ -50,20 +65,25 @@ class OrderInterception(StreamJob):
 
     def __init__(self, warehouse: Warehouse, block_list: DataFrame, devices: DataFrame):
         super().__init__(warehouse)
-        self._block_list = materialise(block_list)
-        self._from_listed_devices = materialise(keep_listed(devices, self._block_list, "device_id").select("order_no"))
-        flags = ", ".join(f"{flag} boolean" for flag in _HIT_FLAGS)
+        listed = materialise(block_list)
+        self._from_listed_devices, *self._listed_values = side_by_side(
+            self.spark,
+            partial(StandingTable, orders_from_listed_devices(devices, listed), "order_no"),
+            *(partial(StandingTable, listed.select(key).distinct(), key) for key in BLOCKING_MATCHES.values()),
+        )
+        flags = ", ".join(f"{flag} boolean" for flag in BLOCKING_FLAGS)
         columns = f"order_no bigint, member_id bigint, sale_time timestamp, {flags}"
         self.table = BatchTable(self.spark, f"{self.folder}/table", columns)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return typed_orders(source).where("is_online").selectExpr("order_no", "sale_time", *_BLOCKING_MATCHES.values())
+        return typed_orders(source).where("is_online").selectExpr("order_no", "sale_time", *BLOCKING_MATCHES.values())
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        screened = flag_matches(rows.distinct(), self._block_list, _BLOCKING_MATCHES)
-        screened = flag_listed(screened, self._from_listed_devices, "order_no", "by_device")
-        hits = screened.where(" OR ".join(_HIT_FLAGS)).selectExpr("order_no", "member_id", "sale_time", *_HIT_FLAGS)
-        self.table.commit_unseen(batch, hits, "order_no")
+        rows = materialise(rows)
+        values = (table.matching(rows) for table in self._listed_values)
+        listed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), values)
+        screened = screen_orders(rows, listed, self._from_listed_devices.matching(rows))
+        self.table.commit_unseen(batch, screened.where(" OR ".join(BLOCKING_FLAGS)))
 
 
 class PurchaseBursts(StreamJob):
@@ -77,7 +97,7 @@ class PurchaseBursts(StreamJob):
         self._busy_above = busy_above
         orders = "street string, hour_start timestamp, order_no bigint, member_id bigint, sale_time timestamp"
         bursts = "street string, hour_start timestamp, member_count bigint, order_count bigint, time_deviation double"
-        self._orders = BatchTable(self.spark, f"{self.folder}/orders", orders, merge=_each_once)
+        self._orders = BatchTable(self.spark, f"{self.folder}/orders", orders, _each_once, located_by="hour_start")
         self.table = BatchTable(self.spark, f"{self.folder}/table", bursts, merge=newest_per(*_BURST))
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -88,7 +108,8 @@ class PurchaseBursts(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        arrived = self._orders.commit(batch, rows)
+        arrived = materialise(rows)
+        self._orders.commit(batch, arrived)
         self.table.commit(batch, self._bursts(self._orders.read_matching(arrived, *_BURST)))
 
     def _bursts(self, orders: DataFrame) -> DataFrame:

@@ -1,28 +1,43 @@
-"""Keep the rings current between nightly runs."""
+"""Keep the rings current between nightly runs, looking again only at the members whom a batch can affect."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial, reduce
+from math import isqrt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ringlink.concurrency import side_by_side
+from ringlink.operators.joins import skew_join
 from ringlink.plans import devices
+from ringlink.plans.behaviour import with_behaviour
 from ringlink.plans.cleaning import RECEIVER, member_purchases, typed_orders
-from ringlink.plans.features import member_features, store_shared_values, with_key_counts
-from ringlink.plans.identities import last_use_of_receivers, store_identities
-from ringlink.plans.ring_model import LinkGraph
+from ringlink.plans.features import counted_dimension, is_active
+from ringlink.plans.identities import DIMENSIONS, identities_of, key_rows, last_use_of_receivers
+from ringlink.plans.linkage import member_traits
+from ringlink.plans.ring_model import linked_members, rings_among
 from ringlink.plans.snapshot import Snapshot
-from ringlink.sources.scratch import materialise, materialise_all
+from ringlink.sources.scratch import materialise
 from ringlink.sources.warehouse import Warehouse
-from ringlink.streaming.batch_table import BatchTable, ReplacedTable
+from ringlink.streaming.batch_table import BatchTable, Merge, newest_per, summed_per
 from ringlink.streaming.job import StreamJob
+from ringlink.streaming.keyed import StandingTable
+from ringlink.streaming.orders import OrderTracer
+
+_KEY = ("key_value", "dimension")
+
+# For each dimension, the number of members that a value must exceed to link them; None if none of its values does.
+_Bars = dict[str, int | None]
 
 
 class RingRefresh(StreamJob):
     """After each batch of orders, holds the rings of all orders so far. The ``standing`` tables do not change.
 
-    Old orders are never read again: each batch is folded into the last use of every receiver and the last ordering
-    devices of every member. The rings are then found afresh from these, because the bar for streets and names is
-    a statistic of all members, which a single order can move.
+    Ledgers record which member holds which value, and how many members hold each. A link can only change at a member
+    whose values changed, or who holds a value that crossed its bar. Rings are found anew among these members, those who
+    share a value with them, and the rest of their components. Only when a batch moves the bar for streets or names,
+    which is a statistic of all members, across a whole count is everyone looked at again.
     """
 
     name = "ring_refresh"
@@ -30,32 +45,146 @@ class RingRefresh(StreamJob):
 
     def __init__(self, warehouse: Warehouse, standing: Snapshot, window_start: date):
         super().__init__(warehouse)
-        self._standing = standing
-        self._window_start = window_start
-        self._tracked, self._ips, self._devices = materialise_all(
-            standing.tracked_devices, standing.checkout_ips, standing.line_devices
+        self._rules, self._window_start = standing.rules, window_start
+        behaviour = with_behaviour(standing.members.select("member_id"), standing.members, standing.coupons)
+        self._tracer, self._tracked, self._traits = side_by_side(
+            self.spark,
+            partial(OrderTracer, standing.checkout_ips, standing.line_devices),
+            partial(StandingTable, standing.tracked_devices, "member_id"),
+            partial(StandingTable, member_traits(behaviour, self._rules), "member_id"),
         )
-        receivers = """member_id bigint, recept_name string, recept_phone string, recept_address_detail string,
-            sale_time timestamp"""
+
+        def table(name: str, columns: str, merge: Merge) -> BatchTable:
+            return BatchTable(self.spark, f"{self.folder}/{name}", columns, merge)
+
+        def ledger(name: str, key: str, counts: list[str], kind: str = "bigint") -> BatchTable:
+            columns = ", ".join([key, *(f"{count} {kind}" for count in counts)])
+            return table(name, columns, summed_per([column.split()[0] for column in key.split(",")], counts))
+
+        receivers = ", ".join(["member_id bigint", *(f"{column} string" for column in RECEIVER), "sale_time timestamp"])
+        self._receivers = table("receivers", receivers, last_use_of_receivers)
         ordered = "member_id bigint, ip string, device_id string, sale_time timestamp"
-        rings = "ring_id bigint, ring_size bigint, member_id bigint"
-        self._receivers = BatchTable(self.spark, f"{self.folder}/receivers", receivers, last_use_of_receivers)
-        self._ordered = BatchTable(self.spark, f"{self.folder}/ordered_from", ordered, devices.latest_order_devices)
-        self.table = ReplacedTable(self.spark, f"{self.folder}/table", rings)
+        self._ordered = table("ordered_from", ordered, devices.latest_order_devices)
+        # Of a value: its members, the active identities that have it, and those whose street or name count it gives.
+        self._tallies = ["members", "active", *(f"{name}_rows" for name in self._rules.common_dimensions)]
+        self._holders = ledger("holders", "key_value string, dimension string, member_id bigint", ["active"])
+        self._values = ledger("values", "key_value string, dimension string", self._tallies)
+        self._moments = ledger("moments", "dimension string, exponent int", ["total"], "decimal(38, 0)")
+        self._components = ledger("components", "member_id bigint, component_id bigint", ["members"])
+        self.table = table("table", "ring_id bigint, ring_size bigint, member_id bigint", _current_rings)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         order = ("order_no", "parent_order_no", "member_id", "sale_time", "sale_time_text", "is_online", "is_valid")
         return typed_orders(source).where("is_online AND member_id IS NOT NULL").selectExpr(*order, *RECEIVER)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        ordered = devices.order_devices(devices.traceable_orders(rows), self._ips, self._devices)
-        side_by_side(
-            self.spark,
-            lambda: self._receivers.commit(batch, last_use_of_receivers(member_purchases(rows))),
-            lambda: self._ordered.commit(batch, devices.latest_order_devices(ordered)),
-        )
-        current_devices = devices.member_devices(self._tracked, self._ordered.read())
-        identities = store_identities(self._receivers.read(), current_devices)
-        counted = with_key_counts(identities, store_shared_values(identities), self._window_start)
-        features = member_features(counted, self._standing.members, self._standing.coupons)
-        self.table.commit(batch, LinkGraph(materialise(features), self._standing.rules).rings)
+        rows = materialise(rows)
+        ordered = self._tracer.order_devices(devices.traceable_orders(rows))
+        self._commit(
+            batch,
+            (self._receivers, last_use_of_receivers(member_purchases(rows))),
+            (self._ordered, devices.latest_order_devices(ordered)),
+        )
+        held = _after_and_before(partial(self._holdings, rows), batch)
+        signed = held.withColumns({tally: F.expr(f"sign * {tally}") for tally in self._tallies})
+        changes = materialise(summed_per([*_KEY, "member_id"], self._tallies)(signed))
+        self._commit(
+            batch,
+            (self._holders, changes.where("active <> 0")),
+            (self._values, summed_per(_KEY, self._tallies)(changes)),
+        )
+        values = materialise(_after_and_before(partial(self._values.read_matching, changes, *_KEY), batch))
+        self._moments.commit(batch, self._moment_changes(values))
+
+        bars = self._bars(batch)
+        if batch and bars == self._bars(batch - 1):
+            self._find_rings(self._affected(changes, values, bars, batch), bars, batch)
+        else:
+            self._find_rings(_members_of(self._receivers.read(batch)), bars, batch)
+
+    def _commit(self, batch: int, *changes: tuple[BatchTable, DataFrame]) -> None:
+        side_by_side(self.spark, *(partial(table.commit, batch, rows) for table, rows in changes))
+
+    def _holdings(self, members: DataFrame, as_of: int) -> DataFrame:
+        """The tallies of each value of each of these members."""
+        receivers, ordered = (
+            table.read_matching(members, "member_id", as_of=as_of) for table in (self._receivers, self._ordered)
+        )
+        common = self._rules.common_dimensions
+        identities = identities_of(receivers, devices.member_devices(self._tracked.matching(members), ordered))
+        identities = identities.selectExpr(
+            "*",
+            f"{is_active(self._window_start)} AS is_active",
+            *(f"{counted_dimension(name)} AS {name}_source" for name in common),
+        )
+        return (
+            key_rows(identities, DIMENSIONS, "member_id", "is_active", *(f"{name}_source" for name in common))
+            .where("key_value IS NOT NULL")
+            .groupBy(*_KEY, "member_id")
+            .agg(
+                F.expr("1L AS members"),
+                F.expr("count_if(is_active) AS active"),
+                *(F.expr(f"count_if(is_active AND dimension = {name}_source) AS {name}_rows") for name in common),
+            )
+        )
+
+    def _moment_changes(self, values: DataFrame) -> DataFrame:
+        terms = ", ".join(
+            f"struct('{name}', {exponent}, cast(sign * {name}_rows AS decimal(38, 0)){' * members' * exponent})"
+            for name in self._rules.common_dimensions
+            for exponent in range(3)
+        )
+        powers = values.selectExpr(f"inline(array({terms})) AS (dimension, exponent, total)")
+        return summed_per(["dimension", "exponent"], ["total"])(powers)
+
+    def _bars(self, as_of: int) -> _Bars:
+        """A whole count exceeds a standard deviation exactly if it exceeds the deviation's whole part."""
+        totals = {(name, exponent): int(total) for name, exponent, total in self._moments.read(as_of).collect()}
+        bars: _Bars = {kind.name: self._rules.shared_above for kind in self._rules.scoring.kinds}
+        for name in self._rules.common_dimensions:
+            rows, total, squares = (totals.get((name, exponent), 0) for exponent in range(3))
+            spread = rows * squares - total**2
+            bars[name] = isqrt(spread // (rows * (rows - 1))) if spread else None
+        return bars
+
+    def _affected(self, changes: DataFrame, values: DataFrame, bars: _Bars, batch: int) -> DataFrame:
+        """A set of members that holds both ends of every changed link, and that no link leaves."""
+        crossed = summed_per(_KEY, ["sign"])(values.where(_is_above(bars)))
+        holders = partial(self._holders.read_matching, as_of=batch)
+        changed = _members_of(changes.where("active <> 0"), holders(materialise(crossed), *_KEY))
+        near = _members_of(changed, holders(materialise(self._link_keys(changed, bars, batch)), *_KEY))
+        components = partial(self._components.read_matching, as_of=batch - 1)
+        return _members_of(near, components(materialise(components(near, "member_id")), "component_id"))
+
+    def _link_keys(self, members: DataFrame, bars: _Bars, batch: int) -> DataFrame:
+        held = materialise(self._holdings(members, batch).where("active > 0").select(*_KEY, "member_id"))
+        linking = self._values.read_matching(held, *_KEY, as_of=batch).where(_is_above(bars))
+        return skew_join(held, linking.selectExpr(*_KEY, "members AS key_size"), _KEY)
+
+    def _find_rings(self, members: DataFrame, bars: _Bars, batch: int) -> None:
+        linked = linked_members(self._link_keys(members, bars, batch), self._traits.matching(members), self._rules)
+        left = self._components.read_matching(members, "member_id", as_of=batch - 1).withColumn("members", F.lit(-1))
+        self._commit(
+            batch,
+            (self._components, left.union(linked.selectExpr("member_id", "component_id", "1"))),
+            (self.table, _members_of(left, linked).join(rings_among(linked, self._rules), "member_id", "left")),
+        )
+
+
+def _after_and_before(read: Callable[..., DataFrame], batch: int) -> DataFrame:
+    """What ``read`` gives as of the batch, with the ``sign`` 1, and as of the one before, with -1."""
+    return read(as_of=batch).selectExpr("*", "1 AS sign").union(read(as_of=batch - 1).selectExpr("*", "-1"))
+
+
+def _is_above(bars: _Bars) -> str:
+    cases = " ".join(f"WHEN '{name}' THEN {bar}" for name, bar in bars.items() if bar is not None)
+    return f"members > CASE dimension {cases} END"
+
+
+def _members_of(*tables: DataFrame) -> DataFrame:
+    return materialise(reduce(DataFrame.union, (rows.select("member_id") for rows in tables)).distinct())
+
+
+def _current_rings(rows: DataFrame) -> DataFrame:
+    """A member's newest row counts; one without a ring takes the member out."""
+    return newest_per("member_id")(rows).where("ring_id IS NOT NULL")

@@ -52,7 +52,8 @@ class SharedDeviceAlerts(StreamJob):
         return sign_ins(source).drop("ip").withColumnRenamed("event_time", "first_seen")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        arrived = self._uses.commit(batch, _spans_of_use(rows.selectExpr("*", "first_seen AS last_seen")))
+        arrived = materialise(_spans_of_use(rows.selectExpr("*", "first_seen AS last_seen")))
+        self._uses.commit(batch, arrived)
         self.table.commit(batch, self._alerts(materialise(self._uses.read_matching(arrived, "device_id"))))
 
     def _alerts(self, uses: DataFrame) -> DataFrame:

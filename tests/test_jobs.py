@@ -10,15 +10,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from ringlink import cli
-from ringlink.jobs import daily, detection, publishing
+from ringlink.jobs import cases, daily, detection, publishing
+from ringlink.plans.scoring import SCORES
 from ringlink.plans.snapshot import Snapshot
+from ringlink.queries.catalogue import NAMED_QUERIES
 from ringlink.queries.defaults import RUN_DAY
-from ringlink.sources import tables
+from ringlink.sources import files, tables
+from ringlink.sources.catalog import Database
 from ringlink.sources.raw import SourceSchemaError
 from ringlink.sources.warehouse import Warehouse
 from tests import shop
 from tests.support import assert_matches_definition, assert_rows, rows_of, values_of
 
+DAY_BEFORE = RUN_DAY - timedelta(days=1)
 AT_ONCE = daily.Retries(times=10, longest_pause_seconds=0)
 SPARED = {shop.TOP_LEVEL, shop.TRUSTED, shop.MARKED, shop.EXEMPTED_EARLY, shop.EXEMPTED_LATE}
 LISTED = {*shop.DEVICE_RING, *shop.SECOND_DEVICE_RING, *shop.PHONE_RING} - SPARED
@@ -129,7 +133,7 @@ def test_phones_loaded_from_a_text_file_are_spared_by_the_next_publication(shop_
 
 
 def test_backfill_moves_the_window_and_leaves_other_days_alone(spark, shop_dir, warehouse):
-    detection.backfill(Snapshot.open(spark, shop_dir), warehouse, [RUN_DAY - timedelta(days=1)])
+    detection.backfill(Snapshot.open(spark, shop_dir), warehouse, [DAY_BEFORE])
     current = [shop.DEVICE_RING[0], shop.SECOND_DEVICE_RING[0], shop.PHONE_RING[0]]
     assert_rows(
         detection.stored_results(warehouse).select("day", "ring_id").distinct(),
@@ -137,6 +141,90 @@ def test_backfill_moves_the_window_and_leaves_other_days_alone(spark, shop_dir,
     )
 
 
+def test_backfill_runs_stores_and_frees_each_listed_day_before_the_next(spark, shop_dir, tmp_path, monkeypatch):
+    warehouse, detect, runs = Warehouse(spark, str(tmp_path)), detection.detect_rings, []
+
+    def watched(*arguments):
+        assert not any(files.exists(spark, inputs) for _, inputs in runs)
+        assert values_of(detection.stored_results(warehouse), "day") == {day for day, _ in runs}
+        runs.append((arguments[3], arguments[-1].folder))
+        return detect(*arguments)
+
+    monkeypatch.setattr(detection, "detect_rings", watched)
+    detection.backfill(Snapshot.open(spark, shop_dir), warehouse, [DAY_BEFORE, RUN_DAY, DAY_BEFORE])
+    assert [day for day, _ in runs] == [16, 17, 16]
+
+
+def test_a_failure_on_the_second_day_of_a_backfill_keeps_the_first(spark, shop_dir, tmp_path, monkeypatch):
+    warehouse, stages = Warehouse(spark, str(tmp_path)), iter([detection.detect_rings, failing(1, then=None)])
+    monkeypatch.setattr(detection, "detect_rings", lambda *arguments: next(stages)(*arguments))
+    with pytest.raises(OSError, match="executor lost"):
+        detection.backfill(Snapshot.open(spark, shop_dir), warehouse, [DAY_BEFORE, RUN_DAY])
+    assert values_of(detection.stored_results(warehouse), "day") == {16}
+
+
+def test_a_rerun_that_fails_its_check_withdraws_the_reports_of_that_day(spark, warehouse, tmp_path):
+    reports = Path(warehouse.path(f"reports/{RUN_DAY}"))
+    assert len(list(reports.iterdir())) == 3
+    daily.run_daily(spark, RUN_DAY, shop.Shop().write(tmp_path / "sources"), warehouse.folder)
+    assert not list(reports.iterdir())
+
+
+@pytest.mark.parametrize("name", ["republish_after_exemptions", "incremental_device_clusters"])
+def test_a_query_that_changes_stored_tables_gives_the_same_rows_again(spark, data_dir, tmp_path, name):
+    for _ in range(2):
+        assert_matches_definition(NAMED_QUERIES[name](spark, data_dir, str(tmp_path)), data_dir, name)
+
+
+def test_a_lapsed_ring_stays_on_the_standing_list_with_its_scores_and_is_reported_gone(shop_dir, warehouse):
+    places = ["--sources", shop_dir, "--output", warehouse.folder]
+    cli.main(["backfill", *places, "--run-days", str(DAY_BEFORE)])
+    cli.main(["publish-standing", *places, "--run-day", str(RUN_DAY)])
+    assert values_of(warehouse.read(tables.CURRENT_LIST), "member_id") == LISTED | set(shop.LAPSED_RING)
+    is_lapsed = f"ring_id = {shop.LAPSED_RING[0]}"
+    (scores,) = set(rows_of(detection.stored_result(warehouse, DAY_BEFORE).where(is_lapsed), *SCORES))
+    standing = warehouse.read(tables.STANDING_LIST).where(is_lapsed)
+    assert None not in scores
+    assert set(rows_of(standing, "first_run_day", "last_run_day", *SCORES)) == {(DAY_BEFORE, DAY_BEFORE, *scores)}
+
+    cli.main(["track-rings", "--output", warehouse.folder])
+    changes = warehouse.read(tables.RING_CHANGES).where(f"run_day = '{RUN_DAY}'")
+    assert dict(rows_of(changes, "previous_ring_id", "change")) == {100: "same", 150: "same", 200: "same", 500: "gone"}
+
+
+def test_single_members_phones_and_rings_are_looked_up_in_the_stored_tables(spark, shop_dir, warehouse):
+    asked = cases.cases_of(spark, members=[shop.TRUSTED, shop.STRANGERS[0], 31337], phones=["p150"], rings=[200])
+    found = cases.look_up_cases(warehouse, RUN_DAY, asked, Snapshot.open(spark, shop_dir).members)
+    assert_rows(
+        found.summary.select("case_value", "member_id", "ring_id", "identity_rows", "listed_rows", "is_whitelisted"),
+        [
+            ("101", 101, 100, 1, 0, True),
+            ("400", 400, None, 1, 0, False),
+            ("31337", None, None, None, None, None),
+            ("p150", 150, 150, 1, 1, False),
+            *(("200", member, 200, 1, 1, False) for member in shop.PHONE_RING),
+        ],
+    )
+    assert values_of(found.listed, "member_id") == {150, *shop.PHONE_RING}
+
+    places = ["--sources", shop_dir, "--output", warehouse.folder, "--run-day", str(RUN_DAY)]
+    cli.main(["look-up", *places, "--phones", "home"])
+    exported = Path(warehouse.path(f"reports/{RUN_DAY}/case_identities")).glob("*.tsv")
+    assert "".join(part.read_text() for part in exported).count("\ttablet\t") == len(shop.FAMILY)
+
+
+def test_the_daily_job_reads_and_writes_catalog_tables(spark, shop_dir):
+    sources, outputs = Database.create(spark), Database.create(spark)
+    sources.attach(shop_dir, daily.DAILY_SOURCES)
+    for _ in range(2):
+        counts = daily.run_daily(spark, RUN_DAY, sources.location, outputs.location, retries=AT_ONCE)
+        assert_matches_definition(counts, shop_dir, "daily_run")
+    assert values_of(spark.table(f"{outputs.name}.block_list"), "member_id") == LISTED
+    assert rows_of(spark.sql(f"SHOW PARTITIONS {outputs.name}.ring_results")) == [
+        (f"year=2018/month=4/day=17/category={tables.MODEL_CATEGORY}",)
+    ]
+
+
 @pytest.mark.usefixtures("spark")
 def test_the_command_line_runs_a_named_query_for_another_day(shop_dir, tmp_path):
     name = "modelled_by_register_year"

@@ -1,6 +1,7 @@
 """Streams under late rows, repeated rows, crashes and restarts."""
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,14 +9,17 @@ from pyspark.errors import StreamingQueryException
 from ringlink.plans.snapshot import Snapshot
 from ringlink.queries.defaults import RUN_DAY, WINDOW_START
 from ringlink.sources.literals import literal_table
+from ringlink.sources.scratch import materialise
 from ringlink.sources.warehouse import Warehouse
-from ringlink.streaming.batch_table import BatchTable, ReplacedTable, newest_per
+from ringlink.streaming import rings as streaming_rings
+from ringlink.streaming.batch_table import BatchTable, newest_per, summed_per
 from ringlink.streaming.clusters import DeviceClusters
+from ringlink.streaming.keyed import StandingTable
 from ringlink.streaming.orders import OrderDevices, OrderInterception, PurchaseBursts
 from ringlink.streaming.rings import RingRefresh
 from ringlink.streaming.sign_ins import LatestDevices, SharedDeviceAlerts
-from tests.shop import planted_shop, write_table
-from tests.support import assert_matches_definition, assert_rows
+from tests.shop import LAPSED_RING, SECOND_DEVICE_RING, planted_shop, write_table
+from tests.support import assert_matches_definition, assert_rows, executed_plan, settings, values_of
 
 JOBS = {
     "latest_tracked_devices": lambda warehouse, _: LatestDevices(warehouse),
@@ -73,20 +77,65 @@ def test_upserts_survive_repeats_torn_writes_and_folding(spark, tmp_path):
         commit(5, a=5)
 
 
-def test_a_replaced_table_drops_the_rows_that_no_longer_hold(spark, tmp_path):
-    table = ReplacedTable(spark, str(tmp_path), "id bigint")
-    table.commit(0, spark.range(3))
-    table.commit(1, spark.range(2, 4))
-    assert_rows(table.read(), [(2,), (3,)])
-    table.commit(2, spark.range(0))
-    assert table.read().isEmpty()
+def test_folders_expire_after_the_next_fold_unless_an_earlier_run_wrote_them(spark, tmp_path):
+    def ledger():
+        return BatchTable(spark, str(tmp_path), "k string, n bigint", summed_per(["k"], ["n"]), fold_every=2)
+
+    ledger().commit(0, literal_table(spark, [("a", 1), ("b", -5)], "k string, n bigint"))
+    table = ledger()
+    for batch in range(1, 8):
+        table.commit(batch, literal_table(spark, [("a", 1), ("b", 1)], "k string, n bigint"))
+    assert {folder.name for folder in tmp_path.iterdir()} == {f"batch={n}" for n in (0, 4, 5, 6, 7)}
+    assert_rows(table.read(), [("a", 8), ("b", 2)])
+    assert_rows(table.read(as_of=5), [("a", 6)])
+
+
+def test_a_small_batch_neither_shuffles_a_standing_table_nor_reads_all_of_it(spark):
+    standing = StandingTable(spark.range(50_000).selectExpr("string(id) AS device_id", "id AS member_id"), "device_id")
+    batch = materialise(literal_table(spark, [("7",), ("7",), ("49999",), ("unknown",), (None,)], "device_id string"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        matching = standing.matching(batch)
+        plan = executed_plan(matching)
+    assert_rows(matching, [("7", 7), ("49999", 49999)])
+    assert "Exchange hashpartitioning" not in plan
+    assert "In(key_bucket" in plan
+
+
+def test_ring_refresh_looks_only_at_the_members_whom_a_batch_can_affect(spark, tmp_path, monkeypatch):
+    shop, day = planted_shop(), datetime(2018, 4, 10)
+    for member in range(700, 703):
+        shop.buyer(member, datetime(2017, 1, 1), day, 70.0, phone="barely shared")
+    held_back = [shop.tables["order_snap"].pop()]
+    moves = [shop.order(member, day, f"n{member}", f"p{member}", None, device="new") for member in (150, 151)]
+    returns = [shop.order(member, day, f"n{member}", f"p{member}", None) for member in LAPSED_RING]
+    # Everyone gets a street of their own, so that no batch moves the bar for streets.
+    for order in (*shop.tables["order_snap"], *held_back):
+        order["recept_address_detail"] = f"{chr(0x4E00 + (order['member_id'] or 0))}路"
+    first = [order for order in shop.tables["order_snap"] if order not in (*moves, *returns)]
+
+    examined, find = [], streaming_rings.linked_members
+    monkeypatch.setattr(
+        streaming_rings,
+        "linked_members",
+        lambda keys, traits, rules: examined.append(values_of(traits, "member_id")) or find(keys, traits, rules),
+    )
+    standing = Snapshot.open(spark, shop.write(tmp_path / "standing"))
+    job = RingRefresh(Warehouse(spark, str(tmp_path / "outputs")), standing, WINDOW_START)
+    shop.tables["order_snap"] = []
+    for number, orders in enumerate([first, returns + held_back, moves]):
+        write_table("order_snap", orders, tmp_path / "arrivals" / f"{number}.parquet")
+        shop.tables["order_snap"] += orders
+        rings = job.drain(str(tmp_path / "arrivals"))
+        assert_matches_definition(rings, shop.write(tmp_path / f"so far {number}"), "ring_members")
+    assert values_of(rings, "ring_id") == {100, 200, LAPSED_RING[0]}
+    assert examined[1:] == [{*LAPSED_RING, 700, 701, 702}, set(SECOND_DEVICE_RING)]
 
 
 def test_clusters_unite_through_old_devices_and_a_repeated_merge_changes_nothing(spark, tmp_path):
     clusters = DeviceClusters(Warehouse(spark, str(tmp_path)))
 
     def merge(*uses):
-        clusters.merge(literal_table(spark, uses, "member_id bigint, device_id string"))
+        clusters.merge(clusters.next_delivery(), literal_table(spark, uses, "member_id bigint, device_id string"))
         return dict(clusters.members().collect())
 
     assert merge((5, "a"), (6, "a"), (7, "b"), (8, "b"), (8, "c"), (9, "d")) == {5: 5, 6: 5, 7: 7, 8: 7, 9: 9}

@@ -88,10 +88,8 @@ def assign_shards(docs: DataFrame, tree: Branch, lanes: int = 1024) -> DataFrame
     numbers a whole shard: a hash of the row cuts it into ``lanes`` parts, which are counted and then numbered apart.
     """
     lane, content = unused_name(), unused_name()
-    hashable = [name for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
-    placed = docs.withColumn(content, F.xxhash64(*(docs[docs.columns.index(name)] for name in hashable)))
-    placed = placed.withColumns({"shard": shard_of(F.col("doc_id"), tree), lane: F.pmod(content, F.lit(lanes))})
-    placed = store(placed)
+    placed = docs.withColumn(content, F.xxhash64(F.struct("*").cast("string")))
+    placed = store(placed.withColumns({"shard": shard_of(F.col("doc_id"), tree), lane: F.pmod(content, F.lit(lanes))}))
 
     sizes = placed.groupBy("shard", F.col(lane).alias("lane")).count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")

@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ringlink-"))
+    context.setCheckpointDir(OwnedFolder(spark, f"{tempfile.gettempdir()}/ringlink-{uuid4().hex}").path)
     return context.getCheckpointDir()
 
 

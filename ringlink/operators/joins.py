@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 32 << 20
 
 
-def is_small(stored: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
-    """Whether a stored table of plain columns is measured to take at most ``limit`` bytes in memory."""
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in stored.dtypes if kind in ("string", "binary")]
-    row_bytes = " + ".join([str(16 * (len(stored.columns) + 1)), *texts])
-    return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+def bytes_in_memory(rows: DataFrame) -> str:
+    """Aggregate SQL for the bytes that a table of plain columns takes when it is broadcast."""
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
+    return f"coalesce(sum({' + '.join([str(16 * (len(rows.columns) + 1)), *texts])}), 0)"
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether a stored table is measured to be small enough to broadcast."""
+    return stored.selectExpr(bytes_in_memory(stored)).first()[0] <= BROADCAST_BYTES
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

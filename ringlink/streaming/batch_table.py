@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ringlink.operators.joins import narrow_to
 from ringlink.operators.ranking import top_rows
 from ringlink.sources import files
 from ringlink.sources.literals import literal_table
 from ringlink.sources.raw import conform
 from ringlink.sources.scratch import materialise
 from ringlink.sources.warehouse import is_complete, write_complete
-from ringlink.streaming.keyed import clustered, in_buckets_of, with_bucket
+from ringlink.streaming.keyed import Keys, clustered, with_bucket
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -88,21 +87,15 @@ class BatchTable:
     def commit_unseen(self, batch: int, rows: DataFrame) -> None:
         """Commit the distinct ``rows`` that the table does not hold yet. ``located_by`` must have no nulls."""
         rows = materialise(rows)
-        self.commit(batch, rows.subtract(self.read_matching(rows, self._located_by)))
+        self.commit(batch, rows.subtract(self.read_matching(Keys(rows, self._located_by))))
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as of a recent batch, by default the last; later commits do not change the returned rows."""
         return conform(self._merge(self._changes(as_of).drop("key_bucket")), self._schema)
 
-    def read_matching(self, wanted: DataFrame, *on: str, as_of: int | None = None) -> DataFrame:
-        """The part of :meth:`read` whose values in ``on``, which merging must not change, occur in stored ``wanted``.
-
-        Only those rows are shuffled; and if ``on`` includes ``located_by``, most others are not even read.
-        """
-        changes = self._changes(as_of)
-        if self._located_by in on:
-            changes = in_buckets_of(changes, wanted, self._located_by)
-        return conform(self._merge(narrow_to(changes.drop("key_bucket"), wanted, *on)), self._schema)
+    def read_matching(self, keys: Keys, as_of: int | None = None) -> DataFrame:
+        """The part of :meth:`read` with these ``keys``, which merging must not change. Only that part is merged."""
+        return conform(self._merge(keys.find_in(self._changes(as_of), self._located_by)), self._schema)
 
     def _folder(self, batch: int) -> str:
         return f"{self._path}/batch={batch}"

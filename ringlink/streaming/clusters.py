@@ -8,6 +8,7 @@ from ringlink.operators.joins import skew_join
 from ringlink.sources.scratch import materialise, scratch_scope
 from ringlink.sources.warehouse import Warehouse
 from ringlink.streaming.batch_table import BatchTable
+from ringlink.streaming.keyed import Keys
 
 
 class DeviceClusters:
@@ -39,17 +40,17 @@ class DeviceClusters:
             united = connected_components(materialise(self._edges(uses))).drop("degree")
             absorbed = united.where("member_id <> component_id").withColumnRenamed("member_id", "cluster_id")
             # An absorbed id is never a cluster's id again, so only current rows match the ids absorbed now.
-            moved = skew_join(self._table.read_matching(absorbed, "cluster_id"), absorbed, "cluster_id")
+            moved = skew_join(self._table.read_matching(Keys(absorbed, "cluster_id")), absorbed, "cluster_id")
             changes = skew_join(uses, united, "member_id").unionByName(moved.drop("cluster_id"))
             self._table.commit(delivery, changes.withColumnRenamed("component_id", "cluster_id"))
 
     def _edges(self, uses: DataFrame) -> DataFrame:
         """A star per device over its new users and its stored cluster, and an edge from each known member to theirs."""
-        known_devices = self._table.read_matching(uses, "device_id").selectExpr("cluster_id AS member_id", "device_id")
-        users = uses.unionByName(known_devices.distinct())
+        known_devices = self._table.read_matching(Keys(uses, "device_id"))
+        users = uses.unionByName(known_devices.selectExpr("cluster_id AS member_id", "device_id").distinct())
         centres = users.groupBy("device_id").agg(F.expr("min(member_id) AS centre"))
         stars = skew_join(users, centres, "device_id").selectExpr("member_id AS member_a", "centre AS member_b")
-        return stars.union(self._table.read_matching(uses, "member_id").select("member_id", "cluster_id"))
+        return stars.union(self._table.read_matching(Keys(uses, "member_id")).select("member_id", "cluster_id"))
 
 
 def _smallest_cluster(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Store a large table so that a small batch can find its rows without reading or shuffling the rest."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ringlink.operators.joins import narrow_to
+from ringlink.operators.joins import BROADCAST_BYTES, bytes_in_memory, keep_listed
 from ringlink.sources.scratch import materialise, measure
 
 _BUCKETS = 4096
@@ -22,12 +23,27 @@ def clustered(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "key_bucket").sortWithinPartitions("key_bucket")
 
 
-def in_buckets_of(stored: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The rows in the buckets of ``wanted``'s values. The filter reaches the scan, which skips all other row groups."""
-    buckets = measure(wanted, buckets=f"collect_set({bucket_of(column)})")["buckets"]
-    if 2 * len(buckets) > _BUCKETS:
-        return stored
-    return stored.where(f"key_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+class Keys:
+    """The values that a stored table has in the columns ``on``, measured once for any number of look-ups."""
+
+    def __init__(self, stored: DataFrame, *on: str):
+        self._on = on
+        self._values = stored.select(*on)
+        found = measure(self._values, size=bytes_in_memory(self._values), buckets=f"collect_set({bucket_of(on[0])})")
+        self._is_small, self._buckets = found["size"] <= BROADCAST_BYTES, found["buckets"]
+
+    def find_in(self, rows: DataFrame, located_by: str) -> DataFrame:
+        """Those of ``rows``, which are :func:`with_bucket`, that have one of the keys.
+
+        Few keys are broadcast, so that ``rows`` are not shuffled. If their first column is the one that ``rows`` are
+        located by, a filter on its buckets also reaches the scan, which then skips all other row groups.
+        """
+        if located_by == self._on[0] and 2 * len(self._buckets) <= _BUCKETS:
+            rows = rows.where(f"key_bucket IN ({', '.join(map(str, self._buckets)) or 'NULL'})")
+        rows = rows.drop("key_bucket")
+        if self._is_small:
+            return rows.join(F.broadcast(self._values), list(self._on), "left_semi")
+        return keep_listed(rows, self._values, *self._on)
 
 
 class StandingTable:
@@ -37,6 +53,7 @@ class StandingTable:
         self._key = key
         self._stored = materialise(clustered(with_bucket(rows, key)))
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key occurs in the stored table ``wanted``."""
-        return narrow_to(in_buckets_of(self._stored, wanted, self._key), wanted, self._key).drop("key_bucket")
+    def matching(self, wanted: DataFrame | Keys) -> DataFrame:
+        """The rows whose key is among ``wanted``, or occurs in it if it is a stored table."""
+        keys = wanted if isinstance(wanted, Keys) else Keys(wanted, self._key)
+        return keys.find_in(self._stored, self._key)

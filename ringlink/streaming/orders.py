@@ -16,7 +16,7 @@ from ringlink.sources.scratch import materialise
 from ringlink.sources.warehouse import Warehouse
 from ringlink.streaming.batch_table import BatchTable, newest_per
 from ringlink.streaming.job import StreamJob
-from ringlink.streaming.keyed import StandingTable
+from ringlink.streaming.keyed import Keys, StandingTable
 
 _BURST = ("hour_start", "street")
 
@@ -110,7 +110,7 @@ class PurchaseBursts(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         arrived = materialise(rows)
         self._orders.commit(batch, arrived)
-        self.table.commit(batch, self._bursts(self._orders.read_matching(arrived, *_BURST)))
+        self.table.commit(batch, self._bursts(self._orders.read_matching(Keys(arrived, *_BURST))))
 
     def _bursts(self, orders: DataFrame) -> DataFrame:
         seconds = Moments("second")

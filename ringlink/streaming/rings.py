@@ -22,7 +22,7 @@ from ringlink.sources.scratch import materialise
 from ringlink.sources.warehouse import Warehouse
 from ringlink.streaming.batch_table import BatchTable, Merge, newest_per, summed_per
 from ringlink.streaming.job import StreamJob
-from ringlink.streaming.keyed import StandingTable
+from ringlink.streaming.keyed import Keys, StandingTable
 from ringlink.streaming.orders import OrderTracer
 
 _KEY = ("key_value", "dimension")
@@ -85,7 +85,7 @@ class RingRefresh(StreamJob):
             (self._receivers, last_use_of_receivers(member_purchases(rows))),
             (self._ordered, devices.latest_order_devices(ordered)),
         )
-        held = _after_and_before(partial(self._holdings, rows), batch)
+        held = _after_and_before(partial(self._holdings, Keys(rows, "member_id")), batch)
         signed = held.withColumns({tally: F.expr(f"sign * {tally}") for tally in self._tallies})
         changes = materialise(summed_per([*_KEY, "member_id"], self._tallies)(signed))
         self._commit(
@@ -93,23 +93,22 @@ class RingRefresh(StreamJob):
             (self._holders, changes.where("active <> 0")),
             (self._values, summed_per(_KEY, self._tallies)(changes)),
         )
-        values = materialise(_after_and_before(partial(self._values.read_matching, changes, *_KEY), batch))
+        values = materialise(_after_and_before(partial(self._values.read_matching, Keys(changes, *_KEY)), batch))
         self._moments.commit(batch, self._moment_changes(values))
 
         bars = self._bars(batch)
         if batch and bars == self._bars(batch - 1):
-            self._find_rings(self._affected(changes, values, bars, batch), bars, batch)
+            examined = self._affected(changes, values, bars, batch)
         else:
-            self._find_rings(_members_of(self._receivers.read(batch)), bars, batch)
+            examined = _members_of(self._receivers.read(batch))
+        self._find_rings(Keys(examined, "member_id"), bars, batch)
 
     def _commit(self, batch: int, *changes: tuple[BatchTable, DataFrame]) -> None:
         side_by_side(self.spark, *(partial(table.commit, batch, rows) for table, rows in changes))
 
-    def _holdings(self, members: DataFrame, as_of: int) -> DataFrame:
+    def _holdings(self, members: Keys, as_of: int) -> DataFrame:
         """The tallies of each value of each of these members."""
-        receivers, ordered = (
-            table.read_matching(members, "member_id", as_of=as_of) for table in (self._receivers, self._ordered)
-        )
+        receivers, ordered = (table.read_matching(members, as_of) for table in (self._receivers, self._ordered))
         common = self._rules.common_dimensions
         identities = identities_of(receivers, devices.member_devices(self._tracked.matching(members), ordered))
         identities = identities.selectExpr(
@@ -149,21 +148,24 @@ class RingRefresh(StreamJob):
 
     def _affected(self, changes: DataFrame, values: DataFrame, bars: _Bars, batch: int) -> DataFrame:
         """A set of members that holds both ends of every changed link, and that no link leaves."""
+
+        def holders_of(keys: DataFrame) -> DataFrame:
+            return self._holders.read_matching(Keys(materialise(keys), *_KEY), batch)
+
         crossed = summed_per(_KEY, ["sign"])(values.where(_is_above(bars)))
-        holders = partial(self._holders.read_matching, as_of=batch)
-        changed = _members_of(changes.where("active <> 0"), holders(materialise(crossed), *_KEY))
-        near = _members_of(changed, holders(materialise(self._link_keys(changed, bars, batch)), *_KEY))
-        components = partial(self._components.read_matching, as_of=batch - 1)
-        return _members_of(near, components(materialise(components(near, "member_id")), "component_id"))
+        changed = _members_of(changes.where("active <> 0"), holders_of(crossed))
+        near = _members_of(changed, holders_of(self._link_keys(Keys(changed, "member_id"), bars, batch)))
+        touched = materialise(self._components.read_matching(Keys(near, "member_id"), batch - 1))
+        return _members_of(near, self._components.read_matching(Keys(touched, "component_id"), batch - 1))
 
-    def _link_keys(self, members: DataFrame, bars: _Bars, batch: int) -> DataFrame:
+    def _link_keys(self, members: Keys, bars: _Bars, batch: int) -> DataFrame:
         held = materialise(self._holdings(members, batch).where("active > 0").select(*_KEY, "member_id"))
-        linking = self._values.read_matching(held, *_KEY, as_of=batch).where(_is_above(bars))
+        linking = self._values.read_matching(Keys(held, *_KEY), batch).where(_is_above(bars))
         return skew_join(held, linking.selectExpr(*_KEY, "members AS key_size"), _KEY)
 
-    def _find_rings(self, members: DataFrame, bars: _Bars, batch: int) -> None:
+    def _find_rings(self, members: Keys, bars: _Bars, batch: int) -> None:
         linked = linked_members(self._link_keys(members, bars, batch), self._traits.matching(members), self._rules)
-        left = self._components.read_matching(members, "member_id", as_of=batch - 1).withColumn("members", F.lit(-1))
+        left = self._components.read_matching(members, batch - 1).withColumn("members", F.lit(-1))
         self._commit(
             batch,
             (self._components, left.union(linked.selectExpr("member_id", "component_id", "1"))),

@@ -11,6 +11,7 @@ from ringlink.sources.scratch import materialise
 from ringlink.sources.warehouse import Warehouse
 from ringlink.streaming.batch_table import BatchTable, newest_per
 from ringlink.streaming.job import StreamJob
+from ringlink.streaming.keyed import Keys
 
 
 class LatestDevices(StreamJob):
@@ -54,7 +55,7 @@ class SharedDeviceAlerts(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         arrived = materialise(_spans_of_use(rows.selectExpr("*", "first_seen AS last_seen")))
         self._uses.commit(batch, arrived)
-        self.table.commit(batch, self._alerts(materialise(self._uses.read_matching(arrived, "device_id"))))
+        self.table.commit(batch, self._alerts(materialise(self._uses.read_matching(Keys(arrived, "device_id")))))
 
     def _alerts(self, uses: DataFrame) -> DataFrame:
         shared = (

@@ -30,8 +30,8 @@ from ringlink.operators.joins import broadcast_if_small, skew_join
 
 TOKENS = 128
 
-_LEVELS_PER_ROUND = 4
-_MAX_DEPTH = 12
+# The depths at which nodes are counted and compared. By the first, unrelated documents have all but parted.
+_DEPTHS = (5, 9, 12)
 _SKETCH_MISS = 1e-9
 _TILE_SHINGLES = 300_000
 _COLUMNS_AT_ONCE = 4096
@@ -55,7 +55,7 @@ class ChosenPath:
         if self.shingle_words < 1 or not 50 <= self.percent <= 100 or not 0 < self.recall < 1 or self.leaf_size < 2:
             raise ValueError(f"Out of range: {self}")
 
-    def chance_of_meeting(self, trees: int, depth: int = _MAX_DEPTH) -> float:
+    def chance_of_meeting(self, trees: int, depth: int = _DEPTHS[-1]) -> float:
         """The chance that two documents at the threshold share a node at ``depth`` in one of so many trees."""
         branches, extra = divmod(100 / self.percent, 1)
         agreeing, together = np.arange(TOKENS + 1) / TOKENS, 1.0
@@ -121,24 +121,26 @@ def _components(docs: DataFrame, sets: DataFrame, links: DataFrame, join: Chosen
         links = links.union(store(_links_in(reduce(DataFrame.union, bundles), docs, join)))
         return connected_components(links).selectExpr("member_id AS doc_id", "component_id")
 
-    for depth in count(_LEVELS_PER_ROUND, _LEVELS_PER_ROUND):
-        members = _shared_nodes(_descend(frontier, join))
+    for reached, depth in pairwise((0, *_DEPTHS)):
+        members = _shared_nodes(_descend(frontier, depth - reached, join), sets)
         small, large = members.where(F.col("size") <= join.leaf_size), members.where(F.col("size") > join.leaf_size)
         components = compare(*waiting, _leaf_bundles(small, join), _pivot_bundles(large, join))
         if large.isEmpty():
             return components
         unsettled = store(_unsettled(large, components))
-        can_finish = (F.col("outsiders") <= join.leaf_size) | F.lit(depth >= _MAX_DEPTH)
+        can_finish = (F.col("outsiders") <= join.leaf_size) | F.lit(depth == _DEPTHS[-1])
         waiting = [_bundles(unsettled.where(can_finish), "outsiders", F.col("pivot"), F.col("is_outsider"))]
         if unsettled.where(~can_finish).isEmpty():
-            return components if unsettled.isEmpty() else compare(*waiting)
+            break
         nodes = unsettled.where(~can_finish).groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
         frontier = sets.join(nodes, "doc_id")
+    return components if unsettled.isEmpty() else compare(*waiting)
 
 
-def _shared_nodes(members: DataFrame) -> DataFrame:
+def _shared_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The few ``members`` that are not alone in their node, with its ``size`` and ``pivot`` and with their sketch."""
     sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot")).where("size > 1")
-    return store(members.join(broadcast_if_small(store(sizes)), "node"))
+    return store(members.join(store(sizes), "node").join(sets.drop("digest", "tokens"), "doc_id"))
 
 
 def _close_to_any(members: DataFrame, others: DataFrame, join: ChosenPath, itself: bool) -> DataFrame:
@@ -287,21 +289,19 @@ def _binary_rows(matrix: np.ndarray) -> pa.Array:
     return binary_array(matrix, np.arange(len(matrix) + 1) * matrix[0].nbytes).cast(pa.binary())
 
 
-def _descend(frontier: DataFrame, join: ChosenPath) -> DataFrame:
+def _descend(frontier: DataFrame, levels: int, join: ChosenPath) -> DataFrame:
     """Follow each set from its ``nodes`` a few levels down. What a node chooses depends only on the path to it."""
-    carried = ("doc_id", "n_shingles", "sketch_low", "sketch_high")
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[start : start + 1024] for whole in batches for start in range(0, len(whole), 1024)):
             tokens = Bytes(batch["tokens"]).data.view(np.uint16).reshape(-1, TOKENS)
             rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["nodes"]).to_numpy())
             nodes = batch["nodes"].flatten().to_numpy().view(np.uint64)
-            for _ in range(_LEVELS_PER_ROUND):
+            for _ in range(levels):
                 branches = (100 + (nodes % join.percent).view(np.int64)) // join.percent
                 rows = np.repeat(rows, branches)
                 choices = mix(np.repeat(nodes, branches) + ranges(1, branches).view(np.uint64) * GOLDEN_RATIO)
                 nodes = mix(choices + tokens[rows, choices % TOKENS])
-            yield batch.select(carried).take(rows).append_column("node", pa.array(nodes.view(np.int64)))
+            yield pa.record_batch({"node": nodes.view(np.int64), "doc_id": batch["doc_id"].take(rows)})
 
-    schema = ", ".join(f"{name} bigint" for name in (*carried, "node"))
-    return frontier.select(*carried, "tokens", "nodes").mapInArrow(descend, schema)
+    return frontier.select("doc_id", "tokens", "nodes").mapInArrow(descend, "node bigint, doc_id bigint")

@@ -98,16 +98,15 @@ def _prefix_lengths(longest: int) -> list[int]:
 
 def _group_by_prefix(suffixes: DataFrame, longest: int, capacity: int) -> DataFrame:
     """Divide each ``group`` by prefixes of 1, 2, 4 ... ``longest`` words, until a part has ``capacity`` suffixes."""
-    grouped = suffixes.withColumn("is_crowded", F.lit(True))
-    for level in range(len(_prefix_lengths(longest))):
-        if level:
-            sizes = grouped.groupBy("group").agg((F.count("*") > capacity).alias("is_crowded"))
-            crowded = store(sizes.where("is_crowded"))
-            if crowded.isEmpty():
-                break
-            grouped = grouped.drop("is_crowded").join(broadcast_if_small(crowded), "group", "left")
-        grouped = grouped.withColumn("group", F.expr(f"if(is_crowded, xxhash64(group, prefixes[{level}]), group)"))
-    return grouped.drop("is_crowded", "prefixes")
+    levels = len(_prefix_lengths(longest))
+    salted = [f"xxhash64(group, prefixes[{level}])" for level in range(levels)]
+    counted = suffixes.selectExpr(f"explode(slice(array({', '.join(salted)}), 1, {levels - 1})) AS crowded")
+    crowded = broadcast_if_small(store(counted.groupBy("crowded").count().where(f"count > {capacity}").drop("count")))
+    grouped = suffixes.withColumn("prefix", F.expr(salted[0]))
+    for longer in salted[1:]:
+        grouped = grouped.join(crowded, F.expr("prefix = crowded"), "left")
+        grouped = grouped.withColumn("prefix", F.expr(f"nvl2(crowded, {longer}, prefix)")).drop("crowded")
+    return grouped.drop("group", "prefixes").withColumnRenamed("prefix", "group")
 
 
 def _repeated_windows(block: pa.RecordBatch, words: Words, screen: Screen) -> np.ndarray:

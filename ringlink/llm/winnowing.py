@@ -5,7 +5,6 @@ Of the k-grams in every span of t words, the one that hashes lowest is a fingerp
 most k-grams never reach the join. Each hit is extended to the windows around it, which are confirmed word for word.
 """
 
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +13,10 @@ from pyspark.sql import functions as F
 from ringlink.llm.frames import document_key, let, look_up, store, store_result, unused_name
 from ringlink.operators.joins import broadcast_if_small
 
-# Runs of ASCII letters and digits and of anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of ASCII letters and digits and of anything beyond ASCII. Java tests a listed character faster than a range.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
-_POSITION_MASK = (1 << 31) - 1
+_SPANS_PER_ROW = 128
 
 
 def words_of(text: Column) -> Column:
@@ -25,28 +24,43 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(F.nvl(text, F.lit("")), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
 
 
-def _positions(words: Column, length: Column | int) -> Column:
-    """The places, from 1, at which ``length`` words begin."""
-    last = F.size(words) - length + 1
-    return F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+def _positions(values: Column, length: Column | int, step: int = 1) -> Column:
+    """The places, from 1, at which ``length`` values begin."""
+    last = F.size(values) - length + 1
+    return F.when(last > 0, F.sequence(F.lit(1), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
 
 
-def fingerprints(words: Column, span: int, gram: int) -> Column:
-    """``position`` and ``fingerprint`` of the lowest ``gram`` words, the leftmost if tied, in every ``span`` words."""
-    gram = min(gram, span)
+def fingerprints(rows: DataFrame, words: Column, spans: Column, gram: int, *carried: str) -> DataFrame:
+    """For each length in ``spans``: ``position`` and ``fingerprint`` of the lowest gram in every span of ``words``.
 
-    def gram_hash(position: Column) -> Column:
-        return F.xxhash64(F.lit(span), F.slice(words, position, gram))
+    Of tied grams the leftmost counts. The hashes are cut into short rows, over which generated code slides the span.
+    """
+
+    def stretches(words: Column, span: Column) -> Column:
+        length = F.least(span, F.lit(gram))
+        width = span - length + 1
+
+        def cut(hashes: Column) -> Column:
+            def stretch(first: Column) -> Column:
+                part = F.slice(hashes, first, width + _SPANS_PER_ROW - 1)
+                return F.struct(first.alias("first"), width.alias("width"), part.alias("hashes"))
 
-    def lowest(ranks: Column) -> Column:
-        return F.transform(_positions(words, span), lambda start: F.array_min(F.slice(ranks, start, span - gram + 1)))
+            return F.transform(_positions(hashes, width, _SPANS_PER_ROW), stretch)
 
-    def described(rank: Column) -> Column:
-        position = rank.bitwiseAND(_POSITION_MASK).cast("int")
-        return F.struct(position.alias("position"), gram_hash(position).alias("fingerprint"))
+        def gram_hashes(length: Column) -> Column:
+            return F.transform(_positions(words, length), lambda start: F.xxhash64(F.slice(words, start, length)))
 
-    ranks = F.transform(_positions(words, gram), lambda at: gram_hash(at).bitwiseAND(~_POSITION_MASK).bitwiseOR(at))
-    return F.transform(F.array_distinct(let(ranks, lowest)), described)
+        return let(let(length, gram_hashes), cut)
+
+    all_stretches = let(words, lambda bound: F.flatten(F.transform(spans, lambda span: stretches(bound, span))))
+    in_span, in_both = "slice(hashes, at + 1, width)", "array_min(slice(hashes, at + 1, width - 1))"
+    return (
+        rows.select(*carried, F.inline(all_stretches))
+        .selectExpr("*", "explode(sequence(0, size(hashes) - width)) AS at")
+        .where(f"if(at = 0 OR width = 1, true, hashes[at - 1] <= {in_both} OR hashes[at + width - 1] < {in_both})")
+        .selectExpr("*", "first + at - 1 AS passed", f"array_min({in_span}) AS fingerprint")
+        .selectExpr(*carried, f"int(passed + array_position({in_span}, fingerprint)) AS position", "fingerprint")
+    )
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -88,7 +102,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     def compute() -> DataFrame:
         windows = store(_item_windows(benchmark, window))
         spans = sorted(windows.agg(F.collect_set("span")).first()[0]) or [window]
-        hits = store(_hits(texts, store(_window_fingerprints(windows, spans, gram)), spans, gram))
+        hits = _hits(texts, store(_window_fingerprints(windows, spans, gram)), spans, gram)
         confirmed = _extend(hits, texts).join(broadcast_if_small(windows.select("words", "item_id")), "words")
         covered = F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1))
         n_hit, item_ids = F.size(F.array_distinct(F.flatten(covered))), F.sort_array(F.collect_set("item_id"))
@@ -112,17 +126,13 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _window_fingerprints(windows: DataFrame, spans: list[int], gram: int) -> DataFrame:
     """For each ``fingerprint``, where the windows lie that have it: ``lead`` words before it, and ``length`` long."""
-    words = F.split("words", " ")
-    per_span = (F.when(F.col("span") == span, fingerprints(words, span, gram)[0]) for span in spans)
-    chosen = windows.select(F.coalesce(*per_span).alias("first"), F.size(words).alias("length"))
-    return chosen.selectExpr("first.fingerprint", "first.position - 1 AS lead", "length").distinct()
+    split = windows.selectExpr("span", "split(words, ' ') AS words").selectExpr("*", "size(words) AS length")
+    chosen = fingerprints(split, F.slice("words", 1, "span"), F.array("span"), gram, "length")
+    return chosen.selectExpr("fingerprint", "position - 1 AS lead", "length").distinct()
 
 
 def _hits(texts: DataFrame, wanted: DataFrame, spans: list[int], gram: int) -> DataFrame:
-    def all_fingerprints(words: Column) -> Column:
-        return reduce(F.concat, (fingerprints(words, span, gram) for span in spans))
-
-    found = texts.select("doc", "version", F.inline(let(words_of(F.col("text")), all_fingerprints)))
+    found = fingerprints(texts, words_of(F.col("text")), F.lit(spans), gram, "doc", "version")
     hits = found.join(broadcast_if_small(wanted), "fingerprint").where("position > lead")
     return hits.selectExpr("doc", "version", "position - lead AS start", "length")
 
@@ -130,8 +140,8 @@ def _hits(texts: DataFrame, wanted: DataFrame, spans: list[int], gram: int) -> D
 def _extend(hits: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``words`` of each window that a hit points to, if the text is long enough to hold it."""
     keys = ["doc", "version"]
-    places = hits.groupBy(*keys).agg(F.collect_set(F.struct("start", "length")).alias("places"))
-    suspects = texts.join(broadcast_if_small(hits.select(*keys)), keys, "left_semi").join(places, keys)
+    places = store(hits.groupBy(*keys).agg(F.collect_set(F.struct("start", "length")).alias("places")))
+    suspects = texts.join(broadcast_if_small(places.select(*keys)), keys, "left_semi").join(places, keys)
 
     def windows(words: Column) -> Column:
         def read(place: Column) -> Column:

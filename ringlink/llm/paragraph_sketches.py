@@ -18,6 +18,7 @@ _PARTS = 3
 _GROWTH = 3
 _MAX_ATTEMPTS = 16
 _MAX_PEELS = 24
+_LOW_HALF = (1 << 32) - 1
 _CELL = "struct<count: int, digests: bigint, checksums: bigint>"
 
 
@@ -41,7 +42,11 @@ def _combine(one: Column, other: Column, *, subtract: bool = False) -> Column:
 
 
 def _table(entries: Column, cells: Column) -> Column:
-    """Add up ``entries``, cells with one digest each, in a table. Sorting by cell keeps this near linear."""
+    """Add up ``entries``, cells with one digest each, in a table.
+
+    Addresses have a cell in their high half and an entry, from 1, in their low half. Sorted together with one head per
+    cell, which has no entry, they list each cell's entries; so the work is near linear, not cells times entries.
+    """
     width = F.floor(cells / _PARTS)
 
     def filled(entries: Column) -> Column:
@@ -51,13 +56,13 @@ def _table(entries: Column, cells: Column) -> Column:
 
         def summed(order: Column, head: Column, next_head: Column) -> Column:
             def add(total: Column, address: Column) -> Column:
-                return _combine(total, entries[address.bitwiseAND(0xFFFFFFFF).cast("int") - 1])
+                return _combine(total, entries[address.bitwiseAND(_LOW_HALF).cast("int") - 1])
 
             nothing = _cell(F.lit(0), F.lit(0), F.lit(0)).cast(_CELL)
             return F.aggregate(F.slice(order, head + 2, next_head - head - 1), nothing, add)
 
         def by_cell(order: Column) -> Column:
-            marks = F.transform(order, lambda address, at: F.when(address.bitwiseAND(0xFFFFFFFF) == 0, at).otherwise(-1))
+            marks = F.transform(order, lambda address, at: F.when(address.bitwiseAND(_LOW_HALF) == 0, at).otherwise(-1))
             return let(
                 F.array_remove(marks, -1),
                 lambda at: F.zip_with(F.slice(at, 1, cells), F.slice(at, 2, cells), lambda a, b: summed(order, a, b)),
@@ -126,7 +131,8 @@ def difference(old: Column, new: Column) -> Column:
 
 def summary(text: Column, cells: int = CELLS) -> Column:
     """A text's paragraph ``digests`` and their ``table``: what :func:`reconcile` needs of a version."""
-    return let(paragraph_digests(text), lambda found: F.struct(found.alias("digests"), sketch(found, cells).alias("table")))
+    digests = paragraph_digests(text)
+    return let(digests, lambda bound: F.struct(bound.alias("digests"), sketch(bound, cells).alias("table")))
 
 
 def reconcile(old: Column, new: Column) -> Column:

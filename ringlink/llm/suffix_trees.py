@@ -86,7 +86,8 @@ def _cut_suffixes(batch: pa.RecordBatch, runs: Runs, screen: Screen) -> pa.Recor
     """One passage per run, with the ``lead`` of words before its anchor and hashes of the anchor's ``prefixes``."""
     words = Words(batch["text"])
     hashes, anchors = words.hashes(), words.offsets[runs.rows] + runs.at
-    by_length = list(accumulate((hashes[anchors + n] for n in range(screen.anchor)), lambda head, word: mix(head) + word))
+    first_words = (hashes[anchors + n] for n in range(screen.anchor))
+    by_length = list(accumulate(first_words, lambda head, word: mix(head) + word))
     prefixes = np.stack([by_length[length - 1] for length in _prefix_lengths(screen.anchor)], axis=1).astype(np.int32)
     listed = pa.ListArray.from_arrays(np.arange(0, prefixes.size + 1, prefixes.shape[1]), prefixes.ravel())
     return pa.record_batch({**runs.cut(batch, words, screen.window), "lead": runs.at - runs.starts, "prefixes": listed})

@@ -150,9 +150,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Columns: ``record_id``, ``record_type``, ``page_id``, ``url``, ``captured_at``, ``refers_to`` (a record id),
     ``segments``, ``payload`` (the HTTP body without its framing, or else the block) and ``problem``.
 
-    Damage never fails the job or goes unseen: a row with a ``problem`` has no payload. It stands for missing or clashing
-    segments, a wrong total length or SHA-256 digest, broken framing, or the unreadable rest of a file. A segment that
-    was stored twice counts once.
+    Damage never fails the job or goes unseen: a row with a ``problem`` has no payload. It stands for missing or
+    clashing segments, a wrong total length or SHA-256 digest, broken framing, or the unreadable rest of a file. A
+    segment that was stored twice counts once. A folder without records gives no rows.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +170,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     records = files.mapInArrow(parse, ", ".join(f"{name} string" for name in (*_FIELDS, "problem")) + ", block binary")
     is_segment = F.col("segment").isNotNull() | F.col("origin_id").isNotNull()
-    whole = records.where(~is_segment).withColumn("segments", F.lit(1)).unionByName(_reassemble(records.where(is_segment)))
+    whole = records.where(~is_segment).withColumn("segments", F.lit(1))
+    whole = whole.unionByName(_reassemble(records.where(is_segment)))
     block = F.when(F.col("problem").isNull() & (F.col("record_type") != "revisit"), F.col("block"))
     return whole.withColumn("body", unframe(block, "content_type", "stated_digest")).selectExpr(
         "record_id",
@@ -258,7 +259,6 @@ def _join_chunks(body: bytes) -> bytes | None:
 def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     """Add ``original`` to stored records: those ``columns`` of the record that a revisit refers to, or else null."""
     responses = records.where("record_type = 'response'").select("record_id", *columns).distinct()
-    revisits = look_up(
-        records.where("refers_to IS NOT NULL"), {"record_id": F.col("refers_to")}, responses, lambda row: {"original": row}
-    )
+    revisits = records.where("refers_to IS NOT NULL")
+    revisits = look_up(revisits, {"record_id": F.col("refers_to")}, responses, lambda found: {"original": found})
     return revisits.unionByName(records.where("refers_to IS NULL").drop("original"), allowMissingColumns=True)

@@ -39,8 +39,8 @@ def test_exactly_the_differing_paragraphs_are_recovered_however_many_they_are(sp
 
 
 def test_stored_fingerprints_alone_give_a_small_difference_and_admit_a_large_one(spark):
-    texts = [lines(range(500)), lines(range(1, 502)), lines(range(300))]
-    stored = [row.fingerprint for row in sketches.fingerprint_documents(documents(spark, [*enumerate(texts)])).collect()]
+    docs = documents(spark, [(1, lines(range(500))), (2, lines(range(1, 502))), (3, lines(range(300)))])
+    stored = [row.fingerprint for row in sketches.fingerprint_documents(docs).collect()]
     pairs = literal_table(spark, [(stored[0], other) for other in stored], "old string, new string")
     found = sketches.difference(*(sketches.from_fingerprint(F.col(name)) for name in pairs.columns))
     sizes = [changes and tuple(map(len, changes)) for (changes,) in pairs.select(found).collect()]

@@ -35,7 +35,8 @@ def digits(text):
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    crowded = ["; ".join(VALID * 20), " ".join([PHONES[0], CARDS[0], OTHERS[0], EMAILS[0]]), "7" * 200_000 + "a@" * 9999]
+    side_by_side = " ".join([PHONES[0], CARDS[0], OTHERS[0], EMAILS[0]])
+    crowded = ["; ".join(VALID * 20), side_by_side, "7" * 200_000 + "a@" * 9999]
     texts = [*(f"see {value}." for value in VALID + INVALID), *crowded, "at 2020-02-29T10:00:00"]
     docs = documents(spark, [*enumerate(texts), *ODD_ROWS]).withColumn("original", F.col("text"))
     return pseudonymise(docs, "key").collect()

@@ -28,7 +28,7 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
 def test_it_learns_that_a_word_is_good_from_one_source_and_bad_from_another(spark):
     chance = random.Random(2)
     cases = [(number, chance.randrange(2), chance.randrange(2)) for number in range(800)]
-    rows = [(n, " ".join([["buy", "sell"][word]] * 5 + prose(chance, 10, 50)), f"site{site}") for n, word, site in cases]
+    rows = [(n, f"cue{word} " * 5 + " ".join(prose(chance, 10, 50)), f"site{site}") for n, word, site in cases]
     docs = literal_table(spark, rows, "doc_id bigint, text string, source string")
     labels = literal_table(spark, [(n, word ^ site) for n, word, site in cases[:600]], LABEL)
     model = train_quality_model(docs, labels, metadata=["source"], max_training_rows=500)

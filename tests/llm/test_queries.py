@@ -46,7 +46,7 @@ def test_repeated_bytes(spark, data_dir, texts):
     expected = test_repeats.brute_force(texts, bytes, 100)
     assert_rows(
         queries.repeated_bytes(spark, data_dir),
-        [(doc_id, count, count - len(kept), len(spans), digest(bytes(kept))) for doc_id, count, spans, kept in expected],
+        [(n, count, count - len(kept), len(spans), digest(bytes(kept))) for n, count, spans, kept in expected],
     )
 
 

@@ -40,7 +40,8 @@ def test_pages_come_back_whole_and_copies_revisit_the_first(spark, tmp_path, siz
     tricky = "0\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n\0😀" * 9
     htmls = [long, tricky, "x" * 99, "é" * 50, "", None] * 2
     pages = [(number - 3, f"http://example.com/{number}", html) for number, html in enumerate(htmls)]
-    pages += [(20, None, "no url"), (21, "http://é/a b\r\nWARC-Type: x", "odd url"), (None, "u", long), pages[0], pages[2]]
+    pages += [(20, None, "no url"), (21, "http://é/a b\r\nWARC-Type: x", "odd url"), (None, "u", long)]
+    pages += [pages[0], pages[2]]
     folder, moment = str(tmp_path / "archives"), datetime(2020, 1, 2, tzinfo=UTC)
     write_archives(with_clashing_columns(literal_table(spark, pages, PAGE)), folder, captured_at=moment, **sizes)
 

@@ -41,14 +41,16 @@ def test_every_occurrence_of_every_window_is_found(spark, monkeypatch, vocabular
     if not is_small:
         monkeypatch.setattr(winnowing, "broadcast_if_small", lambda rows: rows.hint("merge"))
     chance = random.Random(gram)
-    passages = [prose(chance, length, vocabulary) for length in (40, 25, 11, 10, 9, 6)] + [["x"] * 12, ["Solo"], ["É", "a"]]
+    passages = [prose(chance, length, vocabulary) for length in (40, 25, 11, 10, 9, 6)]
+    passages += [["x"] * 12, ["Solo"], ["É", "a"]]
     items = [(number * 5, " ".join(passage)) for number, passage in enumerate(passages)]
     items += [(0, "one more, under an old id"), items[1], (None, "without an id"), (98, None), (99, "?!")]
     texts = []
     for _ in range(150):
         passage, cut = chance.choice(passages), chance.randrange(3)
         quoted = chance.choice([" ", ",\n", "_"]).join(passage[cut : cut + chance.randrange(8, 30)]).replace("w", "W")
-        texts.append(" ".join([*prose(chance, chance.randrange(12), vocabulary), quoted, *prose(chance, cut, vocabulary)]))
+        before, after = prose(chance, chance.choice([0, 3, 120, 125, 130]), vocabulary), prose(chance, cut, vocabulary)
+        texts.append(" ".join([*before, quoted, *after]))
     texts += ["é a", "x " * 3000, " ".join(prose(chance, 30_000, vocabulary) + passages[0])]
     rows = [*enumerate(texts), (0, "One more under an old ID"), *ODD_ROWS]
     benchmark = with_clashing_columns(literal_table(spark, items, ITEM))

@@ -3,6 +3,8 @@
 The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages``, each as ``NAME.parquet``.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from ringlink.llm.warc import read_archives, with_originals, write_archives
 from ringlink.llm.winnowing import mark_contamination
 from ringlink.sources.scratch import scratch_path
 
+logger = logging.getLogger(__name__)
+
 VOCABULARY = "piece_bpe_32k.model"
 MIN_QUALITY = 0.3
 SHARDS = 40
@@ -33,7 +37,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    key = spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        logger.warning("Anyone can undo these pseudonyms; set %s to a secret key.", KEY_SETTING)
+    return key
 
 
 def is_held_out() -> Column:

@@ -4,20 +4,24 @@ A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder w
 but the last return the columns that they were given. Each is defined on null, empty and repeated rows and on no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlink.llm.chosen_path import ChosenPath, drop_near_duplicates
-from ringlink.llm.frames import store, unused_name
+from ringlink.llm.frames import store_result, unused_name
 from ringlink.llm.pieces import PieceModel, encode_documents
 from ringlink.llm.pseudonyms import pseudonymised
 from ringlink.llm.quality import quality_score
 from ringlink.llm.queries import MIN_QUALITY, VOCABULARY, pseudonym_key, quality_model, read_table
 from ringlink.llm.winnowing import drop_contaminated
+from ringlink.session import create_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. A null text is judged as an empty one; without labels all stay."""
+    """Drop the documents that the classifier rejects. A null text counts as empty; without labels all stay."""
     return docs.where(quality_score(docs, quality_model(spark, docs, sf_dir)) >= MIN_QUALITY)
 
 
@@ -59,8 +63,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is stored in the shared folder and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``. Each result is stored in the shared folder until the next one is complete."""
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[stages - 1]
+        return store_result(spark, lambda: stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--corpus", required=True, help="folder with documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the tokenised documents")
+    options = parser.parse_args(arguments)
+    run(create_session("corpus pipeline"), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

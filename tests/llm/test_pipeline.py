@@ -36,7 +36,7 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-def test_each_stage_acts_on_its_own_case_and_keeps_the_columns(spark, folder):
+def test_each_stage_acts_on_its_own_case_and_keeps_the_columns(spark, folder, tmp_path):
     docs, dropped = spark.read.parquet(f"{folder}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialise(stage(spark, docs, folder))
@@ -46,7 +46,8 @@ def test_each_stage_acts_on_its_own_case_and_keeps_the_columns(spark, folder):
     assert dropped == [set(JUNK), {NEAR_COPY}, {LEAK}, set()]
     assert all(not text or (ADDRESS not in text and len(text) == n) for text, n in rows_of(docs, "text", "n_chars"))
 
-    tokens = corpus_pipeline.run(spark, folder)
+    corpus_pipeline.main(["--corpus", folder, "--output", str(tmp_path / "tokens")])
+    tokens = spark.read.parquet(str(tmp_path / "tokens"))
     assert rows_of(tokens, "doc_id", "text") == rows_of(docs.selectExpr("doc_id", "nvl(text, '')"))
     assert {ids[-1] for (ids,) in rows_of(tokens, "token_ids")} == {2}
 

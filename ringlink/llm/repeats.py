@@ -139,7 +139,8 @@ def candidates(
             yield cut(batch, Runs(rows, *map(np.asarray, batch["runs"].flatten().flatten())))
 
     schema = ", ".join([_PASSAGE_COLUMNS, "text binary, group bigint, is_partial boolean", *more_columns])
-    return passages.join(wanted, list(PASSAGE_KEY)).mapInArrow(cut_all, schema)
+    # Rows that repeat in id and text could not be salted apart, so they are folded before they are shuffled.
+    return passages.dropDuplicates(list(PASSAGE_KEY)).join(wanted, list(PASSAGE_KEY)).mapInArrow(cut_all, schema)
 
 
 def _moved_keys(batch: pa.RecordBatch, rows: np.ndarray, by: np.ndarray) -> dict[str, pa.Array]:

@@ -73,13 +73,15 @@ def remove_repeated_bytes(
 
 def _overlapping_pieces(passages: DataFrame, window: int) -> DataFrame:
     """Cut long documents so that each window lies in exactly one piece."""
-    step, text = 1 << _PIECE_BITS, F.col("text")
+    step = 1 << _PIECE_BITS
 
-    def piece(offset: Column) -> Column:
-        return F.struct(offset.alias("offset"), text.substr(offset + 1, F.lit(step + window - 1)).alias("text"))
+    def pieces(text: Column) -> Column:
+        def piece(offset: Column) -> Column:
+            return F.struct(offset.alias("offset"), text.substr(offset + 1, F.lit(step + window - 1)).alias("text"))
 
-    offsets = F.sequence(F.lit(0), F.greatest(F.length(text) - window, F.lit(0)), F.lit(step))
-    return passages.select("doc", "version", F.inline(F.transform(offsets, piece)))
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.length(text) - window, F.lit(0)), F.lit(step)), piece)
+
+    return passages.select("doc", "version", F.inline(let(F.col("text"), pieces)))
 
 
 def _search(passages: DataFrame, screen: Screen, capacity: int) -> DataFrame:

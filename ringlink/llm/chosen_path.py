@@ -33,6 +33,7 @@ TOKENS = 128
 # The depths at which nodes are counted and compared. By the first, unrelated documents have all but parted.
 _DEPTHS = (5, 9, 12)
 _SKETCH_MISS = 1e-9
+_SHINGLES_PER_WEIGHT = 2048
 _TILE_SHINGLES = 300_000
 _COLUMNS_AT_ONCE = 4096
 
@@ -42,7 +43,7 @@ class ChosenPath:
     """Documents are linked if their sets of ``shingle_words``-word shingles have a Jaccard index of ``percent`` %.
 
     ``recall`` is the chance of finding a link in the worst case: exactly at the threshold, in the deepest nodes.
-    ``leaf_size`` is the largest node that is compared exhaustively.
+    ``leaf_size`` is the largest node that is compared exhaustively; a long document counts as several.
     """
 
     shingle_words: int = 5
@@ -102,7 +103,7 @@ def _groups(docs: DataFrame, join: ChosenPath) -> DataFrame:
     distinct_sets = store(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
     originals = distinct_sets.selectExpr("digest", "doc_id AS member_a")
     copies = linkable.join(originals, "digest").where("doc_id <> member_a").selectExpr("member_a", "doc_id AS member_b")
-    components = _components(docs, distinct_sets, store(copies), join)
+    components = _components([store(copies), *_links(docs, distinct_sets, join)])
 
     def labels(found: Column) -> dict[str, Column]:
         component = F.coalesce(found["component_id"], "doc_id")
@@ -111,36 +112,39 @@ def _groups(docs: DataFrame, join: ChosenPath) -> DataFrame:
     return look_up(sets.select("doc_id", "n_shingles"), {"doc_id": F.col("doc_id")}, components, labels)
 
 
-def _components(docs: DataFrame, sets: DataFrame, links: DataFrame, join: ChosenPath) -> DataFrame:
-    """Grow the trees a few levels per round. Returns ``doc_id`` and ``component_id`` of all that have a link."""
+def _components(links: list[DataFrame]) -> DataFrame:
+    return connected_components(reduce(DataFrame.union, links)).selectExpr("member_id AS doc_id", "component_id")
+
+
+def _links(docs: DataFrame, sets: DataFrame, join: ChosenPath) -> list[DataFrame]:
+    """Grow the trees a few levels per round. Returns stored tables of enough links to connect every component."""
     roots = [F.xxhash64(F.lit(join.seed), F.lit(tree)) for tree in range(join.trees)]
-    frontier, waiting = sets.withColumn("nodes", F.array(*roots)), []
+    frontier, waiting, links = sets.withColumn("nodes", F.array(*roots)), [], []
 
-    def compare(*bundles: DataFrame) -> DataFrame:
-        nonlocal links
-        links = links.union(store(_links_in(reduce(DataFrame.union, bundles), docs, join)))
-        return connected_components(links).selectExpr("member_id AS doc_id", "component_id")
+    def compare(*bundles: DataFrame) -> None:
+        links.append(store_result(docs.sparkSession, lambda: _links_in(reduce(DataFrame.union, bundles), docs, join)))
 
     for reached, depth in pairwise((0, *_DEPTHS)):
         members = _shared_nodes(_descend(frontier, depth - reached, join), sets)
         small, large = members.where(F.col("size") <= join.leaf_size), members.where(F.col("size") > join.leaf_size)
-        components = compare(*waiting, _leaf_bundles(small, join), _pivot_bundles(large, join))
-        if large.isEmpty():
-            return components
-        unsettled = store(_unsettled(large, components))
+        compare(*waiting, _leaf_bundles(small, join), _pivot_bundles(large, join))
+        if large.isEmpty() or (unsettled := store(_unsettled(large, _components(links)))).isEmpty():
+            break
         can_finish = (F.col("outsiders") <= join.leaf_size) | F.lit(depth == _DEPTHS[-1])
         waiting = [_bundles(unsettled.where(can_finish), "outsiders", F.col("pivot"), F.col("is_outsider"))]
         if unsettled.where(~can_finish).isEmpty():
+            compare(*waiting)
             break
         nodes = unsettled.where(~can_finish).groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
         frontier = sets.join(nodes, "doc_id")
-    return components if unsettled.isEmpty() else compare(*waiting)
+    return links
 
 
 def _shared_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
     """The few ``members`` that are not alone in their node, with its ``size`` and ``pivot`` and with their sketch."""
-    sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot")).where("size > 1")
-    return store(members.join(store(sizes), "node").join(sets.drop("digest", "tokens"), "doc_id"))
+    summary = map(F.expr, ("sum(weight) AS size", "min(doc_id) AS pivot", "count(*) > 1 AS is_shared"))
+    shared = store(members.groupBy("node").agg(*summary).where("is_shared").drop("is_shared"))
+    return store(members.drop("weight").join(shared, "node").join(sets.drop("digest", "tokens"), "doc_id"))
 
 
 def _close_to_any(members: DataFrame, others: DataFrame, join: ChosenPath, itself: bool) -> DataFrame:
@@ -180,7 +184,7 @@ def _unsettled(large: DataFrame, components: DataFrame) -> DataFrame:
 
 def _links_in(bundles: DataFrame, docs: DataFrame, join: ChosenPath) -> DataFrame:
     """Compare the probes of each bundle with all its members. Returns enough links to connect all that are linked."""
-    tiles = store(_tiles(bundles, 2 * join.leaf_size))
+    tiles = store(_tiles(bundles, join.leaf_size))
     texts = docs.join(broadcast_if_small(tiles.select("doc_id")), "doc_id", "left_semi").distinct()
     together = texts.join(tiles, "doc_id").repartition("group").sortWithinPartitions("group")
 
@@ -199,7 +203,7 @@ def _links_in(bundles: DataFrame, docs: DataFrame, join: ChosenPath) -> DataFram
 def _tiles(bundles: DataFrame, side: int) -> DataFrame:
     """Deal a bundle into bounded parts, probes first. Each part of probes forms a ``group`` with each later part."""
     members = bundles.groupBy("bundle", "doc_id").agg(*(F.max(name).alias(name) for name in ("n_shingles", "is_probe")))
-    share = f"greatest(n_shingles, {_TILE_SHINGLES // side})"
+    share = f"least(greatest(n_shingles, {_TILE_SHINGLES // side}), {_TILE_SHINGLES})"
     parts = members.groupBy("bundle").agg(
         F.expr(f"ceil(sum(if(is_probe, {share}, 0)) / {_TILE_SHINGLES}) AS probes"),
         F.expr(f"ceil(sum(if(is_probe, 0, {share})) / {_TILE_SHINGLES}) AS others"),
@@ -302,6 +306,7 @@ def _descend(frontier: DataFrame, levels: int, join: ChosenPath) -> DataFrame:
                 rows = np.repeat(rows, branches)
                 choices = mix(np.repeat(nodes, branches) + ranges(1, branches).view(np.uint64) * GOLDEN_RATIO)
                 nodes = mix(choices + tokens[rows, choices % TOKENS])
-            yield pa.record_batch({"node": nodes.view(np.int64), "doc_id": batch["doc_id"].take(rows)})
+            yield batch.select(["doc_id", "weight"]).take(rows).append_column("node", pa.array(nodes.view(np.int64)))
 
-    return frontier.select("doc_id", "tokens", "nodes").mapInArrow(descend, "node bigint, doc_id bigint")
+    sets = frontier.selectExpr("doc_id", f"n_shingles div {_SHINGLES_PER_WEIGHT} + 1 AS weight", "tokens", "nodes")
+    return sets.mapInArrow(descend, "doc_id bigint, weight bigint, node bigint")

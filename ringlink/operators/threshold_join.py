@@ -80,10 +80,10 @@ class ThresholdJoin:
         """
         with scoped_settings(self._traits.sparkSession, _PLANNING):
             search, found = self, []
-            for anchors in _ANCHORS_PER_ROUND:
+            for anchors in sorted({min(count, self._keys.tile_side) for count in _ANCHORS_PER_ROUND}):
                 if not search._keys.has_hubs or search._blocks.where(self._is_crowded).isEmpty():
                     break
-                found.append(search._pairs(partial(search._anchor_candidates, min(anchors, self._keys.tile_side))))
+                found.append(search._pairs(partial(search._anchor_candidates, anchors)))
                 search = search._between_parties(_components_of(found).where(f"degree >= {min_degree}"))
             found.append(search._pairs(search._outsider_candidates if found else search._all_candidates))
             labelled = _components_of(found)

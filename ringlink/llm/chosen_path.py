@@ -5,8 +5,9 @@ each gives them. Two documents at the threshold so expect to stay together in on
 at once (Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join", ICDE 2018). Small nodes are compared
 exhaustively, and independent trees raise the recall to the target. Every link is confirmed on the whole texts.
 
-Many near copies of one text never branch into small nodes. Since only components are wanted, a large node is first
-compared with one pivot; once few members lie outside its largest component, just those are compared with the rest.
+Many near copies of one text never branch into small nodes. So a large node whose sketches show such a crowd stops.
+Since only components are wanted, its members are first compared with one pivot, and then just those that are still
+outside its largest component are compared with the rest.
 """
 
 import math
@@ -30,7 +31,7 @@ from ringlink.operators.joins import broadcast_if_small, skew_join
 
 TOKENS = 128
 
-# The depths at which nodes are counted and compared. By the first, unrelated documents have all but parted.
+# The depths at which nodes are counted. By the first, unrelated documents have all but parted.
 _DEPTHS = (5, 9, 12)
 _SKETCH_MISS = 1e-9
 _SHINGLES_PER_WEIGHT = 2048
@@ -103,7 +104,7 @@ def _groups(docs: DataFrame, join: ChosenPath) -> DataFrame:
     distinct_sets = store(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
     originals = distinct_sets.selectExpr("digest", "doc_id AS member_a")
     copies = linkable.join(originals, "digest").where("doc_id <> member_a").selectExpr("member_a", "doc_id AS member_b")
-    components = _components([store(copies), *_links(docs, distinct_sets, join)])
+    components = broadcast_if_small(_components([store(copies), *_links(docs, distinct_sets, join)]))
 
     def labels(found: Column) -> dict[str, Column]:
         component = F.coalesce(found["component_id"], "doc_id")
@@ -117,75 +118,75 @@ def _components(links: list[DataFrame]) -> DataFrame:
 
 
 def _links(docs: DataFrame, sets: DataFrame, join: ChosenPath) -> list[DataFrame]:
-    """Grow the trees a few levels per round. Returns stored tables of enough links to connect every component."""
-    roots = [F.xxhash64(F.lit(join.seed), F.lit(tree)) for tree in range(join.trees)]
-    frontier, waiting, links = sets.withColumn("nodes", F.array(*roots)), [], []
+    """Stored tables with enough links to connect every component."""
+
+    def compare(bundles: DataFrame) -> DataFrame:
+        return store_result(docs.sparkSession, lambda: _links_in(bundles, docs, join))
+
+    leaves, crowds = _grow_trees(sets, join)
+    has_partner = F.expr(f"one.node = other.node AND one.doc_id <> other.doc_id AND {_may_link(join)}")
+    hopeful = leaves.alias("one").join(leaves.alias("other"), has_partner, "left_semi")
+    with_pivots = _bundles(crowds.where("is_near_pivot"), "pivot", "doc_id = pivot")
+    links = [compare(_bundles(hopeful, "leaf", "true").union(with_pivots))]
+    if not crowds.isEmpty() and not (unsettled := _unsettled(crowds, _components(links))).isEmpty():
+        links.append(compare(_bundles(unsettled, "outsiders", "component_id <> main_component")))
+    return links
 
-    def compare(*bundles: DataFrame) -> None:
-        links.append(store_result(docs.sparkSession, lambda: _links_in(reduce(DataFrame.union, bundles), docs, join)))
 
+def _grow_trees(sets: DataFrame, join: ChosenPath) -> tuple[DataFrame, DataFrame]:
+    """The members of the nodes at which branching ends: of small ones, and of crowds around their ``pivot``."""
+    roots = [F.xxhash64(F.lit(join.seed), F.lit(tree)) for tree in range(join.trees)]
+    frontier, sketches = sets.withColumn("nodes", F.array(*roots)), broadcast_if_small(sets.drop("digest", "tokens"))
+    leaves, crowds = [], []
     for reached, depth in pairwise((0, *_DEPTHS)):
-        members = _shared_nodes(_descend(frontier, depth - reached, join), sets)
-        small, large = members.where(F.col("size") <= join.leaf_size), members.where(F.col("size") > join.leaf_size)
-        compare(*waiting, _leaf_bundles(small, join), _pivot_bundles(large, join))
-        if large.isEmpty() or (unsettled := store(_unsettled(large, _components(links)))).isEmpty():
+        members = store(_shared_nodes(_descend(frontier, depth - reached, join)).join(sketches, "doc_id"))
+        leaves.append(members.where(F.col("size") <= join.leaf_size))
+        large = members.where(F.col("size") > join.leaf_size)
+        pivots = broadcast_if_small(large.where("doc_id = pivot")).alias("other")
+        large = large.alias("one").join(pivots, "node").selectExpr("one.*", f"{_may_link(join)} AS is_near_pivot")
+        strangers = large.where("NOT is_near_pivot").groupBy("node").count()
+        if depth == _DEPTHS[-1] or (mixed := store(strangers.where(F.col("count") > join.leaf_size))).isEmpty():
+            crowds.append(large)
             break
-        can_finish = (F.col("outsiders") <= join.leaf_size) | F.lit(depth == _DEPTHS[-1])
-        waiting = [_bundles(unsettled.where(can_finish), "outsiders", F.col("pivot"), F.col("is_outsider"))]
-        if unsettled.where(~can_finish).isEmpty():
-            compare(*waiting)
-            break
-        nodes = unsettled.where(~can_finish).groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
-        frontier = sets.join(nodes, "doc_id")
-    return links
+        mixed = broadcast_if_small(mixed)
+        crowds.append(large.join(mixed, "node", "left_anti"))
+        nodes = large.join(mixed, "node").groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
+        frontier = store(sets.join(nodes, "doc_id"))
+    return reduce(DataFrame.union, leaves), reduce(DataFrame.unionByName, crowds)
 
 
-def _shared_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """The few ``members`` that are not alone in their node, with its ``size`` and ``pivot`` and with their sketch."""
+def _shared_nodes(members: DataFrame) -> DataFrame:
+    """The few ``members`` that are not alone in their node, with its ``size`` and its smallest id as ``pivot``."""
     summary = map(F.expr, ("sum(weight) AS size", "min(doc_id) AS pivot", "count(*) > 1 AS is_shared"))
     shared = store(members.groupBy("node").agg(*summary).where("is_shared").drop("is_shared"))
-    return store(members.drop("weight").join(shared, "node").join(sets.drop("digest", "tokens"), "doc_id"))
+    return members.drop("weight").join(shared, "node")
 
 
-def _close_to_any(members: DataFrame, others: DataFrame, join: ChosenPath, itself: bool) -> DataFrame:
-    """The members whose sketch allows a link with one of ``others`` in their node."""
+def _may_link(join: ChosenPath) -> str:
+    """SQL for whether the sketches of ``one`` and ``other`` allow a link."""
     distance = "bit_count(one.sketch_low ^ other.sketch_low) + bit_count(one.sketch_high ^ other.sketch_high)"
-    close = F.expr(f"one.node = other.node AND {distance} <= {join.sketch_distance}")
-    eligible = F.lit(itself) | F.expr("one.doc_id <> other.doc_id")
-    return members.alias("one").join(others.alias("other"), close & eligible, "left_semi")
+    return f"{distance} <= {join.sketch_distance}"
 
 
-def _bundles(members: DataFrame, kind: str, pivot: Column, is_probe: Column) -> DataFrame:
+def _bundles(members: DataFrame, kind: str, is_probe: str) -> DataFrame:
     """Work for :func:`_links_in`. The many nodes with one pivot are much alike, so they are compared as one."""
-    bundle = F.xxhash64(F.lit(kind), pivot).alias("bundle")
-    return members.select(bundle, "doc_id", "n_shingles", is_probe.alias("is_probe"))
-
-
-def _leaf_bundles(small: DataFrame, join: ChosenPath) -> DataFrame:
-    close = _close_to_any(small, small, join, itself=False)
-    return _bundles(close, "leaf", F.min("doc_id").over(Window.partitionBy("node")), F.lit(True))
-
-
-def _pivot_bundles(large: DataFrame, join: ChosenPath) -> DataFrame:
-    is_pivot = F.col("doc_id") == F.col("pivot")
-    return _bundles(_close_to_any(large, large.where(is_pivot), join, itself=True), "pivot", F.col("pivot"), is_pivot)
+    return members.selectExpr(f"xxhash64('{kind}', pivot) AS bundle", "doc_id", "n_shingles", f"{is_probe} AS is_probe")
 
 
-def _unsettled(large: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of the nodes that have ``outsiders``: members that are not in the node's largest component."""
-    labelled = large.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+def _unsettled(crowds: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the crowds with several components, with the ``main_component`` and a ``pivot`` from it."""
+    labelled = crowds.drop("pivot").join(broadcast_if_small(components), "doc_id", "left")
+    labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     parts = labelled.groupBy("node", "component_id").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot"))
-    largest = F.max(F.struct("size", "component_id", "pivot")).alias("largest")
-    nodes = parts.groupBy("node").agg(largest, (F.sum("size") - F.max("size")).alias("outsiders"))
-    is_outsider = (F.col("component_id") != F.col("largest.component_id")).alias("is_outsider")
-    members = skew_join(labelled, nodes.where("outsiders > 0"), "node")
-    return members.select("node", "doc_id", "n_shingles", "outsiders", "largest.pivot", is_outsider)
+    nodes = parts.groupBy("node").agg(F.expr("max(struct(size, component_id, pivot)) AS main"), F.expr("count(*) AS n"))
+    divided = store(nodes.where("n > 1").selectExpr("node", "main.component_id AS main_component", "main.pivot"))
+    return labelled.join(broadcast_if_small(divided), "node")
 
 
 def _links_in(bundles: DataFrame, docs: DataFrame, join: ChosenPath) -> DataFrame:
     """Compare the probes of each bundle with all its members. Returns enough links to connect all that are linked."""
-    tiles = store(_tiles(bundles, join.leaf_size))
-    texts = docs.join(broadcast_if_small(tiles.select("doc_id")), "doc_id", "left_semi").distinct()
+    tiles = broadcast_if_small(store(_tiles(bundles, join.leaf_size)))
+    texts = docs.join(tiles, "doc_id", "left_semi").distinct()
     together = texts.join(tiles, "doc_id").repartition("group").sortWithinPartitions("group")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,14 +4,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_BYTES = 32 << 20
 
 
 def bytes_in_memory(rows: DataFrame) -> str:
-    """Aggregate SQL for the bytes that a table of plain columns takes when it is broadcast."""
-    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind in ("string", "binary")]
-    return f"coalesce(sum({' + '.join([str(16 * (len(rows.columns) + 1)), *texts])}), 0)"
+    """Aggregate SQL for an upper bound on the bytes of a table's rows when it is broadcast."""
+    return f"coalesce(sum({_bytes_of(None, rows.schema)}), 0)"
+
+
+def _bytes_of(value: str | None, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        parts = [_bytes_of(f"{value}.{field.name}" if value else field.name, field.dataType) for field in kind]
+    elif isinstance(kind, ArrayType):
+        parts = [f"nvl(aggregate({value}, 0L, (total, item) -> total + {_bytes_of('item', kind.elementType)}), 0)"]
+    elif isinstance(kind, MapType):
+        raise TypeError(f"The size of the map {value} cannot be measured")
+    else:
+        parts = [f"nvl(octet_length({value}), 0)"] if isinstance(kind, StringType | BinaryType) else []
+    return " + ".join(["16L", *parts])
 
 
 def is_small(stored: DataFrame) -> bool:

@@ -6,7 +6,14 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ringlink.operators.joins import drop_listed, flag_listed, keep_listed, skew_join, with_group_size
+from ringlink.operators.joins import (
+    broadcast_if_small,
+    drop_listed,
+    flag_listed,
+    keep_listed,
+    skew_join,
+    with_group_size,
+)
 from ringlink.operators.ranking import latest_rows
 from ringlink.operators.reach import count_reached
 from ringlink.operators.scaling import sample_deviations, scale_min_max
@@ -49,6 +56,15 @@ def test_a_hot_key_is_split_when_the_other_side_comes_from_a_join_on_that_key(sp
     assert "skew=true" in executed_plan(skew_join(skewed, other, "k").groupBy("k").max("load", "v"))
 
 
+@pytest.mark.parametrize(
+    ("value", "is_broadcast"),
+    [("id", True), ("repeat('x', 40000)", False), ("array_repeat(struct(id, array('x') AS texts), 900)", False)],
+)
+def test_only_a_table_that_is_measured_to_be_small_is_broadcast(skewed, spark, value, is_broadcast):
+    other = broadcast_if_small(spark.range(1000).selectExpr("id AS k", f"{value} AS v"))
+    assert ("BroadcastExchange" in executed_plan(skewed.join(other, "k").select("k"))) == is_broadcast
+
+
 def test_latest_rows_keep_ties_once_and_are_cut_before_the_shuffle(spark):
     rows = [(1, "a", 5), (1, "a", 5), (1, None, 5), (1, "b", 4), (1, "a", 1), (2, "c", 1)]
     latest = latest_rows(literal_table(spark, rows, "k int, v string, t int"), "k", "t")

@@ -55,7 +55,10 @@ def whole_passages(docs: DataFrame) -> DataFrame:
 
 
 def anchored_runs(passages: DataFrame, screen: Screen) -> DataFrame:
-    """Per passage, the runs of windows from ``start`` to before ``stop`` that share the ``anchor`` found ``at``."""
+    """Per passage, the runs of windows from ``start`` to before ``stop`` that share an ``anchor``.
+
+    It is first found ``at`` a place, and in periodic text it ``recurs`` within the run.
+    """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, 1 << 17):
@@ -64,7 +67,7 @@ def anchored_runs(passages: DataFrame, screen: Screen) -> DataFrame:
                 rows, columns = _runs_of(units, screen)
                 yield pa.record_batch({**{name: batch[name].take(rows) for name in PASSAGE_KEY}, **columns})
 
-    return passages.mapInArrow(runs, f"{_PASSAGE_COLUMNS}, start int, stop int, at int, anchor bigint")
+    return passages.mapInArrow(runs, f"{_PASSAGE_COLUMNS}, start int, stop int, at int, anchor bigint, recurs boolean")
 
 
 def _runs_of(units: Bytes | Words, screen: Screen) -> tuple[np.ndarray, dict[str, np.ndarray]]:
@@ -78,9 +81,11 @@ def _runs_of(units: Bytes | Words, screen: Screen) -> tuple[np.ndarray, dict[str
     rows, starts, stops = _equal_runs(lowest, units.offsets, screen.window)
     at = (lowest[starts] & _LOW_HALF).view(np.int64)
     anchors = reduce(lambda so_far, part: mix(so_far + part[at]), parts, GOLDEN_RATIO)
-    places = {"start": starts, "stop": stops, "at": at}
+    begins = changes(rows) | changes(anchors)
+    ends, rows = np.roll(begins, -1), rows[begins]
+    places = {"start": starts[begins], "stop": stops[ends], "at": at[begins]}
     relative = {name: (place - units.offsets[rows]).astype(np.int32) for name, place in places.items()}
-    return rows, {**relative, "anchor": anchors.view(np.int64)}
+    return rows, {**relative, "anchor": anchors[begins].view(np.int64), "recurs": ~ends[begins]}
 
 
 def _equal_runs(values: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,10 +100,10 @@ def _equal_runs(values: np.ndarray, offsets: np.ndarray, window: int) -> tuple[n
 
 
 def shared_anchors(runs: DataFrame, screen: Screen, *aggregates: Column) -> DataFrame:
-    """The anchors with several ``copies``, and the power of two of ``salts`` over which each must be dealt."""
-    counted = runs.groupBy("anchor").agg(F.count("*").alias("copies"), *aggregates).where("copies > 1")
+    """The anchors that occur twice, with their runs as ``copies`` and the power of two of ``salts`` that these need."""
+    counted = runs.groupBy("anchor").agg(F.count("*").alias("copies"), F.bool_or("recurs").alias("recurs"), *aggregates)
     doublings = F.greatest(F.ceil(F.log2(F.col("copies") / screen.max_copies)), F.lit(0))
-    return counted.withColumn("salts", F.pow(2, doublings).cast("bigint"))
+    return counted.where("copies > 1 OR recurs").withColumn("salts", F.pow(2, doublings).cast("bigint"))
 
 
 class Runs(NamedTuple):

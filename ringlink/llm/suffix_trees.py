@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringlink.llm.arrays import mix
+from ringlink.llm.arrays import mix, owners
 from ringlink.llm.frames import document_key, let, look_up, store, unused_name
 from ringlink.llm.repeats import (
     Runs,
@@ -39,7 +39,7 @@ from ringlink.operators.joins import broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_BLOCK_BYTES = 2 << 20
+_BLOCK_BYTES = 1 << 20
 
 
 def remove_repeated_passages(
@@ -111,22 +111,34 @@ def _group_by_prefix(suffixes: DataFrame, longest: int, capacity: int) -> DataFr
 
 
 def _repeated_windows(block: pa.RecordBatch, words: Words, screen: Screen) -> np.ndarray:
-    codes, leads = words.codes(), block["lead"].to_numpy()
-    anchors = words.offsets[:-1] + leads
-    roots = pd.factorize(block["group"].to_numpy())[0]
-    subtrees = _grow(roots, codes, anchors, 1, words.offsets[1:] - anchors, screen.window)
-    contexts = _grow(subtrees[screen.anchor], codes, anchors - 1, -1, leads, screen.window - screen.anchor)
-    places = corpus_places(block) + leads
+    codes = words.codes()
+    rows, starts = _anchor_occurrences(codes, words.offsets, block["lead"].to_numpy(), screen.anchor)
+    leads, roots = starts - words.offsets[rows], pd.factorize(block["group"].to_numpy())[0][rows]
+    subtrees = _grow(roots, codes, starts, 1, words.offsets[rows + 1] - starts, screen.window)
+    contexts = _grow(subtrees[screen.anchor], codes, starts - 1, -1, leads, screen.window - screen.anchor)
+    places = corpus_places(block)[rows] + leads
 
     repeated = np.zeros(len(codes), bool)
     for extension, context in enumerate(contexts):
         nodes = subtrees[screen.window - extension]
         leaves = np.flatnonzero((nodes >= 0) & (context >= 0))
-        same_repeat = pd.factorize(nodes[leaves] << 32 | context[leaves])[0]
-        repeated[anchors[leaves] - extension] = is_later(same_repeat, places[leaves])
+        same_repeat = pd.factorize(nodes[leaves].astype(np.int64) << 32 | context[leaves])[0]
+        repeated[starts[leaves] - extension] |= is_later(same_repeat, places[leaves])
     return repeated
 
 
+def _anchor_occurrences(
+    codes: np.ndarray, offsets: np.ndarray, leads: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The passage and the start of each suffix that begins with its passage's anchor."""
+    rows, anchors = owners(offsets), offsets[:-1] + leads
+    starts = np.flatnonzero(codes == codes[anchors][rows])
+    starts = starts[starts + length <= offsets[rows[starts] + 1]]
+    for place in range(1, length):
+        starts = starts[codes[starts + place] == codes[anchors[rows[starts]] + place]]
+    return rows[starts], starts
+
+
 def _grow(
     roots: np.ndarray, codes: np.ndarray, starts: np.ndarray, direction: int, lengths: np.ndarray, depth: int
 ) -> np.ndarray:
@@ -135,12 +147,13 @@ def _grow(
     Row d of the result numbers the internal node at or below depth d on each string's path, and is -1 once the string
     has ended or has a leaf to itself.
     """
-    nodes = np.full((depth + 1, len(roots)), -1)
+    nodes = np.full((depth + 1, len(roots)), -1, np.int32)
     nodes[0] = roots
     active = np.flatnonzero(roots >= 0)
     for level in range(depth):
         active = active[lengths[active] > level]
-        children = pd.factorize(nodes[level, active] << 32 | codes[starts[active] + direction * level])[0]
+        edges = nodes[level, active].astype(np.int64) << 32 | codes[starts[active] + direction * level]
+        children = pd.factorize(edges)[0]
         is_internal = np.bincount(children)[children] > 1
         active = active[is_internal]
         nodes[level + 1, active] = children[is_internal]

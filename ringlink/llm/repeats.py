@@ -9,9 +9,10 @@ An anchor with many copies is dealt over several groups. What repeats within a g
 another round, in which the whole window is the anchor, so that each further round leaves one window per group.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -54,23 +55,25 @@ def whole_passages(docs: DataFrame) -> DataFrame:
     return docs.select(*keys, F.lit(0).alias("offset"), F.col("text").cast("binary").alias("text"))
 
 
-def anchored_runs(passages: DataFrame, screen: Screen) -> DataFrame:
+def anchored_runs(passages: DataFrame, screen: Screen, prefixes: Sequence[int] = ()) -> DataFrame:
     """Per passage, the runs of windows from ``start`` to before ``stop`` that share an ``anchor``.
 
-    It is first found ``at`` a place, and in periodic text it ``recurs`` within the run.
+    It is first found ``at`` a place, and in periodic text it ``recurs`` within the run. For each n of ``prefixes``,
+    ``prefix_n`` is a hash of its first n words.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, 1 << 17):
             units = screen.units(batch["text"])
             if units.offsets[-1] >= screen.window:
-                rows, columns = _runs_of(units, screen)
+                rows, columns = _runs_of(units, screen, prefixes)
                 yield pa.record_batch({**{name: batch[name].take(rows) for name in PASSAGE_KEY}, **columns})
 
-    return passages.mapInArrow(runs, f"{_PASSAGE_COLUMNS}, start int, stop int, at int, anchor bigint, recurs boolean")
+    schema = [_PASSAGE_COLUMNS, "start int, stop int, at int, anchor bigint, recurs boolean"]
+    return passages.mapInArrow(runs, ", ".join(schema + [f"prefix_{length} int" for length in prefixes]))
 
 
-def _runs_of(units: Bytes | Words, screen: Screen) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+def _runs_of(units: Bytes | Words, screen: Screen, prefixes: Sequence[int]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     parts = units.gram_parts(screen.anchor)
     lowest = (parts[0] * GOLDEN_RATIO + parts[-1]) * GOLDEN_RATIO & ~_LOW_HALF
     lowest |= np.arange(len(lowest), dtype=np.uint64)
@@ -80,12 +83,16 @@ def _runs_of(units: Bytes | Words, screen: Screen) -> tuple[np.ndarray, dict[str
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
     rows, starts, stops = _equal_runs(lowest, units.offsets, screen.window)
     at = (lowest[starts] & _LOW_HALF).view(np.int64)
-    anchors = reduce(lambda so_far, part: mix(so_far + part[at]), parts, GOLDEN_RATIO)
-    begins = changes(rows) | changes(anchors)
+    hashes = list(accumulate(parts, lambda head, part: mix(head + part[at]), initial=GOLDEN_RATIO))
+    begins = changes(rows) | changes(hashes[-1])
     ends, rows = np.roll(begins, -1), rows[begins]
     places = {"start": starts[begins], "stop": stops[ends], "at": at[begins]}
-    relative = {name: (place - units.offsets[rows]).astype(np.int32) for name, place in places.items()}
-    return rows, {**relative, "anchor": anchors[begins].view(np.int64), "recurs": ~ends[begins]}
+    return rows, {
+        **{name: (place - units.offsets[rows]).astype(np.int32) for name, place in places.items()},
+        "anchor": hashes[-1][begins].view(np.int64),
+        "recurs": ~ends[begins],
+        **{f"prefix_{length}": hashes[length][begins].astype(np.int32) for length in prefixes},
+    }
 
 
 def _equal_runs(values: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -9,7 +9,6 @@ left as far as they agree, it is maximal, and it counts if it is then a window l
 """
 
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringlink.llm.arrays import mix, owners
+from ringlink.llm.arrays import owners
 from ringlink.llm.frames import document_key, let, look_up, store, unused_name
 from ringlink.llm.repeats import (
     Runs,
@@ -74,40 +73,30 @@ def remove_repeated_passages(
 
 
 def _search(passages: DataFrame, screen: Screen, capacity: int) -> DataFrame:
-    runs = anchored_runs(passages, screen)
-    routes = shared_anchors(runs, screen).withColumn("group", F.lit(0))
-    cut = partial(_cut_suffixes, screen=screen)
-    suffixes = store(candidates(passages, runs, routes, cut, "lead int", "prefixes array<int>"))
-    grouped = _group_by_prefix(suffixes, screen.anchor, capacity)
-    return judge(grouped, screen, partial(_repeated_windows, screen=screen), _BLOCK_BYTES)
-
-
-def _cut_suffixes(batch: pa.RecordBatch, runs: Runs, screen: Screen) -> pa.RecordBatch:
-    """One passage per run, with the ``lead`` of words before its anchor and hashes of the anchor's ``prefixes``."""
-    words = Words(batch["text"])
-    hashes, anchors = words.hashes(), words.offsets[runs.rows] + runs.at
-    first_words = (hashes[anchors + n] for n in range(screen.anchor))
-    by_length = list(accumulate(first_words, lambda head, word: mix(head) + word))
-    prefixes = np.stack([by_length[length - 1] for length in _prefix_lengths(screen.anchor)], axis=1).astype(np.int32)
-    listed = pa.ListArray.from_arrays(np.arange(0, prefixes.size + 1, prefixes.shape[1]), prefixes.ravel())
-    return pa.record_batch({**runs.cut(batch, words, screen.window), "lead": runs.at - runs.starts, "prefixes": listed})
-
-
-def _prefix_lengths(longest: int) -> list[int]:
-    return [min(1 << doublings, longest) for doublings in range((longest - 1).bit_length() + 1)]
-
-
-def _group_by_prefix(suffixes: DataFrame, longest: int, capacity: int) -> DataFrame:
-    """Divide each ``group`` by prefixes of 1, 2, 4 ... ``longest`` words, until a part has ``capacity`` suffixes."""
-    levels = len(_prefix_lengths(longest))
-    salted = [f"xxhash64(group, prefixes[{level}])" for level in range(levels)]
-    counted = suffixes.selectExpr(f"explode(slice(array({', '.join(salted)}), 1, {levels - 1})) AS crowded")
-    crowded = broadcast_if_small(store(counted.groupBy("crowded").count().where(f"count > {capacity}").drop("count")))
-    grouped = suffixes.withColumn("prefix", F.expr(salted[0]))
-    for longer in salted[1:]:
-        grouped = grouped.join(crowded, F.expr("prefix = crowded"), "left")
-        grouped = grouped.withColumn("prefix", F.expr(f"nvl2(crowded, {longer}, prefix)")).drop("crowded")
-    return grouped.drop("group", "prefixes").withColumnRenamed("prefix", "group")
+    lengths = [1 << doublings for doublings in range((screen.anchor - 1).bit_length())]
+    prefixes = [f"prefix_{length}" for length in lengths]
+    runs = anchored_runs(passages, screen, lengths)
+    anchors = store(shared_anchors(runs, screen, *(F.min(prefix).alias(prefix) for prefix in prefixes)))
+    routes = _group_by_prefix(anchors, [*prefixes, "anchor"], capacity)
+    suffixes = store(candidates(passages, runs, routes, partial(_cut_suffixes, window=screen.window), "lead int"))
+    return judge(suffixes, screen, partial(_repeated_windows, screen=screen), _BLOCK_BYTES)
+
+
+def _group_by_prefix(anchors: DataFrame, prefixes: list[str], capacity: int) -> DataFrame:
+    """Give each anchor a ``group``: the first of its ever longer ``prefixes`` to begin at most ``capacity`` runs."""
+    keys = [F.xxhash64(*prefixes[: level + 1]) for level in range(len(prefixes))]
+    loads = anchors.select(F.explode(F.array(*keys)).alias("crowded"), "copies").groupBy("crowded").sum("copies")
+    crowded = broadcast_if_small(store(loads.where(F.col("sum(copies)") > capacity).select("crowded")))
+    grouped = anchors.withColumn("group", keys[0])
+    for longer in keys[1:]:
+        grouped = grouped.join(crowded, F.col("group") == F.col("crowded"), "left")
+        grouped = grouped.withColumn("group", F.nvl2("crowded", longer, "group")).drop("crowded")
+    return grouped
+
+
+def _cut_suffixes(batch: pa.RecordBatch, runs: Runs, window: int) -> pa.RecordBatch:
+    """One passage per run, with the ``lead`` of words before its anchor."""
+    return pa.record_batch({**runs.cut(batch, Words(batch["text"]), window), "lead": runs.at - runs.starts})
 
 
 def _repeated_windows(block: pa.RecordBatch, words: Words, screen: Screen) -> np.ndarray:

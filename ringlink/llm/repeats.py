@@ -52,7 +52,9 @@ class Screen:
 def whole_passages(docs: DataFrame) -> DataFrame:
     """Each document as one passage."""
     keys = [key.alias(name) for name, key in document_key().items()]
-    return docs.select(*keys, F.lit(0).alias("offset"), F.col("text").cast("binary").alias("text"))
+    # Spark would drop a constant from the keys of a join but not of a grouping, and shuffle the texts once for each.
+    offset = F.when(F.col("text").isNotNull(), 0)
+    return docs.select(*keys, offset.alias("offset"), F.col("text").cast("binary").alias("text"))
 
 
 def anchored_runs(passages: DataFrame, screen: Screen, prefixes: Sequence[int] = ()) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ringlink.llm.arrays import GOLDEN_RATIO, changes, mix
 from ringlink.llm.frames import document_key, store, store_result
 from ringlink.llm.texts import Bytes, Words, sliced, whole_groups
+from ringlink.operators.joins import broadcast_if_small
 
 # A passage is a stretch of one document, in a binary ``text`` that begins ``offset`` units into it.
 PASSAGE_KEY = ("doc", "version", "offset")
@@ -215,7 +216,7 @@ def removed_spans(passages: DataFrame, screen: Screen, search: Callable[[DataFra
         settled.append(verdicts.where("text IS NULL"))
         undecided = verdicts.where("text IS NOT NULL").select(*PASSAGE_KEY, "text")
         if undecided.isEmpty():
-            return store(_maximal_spans(reduce(DataFrame.union, settled)))
+            return broadcast_if_small(store(_maximal_spans(reduce(DataFrame.union, settled))))
         passages, screen = undecided.distinct(), replace(screen, anchor=screen.window)
 
 

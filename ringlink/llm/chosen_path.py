@@ -136,7 +136,7 @@ def _links(docs: DataFrame, sets: DataFrame, join: ChosenPath) -> list[DataFrame
 def _grow_trees(sets: DataFrame, join: ChosenPath) -> tuple[DataFrame, DataFrame]:
     """The members of the nodes at which branching ends: of small ones, and of crowds around their ``pivot``."""
     roots = [F.xxhash64(F.lit(join.seed), F.lit(tree)) for tree in range(join.trees)]
-    frontier, sketches = sets.withColumn("nodes", F.array(*roots)), broadcast_if_small(sets.drop("digest", "tokens"))
+    frontier, sketches = sets.withColumn("nodes", F.array(*roots)), sets.drop("digest", "tokens")
     leaves, crowds = [], []
     for reached, depth in pairwise((0, *_DEPTHS)):
         members = store(_shared_nodes(_descend(frontier, depth - reached, join)).join(sketches, "doc_id"))

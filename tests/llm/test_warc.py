@@ -20,8 +20,8 @@ ENDING = b"0\r\nExpires: never\r\n\r\n"
 
 def record(kind, name, block, **fields):
     header = "".join(f"WARC-{field.replace('_', '-')}: {value}\r\n" for field, value in fields.items())
-    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nwarc-record-id:\r\n <{name}>\r\nContent-Type: application/http\r\n{header}"
-    return f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nwarc-record-id:\r\n <{name}>\r\nContent-Type: application/http\r\n"
+    return f"{head}{header}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
 def segments(name, block, total=None):

@@ -186,7 +186,7 @@ def _unsettled(crowds: DataFrame, components: DataFrame) -> DataFrame:
 def _links_in(bundles: DataFrame, docs: DataFrame, join: ChosenPath) -> DataFrame:
     """Compare the probes of each bundle with all its members. Returns enough links to connect all that are linked."""
     tiles = broadcast_if_small(store(_tiles(bundles, join.leaf_size)))
-    texts = docs.join(tiles, "doc_id", "left_semi").distinct()
+    texts = docs.where("text IS NOT NULL").join(tiles, "doc_id", "left_semi").distinct()
     together = texts.join(tiles, "doc_id").repartition("group").sortWithinPartitions("group")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -47,6 +47,7 @@ def test_groups_equal_those_of_all_pairs(spark, size, leaf_size):
     chance.shuffle(texts)
     rows = [(number - 50, " ".join(words)) for number, words in enumerate(texts)]
     rows += [(800, rows[0][1]), (800, rows[1][1]), (None, rows[2][1]), *ODD_ROWS]
+    rows += [(doc_id, blank) for doc_id, _ in rows[:30] for blank in (None, " ")]
     found = near_duplicate_groups(documents(spark, rows), ChosenPath(size, leaf_size=leaf_size))
     assert_rows(found, brute_force(rows, size))
 

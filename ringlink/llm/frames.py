@@ -11,6 +11,12 @@ from ringlink.sources.scratch import scratch_path, scratch_scope
 
 _LARGEST_ID = 2**63 - 1
 
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # By default Spark leaves a hot key in one task if the join's result is grouped or joined on that key again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def document_key() -> dict[str, Column]:
     """``doc`` and ``version``, which identify and order documents even where ids are null or repeat.
@@ -34,7 +40,7 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and free the shuffle files behind them, which nothing needs any more."""
     spark = rows.sparkSession
     path = path or scratch_path(spark)
-    with scoped_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with scoped_settings(spark, _WHILE_STORING):
         rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 

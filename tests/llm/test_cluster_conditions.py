@@ -1,4 +1,4 @@
-"""What a cluster does to a job: executors lose their outputs, and do not have the package."""
+"""What a cluster does to a job: keys run hot, and executors lose their outputs and do not have the package."""
 
 import random
 import subprocess
@@ -8,13 +8,30 @@ from threading import Event, Thread
 import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from ringlink.llm.chosen_path import near_duplicate_groups
+from ringlink.llm.frames import store
 from ringlink.llm.pieces import PieceModel
 from ringlink.llm.queries import VOCABULARY
 from ringlink.llm.suffix_arrays import remove_repeated_bytes
 from tests.llm.support import documents, prose
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, settings
+
+
+def test_a_hot_join_key_is_split_in_a_session_that_does_not_force_it(spark):
+    untuned_and_small = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, untuned_and_small):
+        rows = spark.range(0, 30_000, numPartitions=6).selectExpr("id", "if(id < 9, id, 0) AS node")
+        joined = rows.join(spark.range(9).toDF("node"), "node").withColumn("task", F.spark_partition_id())
+        nodes = joined.groupBy("node").agg(F.expr("max(task) > min(task) AS is_split"), F.max("id").alias("last"))
+        assert (0, False, 29_999) in rows_of(nodes)
+        assert (0, True, 29_999) in rows_of(store(nodes))
 
 
 @pytest.mark.parametrize("operator", [remove_repeated_bytes, near_duplicate_groups])

@@ -7,7 +7,8 @@ exhaustively, and independent trees raise the recall to the target. Every link i
 
 Many near copies of one text never branch into small nodes. So a large node whose sketches show such a crowd stops.
 Since only components are wanted, its members are first compared with one pivot, and then just those that are still
-outside its largest component are compared with the rest.
+outside its largest component are compared with the rest. If those are many, the crowd is first branched once more, on
+its rarest shingles, which loses no link.
 """
 
 import math
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ringlink.llm.arrays import GOLDEN_RATIO, changes, mix, offsets_of, owners, ranges, reduce_lists
 from ringlink.llm.frames import look_up, store, store_result
+from ringlink.llm.rare_shingles import rare_shingle_nodes
 from ringlink.llm.texts import SLICE_BYTES, Bytes, Words, binary_array, sliced, whole_groups
 from ringlink.operators.components import connected_components
 from ringlink.operators.joins import broadcast_if_small, skew_join
@@ -37,6 +39,8 @@ _SKETCH_MISS = 1e-9
 _SHINGLES_PER_WEIGHT = 2048
 _TILE_SHINGLES = 300_000
 _COLUMNS_AT_ONCE = 4096
+# Branching a crowd on its shingles costs about as much as comparing it with so many leaves.
+_LEAVES_OF_OUTSIDERS = 8
 
 
 @dataclass(frozen=True)
@@ -128,9 +132,17 @@ def _links(docs: DataFrame, sets: DataFrame, join: ChosenPath) -> list[DataFrame
     hopeful = leaves.alias("one").join(leaves.alias("other"), has_partner, "left_semi")
     with_pivots = _bundles(crowds.where("is_near_pivot"), "pivot", "doc_id = pivot")
     links = [compare(_bundles(hopeful, "leaf", "true").union(with_pivots))]
-    if not crowds.isEmpty() and not (unsettled := _unsettled(crowds, _components(links))).isEmpty():
-        links.append(compare(_bundles(unsettled, "outsiders", "component_id <> main_component")))
-    return links
+    if crowds.isEmpty() or (unsettled := _unsettled(crowds, _components(links))).isEmpty():
+        return links
+
+    is_torn = F.col("outsiders") > _LEAVES_OF_OUTSIDERS * join.leaf_size
+    if not (torn := unsettled.where(is_torn)).isEmpty():
+        nodes = store_result(docs.sparkSession, lambda: rare_shingle_nodes(_whole_sets(docs, torn, join), join.percent))
+        few_leaders = f"leaders <= {join.leaf_size}"
+        links.append(compare(_bundles(nodes, "leaders", f"doc_id = pivot OR is_leader AND {few_leaders}")))
+        crowds = unsettled.where(~is_torn).unionByName(nodes.where(f"NOT {few_leaders}"), allowMissingColumns=True)
+        unsettled = _unsettled(crowds, _components(links))
+    return [*links, compare(_bundles(unsettled, "outsiders", "component_id <> main_component"))]
 
 
 def _grow_trees(sets: DataFrame, join: ChosenPath) -> tuple[DataFrame, DataFrame]:
@@ -174,12 +186,13 @@ def _bundles(members: DataFrame, kind: str, is_probe: str) -> DataFrame:
 
 
 def _unsettled(crowds: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of the crowds with several components, with the ``main_component`` and a ``pivot`` from it."""
-    labelled = crowds.drop("pivot").join(broadcast_if_small(components), "doc_id", "left")
+    """Members of divided crowds, with the ``main_component``, a ``pivot`` from it and the number of ``outsiders``."""
+    labelled = crowds.select("node", "doc_id", "n_shingles").join(broadcast_if_small(components), "doc_id", "left")
     labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     parts = labelled.groupBy("node", "component_id").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot"))
-    nodes = parts.groupBy("node").agg(F.expr("max(struct(size, component_id, pivot)) AS main"), F.expr("count(*) AS n"))
-    divided = store(nodes.where("n > 1").selectExpr("node", "main.component_id AS main_component", "main.pivot"))
+    summary = map(F.expr, ("max(struct(size, component_id, pivot)) AS main", "sum(size) - max(size) AS outsiders"))
+    nodes = parts.groupBy("node").agg(*summary).where("outsiders > 0")
+    divided = store(nodes.selectExpr("node", "main.component_id AS main_component", "main.pivot", "outsiders"))
     return labelled.join(broadcast_if_small(divided), "node")
 
 
@@ -256,20 +269,39 @@ def _shingle_codes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return reduce(lambda head, word: pd.factorize(head << 32 | word)[0], columns), offsets
 
 
+def _shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes of each text's shingles, and their offsets."""
+    words = Words(pc.ascii_lower(texts))
+    columns, offsets = _shingle_columns(words, words.hashes(), size)
+    hashes = mix(reduce(lambda head, word: mix(head) + word, columns))
+    for start, stop in pairwise(offsets.tolist()):
+        hashes[start:stop].sort()
+    is_new = changes(hashes) | changes(owners(offsets))
+    return hashes[is_new], offsets_of(is_new)[offsets]
+
+
+def _whole_sets(docs: DataFrame, members: DataFrame, join: ChosenPath) -> DataFrame:
+    """The ``shingles`` of each ``version`` of the texts of ``members``, as a stored table."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            hashes, offsets = _shingle_hashes(batch["text"], join.shingle_words)
+            sized = batch.drop_columns("text").append_column("n_shingles", pa.array(np.diff(offsets)))
+            yield sized.append_column("shingles", pa.ListArray.from_arrays(offsets, hashes.view(np.int64)))
+
+    wanted = broadcast_if_small(store(members.select("doc_id", "component_id").distinct()))
+    texts = docs.join(wanted, "doc_id").distinct().withColumn("version", F.xxhash64("text"))
+    schema = "doc_id bigint, component_id bigint, version bigint, n_shingles bigint, shingles array<bigint>"
+    return store(texts.mapInArrow(listed, schema))
+
+
 def _summaries(docs: DataFrame, join: ChosenPath) -> DataFrame:
     """Of each row's set: its size, a 128-bit digest, its MinHash ``tokens`` and one bit of each as a sketch."""
     multipliers = np.random.default_rng(join.seed).integers(1 << 32, size=TOKENS, dtype=np.uint32) | 1
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            words = Words(pc.ascii_lower(batch["text"]))
-            columns, offsets = _shingle_columns(words, words.hashes(), join.shingle_words)
-            hashes = mix(reduce(lambda head, word: mix(head) + word, columns))
-            for start, stop in pairwise(offsets.tolist()):
-                hashes[start:stop].sort()
-            is_new = changes(hashes) | changes(owners(offsets))
-            hashes, offsets = hashes[is_new], offsets_of(is_new)[offsets]
-
+            hashes, offsets = _shingle_hashes(batch["text"], join.shingle_words)
             short = hashes.astype(np.uint32) | 1
             minima = np.stack([reduce_lists(np.minimum, short * factor, offsets) for factor in multipliers], axis=1)
             tokens = mix(minima.astype(np.uint64)).astype(np.uint16)

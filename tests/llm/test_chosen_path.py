@@ -63,9 +63,15 @@ def test_pairs_exactly_at_the_threshold_are_all_found_and_those_just_below_never
     assert_rows(dropped.select("doc_id", "component_id"), [(first + 1, first) for first in range(0, 4000, 4)])
 
 
-def test_a_crowd_of_near_copies_is_joined_with_work_in_proportion_to_its_size(spark, monkeypatch):
-    shipped, tiles = [], chosen_path._tiles
-    monkeypatch.setattr(chosen_path, "_tiles", lambda *given: shipped.append(tiles(*given).count()) or tiles(*given))
+@pytest.fixture
+def shipped(monkeypatch):
+    """The number of texts that each pass of comparisons sends to its tiles."""
+    counts, tiles = [], chosen_path._tiles
+    monkeypatch.setattr(chosen_path, "_tiles", lambda *given: counts.append(tiles(*given).count()) or tiles(*given))
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_joined_with_work_in_proportion_to_its_size(spark, shipped):
     chance = random.Random(3)
     original = prose(chance, 300)
     rows = [(number, " ".join(edited(chance, original, 1))) for number in range(3000)]
@@ -74,6 +80,27 @@ def test_a_crowd_of_near_copies_is_joined_with_work_in_proportion_to_its_size(sp
     assert sum(shipped) < 10 * len(rows)
 
 
+def test_crowds_and_filled_in_templates_just_below_the_threshold_are_parted_without_comparing_them(spark, shipped):
+    chance = random.Random(4)
+    template = prose(chance, 255)
+    originals = [template + prose(chance, 45) for _ in range(1002)]
+    texts = [edited(chance, original, 1) for original in originals[:2] for _ in range(1000)] + originals[2:]
+    found = near_duplicate_groups(documents(spark, list(enumerate(map(" ".join, texts)))), ChosenPath(leaf_size=32))
+    assert_rows(found.groupBy("component_id").count(), [(0, 1000), (1000, 1000), *((n, 1) for n in range(2000, 3000))])
+    assert sum(shipped) < 20 * len(texts)
+
+
+def test_parting_a_crowd_loses_no_link(spark, shipped):
+    chance = random.Random(5)
+    template = prose(chance, 100)
+    fillings = [prose(chance, chance.randrange(8, 30), vocabulary=12) for _ in range(150)]
+    texts = [template + edited(chance, filling, chance.randrange(8)) for filling in fillings for _ in range(3)]
+    rows = [*enumerate(map(" ".join, texts)), (7, " ".join(texts[99][1:])), (8, None), (9, " ".join(texts[9]))]
+    assert_rows(near_duplicate_groups(documents(spark, rows), ChosenPath(2, leaf_size=4)), brute_force(rows, 2))
+    _, with_leaders, _ = shipped
+    assert with_leaders > 0
+
+
 def test_dropping_keeps_one_row_per_group_with_its_columns(spark):
     kept = drop_near_duplicates(documents(spark, [(2, "same text"), (1, "SAME  text"), *ODD_ROWS])).collect()
     assert sorted(map(repr, (row[:2] for row in kept))) == sorted(map(repr, {(1, "SAME  text"), *ODD_ROWS}))

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import batched, takewhile
 from urllib.parse import quote
-from uuid import NAMESPACE_URL, uuid3
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,7 +62,8 @@ def write_archives(
     holds at most ``archive_bytes`` of blocks.
 
     A null html is empty and a null url is left out; urls are percent-encoded. A page without an id is always a response
-    that nothing refers to. Rows with the same id and payload get the same record id.
+    that nothing refers to. Every row, repeated or not, gets a record with an id of its own. Rows that tie for the
+    smallest id are all responses, and the revisits refer to one with the least url.
     """
     if not 0 < segment_bytes <= archive_bytes or chunk_bytes < 1:
         raise ValueError("A chunk and a segment need at least one byte, and a segment must fit into an archive")
@@ -75,7 +76,7 @@ def write_archives(
                 records = (record for page in rows for record in _records(page, date, segment_bytes, chunk_bytes))
                 yield pa.record_batch({"member": pa.array(map(_gzip_but_last_byte, records), pa.binary())})
 
-    written = _with_record_ids(pages, min_revisit_bytes).mapInArrow(members, "member binary")
+    written = _with_references(pages, min_revisit_bytes).mapInArrow(members, "member binary")
     writer = written.selectExpr("cast(member AS string)").write
     writer.option("maxRecordsPerFile", archive_bytes // segment_bytes).text(folder, lineSep="\0")
 
@@ -86,20 +87,45 @@ def _gzip_but_last_byte(record: bytes) -> bytes:
     return (member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0))[:-1]
 
 
-def _with_record_ids(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    def record_id(page_id: Column) -> Column:
-        name = F.md5(F.concat_ws("/", page_id.cast("string"), "digest"))
-        return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
-
-    def ids(first: Column) -> dict[str, Column]:
-        refers_to = F.when(F.col("page_id") > first["page_id"], record_id(first["page_id"]))
-        return {"record_id": record_id(F.col("page_id")), "refers_to": refers_to}
-
+def _with_references(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Give one response per revisited payload a ``record_id``, and its revisits that id as ``refers_to``."""
     payloads = pages.selectExpr("page_id", "url", "cast(nvl(html, '') AS binary) AS payload")
     payloads = payloads.withColumn("digest", F.sha2("payload", 256))
-    copies = payloads.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
-    firsts = copies.agg(F.min("page_id").alias("page_id"), F.max("page_id").alias("last")).where("page_id < last")
-    return look_up(payloads, {"digest": F.col("digest")}, broadcast_if_small(store(firsts.drop("last"))), ids)
+    firsts = store(_revisited(payloads.where(F.length("payload") >= min_revisit_bytes)))
+
+    def references(first: Column) -> dict[str, Column]:
+        is_first = F.nvl(F.col("page_id") == first["page_id"], F.lit(False))
+        return {
+            "record_id": F.when(is_first, first["record_id"]),
+            "refers_to": F.when(F.col("page_id") > first["page_id"], first["record_id"]),
+            "is_tied": is_first & first["is_tied"],
+        }
+
+    marked = look_up(payloads, {"digest": F.col("digest")}, broadcast_if_small(firsts), references)
+    if firsts.where("is_tied").isEmpty():
+        return marked
+    return marked.where("NOT is_tied").unionByName(_break_ties(marked.where("is_tied")))
+
+
+def _revisited(payloads: DataFrame) -> DataFrame:
+    """Per ``digest`` of several pages: the first ``page_id``, a ``record_id``, and whether rows tie for it."""
+    pages = payloads.where("page_id IS NOT NULL").groupBy("digest", "page_id").count()
+    summary = map(F.expr, ("min(page_id) AS page_id", "min_by(count, page_id) > 1 AS is_tied", "count(*) AS pages"))
+    name = F.md5(F.concat_ws("/", F.col("page_id").cast("string"), "digest"))
+    record_id = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return pages.groupBy("digest").agg(*summary).where("pages > 1").drop("pages").withColumn("record_id", record_id)
+
+
+def _break_ties(tied: DataFrame) -> DataFrame:
+    """Leave each ``record_id`` to one row. The rows are numbered as they are stored, so retries choose alike."""
+    numbered = store(tied.withColumn("number", F.monotonically_increasing_id()))
+    chosen = numbered.groupBy("record_id").agg(F.min(F.struct("url", "number"))["number"].alias("number"))
+    keys = {"number": F.col("number")}
+    return look_up(numbered, keys, chosen, lambda found: {"record_id": found["record_id"]}).drop("number")
+
+
+def _new_record_id() -> str:
+    return f"<{uuid4().urn}>"
 
 
 def _records(page: dict, date: str, segment_bytes: int, chunk_bytes: int) -> Iterator[bytes]:
@@ -112,9 +138,10 @@ def _records(page: dict, date: str, segment_bytes: int, chunk_bytes: int) -> Ite
         framing, body = b"Content-Length: %d" % len(payload), payload
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n" + framing + _BLANK_LINE
 
+    record_id = page["record_id"] or _new_record_id()
     common = {"WARC-Date": date, "WARC-Target-URI": page["url"] and quote(page["url"], _URL_MARKS)}
     first = {
-        "WARC-Record-ID": page["record_id"],
+        "WARC-Record-ID": record_id,
         **common,
         "WARC-Payload-Digest": f"sha256:{page['digest']}",
         "Page-ID": page["page_id"],
@@ -129,9 +156,9 @@ def _records(page: dict, date: str, segment_bytes: int, chunk_bytes: int) -> Ite
         yield _record("response", first | {"WARC-Segment-Number": 1}, block[:segment_bytes])
         for number, start in enumerate(range(segment_bytes, len(block), segment_bytes), 2):
             fields = {
-                "WARC-Record-ID": f"<{uuid3(NAMESPACE_URL, f'{page['record_id']}/{number}').urn}>",
+                "WARC-Record-ID": _new_record_id(),
                 **common,
-                "WARC-Segment-Origin-ID": page["record_id"],
+                "WARC-Segment-Origin-ID": record_id,
                 "WARC-Segment-Number": number,
                 "WARC-Segment-Total-Length": len(block) if start + segment_bytes >= len(block) else None,
             }

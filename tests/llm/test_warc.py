@@ -48,7 +48,7 @@ def test_pages_come_back_whole_and_copies_revisit_the_first(spark, tmp_path, siz
     records = with_originals(materialise(read_archives(spark, folder)), "page_id", "payload")
     resolved = records.selectExpr("page_id", "string(nvl(payload, original.payload))", "original.page_id", "problem")
     revisits = {3: -3, 4: -2, 6: 0}
-    assert_rows(resolved.distinct(), {(page, html or "", revisits.get(page), None) for page, _, html in pages})
+    assert_rows(resolved, [(page, html or "", revisits.get(page), None) for page, _, html in pages])
     rows = {row.page_id: row for row in records.collect()}
     assert {page for page, row in rows.items() if row.record_type == "revisit"} == set(revisits)
     assert (rows[20].url, rows[21].url) == (None, "http://%C3%A9/a%20b%0D%0AWARC-Type:%20x")
@@ -57,6 +57,19 @@ def test_pages_come_back_whole_and_copies_revisit_the_first(spark, tmp_path, siz
         assert gzip.decompress(archive.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: ")
 
 
+def test_rows_that_share_an_id_or_have_none_each_get_a_whole_record_of_their_own(spark, tmp_path):
+    html, folder = "x" * 1000, str(tmp_path / "archives")
+    pages = [(page_id, url, html) for page_id, url in zip([1, 1, 1, 2, 2, None, None], "baaccde")]
+    write_archives(literal_table(spark, pages, PAGE).repartition(3), folder, segment_bytes=300)
+
+    records = with_originals(materialise(read_archives(spark, folder)), "url", "payload")
+    assert_rows(
+        records.selectExpr("page_id", "url", "string(nvl(payload, original.payload))", "original.url", "problem"),
+        [(*page, "a" if page[0] == 2 else None, None) for page in pages],
+    )
+    assert records.select("record_id").distinct().count() == len(pages)
+
+
 def test_scattered_segments_are_joined_and_every_kind_of_damage_is_named(spark, tmp_path):
     block = CHUNKED + ENDING
     scattered = [

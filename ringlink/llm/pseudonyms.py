@@ -7,7 +7,7 @@ however they are spaced or punctuated; different values never do; and whoever ha
 """
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,12 +18,51 @@ from ringlink.llm.frames import let, unused_name
 
 _ROUNDS = 10
 _ALPHANUMERIC = "[0-9A-Za-z]"
-_OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+
+# The first and last code point of each range within which a character is permuted: ASCII, Latin, Greek and Cyrillic.
+_ALPHABETS = ("09", "AZ", "az", "ÀÖ", "ØÞ", "ßö", "øÿ", "Āɏ", "ΑΡ", "ΣΩ", "άώ", "ЀЯ", "аџ")
+_PERMUTED = f"[{''.join(f'{first}-{last}' for first, last in _ALPHABETS)}]"
+
+# The countries of the IBAN registry, by the length of their numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+_YEAR = r"(?:19|20)\d\d"
+_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_DATE_LAYOUTS = {
+    "yyyy-MM-dd": rf"{_YEAR}-\d\d-\d\d",
+    "yyyy/MM/dd": rf"{_YEAR}/\d\d/\d\d",
+    "dd.MM.yyyy": rf"\d\d\.\d\d\.{_YEAR}",
+    "MM/dd/yyyy": rf"\d\d/\d\d/{_YEAR}",
+    "d MMMM yyyy": rf"[1-9]\d? {_MONTH} {_YEAR}",
+    "MMMM d, yyyy": rf"(?=[A-Z]){_MONTH} [1-9]\d?, {_YEAR}",
+}
 
 # Dates are permuted among the 17 x 4297 days of the years 1900 to 2099.
 _FIRST_DAY = "1900-01-01"
 _DAY_RADICES = (17, 4297)
 
+_INDUSTRY = "[2-6]"
+_LONGEST_CARD = 19
+
 # From digits and their radices to permuted digits.
 _Permutation = Callable[[Column, Column], Column]
 
@@ -57,23 +96,34 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def _first_of(cases: Iterator[tuple[Column, Column]]) -> Column:
+    """The value of the first case whose condition holds, or else null."""
+    return reduce(lambda so_far, case: so_far.when(*case), cases, F.when(*next(cases)))
+
+
 def _substitute(text: Column, pattern: str, replacements: Column) -> Column:
     """``text`` with the n-th match of ``pattern`` replaced by the n-th of ``replacements``."""
     return F.array_join(F.zip_with(F.split(text, pattern), replacements, lambda a, b: F.concat_ws("", a, b)), "")
 
 
 def _scramble(text: Column, permute: _Permutation) -> Column:
-    """Permute the ASCII digits and letters of ``text``. Each keeps its kind and case, and all else stays."""
+    """Permute the digits and letters of ``text``. Each stays within its alphabet, and all else is kept."""
 
-    def scrambled(characters: Column) -> Column:
-        def zero(character: Column) -> Column:
-            return F.when(character <= "9", ord("0")).when(character <= "Z", ord("A")).otherwise(ord("a"))
+    def by_alphabet(character: Column, values: list[int]) -> Column:
+        return _first_of((character <= last, F.lit(value)) for (_, last), value in zip(_ALPHABETS, values))
+
+    def zero(character: Column) -> Column:
+        return by_alphabet(character, [ord(first) for first, _ in _ALPHABETS])
+
+    def radix(character: Column) -> Column:
+        return by_alphabet(character, [ord(last) - ord(first) + 1 for first, last in _ALPHABETS])
 
+    def scrambled(characters: Column) -> Column:
         digits = F.transform(characters, lambda character: F.ascii(character) - zero(character))
-        radices = F.transform(characters, lambda character: F.when(character <= "9", 10).otherwise(26))
-        return F.zip_with(characters, permute(digits, radices), lambda old, digit: F.char(zero(old) + digit))
+        moved = permute(digits, F.transform(characters, radix))
+        return F.zip_with(characters, moved, lambda old, digit: F.format_string("%c", zero(old) + digit))
 
-    return _substitute(text, _ALPHANUMERIC, let(_matches(text, _ALPHANUMERIC), scrambled))
+    return _substitute(text, _PERMUTED, let(_matches(text, _PERMUTED), scrambled))
 
 
 def _email(value: Column, permute: _Permutation) -> Column:
@@ -109,10 +159,18 @@ def _with_luhn_digit(head: Column) -> Column:
 
 
 def _card(value: Column, permute: _Permutation) -> Column:
-    """The first digit, which tells the industry, is kept."""
-    first, middle = value.substr(1, 1), F.substr(value, F.lit(2), F.length(value) - 2)
-    pseudonym = let(F.concat(first, _scramble(middle, permute)), _with_luhn_digit)
-    return F.when(_with_luhn_digit(F.concat(first, middle)) == value, pseudonym)
+    """The first digit, which tells the industry, is kept. Of five groups, the first four are tried, then the last."""
+
+    def is_valid(number: Column) -> Column:
+        return number.rlike(f"^{_INDUSTRY}") & (_with_luhn_digit(F.left(number, F.length(number) - 1)) == number)
+
+    def replaced(number: Column) -> Column:
+        middle = _scramble(F.substr(number, F.lit(2), F.length(number) - 2), permute)
+        pseudonym = let(F.concat(number.substr(1, 1), middle), _with_luhn_digit)
+        return F.when(number.isNotNull(), F.overlay(value, pseudonym, F.position(number, value)))
+
+    readings = F.array(*(end(value, F.lit(_LONGEST_CARD)) for end in (F.left, F.right)))
+    return let(F.get(F.filter(F.array_distinct(readings), is_valid), 0), replaced)
 
 
 def _phone(value: Column, permute: _Permutation) -> Column:
@@ -138,11 +196,10 @@ def _ipv4(value: Column, permute: _Permutation) -> Column:
 
 
 def _date(value: Column, permute: _Permutation) -> Column:
-    """One day gets one pseudonym in all three layouts."""
+    """One day gets one pseudonym in all layouts."""
 
     def by_layout(use: Callable[[str], Column]) -> Column:
-        iso, dotted, slashed = use("yyyy-MM-dd"), use("dd.MM.yyyy"), use("MM/dd/yyyy")
-        return F.when(value.contains("-"), iso).when(value.contains("."), dotted).otherwise(slashed)
+        return _first_of((value.rlike(pattern), use(layout)) for layout, pattern in _DATE_LAYOUTS.items())
 
     def moved(day: Column) -> Column:
         digits = permute(F.array(F.floor(day / _DAY_RADICES[1]), day % _DAY_RADICES[1]), F.lit(list(_DAY_RADICES)))
@@ -150,8 +207,7 @@ def _date(value: Column, permute: _Permutation) -> Column:
         return F.when(day.isNotNull(), let(date, lambda date: by_layout(lambda layout: F.date_format(date, layout))))
 
     first_day = F.lit(_FIRST_DAY).cast("date")
-    in_iso = F.regexp_replace(F.regexp_replace(value, r"(..)\.(..)\.(.+)", "$3-$2-$1"), "(..)/(..)/(.+)", "$3-$1-$2")
-    return let(F.date_diff(in_iso.try_cast("date"), first_day), moved)
+    return let(F.date_diff(by_layout(lambda layout: F.try_to_date(value, layout)), first_day), moved)
 
 
 @dataclass(frozen=True)
@@ -163,32 +219,56 @@ class _Format:
     rewrite: Callable[[Column, _Permutation], Column]
 
 
+_OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_IPV4 = rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"
+_DATE = "|".join(_DATE_LAYOUTS.values())
+_SSN = r"\d{3}-\d\d-\d{4}"
+_GROUP = r"(?:[ -]\d{4})"
+_REGISTERED_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+_OTHER_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"
+
+# A value of no fixed length ends before the next one.
+_GOES_ON = rf"(?! (?:{_IPV4}|{_DATE}|{_SSN}|\d{{3}}-\d{{3}}-\d{{4}}|\d{{4}}{_GROUP}{{3}}(?!{_GROUP})))"
+
 # Where several formats match at one place, the first wins.
 _FORMATS = (
-    _Format("email", r"[\p{L}\w][\p{L}\w.%+-]{0,63}@(?:[\p{L}\d-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    _Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
-    _Format("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ipv4),
-    _Format("date", r"(?:19|20)\d\d-\d\d-\d\d|\d\d(?:\.\d\d\.|/\d\d/)(?:19|20)\d\d", _date),
-    _Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
-    _Format("card", r"(?<!\d\.)[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    _Format("email", r"[\p{LC}\w][\p{LC}\w.%+-]{0,63}@(?:[\p{LC}\d-]{1,63}\.){1,8}\p{LC}{2,24}", _email),
+    _Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{_REGISTERED_IBAN}|{_OTHER_IBAN})", _iban),
+    _Format("ipv4", _IPV4, _ipv4),
+    _Format("date", _DATE, _date),
+    _Format("ssn", _SSN, _social_security_number),
+    _Format(
+        "card",
+        rf"(?<!\d\.){_INDUSTRY}\d{{3}}(?:\d{{9,15}}|[ -]\d{{6}}[ -]\d{{4,5}}"
+        rf"|{_GROUP}{{3}}(?:{_GROUP}(?![-./@]\w| \d{{4}}))?)",
+        _card,
+    ),
     _Format(
         "phone",
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+1(?:[ .-]?\d){10}"
-        r"|\+[2-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){5,12}",
+        rf"|\+[2-9]\d{{0,2}}(?: ?\(\d{{1,4}}\))?(?:[ .-]?\d){{5}}(?:{_GOES_ON}[ .-]?\d){{0,7}}",
         _phone,
     ),
 )
 
-# A value stands alone: no letter or digit touches it, but for the T that joins a date to its time.
-_CANDIDATE = rf"(?<![\p{{L}}\d])(?:{'|'.join(kind.pattern for kind in _FORMATS)})(?:(?![\p{{L}}\d])|(?=T\d\d:))"
+# A value stands alone: no digit or cased letter touches it, but for the T that joins a date to its time. Scripts
+# without case, such as Chinese, often put no space around it.
+_CANDIDATE = rf"(?<![\p{{LC}}\d])(?:{'|'.join(kind.pattern for kind in _FORMATS)})(?:(?![\p{{LC}}\d])|(?=T\d\d:))"
 
 
 def pseudonymised(text: Column, key: str, *, restore: bool = False) -> Column:
     """A struct of the ``text`` with its personal data rewritten, and the ``count`` of values rewritten.
 
-    Covered are e-mail and IPv4 addresses, IBANs (modulo 97), payment cards (Luhn), North American and international
-    phone numbers, US social security numbers, and real dates from 1900 to 2099 as 2020-12-31, 31.12.2020 or
-    12/31/2020. What fails validation is left as it is, like all other text. ``restore`` undoes a run with the same key.
+    Covered are e-mail addresses in Latin, Greek or Cyrillic letters, IPv4 addresses, IBANs (modulo 97), payment cards
+    (Luhn), North American and international phone numbers, US social security numbers, and real dates from 1900 to 2099
+    as 2020-12-31, 2020/12/31, 31.12.2020, 12/31/2020, 31 December 2020 or December 31, 2020. What fails validation is
+    left as it is, like all other text.
+
+    ``restore`` undoes a run with the same key, with one exception: where four other digits stand right before a card
+    in groups of four, they pass for its start one time in ten.
 
     A null text stays null, with a count of 0. The query plan holds keys derived from ``key``, so guard event logs as
     you guard the key.
@@ -197,12 +277,12 @@ def pseudonymised(text: Column, key: str, *, restore: bool = False) -> Column:
         raise ValueError("A pseudonym key must not be empty")
 
     def pseudonym(value: Column) -> Column:
-        def otherwise_as(so_far: Column, kind: _Format) -> Column:
+        def case(kind: _Format) -> tuple[Column, Column]:
             own_key = F.lit(hashlib.sha256(f"{kind.name}/{key}".encode()).hexdigest())
             rewritten = kind.rewrite(value, lambda digits, radices: feistel(digits, radices, own_key, inverse=restore))
-            return so_far.when(value.rlike(f"^(?:{kind.pattern})$"), rewritten)
+            return value.rlike(f"^(?:{kind.pattern})$"), rewritten
 
-        return reduce(otherwise_as, _FORMATS, F.when(value.isNull(), value))
+        return _first_of(map(case, _FORMATS))
 
     def rewritten(values: Column) -> Column:
         def assembled(pseudonyms: Column) -> Column:

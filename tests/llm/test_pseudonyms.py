@@ -14,19 +14,36 @@ from tests.llm.support import ODD_ROWS, assert_other_columns_pass_through, asser
 
 CARDS = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"]
 PHONES = ["+1 (013) 555-0142", "(013) 555-0142", "013-555-0142", "+10135550142"]
-DATES = {"2020-02-29": "%Y-%m-%d", "29.02.2020": "%d.%m.%Y", "02/29/2020": "%m/%d/%Y"}
+DATES = {"2020-02-29": "%Y-%m-%d", "2020/02/29": "%Y/%m/%d", "29.02.2020": "%d.%m.%Y", "02/29/2020": "%m/%d/%Y"}
+SPELT_DATES = {"29 February 2020": "%d %B %Y", "February 29, 2020": "%B %d, %Y"}
 IBANS = ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"]
 EMAILS = ["jo.doe+7@mail.example.com", "Al_9@mail.example.com", "x@mail.example.com"]
 OTHERS = ["192.0.2.1", "123-45-6789", "+49 30 901820", "3782 822463 10005", "1900-01-01", "2099-12-31"]
-VALID = [*CARDS, *PHONES, *DATES, *IBANS, *EMAILS, *OTHERS]
+FOREIGN = ["BE68 5390 0754 7034", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "иван@пример.com", "çéñá@example.com"]
+VALID = [*CARDS, *PHONES, *DATES, *SPELT_DATES, *IBANS, *EMAILS, *OTHERS, *FOREIGN]
 INVALID = [
     *("4111111111111112", "2021-02-29", "2020-13-01", "256.1.1.1", "1.2.3.4.5", "666-12-3456", "123-00-4567"),
     *("GB83WEST12345698765432", "Version 2.0", "0.4111111111111111", "a4111111111111111", "+2 3", "@home", "12345"),
+    *("30 February 2020", "April 31, 2020", "May 2020", "31.04.2020", "2020 4111 1111 1111 1112"),
+]
+
+# Texts in which a value could be read together with its neighbours, and the values in them.
+NEIGHBOURS = [
+    ("in 2020 {}", CARDS[1]),
+    ("{} 2020", CARDS[1]),
+    ("{} {}", CARDS[1], CARDS[1]),
+    ("{} {}", CARDS[1], "2020-02-29"),
+    ("{} BANK", FOREIGN[0]),
+    ("{} 250 EUR", FOREIGN[0]),
+    *(("{} {}", "+49 30 901820", value) for value in (CARDS[1], PHONES[2], "192.0.2.1", "29 February 2020")),
+    ("卡号{}或{}联系", CARDS[0], EMAILS[0]),
 ]
 
 
 def shape(text):
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", text)))
+    for alphabet in ("0-9", "A-Z", "a-z", "ß-ö", "а-џ"):
+        text = re.sub(f"[{alphabet}]", alphabet[0], text)
+    return text
 
 
 def digits(text):
@@ -59,7 +76,7 @@ def test_the_network_permutes_its_whole_domain_and_can_be_undone(spark, radices)
 
 def test_valid_values_change_within_their_layout_and_all_else_stays(rows, pseudonym):
     assert all(pseudonym[value] != value for value in VALID)
-    assert all(shape(pseudonym[value]) == shape(value) for value in VALID if value != "192.0.2.1")
+    assert all(shape(pseudonym[value]) == shape(value) for value in VALID if value not in ("192.0.2.1", *SPELT_DATES))
     assert [pseudonym[value] for value in INVALID] == INVALID
     counts = [1] * len(VALID) + [0] * len(INVALID) + [20 * len(VALID), 4, 0, 1] + [0] * len(ODD_ROWS)
     assert [row.n_pseudonyms for row in rows] == counts
@@ -72,11 +89,18 @@ def test_pseudonyms_are_valid_and_one_value_has_one_in_all_layouts(pseudonym):
     assert sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(card[::-1])) % 10 == 0
     (iban,) = {pseudonym[value].replace(" ", "") for value in IBANS}
     assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
-    (day,) = {datetime.strptime(pseudonym[value], layout) for value, layout in DATES.items()}
+    (day,) = {datetime.strptime(pseudonym[value], layout) for value, layout in (DATES | SPELT_DATES).items()}
     assert 1900 <= day.year <= 2099
     assert len({digits(pseudonym[value])[-10:] for value in PHONES}) == 1
     assert len({pseudonym[value].partition("@")[2] for value in EMAILS}) == 1
     assert ip_address(pseudonym["192.0.2.1"])
+    assert not any(pseudonym[value].startswith(value[:4]) for value in FOREIGN if "@" in value)
+
+
+def test_a_value_gets_its_pseudonym_whatever_stands_next_to_it(spark, pseudonym):
+    texts = [text.format(*values) for text, *values in NEIGHBOURS]
+    found = pseudonymise(documents(spark, list(enumerate(texts))), "key").collect()
+    assert [row.text for row in found] == [text.format(*map(pseudonym.get, values)) for text, *values in NEIGHBOURS]
 
 
 def test_only_the_same_key_restores_the_texts(spark, rows):

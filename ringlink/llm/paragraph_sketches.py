@@ -36,6 +36,10 @@ def _checksum(digest: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(digest), 24)
 
 
+def _entries(digests: Column, count: int) -> Column:
+    return F.transform(digests, lambda digest: _cell(F.lit(count), digest, _checksum(digest)))
+
+
 def _combine(one: Column, other: Column, *, subtract: bool = False) -> Column:
     count = one["count"] - other["count"] if subtract else one["count"] + other["count"]
     return _cell(count, *(one[name].bitwiseXOR(other[name]) for name in ("digests", "checksums")))
@@ -78,7 +82,7 @@ def sketch(digests: Column, cells: Column | int = CELLS) -> Column:
     """The table of distinct ``digests``, as an array of so many cells, a multiple of 3."""
     if isinstance(cells, int) and (cells < _PARTS or cells % _PARTS):
         raise ValueError(f"The number of cells must be a positive multiple of {_PARTS}")
-    return _table(F.transform(digests, lambda digest: _cell(F.lit(1), digest, _checksum(digest))), F.lit(cells))
+    return _table(_entries(digests, 1), F.lit(cells))
 
 
 def to_fingerprint(table: Column) -> Column:
@@ -100,12 +104,14 @@ def from_fingerprint(fingerprint: Column) -> Column:
 def difference(old: Column, new: Column) -> Column:
     """From two tables of one size alone: the sorted digests ``removed`` and ``added``. Null if peeling gets stuck."""
 
-    def is_alone(cell: Column) -> Column:
-        return (F.abs(cell["count"]) == 1) & (_checksum(cell["digests"]) == cell["checksums"])
+    def laid_bare(table: Column, count: int) -> Column:
+        cells = F.filter(table, lambda cell: (cell["count"] == count) & (_checksum(cell.digests) == cell.checksums))
+        # Spark hashes numbers to find the distinct ones, but would compare whole cells pair by pair.
+        return _entries(F.array_distinct(cells["digests"]), count)
 
     def state(table: Column, found: Column) -> Column:
         def with_next(table: Column) -> Column:
-            alone = F.array_distinct(F.filter(table, is_alone))
+            alone = F.concat(laid_bare(table, 1), laid_bare(table, -1))
             return F.struct(table.alias("table"), found.alias("found"), alone.alias("alone"))
 
         return let(table, with_next)

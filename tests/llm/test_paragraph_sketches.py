@@ -38,6 +38,12 @@ def test_exactly_the_differing_paragraphs_are_recovered_however_many_they_are(sp
     assert_other_columns_pass_through(rows)
 
 
+def test_two_very_long_texts_with_nothing_in_common_are_reconciled(spark):
+    versions = literal_table(spark, [(lines(range(40_000)), lines(range(40_000, 90_000)))], "text string, other string")
+    changes = sketches.compare_versions(versions, "other").select("other_changes.*").first()
+    assert (len(changes.removed), len(changes.added), changes.likeness) == (40_000, 50_000, 0)
+
+
 def test_stored_fingerprints_alone_give_a_small_difference_and_admit_a_large_one(spark):
     docs = documents(spark, [(1, lines(range(500))), (2, lines(range(1, 502))), (3, lines(range(300)))])
     stored = [row.fingerprint for row in sketches.fingerprint_documents(docs).collect()]

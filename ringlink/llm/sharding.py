@@ -81,16 +81,25 @@ def _waiting_time(doc_id: Column, name: str, rate: float) -> Column:
     return -F.log(uniform) / rate
 
 
-def assign_shards(docs: DataFrame, tree: Branch, lanes: int = 1024) -> DataFrame:
+def assign_shards(docs: DataFrame, tree: Branch, lanes: int = 1024, lane_copies: int = 100_000) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's number within its shard, gapless from 0 in a fixed pseudo-random order.
 
     Only ``doc_id`` decides the shard, so rows with the same id, or with none, share one; each has its own slot. No task
     numbers a whole shard: a hash of the row cuts it into ``lanes`` parts, which are counted and then numbered apart.
+    A row that repeats more than ``lane_copies`` times is dealt over further lanes of its own.
     """
-    lane, content = unused_name(), unused_name()
+    lane, content, copy = unused_name(), unused_name(), unused_name()
     placed = docs.withColumn(content, F.xxhash64(F.struct("*").cast("string")))
-    placed = store(placed.withColumns({"shard": shard_of(F.col("doc_id"), tree), lane: F.pmod(content, F.lit(lanes))}))
+    placed = placed.withColumn("shard", shard_of(F.col("doc_id"), tree))
+    placed = store(placed.withColumn(copy, F.monotonically_increasing_id()))
+    repeated = store(placed.groupBy(F.col(content).alias("content")).count().where(F.col("count") > lane_copies))
 
+    def choose_lane(copies: Column) -> dict[str, Column]:
+        needed = F.least(F.ceil(copies["count"] / lane_copies), F.lit(lanes))
+        own = (F.shiftrightunsigned(content, 32) + 1) * lanes + F.pmod(F.xxhash64(copy), needed)
+        return {lane: F.nvl2(copies, own, F.pmod(content, F.lit(lanes)))}
+
+    placed = look_up(placed, {"content": F.col(content)}, broadcast_if_small(repeated), choose_lane).drop(copy)
     sizes = placed.groupBy("shard", F.col(lane).alias("lane")).count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
     first_slots = broadcast_if_small(store(sizes.select("shard", "lane", before.alias("slot"))))

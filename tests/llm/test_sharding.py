@@ -1,11 +1,13 @@
 """Placement follows the weights, and a change of the tree moves only what it must."""
 
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ringlink.llm import sharding
 from ringlink.llm.sharding import Branch, Shard, assign_shards, even_tree, shard_of, write_shards
 from tests.llm.support import ODD_ROWS, assert_other_columns_pass_through, documents
 
@@ -37,9 +39,10 @@ def test_one_more_shard_takes_rows_only_into_itself(spark, shards):
     assert {old for old, _ in found} == set(range(shards))
 
 
-def test_slots_are_gapless_and_do_not_depend_on_the_order_of_the_rows(spark):
+@pytest.mark.parametrize("sizes", [{"lanes": 8}, {"lanes": 8, "lane_copies": 1}])
+def test_slots_are_gapless_and_do_not_depend_on_the_order_of_the_rows(spark, sizes):
     rows = [*((number, "text") for number in range(500)), *[(7, "x" * 100_000)] * 40, *ODD_ROWS]
-    first, second = (assign_shards(documents(spark, order), site(), lanes=8).collect() for order in (rows, rows[::-1]))
+    first, second = (assign_shards(documents(spark, order), site(), **sizes).collect() for order in (rows, rows[::-1]))
     assert Counter(first) == Counter(second)
     assert Counter(row[:2] for row in first) == Counter(rows)
     slots = defaultdict(list)
@@ -50,6 +53,16 @@ def test_slots_are_gapless_and_do_not_depend_on_the_order_of_the_rows(spark):
     assert assign_shards(documents(spark, []), site()).isEmpty()
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_numbered_in_many_lanes(spark, monkeypatch):
+    measured = []
+    monkeypatch.setattr(sharding, "broadcast_if_small", lambda table: measured.append(table) or table)
+    docs = spark.range(9000).selectExpr("if(id < 3000, 0, id) AS doc_id")
+    slots = assign_shards(docs, even_tree(1), lanes=64, lane_copies=100).select("slot").collect()
+    assert sorted(slot for (slot,) in slots) == list(range(9000))
+    first_slots = sorted(row.slot for row in measured[-1].collect())
+    assert max(stop - start for start, stop in pairwise([*first_slots, 9000])) < 200
+
+
 def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
     write_shards(spark.range(300).selectExpr("id AS doc_id", "'stale' AS slot"), site(), str(tmp_path / "shards"))
     folders = sorted((tmp_path / "shards").glob("shard=*"))

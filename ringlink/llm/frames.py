@@ -23,7 +23,7 @@ def document_key() -> dict[str, Column]:
 
     Rows with the same id and text are one document. A null id sorts last, and texts under one id sort by a hash.
     """
-    return {"doc": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LARGEST_ID)), "version": F.hash("text")}
+    return {"doc": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LARGEST_ID)), "version": F.xxhash64("text")}
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -28,7 +28,7 @@ from ringlink.operators.joins import broadcast_if_small
 
 # A passage is a stretch of one document, in a binary ``text`` that begins ``offset`` units into it.
 PASSAGE_KEY = ("doc", "version", "offset")
-_PASSAGE_COLUMNS = "doc bigint, version int, offset int"
+_PASSAGE_COLUMNS = "doc bigint, version bigint, offset int"
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _SALTED_TOGETHER = 4096
 

@@ -24,6 +24,9 @@ ODD_ROWS = [
     (903, "a row that comes twice"),
 ]
 
+# Two texts to which Spark's 32-bit hash gives the same value.
+HASH_TWINS = ("text number 100005", "text number 7020")
+
 
 def prose(chance: random.Random, length: int, vocabulary: int = 5000) -> list[str]:
     """Words of uneven length, some of them beyond ASCII."""

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from ringlink.llm import suffix_trees
 from ringlink.llm.suffix_arrays import common_prefixes, remove_repeated_bytes, sort_rotations
 from ringlink.llm.suffix_trees import remove_repeated_passages
-from tests.llm.support import ODD_ROWS, assert_other_columns_pass_through, documents, prose
+from tests.llm.support import HASH_TWINS, ODD_ROWS, assert_other_columns_pass_through, documents, prose
 
 
 def brute_force(rows, units_of, window):
@@ -74,6 +74,13 @@ def test_of_two_texts_under_one_id_just_one_keeps_what_they_share(spark, remove)
     assert remove(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize(("remove", "window"), [(remove_repeated_passages, 3), (remove_repeated_bytes, 15)])
+def test_texts_without_an_id_are_not_taken_for_each_other(spark, remove, window):
+    copied, other = HASH_TWINS
+    found = remove(documents(spark, [(1, copied), (None, copied), (None, other)]), window)
+    assert found.where("n_removed > 0").select("doc_id", "text").collect() == [(None, copied)]
+
+
 def test_prefixes_are_lengthened_until_every_subtree_is_small(spark, monkeypatch):
     largest, judge = [], suffix_trees.judge
 

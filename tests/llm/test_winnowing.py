@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from ringlink.llm import winnowing
 from ringlink.llm.winnowing import drop_contaminated, fingerprints, mark_contamination, words_of
 from ringlink.sources.literals import literal_table
-from tests.llm.support import ODD_ROWS, assert_other_columns_pass_through, documents, prose, with_clashing_columns
+from tests.llm.support import (
+    HASH_TWINS,
+    ODD_ROWS,
+    assert_other_columns_pass_through,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_rows
 
 ITEM = "item_id bigint, text string"
@@ -70,3 +77,9 @@ def test_dropping_spares_clean_rows_even_under_the_same_id(spark):
     assert_other_columns_pass_through(kept)
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 4
     assert mark_contamination(docs.limit(0), benchmark).isEmpty()
+
+
+def test_texts_without_an_id_are_not_taken_for_each_other(spark):
+    leaked, clean = HASH_TWINS
+    docs = documents(spark, [(None, leaked), (None, clean)])
+    assert_rows(drop_contaminated(docs, literal_table(spark, [(1, leaked)], ITEM)).select("text"), [(clean,)])

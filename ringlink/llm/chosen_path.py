@@ -96,8 +96,12 @@ def near_duplicate_groups(docs: DataFrame, join: ChosenPath = ChosenPath()) -> D
 
 def drop_near_duplicates(docs: DataFrame, join: ChosenPath = ChosenPath()) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps, with all their columns; a repeated id and text only once."""
-    dropped = near_duplicate_groups(docs, join).where("NOT kept").select("doc_id")
+    groups = near_duplicate_groups(docs, join)
+    dropped = groups.where("NOT kept").select("doc_id")
     kept = docs.join(broadcast_if_small(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
+    # Where no id repeats, no row does, and the texts need not be shuffled to find that out.
+    if groups.where("kept").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept
     return kept.dropDuplicates(["doc_id", "text"])
 
 

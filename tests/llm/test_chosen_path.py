@@ -108,6 +108,12 @@ def test_dropping_keeps_one_row_per_group_with_its_columns(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
+def test_dropping_shuffles_no_text_where_ids_are_unique(spark):
+    kept = drop_near_duplicates(documents(spark, [(2, "same text"), (1, "same text"), (3, "other")]))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert_rows(kept.select("doc_id"), [(1,), (3,)])
+
+
 def test_a_higher_recall_takes_more_trees():
     assert ChosenPath(recall=0.9).trees < ChosenPath().trees < ChosenPath(recall=0.99999).trees
     assert ChosenPath(percent=100).trees == 1

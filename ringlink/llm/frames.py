@@ -36,12 +36,22 @@ def unused_name() -> str:
     return f"work_{uuid4().hex}"
 
 
-def store(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder and free the shuffle files behind them, which nothing needs any more."""
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add each field of ``struct`` as a column, computing the struct once."""
+    name = unused_name()
+    rows = rows.withColumn(name, struct)
+    return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
+
+
+def store(rows: DataFrame, path: str | None = None, *, dictionaries: bool = False) -> DataFrame:
+    """Write ``rows`` to the shared folder and free the shuffle files behind them, which nothing needs any more.
+
+    Parquet's ``dictionaries`` only pay where values repeat, which texts and hashes do not.
+    """
     spark = rows.sparkSession
     path = path or scratch_path(spark)
     with scoped_settings(spark, _WHILE_STORING):
-        rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="zstd")
+        rows.write.option("parquet.enable.dictionary", dictionaries).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

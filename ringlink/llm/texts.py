@@ -102,10 +102,18 @@ class Words:
         hashes[long] = mix(hashes[long] + reduce_lists(np.add, rest, offsets_of(more)))
         return hashes
 
+    def stem_hashes(self, length: int) -> np.ndarray:
+        """A 64-bit hash of the first ``length`` bytes of each word, which may be up to eight."""
+        loaded = _eight_bytes_from(self.bytes.data)[self.starts]
+        return mix(~(loaded & _LOW_BYTES[np.minimum(self.stops - self.starts, length)]))
+
+    def array(self) -> pa.Array:
+        """The bytes of each word."""
+        return binary_array(self.bytes.data[self._in_word], offsets_of(self.stops - self.starts))
+
     def codes(self) -> np.ndarray:
         """Small numbers that are equal exactly where the words are, within this batch."""
-        words = binary_array(self.bytes.data[self._in_word], offsets_of(self.stops - self.starts))
-        return words.dictionary_encode().indices.to_numpy()
+        return self.array().dictionary_encode().indices.to_numpy()
 
     def cut(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
         """The bytes from each start word up to, but without, its stop word."""

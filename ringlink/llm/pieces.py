@@ -60,8 +60,8 @@ class PieceModel:
         surfaces = {n: piece.encode() for piece, n in pieces.items()}
         surfaces |= {n: bytes([byte]) for byte, n in enumerate(self._byte_ids)}
         surfaces[library.unk_id()] = library.decode([library.unk_id()]).encode()
-        self._surfaces = pa.array([surfaces.get(n, b"") for n in ids], pa.large_binary())
-        self._has_space = is_text & np.asarray(pc.starts_with(self._surfaces, " "))
+        self.surfaces = pa.array([surfaces.get(n, b"") for n in ids], pa.large_binary())
+        self._has_space = is_text & np.asarray(pc.starts_with(self.surfaces, " "))
 
         # A symbol is a piece's id or, for a character that is no piece, its code point counted on from the last id.
         self._characters = {ord(piece): n for piece, n in pieces.items() if len(piece) == 1}
@@ -105,7 +105,7 @@ class PieceModel:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         points = np.frombuffer(Bytes(words).data.tobytes().decode().encode("utf-32-le"), np.int32)
         places, alphabet = pd.factorize(points)
-        size = len(self._surfaces)
+        size = len(self.surfaces)
         symbols = np.array([self._characters.get(point, size + point) for point in alphabet.tolist()], np.int32)[places]
         lengths = pc.utf8_length(words).to_numpy().copy()
         starts = offsets_of(lengths)[:-1]
@@ -173,8 +173,8 @@ class PieceModel:
         return [symbol for symbol in symbols if symbol != gone]
 
     def _spell_unknown(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-        unknown = np.flatnonzero(symbols >= len(self._surfaces))
-        spelt = [chr(point).encode() for point in (symbols[unknown] - len(self._surfaces)).tolist()]
+        unknown = np.flatnonzero(symbols >= len(self.surfaces))
+        spelt = [chr(point).encode() for point in (symbols[unknown] - len(self.surfaces)).tolist()]
         widths = np.ones(len(symbols), np.int64)
         widths[unknown] = [len(spelling) for spelling in spelt]
         ids, places = np.repeat(symbols, widths), offsets_of(widths)
@@ -184,10 +184,10 @@ class PieceModel:
     def decode(self, ids: pa.ListArray, library: SentencePieceProcessor | None = None) -> pa.Array:
         """The text of each list of ids. With ``library``, it must agree on the first."""
         flat, offsets = ids.flatten(), offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
-        if flat.null_count or len(flat) and not 0 <= pc.min(flat).as_py() <= pc.max(flat).as_py() < len(self._surfaces):
+        if flat.null_count or len(flat) and not 0 <= pc.min(flat).as_py() <= pc.max(flat).as_py() < len(self.surfaces):
             raise ValueError("An id is null or not in the vocabulary")
         flat = flat.to_numpy()
-        surfaces = Bytes(self._surfaces.take(flat))
+        surfaces = Bytes(self.surfaces.take(flat))
         bounds = surfaces.offsets[offsets]
         begins = bounds[:-1][np.diff(bounds) > 0]
         added_spaces = begins[self._has_space[flat[np.searchsorted(surfaces.offsets, begins, "right") - 1]]]
@@ -205,7 +205,7 @@ class PieceModel:
         """Ids that a model generated may hold bytes that form no character. Each of those becomes U+FFFD."""
 
         def decode_one(row: list[int]) -> str:
-            runs = (self._surfaces.take(list(run)).to_pylist() for _, run in groupby(row, self._is_byte.__getitem__))
+            runs = (self.surfaces.take(list(run)).to_pylist() for _, run in groupby(row, self._is_byte.__getitem__))
             text = "".join(b"".join(run).decode(errors="surrogateescape") for run in runs)
             skipped = next((int(self._has_space[n]) for n in row if not self._is_control[n]), 0)
             return re.sub("[\udc80-\udcff]", "\N{REPLACEMENT CHARACTER}", text[skipped:])

@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringlink.llm import toxicity
 from ringlink.llm.chosen_path import ChosenPath, near_duplicate_groups
 from ringlink.llm.frames import store, store_result
 from ringlink.llm.pieces import PieceModel, encode_documents
@@ -16,6 +17,7 @@ from ringlink.llm.quality import FactorisationMachine, quality_score, train_qual
 from ringlink.llm.sharding import assign_shards, even_tree, shard_of
 from ringlink.llm.suffix_arrays import remove_repeated_bytes
 from ringlink.llm.suffix_trees import remove_repeated_passages
+from ringlink.llm.token_alignment import ByteLevelModel, align_documents, score_links
 from ringlink.llm.warc import read_archives, with_originals, write_archives
 from ringlink.llm.winnowing import mark_contamination
 from ringlink.sources.scratch import scratch_path
@@ -23,6 +25,7 @@ from ringlink.sources.scratch import scratch_path
 logger = logging.getLogger(__name__)
 
 VOCABULARY = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 MIN_QUALITY = 0.3
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
@@ -140,3 +143,37 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs, and the one of each group that stays."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), ChosenPath(shingle_words=2, percent=80))
+
+
+def summarise_runs(collapsed: DataFrame) -> DataFrame:
+    """Of documents whose runs are collapsed: the number of runs, the first longest one, and digests of the rest."""
+    listed = "transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, chr(10)))"
+    return collapsed.selectExpr(
+        "*", "get(runs, int(array_position(runs.length, array_max(runs.length))) - 1) AS longest"
+    ).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length div longest.period AS exponent_milli",
+        f"sha2(array_join({listed}, ''), 256) AS runs_sha256",
+        "sha2(collapsed_text, 256) AS collapsed_sha256",
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens line up between two vocabularies, and how usual its links are in the corpus."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    aligned = align_documents(docs, ByteLevelModel(BYTE_VOCABULARY), PieceModel(VOCABULARY))
+    digest = F.expr("if(n_groups = 0, '', sha2(groups, 256))")
+    scored = score_links(aligned.withColumn("groups_sha256", digest).drop("text", "groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, judged by the default threshold and by that of its language."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~is_held_out())
+    model = toxicity.train_toxicity_model(docs, labels)
+    scored = store(docs.select("doc_id", "lang", toxicity.toxicity_score(model).alias("score")))
+    predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    flagged = toxicity.flag_toxic(scored, toxicity.calibrate_thresholds(scored, labels, model))
+    return flagged.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "threshold", "flagged")

@@ -10,7 +10,7 @@ import pytest
 
 from ringlink.llm import queries
 from ringlink.llm.pieces import PieceModel
-from tests.llm import test_chosen_path, test_repeats, test_winnowing
+from tests.llm import test_chosen_path, test_repeats, test_token_alignment, test_winnowing
 from tests.support import assert_rows
 
 
@@ -95,3 +95,17 @@ def test_benchmark_overlap(spark, data_dir, texts):
 
 def test_near_duplicates(spark, data_dir, texts):
     assert_rows(queries.near_duplicates(spark, data_dir), test_chosen_path.brute_force(texts, 2))
+
+
+def test_aligned_tokens(spark, data_dir, texts):
+    expected = test_token_alignment.brute_force(texts)
+    assert_rows(queries.aligned_tokens(spark, data_dir), [(*row, groups and digest(groups)) for *row, groups in expected])
+
+
+def test_toxicity_scores_are_right_for_held_out_labels(spark, data_dir, texts):
+    labels = dict(stored(data_dir, "labels", "doc_id", "toxic"))
+    rows = queries.toxicity_scores(spark, data_dir).collect()
+    assert {row[:2] for row in rows} == {(n, crc32(str(n).encode()) % 5 == 0) for n, _ in texts}
+    outcomes = Counter((labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels)
+    assert outcomes[0, 0] + outcomes[1, 1] > 0.95 * outcomes.total()
+    assert outcomes[1, 1] > max(outcomes[1, 0], outcomes[0, 1])

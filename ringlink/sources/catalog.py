@@ -1,19 +1,34 @@
 """Databases of the session's catalog, as a place for source and output tables."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable
 from dataclasses import dataclass
-from typing import Self
+from typing import Any, Self
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ringlink.sources.literals import literal_table
 from ringlink.sources.scratch import scratch_path
-from ringlink.sources.tables import Table
+from ringlink.sources.tables import Table, conform
+from ringlink.sources.versions import VERSIONS, Partition, VersionedTable, write_complete
 
 _PREFIX = "catalog:"
 
+# The file format of a table, by its data source or, for a Hive table, by its serialiser.
+_FORMATS = {
+    **{name: name for name in ("parquet", "orc", "json", "csv")},
+    "org.apache.hadoop.hive.ql.io.parquet.serde.ParquetHiveSerDe": "parquet",
+    "org.apache.hadoop.hive.ql.io.orc.OrcSerde": "orc",
+}
+
+
+class TableDeclarationError(ValueError):
+    """A table is declared in a way that cannot hold a job's output."""
+
 
 @dataclass(frozen=True)
 class Database:
@@ -47,21 +62,107 @@ class Database:
         for name in names:
             self.spark.catalog.createTable(f"{self.name}.{name}", f"{folder}/{name}.parquet", "parquet")
 
-    def register(self, table: Table) -> None:
-        """Declare an output table in the database's folder if it is new, and take up its files and partitions."""
-        name, columns, partitioning = f"{self.name}.{table.name}", table.columns, ""
-        if table.partitions:
-            columns = f"{columns}, {table.partitions}"
-            partitioning = f"PARTITIONED BY ({', '.join(StructType.fromDDL(table.partitions).names)})"
-        declaration = f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} LOCATION {{folder}}"
-        self.spark.sql(declaration, folder=f"{self.folder}/{table.name}")
-        if table.partitions:
-            self.spark.catalog.recoverPartitions(name)
-        self.spark.catalog.refreshTable(name)
-
-    def read(self, name: str, partition: Mapping[str, object] | None = None) -> DataFrame:
-        """A table, or one partition of it without the partition columns."""
-        rows = self.spark.table(f"{self.name}.{name}")
-        for column, value in (partition or {}).items():
-            rows = rows.where(F.col(column) == F.lit(str(value)).cast(rows.schema[column].dataType)).drop(column)
-        return rows
+    def declare(self, table: Table, folder: str) -> None:
+        """Enter an output table, lying in ``folder``, into the catalog. One that is declared already stays as it is."""
+        partitioning = f"PARTITIONED BY ({', '.join(table.partition_names)})" if table.partitions else ""
+        layout = f"({table.full_schema.toDDL()}) USING parquet {partitioning}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name}.{table.name} {layout} LOCATION {{at}}", at=folder)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.name}.{name}")
+
+
+class CatalogTable(VersionedTable):
+    """A table whose pointers are the locations that the catalog holds for it and for each partition.
+
+    A table that was declared beforehand keeps its home, file format, column order and types, and its further columns
+    stay null. Otherwise the first write declares it in the database's folder.
+    """
+
+    def __init__(self, database: Database, table: Table):
+        super().__init__(database.spark, table, f"{database.folder}/{table.name}")
+        self._database, self._name = database, f"{database.name}.{table.name}"
+        self._format, self._options, self._declared = "parquet", {}, table.full_schema
+        if self.exists():
+            self._follow_declaration(self._description())
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self._name)
+
+    def live_folders(self, unit: str) -> list[str]:
+        if not self.exists() or unit and not self._run("SHOW PARTITIONS {unit}", unit).collect():
+            return []
+        return [self._description(unit)["location"]]
+
+    def write(self, rows: DataFrame, folder: str) -> None:
+        stored = self._as_declared(conform(rows, self.table.schema), self._stored_schema)
+        write_complete(stored, folder, self._format, **self._options)
+
+    def switch(self, unit: str, folder: str) -> None:
+        self._database.declare(self.table, self.home if unit else folder)
+        if self.live_folders(unit):
+            self._run("ALTER TABLE {unit} SET LOCATION {{folder}}", unit, folder=folder)
+        else:
+            self._run("ALTER TABLE {table} ADD {partition} LOCATION {{folder}}", unit, folder=folder)
+
+    def append(self, rows: DataFrame) -> None:
+        self._database.declare(self.table, self.home)
+        rows = conform(rows, self.table.full_schema).hint("rebalance", *self.table.partition_names)
+        self._as_declared(rows, self._declared).write.insertInto(self._name)
+
+    def read(self, unit: str) -> DataFrame:
+        return super().read(unit) if unit or not self.exists() else self.read_partitions({})
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        stored = self.spark.read.load(folders, self._format, self._stored_schema, **self._options)
+        return conform(stored, self.table.schema)
+
+    def read_partitions(self, values: Partition) -> DataFrame:
+        schema = self.table.full_schema
+        if not self.exists():
+            return literal_table(self.spark, [], schema.toDDL())
+        self.spark.catalog.refreshTable(self._name)
+        rows = self.spark.table(self._name)
+        for column, value in values.items():
+            rows = rows.where(F.col(column) == str(value))
+        return conform(self._pinned(rows) if self.table.partitions else rows, schema)
+
+    def _pinned(self, rows: DataFrame) -> DataFrame:
+        """Fix the partitions' folders now. Spark asks for them only when a scan starts, or when it prunes by a filter."""
+        pruned = rows.where(f"hash({self.table.partition_names[0]}) | 1 <> 0")._jdf.queryExecution().optimizedPlan()
+        datasets = self.spark._jvm.org.apache.spark.sql.classic.Dataset
+        return DataFrame(datasets.ofRows(self.spark._jsparkSession, pruned), self.spark)
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType([field for field in self._declared if field.name.lower() not in self.table.partition_names])
+
+    @staticmethod
+    def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
+        further = {name: F.lit(None) for name in schema.names if name.lower() not in rows.columns}
+        return conform(rows.withColumns(further), schema)
+
+    def _follow_declaration(self, described: dict[str, Any]) -> None:
+        provider = described.get("provider", "a view").lower()
+        kind = described.get("serde_library") if provider == "hive" else provider
+        partitions = [name.lower() for name in described.get("partition_columns", [])]
+        self._declared = self.spark.table(self._name).schema
+        if absent := sorted(set(self.table.schema.names) - {name.lower() for name in self._declared.names}):
+            raise TableDeclarationError(f"{self._name} lacks the columns {', '.join(absent)}")
+        if set(partitions) != set(self.table.partition_names):
+            raise TableDeclarationError(f"{self._name} must be partitioned by {self.table.partition_names}")
+        if kind not in _FORMATS or "num_buckets" in described:
+            raise TableDeclarationError(f"{self._name} must be a Parquet, ORC, JSON or CSV table without buckets")
+        self._format = _FORMATS[kind]
+        self._options = {key: value for key, value in described.get("storage_properties", {}).items() if key != "path"}
+        self.home = described["location"].rsplit(f"/{VERSIONS}/version=", 1)[0]
+
+    def _description(self, unit: str = "") -> dict[str, Any]:
+        return json.loads(self._run("DESCRIBE TABLE EXTENDED {unit} AS JSON", unit).collect()[0][0])
+
+    def _run(self, template: str, unit: str, **literals: str) -> DataFrame:
+        """Run a statement on the ``table``, the unit's ``partition`` clause, or both together as ``unit``."""
+        values = {name: unquote(value) for name, value in (part.split("=") for part in unit.split("/") if part)}
+        partition = f"PARTITION ({', '.join(f'{name} = {{{name}}}' for name in values)})" if unit else ""
+        statement = template.format(table=self._name, partition=partition, unit=f"{self._name} {partition}")
+        return self.spark.sql(statement, **values, **literals)

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,40 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [child.getPath().getName() for child in file_system.listStatus(location)]
 
 
+def partition_folders(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """The relative paths of the ``column=value`` folders that lie ``depth`` levels below ``folder``."""
+    found = [""]
+    for _ in range(depth):
+        found = [join(path, name) for path in found for name in child_names(spark, join(folder, path)) if "=" in name]
+    return sorted(found)
+
+
+def join(*parts: str) -> str:
+    return "/".join(filter(None, parts))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file appear whole or not at all. Raises ``FileExistsError`` if another writer was first."""
+    draft = OwnedFolder(spark, f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}")
+    try:
+        file_system, location = _locate(spark, f"{draft.path}/text")
+        stream = file_system.create(location)
+        stream.write(text.encode())
+        stream.close()
+        move(spark, f"{draft.path}/text", path)
+    finally:
+        draft.release()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist."""
     file_system, location = _locate(spark, target)
@@ -28,7 +64,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
     file_system.mkdirs(location.getParent())
     if not file_system.rename(_locate(spark, source)[1], location):
-        raise OSError(f"{source} could not be renamed to {target}")
+        kind = FileExistsError if file_system.exists(location) else OSError
+        raise kind(f"{source} could not be renamed to {target}")
 
 
 class OwnedFolder:
@@ -36,6 +73,7 @@ class OwnedFolder:
 
     def __init__(self, spark: SparkSession, path: str, *, lasting: bool = False):
         self.path = path
+        self._spark = spark
         self._file_system, self._location = _locate(spark, path)
         if self._file_system.exists(self._location):
             raise FileExistsError(path)
@@ -43,6 +81,12 @@ class OwnedFolder:
         if not lasting:
             self._file_system.deleteOnExit(self._location)
 
+    def keep_as(self, path: str) -> None:
+        """Rename the finished folder to ``path``, where it outlasts Spark."""
+        move(self._spark, self.path, path)
+        self._file_system.cancelDeleteOnExit(self._location)
+        self.path, self._location = path, _locate(self._spark, path)[1]
+
     def release(self) -> None:
         self._file_system.cancelDeleteOnExit(self._location)
         self._file_system.delete(self._location, True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ringlink.sources.catalog import Database
+from ringlink.sources.tables import conform
 
 SOURCE_SCHEMAS = {
     "tracking_events": "member_id bigint, ip string, device_id string, event_time string, event_id string",
@@ -34,6 +35,7 @@ SOURCE_SCHEMAS = {
         entry_day string, member_id bigint, recept_phone string, recept_name string, recept_address_detail string,
         ip string, device_id string""",
     "ring_history": "member_id bigint, ring_id bigint, run_day string",
+    "phone_whitelist_history": "saved_day string, raw_line string",
 }
 
 
@@ -55,11 +57,3 @@ def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     if absent:
         raise SourceSchemaError(f"{name} lacks the columns {', '.join(absent)}")
     return conform(stored, declared)
-
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the columns of ``schema``, in its order and types."""
-    wanted = [(field.name, field.dataType.simpleString()) for field in schema]
-    if rows.dtypes == wanted:
-        return rows
-    return rows.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in wanted))

@@ -2,16 +2,41 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table in the output folder. ``columns`` and ``partitions`` are DDL column lists."""
+    """An output table. ``columns`` and ``partitions`` are DDL column lists."""
 
     name: str
     columns: str
     partitions: str = ""
 
+    @cached_property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.columns)
+
+    @cached_property
+    def full_schema(self) -> StructType:
+        """The columns, followed by the partition columns."""
+        return StructType.fromDDL(f"{self.columns}, {self.partitions}") if self.partitions else self.schema
+
+    @property
+    def partition_names(self) -> list[str]:
+        return self.full_schema.names[len(self.schema) :]
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of ``schema``, in its order and types."""
+    wanted = [(field.name, field.dataType.simpleString()) for field in schema]
+    if rows.dtypes == wanted:
+        return rows
+    return rows.selectExpr(*(f"cast(`{name}` AS {kind}) AS `{name}`" for name, kind in wanted))
+
 
 _RECEIVER = "recept_name string, recept_phone string, recept_address_detail string"
 _IDENTITY = f"member_id bigint, ip string, device_id string, {_RECEIVER}, street string"
@@ -62,6 +87,11 @@ CURRENT_LIST = Table(
 )
 SCORED_SUSPECTS = Table("scored_suspects", f"{_LISTED}, run_day date, {_SCORES}")
 STANDING_LIST = Table("standing_block_list", f"{_LISTED}, first_run_day date, last_run_day date, {_SCORES}")
+SPARING_REASONS = Table(
+    "sparing_reasons",
+    "member_id bigint, cause string, matched_column string, matched_value string, entry_day string",
+    "day string",
+)
 RING_CHANGES = Table(
     "ring_changes",
     """run_day string, ring_id bigint, ring_size bigint, change string, previous_ring_id bigint,

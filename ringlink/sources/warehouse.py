@@ -1,132 +1,143 @@
-"""The output folder. Every write replaces one well-defined unit, so any job can simply be run again.
+"""The jobs' outputs. Every write replaces one well-defined unit, so any job can simply be run again.
 
-A new version is written aside and takes the place of the live one only when it is complete. The version that it
-replaces is kept under ``_replaced``, from where it can be brought back.
+Tables are replaced by switching a pointer; see :mod:`ringlink.sources.versions`. Reports are plain folders for people
+to open, so a new one is renamed into place, and the one that it replaces is kept under ``_replaced``.
 """
 
-from collections.abc import Callable, Mapping
-from datetime import UTC, datetime
-from functools import partial
-from urllib.parse import quote, unquote
-from uuid import uuid4
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from ringlink.session import configure
 from ringlink.sources import files
-from ringlink.sources.catalog import Database
-from ringlink.sources.literals import literal_table
-from ringlink.sources.raw import conform
+from ringlink.sources.catalog import CatalogTable, Database
 from ringlink.sources.scratch import scratch_path
 from ringlink.sources.tables import Table
 from ringlink.sources.text import read_report, write_report
-
-
-class IncompleteTableError(FileNotFoundError):
-    """A table or partition was never written, or its last write did not finish."""
-
-
-def write_complete(rows: DataFrame, path: str, **options: object) -> None:
-    """Replace ``path`` by ``rows`` and leave the marker that :func:`is_complete` looks for."""
-    writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.options(**options).parquet(path)
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    return files.exists(spark, f"{path}/_SUCCESS")
+from ringlink.sources.versions import (
+    IncompleteTableError,
+    ManifestTable,
+    Partition,
+    Version,
+    VersionedTable,
+    is_complete,
+    new_version_name,
+)
 
 
 class Warehouse:
     """Tables and reports at ``location``; without one, in a scratch folder that ends with the application.
 
     A location is a folder, or ``catalog:NAME`` for a database, whose tables are then written and read by name.
+
+    Superseded versions stay, unless ``keep_superseded`` says how many to keep of each table, partition and report.
+    Even then only those that this object wrote are removed; :meth:`versions` shows what earlier runs have left. A
+    reader must finish before its version is removed, so keep at least one where others read.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None):
+    def __init__(self, spark: SparkSession, location: str | None = None, keep_superseded: int | None = None):
+        if keep_superseded is not None and keep_superseded < 0:
+            raise ValueError("keep_superseded cannot be negative")
         self.spark = configure(spark)
         self.location = location or scratch_path(spark)
         self._database = Database.at(spark, self.location)
         self.folder = self._database.folder if self._database else self.location
+        self._keep_superseded = keep_superseded
+        self._own_versions: dict[str, list[files.OwnedFolder]] = defaultdict(list)
+        self._own_reports: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
     def has(self, table: Table) -> bool:
-        return files.exists(self.spark, self.path(table.name))
+        return self._open(table).exists()
 
-    def replace(self, table: Table, rows: DataFrame, partition: Mapping[str, object] | None = None) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, partition: Partition | None = None) -> DataFrame:
         """Replace an unpartitioned table, or one partition of a partitioned one, and return it as stored.
 
-        A partition is written straight to its own folder. Dynamic partition overwrite would keep the old rows
-        when there are no new ones.
+        No other partition is touched or listed. Unlike dynamic partition overwrite, no rows leave an empty partition.
         """
-        self._put(_unit(table, partition), partial(write_complete, conform(rows, StructType.fromDDL(table.columns))))
-        if self._database:
-            self._database.register(table)
-        return self.read(table, partition)
-
-    def read(self, table: Table, partition: Mapping[str, object] | None = None) -> DataFrame:
-        """What :meth:`replace` wrote. A write that was cut short raises rather than reading as empty."""
-        path = self.path(_unit(table, partition))
-        if not is_complete(self.spark, path):
-            raise IncompleteTableError(f"{path} has not been written completely")
-        if self._database:
-            return self._database.read(table.name, partition)
-        return self.spark.read.schema(table.columns).parquet(path)
+        stored = self._open(table)
+        unit = stored.unit(partition)
+        version = files.OwnedFolder(self.spark, stored.version_folder(unit, new_version_name()), lasting=True)
+        try:
+            stored.write(rows, version.path)
+        except BaseException:
+            version.release()
+            raise
+        stored.switch(unit, version.path)
+
+        own = self._own_versions[files.join(table.name, unit)]
+        for surplus in self._take_surplus(own):
+            if not stored.is_live(unit, surplus.path):
+                surplus.release()
+        own.append(version)
+        return stored.read(unit)
 
-    def read_partitions(self, table: Table) -> DataFrame:
-        """All partitions of a table with their partition columns; filters on these prune the scan.
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to the partitions that their partition columns name."""
+        self._open(table).append(rows)
+
+    def read(self, table: Table, partition: Partition | None = None, version: str | None = None) -> DataFrame:
+        """What :meth:`replace` wrote last, or as one of its :meth:`versions`. Later writes do not change these rows.
 
-        While the replacement of a partition is unfinished this raises, rather than leaving that partition out.
+        A table or partition that was never written completely raises rather than reading as empty.
         """
-        for unit in map(unquote, files.child_names(self.spark, self.path("_incoming"))):
-            if unit.startswith(f"{table.name}/"):
-                raise IncompleteTableError(f"{self.path(unit)} has not been replaced completely")
-        schema = f"{table.columns}, {table.partitions}"
-        if not self.has(table):
-            return literal_table(self.spark, [], schema)
-        if self._database:
-            return self._database.read(table.name)
-        return self.spark.read.schema(schema).parquet(self.path(table.name))
+        stored = self._open(table)
+        unit = stored.unit(partition)
+        return stored.read_folders([self._complete(stored, unit, version)]) if version else stored.read(unit)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the partitions that their partition columns name."""
-        rows = conform(rows, StructType.fromDDL(f"{table.columns}, {table.partitions}"))
-        partitions = StructType.fromDDL(table.partitions).names
-        rows.hint("rebalance", *partitions).write.mode("append").partitionBy(*partitions).parquet(self.path(table.name))
-        if self._database:
-            self._database.register(table)
+    def read_partitions(self, table: Table, **values: object) -> DataFrame:
+        """All partitions, or those with these ``values``, with their partition columns; filters on these prune too."""
+        return self._open(table).read_partitions(values)
 
-    def export(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the tab-separated report ``reports/name`` and return it as read back."""
-        self._put(f"reports/{name}", partial(write_report, rows))
-        return read_report(self.spark, self.path(f"reports/{name}"), rows.schema)
+    def versions(self, table: Table) -> list[Version]:
+        """The live and the superseded versions of all partitions of a table."""
+        return self._open(table).versions()
 
-    def withdraw(self, name: str) -> None:
-        """Take the report ``reports/name`` out of view, if there is one."""
-        self._set_aside(f"reports/{name}")
+    def restore(self, table: Table, version: str) -> None:
+        """Make one of a table's :meth:`versions` the live one of its partition again. No row is copied."""
+        stored = self._open(table)
+        unit = next((found.partition for found in stored.versions() if found.name == version), "")
+        stored.switch(unit, self._complete(stored, unit, version))
 
-    def _put(self, unit: str, write: Callable[[str], None]) -> None:
-        """Between the renames the new version lies in ``_incoming``, which shows a switch that was cut short."""
-        incoming = f"_incoming/{quote(unit, safe='')}"
-        staging = files.OwnedFolder(self.spark, self.path(f"_staging/{uuid4().hex}"))
+    def export(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the tab-separated report ``reports/name`` and return it as read back."""
+        path = self.path(f"reports/{name}")
+        staging = files.OwnedFolder(self.spark, self.path(f"_staging/{new_version_name()}"))
         try:
-            write(f"{staging.path}/new")
-            self._set_aside(incoming)
-            files.move(self.spark, f"{staging.path}/new", self.path(incoming))
+            write_report(rows, f"{staging.path}/new")
+            self.withdraw(name)
+            files.move(self.spark, f"{staging.path}/new", path)
         finally:
             staging.release()
-        self._set_aside(unit)
-        files.move(self.spark, self.path(incoming), self.path(unit))
-
-    def _set_aside(self, unit: str) -> None:
-        if files.exists(self.spark, self.path(unit)):
-            files.move(self.spark, self.path(unit), self.path(f"_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}/{unit}"))
-
+        self._own_reports.add(name)
+        return read_report(self.spark, path, rows.schema)
 
-def _unit(table: Table, partition: Mapping[str, object] | None) -> str:
-    columns = StructType.fromDDL(table.partitions).names if table.partitions else []
-    if set(partition or ()) != set(columns):
-        raise ValueError(f"{table.name} is partitioned by {columns}, not by {list(partition or ())}")
-    return "/".join([table.name, *(f"{column}={partition[column]}" for column in columns)])
+    def withdraw(self, name: str) -> None:
+        """Take the report ``reports/name`` out of view, if there is one."""
+        unit = f"reports/{name}"
+        if not files.exists(self.spark, self.path(unit)):
+            return
+        aside = files.OwnedFolder(self.spark, self.path(f"_replaced/{new_version_name()}"), lasting=True)
+        files.move(self.spark, self.path(unit), f"{aside.path}/{unit}")
+        if name in self._own_reports:
+            self._own_reports.remove(name)
+            self._own_versions[unit].append(aside)
+            for surplus in self._take_surplus(self._own_versions[unit]):
+                surplus.release()
+
+    def _open(self, table: Table) -> VersionedTable:
+        if self._database:
+            return CatalogTable(self._database, table)
+        return ManifestTable(self.spark, table, self.path(table.name))
+
+    def _complete(self, stored: VersionedTable, unit: str, version: str) -> str:
+        folder = stored.version_folder(unit, version)
+        if not is_complete(self.spark, folder):
+            raise IncompleteTableError(f"{stored.table.name} has no complete version {version}")
+        return folder
+
+    def _take_surplus(self, superseded: list[files.OwnedFolder]) -> list[files.OwnedFolder]:
+        surplus = 0 if self._keep_superseded is None else len(superseded) - self._keep_superseded
+        return [superseded.pop(0) for _ in range(surplus)]

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from ringlink.operators.ranking import top_rows
 from ringlink.sources import files
 from ringlink.sources.literals import literal_table
-from ringlink.sources.raw import conform
 from ringlink.sources.scratch import materialise
-from ringlink.sources.warehouse import is_complete, write_complete
+from ringlink.sources.tables import conform
+from ringlink.sources.versions import is_complete, write_complete
 from ringlink.streaming.keyed import Keys, clustered, with_bucket
 
 Merge = Callable[[DataFrame], DataFrame]

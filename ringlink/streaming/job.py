@@ -6,9 +6,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ringlink.sources.files import OwnedFolder
 from ringlink.sources.raw import SOURCE_SCHEMAS
 from ringlink.sources.scratch import scratch_scope
-from ringlink.sources.warehouse import Warehouse, is_complete, write_complete
+from ringlink.sources.versions import is_complete, new_version_name, write_complete
+from ringlink.sources.warehouse import Warehouse
 from ringlink.streaming.batch_table import BatchTable
 
 
@@ -52,7 +54,9 @@ class StreamJob(ABC):
         """Feed a stored source table through the stream in about ``batches`` parts, and return the job's table."""
         landing = f"{self.folder}/replayed"
         if not is_complete(self.spark, landing):
-            write_complete(history, landing, maxRecordsPerFile=math.ceil(history.count() / batches))
+            parts = OwnedFolder(self.spark, f"{self.folder}/_staging-{new_version_name()}")
+            write_complete(history, parts.path, maxRecordsPerFile=math.ceil(history.count() / batches))
+            parts.keep_as(landing)
         file_count = len(self.spark.read.schema(history.schema).parquet(landing).inputFiles())
         return self.drain(landing, math.ceil(file_count / batches))
 

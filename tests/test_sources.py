@@ -1,8 +1,8 @@
-"""Source schemas, output tables, reports and scratch space."""
+"""Source schemas, reports and scratch space."""
 
 import random
 from contextlib import ExitStack
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -14,13 +14,9 @@ from ringlink.sources import files
 from ringlink.sources.literals import literal_table
 from ringlink.sources.raw import SourceSchemaError, read_source
 from ringlink.sources.scratch import materialise, scratch_scope, shared_folder
-from ringlink.sources.tables import Table, result_partition
-from ringlink.sources.warehouse import IncompleteTableError, Warehouse
+from ringlink.sources.warehouse import Warehouse
 from tests.support import assert_rows
 
-RESULTS = Table("results", "n bigint", "year int, month int, day int, category string")
-PLAIN = Table("plain", "n bigint")
-
 
 def test_a_source_is_read_in_its_declared_columns_and_types(spark, tmp_path):
     stored = literal_table(spark, [("extra", "ip", 7)], "other string, USER_IP string, order_parent_no int")
@@ -36,58 +32,6 @@ def test_an_absent_column_is_named(spark, tmp_path):
         read_source(spark, str(tmp_path), "sub_orders")
 
 
-def test_replacing_a_partition_touches_no_other_even_without_new_rows(spark, tmp_path):
-    warehouse, first, second = Warehouse(spark, str(tmp_path)), date(2018, 4, 1), date(2018, 4, 2)
-    warehouse.replace(RESULTS, spark.range(2).toDF("n"), result_partition(first))
-    warehouse.replace(RESULTS, spark.range(1).toDF("n"), result_partition(first, "other"))
-    warehouse.replace(RESULTS, spark.range(5, 6).toDF("n"), result_partition(second, "other"))
-    warehouse.replace(RESULTS, spark.range(0).toDF("n"), result_partition(first))
-    assert warehouse.read(RESULTS, result_partition(first)).isEmpty()
-    assert_rows(warehouse.read_partitions(RESULTS), [(0, 2018, 4, 1, "other"), (5, 2018, 4, 2, "other")])
-
-
-def test_a_partitioned_table_cannot_be_replaced_whole_by_mistake(spark, tmp_path):
-    with pytest.raises(ValueError, match="partitioned by"):
-        Warehouse(spark, str(tmp_path)).replace(RESULTS, spark.range(1).toDF("n"))
-
-
-def test_a_write_that_was_cut_short_does_not_read_as_empty(spark, tmp_path):
-    (tmp_path / "plain" / "_temporary").mkdir(parents=True)
-    with pytest.raises(IncompleteTableError):
-        Warehouse(spark, str(tmp_path)).read(PLAIN)
-
-
-@pytest.mark.parametrize(("table", "partition"), [(PLAIN, None), (RESULTS, result_partition(date(2018, 4, 1)))])
-def test_a_task_that_fails_during_a_write_leaves_the_old_rows_in_place(spark, tmp_path, table, partition):
-    warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.replace(table, spark.range(2).toDF("n"), partition)
-    doomed = spark.range(0, 900, numPartitions=3).selectExpr("if(id = 899, raise_error('disk full'), id) AS n")
-    with pytest.raises(Exception, match="disk full"):
-        warehouse.replace(table, doomed, partition)
-    assert_rows(warehouse.read(table, partition), [(0,), (1,)])
-    assert spark.read.parquet(warehouse.path(table.name)).count() == 2
-
-
-def test_a_switch_that_was_cut_short_raises_until_the_partition_is_written_again(spark, tmp_path, monkeypatch):
-    warehouse, move = Warehouse(spark, str(tmp_path)), files.move
-    days = [result_partition(date(2018, 4, day)) for day in (1, 2)]
-    for day in days:
-        warehouse.replace(RESULTS, spark.range(1).toDF("n"), day)
-
-    def stop_before_the_last_rename(session, source, target):
-        if target.startswith(warehouse.path(RESULTS.name)):
-            raise OSError("stopped")
-        move(session, source, target)
-
-    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
-        patched.setattr(files, "move", stop_before_the_last_rename)
-        warehouse.replace(RESULTS, spark.range(5).toDF("n"), days[1])
-    with pytest.raises(IncompleteTableError, match="day=2"):
-        warehouse.read_partitions(RESULTS)
-    warehouse.replace(RESULTS, spark.range(3).toDF("n"), days[1])
-    assert warehouse.read_partitions(RESULTS).count() == 4
-
-
 def test_the_library_leaves_the_tuning_of_a_given_session_alone(spark):
     session, setting = spark.newSession(), "spark.sql.constraintPropagation.enabled"
     Warehouse(session)

@@ -14,6 +14,7 @@ from ringlink.queries.catalogue import NAMED_QUERIES
 from ringlink.rules import DEFAULT_RULES
 from ringlink.session import create_session
 from ringlink.sources import tables
+from ringlink.sources.literals import literal_table
 from ringlink.sources.warehouse import Warehouse
 from ringlink.streaming.clusters import DeviceClusters
 from ringlink.streaming.orders import OrderDevices, OrderInterception, PurchaseBursts
@@ -34,12 +35,19 @@ _STREAMS = {
     RingRefresh.name: RingRefresh,
 }
 
+_TABLES = {table.name: table for table in vars(tables).values() if isinstance(table, tables.Table)}
+
 # A command takes the options that its function has parameters for; those without a default are required.
 _OPTIONS = {
     "sources": {"help": "folder with one NAME.parquet per source table, or catalog:DATABASE"},
     "output": {"help": "folder for tables and reports, or catalog:DATABASE"},
     "run_day": {"type": date.fromisoformat, "help": "yyyy-mm-dd; the activity window starts 30 days earlier"},
     "run_days": {"type": date.fromisoformat, "nargs": "+", "help": "yyyy-mm-dd ..."},
+    "earlier_day": {"type": date.fromisoformat, "help": "yyyy-mm-dd; a published day before the run day"},
+    "standing": {"action": "store_true", "help": "publish from all stored days, so that lapsed rings stay blocked"},
+    "keep_superseded": {"type": int, "help": "how many of the versions that this run writes and replaces are kept"},
+    "table": {"choices": _TABLES, "metavar": "TABLE", "help": "one of: %(choices)s"},
+    "version": {"help": "a name that the versions command shows"},
     "text_file": {"help": "one trusted phone per line, optionally followed by a space and a remark"},
     "members": {"type": int, "nargs": "+", "help": "member ids"},
     "phones": {"nargs": "+", "help": "receiver phones, exactly as stored"},
@@ -52,9 +60,16 @@ _OPTIONS = {
 }
 
 
-def _daily(spark: SparkSession, sources: str, output: str, run_day: date) -> DataFrame:
+def _daily(spark: SparkSession, sources: str, output: str, run_day: date, standing: bool = False) -> DataFrame:
     """Build features, find rings, publish the block list and export the reports."""
-    return daily.run_daily(spark, run_day, sources, output)
+    return daily.run_daily(spark, run_day, sources, output, standing=standing)
+
+
+def _catch_up(
+    spark: SparkSession, sources: str, output: str, run_days: list[date], keep_superseded: int | None = None
+) -> None:
+    """Run the daily job with the standing list for several nights, each on the rows that were known then."""
+    daily.catch_up(Snapshot.open(spark, sources), Warehouse(spark, output, keep_superseded), run_days)
 
 
 def _features(spark: SparkSession, sources: str, output: str, run_day: date) -> None:
@@ -99,6 +114,26 @@ def _track_rings(spark: SparkSession, output: str) -> None:
     history.track_rings(history.result_history(warehouse), warehouse)
 
 
+def _list_changes(spark: SparkSession, output: str, earlier_day: date, run_day: date) -> DataFrame:
+    """Export who entered or left the block list between two published days, and why."""
+    warehouse = Warehouse(spark, output)
+    changes = history.compare_lists(warehouse, earlier_day, run_day)
+    return warehouse.export(f"{run_day}/list_changes_since_{earlier_day}", changes)
+
+
+def _versions(spark: SparkSession, output: str, table: str) -> DataFrame:
+    """Export a table's live and superseded versions, newest first, with their folders."""
+    warehouse = Warehouse(spark, output)
+    versions = sorted(warehouse.versions(_TABLES[table]), key=lambda version: version.name, reverse=True)
+    listing = literal_table(spark, versions, "partition string, version string, is_live boolean, folder string")
+    return warehouse.export(f"versions/{table}", listing.coalesce(1))
+
+
+def _restore(spark: SparkSession, output: str, table: str, version: str) -> None:
+    """Make a superseded version of a table, or of one of its partitions, live again."""
+    Warehouse(spark, output).restore(_TABLES[table], version)
+
+
 def _look_up(
     spark: SparkSession,
     sources: str,
@@ -161,6 +196,7 @@ def _query(
 
 _COMMANDS = {
     "daily": _daily,
+    "catch-up": _catch_up,
     "features": _features,
     "detect": _detect,
     "publish": _publish,
@@ -169,6 +205,9 @@ _COMMANDS = {
     "backfill": _backfill,
     "backtest": _backtest,
     "track-rings": _track_rings,
+    "list-changes": _list_changes,
+    "versions": _versions,
+    "restore": _restore,
     "look-up": _look_up,
     "load-phones": _load_phones,
     "index": _index,

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -13,17 +13,18 @@ from ringlink.concurrency import side_by_side
 from ringlink.jobs import reports
 from ringlink.jobs.detection import detect_rings
 from ringlink.jobs.features import build_features
-from ringlink.jobs.publishing import publish
+from ringlink.jobs.publishing import archived_list, publish, publish_standing
 from ringlink.plans.snapshot import Snapshot
 from ringlink.rules import DEFAULT_RULES, RingRules
 from ringlink.sources import tables
 from ringlink.sources.literals import literal_table
 from ringlink.sources.raw import SOURCE_SCHEMAS
+from ringlink.sources.scratch import scratch_scope
 from ringlink.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-DAILY_SOURCES = [name for name in SOURCE_SCHEMAS if name not in ("sub_orders", "ring_history")]
+DAILY_SOURCES = [name for name in SOURCE_SCHEMAS if name != "sub_orders" and not name.endswith("_history")]
 
 
 @dataclass(frozen=True)
@@ -84,21 +85,51 @@ def run_daily(
     output_dir: str | None,
     rules: RingRules = DEFAULT_RULES,
     retries: Retries = DEFAULT_RETRIES,
+    *,
+    standing: bool = False,
+) -> DataFrame:
+    """:func:`run_night` on the sources as they are now."""
+    snapshot, warehouse = Snapshot.open(spark, source_dir, rules), Warehouse(spark, output_dir)
+    return run_night(snapshot, warehouse, run_day, retries, standing=standing)
+
+
+def catch_up(
+    snapshot: Snapshot, warehouse: Warehouse, run_days: Sequence[date], retries: Retries = DEFAULT_RETRIES
+) -> None:
+    """Run several nights in order with the standing list, each on the source rows that were known then.
+
+    A night that fails its check does not stop the later ones. Its intermediate tables are freed before the next begins.
+    """
+    for run_day in sorted(run_days):
+        with scratch_scope(snapshot.spark):
+            run_night(snapshot.until(run_day), warehouse, run_day, retries, standing=True)
+
+
+def run_night(
+    snapshot: Snapshot,
+    warehouse: Warehouse,
+    run_day: date,
+    retries: Retries = DEFAULT_RETRIES,
+    *,
+    standing: bool = False,
 ) -> DataFrame:
     """Run all stages, each on the stored outputs of those before, and return ``output_name`` and ``row_count``.
 
+    The list is made from this night's rings or, if ``standing``, from those of all stored nights.
+
     A source that lacks a column stops the run before anything is written. The model and publishing stages are
     retried; if one still fails, the run log says so and the error is raised. An empty block list points to broken
     input, so it is logged as a failed check, no reports go out, and those of an earlier run that day are withdrawn.
     """
-    snapshot, warehouse = Snapshot.open(spark, source_dir, rules), Warehouse(spark, output_dir)
-    side_by_side(spark, *(partial(snapshot.raw, name) for name in DAILY_SOURCES))
+    rules = snapshot.rules
+    side_by_side(snapshot.spark, *(partial(snapshot.raw, name) for name in DAILY_SOURCES))
 
     with _RunLog(warehouse, run_day) as log:
         features = log.run("features", partial(build_features, snapshot, warehouse, rules.window_start(run_day)))
         model = partial(detect_rings, warehouse, run_day.year, run_day.month, run_day.day, rules)
         result = log.run("model", model, retries)
-        listed = log.run("publish", partial(publish, snapshot, warehouse, run_day), retries)
+        log.run("publish", partial(publish_standing if standing else publish, snapshot, warehouse, run_day), retries)
+        listed = archived_list(warehouse, run_day)
         outputs = {
             "build_member_features": features,
             "modelled_orders": warehouse.read(tables.MODELLED_ORDERS),

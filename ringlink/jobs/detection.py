@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ringlink.jobs.features import build_model_inputs
 from ringlink.plans.ring_model import RingModel
@@ -59,4 +58,4 @@ def stored_result(warehouse: Warehouse, run_day: date) -> DataFrame:
 
 def stored_results(warehouse: Warehouse, category: str = tables.MODEL_CATEGORY) -> DataFrame:
     """The results of all run days, with ``year``, ``month`` and ``day``."""
-    return warehouse.read_partitions(tables.RING_RESULTS).where(F.col("category") == category)
+    return warehouse.read_partitions(tables.RING_RESULTS, category=category)

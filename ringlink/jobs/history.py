@@ -1,4 +1,4 @@
-"""Jobs that look back: how rings changed between stored runs, and how past nights' lists would have done."""
+"""Jobs that look back: how rings and lists changed between stored runs, and how past lists would have done."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 
 from ringlink.concurrency import side_by_side
 from ringlink.functions.parsing import on_days
-from ringlink.jobs.detection import RUN_DAY_OF_RESULT, stored_results
+from ringlink.jobs.detection import RUN_DAY_OF_RESULT, stored_result, stored_results
+from ringlink.jobs.publishing import archived_list
 from ringlink.operators.joins import flag_listed
 from ringlink.plans.lineage import ring_changes
+from ringlink.plans.list_changes import PublishedDay, list_changes, trace_listed_rows
 from ringlink.plans.lists import BLOCKING_FLAGS, orders_from_listed_devices, screen_orders
 from ringlink.plans.snapshot import Snapshot
 from ringlink.sources import tables
@@ -39,6 +41,25 @@ def track_rings(history: DataFrame, warehouse: Warehouse) -> DataFrame:
         return warehouse.replace(tables.RING_CHANGES, ring_changes(history))
 
 
+def compare_lists(warehouse: Warehouse, earlier_day: date, later_day: date) -> DataFrame:
+    """Who entered or left the list between any two published days, and why. It only reads what those days stored."""
+
+    def published(day: date) -> PublishedDay:
+        reasons = warehouse.read(tables.SPARING_REASONS, {"day": day})
+        return PublishedDay(archived_list(warehouse, day), stored_result(warehouse, day), reasons)
+
+    return list_changes(published(earlier_day), published(later_day))
+
+
+def list_history(warehouse: Warehouse) -> DataFrame:
+    """Every archived list, each row with the last model run that backed it then and whether it is still current."""
+    archive = warehouse.read_partitions(tables.LIST_ARCHIVE, special=tables.PUBLISHED)
+    listed = archive.selectExpr("date(day) AS run_day", *tables.LIST_ARCHIVE.schema.names)
+    results = stored_results(warehouse).selectExpr("*", f"{RUN_DAY_OF_RESULT} AS run_day")
+    current = tables.conform(warehouse.read(tables.CURRENT_LIST), tables.LIST_ARCHIVE.schema)
+    return trace_listed_rows(listed, results, current)
+
+
 def backtest(snapshot: Snapshot, run_days: Sequence[date], hindsight_day: date) -> DataFrame:
     """Per run day, how well its list would have stopped the next day's online orders. Nothing is published.
 

@@ -1,6 +1,7 @@
 """The publishing job, and the upkeep of exemptions between its runs."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -8,15 +9,17 @@ from ringlink.concurrency import side_by_side
 from ringlink.jobs.detection import RUN_DAY_OF_RESULT, stored_result, stored_results
 from ringlink.jobs.whitelists import trusted_phones
 from ringlink.plans import lists
+from ringlink.plans.list_changes import sparing_reasons
 from ringlink.plans.reports import order_details_on
 from ringlink.plans.scoring import SCORES
 from ringlink.plans.snapshot import Snapshot
 from ringlink.sources import tables
+from ringlink.sources.scratch import materialise, scratch_scope
 from ringlink.sources.warehouse import Warehouse
 
 
 def archived_exemptions(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read_partitions(tables.LIST_ARCHIVE).where(f"special = '{tables.EXEMPTED}'")
+    return warehouse.read_partitions(tables.LIST_ARCHIVE, special=tables.EXEMPTED)
 
 
 def add_exemptions(warehouse: Warehouse, exemptions: DataFrame) -> None:
@@ -31,51 +34,67 @@ def publish(snapshot: Snapshot, warehouse: Warehouse, run_day: date, entered_bef
     """Turn the run day's stored result into its block list: archive it, make it current, and return it as archived.
 
     The sources' exemptions join those of earlier runs in the archive, and all of them apply; with ``entered_before``,
-    only those of earlier entry days. The day's order lines, which the interception report needs, are stored too.
+    only those of earlier entry days. Why suspects were spared, and the day's order lines, are stored too.
     """
-
-    def in_time(day: str) -> str:
-        return f"coalesce({day}, '') < '{entered_before}'" if entered_before else "true"
-
-    suspects = lists.suspect_rows(stored_result(warehouse, run_day), snapshot.orders, snapshot.members)
-    details = order_details_on(run_day, snapshot.orders, snapshot.lines)
-    side_by_side(
-        snapshot.spark,
-        lambda: add_exemptions(warehouse, snapshot.exemptions.where(in_time("entry_day"))),
-        lambda: warehouse.replace(tables.DAILY_ORDER_DETAILS, details),
-    )
-    exemptions = archived_exemptions(warehouse).where(in_time("day"))
-    return _make_current(warehouse, run_day, _unspared(snapshot, warehouse, suspects, exemptions))
+    rows = lists.suspect_rows(stored_result(warehouse, run_day), snapshot.orders, snapshot.members)
+    with scratch_scope(snapshot.spark):
+        prepare = partial(_Publication, snapshot, warehouse, run_day, entered_before)
+        suspects, publication = side_by_side(snapshot.spark, partial(materialise, rows), prepare)
+        return publication.make_current(suspects, publication.unspared(suspects))
 
 
 def publish_standing(snapshot: Snapshot, warehouse: Warehouse, latest_run_day: date) -> DataFrame:
-    """Publish from every stored run day, so that a ring stays blocked after it has gone quiet.
+    """:func:`publish` from every stored run day, so that a ring stays blocked after it has gone quiet.
 
-    Replaces the table of all suspects with their scores, the standing list, which is returned, the current list, and
-    the archive's partition for ``latest_run_day``.
+    Also replaces the table of all suspects with their scores, and the standing list, which is returned. A snapshot
+    that ends on a past day sees no later result, so replaying a night gives the list that it gave then.
     """
     results = stored_results(warehouse).selectExpr("*", f"{RUN_DAY_OF_RESULT} AS run_day")
+    if snapshot.last_day:
+        results = results.where(f"run_day <= DATE '{snapshot.last_day}'")
     scored = lists.suspect_rows(results, snapshot.orders, snapshot.members, "run_day", *SCORES)
-    suspects, _ = side_by_side(
+    suspects, publication = side_by_side(
         snapshot.spark,
-        lambda: warehouse.replace(tables.SCORED_SUSPECTS, scored),
-        lambda: add_exemptions(warehouse, snapshot.exemptions),
+        partial(warehouse.replace, tables.SCORED_SUSPECTS, scored),
+        partial(_Publication, snapshot, warehouse, latest_run_day),
     )
-    listed = _unspared(snapshot, warehouse, suspects, archived_exemptions(warehouse))
-    standing = warehouse.replace(tables.STANDING_LIST, lists.standing_list(listed))
-    _make_current(warehouse, latest_run_day, standing)
+    standing = warehouse.replace(tables.STANDING_LIST, lists.standing_list(publication.unspared(suspects)))
+    publication.make_current(suspects, standing)
     return standing
 
 
-def _unspared(snapshot: Snapshot, warehouse: Warehouse, suspects: DataFrame, exemptions: DataFrame) -> DataFrame:
-    whitelist = warehouse.read(tables.MEMBER_WHITELIST)
-    return lists.block_list(suspects, trusted_phones(snapshot, warehouse), whitelist, exemptions)
-
-
-def _make_current(warehouse: Warehouse, run_day: date, listed: DataFrame) -> DataFrame:
-    archived = warehouse.replace(tables.LIST_ARCHIVE, listed, tables.published_partition(run_day))
-    warehouse.replace(tables.CURRENT_LIST, archived)
-    return archived
+class _Publication:
+    """The lists that spare suspects on one run day. Making one archives new exemptions and stores the order lines."""
+
+    def __init__(self, snapshot: Snapshot, warehouse: Warehouse, run_day: date, entered_before: date | None = None):
+        def in_time(day: str) -> str:
+            bounds = {"<": entered_before, "<=": snapshot.last_day}
+            tests = (f"coalesce({day}, '') {sign} '{bound}'" for sign, bound in bounds.items() if bound)
+            return " AND ".join(tests) or "true"
+
+        details = order_details_on(run_day, snapshot.orders, snapshot.lines)
+        side_by_side(
+            snapshot.spark,
+            partial(add_exemptions, warehouse, snapshot.exemptions.where(in_time("entry_day"))),
+            partial(warehouse.replace, tables.DAILY_ORDER_DETAILS, details),
+        )
+        self._warehouse, self._run_day = warehouse, run_day
+        self._phones, self._whitelist = trusted_phones(snapshot, warehouse), warehouse.read(tables.MEMBER_WHITELIST)
+        self._exemptions = archived_exemptions(warehouse).where(in_time("day"))
+
+    def unspared(self, suspects: DataFrame) -> DataFrame:
+        return lists.block_list(suspects, self._phones, self._whitelist, self._exemptions)
+
+    def make_current(self, suspects: DataFrame, listed: DataFrame) -> DataFrame:
+        exemptions = self._exemptions.selectExpr("*", "coalesce(day, '') AS entry_day")
+        reasons, replace = sparing_reasons(suspects, self._whitelist, exemptions), self._warehouse.replace
+        archived, _ = side_by_side(
+            self._warehouse.spark,
+            partial(replace, tables.LIST_ARCHIVE, listed, tables.published_partition(self._run_day)),
+            partial(replace, tables.SPARING_REASONS, reasons, {"day": self._run_day}),
+        )
+        replace(tables.CURRENT_LIST, archived)
+        return archived
 
 
 def archived_list(warehouse: Warehouse, run_day: date) -> DataFrame:

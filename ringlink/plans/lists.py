@@ -28,7 +28,8 @@ COMPLAINT_MATCHES = {
 BLOCKING_MATCHES = {"by_member": "member_id", "by_phone": "recept_phone", "by_address": "recept_address_detail"}
 BLOCKING_FLAGS = (*BLOCKING_MATCHES, "by_device")
 
-_SUSPECT = ("ip", "device_id", "register_time", "ring_id", "ring_size")
+# What a listed row takes from the model's result, besides its member.
+SUSPECT = ("ip", "device_id", "register_time", "ring_id", "ring_size")
 
 
 def member_whitelist(orders: DataFrame, members: DataFrame, phones: DataFrame) -> DataFrame:
@@ -41,12 +42,12 @@ def member_whitelist(orders: DataFrame, members: DataFrame, phones: DataFrame) -
 
 def suspect_rows(flagged: DataFrame, orders: DataFrame, members: DataFrame, *carried: str) -> DataFrame:
     """Each ``flagged`` member's ring, ips and devices with every receiver of any of their orders, and a suspicion."""
-    suspects = flagged.selectExpr("member_id", *_SUSPECT, *carried).distinct()
+    suspects = flagged.selectExpr("member_id", *SUSPECT, *carried).distinct()
     receivers = keep_listed(orders.select("member_id", *RECEIVER), suspects, "member_id").distinct()
     suspects = skew_join(suspects, members.select("member_id", "ecp_ind"), "member_id", "left")
     suspicion = f"if({IS_ORDINARY}, '{SERIOUSLY_SUSPECTED}', '{HIGHLY_SUSPECTED}') AS suspicion"
     rows = skew_join(receivers, suspects, "member_id")
-    return rows.selectExpr("member_id", *RECEIVER, *_SUSPECT, suspicion, *carried)
+    return rows.selectExpr("member_id", *RECEIVER, *SUSPECT, suspicion, *carried)
 
 
 def drop_exempted(rows: DataFrame, exemptions: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def block_list(suspects: DataFrame, phones: DataFrame, whitelist: DataFrame, exe
 
 def standing_list(listed: DataFrame) -> DataFrame:
     """The distinct rows that are ``listed`` on any ``run_day``, with the first and last such day and its scores."""
-    return listed.groupBy("member_id", *RECEIVER, *_SUSPECT, "suspicion").agg(
+    return listed.groupBy("member_id", *RECEIVER, *SUSPECT, "suspicion").agg(
         F.expr("min(run_day) AS first_run_day"),
         F.expr("max(run_day) AS last_run_day"),
         *(F.expr(f"max_by({score}, run_day) AS {score}") for score in SCORES),

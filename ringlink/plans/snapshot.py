@@ -24,27 +24,36 @@ class Snapshot:
     """
 
     def __init__(
-        self, spark: SparkSession, source_dir: str, rules: RingRules = DEFAULT_RULES, last_day: date | None = None
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        rules: RingRules = DEFAULT_RULES,
+        last_day: date | None = None,
+        phones_saved_on: date | None = None,
     ):
         self.spark = spark
         self.source_dir = source_dir
         self.rules = rules
-        self._last_day = last_day
+        self.last_day = last_day
+        self._phones_saved_on = phones_saved_on
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, rules: RingRules = DEFAULT_RULES) -> Self:
         """Configure the session and open ``source_dir``: a folder of ``NAME.parquet`` tables, or ``catalog:NAME``."""
         return cls(configure(spark), source_dir, rules)
 
-    def until(self, last_day: date) -> Self:
-        """The same sources without the orders, events, coupons and exemptions of later days."""
-        return type(self)(self.spark, self.source_dir, self.rules, last_day)
+    def until(self, last_day: date, phones_saved_on: date | None = None) -> Self:
+        """The same sources without the orders, events, coupons and exemptions of later days.
+
+        With ``phones_saved_on``, the copy of the trusted phones that was saved that day replaces the present list.
+        """
+        return type(self)(self.spark, self.source_dir, self.rules, last_day, phones_saved_on)
 
     @computed_once
     def raw(self, name: str) -> DataFrame:
         """A source table as stored, checked against its declared schema."""
         rows = read_source(self.spark, self.source_dir, name)
-        return cleaning.rows_until(name, rows, self._last_day) if self._last_day else rows
+        return cleaning.rows_until(name, rows, self.last_day) if self.last_day else rows
 
     @stage
     def orders(self) -> DataFrame:
@@ -76,6 +85,9 @@ class Snapshot:
 
     @stage
     def trusted_phones(self) -> DataFrame:
+        if self._phones_saved_on:
+            copies = self.raw("phone_whitelist_history")
+            return cleaning.trusted_phones(copies.where(f"saved_day = '{self._phones_saved_on}'"))
         return cleaning.trusted_phones(self.raw("phone_whitelist"))
 
     @stage

@@ -2,7 +2,8 @@
 
 ``sql/NAME.sql`` defines one relation and may read the source tables and other such relations by name.
 ``$run_day`` stands for the run day, and ``$NAME(yyyy-mm-dd)`` for a relation as of another run day;
-``$NAME(until yyyy-mm-dd)`` also leaves out the source rows of later days.
+``$NAME(until yyyy-mm-dd)`` also leaves out the source rows of later days, and ``$NAME(saved yyyy-mm-dd)``
+moreover takes that day's copy of the trusted phones.
 """
 
 import re
@@ -21,22 +22,25 @@ _KNOWN_THAT_NIGHT = {
     "member_coupons": _NOT_LATER.format("acquire_time"),
     "exemptions": "entry_day <= $run_day::VARCHAR",
 }
+_SAVED_PHONES = "FROM phone_whitelist_history WHERE saved_day = $run_day::VARCHAR"
 
 
-def definition_sql(name: str, run_day: date = RUN_DAY, *, that_night: bool = False) -> str:
-    """One self-contained statement that computes relation ``name`` from the source tables."""
+def definition_sql(name: str, run_day: date = RUN_DAY, sources: str | None = None) -> str:
+    """One self-contained statement that computes relation ``name``; ``sources`` may be ``until`` or ``saved``."""
     relations: dict[str, str] = {}
     _add_with_inputs(name, relations)
     steps = ",\n".join(f"{relation} AS MATERIALIZED (\n{body})" for relation, body in relations.items())
-    if that_night:
+    if sources:
         for table, is_known in _KNOWN_THAT_NIGHT.items():
             steps = re.sub(rf"\bFROM {table}\b", lambda read: f"FROM ({read[0]} WHERE {is_known})", steps)
+    if sources == "saved":
+        steps = re.sub(r"\bFROM phone_whitelist\b", f"FROM ({_SAVED_PHONES})", steps)
     statement = f"WITH {steps}\nSELECT * FROM {name}".replace("$run_day", f"DATE '{run_day}'")
 
     def expanded(call: re.Match) -> str:
-        return f"({definition_sql(call[1], date.fromisoformat(call[3]), that_night=bool(call[2]))})"
+        return f"({definition_sql(call[1], date.fromisoformat(call[3]), call[2])})"
 
-    return re.sub(r"\$(\w+)\((until )?([\d-]+)\)", expanded, statement)
+    return re.sub(r"\$(\w+)\((?:(until|saved) )?([\d-]+)\)", expanded, statement)
 
 
 def _add_with_inputs(name: str, relations: dict[str, str]) -> None:

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringlink.concurrency import side_by_side
 from ringlink.jobs import cases, detection, history, publishing, reports, whitelists
-from ringlink.jobs.daily import DAILY_SOURCES, run_daily
+from ringlink.jobs.daily import DAILY_SOURCES, catch_up, run_daily
 from ringlink.jobs.features import build_features, build_population
 from ringlink.operators.joins import flag_listed, keep_listed
 from ringlink.plans.identities import IDENTITY
 from ringlink.plans.reports import intercepted_on, intercepted_orders, order_details_on
 from ringlink.plans.snapshot import Snapshot
-from ringlink.queries.defaults import BACKTESTED_DAYS, PREVIOUS_YEAR_END, RUN_DAY, STORED_RUN_DAYS
+from ringlink.queries.defaults import BACKTESTED_DAYS, EARLIER_RUN_DAY, PREVIOUS_YEAR_END, RUN_DAY, STORED_RUN_DAYS
 from ringlink.queries.rings import detect_rings
+from ringlink.sources import tables
 from ringlink.sources.catalog import Database
-from ringlink.sources.scratch import scratch_path
+from ringlink.sources.scratch import scratch_path, scratch_scope
 from ringlink.sources.warehouse import Warehouse
 
 
@@ -72,6 +73,44 @@ def cumulative_block_list(
     return publishing.publish_standing(snapshot, warehouse, max(run_days))
 
 
+def nightly_standing_runs(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    run_days: Sequence[date] = STORED_RUN_DAYS,
+    keep_superseded: int | None = 1,
+) -> DataFrame:
+    """Run the whole job night after night with the standing list, and return every night's archived list.
+
+    The result table, the archive and the current list are declared first, outside their database's folder, as a
+    warehouse team would. Given ``catalog:NAME``, the tables of that database are used as they are.
+    """
+    database = Database.at(spark, output_dir or "")
+    if database is None:
+        folder = output_dir or scratch_path(spark)
+        database = Database.create(spark, f"{folder}/database")
+        for table in (tables.RING_RESULTS, tables.LIST_ARCHIVE, tables.CURRENT_LIST):
+            database.declare(table, f"{folder}/declared/{table.name}")
+    warehouse = Warehouse(spark, database.location, keep_superseded)
+    catch_up(Snapshot.open(spark, source_dir), warehouse, run_days)
+    return history.list_history(warehouse)
+
+
+def block_list_changes(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    run_day: date = RUN_DAY,
+    earlier_run_day: date = EARLIER_RUN_DAY,
+) -> DataFrame:
+    """Publish two nights as they were, and show who entered or left the list through which ring, phone or exemption."""
+    snapshot, warehouse = Snapshot.open(spark, source_dir), Warehouse(spark, output_dir)
+    for night in (snapshot.until(earlier_run_day, phones_saved_on=earlier_run_day), snapshot.until(run_day)):
+        with scratch_scope(spark):
+            _model_and_publish(night, warehouse, night.last_day)
+    return history.compare_lists(warehouse, earlier_run_day, run_day)
+
+
 def block_list_backtest(
     spark: SparkSession, source_dir: str, run_days: Sequence[date] = BACKTESTED_DAYS, run_day: date = RUN_DAY
 ) -> DataFrame:

@@ -6,8 +6,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringlink.concurrency import side_by_side
 from ringlink.jobs import detection, history
 from ringlink.jobs.features import build_model_inputs
+from ringlink.plans.crews import buying_crews
 from ringlink.plans.snapshot import Snapshot
 from ringlink.queries.defaults import RUN_DAY, SWEPT_THRESHOLDS
 from ringlink.sources.warehouse import Warehouse
@@ -65,3 +67,14 @@ def edge_threshold_sweep(
 ) -> DataFrame:
     """Links, components and rings at several thresholds for a strong link, to tune the model."""
     return Snapshot.open(spark, source_dir).model(run_day).threshold_sweep(thresholds)
+
+
+def lockstep_buying_groups(spark: SparkSession, source_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """Crews that keep buying the same goods within minutes of each other, with the ring of each member who is in one."""
+    snapshot = Snapshot.open(spark, source_dir)
+    crews, rings = side_by_side(
+        spark,
+        lambda: buying_crews(snapshot.orders, snapshot.lines, snapshot.rules),
+        lambda: snapshot.model(run_day).rings.select("member_id", "ring_id"),
+    )
+    return crews.join(rings, "member_id", "left").select(*crews.columns, "ring_id")

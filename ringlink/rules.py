@@ -58,6 +58,8 @@ class RingRules:
     """Kept members that a component needs to be a ring."""
     busy_above: int = 2
     """Ring members active in a clock hour before it can be a peak."""
+    lockstep_seconds: int = 300
+    """Two members who buy the same goods less than this far apart meet. It must divide a day."""
     tile_side: int = TILE_SIDE
     """About the most members that are compared with each other in one place. It never affects a result."""
 

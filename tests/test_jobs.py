@@ -192,6 +192,20 @@ def test_a_lapsed_ring_stays_on_the_standing_list_with_its_scores_and_is_reporte
     assert dict(rows_of(changes, "previous_ring_id", "change")) == {100: "same", 150: "same", 200: "same", 500: "gone"}
 
 
+def test_a_lapsed_ring_survives_the_daily_job_if_that_keeps_the_standing_list(shop_dir, warehouse):
+    places = ["--sources", shop_dir, "--output", warehouse.folder]
+    cli.main(["backfill", *places, "--run-days", str(DAY_BEFORE)])
+    cli.main(["daily", *places, "--run-day", str(RUN_DAY), "--standing"])
+    assert values_of(warehouse.read(tables.CURRENT_LIST), "member_id") == LISTED | set(shop.LAPSED_RING)
+
+    first, _ = warehouse.versions(tables.CURRENT_LIST)
+    cli.main(["restore", "--output", warehouse.folder, "--table", "block_list", "--version", first.name])
+    assert values_of(warehouse.read(tables.CURRENT_LIST), "member_id") == LISTED
+    cli.main(["versions", "--output", warehouse.folder, "--table", "block_list"])
+    (listing,) = Path(warehouse.path("reports/versions/block_list")).glob("*.tsv")
+    assert [line.split("\t")[2] for line in listing.read_text().splitlines()] == ["is_live", "false", "true"]
+
+
 def test_single_members_phones_and_rings_are_looked_up_in_the_stored_tables(spark, shop_dir, warehouse):
     asked = cases.cases_of(spark, members=[shop.TRUSTED, shop.STRANGERS[0], 31337], phones=["p150"], rings=[200])
     found = cases.look_up_cases(warehouse, RUN_DAY, asked, Snapshot.open(spark, shop_dir).members)

@@ -1,65 +1,166 @@
-"""PageRank and label propagation on a stored table of undirected ``member_a``, ``member_b`` edges, each listed once."""
+"""PageRank and label propagation on a stored table of undirected ``member_a``, ``member_b`` edges, each listed once.
 
-from pyspark.sql import DataFrame
+Further edges may be given as pairs of ``bundles``. Whatever their members send is then summed per bundle and sent once.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringlink.operators.joins import skew_join
-from ringlink.sources.scratch import materialise, measure
+from ringlink.operators.bundles import Bundles
+from ringlink.operators.joins import broadcast_if_small, skew_join
+from ringlink.session import session_with
+from ringlink.sources.scratch import materialise, materialise_bucketed, measure
+
+ARCS_PER_TASK = 2_000_000
 
 _STEPS_PER_JOB = 8
+_ARCS = "stack(2, member_a, member_b, member_b, member_a) AS (source, target)"
+
+# Any replanning would give up the partitioning that the shares have in common with the stored arcs.
+_CO_PARTITIONED = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.sources.bucketing.enabled": "true",
+}
+
+
+class _BucketedArcs:
+    """Arcs, stored once in buckets by ``source``. Those of a source that would crowd its bucket take several lanes."""
 
+    def __init__(self, arcs: DataFrame, session: SparkSession, lane_arcs: int | None):
+        self._hubs, self._key = None, ["source"]
+        if lane_arcs:
+            lanes = arcs.groupBy("source").agg(F.expr(f"int(ceil(count(*) / {lane_arcs})) AS lanes"))
+            if not (hubs := materialise(lanes.where("lanes > 1"))).isEmpty():
+                self._hubs, self._key = broadcast_if_small(hubs), ["source", "lane"]
+                lane = "pmod(hash(target), coalesce(lanes, 1)) AS lane"
+                arcs = skew_join(arcs, self._hubs, "source", "left").selectExpr(*arcs.columns, lane)
+        self._stored = materialise_bucketed(arcs, self._key, session)
 
-def page_rank(edges: DataFrame, reset: float = 0.15, tolerance: float = 0.001) -> DataFrame:
+    def send(self, values: DataFrame, *aggregates: str) -> DataFrame:
+        """Pass each ``source``'s values along its arcs, and aggregate them at the targets, the next sources."""
+        if self._hubs is not None:
+            lane = "explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane"
+            laned = values.join(self._hubs, "source", "left").selectExpr(*values.columns, lane)
+            values = laned.repartition(*self._key)
+        arrived = self._stored.join(values.hint("shuffle_hash"), self._key)
+        return arrived.groupBy("target").agg(*map(F.expr, aggregates)).withColumnRenamed("target", "source")
+
+
+def page_rank(
+    edges: DataFrame,
+    bundles: Bundles | None = None,
+    reset: float = 0.15,
+    tolerance: float = 0.001,
+    arcs_per_task: int = ARCS_PER_TASK,
+) -> DataFrame:
     """``member_id``, ``page_rank`` and ``degree`` after the first step that moves no rank by more than ``tolerance``.
 
-    All ranks start at 1. Several steps run as one job, which shuffles the arcs once: each vertex passes its earlier
-    ranks to itself along its loop, so that the step at which to stop can be picked afterwards.
+    All ranks start at 1. The arcs are shuffled once, into buckets, and each step sends only the current shares to them.
+    Several steps run as one job and note in a bit mask which of them still moved a rank; the last job is then repeated
+    up to the first that did not.
     """
-    arcs, degrees = _arcs_and_degrees(edges)
-    history = degrees.selectExpr("member_id", "degree", "1D AS rank_0")
+    vertices = _vertices(edges, bundles)
+    hops = _hops(edges, bundles, vertices)
+    spark = edges.sparkSession
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(max(arcs.count() for arcs in hops) // arcs_per_task + 1, most_buckets)
+    session = session_with(spark, {**_CO_PARTITIONED, "spark.sql.shuffle.partitions": str(buckets)})
+    stored = [_BucketedArcs(arcs, session, arcs_per_task // 4 + 1 if buckets > 1 else None) for arcs in hops]
+
+    def after(steps: int, ranks: DataFrame) -> DataFrame:
+        ranks = ranks.selectExpr("source", "degree", "page_rank", "0 AS moved")
+        for step in range(steps):
+            ranks = _next_ranks(stored, ranks, reset).selectExpr(
+                "source", "degree", "page_rank", f"moved | if(move > {tolerance}D, {1 << step}, 0) AS moved"
+            )
+        return materialise(ranks, read_in=spark)
+
+    ranks = vertices.selectExpr("member_id AS source", "degree", "1D AS page_rank")
     while True:
-        for step in range(_STEPS_PER_JOB):
-            history = _with_next_rank(arcs, history, step, reset)
-        history = materialise(history)
-        moves = {f"rank_{step + 1}": f"max(abs(rank_{step + 1} - rank_{step}))" for step in range(_STEPS_PER_JOB)}
-        for rank, largest_move in measure(history, **moves).items():
-            if largest_move is None or largest_move <= tolerance:
-                return history.selectExpr("member_id", f"{rank} AS page_rank", "degree")
-        history = history.selectExpr("member_id", "degree", f"rank_{_STEPS_PER_JOB} AS rank_0")
-
-
-def _with_next_rank(arcs: DataFrame, history: DataFrame, step: int, reset: float) -> DataFrame:
-    kept = (f"max(if(member_id = neighbour, {column}, NULL)) AS {column}" for column in history.columns[1:])
-    received = f"sum(if(member_id = neighbour, 0, rank_{step} / degree))"
-    return (
-        skew_join(arcs, history, "member_id")
-        .groupBy("neighbour")
-        .agg(*map(F.expr, kept), F.expr(f"{reset}D + {1 - reset}D * {received} AS rank_{step + 1}"))
-        .withColumnRenamed("neighbour", "member_id")
-    )
-
-
-def propagate_labels(edges: DataFrame, steps: int) -> DataFrame:
+        later = after(_STEPS_PER_JOB, ranks)
+        moved = measure(later, moved="coalesce(bit_or(moved), 0)")["moved"]
+        if (steps := (moved ^ (moved + 1)).bit_length()) <= _STEPS_PER_JOB:
+            final = later if steps == _STEPS_PER_JOB else after(steps, ranks)
+            return final.selectExpr("source AS member_id", "page_rank", "degree")
+        ranks = later
+
+
+def _next_ranks(hops: Sequence[_BucketedArcs], ranks: DataFrame, reset: float) -> DataFrame:
+    shares, moved = ranks.selectExpr("source", "page_rank / degree AS share", "moved"), "bit_or(moved) AS moved"
+    for arcs in hops[:-1]:
+        shares = arcs.send(shares, "sum(share) AS share", moved)
+    rank = f"{reset}D + {1 - reset}D * sum(share * weight)"
+    move = f"abs({rank} - max(share * degree)) AS move"
+    return hops[-1].send(shares, "max(degree) AS degree", f"{rank} AS page_rank", move, moved)
+
+
+def _hops(edges: DataFrame, bundles: Bundles | None, vertices: DataFrame) -> list[DataFrame]:
+    """The tables of arcs through which a share passes in one step: with bundles, into them, across, and out again.
+
+    The last has a ``weight`` per arc. Its loops, which alone have a ``degree``, tell each vertex its own old share, and
+    take that share back where a clique has delivered it with the others.
+    """
+    arcs = edges.selectExpr(_ARCS)
+    loop = ("member_id AS target", "-int(in_clique) AS weight", "degree")
+    if bundles is None:
+        return [vertices.selectExpr("member_id AS source", *loop).union(arcs.selectExpr("*", "1", "NULL"))]
+    name, own_name = "string(member_id)", "concat(member_id, ' itself')"
+    senders = vertices.selectExpr("member_id", f"{name} AS name").union(bundles.memberships.drop("smallest"))
+    senders = materialise(senders)
+    across = vertices.selectExpr(f"{name} AS source", f"{own_name} AS target")
+    return [
+        senders.toDF("source", "target"),
+        across.union(arcs.selectExpr("string(source)", "string(target)")).union(bundles.arcs.select("bundle", "other")),
+        vertices.selectExpr(f"{own_name} AS source", *loop).union(senders.selectExpr("name", "member_id", "1", "NULL")),
+    ]
+
+
+def propagate_labels(edges: DataFrame, bundles: Bundles | None = None, *, steps: int) -> DataFrame:
     """``member_id`` and ``label`` after ``steps`` simultaneous votes among each vertex and its neighbours.
 
     Every vertex starts with its own id as label, and ties go to the smallest label.
     """
-    arcs, degrees = _arcs_and_degrees(edges)
-    labels = degrees.selectExpr("member_id", "member_id AS label")
+    vertices = _vertices(edges, bundles)
+    # A clique's votes include each member's own.
+    loops = vertices.selectExpr("member_id", "member_id AS target", "int(NOT in_clique) AS votes")
+    arcs = loops.union(edges.selectExpr(_ARCS, "1"))
+    labels = vertices.selectExpr("member_id", "member_id AS label")
     for step in range(1, steps + 1):
-        votes = skew_join(arcs, labels, "member_id").groupBy("neighbour", "label").count()
-        labels = (
-            votes.groupBy("neighbour")
-            .agg(F.expr("min(struct(-count, label)).label AS label"))
-            .withColumnRenamed("neighbour", "member_id")
-        )
-        if step == steps or step % _STEPS_PER_JOB == 0:
+        votes = skew_join(arcs, labels, "member_id").groupBy("target", "label").agg(F.expr("sum(votes) AS votes"))
+        votes = votes.withColumnRenamed("target", "member_id")
+        if bundles:
+            votes = _with_bundled_votes(votes, labels, bundles)
+        labels = votes.groupBy("member_id").agg(F.expr("min(struct(-votes, label)).label AS label"))
+        if bundles or step == steps or step % _STEPS_PER_JOB == 0:
             labels = materialise(labels)
     return labels
 
 
-def _arcs_and_degrees(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both directions of every edge plus a loop at every vertex, and each vertex's number of edges."""
-    arcs = edges.selectExpr("stack(2, member_a, member_b, member_b, member_a) AS (member_id, neighbour)")
-    degrees = materialise(arcs.groupBy("member_id").agg(F.expr("count(*) AS degree")))
-    return arcs.union(degrees.selectExpr("member_id", "member_id AS neighbour")), degrees
+def _with_bundled_votes(votes: DataFrame, labels: DataFrame, bundles: Bundles) -> DataFrame:
+    """Add what reaches each member through bundles, for the labels that can win.
+
+    All members of a smallest bundle hear the same votes that way. So only its favourite can win with one of them, or a
+    label that this member also hears along an edge.
+    """
+    memberships = bundles.memberships
+    cast = skew_join(memberships, labels, "member_id").groupBy(F.expr("bundle AS other"), "label").count()
+    listeners = skew_join(bundles.arcs, memberships.select("bundle", "smallest").distinct(), "bundle")
+    heard = skew_join(cast, listeners, "other").groupBy("smallest", "label").agg(F.expr("sum(count) AS heard"))
+    heard = materialise(heard.withColumnRenamed("smallest", "bundle"))
+    favourites = heard.groupBy("bundle").agg(F.expr("min(struct(-heard, label)).label"), F.expr("max(heard)"))
+    along_edges = skew_join(skew_join(votes, bundles.placements, "member_id", "left"), heard, ["bundle", "label"], "left")
+    totals = along_edges.selectExpr("member_id", "label", "votes + coalesce(heard, 0) AS votes")
+    return totals.union(skew_join(bundles.placements, favourites, "bundle").drop("bundle"))
+
+
+def _vertices(edges: DataFrame, bundles: Bundles | None) -> DataFrame:
+    """Each ``member_id`` with its ``degree``, and whether it is ``in_clique``: in a bundle paired with itself."""
+    ends = edges.selectExpr("explode(array(member_a, member_b)) AS member_id", "1L AS degree", "false AS in_clique")
+    totals = F.expr("sum(degree) AS degree"), F.expr("any(in_clique) AS in_clique")
+    if bundles:
+        arcs = bundles.arcs.selectExpr("bundle", "partners AS degree", "bundle = other AS in_clique")
+        ends = ends.union(skew_join(bundles.memberships, arcs.groupBy("bundle").agg(*totals), "bundle")[ends.columns])
+    return materialise(ends.groupBy("member_id").agg(*totals))

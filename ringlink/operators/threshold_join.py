@@ -7,27 +7,32 @@ Holders of a small key are compared directly. For a hub, such as a carrier gatew
 2. The hub is cut into blocks of members who could earn that bonus; see :mod:`ringlink.operators.hub_blocks`.
 3. Fixed-size fingerprints of each member's keys discard hopeless pairs inside the join. The few that remain have
    their shared hubs looked up exactly.
+4. Where a block stays too crowded for one tile, its members can be dealt with in bundles instead of one by one; see
+   :mod:`ringlink.operators.bundles`.
 
 No step loses a qualifying pair.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringlink.concurrency import stage
-from ringlink.operators.components import connected_components
+from ringlink.operators import bundles
+from ringlink.operators.bundled_graph import BundledGraph
 from ringlink.operators.held_keys import KEY, PROBE, HeldKeys, look_up_shared, merge_evidence
 from ringlink.operators.hub_blocks import MEET_HERE, among_about, hub_blocks
-from ringlink.operators.joins import skew_join
+from ringlink.operators.joins import flag_listed, skew_join
 from ringlink.operators.tiles import spread_join, tiled_join
 from ringlink.session import scoped_settings
 from ringlink.sources.scratch import materialise
 
 _PAIR = ("member_a", "member_b")
+_ENDS = ("least(a.member_id, b.member_id) AS member_a", "greatest(a.member_id, b.member_id) AS member_b")
 _ANCHORS_PER_ROUND = (32, 256)
+_LEAVES_PER_TILE = 4
 
 # Inferring constraints takes time exponential in the columns of a condition, and pair scores have dozens.
 _PLANNING = {"spark.sql.constraintPropagation.enabled": "false"}
@@ -44,11 +49,6 @@ def _may_share(kind: int) -> str:
     return f"(a.marks_{word} & b.marks_{word} & {mask}L) <> 0"
 
 
-def _components_of(found: list[DataFrame]) -> DataFrame:
-    edges = reduce(DataFrame.union, found).select(*_PAIR)
-    return connected_components(materialise(edges.distinct()) if found[1:] else edges)
-
-
 class ThresholdJoin:
     """The pairs with at least ``min_total`` points, ``min_bonus`` of them from the bonus and ``min_base`` from keys.
 
@@ -70,25 +70,43 @@ class ThresholdJoin:
         with scoped_settings(self._traits.sparkSession, _PLANNING):
             return self._pairs(self._all_candidates)
 
+    def graph(self, higher_totals: Sequence[int] = ()) -> BundledGraph:
+        """Exactly the links of :meth:`pairs`, with those among crowds in bundles. It also serves the ``higher_totals``."""
+        with scoped_settings(self._traits.sparkSession, _PLANNING):
+            return BundledGraph.of(*self._listed_and_bundled([self._min_total, *higher_totals]), self._min_total)
+
     def components(self, min_degree: int = 1) -> DataFrame:
         """``member_id``, ``component_id`` and ``has_min_degree`` in the graph of :meth:`pairs`.
 
-        A farm of look-alike accounts is a clique whose pairs are too many to list. So in a block too crowded for one
-        tile, members first meet only a few anchors. Those who then have ``min_degree`` partners and lie in one
-        component have nothing to learn from each other: they become one party. The search is repeated between parties,
-        without the keys that only one of them holds and with blocks cut by the tests that tell them apart.
+        Without exact degrees even a farm too irregular for bundles is cheap. In a block too crowded for one tile,
+        members first meet only a few anchors. Those who then have ``min_degree`` partners and lie in one component have
+        nothing to learn from each other: they become one party. The search is repeated between parties, without the
+        keys that only one of them holds and with blocks cut by the tests that tell them apart. Parties that still crowd
+        a block, because they only just miss each other, are kept apart by the ranges of their traits.
         """
         with scoped_settings(self._traits.sparkSession, _PLANNING):
             search, found = self, []
             for anchors in sorted({min(count, self._keys.tile_side) for count in _ANCHORS_PER_ROUND}):
-                if not search._keys.has_hubs or search._blocks.where(self._is_crowded).isEmpty():
+                if not search._has_crowds:
                     break
                 found.append(search._pairs(partial(search._anchor_candidates, anchors)))
-                search = search._between_parties(_components_of(found).where(f"degree >= {min_degree}"))
-            found.append(search._pairs(search._outsider_candidates if found else search._all_candidates))
-            labelled = _components_of(found)
+                search = search._between_parties(self._components_of(found).where(f"degree >= {min_degree}"))
+            listed, bundled = search._listed_and_bundled([self._min_total])
+            labelled = self._components_of([*found, listed], bundled)
         return labelled.selectExpr("member_id", "component_id", f"degree >= {min_degree} AS has_min_degree")
 
+    def _components_of(self, found: list[DataFrame], bundled: bundles.Bundles | None = None) -> DataFrame:
+        listed = materialise(reduce(DataFrame.union, found).distinct()) if found[1:] else found[0]
+        return BundledGraph.of(listed, bundled, self._min_total).components()
+
+    @stage
+    def _has_crowds(self) -> bool:
+        return self._keys.has_hubs and not self._blocks.where(self._is_crowded).isEmpty()
+
+    @property
+    def _crowd(self) -> DataFrame:
+        return self._blocks.where(self._is_crowded).select("member_id").distinct()
+
     @property
     def _is_crowded(self) -> str:
         return f"block_size > {self._keys.tile_side}"
@@ -103,23 +121,76 @@ class ThresholdJoin:
     def _anchor_candidates(self, anchors: int) -> DataFrame:
         return self._hub_candidates(self._blocks, f"NOT {self._is_crowded} OR {among_about(anchors)}", str(anchors))
 
-    def _outsider_candidates(self) -> DataFrame:
-        """All pairs of a block but those within its largest party."""
-        mains = (
-            skew_join(self._blocks, self._profiles.select("member_id", "party"), "member_id")
-            .groupBy("block", "party")
-            .count()
-            .groupBy("block")
-            .agg(F.expr("max(struct(count, party)).party AS main"), F.expr("sum(count) - max(count) AS outsiders"))
+    def _listed_and_bundled(self, totals: Sequence[int]) -> tuple[DataFrame, bundles.Bundles | None]:
+        """The settled pairs of bundles among the crowd, and a listing of at least all other pairs."""
+        if not self._has_crowds:
+            return self._pairs(self._all_candidates), None
+
+        crowd = self._bundled_crowd()
+        meeting = self._meeting_bundles(crowd).where(f"base_points >= {self._min_base}")
+        needs = [f"greatest({self._min_bonus}, {total} - base_points)" for total in sorted(totals)]
+        found = bundles.settle(crowd, meeting, self._scoring, needs, max(self._keys.tile_side // _LEAVES_PER_TILE, 1))
+        roomy = flag_listed(self._blocks.where(f"NOT {self._is_crowded}"), crowd, "member_id", "in_crowd")
+        others = self._hub_candidates(roomy, chosen="NOT in_crowd", chosen_count="block_size")
+        unsettled = self._bundle_candidates(found.where("NOT is_settled"))
+        return self._pairs(partial(others.union, unsettled)), found.where("is_settled")
+
+    def _bundled_crowd(self) -> DataFrame:
+        """The profiles of all members of crowded blocks, with a first ``bundle`` and as ``team`` a party of several."""
+        crowd = self._profiles.join(self._crowd, "member_id")
+        teams = crowd.groupBy("party").count().where("count > 1").selectExpr("party", "party AS team")
+        crowd = materialise(skew_join(crowd, teams, "party", "left"))
+        return materialise(crowd.join(bundles.first_bundles(crowd, self._keys.hubs), "member_id"))
+
+    def _meeting_bundles(self, crowd: DataFrame) -> DataFrame:
+        """The hopeful pairs of bundles that share a block, with their base points. Each bundle's head speaks for it.
+
+        The bundles of a block's largest team are not even tried on each other.
+        """
+        ranges = bundles.trait_ranges(crowd, self._scoring).withColumnRenamed("head", "member_id")
+        heads = ranges.join(crowd.drop("bundle", *(test.column for test in self._scoring.tests)), "member_id")
+        filed = materialise(
+            skew_join(self._blocks, crowd.select("member_id", "bundle", "team"), "member_id")
+            .groupBy("block", "failed_tests", "bundle", "team")
+            .agg(F.expr("bit_and(guest_tests) AS guest_tests"))
+        )
+        teams = filed.groupBy("block", "team").count().selectExpr("*", "nvl2(team, count, 0) AS together")
+        blocks = teams.groupBy("block").agg(
+            F.expr("max(struct(together, team)).team AS main"),
+            F.expr("sum(count) AS filed"),
+            F.expr("sum(count) - max(together) AS outsiders"),
+        )
+        sides = skew_join(skew_join(filed.drop("team"), blocks.where("outsiders > 0"), "block"), heads, "bundle")
+        sides = materialise(sides.selectExpr("*", "nvl(team <> main, true) AS is_chosen"))
+        bonus = bundles.best_bonus(self._scoring, forbidden="a.failed_tests")
+        condition = (
+            f"(a.member_id <= b.member_id OR NOT b.is_chosen) AND {MEET_HERE} AND nvl(a.team <> b.team, true) "
+            f"AND {bonus} >= {self._bonus_needed(self._scoring.base_points(_may_share))}"
+        )
+        met = tiled_join(sides.where("is_chosen"), sides, ["block"], "outsiders", "filed", condition, self._keys.tile_side)
+        return look_up_shared(merge_evidence(met.selectExpr(*_ENDS, PROBE)), self._keys.hubs).selectExpr(
+            *(f"{bundles.named_after(f'member_{side}')} AS bundle_{side}" for side in "ab"),
+            f"{self._scoring.mask_points('found_kinds')} AS base_points",
         )
-        return self._hub_candidates(skew_join(self._blocks, mains, "block"), "party <> main", "outsiders")
+
+    def _bundle_candidates(self, unsettled: bundles.Bundles) -> DataFrame:
+        """The pairs of members across ``unsettled`` bundles that qualify by their hubs."""
+        members = unsettled.placements.join(self._profiles, "member_id")
+        blocks = unsettled.pairs.selectExpr("*", "concat_ws(' ', bundle_a, bundle_b) AS block")
+        a, b = (
+            skew_join(blocks.selectExpr("block", "size_a", "size_b", "base_points", f"{end} AS bundle"), members, "bundle")
+            for end in bundles.BUNDLE_PAIR
+        )
+        qualifies = f"{self._scoring.bonus()} >= {self._bonus_needed('a.base_points')}"
+        condition = f"(a.bundle <> b.bundle OR a.member_id < b.member_id) AND {qualifies}"
+        met = tiled_join(a, b, ["block"], "size_a", "size_b", condition, self._keys.tile_side)
+        return self._as_evidence(met, kinds="0L")
 
     def _between_parties(self, settled: DataFrame) -> "ThresholdJoin":
         """The search for what is still open: pairs in crowded blocks, unless both are ``settled`` in one component."""
         names = settled.groupBy("component_id").agg(F.expr("min(member_id) AS party"))
         named = skew_join(settled, names, "component_id")
-        crowd = self._blocks.where(self._is_crowded).select("member_id").distinct()
-        parties = crowd.join(named, "member_id", "left").selectExpr("member_id", "coalesce(party, member_id) AS party")
+        parties = self._crowd.join(named, "member_id", "left").selectExpr("member_id", "nvl(party, member_id) AS party")
         traits = materialise(parties.join(self._profiles.drop("party"), "member_id"))
         keys = self._keys.between(traits.select("member_id", "party"))
         return ThresholdJoin(keys, traits, self._min_total, self._min_bonus, self._min_base)
@@ -178,13 +249,7 @@ class ThresholdJoin:
         return f"a.party <> b.party AND {bonus} >= {self._bonus_needed(self._scoring.base_points(_may_share))}"
 
     def _as_evidence(self, met: DataFrame, kinds: str) -> DataFrame:
-        return met.selectExpr(
-            "least(a.member_id, b.member_id) AS member_a",
-            "greatest(a.member_id, b.member_id) AS member_b",
-            PROBE,
-            f"{self._scoring.bonus()} AS bonus_points",
-            f"{kinds} AS kinds",
-        )
+        return met.selectExpr(*_ENDS, PROBE, f"{self._scoring.bonus()} AS bonus_points", f"{kinds} AS kinds")
 
     def _qualifying(self, evidence: DataFrame) -> DataFrame:
         pairs, shared = merge_evidence(evidence), "kinds"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ringlink.concurrency import side_by_side, stage
 from ringlink.operators import pair_census
-from ringlink.operators.components import connected_components
+from ringlink.operators.bundled_graph import BundledGraph
 from ringlink.operators.graph_walks import page_rank, propagate_labels
 from ringlink.operators.held_keys import HeldKeys
 from ringlink.operators.joins import skew_join, with_group_size
@@ -18,10 +18,6 @@ from ringlink.rules import DEFAULT_RULES, RingRules
 from ringlink.sources.scratch import materialise
 
 
-def _edges(search: ThresholdJoin) -> DataFrame:
-    return search.pairs().select("member_a", "member_b")
-
-
 def _linked_members(keys: HeldKeys, traits: DataFrame, rules: RingRules) -> DataFrame:
     search = ThresholdJoin(keys, traits, rules.total_above + 1, rules.bonus_above + 1, rules.min_base_points)
     return search.components(min_degree=rules.degree_above + 1)
@@ -63,6 +59,10 @@ class LinkGraph:
     def _strong_search(self) -> ThresholdJoin:
         return self._search(self.rules.total_above, self.rules.bonus_above)
 
+    @stage
+    def _strong_graph(self) -> BundledGraph:
+        return self._strong_search.graph()
+
     def links(self) -> DataFrame:
         """Every linked pair with its base points. Nothing else in the model needs this full listing."""
         return pair_census.list_pairs(self._keys, self.rules.min_base_points)
@@ -75,13 +75,13 @@ class LinkGraph:
 
     def link_histogram(self) -> DataFrame:
         """Per value of the base points, the number of links and how many of them are strong."""
-        strong = self.strong_links().groupBy("base_points").agg(F.expr("count(*) AS strong_count"))
+        strong = self._strong_graph.count_by_base_points().withColumnRenamed("links", "strong_count")
         counts = pair_census.count_pairs(self._keys, self.rules.min_base_points)
         return counts.join(strong, "base_points", "left").fillna({"strong_count": 0})
 
     def components(self) -> DataFrame:
         """Each strongly linked member with its component, that component's size, and its exact degree."""
-        sized = with_group_size(connected_components(_edges(self._strong_search)), ["component_id"], "component_size")
+        sized = with_group_size(self._strong_graph.components(), ["component_id"], "component_size")
         return sized.select("member_id", "component_id", "component_size", "degree")
 
     @stage
@@ -105,17 +105,16 @@ class LinkGraph:
 
     def communities(self, steps: int) -> DataFrame:
         """Split components into densely linked crews by ``steps`` of label propagation."""
-        edges = _edges(self._strong_search)
-        components, labels = side_by_side(
-            edges.sparkSession, partial(connected_components, edges), partial(propagate_labels, edges, steps)
-        )
+        graph = self._strong_graph
+        propagate = partial(propagate_labels, graph.edges, graph.bundles, steps=steps)
+        components, labels = side_by_side(self.features.sparkSession, graph.components, propagate)
         sized = with_group_size(labels.withColumnRenamed("label", "community_id"), ["community_id"], "community_size")
         return components.drop("degree").join(sized, "member_id")
 
     def central_members(self, places: int) -> DataFrame:
         """The members with the highest PageRank among the links with a high total, whatever their bonus."""
-        edges = _edges(self._search(self.rules.total_above, bonus_above=-1))
-        ranks = page_rank(edges).selectExpr("-round(page_rank, 9) AS position", "member_id", "page_rank", "degree")
+        graph = self._search(self.rules.total_above, bonus_above=-1).graph()
+        ranks = page_rank(graph.edges, graph.bundles).selectExpr("-round(page_rank, 9) AS position", "*")
         leaders = ranks.orderBy("position", "member_id").limit(places)
         return leaders.selectExpr("posexplode(sort_array(collect_list(struct(*)))) AS (index, leader)").selectExpr(
             "index + 1 AS place", "leader.member_id", "leader.page_rank", "leader.degree"
@@ -123,13 +122,14 @@ class LinkGraph:
 
     def threshold_sweep(self, thresholds: Sequence[int]) -> DataFrame:
         """One summary row per alternative to ``total_above``. Links are searched once, at the lowest."""
-        edges = self._search(min(thresholds), self.rules.bonus_above).pairs()
-        steps = (partial(self._summary_at, edges, threshold) for threshold in thresholds)
-        return reduce(DataFrame.union, side_by_side(edges.sparkSession, *steps))
+        graph = self._search(min(thresholds), self.rules.bonus_above).graph([above + 1 for above in thresholds])
+        steps = (partial(self._summary_at, graph, threshold) for threshold in thresholds)
+        return reduce(DataFrame.union, side_by_side(self.features.sparkSession, *steps))
 
-    def _summary_at(self, edges: DataFrame, threshold: int) -> DataFrame:
+    def _summary_at(self, graph: BundledGraph, threshold: int) -> DataFrame:
         components = (
-            connected_components(edges.where(f"total_points > {threshold}"))
+            graph.at_least(threshold + 1)
+            .components()
             .groupBy("component_id")
             .agg(F.expr("sum(degree) AS ends"), F.expr(f"count_if(degree > {self.rules.degree_above}) AS kept"))
         )

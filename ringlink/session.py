@@ -55,6 +55,14 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with other runtime settings, which no job of the original notices."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside the block. The last thread to leave such a block puts back what was there."""

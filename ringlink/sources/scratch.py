@@ -5,7 +5,7 @@ the columns they need, and tells the optimiser its true size before a join is pl
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -63,11 +63,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.release()
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a stored table."""
+def materialise(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as a stored table, of their own session unless another is named."""
     path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (read_in or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def materialise_bucketed(rows: DataFrame, key: Sequence[str], read_in: SparkSession) -> DataFrame:
+    """:func:`materialise` with one bucket per shuffle partition of ``read_in``, whose joins on ``key`` leave it in place.
+
+    Only the catalog can describe buckets, so the table is entered there until its scan is planned.
+    """
+    spark, name = rows.sparkSession, f"ringlink_{uuid4().hex}"
+    buckets = int(read_in.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        writer = rows.repartition(buckets, *key).write.bucketBy(buckets, list(key))
+        writer.saveAsTable(name, "parquet", path=scratch_path(spark))
+        return read_in.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def materialise_all(*tables: DataFrame) -> list[DataFrame]:

@@ -1,12 +1,14 @@
 """Graph algorithms against plain Python, with task bounds small enough to force the distributed paths."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
+from ringlink.operators import graph_walks
 from ringlink.operators.components import EDGES_PER_TASK, connected_components
-from ringlink.operators.graph_walks import page_rank, propagate_labels
+from ringlink.operators.graph_walks import ARCS_PER_TASK, page_rank, propagate_labels
 from ringlink.sources.literals import literal_table
 from tests.support import assert_rows, settings, smallest_reachable
 
@@ -26,6 +28,25 @@ def neighbours_in(edges):
     return neighbours
 
 
+def plain_page_rank(edges, tolerance):
+    """Rows of vertex, rank and degree, and the number of steps."""
+    neighbours = neighbours_in(edges)
+    ranks, moved, steps = dict.fromkeys(neighbours, 1.0), float("inf"), 0
+    while moved > tolerance:
+        following = {v: 0.15 + 0.85 * sum(ranks[n] / len(neighbours[n]) for n in neighbours[v]) for v in ranks}
+        ranks, moved, steps = following, max(abs(following[v] - ranks[v]) for v in ranks), steps + 1
+    return [(vertex, rank, len(neighbours[vertex])) for vertex, rank in ranks.items()], steps
+
+
+def plain_labels(edges, steps):
+    neighbours = neighbours_in(edges)
+    labels = {vertex: vertex for vertex in neighbours}
+    for _ in range(steps):
+        votes = {v: Counter(labels[n] for n in [v, *neighbours[v]]) for v in labels}
+        labels = {v: min((-count, label) for label, count in votes[v].items())[1] for v in labels}
+    return labels.items()
+
+
 @pytest.mark.parametrize("edges_per_task", [60, EDGES_PER_TASK])
 def test_components_of_a_chain_a_star_and_a_random_graph(spark, edges_per_task):
     chain = [(n, n + 1) for n in range(200)]
@@ -46,25 +67,37 @@ def test_a_graph_without_edges_has_no_components_ranks_or_labels(spark):
     assert propagate_labels(edges, steps=2).isEmpty()
 
 
-@pytest.mark.parametrize(("tolerance", "expected_steps"), [(1.5, 2), (0.001, 47)])
-def test_page_rank_stops_all_components_at_the_same_step(spark, tolerance, expected_steps):
+@pytest.mark.parametrize(("tolerance", "expected_steps", "arcs_per_task"), [(1.5, 2, 50), (0.001, 47, ARCS_PER_TASK)])
+def test_page_rank_stops_all_components_at_the_same_step(spark, tolerance, expected_steps, arcs_per_task):
     slow_small_star = [(100, 101), (100, 102), (100, 103)]
     edges = random_edges(range(25), 70, seed=4) + slow_small_star + [(n, n + 1) for n in range(200, 240, 2)]
-    neighbours = neighbours_in(edges)
-    ranks, moved, steps = dict.fromkeys(neighbours, 1.0), 2.0, 0
-    while moved > tolerance:
-        following = {v: 0.15 + 0.85 * sum(ranks[n] / len(neighbours[n]) for n in neighbours[v]) for v in ranks}
-        ranks, moved, steps = following, max(abs(following[v] - ranks[v]) for v in ranks), steps + 1
+    expected, steps = plain_page_rank(edges, tolerance)
     assert steps == expected_steps
-    found = page_rank(literal_table(spark, edges, EDGE), tolerance=tolerance)
-    assert_rows(found, [(vertex, rank, len(neighbours[vertex])) for vertex, rank in ranks.items()])
+    assert_rows(page_rank(literal_table(spark, edges, EDGE), tolerance=tolerance, arcs_per_task=arcs_per_task), expected)
+
+
+@pytest.mark.parametrize("spokes", [0, 300], ids=["without a hub", "with a hub"])
+def test_page_rank_buckets_its_arcs_once_and_evenly_and_never_shuffles_them_again(spark, monkeypatch, spokes):
+    plans, tables, store, bucket = [], [], graph_walks.materialise, graph_walks.materialise_bucketed
+
+    def watched(rows, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows, **options)
+
+    monkeypatch.setattr(graph_walks, "materialise", watched)
+    monkeypatch.setattr(graph_walks, "materialise_bucketed", lambda *given: tables.append(bucket(*given)) or tables[-1])
+    edges = random_edges(range(300), 400, seed=6) + [(n, 1000) for n in range(spokes)]
+    expected, steps = plain_page_rank(edges, tolerance=0.05)
+    assert_rows(page_rank(literal_table(spark, edges, EDGE), tolerance=0.05, arcs_per_task=250), expected)
+
+    (arcs,) = tables
+    assert arcs.groupBy("_metadata.file_name").count().agg({"count": "max"}).first()[0] < 1.6 * 250
+    scans = re.findall(r"ShuffledHashJoin \[source((?:.*\n)+?.*FileScan.*)", "\n".join(plans))
+    assert len(scans) >= steps > 8
+    assert all("Bucketed: true" in scan and "Exchange" not in scan for scan in scans)
+    assert not spark.catalog.listTables()
 
 
 def test_label_propagation_votes_simultaneously_with_ties_to_the_smallest(spark):
     edges = random_edges(range(60), 90, seed=5)
-    neighbours = neighbours_in(edges)
-    labels = {vertex: vertex for vertex in neighbours}
-    for _ in range(3):
-        votes = {v: Counter(labels[n] for n in [v, *neighbours[v]]) for v in labels}
-        labels = {v: min((-count, label) for label, count in votes[v].items())[1] for v in labels}
-    assert_rows(propagate_labels(literal_table(spark, edges, EDGE), steps=3), labels.items())
+    assert_rows(propagate_labels(literal_table(spark, edges, EDGE), steps=3), plain_labels(edges, steps=3))

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from ringlink.operators import components, threshold_join, tiles
+from ringlink.operators import bundled_graph, components, threshold_join, tiles
 from ringlink.operators.held_keys import KEY, HeldKeys
 from ringlink.operators.hub_blocks import hub_blocks
 from ringlink.operators.joins import with_group_size
@@ -94,9 +94,9 @@ def test_components_from_a_subset_of_the_pairs_equal_those_of_all_pairs(spark, s
 
 def test_a_farm_of_identical_accounts_is_found_without_listing_its_pairs(spark, monkeypatch):
     farm, edge_counts = spark.range(4000), []
-    components_of = threshold_join.connected_components
+    components_of = components.connected_components
     monkeypatch.setattr(
-        threshold_join, "connected_components", lambda edges: edge_counts.append(edges.count()) or components_of(edges)
+        bundled_graph, "connected_components", lambda edges: edge_counts.append(edges.count()) or components_of(edges)
     )
     keys = farm.selectExpr("id AS member_id", "'device' AS dimension", "'one' AS key_value", "4000L AS key_size")
     traits = farm.selectExpr("id AS member_id", "0 AS joined", "0 AS delay", "0 AS spent")
@@ -116,7 +116,7 @@ def search_farms(spark, monkeypatch, members, farms, device, spent):
         return join(left, right, *arguments)
 
     monkeypatch.setattr(threshold_join, "tiled_join", counting_join)
-    monkeypatch.setattr(threshold_join, "connected_components", lambda e: edges.append(e.count()) or components_of(e))
+    monkeypatch.setattr(bundled_graph, "connected_components", lambda e: edges.append(e.count()) or components_of(e))
     accounts = spark.range(members).selectExpr("id AS member_id", f"id % {farms} AS farm")
     held = f"stack(2, 'device', string({device}), 'town', 'one') AS (dimension, key_value)"
     keys = with_group_size(accounts.selectExpr("member_id", held), ["dimension", "key_value"], "key_size")
@@ -127,7 +127,11 @@ def search_farms(spark, monkeypatch, members, farms, device, spent):
     return sum(comparisons), max(edges)
 
 
-@pytest.mark.parametrize(("farms", "device", "spent"), [(2, "farm", "0"), (10, "farm", "0"), (2, "0", "farm * 100")])
+@pytest.mark.parametrize(
+    ("farms", "device", "spent"),
+    [(2, "farm", "0"), (10, "farm", "0"), (2, "0", "farm * 100"), (2, "0", "farm * 2.6 + member_id / 1e5")],
+    ids=["two devices", "ten devices", "far apart", "just missing each other"],
+)
 def test_twice_the_members_in_several_farms_of_one_block_cost_about_twice(spark, monkeypatch, farms, device, spent):
     small, large = (search_farms(spark, monkeypatch, members, farms, device, spent) for members in (3000, 6000))
     assert all(more < 2.7 * less for less, more in zip(small, large))

@@ -1,22 +1,28 @@
 """A Parquet table that is changed one numbered batch at a time, exactly once."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ringlink.concurrency import side_by_side
 from ringlink.operators.ranking import top_rows
 from ringlink.sources import files
 from ringlink.sources.literals import literal_table
 from ringlink.sources.scratch import materialise
 from ringlink.sources.tables import conform
-from ringlink.sources.versions import is_complete, write_complete
-from ringlink.streaming.keyed import Keys, clustered, with_bucket
+from ringlink.sources.versions import new_version_name
+from ringlink.streaming.keyed import PAGE_ROWS, Keys, SortedTable, needs_index
 
 Merge = Callable[[DataFrame], DataFrame]
 
-FOLD_EVERY = 24
+FOLD_EVERY = 8
+
+_MARKER = "_batch.json"
 
 
 def keep_all(rows: DataFrame) -> DataFrame:
@@ -34,13 +40,26 @@ def summed_per(key: Sequence[str], counts: Sequence[str]) -> Merge:
     return lambda rows: rows.groupBy(*key).agg(*map(F.expr, sums)).where(" OR ".join(f"{n} <> 0" for n in counts))
 
 
+class _Folder(NamedTuple):
+    """The merged changes of the batches from ``since`` to ``batch``, and if they are many, a copy per indexed column."""
+
+    batch: int
+    since: int
+    sorted_by: dict[str, SortedTable]
+
+
 class BatchTable:
     """Each batch adds a folder ``batch=N`` of changed rows, and reading applies ``merge`` to these.
 
-    A folder counts only once it is complete and is never written again, so a batch that is repeated after a stop
-    changes nothing. Every ``fold_every``-th batch stores the whole merged table, arranged by a hash of the column
-    ``located_by``, which bounds what a read must open. The folders before the previous fold then expire, if this object
-    wrote them; those of earlier runs are left alone.
+    A folder counts only once its marker is there and is never written again, so a batch that is repeated after a stop
+    changes nothing. Rows that are not ``visible`` after merging stand for deletions.
+
+    Every ``fold_every``-th batch also takes in the folders since the last such batch, every ``fold_every``-th of those
+    the ones since the last of its kind, and so on. So a read opens, and a row is rewritten in, a number of folders that
+    grows only with the logarithm of the batches. Folders that no recent batch needs then expire, if this object wrote
+    them; those of earlier runs are left alone.
+
+    A large folder is stored sorted and indexed once for each column in ``indexed_by``, by default the first.
     """
 
     def __init__(
@@ -49,23 +68,29 @@ class BatchTable:
         path: str,
         columns: str,
         merge: Merge = keep_all,
-        located_by: str | None = None,
+        indexed_by: Sequence[str] = (),
+        visible: str = "true",
         fold_every: int = FOLD_EVERY,
+        page_rows: int = PAGE_ROWS,
     ):
+        if fold_every < 2:
+            raise ValueError("A fold takes in at least two batches")
         self._spark = spark
         self._path = path
-        self._columns = columns
         self._schema = StructType.fromDDL(columns)
         self._merge = merge
-        self._located_by = located_by or self._schema.names[0]
+        self._indexed_by = indexed_by or self._schema.names[:1]
+        self._visible = visible
         self._fold_every = fold_every
+        self._page_rows = page_rows
+        self._opened: dict[int, _Folder] = {}
         self._written: dict[int, files.OwnedFolder] = {}
 
     def next_batch(self) -> int:
         """The number of the first batch that has not been committed."""
         names = files.child_names(self._spark, self._path)
         last = max((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), default=0)
-        return last + 1 if is_complete(self._spark, self._folder(last)) else last
+        return last + files.exists(self._spark, f"{self._location(last)}/{_MARKER}")
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as the changes of the next ``batch``, unless it is stored already."""
@@ -74,39 +99,91 @@ class BatchTable:
             raise ValueError(f"{self._path} needs batch {expected} before batch {batch}")
         if batch < expected:
             return
-        if not files.exists(self._spark, self._folder(batch)):
-            self._written[batch] = files.OwnedFolder(self._spark, self._folder(batch), lasting=True)
-        if batch == 0 or batch % self._fold_every:
-            write_complete(self._as_stored(rows), self._folder(batch))
-            return
-        whole = self._merge(self._changes(batch - 1).union(self._as_stored(rows).selectExpr("*", f"{batch}L")))
-        write_complete(clustered(self._as_stored(whole)), self._folder(batch))
-        for superseded in [written for written in self._written if written < batch - self._fold_every]:
-            self._written.pop(superseded).release()
+        rows, since = conform(rows, self._schema), self._first_folded_into(batch)
+        if since < batch:
+            rows = self._merge(self._changes(batch - 1, since).union(rows.selectExpr("*", f"{batch}L")))
+            rows = conform(rows if since else rows.where(self._visible), self._schema)
+        sorted_by = self._store(batch, rows)
+        marker = json.dumps({"since": since, "sorted_by": list(sorted_by)})
+        files.publish_text(self._spark, f"{self._location(batch)}/{_MARKER}", marker)
+        if since < batch:
+            self._expire_before(batch - self._fold_every)
 
     def commit_unseen(self, batch: int, rows: DataFrame) -> None:
-        """Commit the distinct ``rows`` that the table does not hold yet. ``located_by`` must have no nulls."""
+        """Commit the distinct ``rows`` that the table does not hold yet. The first indexed column must have no nulls."""
         rows = materialise(rows)
-        self.commit(batch, rows.subtract(self.read_matching(Keys(rows, self._located_by))))
+        self.commit(batch, rows.subtract(self.read_matching(Keys(rows, self._indexed_by[0]))))
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as of a recent batch, by default the last; later commits do not change the returned rows."""
-        return conform(self._merge(self._changes(as_of).drop("key_bucket")), self._schema)
+        return self._merged(self._changes(as_of))
 
     def read_matching(self, keys: Keys, as_of: int | None = None) -> DataFrame:
         """The part of :meth:`read` with these ``keys``, which merging must not change. Only that part is merged."""
-        return conform(self._merge(keys.find_in(self._changes(as_of), self._located_by)), self._schema)
+        if keys.on[0] not in self._indexed_by:
+            raise ValueError(f"{self._path} is not indexed by {keys.on[0]}")
+        return self._merged(keys.find_in(self._changes(as_of, keys=keys)))
 
-    def _folder(self, batch: int) -> str:
-        return f"{self._path}/batch={batch}"
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        return conform(self._merge(changes).where(self._visible), self._schema)
 
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        return with_bucket(conform(rows, self._schema), self._located_by)
+    def _location(self, batch: int) -> str:
+        return f"{self._path}/batch={batch}"
 
-    def _changes(self, as_of: int | None) -> DataFrame:
-        schema = f"{self._columns}, key_bucket int, batch bigint"
-        last = self.next_batch() - 1 if as_of is None else as_of
-        if last < 0:
-            return literal_table(self._spark, [], schema)
-        folders = map(self._folder, range(last - last % self._fold_every, last + 1))
-        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
+    def _first_folded_into(self, batch: int) -> int:
+        span = 1
+        while batch and batch % (span * self._fold_every) == 0:
+            span *= self._fold_every
+        return 0 if batch == span > 1 else batch - span + 1
+
+    def _store(self, batch: int, rows: DataFrame) -> Sequence[str]:
+        """Write the batch's folder, without its marker, and return the columns by which it is sorted."""
+        location = self._location(batch)
+        if files.exists(self._spark, location):
+            files.move(self._spark, location, f"{self._path}/_unfinished/{new_version_name()}")
+        staging = files.OwnedFolder(self._spark, f"{self._path}/_staging-{new_version_name()}")
+        rows.write.parquet(staging.path, mode="append")
+        stored = self._spark.read.schema(self._schema).parquet(f"{staging.path}/*.parquet")
+        if not needs_index(row_count := stored.count(), self._page_rows):
+            staging.keep_as(location)
+            self._written[batch] = staging
+            return ()
+        self._written[batch] = files.OwnedFolder(self._spark, location, lasting=True)
+        sort = partial(SortedTable.write, stored, row_count, page_rows=self._page_rows)
+        side_by_side(self._spark, *(partial(sort, key, f"{location}/by_{key}") for key in self._indexed_by))
+        staging.release()
+        return self._indexed_by
+
+    def _folders(self, last: int, since: int = 0) -> Iterator[_Folder]:
+        """The folders that together hold the batches from ``last`` back to ``since``."""
+        while last >= since:
+            if last not in self._opened:
+                location = self._location(last)
+                marker = json.loads(files.read_text(self._spark, f"{location}/{_MARKER}"))
+                copies = {key: SortedTable(self._spark, f"{location}/by_{key}", self._schema) for key in marker["sorted_by"]}
+                self._opened[last] = _Folder(last, marker["since"], copies)
+            yield (folder := self._opened[last])
+            last = folder.since - 1
+
+    def _changes(self, as_of: int | None, since: int = 0, keys: Keys | None = None) -> DataFrame:
+        """The unmerged rows with their ``batch``. Given ``keys``, pages that cannot hold one are left out."""
+        scans, plain = [], []
+        for batch, _, sorted_by in self._folders(self.next_batch() - 1 if as_of is None else as_of, since):
+            if not sorted_by:
+                plain.append(self._location(batch))
+            elif keys and keys.on[0] in sorted_by:
+                scans.append(keys.pages_of(sorted_by[keys.on[0]]).selectExpr("*", f"{batch}L AS batch"))
+            else:
+                scans.append(next(iter(sorted_by.values())).rows.selectExpr("*", f"{batch}L AS batch"))
+        schema = f"{self._schema.toDDL()}, batch bigint"
+        if plain:
+            scans.append(self._spark.read.schema(schema).option("basePath", self._path).parquet(*plain))
+        return reduce(DataFrame.union, scans) if scans else literal_table(self._spark, [], schema)
+
+    def _expire_before(self, oldest_read: int) -> None:
+        needed = {folder.batch for folder in self._folders(oldest_read)}
+        for batch in {*self._opened, *self._written} - needed:
+            if batch < oldest_read:
+                self._opened.pop(batch, None)
+                if batch in self._written:
+                    self._written.pop(batch).release()

@@ -1,57 +1,75 @@
 """Clusters of members who are connected through devices, grown one delivery of sign-ins at a time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringlink.concurrency import side_by_side
 from ringlink.operators.components import connected_components
 from ringlink.operators.joins import skew_join
 from ringlink.sources.scratch import materialise, scratch_scope
 from ringlink.sources.warehouse import Warehouse
 from ringlink.streaming.batch_table import BatchTable
-from ringlink.streaming.keyed import Keys
+from ringlink.streaming.keyed import PAGE_ROWS, Keys
 
 
 class DeviceClusters:
-    """Every member and device seen together, with the smallest member id of their cluster.
+    """Every member and every device seen so far, each with the smallest member id of its cluster.
 
     A merge treats each stored cluster as a single vertex, so its graph is only as large as the new sign-ins, and it
-    writes only the new rows and those of clusters that were absorbed.
+    writes only the new rows and those of clusters that were absorbed. Both tables are indexed by their own key and by
+    cluster, so it reads little more than that either. A device is one row, however many members use it.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, page_rows: int = PAGE_ROWS):
+        def table(name: str, key: str, kind: str) -> BatchTable:
+            path, columns = warehouse.path(f"device_clusters/{name}"), f"{key} {kind}, cluster_id bigint"
+            merge = partial(_smallest_cluster, key)
+            return BatchTable(self._spark, path, columns, merge, indexed_by=[key, "cluster_id"], page_rows=page_rows)
+
         self._spark = warehouse.spark
-        columns = "member_id bigint, device_id string, cluster_id bigint"
-        path = warehouse.path("device_clusters")
-        self._table = BatchTable(self._spark, path, columns, _smallest_cluster, located_by="device_id")
+        self._members, self._devices = table("members", "member_id", "bigint"), table("devices", "device_id", "string")
 
     def next_delivery(self) -> int:
-        return self._table.next_batch()
+        return min(self._members.next_batch(), self._devices.next_batch())
 
     def members(self, as_of: int | None = None) -> DataFrame:
         """``member_id`` and ``cluster_id`` as of a recent delivery, by default the last."""
-        return self._table.read(as_of).select("member_id", "cluster_id").distinct()
+        return self._members.read(self.next_delivery() - 1 if as_of is None else as_of)
 
     def merge(self, delivery: int, sign_ins: DataFrame) -> None:
-        """Unite the clusters that ``sign_ins`` connect. Deliveries count from 0; repeating one changes nothing."""
+        """Unite the clusters that ``sign_ins`` connect. Deliveries count from 0; repeating one changes nothing.
+
+        Everything is read as of the delivery before, so a merge that stopped between the two tables can be repeated.
+        """
         if delivery < self.next_delivery():
             return
+        if delivery > self.next_delivery():
+            raise ValueError(f"Delivery {self.next_delivery()} must be merged before delivery {delivery}")
         with scratch_scope(self._spark):
             uses = materialise(sign_ins.select("member_id", "device_id").distinct())
-            united = connected_components(materialise(self._edges(uses))).drop("degree")
+            united = connected_components(materialise(self._edges(uses, delivery - 1))).drop("degree")
             absorbed = united.where("member_id <> component_id").withColumnRenamed("member_id", "cluster_id")
-            # An absorbed id is never a cluster's id again, so only current rows match the ids absorbed now.
-            moved = skew_join(self._table.read_matching(Keys(absorbed, "cluster_id")), absorbed, "cluster_id")
-            changes = skew_join(uses, united, "member_id").unionByName(moved.drop("cluster_id"))
-            self._table.commit(delivery, changes.withColumnRenamed("component_id", "cluster_id"))
+            placed, absorbed_ids = skew_join(uses, united, "member_id"), Keys(absorbed, "cluster_id")
+
+            def commit(table: BatchTable, key: str) -> None:
+                # An absorbed id is never a cluster's id again, so only current rows match the ids absorbed now.
+                moved = skew_join(table.read_matching(absorbed_ids, delivery - 1), absorbed, "cluster_id")
+                changes = placed.select(key, "component_id").union(moved.select(key, "component_id"))
+                table.commit(delivery, changes.distinct().toDF(key, "cluster_id"))
+
+            commits = partial(commit, self._members, "member_id"), partial(commit, self._devices, "device_id")
+            side_by_side(self._spark, *commits)
 
-    def _edges(self, uses: DataFrame) -> DataFrame:
+    def _edges(self, uses: DataFrame, as_of: int) -> DataFrame:
         """A star per device over its new users and its stored cluster, and an edge from each known member to theirs."""
-        known_devices = self._table.read_matching(Keys(uses, "device_id"))
-        users = uses.unionByName(known_devices.selectExpr("cluster_id AS member_id", "device_id").distinct())
+        known_devices = self._devices.read_matching(Keys(uses, "device_id"), as_of)
+        users = uses.unionByName(known_devices.withColumnRenamed("cluster_id", "member_id"))
         centres = users.groupBy("device_id").agg(F.expr("min(member_id) AS centre"))
         stars = skew_join(users, centres, "device_id").selectExpr("member_id AS member_a", "centre AS member_b")
-        return stars.union(self._table.read_matching(Keys(uses, "member_id")).select("member_id", "cluster_id"))
+        return stars.union(self._members.read_matching(Keys(uses, "member_id"), as_of))
 
 
-def _smallest_cluster(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("member_id", "device_id").agg(F.expr("min(cluster_id) AS cluster_id"))
+def _smallest_cluster(key: str, rows: DataFrame) -> DataFrame:
+    return rows.groupBy(key).agg(F.expr("min(cluster_id) AS cluster_id"))

@@ -1,59 +1,141 @@
-"""Store a large table so that a small batch can find its rows without reading or shuffling the rest."""
+"""Store a large table so that a small batch can find its rows without reading or shuffling the rest.
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from ringlink.operators.joins import BROADCAST_BYTES, bytes_in_memory, keep_listed
-from ringlink.sources.scratch import materialise, measure
+The table is sorted by its key and cut into *pages* of a fixed number of rows, each a Parquet row group. An index holds
+every page's file and its first and last key, so it grows with the table and a page never does. A look-up opens only the
+files, and reads only the pages, whose range holds one of its keys: about one page per key at most, and far fewer for
+keys that lie together, as the numbers of new orders do.
+"""
 
-_BUCKETS = 4096
+from collections.abc import Iterable, Iterator
+from typing import Self
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-def bucket_of(column: str) -> str:
-    """SQL for the bucket of a value. Unlike the range of a batch's values, their buckets say something for any key."""
-    return f"pmod(hash({column}), {_BUCKETS})"
+from ringlink.concurrency import computed_once, stage
+from ringlink.operators.joins import is_small, keep_listed
+from ringlink.sources.scratch import materialise, scratch_path
 
+PAGE_ROWS = 1024
 
-def with_bucket(rows: DataFrame, column: str) -> DataFrame:
-    return rows.selectExpr("*", f"{bucket_of(column)} AS key_bucket")
+# Below this many pages, reading all of a table is faster than consulting an index.
+_MIN_PAGES = 128
+_PAGES_PER_FILE = 256
+# A longer list of pages would weigh on every task, so beyond it only files are skipped.
+_MAX_LISTED_PAGES = 100_000
 
 
-def clustered(rows: DataFrame) -> DataFrame:
-    """Rows :func:`with_bucket`, arranged so that each file and row group holds few buckets."""
-    return rows.hint("rebalance", "key_bucket").sortWithinPartitions("key_bucket")
+def _ordered(rows: DataFrame, column: str) -> str:
+    """SQL for a column in a form that NumPy orders as Spark does."""
+    return f"binary({column})" if isinstance(rows.schema[column].dataType, StringType) else column
 
 
 class Keys:
-    """The values that a stored table has in the columns ``on``, measured once for any number of look-ups."""
+    """The values that a stored table has in the columns ``on``, measured once for any number of look-ups.
+
+    Few keys are broadcast, so that the rows searched are not shuffled, and their first column picks pages from an
+    index. Of more keys than may be broadcast only the whole range is used for that.
+    """
 
     def __init__(self, stored: DataFrame, *on: str):
-        self._on = on
+        self.on = on
         self._values = stored.select(*on)
-        found = measure(self._values, size=bytes_in_memory(self._values), buckets=f"collect_set({bucket_of(on[0])})")
-        self._is_small, self._buckets = found["size"] <= BROADCAST_BYTES, found["buckets"]
-
-    def find_in(self, rows: DataFrame, located_by: str) -> DataFrame:
-        """Those of ``rows``, which are :func:`with_bucket`, that have one of the keys.
-
-        Few keys are broadcast, so that ``rows`` are not shuffled. If their first column is the one that ``rows`` are
-        located by, a filter on its buckets also reaches the scan, which then skips all other row groups.
-        """
-        if located_by == self._on[0] and 2 * len(self._buckets) <= _BUCKETS:
-            rows = rows.where(f"key_bucket IN ({', '.join(map(str, self._buckets)) or 'NULL'})")
-        rows = rows.drop("key_bucket")
+
+    @stage
+    def _is_small(self) -> bool:
+        return is_small(self._values)
+
+    @stage
+    def _intervals(self) -> tuple[np.ndarray, np.ndarray]:
+        """The lower and the upper ends, in order, of intervals that hold all values of the first column."""
+        values = self._values.selectExpr(f"{_ordered(self._values, self.on[0])} AS key").dropna()
+        if self._is_small:
+            keys = np.sort(values.toArrow()["key"].unique().to_numpy(zero_copy_only=False))
+            return keys, keys
+        lowest, highest = values.selectExpr("min(key)", "max(key)").dropna().toArrow().columns
+        return lowest.to_numpy(), highest.to_numpy()
+
+    @computed_once
+    def pages_of(self, table: "SortedTable") -> DataFrame:
+        """The rows of those pages of ``table`` that may hold a key."""
+        return table.rows_near(*self._intervals)
+
+    def find_in(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that have one of the keys."""
         if self._is_small:
-            return rows.join(F.broadcast(self._values), list(self._on), "left_semi")
-        return keep_listed(rows, self._values, *self._on)
+            return rows.join(F.broadcast(self._values), list(self.on), "left_semi")
+        return keep_listed(rows, self._values, *self.on)
+
+
+def needs_index(row_count: int, page_rows: int) -> bool:
+    return row_count > _MIN_PAGES * page_rows
+
+
+class SortedTable:
+    """A table in ``folder/rows`` that is sorted by one column, with its index in ``folder/pages``."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+        self._spark, self._folder = spark, folder
+        self._paged = spark.read.schema(f"{schema.toDDL()}, page bigint").parquet(f"{folder}/rows")
+        self.rows = self._paged.drop("page")
+
+    @classmethod
+    def write(cls, stored: DataFrame, row_count: int, key: str, folder: str, page_rows: int = PAGE_ROWS) -> Self:
+        """Sort a stored table of about ``row_count`` rows by ``key``. A hot key's rows are spread over many files."""
+        files = row_count // (page_rows * _PAGES_PER_FILE) + 1
+        ordered = stored.repartitionByRange(files, key, F.xxhash64(*stored.columns)).sortWithinPartitions(key)
+        # The lower 33 bits of this id count the rows of a task. A page is named by the id of its first row.
+        numbered = ordered.withColumn("page", F.monotonically_increasing_id())
+        paged = numbered.withColumn("page", F.expr(f"page - page % {1 << 33} % {page_rows}"))
+        paged.write.option("parquet.block.row.count.limit", page_rows).parquet(f"{folder}/rows")
+
+        table = cls(stored.sparkSession, folder, stored.schema)
+        keys = table._paged.selectExpr("_metadata.file_name AS file", "page", f"{_ordered(stored, key)} AS key").dropna()
+        ranges = keys.groupBy("file", "page").agg(F.expr("min(key) AS first_key"), F.expr("max(key) AS last_key"))
+        ranges.write.parquet(f"{folder}/pages")
+        return table
+
+    @stage
+    def _index(self) -> DataFrame | pa.Table:
+        """Held in memory while it is measured to be small; a larger one is searched by the executors."""
+        index = self._spark.read.parquet(f"{self._folder}/pages")
+        return index.toArrow() if is_small(index) else index
+
+    def rows_near(self, lows: np.ndarray, highs: np.ndarray) -> DataFrame:
+        """The rows of the pages that overlap one of the intervals from ``lows`` to ``highs``, which are in order."""
+
+        def overlapping(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for pages in batches:
+                first, last = (pages[end].to_numpy(zero_copy_only=False) for end in ("first_key", "last_key"))
+                yield pages.filter(np.searchsorted(highs, first) < np.searchsorted(lows, last, "right"))
+
+        if isinstance(self._index, pa.Table):
+            found = next(overlapping([self._index]))
+            files, pages = found["file"].unique().to_pylist(), found["page"][: _MAX_LISTED_PAGES + 1]
+        else:
+            found = materialise(self._index.mapInArrow(overlapping, self._index.schema).select("file", "page"))
+            files = [file for (file,) in found.select("file").distinct().collect()]
+            pages = found.select("page").limit(_MAX_LISTED_PAGES + 1).toArrow()["page"]
+
+        rows = self._paged.where(f"_metadata.file_name IN ({', '.join(map(repr, files)) or 'NULL'})")
+        if len(pages) <= _MAX_LISTED_PAGES:
+            rows = rows.where(f"page IN ({', '.join(f'{page}L' for page in pages.to_pylist()) or 'NULL'})")
+        return rows.drop("page")
 
 
 class StandingTable:
     """A table that does not change while a stream runs, stored once by its ``key``."""
 
-    def __init__(self, rows: DataFrame, key: str):
+    def __init__(self, rows: DataFrame, key: str, page_rows: int = PAGE_ROWS):
         self._key = key
-        self._stored = materialise(clustered(with_bucket(rows, key)))
+        self._stored, self._sorted = materialise(rows), None
+        if needs_index(row_count := self._stored.count(), page_rows):
+            self._sorted = SortedTable.write(self._stored, row_count, key, scratch_path(rows.sparkSession), page_rows)
 
     def matching(self, wanted: DataFrame | Keys) -> DataFrame:
         """The rows whose key is among ``wanted``, or occurs in it if it is a stored table."""
         keys = wanted if isinstance(wanted, Keys) else Keys(wanted, self._key)
-        return keys.find_in(self._stored, self._key)
+        return keys.find_in(keys.pages_of(self._sorted) if self._sorted else self._stored)

@@ -16,7 +16,7 @@ from ringlink.sources.scratch import materialise
 from ringlink.sources.warehouse import Warehouse
 from ringlink.streaming.batch_table import BatchTable, newest_per
 from ringlink.streaming.job import StreamJob
-from ringlink.streaming.keyed import Keys, StandingTable
+from ringlink.streaming.keyed import PAGE_ROWS, Keys, StandingTable
 
 _BURST = ("hour_start", "street")
 
@@ -24,11 +24,11 @@ _BURST = ("hour_start", "street")
 class OrderTracer:
     """Finds the ips and devices of a batch of orders, touching only their part of the standing tables."""
 
-    def __init__(self, ips: DataFrame, devices: DataFrame):
+    def __init__(self, ips: DataFrame, devices: DataFrame, page_rows: int = PAGE_ROWS):
         self._ips, self._devices = side_by_side(
             ips.sparkSession,
-            partial(StandingTable, ips, "parent_order_no"),
-            partial(StandingTable, devices, "order_no"),
+            partial(StandingTable, ips, "parent_order_no", page_rows),
+            partial(StandingTable, devices, "order_no", page_rows),
         )
 
     def order_devices(self, traceable: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ class OrderDevices(StreamJob):
         super().__init__(warehouse)
         self._tracer = OrderTracer(ips, devices)
         columns = "member_id bigint, ip string, device_id string, sale_time timestamp"
-        self.table = BatchTable(self.spark, f"{self.folder}/table", columns, located_by="sale_time")
+        self.table = BatchTable(self.spark, f"{self.folder}/table", columns, indexed_by=["sale_time"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return traceable_orders(typed_orders(source))
@@ -97,7 +97,7 @@ class PurchaseBursts(StreamJob):
         self._busy_above = busy_above
         orders = "street string, hour_start timestamp, order_no bigint, member_id bigint, sale_time timestamp"
         bursts = "street string, hour_start timestamp, member_count bigint, order_count bigint, time_deviation double"
-        self._orders = BatchTable(self.spark, f"{self.folder}/orders", orders, _each_once, located_by="hour_start")
+        self._orders = BatchTable(self.spark, f"{self.folder}/orders", orders, _each_once, indexed_by=["hour_start"])
         self.table = BatchTable(self.spark, f"{self.folder}/table", bursts, merge=newest_per(*_BURST))
 
     def prepare(self, source: DataFrame) -> DataFrame:

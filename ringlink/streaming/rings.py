@@ -4,12 +4,13 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial, reduce
 from math import isqrt
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringlink.concurrency import side_by_side
-from ringlink.operators.joins import skew_join
+from ringlink.operators.joins import drop_listed, skew_join
 from ringlink.plans import devices
 from ringlink.plans.behaviour import with_behaviour
 from ringlink.plans.cleaning import RECEIVER, member_purchases, typed_orders
@@ -18,11 +19,11 @@ from ringlink.plans.identities import DIMENSIONS, identities_of, key_rows, last_
 from ringlink.plans.linkage import member_traits
 from ringlink.plans.ring_model import linked_members, rings_among
 from ringlink.plans.snapshot import Snapshot
-from ringlink.sources.scratch import materialise
+from ringlink.sources.scratch import materialise, measure
 from ringlink.sources.warehouse import Warehouse
 from ringlink.streaming.batch_table import BatchTable, Merge, newest_per, summed_per
 from ringlink.streaming.job import StreamJob
-from ringlink.streaming.keyed import Keys, StandingTable
+from ringlink.streaming.keyed import PAGE_ROWS, Keys, StandingTable
 from ringlink.streaming.orders import OrderTracer
 
 _KEY = ("key_value", "dimension")
@@ -35,31 +36,31 @@ class RingRefresh(StreamJob):
     """After each batch of orders, holds the rings of all orders so far. The ``standing`` tables do not change.
 
     Ledgers record which member holds which value, and how many members hold each. A link can only change at a member
-    whose values changed, or who holds a value that crossed its bar. Rings are found anew among these members, those who
-    share a value with them, and the rest of their components. Only when a batch moves the bar for streets or names,
-    which is a statistic of all members, across a whole count is everyone looked at again.
+    whose values changed, or who holds a value that crossed its bar. Rings are found anew among these members, those
+    linked to them, and the rest of their components, all fetched through indexes. Only when a batch moves the bar for
+    streets or names, which is a statistic of all members, across a whole count is everyone looked at again.
     """
 
     name = "ring_refresh"
     source_table = "order_snap"
 
-    def __init__(self, warehouse: Warehouse, standing: Snapshot, window_start: date):
+    def __init__(self, warehouse: Warehouse, standing: Snapshot, window_start: date, page_rows: int = PAGE_ROWS):
         super().__init__(warehouse)
         self._rules, self._window_start = standing.rules, window_start
         behaviour = with_behaviour(standing.members.select("member_id"), standing.members, standing.coupons)
         self._tracer, self._tracked, self._traits = side_by_side(
             self.spark,
-            partial(OrderTracer, standing.checkout_ips, standing.line_devices),
-            partial(StandingTable, standing.tracked_devices, "member_id"),
-            partial(StandingTable, member_traits(behaviour, self._rules), "member_id"),
+            partial(OrderTracer, standing.checkout_ips, standing.line_devices, page_rows),
+            partial(StandingTable, standing.tracked_devices, "member_id", page_rows),
+            partial(StandingTable, member_traits(behaviour, self._rules), "member_id", page_rows),
         )
 
-        def table(name: str, columns: str, merge: Merge) -> BatchTable:
-            return BatchTable(self.spark, f"{self.folder}/{name}", columns, merge)
+        def table(name: str, columns: str, merge: Merge, **options: Any) -> BatchTable:
+            return BatchTable(self.spark, f"{self.folder}/{name}", columns, merge, page_rows=page_rows, **options)
 
-        def ledger(name: str, key: str, counts: list[str], kind: str = "bigint") -> BatchTable:
+        def ledger(name: str, key: str, counts: list[str], kind: str = "bigint", **options: Any) -> BatchTable:
             columns = ", ".join([key, *(f"{count} {kind}" for count in counts)])
-            return table(name, columns, summed_per([column.split()[0] for column in key.split(",")], counts))
+            return table(name, columns, summed_per([column.split()[0] for column in key.split(",")], counts), **options)
 
         receivers = ", ".join(["member_id bigint", *(f"{column} string" for column in RECEIVER), "sale_time timestamp"])
         self._receivers = table("receivers", receivers, last_use_of_receivers)
@@ -70,8 +71,12 @@ class RingRefresh(StreamJob):
         self._holders = ledger("holders", "key_value string, dimension string, member_id bigint", ["active"])
         self._values = ledger("values", "key_value string, dimension string", self._tallies)
         self._moments = ledger("moments", "dimension string, exponent int", ["total"], "decimal(38, 0)")
-        self._components = ledger("components", "member_id bigint, component_id bigint", ["members"])
-        self.table = table("table", "ring_id bigint, ring_size bigint, member_id bigint", _current_rings)
+        self._components = ledger(
+            "components", "member_id bigint, component_id bigint", ["members"], indexed_by=["member_id", "component_id"]
+        )
+        # A member's newest row counts; one without a ring takes the member out.
+        rings = "ring_id bigint, ring_size bigint, member_id bigint"
+        self.table = table("table", rings, newest_per("member_id"), indexed_by=["member_id"], visible="ring_size > 0")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         order = ("order_no", "parent_order_no", "member_id", "sale_time", "sale_time_text", "is_online", "is_valid")
@@ -150,14 +155,31 @@ class RingRefresh(StreamJob):
         """A set of members that holds both ends of every changed link, and that no link leaves."""
 
         def holders_of(keys: DataFrame) -> DataFrame:
-            return self._holders.read_matching(Keys(materialise(keys), *_KEY), batch)
+            return self._holders.read_matching(Keys(keys, *_KEY), batch)
 
-        crossed = summed_per(_KEY, ["sign"])(values.where(_is_above(bars)))
+        crossed = materialise(summed_per(_KEY, ["sign"])(values.where(_is_above(bars))))
         changed = _members_of(changes.where("active <> 0"), holders_of(crossed))
-        near = _members_of(changed, holders_of(self._link_keys(Keys(changed, "member_id"), bars, batch)))
+        linking = self._link_keys(Keys(changed, "member_id"), bars, batch).select(*_KEY, "key_size").distinct()
+        linking = materialise(linking)
+        near = self._with_partners(changed, materialise(skew_join(holders_of(linking), linking, _KEY)))
         touched = materialise(self._components.read_matching(Keys(near, "member_id"), batch - 1))
         return _members_of(near, self._components.read_matching(Keys(touched, "component_id"), batch - 1))
 
+    def _with_partners(self, changed: DataFrame, holders: DataFrame) -> DataFrame:
+        """The ``changed`` members and at least all who are linked to one, among the ``holders`` of their values.
+
+        One order on a gateway brings in thousands of bystanders. Where these are the majority, they enter a search as
+        one party, so that they are compared with the changed members only and the unlinked ones can be left alone.
+        """
+        bystanders = _members_of(drop_listed(holders, changed, "member_id"))
+        found = measure(bystanders, members="count(*)", party="min(member_id)")
+        near = changed.union(bystanders)
+        if found["members"] <= changed.count():
+            return near
+        parties = changed.selectExpr("*", "member_id AS party").union(bystanders.selectExpr("*", f"{found['party']}L"))
+        traits = self._traits.matching(near).join(parties, "member_id")
+        return _members_of(changed, linked_members(holders, traits, self._rules))
+
     def _link_keys(self, members: Keys, bars: _Bars, batch: int) -> DataFrame:
         held = materialise(self._holdings(members, batch).where("active > 0").select(*_KEY, "member_id"))
         linking = self._values.read_matching(Keys(held, *_KEY), batch).where(_is_above(bars))
@@ -185,8 +207,3 @@ def _is_above(bars: _Bars) -> str:
 
 def _members_of(*tables: DataFrame) -> DataFrame:
     return materialise(reduce(DataFrame.union, (rows.select("member_id") for rows in tables)).distinct())
-
-
-def _current_rings(rows: DataFrame) -> DataFrame:
-    """A member's newest row counts; one without a ring takes the member out."""
-    return newest_per("member_id")(rows).where("ring_id IS NOT NULL")

@@ -9,17 +9,15 @@ from pyspark.errors import StreamingQueryException
 from ringlink.plans.snapshot import Snapshot
 from ringlink.queries.defaults import RUN_DAY, WINDOW_START
 from ringlink.sources.literals import literal_table
-from ringlink.sources.scratch import materialise
 from ringlink.sources.warehouse import Warehouse
 from ringlink.streaming import rings as streaming_rings
 from ringlink.streaming.batch_table import BatchTable, newest_per, summed_per
 from ringlink.streaming.clusters import DeviceClusters
-from ringlink.streaming.keyed import StandingTable
 from ringlink.streaming.orders import OrderDevices, OrderInterception, PurchaseBursts
 from ringlink.streaming.rings import RingRefresh
 from ringlink.streaming.sign_ins import LatestDevices, SharedDeviceAlerts
-from tests.shop import LAPSED_RING, SECOND_DEVICE_RING, planted_shop, write_table
-from tests.support import assert_matches_definition, assert_rows, executed_plan, settings, values_of
+from tests.shop import LAPSED_RING, SECOND_DEVICE_RING, STRANGERS, planted_shop, write_table
+from tests.support import assert_matches_definition, assert_rows, values_of
 
 JOBS = {
     "latest_tracked_devices": lambda warehouse, _: LatestDevices(warehouse),
@@ -90,15 +88,15 @@ def test_folders_expire_after_the_next_fold_unless_an_earlier_run_wrote_them(spa
     assert_rows(table.read(as_of=5), [("a", 6)])
 
 
-def test_a_small_batch_neither_shuffles_a_standing_table_nor_reads_all_of_it(spark):
-    standing = StandingTable(spark.range(50_000).selectExpr("string(id) AS device_id", "id AS member_id"), "device_id")
-    batch = materialise(literal_table(spark, [("7",), ("7",), ("49999",), ("unknown",), (None,)], "device_id string"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        matching = standing.matching(batch)
-        plan = executed_plan(matching)
-    assert_rows(matching, [("7", 7), ("49999", 49999)])
-    assert "Exchange hashpartitioning" not in plan
-    assert "In(key_bucket" in plan
+def test_partial_folds_keep_deletions_and_a_read_opens_few_folders(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "k int, v int", newest_per("k"), visible="v IS NOT NULL", fold_every=3)
+    chance, expected = random.Random(2), {}
+    for batch in range(17):
+        changes = {key: chance.choice([None, batch]) for key in chance.sample(range(30), 6)}
+        table.commit(batch, literal_table(spark, changes.items(), "k int, v int"))
+        expected |= changes
+    assert_rows(table.read(), [(key, value) for key, value in expected.items() if value is not None])
+    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {f"batch={n}" for n in (9, 12, 15, 16)}
 
 
 def test_ring_refresh_looks_only_at_the_members_whom_a_batch_can_affect(spark, tmp_path, monkeypatch):
@@ -108,10 +106,11 @@ def test_ring_refresh_looks_only_at_the_members_whom_a_batch_can_affect(spark, t
     held_back = [shop.tables["order_snap"].pop()]
     moves = [shop.order(member, day, f"n{member}", f"p{member}", None, device="new") for member in (150, 151)]
     returns = [shop.order(member, day, f"n{member}", f"p{member}", None) for member in LAPSED_RING]
+    on_gateway = [shop.order(STRANGERS[0], datetime(2018, 4, 1), "another name", "another phone", None)]
     # Everyone gets a street of their own, so that no batch moves the bar for streets.
     for order in (*shop.tables["order_snap"], *held_back):
         order["recept_address_detail"] = f"{chr(0x4E00 + (order['member_id'] or 0))}路"
-    first = [order for order in shop.tables["order_snap"] if order not in (*moves, *returns)]
+    first = [order for order in shop.tables["order_snap"] if order not in (*moves, *returns, *on_gateway)]
 
     examined, find = [], streaming_rings.linked_members
     monkeypatch.setattr(
@@ -120,15 +119,17 @@ def test_ring_refresh_looks_only_at_the_members_whom_a_batch_can_affect(spark, t
         lambda keys, traits, rules: examined.append(values_of(traits, "member_id")) or find(keys, traits, rules),
     )
     standing = Snapshot.open(spark, shop.write(tmp_path / "standing"))
-    job = RingRefresh(Warehouse(spark, str(tmp_path / "outputs")), standing, WINDOW_START)
+    job = RingRefresh(Warehouse(spark, str(tmp_path / "outputs")), standing, WINDOW_START, page_rows=1)
     shop.tables["order_snap"] = []
-    for number, orders in enumerate([first, returns + held_back, moves]):
+    for number, orders in enumerate([first, returns + held_back, moves, on_gateway]):
         write_table("order_snap", orders, tmp_path / "arrivals" / f"{number}.parquet")
         shop.tables["order_snap"] += orders
         rings = job.drain(str(tmp_path / "arrivals"))
         assert_matches_definition(rings, shop.write(tmp_path / f"so far {number}"), "ring_members")
     assert values_of(rings, "ring_id") == {100, 200, LAPSED_RING[0]}
-    assert examined[1:] == [{*LAPSED_RING, 700, 701, 702}, set(SECOND_DEVICE_RING)]
+    assert examined[1:3] == [{*LAPSED_RING, 700, 701, 702}, set(SECOND_DEVICE_RING)]
+    # The others on the gateway are compared with the one who ordered, and then left alone.
+    assert examined[3:] == [set(STRANGERS), {STRANGERS[0]}]
 
 
 def test_clusters_unite_through_old_devices_and_a_repeated_merge_changes_nothing(spark, tmp_path):

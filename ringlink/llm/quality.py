@@ -5,6 +5,7 @@ That sum is half of "square of the sum minus sum of the squares", so a score tak
 are hashed words, binned statistics of the text's structure, and hashed metadata.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -23,6 +24,7 @@ _WORD_FEATURES = 1 << 16
 _METADATA_FEATURES = 1 << 10
 _BINS = 12
 _BATCH_ROWS = 64
+_MIN_EPOCHS = 3
 
 # Bytes by kind: capitals, digits, spaces, line ends, sentence marks, other ASCII symbols, and all beyond ASCII.
 _BYTE_KINDS = (
@@ -69,11 +71,15 @@ class FactorisationMachine:
         return (1 + np.tanh(margins.astype(np.float64) / 2)) / 2, terms, sums
 
     def fit(self, rows: SparseRows, labels: np.ndarray, steps: int, rate: float = 0.08, penalty: float = 2e-3) -> None:
-        """Lower the logistic loss by AdaGrad on random batches; the L2 ``penalty`` applies per use of a feature."""
+        """Lower the logistic loss by AdaGrad; the L2 ``penalty`` applies per use of a feature.
+
+        Every row is used once in each shuffled epoch. There are three, or as many as it takes to make ``steps`` updates.
+        """
         random, width = np.random.default_rng(0), self.parameters.shape[1]
         squared_gradients = np.full_like(self.parameters, 0.1)
-        for _ in range(steps):
-            chosen = random.integers(len(labels), size=_BATCH_ROWS)
+        batches = math.ceil(len(labels) / _BATCH_ROWS)
+        epochs = (random.permutation(len(labels)) for _ in range(max(_MIN_EPOCHS, math.ceil(steps / batches))))
+        for chosen in (part for order in epochs for part in np.array_split(order, batches)):
             batch = rows.take(chosen)
             probabilities, terms, sums = self._forward(batch)
             row = owners(batch.offsets)
@@ -96,9 +102,9 @@ def train_quality_model(
 ) -> FactorisationMachine:
     """Learn ``labels.quality`` (0 or 1, by ``doc_id``) from the text and the ``metadata`` columns of ``docs``.
 
-    It learns from the ``max_training_rows`` labelled documents with the lowest hash of their id; only their features
-    leave the executors. Null ids and labels are skipped, repeated labels are averaged, and a repeated id brings its
-    least text. With nothing to learn from, the model scores everything 0.5.
+    It learns from all of the ``max_training_rows`` labelled documents with the lowest hash of their id, in at least
+    ``steps`` updates; only their features leave the executors. Null ids and labels are skipped, repeated labels are
+    averaged, and a repeated id brings its least text. With nothing to learn from, the model scores everything 0.5.
     """
     marked = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.avg("quality").alias("label"))
     sample = marked.join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -128,7 +134,8 @@ def train_quality_model(
 def quality_score(docs: DataFrame, model: FactorisationMachine) -> Column:
     """A column for ``docs``, from 0 to 1: how likely the whole text is to be labelled 1.
 
-    A null text scores as an empty one, and a null in a metadata column is a value of its own. Rows are independent.
+    A null text scores as an empty one, and a null in a metadata column is a value of its own. Rows are independent,
+    and no rows give no rows. A text may have any length that fits a task, which needs about thirty times its size.
     """
 
     @F.arrow_udf("double")

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ringlink.llm import quality
 from ringlink.llm.quality import FEATURES, FactorisationMachine, document_features, quality_score, train_quality_model
 from ringlink.sources.literals import literal_table
 from tests.llm.support import ODD_ROWS, documents, prose
@@ -25,6 +26,21 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     assert FactorisationMachine(parameters).probabilities(rows) == pytest.approx(expected, abs=1e-5)
 
 
+def test_a_word_counts_by_the_root_of_its_share_whatever_its_case():
+    rows = document_features(pa.array(["to be or not To be", "BE"]), pa.array([[1], [1]]))
+    long, short = (dict(zip(*rows.take(np.array([row]))[1:])) for row in (0, 1))
+    assert sorted(value**2 for value in long.values() if value < 1) == pytest.approx([1 / 6, 1 / 6, 2 / 6, 2 / 6])
+    assert long[min(short)] ** 2 == pytest.approx(2 / 6)
+
+
+def test_every_sampled_row_is_learnt_from_in_every_epoch_however_few_steps_are_asked_for(monkeypatch):
+    rows = document_features(pa.array(["a"] * 1000), pa.array([[1]] * 1000))
+    used, take = [], quality.SparseRows.take
+    monkeypatch.setattr(quality.SparseRows, "take", lambda self, chosen: used.extend(chosen) or take(self, chosen))
+    FactorisationMachine(np.zeros((FEATURES, 3), np.float32)).fit(rows, np.ones(1000), steps=1)
+    assert np.sort(np.reshape(used, (3, -1))).tolist() == [list(range(1000))] * 3
+
+
 def test_it_learns_that_a_word_is_good_from_one_source_and_bad_from_another(spark):
     chance = random.Random(2)
     cases = [(number, chance.randrange(2), chance.randrange(2)) for number in range(800)]

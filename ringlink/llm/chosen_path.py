@@ -3,18 +3,21 @@
 Every node of a tree chooses 1 / threshold MinHash functions, on average, and branches its documents by the token that
 each gives them. Two documents at the threshold so expect to stay together in one child per node, while unlike ones part
 at once (Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join", ICDE 2018). Small nodes are compared
-exhaustively, and independent trees raise the recall to the target. Every link is confirmed on the whole texts.
+exhaustively, and independent trees raise the recall to the target. Every link is confirmed on the whole texts, word
+for word; only texts whose words have the same SHA-256 digest are taken for copies, and enter the trees as one.
 
 Many near copies of one text never branch into small nodes. So a large node whose sketches show such a crowd stops.
 Since only components are wanted, its members are first compared with one pivot, and then just those that are still
 outside its largest component are compared with the rest. If those are many, the crowd is first branched once more, on
-its rarest shingles, which loses no link.
+its rarest shingles, which loses no link. Where that still leaves each text with many comparisons, as when the fillings
+of a template are all common, small bitmaps of the sets are compared first, which loses no link either.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from hashlib import sha256
 from itertools import count, pairwise
 
 import numpy as np
@@ -41,6 +44,9 @@ _TILE_SHINGLES = 300_000
 _COLUMNS_AT_ONCE = 4096
 # Branching a crowd on its shingles costs about as much as comparing it with so many leaves.
 _LEAVES_OF_OUTSIDERS = 8
+# Screening on bitmaps costs about as much as sending each text to so many tiles.
+_TILES_PER_TEXT = 4
+_BITS_PER_SHINGLE = 3
 
 
 @dataclass(frozen=True)
@@ -89,7 +95,8 @@ def near_duplicate_groups(docs: DataFrame, join: ChosenPath = ChosenPath()) -> D
 
     Words lie between ASCII white space, and A-Z count as a-z. A text with too few words for a shingle has them all as
     its only one. Null and blank texts have no shingles and no links; nor has a row without an id, which is kept.
-    Rows that share an id are one document, linked wherever one of its texts is.
+    Rows that share an id are one document, linked wherever one of its texts is. No rows give no rows. A text may have
+    any length that fits a task, which needs about thirty times its size.
     """
     return store_result(docs.sparkSession, lambda: _groups(docs.select(F.col("doc_id").cast("bigint"), "text"), join))
 
@@ -202,13 +209,16 @@ def _unsettled(crowds: DataFrame, components: DataFrame) -> DataFrame:
 
 def _links_in(bundles: DataFrame, docs: DataFrame, join: ChosenPath) -> DataFrame:
     """Compare the probes of each bundle with all its members. Returns enough links to connect all that are linked."""
-    tiles = broadcast_if_small(store(_tiles(bundles, join.leaf_size)))
+    tiles = store(_tiles(bundles, join.leaf_size))
+    if tiles.selectExpr(f"count(*) > {_TILES_PER_TEXT} * approx_count_distinct(doc_id)").first()[0]:
+        tiles = store(_screened(tiles, docs, join))
+    tiles = broadcast_if_small(tiles)
     texts = docs.where("text IS NOT NULL").join(tiles, "doc_id", "left_semi").distinct()
     together = texts.join(tiles, "doc_id").repartition("group").sortWithinPartitions("group")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, SLICE_BYTES):
-            shingles, offsets = _shingle_codes(block["text"], join.shingle_words)
+            shingles, offsets = _shingle_codes(_words(block["text"]), join.shingle_words)
             bounds = pairwise([*np.flatnonzero(changes(block["group"].to_numpy())), len(block)])
             firsts = [start + _first_linked(shingles, offsets[start : stop + 1], join) for start, stop in bounds]
             ids = block["doc_id"].to_numpy()
@@ -218,6 +228,54 @@ def _links_in(bundles: DataFrame, docs: DataFrame, join: ChosenPath) -> DataFram
     return together.mapInArrow(links, "member_a bigint, member_b bigint")
 
 
+def _screened(tiles: DataFrame, docs: DataFrame, join: ChosenPath) -> DataFrame:
+    """Cut each tile down to the groups of members whose bitmaps allow a link. Equal groups of several tiles become one.
+
+    Each shingle flips one bit of its set's bitmap. So two bitmaps never differ in more bits than the sets in shingles.
+    """
+
+    def bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            hashes, offsets = _shingle_hashes(_words(batch["text"]), join.shingle_words)
+            sizes, text = np.diff(offsets), owners(offsets)
+            widths = 64 << np.ceil(np.log2(np.maximum(_BITS_PER_SHINGLE * sizes / 64, 1))).astype(np.int64)
+            starts = offsets_of(widths)
+            flips = np.bincount(starts[text] + hashes.view(np.int64) % widths[text], minlength=starts[-1])
+            bitmap = binary_array(np.packbits(flips & 1), starts // 8).cast(pa.binary())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "size": sizes, "bitmap": bitmap}).filter(sizes > 0)
+
+    def hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_groups(batches, SLICE_BYTES, "bitmap"):
+            bounds = pairwise([*np.flatnonzero(changes(block["group"].to_numpy())), len(block)])
+            first = np.concatenate([start + _first_hopeful(block[start:stop], join) for start, stop in bounds])
+            names = np.zeros(len(block), np.uint64)
+            np.add.at(names, first, mix(block["doc_id"].to_numpy().view(np.uint64) + GOLDEN_RATIO))
+            groups = pa.record_batch({"group": names[first].view(np.int64), "doc_id": block["doc_id"]})
+            yield groups.filter(np.bincount(first)[first] > 1)
+
+    wanted = broadcast_if_small(store(tiles.select("doc_id").distinct()))
+    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(bitmaps, "doc_id bigint, size bigint, bitmap binary")
+    together = tiles.join(broadcast_if_small(store(sets.distinct())), "doc_id").repartition("group")
+    return together.sortWithinPartitions("group").mapInArrow(hopeful, "group bigint, doc_id bigint").distinct()
+
+
+def _first_hopeful(tile: pa.RecordBatch, join: ChosenPath) -> np.ndarray:
+    """:func:`_first_linked` as far as bitmaps can tell. One of twice the width is folded; a wider one cannot link."""
+    sizes, bitmaps = tile["size"].to_numpy(), Bytes(tile["bitmap"])
+    words, starts = bitmaps.data.view(np.uint64), bitmaps.offsets // 8
+    widths, may_link = np.diff(starts), np.zeros((len(tile), len(tile)), bool)
+    for width in np.unique(widths):
+        rows = np.flatnonzero((widths == width) | (widths == 2 * width))
+        places, is_wide = starts[rows] + np.arange(width)[:, None], widths[rows] > width
+        differing = np.zeros((len(rows), len(rows)), np.int32)
+        for column in words[places] ^ words[places + width * is_wide] * is_wide:
+            differing += np.bitwise_count(column[:, None] ^ column)
+        allowed = (100 - join.percent) * np.add.outer(sizes[rows], sizes[rows]) // (100 + join.percent)
+        one, other = np.nonzero(differing <= allowed)
+        may_link[rows[one], rows[other]] = True
+    return _first_connected(may_link)
+
+
 def _tiles(bundles: DataFrame, side: int) -> DataFrame:
     """Deal a bundle into bounded parts, probes first. Each part of probes forms a ``group`` with each later part."""
     members = bundles.groupBy("bundle", "doc_id").agg(*(F.max(name).alias(name) for name in ("n_shingles", "is_probe")))
@@ -251,9 +309,11 @@ def _first_linked(shingles: np.ndarray, offsets: np.ndarray, join: ChosenPath) -
         holds = np.zeros((texts, column[stop - 1] - column[start] + 1), np.float32)
         holds[holder[start:stop], column[start:stop] - column[start]] = 1
         common += holds @ holds.T
-    linked = (100 * common >= join.percent * (sizes[:, None] + sizes - common)) & (common > 0)
+    return _first_connected((100 * common >= join.percent * (sizes[:, None] + sizes - common)) & (common > 0))
 
-    first = np.arange(texts)
+
+def _first_connected(linked: np.ndarray) -> np.ndarray:
+    first = np.arange(len(linked))
     while not np.array_equal(lower := np.where(linked, first, first[:, None]).min(axis=1), first):
         first = lower[lower]
     return first
@@ -267,20 +327,32 @@ def _shingle_columns(words: Words, values: np.ndarray, size: int) -> tuple[list[
     return [values.take(starts + n, mode="clip") * (starts + n < ends) for n in range(size)], offsets_of(counts)
 
 
-def _shingle_codes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    words = Words(pc.ascii_lower(texts))
+def _words(texts: pa.Array) -> Words:
+    return Words(pc.ascii_lower(texts))
+
+
+def _shingle_codes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers that are equal exactly where the shingles are, and the offsets of each text's."""
     columns, offsets = _shingle_columns(words, words.codes().astype(np.int64) + 1, size)
-    return reduce(lambda head, word: pd.factorize(head << 32 | word)[0], columns), offsets
+    return _row_codes(columns), offsets
+
 
+def _row_codes(columns: list[np.ndarray]) -> np.ndarray:
+    return reduce(lambda head, word: pd.factorize(head << 32 | word)[0], columns)
 
-def _shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct 64-bit hashes of each text's shingles, and their offsets."""
-    words = Words(pc.ascii_lower(texts))
+
+def _shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each distinct shingle of each text, and their offsets.
+
+    Shingles of a text that hash alike are compared word for word, so the size of a set never rests on a hash.
+    """
     columns, offsets = _shingle_columns(words, words.hashes(), size)
-    hashes = mix(reduce(lambda head, word: mix(head) + word, columns))
-    for start, stop in pairwise(offsets.tolist()):
-        hashes[start:stop].sort()
-    is_new = changes(hashes) | changes(owners(offsets))
+    hashes, text = mix(reduce(lambda head, word: mix(head) + word, columns)), owners(offsets)
+    cells = (hashes + text.view(np.uint64) * GOLDEN_RATIO).view(np.int64) & (4 << len(hashes).bit_length()) - 1
+    alike = np.flatnonzero(np.bincount(cells)[cells] > 1)
+    exact = [column[alike] for column in _shingle_columns(words, words.codes() + 1, size)[0]]
+    is_new = np.ones(len(hashes), bool)
+    is_new[alike] = ~pd.Index(_row_codes([text[alike], *exact])).duplicated()
     return hashes[is_new], offsets_of(is_new)[offsets]
 
 
@@ -289,7 +361,7 @@ def _whole_sets(docs: DataFrame, members: DataFrame, join: ChosenPath) -> DataFr
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            hashes, offsets = _shingle_hashes(batch["text"], join.shingle_words)
+            hashes, offsets = _shingle_hashes(_words(batch["text"]), join.shingle_words)
             sized = batch.drop_columns("text").append_column("n_shingles", pa.array(np.diff(offsets)))
             yield sized.append_column("shingles", pa.ListArray.from_arrays(offsets, hashes.view(np.int64)))
 
@@ -300,22 +372,23 @@ def _whole_sets(docs: DataFrame, members: DataFrame, join: ChosenPath) -> DataFr
 
 
 def _summaries(docs: DataFrame, join: ChosenPath) -> DataFrame:
-    """Of each row's set: its size, a 128-bit digest, its MinHash ``tokens`` and one bit of each as a sketch."""
+    """Of each row: the digest of its words, its set's size and MinHash ``tokens``, and a bit of each as a sketch."""
     multipliers = np.random.default_rng(join.seed).integers(1 << 32, size=TOKENS, dtype=np.uint32) | 1
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            hashes, offsets = _shingle_hashes(batch["text"], join.shingle_words)
+            words = _words(batch["text"])
+            hashes, offsets = _shingle_hashes(words, join.shingle_words)
             short = hashes.astype(np.uint32) | 1
             minima = np.stack([reduce_lists(np.minimum, short * factor, offsets) for factor in multipliers], axis=1)
             tokens = mix(minima.astype(np.uint64)).astype(np.uint16)
             sketch_low, sketch_high = np.packbits(tokens & 1, axis=1).view(np.int64).T
-            digest = np.stack([reduce_lists(np.add, half, offsets) for half in (hashes, mix(hashes))], axis=1)
+            digests = [sha256(text).digest() for text in words.joined().to_pylist()]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": np.diff(offsets),
-                    "digest": _binary_rows(digest),
+                    "digest": pa.array(digests, pa.binary()),
                     "tokens": _binary_rows(tokens),
                     "sketch_low": sketch_low,
                     "sketch_high": sketch_high,

@@ -15,7 +15,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,11 +82,10 @@ def _collapsed(words: Words, min_length: int) -> pa.StructArray:
     bounds = len(words.starts) + 1
     opened, closed = (np.bincount(runs.start + offset, minlength=bounds) for offset in (runs.period, runs.length))
     is_kept = np.cumsum(opened - closed)[:-1] == 0
-    kept = pa.LargeListArray.from_arrays(offsets_of(is_kept)[words.offsets], words.array().filter(is_kept))
     fields = {
         "n_words": pa.array(np.diff(words.offsets)),
         "runs": pa.ListArray.from_arrays(first_runs, pa.StructArray.from_arrays(in_own_text, Runs._fields)),
-        "collapsed_text": pc.binary_join(kept, pa.scalar(b" ", pa.large_binary())).cast(pa.binary()),
+        "collapsed_text": words.joined(is_kept).cast(pa.binary()),
     }
     return pa.StructArray.from_arrays(fields.values(), fields.keys())
 

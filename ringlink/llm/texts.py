@@ -1,6 +1,7 @@
 """Batches of texts inside a task, seen as bytes or as words without making a Python object of each."""
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -27,13 +28,13 @@ def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield batch[part]
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by ``group`` into whole groups with about ``size`` bytes of ``text``."""
+def whole_groups(batches: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by ``group`` into whole groups with about ``size`` bytes of ``column``."""
     rest = None
     for batch in batches:
         batch = batch if rest is None else pa.concat_batches([rest, batch])
         firsts = np.flatnonzero(changes(batch["group"].to_numpy()))
-        cuts = firsts[changes(offsets_of(pc.binary_length(batch["text"]).to_numpy())[firsts] // size)].tolist()
+        cuts = firsts[changes(offsets_of(pc.binary_length(batch[column]).to_numpy())[firsts] // size)].tolist()
         yield from (batch[start:stop] for start, stop in zip(cuts, cuts[1:]))
         rest = batch[cuts[-1] :]
     if rest is not None:
@@ -92,7 +93,7 @@ class Words:
 
         def chunk_hashes(at: np.ndarray, stops: np.ndarray) -> np.ndarray:
             left = stops - at
-            return mix((loaded[at] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * GOLDEN_RATIO)
+            return mix(mix(loaded[at] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * GOLDEN_RATIO)
 
         hashes = chunk_hashes(self.starts, self.stops)
         long = np.flatnonzero(self.stops - self.starts > 8)
@@ -107,13 +108,21 @@ class Words:
         loaded = _eight_bytes_from(self.bytes.data)[self.starts]
         return mix(~(loaded & _LOW_BYTES[np.minimum(self.stops - self.starts, length)]))
 
-    def array(self) -> pa.Array:
+    @cached_property
+    def _array(self) -> pa.Array:
         """The bytes of each word."""
         return binary_array(self.bytes.data[self._in_word], offsets_of(self.stops - self.starts))
 
+    def joined(self, is_kept: np.ndarray | None = None) -> pa.Array:
+        """Each text's words, or those of them that are kept, joined by single spaces."""
+        words, offsets = self._array, self.offsets
+        if is_kept is not None:
+            words, offsets = words.filter(is_kept), offsets_of(is_kept)[offsets]
+        return pc.binary_join(pa.LargeListArray.from_arrays(offsets, words), pa.scalar(b" ", pa.large_binary()))
+
     def codes(self) -> np.ndarray:
         """Small numbers that are equal exactly where the words are, within this batch."""
-        return self.array().dictionary_encode().indices.to_numpy()
+        return self._array.dictionary_encode().indices.to_numpy()
 
     def cut(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
         """The bytes from each start word up to, but without, its stop word."""

@@ -3,10 +3,12 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from ringlink.llm import chosen_path
 from ringlink.llm.chosen_path import ChosenPath, drop_near_duplicates, near_duplicate_groups
+from ringlink.llm.texts import Words
 from tests.llm.support import ODD_ROWS, assert_other_columns_pass_through, documents, prose
 from tests.support import assert_rows, smallest_reachable
 
@@ -52,6 +54,15 @@ def test_groups_equal_those_of_all_pairs(spark, size, leaf_size):
     assert_rows(found, brute_force(rows, size))
 
 
+def test_no_link_and_no_count_rests_on_the_hash_of_a_word(spark, monkeypatch):
+    monkeypatch.setattr(Words, "hashes", lambda words: (words.stops - words.starts).astype(np.uint64) % 2)
+    chance = random.Random(6)
+    texts = [prose(chance, chance.randrange(1, 40), vocabulary=9) for _ in range(30)]
+    texts += [edited(chance, words, 1) for words in texts] + [["a", "b", "a"], ["b", "a", "b"]]
+    rows = list(enumerate([*map(" ".join, texts), "q忸襠", "\\iu9/,ib", "x q忸襠 x \\iu9/,ib"]))
+    assert_rows(near_duplicate_groups(documents(spark, rows), ChosenPath(2)), brute_force(rows, 2))
+
+
 def test_pairs_exactly_at_the_threshold_are_all_found_and_those_just_below_never(spark):
     def words(pair, numbers):
         return " ".join(f"{pair}.{number}" for number in numbers)
@@ -101,6 +112,30 @@ def test_parting_a_crowd_loses_no_link(spark, shipped):
     assert with_leaders > 0
 
 
+def filled_templates(count):
+    """Pages of 100 fixed words and 20 slots, each of which holds one of four phrases."""
+    chance = random.Random(7)
+    slots = [(prose(chance, 5), [prose(chance, 3) for _ in range(4)]) for _ in range(20)]
+    return [[word for fixed, phrases in slots for word in fixed + chance.choice(phrases)] for _ in range(count)]
+
+
+def test_templates_whose_fillings_are_all_common_are_told_apart_without_sending_their_texts(spark, monkeypatch):
+    sent, screen = [], chosen_path._screened
+
+    def counted(tiles, *given):
+        hopeful = chosen_path.store(screen(tiles, *given))
+        sent.append((tiles.count(), hopeful.count()))
+        return hopeful
+
+    monkeypatch.setattr(chosen_path, "_screened", counted)
+    texts, chance = filled_templates(800), random.Random(8)
+    texts += [words + prose(chance, 30 + number) for number, words in enumerate(texts[:20])]
+    rows = list(enumerate(map(" ".join, texts)))
+    assert_rows(near_duplicate_groups(documents(spark, rows), ChosenPath(2)), brute_force(rows, 2))
+    without_screen, with_screen = map(sum, zip(*sent))
+    assert with_screen < len(rows) < without_screen / 10
+
+
 def test_dropping_keeps_one_row_per_group_with_its_columns(spark):
     kept = drop_near_duplicates(documents(spark, [(2, "same text"), (1, "SAME  text"), *ODD_ROWS])).collect()
     assert sorted(map(repr, (row[:2] for row in kept))) == sorted(map(repr, {(1, "SAME  text"), *ODD_ROWS}))

@@ -71,7 +71,8 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     ``gram`` only trades the number of fingerprints against that of false hits.
 
     Null texts have no words. An item without an id hits but is not listed, and a repeated id is listed once. Each row
-    of ``docs`` is judged by its own text, whether its id is null or repeats.
+    of ``docs`` is judged by its own text, whether its id is null or repeats. No documents give no rows, and no items
+    no hits. A text may have any length whose words fit a task's memory.
     """
     keys = document_key()
     n_words = F.regexp_count(F.nvl(F.col("text"), F.lit("")), F.lit(WORD)).cast("bigint").alias("n_words")
@@ -81,34 +82,52 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         n_hit, item_ids = F.coalesce(found["n_hit"], F.lit(0)), F.coalesce(found["item_ids"], F.array())
         return {"n_hit": n_hit.cast("bigint"), "item_ids": item_ids, "contaminated": found.isNotNull()}
 
-    overlaps = _overlaps(docs, benchmark, window, gram)
+    overlaps = store_result(docs.sparkSession, lambda: _overlaps(*_suspect_windows(docs, benchmark, window, gram)))
     return look_up(counted, {name: F.col(name) for name in keys}, overlaps, outcome).drop(*keys)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
     """The rows that :func:`mark_contamination` finds clean, with all their columns."""
+
+    def contaminated() -> DataFrame:
+        suspects, windows = _suspect_windows(docs, benchmark, window, gram)
+        known = broadcast_if_small(store(windows.select("words").distinct()))
+        return suspects.join(known, "words", "left_semi").select(*keys).distinct()
+
     keys, found = document_key(), unused_name()
-    overlaps = broadcast_if_small(_overlaps(docs, benchmark, window, gram).select(*keys))
+    overlaps = broadcast_if_small(store_result(docs.sparkSession, contaminated))
     matches = [key == F.col(found)[name] for name, key in keys.items()]
     return docs.join(overlaps.select(F.struct(*keys).alias(found)), matches, "left_anti")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
-    """``n_hit`` and ``item_ids`` of each contaminated ``doc`` and ``version``."""
+def _suspect_windows(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
+    """The windows of documents to which a fingerprint points, and the windows of the items."""
     if window < 1 or gram < 1:
         raise ValueError("A window and a gram need at least one word")
     texts = docs.select(*(key.alias(name) for name, key in document_key().items()), "text")
+    windows = store(_item_windows(benchmark, window))
+    spans = sorted(windows.agg(F.collect_set("span")).first()[0]) or [window]
+    return _extend(_hits(texts, store(_window_fingerprints(windows, spans, gram)), spans, gram), texts), windows
+
 
-    def compute() -> DataFrame:
-        windows = store(_item_windows(benchmark, window))
-        spans = sorted(windows.agg(F.collect_set("span")).first()[0]) or [window]
-        hits = _hits(texts, store(_window_fingerprints(windows, spans, gram)), spans, gram)
-        confirmed = _extend(hits, texts).join(broadcast_if_small(windows.select("words", "item_id")), "words")
-        covered = F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1))
-        n_hit, item_ids = F.size(F.array_distinct(F.flatten(covered))), F.sort_array(F.collect_set("item_id"))
-        return confirmed.groupBy("doc", "version").agg(n_hit.alias("n_hit"), item_ids.alias("item_ids"))
+def _overlaps(suspects: DataFrame, windows: DataFrame) -> DataFrame:
+    """``n_hit`` and ``item_ids`` of each contaminated ``doc`` and ``version``.
 
-    return store_result(docs.sparkSession, compute)
+    Many items can share a preamble. So a window is confirmed once, whoever holds it, and only names its set of items;
+    each set is then spelt out once per document.
+    """
+    held = windows.groupBy("words").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    held = store(held.withColumn("item_set", F.unhex(F.sha2(F.to_json("item_ids"), 256))))
+    covered = F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1))
+    hit = (
+        suspects.join(broadcast_if_small(held.select("words", "item_set")), "words")
+        .groupBy("doc", "version")
+        .agg(F.size(F.array_distinct(F.flatten(covered))).alias("n_hit"), F.collect_set("item_set").alias("item_sets"))
+        .select("doc", "version", "n_hit", F.explode("item_sets").alias("item_set"))
+    )
+    item_sets = broadcast_if_small(store(held.select("item_set", "item_ids").distinct()))
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids")
+    return hit.join(item_sets, "item_set").groupBy("doc", "version", "n_hit").agg(item_ids)
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:

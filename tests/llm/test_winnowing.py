@@ -79,6 +79,24 @@ def test_dropping_spares_clean_rows_even_under_the_same_id(spark):
     assert mark_contamination(docs.limit(0), benchmark).isEmpty()
 
 
+@pytest.mark.parametrize("operator", [mark_contamination, drop_contaminated])
+def test_a_preamble_that_all_items_share_is_joined_once_per_window_and_not_once_per_item(spark, monkeypatch, operator):
+    preamble = " ".join(prose(random.Random(2), 30))
+    rows, items = ([(n, f"{preamble} {kind} {n}") for n in range(200)] for kind in ("page", "question"))
+    docs, joined = documents(spark, rows), []
+    join = type(docs).join
+
+    def counted(left, right, on, *how):
+        if isinstance(on, str) and on in ("words", "item_set"):
+            joined.append(join(left, right, on, *how).count())
+        return join(left, right, on, *how)
+
+    monkeypatch.setattr(type(docs), "join", counted)
+    found = operator(docs, literal_table(spark, items, ITEM))
+    assert_rows(found, brute_force(rows, items) if operator is mark_contamination else [])
+    assert joined == [21 * len(rows), len(rows)][: 2 if operator is mark_contamination else 1]
+
+
 def test_texts_without_an_id_are_not_taken_for_each_other(spark):
     leaked, clean = HASH_TWINS
     docs = documents(spark, [(None, leaked), (None, clean)])

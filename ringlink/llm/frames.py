@@ -43,16 +43,19 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def store(rows: DataFrame, path: str | None = None, *, dictionaries: bool = False) -> DataFrame:
+def store(
+    rows: DataFrame, path: str | None = None, *, dictionaries: bool = False, read_in: SparkSession | None = None
+) -> DataFrame:
     """Write ``rows`` to the shared folder and free the shuffle files behind them, which nothing needs any more.
 
-    Parquet's ``dictionaries`` only pay where values repeat, which texts and hashes do not.
+    Parquet's ``dictionaries`` only pay where values repeat, which texts and hashes do not. The result belongs to the
+    session of ``rows``, unless it is to be ``read_in`` another.
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark)
     with scoped_settings(spark, _WHILE_STORING):
         rows.write.option("parquet.enable.dictionary", dictionaries).parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return (read_in or spark).read.schema(rows.schema).parquet(path)
 
 
 def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

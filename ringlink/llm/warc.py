@@ -5,14 +5,17 @@ records, which may lie in other files; and its HTTP body may be in chunked trans
 Spark's own sources, so they may be on any file system that Spark reaches, and a failed task leaves none behind.
 """
 
+import base64
 import gzip
 import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import batched, takewhile
+from itertools import groupby
+from operator import itemgetter
+from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -22,10 +25,14 @@ from pyspark.sql import functions as F
 
 from ringlink.llm.frames import look_up, store
 from ringlink.operators.joins import broadcast_if_small
+from ringlink.session import session_with
 
 _LINE_END = b"\r\n"
 _BLANK_LINE = 2 * _LINE_END
 _RECORDS_AT_ONCE = 512
+_BYTES_AT_ONCE = 8 << 20
+_LONGEST_HEADER = 1 << 20
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _URL_MARKS = "!#$%&'()*+,/:;=?@[]"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -43,6 +50,10 @@ _FIELDS = {
     "total_length": "warc-segment-total-length",
     "page_id": "page-id",
 }
+_PARSED = ", ".join(f"{name} string" for name in (*_FIELDS, "problem")) + ", block binary"
+
+# With these, Spark's text source gives each file whole to a task of its own.
+_UNSPLIT_FILES = dict.fromkeys(("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), "1t")
 
 
 def write_archives(
@@ -171,31 +182,27 @@ def _record(kind: str, fields: dict[str, object], block: bytes) -> bytes:
     return header.encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per whole record in the plain or gzipped archives in ``folder``. A task holds one file at a time.
+def read_archives(spark: SparkSession, folder: str, whole_file_bytes: int = 128 << 20) -> DataFrame:
+    """One row per whole record in the plain or gzipped archives in ``folder``, which are read and parsed once.
 
     Columns: ``record_id``, ``record_type``, ``page_id``, ``url``, ``captured_at``, ``refers_to`` (a record id),
     ``segments``, ``payload`` (the HTTP body without its framing, or else the block) and ``problem``.
 
-    Damage never fails the job or goes unseen: a row with a ``problem`` has no payload. It stands for missing or
-    clashing segments, a wrong total length or SHA-256 digest, broken framing, or the unreadable rest of a file. A
+    Damage does not go unseen: a row with a ``problem`` has no payload. It stands for missing or clashing segments, a
+    wrong total length, a wrong MD5 or SHA digest in hex or base 32, broken framing, or the unreadable rest of a file. A
     segment that was stored twice counts once. A folder without records gives no rows.
-    """
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({**dict.fromkeys([*_FIELDS, "problem"], pa.string()), "block": pa.binary()})
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                for records in batched(_parse_archive(path.as_py(), content.as_py()), _RECORDS_AT_ONCE):
-                    yield pa.RecordBatch.from_pylist(list(records), schema)
+    A file of up to ``whole_file_bytes`` is fetched at once. A larger one streams through its task, so that only each
+    record must fit in memory. If its name ends in ``.gz`` Spark itself unzips it, and a broken gzip stream is then the
+    one kind of damage that fails the job.
+    """
 
     @F.arrow_udf("payload binary, problem string")
     def unframe(blocks: pa.Array, content_types: pa.Array, digests: pa.Array) -> pa.Array:
         results = map(_payload, (block.as_py() for block in blocks), content_types.to_pylist(), digests.to_pylist())
         return pa.array(results, pa.struct({"payload": pa.binary(), "problem": pa.string()}))
 
-    files = spark.read.format("binaryFile").load(folder).select("path", "content")
-    records = files.mapInArrow(parse, ", ".join(f"{name} string" for name in (*_FIELDS, "problem")) + ", block binary")
+    records = _stored_records(spark, folder, whole_file_bytes)
     is_segment = F.col("segment").isNotNull() | F.col("origin_id").isNotNull()
     whole = records.where(~is_segment).withColumn("segments", F.lit(1))
     whole = whole.unionByName(_reassemble(records.where(is_segment)))
@@ -213,6 +220,56 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _stored_records(spark: SparkSession, folder: str, whole_file_bytes: int) -> DataFrame:
+    def parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                yield from _in_batches(_parse_archive(path.as_py(), io.BytesIO(content.as_py())))
+
+    def parse_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for (path, size), lines in groupby(rows, itemgetter(0, 1)):
+            content = _RejoinedLines((line for *_, line in lines), None if path.endswith(".gz") else size)
+            yield from _in_batches(_parse_archive(path, content))
+
+    files, is_small = spark.read.format("binaryFile").load(folder), F.col("length") <= whole_file_bytes
+    records = store(files.where(is_small).select("path", "content").mapInArrow(parse_files, _PARSED))
+    if files.where(~is_small).isEmpty():
+        return records
+    lines = session_with(spark, _UNSPLIT_FILES).read.text(folder, lineSep="\n")
+    lines = lines.selectExpr("_metadata.file_path", "_metadata.file_size AS length", "binary(value)").where(~is_small)
+    return records.union(store(lines.mapInArrow(parse_lines, _PARSED), read_in=spark))
+
+
+class _RejoinedLines(io.RawIOBase):
+    """The bytes that were cut into ``lines``. Their ``size``, if known, tells whether the last had a line feed."""
+
+    def __init__(self, lines: Iterator[bytes], size: int | None):
+        self._pieces, self._left, self._piece = (line + b"\n" for line in lines), size, memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        self._piece = self._piece or memoryview(next(self._pieces, b""))[: self._left]
+        count = min(len(buffer), len(self._piece))
+        buffer[:count], self._piece = self._piece[:count], self._piece[count:]
+        self._left = self._left and self._left - count
+        return count
+
+
+def _in_batches(records: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({**dict.fromkeys([*_FIELDS, "problem"], pa.string()), "block": pa.binary()})
+    held, size = [], 0
+    for record in records:
+        held.append(record)
+        size += len(record.get("block", b""))
+        if len(held) == _RECORDS_AT_ONCE or size >= _BYTES_AT_ONCE:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
+
+
 def _reassemble(segments: DataFrame) -> DataFrame:
     """Group segments by their origin, order them by number, and verify that they add up."""
     numbered = F.struct(F.col("segment").try_cast("int").alias("number"), "*")
@@ -234,24 +291,45 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     )
 
 
-def _parse_archive(path: str, content: bytes) -> Iterator[dict]:
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+def _parse_archive(path: str, content: BinaryIO) -> Iterator[dict]:
+    stream = io.BufferedReader(content)
+    if stream.peek(2).startswith(b"\x1f\x8b"):
+        stream = gzip.GzipFile(fileobj=stream)
     try:
-        while line := stream.readline():
+        while line := stream.readline(_LONGEST_HEADER):
             if line.isspace():
                 continue
             if not line.startswith(b"WARC/"):
                 raise ValueError("no record begins here")
-            fields = _parse_fields(b"".join(takewhile(bytes.strip, stream)))
-            length = int(fields["content-length"])
-            block = stream.read(max(length, 0))
-            if len(block) != length:
-                raise ValueError("a block is cut short")
+            fields = _parse_fields(_read_header(stream))
+            block = _read_block(stream, int(fields["content-length"]))
             yield {column: fields.get(field) for column, field in _FIELDS.items()} | {"block": block}
-    except (ValueError, KeyError, EOFError, OSError, OverflowError, zlib.error) as error:
+    except (ValueError, KeyError, EOFError, gzip.BadGzipFile, zlib.error) as error:
         yield {"problem": f"the rest of {path} is unreadable: {error}"}
 
 
+def _read_header(stream: BinaryIO) -> bytes:
+    header = bytearray()
+    while (line := stream.readline(_LONGEST_HEADER)).strip():
+        header += line
+        if len(header) > _LONGEST_HEADER:
+            raise ValueError("a header does not end")
+    return bytes(header)
+
+
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read in pieces, so that a false length reserves no more memory than the file has bytes."""
+    if not 0 <= length < 2**31:
+        raise ValueError(f"no cell can hold a block of {length} bytes")
+    pieces = []
+    while length:
+        pieces.append(stream.read(min(length, _BYTES_AT_ONCE)))
+        if not pieces[-1]:
+            raise ValueError("a block is cut short")
+        length -= len(pieces[-1])
+    return b"".join(pieces)
+
+
 def _parse_fields(header: bytes) -> dict[str, str]:
     lines = re.sub(r"\r?\n[ \t]+", " ", header.decode(errors="replace")).split("\n")
     return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
@@ -262,12 +340,21 @@ def _payload(block: bytes | None, content_type: str | None, digest: str | None)
         head, _, block = block.partition(_BLANK_LINE)
         if re.search(rb"(?im)^transfer-encoding:.*chunked", head) and (block := _join_chunks(block)) is None:
             return None, "broken chunked framing"
-    if block is not None and re.fullmatch("sha256:[0-9a-f]{64}", digest or ""):
-        if not digest.endswith(hashlib.sha256(block).hexdigest()):
-            return None, "wrong payload digest"
+    if block is not None and digest and _contradicts(digest, block):
+        return None, "wrong payload digest"
     return block, None
 
 
+def _contradicts(digest: str, payload: bytes) -> bool:
+    """A digest of an unknown algorithm, or in neither hex nor base 32, cannot be checked and passes."""
+    algorithm, _, stated = digest.lower().rstrip("=").partition(":")
+    if (algorithm := algorithm.replace("-", "")) not in _DIGESTS:
+        return False
+    actual = hashlib.new(algorithm, payload, usedforsecurity=False).digest()
+    spellings = actual.hex(), base64.b32encode(actual).decode().lower().rstrip("=")
+    return stated not in spellings and len(stated) in map(len, spellings)
+
+
 def _join_chunks(body: bytes) -> bytes | None:
     """The data of a chunked body, without extensions and trailers; None if it is broken or does not end."""
     size_line = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")

@@ -2,8 +2,10 @@
 
 import gzip
 import random
+from base64 import b32encode
 from collections import Counter
 from datetime import UTC, datetime
+from hashlib import sha1
 
 import pytest
 
@@ -70,8 +72,9 @@ def test_rows_that_share_an_id_or_have_none_each_get_a_whole_record_of_their_own
     assert records.select("record_id").distinct().count() == len(pages)
 
 
-def test_scattered_segments_are_joined_and_every_kind_of_damage_is_named(spark, tmp_path):
-    block = CHUNKED + ENDING
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 500], ids=["fetched", "streamed"])
+def test_scattered_segments_are_joined_and_every_kind_of_damage_is_named(spark, tmp_path, whole_file_bytes):
+    block, payload = CHUNKED + ENDING, b"\xff\x00\xfe0\r\n\r\nWARC/"
     scattered = [
         *segments("whole", block) * 2,
         *segments("gap", block)[::2],
@@ -82,21 +85,29 @@ def test_scattered_segments_are_joined_and_every_kind_of_damage_is_named(spark,
         segments("clash", block.swapcase())[2],
         record("response", "unframed", CHUNKED),
         record("response", "forged", block, Payload_Digest="sha256:" + "0" * 64),
+        record("response", "altered", block, Payload_Digest=f"sha1:{b32encode(sha1(b'other').digest()).decode()}"),
+        record("response", "sound", block, Payload_Digest=f"sha1:{b32encode(sha1(payload).digest()).decode()}"),
     ]
     random.Random(2).shuffle(scattered)
-    (tmp_path / "a.warc").write_bytes(b"".join(scattered[::2]) + b"not a record")
-    (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, scattered[1::2])))
+    (tmp_path / "a.warc").write_bytes(b"".join(scattered[::3]) + b"not a record")
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, scattered[1::3])))
+    (tmp_path / "b.txt").write_bytes(b"".join(map(gzip.compress, scattered[2::3])))
     (tmp_path / "c.warc.gz").write_bytes(gzip.compress(record("response", "torn", block))[:-30])
-    rows = read_archives(spark, str(tmp_path)).collect()
+    for length in (900_000_000_000_000, 2**31 - 1, -1):
+        (tmp_path / f"{length}.warc.gz").write_bytes(gzip.compress(b"WARC/1.0\r\nContent-Length: %d\r\n\r\nx" % length))
+    (tmp_path / "endless.warc").write_bytes(b"WARC/1.0\r\n" + b"x" * (3 << 20))
+    records = read_archives(spark, str(tmp_path), whole_file_bytes)
+    assert not any(str(tmp_path) in file for file in records.inputFiles())
+    rows = records.collect()
     assert {row.record_id: row.problem or row.payload for row in rows if row.record_id} == {
-        "<whole>": b"\xff\x00\xfe0\r\n\r\nWARC/",
+        **dict.fromkeys(("<whole>", "<sound>"), payload),
         **dict.fromkeys(("<gap>", "<headless>", "<clash>"), "segments are missing or clash"),
         "<unended>": "the last segment is missing",
         "<short>": "wrong total length",
         "<unframed>": "broken chunked framing",
-        "<forged>": "wrong payload digest",
+        **dict.fromkeys(("<forged>", "<altered>"), "wrong payload digest"),
     }
-    assert Counter("unreadable" in (row.problem or "") for row in rows) == {False: 8, True: 2}
+    assert Counter("unreadable" in (row.problem or "") for row in rows) == {False: 10, True: 6}
     assert all(row.payload is None for row in rows if row.problem)
 
 

@@ -14,7 +14,7 @@ from ringlink.llm.frames import store, store_result
 from ringlink.llm.pieces import PieceModel, encode_documents
 from ringlink.llm.pseudonyms import pseudonymise
 from ringlink.llm.quality import FactorisationMachine, quality_score, train_quality_model
-from ringlink.llm.sharding import assign_shards, even_tree, shard_of
+from ringlink.llm.sharding import Shard, assign_shards, even_tree, shard_of
 from ringlink.llm.suffix_arrays import remove_repeated_bytes
 from ringlink.llm.suffix_trees import remove_repeated_passages
 from ringlink.llm.token_alignment import ByteLevelModel, align_documents, score_links
@@ -84,8 +84,9 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
     data = F.coalesce("text", F.lit("")).cast("binary")
     size = (F.length(data).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size")
     records = read_table(spark, folder, "documents").select("doc_id", size, F.crc32(data).alias("text_crc32"))
-    placed = assign_shards(records.withColumn("law", F.lit("key")), even_tree(SHARDS))
-    return placed.withColumn("grown_shard", shard_of(F.col("doc_id"), even_tree(SHARDS + 1)))
+    tree = even_tree(SHARDS)
+    placed = assign_shards(records.withColumn("law", F.lit("key")), tree)
+    return placed.withColumn("grown_shard", shard_of(F.col("doc_id"), tree.with_shard(Shard(SHARDS))))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,8 @@ distributed hash tables", SPAA 2005). A child's draw depends on no sibling, so a
 moves documents only into or out of that node, and only within its parent.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,14 +52,30 @@ class Branch:
         for child in self.children:
             yield from child.shard_numbers() if isinstance(child, Branch) else [child.number]
 
+    def with_shard(self, shard: Shard) -> "Branch":
+        """The tree with one more shard, in the rack whose shards carry the most. Rows move only into the new shard."""
+        if all(isinstance(child, Shard) for child in self.children):
+            return replace(self, children=(*self.children, shard))
+        branches = (child for child in self.children if isinstance(child, Branch))
+        busiest = max(branches, key=lambda branch: branch.weight / len(list(branch.shard_numbers())))
+        children = (child.with_shard(shard) if child is busiest else child for child in self.children)
+        return replace(self, children=tuple(children))
+
 
 def even_tree(shards: int, regions: int = 2, racks_per_region: int = 2) -> Branch:
-    """Equal regions and racks, over which shards 0 to ``shards - 1`` are dealt in turn."""
+    """Shards 0 to ``shards - 1`` with equal shares, dealt in turn over racks and regions that weigh what they hold.
+
+    To add a shard later without moving rows between the old ones, use :meth:`Branch.with_shard`.
+    """
+
+    def branch(name: str, children: Sequence[Branch | Shard]) -> Branch:
+        return Branch(name, tuple(children), sum(child.weight for child in children))
+
     racks = [
-        Branch(f"rack-{rack}", tuple(Shard(number) for number in range(rack, shards, regions * racks_per_region)))
+        branch(f"rack-{rack}", [Shard(number) for number in range(rack, shards, regions * racks_per_region)])
         for rack in range(min(shards, regions * racks_per_region))
     ]
-    return Branch("site", tuple(Branch(f"region-{n}", tuple(racks[n::regions])) for n in range(min(shards, regions))))
+    return branch("site", [branch(f"region-{n}", racks[n::regions]) for n in range(min(shards, regions))])
 
 
 def shard_of(doc_id: Column, node: Branch | Shard, path: str = "") -> Column:
@@ -86,7 +102,8 @@ def assign_shards(docs: DataFrame, tree: Branch, lanes: int = 1024, lane_copies:
 
     Only ``doc_id`` decides the shard, so rows with the same id, or with none, share one; each has its own slot. No task
     numbers a whole shard: a hash of the row cuts it into ``lanes`` parts, which are counted and then numbered apart.
-    A row that repeats more than ``lane_copies`` times is dealt over further lanes of its own.
+    A row that repeats more than ``lane_copies`` times is dealt over further lanes of its own. No rows give no rows, and
+    a text, which only passes through, may have any length.
     """
     lane, content, copy = unused_name(), unused_name(), unused_name()
     placed = docs.withColumn(content, F.xxhash64(F.struct("*").cast("string")))

@@ -2,10 +2,12 @@
 
 from collections import Counter, defaultdict
 from itertools import pairwise
+from math import log
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ringlink.llm import sharding
 from ringlink.llm.sharding import Branch, Shard, assign_shards, even_tree, shard_of, write_shards
@@ -28,13 +30,42 @@ def test_shares_follow_the_weights_and_a_heavier_rack_draws_only_from_its_region
     assert found == pytest.approx({**stays, (2, 0): 1 / 24, (2, 1): 1 / 8}, abs=0.006)
 
 
+def descend(doc_id, node, path=""):
+    def wait(child):
+        name_hash = xxh64_intdigest(f"{path}/{node.name}/{child.name}", seed=42)
+        draw = xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), seed=name_hash)
+        return -log(((draw >> 11) + 1) / 2**53) / child.weight
+
+    if isinstance(node, Shard):
+        return node.number
+    return descend(doc_id, min(node.children, key=wait), f"{path}/{node.name}")
+
+
+def shares(node, share=1.0):
+    if isinstance(node, Shard):
+        return [share]
+    total = sum(child.weight for child in node.children)
+    return [part for child in node.children for part in shares(child, share * child.weight / total)]
+
+
+def test_a_plain_descent_finds_the_same_shards(spark):
+    trees = site(), even_tree(10)
+    found = spark.range(-200, 200).select("id", *(shard_of(F.col("id"), tree) for tree in trees)).collect()
+    assert list(map(tuple, found)) == [(n, *(descend(n, tree) for tree in trees)) for n in range(-200, 200)]
+
+
+def test_an_even_tree_is_even_for_any_number_of_shards(spark):
+    assert all(shares(even_tree(count)) == pytest.approx([1 / count] * count) for count in range(1, 42))
+    assert moves(spark, even_tree(5), even_tree(5)) == pytest.approx({(n, n): 1 / 5 for n in range(5)}, abs=0.006)
+
+
 def test_a_drained_shard_hands_its_rows_to_its_own_rack(spark):
     assert set(moves(spark, site(), site(shard_weight=0))) == {(0, 0), (1, 0), (2, 2), (3, 3), (4, 4)}
 
 
 @pytest.mark.parametrize("shards", [1, 2, 3, 40])
 def test_one_more_shard_takes_rows_only_into_itself(spark, shards):
-    found = moves(spark, even_tree(shards), even_tree(shards + 1))
+    found = moves(spark, even_tree(shards), even_tree(shards).with_shard(Shard(shards)))
     assert {new for old, new in found if new != old} == {shards}
     assert {old for old, _ in found} == set(range(shards))
 

@@ -47,21 +47,33 @@ _IBAN_COUNTRIES = {
 
 _YEAR = r"(?:19|20)\d\d"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+# The first layout that fits is taken, so a slashed date is read day first only if it cannot begin with its month.
 _DATE_LAYOUTS = {
     "yyyy-MM-dd": rf"{_YEAR}-\d\d-\d\d",
     "yyyy/MM/dd": rf"{_YEAR}/\d\d/\d\d",
     "dd.MM.yyyy": rf"\d\d\.\d\d\.{_YEAR}",
-    "MM/dd/yyyy": rf"\d\d/\d\d/{_YEAR}",
-    "d MMMM yyyy": rf"[1-9]\d? {_MONTH} {_YEAR}",
-    "MMMM d, yyyy": rf"(?=[A-Z]){_MONTH} [1-9]\d?, {_YEAR}",
+    "MM/dd/yyyy": rf"(?:0\d|1[0-2])/\d\d/{_YEAR}",
+    "dd/MM/yyyy": rf"\d\d/\d\d/{_YEAR}",
+    "M/d/yyyy": rf"(?:[1-9]|1[0-2])/[1-9]\d?/{_YEAR}",
+    "d/M/yyyy": rf"[1-3]\d/[1-9]/{_YEAR}",
+    "dd MMMM yyyy": rf"\d\d {_MONTH} {_YEAR}",
+    "d MMMM yyyy": rf"[1-9] {_MONTH} {_YEAR}",
+    "MMMM dd, yyyy": rf"(?=[A-Z]){_MONTH} \d\d, {_YEAR}",
+    "MMMM d, yyyy": rf"(?=[A-Z]){_MONTH} [1-9], {_YEAR}",
 }
 
-# Dates are permuted among the 17 x 4297 days of the years 1900 to 2099.
-_FIRST_DAY = "1900-01-01"
-_DAY_RADICES = (17, 4297)
+# A month and a day stay within one of these ranges, which keeps their width and whether a day could pass for a month.
+_FIRST_YEAR, _YEARS = 1900, 200
+_DATE_RANGES = ((1, 9), (10, 12), (13, 31))
+# About one permuted date in 30 does not exist and is permuted again, so this many tries always suffice in practice.
+_DATE_TRIES = 32
+
+# International calling codes of one and of two digits; all others have three.
+_CALLING_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 
 _INDUSTRY = "[2-6]"
-_LONGEST_CARD = 19
+# The characters of a group with its separator, and of cards of 16 and 19 digits that are written in groups.
+_GROUP_WIDTH, _GROUPED_CARD, _LONG_GROUPED_CARD = 5, 19, 23
 
 # From digits and their radices to permuted digits.
 _Permutation = Callable[[Column, Column], Column]
@@ -140,14 +152,17 @@ def _iban_remainder(country_and_check: Column, account: Column) -> Column:
 
 
 def _iban(value: Column, permute: _Permutation) -> Column:
-    """The country is kept."""
-    country, account = value.substr(1, 2), F.substr(value, F.lit(5))
+    """The country and the case are kept."""
+    country, account = F.upper(value.substr(1, 2)), F.upper(F.substr(value, F.lit(5)))
 
     def completed(account: Column) -> Column:
         check = 98 - _iban_remainder(F.concat(country, F.lit("00")), account)
         return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
 
-    return F.when(completed(account) == value, let(_scramble(account, permute), completed))
+    def in_own_case(number: Column) -> Column:
+        return F.when(value.startswith(country), number).otherwise(F.lower(number))
+
+    return F.when(completed(account) == F.upper(value), let(let(_scramble(account, permute), completed), in_own_case))
 
 
 def _with_luhn_digit(head: Column) -> Column:
@@ -159,23 +174,33 @@ def _with_luhn_digit(head: Column) -> Column:
 
 
 def _card(value: Column, permute: _Permutation) -> Column:
-    """The first digit, which tells the industry, is kept. Of five groups, the first four are tried, then the last."""
+    """The first digit, which tells the industry, is kept. A run of groups is searched for cards from left to right."""
 
     def is_valid(number: Column) -> Column:
         return number.rlike(f"^{_INDUSTRY}") & (_with_luhn_digit(F.left(number, F.length(number) - 1)) == number)
 
-    def replaced(number: Column) -> Column:
+    def pseudonym(number: Column) -> Column:
         middle = _scramble(F.substr(number, F.lit(2), F.length(number) - 2), permute)
-        pseudonym = let(F.concat(number.substr(1, 1), middle), _with_luhn_digit)
-        return F.when(number.isNotNull(), F.overlay(value, pseudonym, F.position(number, value)))
+        return F.when(number.isNotNull(), let(F.concat(number.substr(1, 1), middle), _with_luhn_digit))
+
+    def rewritten_past(done: Column, start: Column) -> Column:
+        rest = F.substr(value, start + 1, F.lit(_LONG_GROUPED_CARD + 1))
+        readings = F.array(rest.substr(1, _GROUPED_CARD), F.when(F.length(rest) == _LONG_GROUPED_CARD, rest))
+        card = F.when(F.length(done) <= start, F.get(F.filter(F.array_compact(readings), is_valid), 0))
+        skipped = F.substr(value, F.length(done) + 1, start - F.length(done))
+        return F.nvl(F.concat(done, skipped, let(card, pseudonym)), done)
 
-    readings = F.array(*(end(value, F.lit(_LONGEST_CARD)) for end in (F.left, F.right)))
-    return let(F.get(F.filter(F.array_distinct(readings), is_valid), 0), replaced)
+    def with_rest(done: Column) -> Column:
+        return F.when(done != "", F.concat(done, F.substr(value, F.length(done) + 1)))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.length(value) - _GROUPED_CARD, F.lit(0)), F.lit(_GROUP_WIDTH))
+    return F.aggregate(starts, F.lit(""), rewritten_past, with_rest)
 
 
 def _phone(value: Column, permute: _Permutation) -> Column:
-    """The last ten digits are permuted, so that a number stays linked with and without its country code."""
-    kept, rest = (F.regexp_extract(value, r"^(\+\d.*?|.*?)((?:\D*\d){1,10})$", group) for group in (1, 2))
+    """The calling code is kept and at most ten digits are permuted, so a number stays linked with and without it."""
+    parts = rf"^((?:{_CALLING_CODE})?+.*?)((?:\D*\d){{1,10}})$"
+    kept, rest = (F.regexp_extract(value, parts, group) for group in (1, 2))
     return F.when(F.regexp_count(value, F.lit(r"\d")).between(8, 15), F.concat(kept, _scramble(rest, permute)))
 
 
@@ -199,15 +224,28 @@ def _date(value: Column, permute: _Permutation) -> Column:
     """One day gets one pseudonym in all layouts."""
 
     def by_layout(use: Callable[[str], Column]) -> Column:
-        return _first_of((value.rlike(pattern), use(layout)) for layout, pattern in _DATE_LAYOUTS.items())
+        return _first_of((value.rlike(f"^{pattern}$"), use(layout)) for layout, pattern in _DATE_LAYOUTS.items())
+
+    def by_range(number: Column, measure: Callable[[int, int], int]) -> Column:
+        return _first_of((number <= last, F.lit(measure(first, last))) for first, last in _DATE_RANGES)
+
+    def moved(date: Column) -> Column:
+        year, *others = F.year(date), F.month(date), F.day(date)
+        zeros = F.array(F.lit(_FIRST_YEAR), *(by_range(part, lambda first, _: first) for part in others))
+        radices = F.array(F.lit(_YEARS), *(by_range(part, lambda first, last: last - first + 1) for part in others))
 
-    def moved(day: Column) -> Column:
-        digits = permute(F.array(F.floor(day / _DAY_RADICES[1]), day % _DAY_RADICES[1]), F.lit(list(_DAY_RADICES)))
-        date = let(digits, lambda new: F.date_add(first_day, new[0] * _DAY_RADICES[1] + new[1]))
-        return F.when(day.isNotNull(), let(date, lambda date: by_layout(lambda layout: F.date_format(date, layout))))
+        def as_date(digits: Column) -> Column:
+            parts = F.zip_with(digits, zeros, lambda digit, zero: (digit + zero).cast("string"))
+            return F.array_join(parts, "-").try_cast("date")
 
-    first_day = F.lit(_FIRST_DAY).cast("date")
-    return let(F.date_diff(by_layout(lambda layout: F.try_to_date(value, layout)), first_day), moved)
+        def until_real(digits: Column, attempt: Column) -> Column:
+            return F.when((attempt > 1) & as_date(digits).isNotNull(), digits).otherwise(permute(digits, radices))
+
+        digits = F.zip_with(F.array(year, *others), zeros, lambda part, zero: part - zero)
+        new_date = F.aggregate(F.sequence(F.lit(1), F.lit(_DATE_TRIES)), digits, until_real, as_date)
+        return F.when(date.isNotNull(), let(new_date, lambda new: by_layout(lambda layout: F.date_format(new, layout))))
+
+    return let(by_layout(lambda layout: F.try_to_date(value, layout)), moved)
 
 
 @dataclass(frozen=True)
@@ -221,13 +259,19 @@ class _Format:
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _IPV4 = rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"
-_DATE = "|".join(_DATE_LAYOUTS.values())
+_DATE = rf"(?=[\dA-S])(?:{'|'.join(_DATE_LAYOUTS.values())})"
 _SSN = r"\d{3}-\d\d-\d{4}"
 _GROUP = r"(?:[ -]\d{4})"
 _REGISTERED_IBAN = "|".join(
     rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
     for length, countries in _IBAN_COUNTRIES.items()
 )
+# In lower case, only the usual spacings count, or ordinary words would.
+_LOWER_CASE_IBAN = "|".join(
+    rf"(?:{countries.lower().replace(' ', '|')})\d\d(?:[a-z\d]{{{length - 4}}}"
+    rf"|(?: [a-z\d]{{4}}){{{(length - 5) // 4}}} [a-z\d]{{{(length - 5) % 4 + 1}}})"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 _OTHER_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"
 
 # A value of no fixed length ends before the next one.
@@ -236,19 +280,19 @@ _GOES_ON = rf"(?! (?:{_IPV4}|{_DATE}|{_SSN}|\d{{3}}-\d{{3}}-\d{{4}}|\d{{4}}{_GRO
 # Where several formats match at one place, the first wins.
 _FORMATS = (
     _Format("email", r"[\p{LC}\w][\p{LC}\w.%+-]{0,63}@(?:[\p{LC}\d-]{1,63}\.){1,8}\p{LC}{2,24}", _email),
-    _Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{_REGISTERED_IBAN}|{_OTHER_IBAN})", _iban),
+    _Format("iban", rf"(?=[A-Za-z]{{2}}\d)(?:{_REGISTERED_IBAN}|{_OTHER_IBAN}|{_LOWER_CASE_IBAN})", _iban),
     _Format("ipv4", _IPV4, _ipv4),
     _Format("date", _DATE, _date),
     _Format("ssn", _SSN, _social_security_number),
     _Format(
         "card",
-        rf"(?<!\d\.){_INDUSTRY}\d{{3}}(?:\d{{9,15}}|[ -]\d{{6}}[ -]\d{{4,5}}"
-        rf"|{_GROUP}{{3}}(?:{_GROUP}(?![-./@]\w| \d{{4}}))?)",
+        rf"(?<!\d\.)(?:{_INDUSTRY}\d{{3}}(?:\d{{9,15}}|[ -]\d{{6}}[ -]\d{{4,5}})"
+        rf"|\d{{4}}{_GROUP}{{3}}(?:{_GROUP}(?![-./@]\w| \d{{6}} )){{0,252}}(?:[ -]\d{{3}}(?![-./@]\w| \d))?)",
         _card,
     ),
     _Format(
         "phone",
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+1(?:[ .-]?\d){10}"
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1(?:[ .-]?\d){10}"
         rf"|\+[2-9]\d{{0,2}}(?: ?\(\d{{1,4}}\))?(?:[ .-]?\d){{5}}(?:{_GOES_ON}[ .-]?\d){{0,7}}",
         _phone,
     ),
@@ -264,11 +308,12 @@ def pseudonymised(text: Column, key: str, *, restore: bool = False) -> Column:
 
     Covered are e-mail addresses in Latin, Greek or Cyrillic letters, IPv4 addresses, IBANs (modulo 97), payment cards
     (Luhn), North American and international phone numbers, US social security numbers, and real dates from 1900 to 2099
-    as 2020-12-31, 2020/12/31, 31.12.2020, 12/31/2020, 31 December 2020 or December 31, 2020. What fails validation is
-    left as it is, like all other text.
+    as 2020-12-31, 2020/12/31, 31.12.2020, 12/31/2020, 31/12/2020, 31 December 2020 or December 31, 2020, the last four
+    with or without leading zeros. What fails validation is left as it is, like all other text. Cards in one unbroken
+    run of digit groups count as one value.
 
-    ``restore`` undoes a run with the same key, with one exception: where four other digits stand right before a card
-    in groups of four, they pass for its start one time in ten.
+    ``restore`` undoes a run with the same key, with one exception: where other groups of digits stand right next to a
+    card that is written in groups, each passes for a part of it one time in ten.
 
     A null text stays null, with a count of 0. The query plan holds keys derived from ``key``, so guard event logs as
     you guard the key.
@@ -296,7 +341,10 @@ def pseudonymised(text: Column, key: str, *, restore: bool = False) -> Column:
 
 
 def pseudonymise(docs: DataFrame, key: str, *, restore: bool = False) -> DataFrame:
-    """Replace ``text`` by its :func:`pseudonymised` form and add ``n_pseudonyms``. Rows are independent."""
+    """Replace ``text`` by its :func:`pseudonymised` form and add ``n_pseudonyms``.
+
+    Rows are independent, and no rows give no rows. A text may have any length of which a few copies fit a task.
+    """
     result = unused_name()
     changed = {"text": F.col(result)["text"], "n_pseudonyms": F.col(result)["count"].cast("bigint")}
     return docs.withColumn(result, pseudonymised(F.col("text"), key, restore=restore)).withColumns(changed).drop(result)

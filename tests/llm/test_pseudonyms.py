@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from hashlib import sha256
 from ipaddress import ip_address
 from itertools import product
 
@@ -13,14 +14,17 @@ from ringlink.sources.literals import literal_table
 from tests.llm.support import ODD_ROWS, assert_other_columns_pass_through, assert_runs_no_python, documents
 
 CARDS = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"]
-PHONES = ["+1 (013) 555-0142", "(013) 555-0142", "013-555-0142", "+10135550142"]
+PHONES = ["+1 (013) 555-0142", "(013) 555-0142", "013-555-0142", "+10135550142", "013 555 0142"]
 DATES = {"2020-02-29": "%Y-%m-%d", "2020/02/29": "%Y/%m/%d", "29.02.2020": "%d.%m.%Y", "02/29/2020": "%m/%d/%Y"}
+DATES |= {"29/02/2020": "%d/%m/%Y", "2/29/2020": "%m/%d/%Y", "29/2/2020": "%d/%m/%Y"}
 SPELT_DATES = {"29 February 2020": "%d %B %Y", "February 29, 2020": "%B %d, %Y"}
-IBANS = ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"]
+EARLY_DATES = {"05 March 2020": "%d %B %Y", "5 March 2020": "%d %B %Y", "3/5/2020": "%m/%d/%Y"}
+IBANS = [case(value) for value in ("GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32") for case in (str, str.lower)]
+LONG_CARDS = ["6011000000000000001", "6011 0000 0000 0000 001"]
 EMAILS = ["jo.doe+7@mail.example.com", "Al_9@mail.example.com", "x@mail.example.com"]
 OTHERS = ["192.0.2.1", "123-45-6789", "+49 30 901820", "3782 822463 10005", "1900-01-01", "2099-12-31"]
 FOREIGN = ["BE68 5390 0754 7034", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "иван@пример.com", "çéñá@example.com"]
-VALID = [*CARDS, *PHONES, *DATES, *SPELT_DATES, *IBANS, *EMAILS, *OTHERS, *FOREIGN]
+VALID = [*CARDS, *PHONES, *DATES, *SPELT_DATES, *EARLY_DATES, *IBANS, *LONG_CARDS, *EMAILS, *OTHERS, *FOREIGN]
 INVALID = [
     *("4111111111111112", "2021-02-29", "2020-13-01", "256.1.1.1", "1.2.3.4.5", "666-12-3456", "123-00-4567"),
     *("GB83WEST12345698765432", "Version 2.0", "0.4111111111111111", "a4111111111111111", "+2 3", "@home", "12345"),
@@ -31,6 +35,9 @@ INVALID = [
 NEIGHBOURS = [
     ("in 2020 {}", CARDS[1]),
     ("{} 2020", CARDS[1]),
+    ("2020 1999 {}", CARDS[1]),
+    ("1999 {} {} 123", CARDS[1], CARDS[1]),
+    ("{} {}", CARDS[1], PHONES[-1]),
     ("{} {}", CARDS[1], CARDS[1]),
     ("{} {}", CARDS[1], "2020-02-29"),
     ("{} BANK", FOREIGN[0]),
@@ -76,7 +83,8 @@ def test_the_network_permutes_its_whole_domain_and_can_be_undone(spark, radices)
 
 def test_valid_values_change_within_their_layout_and_all_else_stays(rows, pseudonym):
     assert all(pseudonym[value] != value for value in VALID)
-    assert all(shape(pseudonym[value]) == shape(value) for value in VALID if value not in ("192.0.2.1", *SPELT_DATES))
+    of_any_length = ("192.0.2.1", *SPELT_DATES, "05 March 2020", "5 March 2020")
+    assert all(shape(pseudonym[value]) == shape(value) for value in VALID if value not in of_any_length)
     assert [pseudonym[value] for value in INVALID] == INVALID
     counts = [1] * len(VALID) + [0] * len(INVALID) + [20 * len(VALID), 4, 0, 1] + [0] * len(ODD_ROWS)
     assert [row.n_pseudonyms for row in rows] == counts
@@ -87,16 +95,50 @@ def test_valid_values_change_within_their_layout_and_all_else_stays(rows, pseudo
 def test_pseudonyms_are_valid_and_one_value_has_one_in_all_layouts(pseudonym):
     (card,) = {digits(pseudonym[value]) for value in CARDS}
     assert sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(card[::-1])) % 10 == 0
-    (iban,) = {pseudonym[value].replace(" ", "") for value in IBANS}
+    (iban,) = {pseudonym[value].replace(" ", "").upper() for value in IBANS}
     assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
     (day,) = {datetime.strptime(pseudonym[value], layout) for value, layout in (DATES | SPELT_DATES).items()}
     assert 1900 <= day.year <= 2099
+    assert len({datetime.strptime(pseudonym[value], layout) for value, layout in EARLY_DATES.items()}) == 1
+    assert len({digits(pseudonym[value]) for value in LONG_CARDS}) == 1
+    assert pseudonym["+49 30 901820"].startswith("+49 ")
     assert len({digits(pseudonym[value])[-10:] for value in PHONES}) == 1
     assert len({pseudonym[value].partition("@")[2] for value in EMAILS}) == 1
     assert ip_address(pseudonym["192.0.2.1"])
     assert not any(pseudonym[value].startswith(value[:4]) for value in FOREIGN if "@" in value)
 
 
+def plain_feistel(state, radices, kind):
+    def digest(text):
+        return sha256(text.encode()).hexdigest()
+
+    state = list(state)
+    for number in range(10):
+        seed = digest(f"{digest(f'{kind}/key')}/{number}/{radices}/{state[1 - number % 2 :: 2]}")
+        for place in range(number % 2, len(state), 2):
+            state[place] = (state[place] + int(digest(f"{seed}{place}")[:15], 16)) % radices[place]
+    return state
+
+
+def test_a_plain_feistel_network_gives_the_same_pseudonyms(pseudonym):
+    def permuted(text, kind):
+        return "".join(map(str, plain_feistel(map(int, text), [10] * len(text), kind)))
+
+    assert pseudonym["192.0.2.1"] == ".".join(map(str, plain_feistel([192, 0, 2, 1], [256] * 4, "ipv4")))
+    assert digits(pseudonym["+49 30 901820"]) == "49" + permuted("30901820", "phone")
+    assert pseudonym[CARDS[0]][:-1] == "4" + permuted(CARDS[0][1:-1], "card")
+    year, month, day = plain_feistel([120, 2, 4], [200, 9, 9], "date")
+    assert pseudonym["3/5/2020"] == f"{month + 1}/{day + 1}/{year + 1900}"
+
+
+def test_the_ends_of_all_months_become_distinct_real_dates_and_come_back(spark):
+    ends = "date_format(last_day(add_months(date'2000-01-01', int(id))), 'dd/MM/yyyy')"
+    hidden = pseudonymise(spark.range(0, 240, 1, 1).selectExpr(f"{ends} AS text", f"{ends} AS original"), "key").collect()
+    assert len({datetime.strptime(row.text, "%d/%m/%Y") for row in hidden}) == 240
+    stored = literal_table(spark, [row[:2] for row in hidden], "text string, original string")
+    assert all(row.text == row.original for row in pseudonymise(stored, "key", restore=True).collect())
+
+
 def test_a_value_gets_its_pseudonym_whatever_stands_next_to_it(spark, pseudonym):
     texts = [text.format(*values) for text, *values in NEIGHBOURS]
     found = pseudonymise(documents(spark, list(enumerate(texts))), "key").collect()

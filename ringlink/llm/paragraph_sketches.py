@@ -172,7 +172,8 @@ def reconcile(old: Column, new: Column) -> Column:
 def fingerprint_documents(docs: DataFrame, cells: int = CELLS) -> DataFrame:
     """Add ``fingerprint``, which is equal for texts with the same set of paragraphs and does not grow with them.
 
-    Null, empty and blank texts have the empty table. Rows are independent of each other.
+    Null, empty and blank texts have the empty table. Rows are independent, and no rows give no rows. A text may have
+    any length whose lines fit a task's memory.
     """
     return docs.withColumn("fingerprint", to_fingerprint(sketch(paragraph_digests(F.col("text")), cells)))
 
@@ -181,6 +182,7 @@ def compare_versions(docs: DataFrame, *versions: str, cells: int = CELLS) -> Dat
     """Compare ``text`` with other versions of it in the columns ``versions``; a null version counts as empty.
 
     Adds ``fingerprint`` and, for each version V, ``V_fingerprint`` and ``V_changes``, the result of :func:`reconcile`.
+    A paragraph is either equal or not, so any edit of a text that is a single line leaves a likeness of 0.
     """
     summaries, changes = unused_name(), unused_name()
     own, others = F.col(summaries)[0], F.slice(summaries, 2, len(versions))

@@ -51,7 +51,8 @@ def remove_repeated_bytes(
 
     A null text is empty. Rows with the same id and text are one document and all get its result; a null id comes last,
     and different texts under one id come in a fixed order. ``group_runs`` and ``max_copies`` size the transforms and
-    do not change the result.
+    do not change the result. No rows give no rows. A text may have any length that fits a task, which needs about
+    thirty times its size.
     """
     screen = Screen(Bytes, min_length, anchor=(2 * min_length + 4) // 5, max_copies=max_copies)
     pieces = _overlapping_pieces(whole_passages(docs), min_length)

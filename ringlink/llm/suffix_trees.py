@@ -4,8 +4,9 @@ The suffixes are split by their first words, and a prefix that begins too many i
 memory (Mansour et al., "ERA", VLDB 2011). Each subtree is then built top-down, on its own.
 
 The tree is sparse: it holds the suffixes that begin at a shared anchor (see :mod:`ringlink.llm.repeats`), each with
-the words before it. The leaves under an internal node d words deep share a repeat that ends there. Extended to the
-left as far as they agree, it is maximal, and it counts if it is then a window long.
+the words before it. The leaves under an internal node d words deep share a repeat that ends there. It counts if,
+extended to the left as far as they agree, it is a window long. Trees are grown no deeper than a window; a longer repeat
+comes out whole when the overlapping spans are merged.
 """
 
 from functools import partial
@@ -52,7 +53,8 @@ def remove_repeated_passages(
 
     A null text has no words. Rows with the same id and text are one document and all get its result; a null id comes
     last, and different texts under one id come in a fixed order. ``group_suffixes`` and ``max_copies`` size the
-    subtrees and do not change the result.
+    subtrees and do not change the result. No rows give no rows. A text may have any length that fits a task, which
+    needs about thirty times its size.
     """
     screen = Screen(Words, window, anchor=(window + 2) // 3, max_copies=max_copies)
     spans = removed_spans(whole_passages(docs), screen, partial(_search, capacity=group_suffixes))

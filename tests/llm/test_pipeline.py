@@ -20,16 +20,18 @@ ADDRESS = "1.2.3.4"
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     chance, path = random.Random(1), tmp_path_factory.mktemp("corpus")
-    texts = {number: " ".join(prose(chance, 90)) for number in (*CLEAN, LEAK, PRIVATE)}
+    texts = {number: " ".join(prose(chance, 90)) for number in CLEAN}
     texts |= {number: "$$$ ".join(prose(chance, 90)) for number in JUNK}
+    # In these two, what matters comes at the end of a very long text.
+    texts |= {number: " ".join(prose(chance, 100_000)) for number in (LEAK, PRIVATE)}
     texts[NEAR_COPY] = f"{texts[5]} indeed"
     texts[PRIVATE] += f" from {ADDRESS}"
     rows = [(doc_id, text, text and len(text) or None) for doc_id, text in [*texts.items(), *ODD_ROWS]]
-    labels = [(number, int(number not in JUNK)) for number in (*CLEAN, *JUNK, 900, 901, 902, 903)]
+    labels = [(number, int(number not in JUNK)) for number in (*CLEAN, *JUNK, LEAK, 900, 901, 902, 903)]
     tables = {
         "documents": with_clashing_columns(literal_table(spark, rows, DOCUMENT)),
         "labels": literal_table(spark, labels, "doc_id bigint, quality int"),
-        "benchmark": literal_table(spark, [(1, " ".join(texts[LEAK].split()[30:42]))], "item_id bigint, text string"),
+        "benchmark": literal_table(spark, [(1, " ".join(texts[LEAK].split()[-15:-3]))], "item_id bigint, text string"),
     }
     for name, table in tables.items():
         table.write.parquet(str(path / f"{name}.parquet"))
@@ -46,7 +48,10 @@ def test_each_stage_acts_on_its_own_case_and_keeps_the_columns(spark, folder, tm
     assert dropped == [set(JUNK), {NEAR_COPY}, {LEAK}, set()]
     assert all(not text or (ADDRESS not in text and len(text) == n) for text, n in rows_of(docs, "text", "n_chars"))
 
-    corpus_pipeline.main(["--corpus", folder, "--output", str(tmp_path / "tokens")])
+    command = ["--corpus", folder, "--output", str(tmp_path / "tokens")]
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(command)
+    corpus_pipeline.main([*command, "--trial-key"])
     tokens = spark.read.parquet(str(tmp_path / "tokens"))
     assert rows_of(tokens, "doc_id", "text") == rows_of(docs.selectExpr("doc_id", "nvl(text, '')"))
     assert {ids[-1] for (ids,) in rows_of(tokens, "token_ids")} == {2}

@@ -1,7 +1,8 @@
 """From raw documents to tokens: filter by quality, deduplicate, decontaminate, pseudonymise and encode.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with ``labels`` and ``benchmark``. All
-but the last return the columns that they were given. Each is defined on null, empty and repeated rows and on no rows.
+but the last return the columns that they were given, whatever their names. Each is defined on null, empty and repeated
+rows and on no rows, and works on the whole of any text that fits a task, which needs about thirty times its size.
 """
 
 import argparse
@@ -15,7 +16,7 @@ from ringlink.llm.frames import store_result, unused_name
 from ringlink.llm.pieces import PieceModel, encode_documents
 from ringlink.llm.pseudonyms import pseudonymised
 from ringlink.llm.quality import quality_score
-from ringlink.llm.queries import MIN_QUALITY, VOCABULARY, pseudonym_key, quality_model, read_table
+from ringlink.llm.queries import KEY_SETTING, MIN_QUALITY, VOCABULARY, pseudonym_key, quality_model, read_table
 from ringlink.llm.winnowing import drop_contaminated
 from ringlink.session import create_session
 
@@ -78,8 +79,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("--corpus", required=True, help="folder with documents, labels and benchmark as NAME.parquet")
     parser.add_argument("--output", required=True, help="new folder for the tokenised documents")
+    parser.add_argument("--trial-key", action="store_true", help="accept pseudonyms that anyone can undo")
     options = parser.parse_args(arguments)
-    run(create_session("corpus pipeline"), options.corpus).write.parquet(options.output)
+    spark = create_session("corpus pipeline")
+    if not (spark.conf.get(KEY_SETTING, None) or options.trial_key):
+        parser.error(f"set {KEY_SETTING} to a secret key, or pass --trial-key")
+    run(spark, options.corpus).write.parquet(options.output)
 
 
 if __name__ == "__main__":

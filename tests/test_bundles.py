@@ -77,7 +77,7 @@ def test_twice_the_farm_stores_twice_the_rows_and_keeps_exact_degrees(spark, mon
         written.clear()
         farm = spark.range(members).selectExpr("id", "id AS member_id", f"{degree.format(n=members)} AS degree")
         keys = farm.selectExpr("member_id", "'device' AS dimension", "'one' AS key_value", f"{members}L AS key_size")
-        traits = farm.selectExpr("member_id", f"{joined} AS joined", "0 AS delay", f"{spent} AS spent")
+        traits = farm.selectExpr("member_id", f"{joined.format(n=members)} AS joined", "0 AS delay", f"{spent} AS spent")
         graph = ThresholdJoin(HeldKeys(keys, SCORING), traits, min_total=71).graph()
         degrees = [(row.member_id, row.degree) for row in farm.collect()]
         assert_rows(graph.components().drop("component_id"), degrees)

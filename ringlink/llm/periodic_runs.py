@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringlink.llm.arrays import changes, offsets_of, owners
+from ringlink.llm.arrays import changes, owners
 from ringlink.llm.frames import with_fields
 from ringlink.llm.texts import Words, slices
 
@@ -44,8 +44,8 @@ def collapse_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
     joined by single spaces.
 
     A null or blank text has no words, no runs and an empty result. Rows are independent, so repeated rows and null ids
-    are like any other, and no rows give no rows. Nothing is shuffled. A text may have any length that fits a task, which
-    needs about 400 bytes for each of its words.
+    are like any other, and no rows give no rows. Nothing is shuffled. A text may have any length that fits a task,
+    which needs about 400 bytes for each of its words.
     """
     if min_length < 2:
         raise ValueError("A run has at least two words")

@@ -73,7 +73,7 @@ class FactorisationMachine:
     def fit(self, rows: SparseRows, labels: np.ndarray, steps: int, rate: float = 0.08, penalty: float = 2e-3) -> None:
         """Lower the logistic loss by AdaGrad; the L2 ``penalty`` applies per use of a feature.
 
-        Every row is used once in each shuffled epoch. There are three, or as many as it takes to make ``steps`` updates.
+        Every row is used once in each shuffled epoch. There are three, or enough to make ``steps`` updates.
         """
         random, width = np.random.default_rng(0), self.parameters.shape[1]
         squared_gradients = np.full_like(self.parameters, 0.1)

@@ -19,7 +19,8 @@ DATES = {"2020-02-29": "%Y-%m-%d", "2020/02/29": "%Y/%m/%d", "29.02.2020": "%d.%
 DATES |= {"29/02/2020": "%d/%m/%Y", "2/29/2020": "%m/%d/%Y", "29/2/2020": "%d/%m/%Y"}
 SPELT_DATES = {"29 February 2020": "%d %B %Y", "February 29, 2020": "%B %d, %Y"}
 EARLY_DATES = {"05 March 2020": "%d %B %Y", "5 March 2020": "%d %B %Y", "3/5/2020": "%m/%d/%Y"}
-IBANS = [case(value) for value in ("GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32") for case in (str, str.lower)]
+IBANS = ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"]
+IBANS += [value.lower() for value in IBANS]
 LONG_CARDS = ["6011000000000000001", "6011 0000 0000 0000 001"]
 EMAILS = ["jo.doe+7@mail.example.com", "Al_9@mail.example.com", "x@mail.example.com"]
 OTHERS = ["192.0.2.1", "123-45-6789", "+49 30 901820", "3782 822463 10005", "1900-01-01", "2099-12-31"]
@@ -133,7 +134,8 @@ def test_a_plain_feistel_network_gives_the_same_pseudonyms(pseudonym):
 
 def test_the_ends_of_all_months_become_distinct_real_dates_and_come_back(spark):
     ends = "date_format(last_day(add_months(date'2000-01-01', int(id))), 'dd/MM/yyyy')"
-    hidden = pseudonymise(spark.range(0, 240, 1, 1).selectExpr(f"{ends} AS text", f"{ends} AS original"), "key").collect()
+    dates = spark.range(0, 240, numPartitions=1).selectExpr(f"{ends} AS text", f"{ends} AS original")
+    hidden = pseudonymise(dates, "key").collect()
     assert len({datetime.strptime(row.text, "%d/%m/%Y") for row in hidden}) == 240
     stored = literal_table(spark, [row[:2] for row in hidden], "text string, original string")
     assert all(row.text == row.original for row in pseudonymise(stored, "key", restore=True).collect())

@@ -98,8 +98,8 @@ def test_near_duplicates(spark, data_dir, texts):
 
 
 def test_aligned_tokens(spark, data_dir, texts):
-    expected = test_token_alignment.brute_force(texts)
-    assert_rows(queries.aligned_tokens(spark, data_dir), [(*row, groups and digest(groups)) for *row, groups in expected])
+    expected = [(*row, groups and digest(groups)) for *row, groups in test_token_alignment.brute_force(texts)]
+    assert_rows(queries.aligned_tokens(spark, data_dir), expected)
 
 
 def test_toxicity_scores_are_right_for_held_out_labels(spark, data_dir, texts):

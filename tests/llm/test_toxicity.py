@@ -39,7 +39,7 @@ def test_scores_equal_a_plain_convolution(monkeypatch, windows_at_once):
     for words in texts:
         vectors = [*np.zeros((3, 3)), *(model.embeddings[w] + model.embeddings[s] for w, s in words), *np.zeros((3, 3))]
         pooled = [
-            max(sum(taps[place] @ vectors[start + place] for place in range(width)) for start in range(len(vectors) - 2))
+            max(sum(taps[place] @ vectors[at + place] for place in range(width)) for at in range(len(vectors) - 2))
             for taps, width in zip(model.filters, (1, 1, 2, 2, 3, 3))
         ]
         margins.append(np.maximum(pooled + model.filter_biases, 0) @ model.weights + model.bias[0])

@@ -1,7 +1,7 @@
 """A graph whose dense parts are kept as a weighted quotient, so that its size follows its members and not its edges."""
 
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,18 @@ from ringlink.operators.joins import skew_join
 from ringlink.sources.scratch import materialise
 
 _PAIR = ("member_a", "member_b")
+_OUTSIDE_BUNDLES = ("*", "int(NULL) AS bundled_base", "-1 AS bundled_total")
+
+
+class CrowdLinks(NamedTuple):
+    """The links that a crowd has through its hubs alone.
+
+    A pair of ``bundles`` that ``is_settled`` links everyone in it. The members of the others were ``compared``, and
+    their links are stored with these points.
+    """
+
+    bundles: Bundles
+    compared: DataFrame
 
 
 @dataclass(frozen=True)
@@ -23,27 +35,13 @@ class BundledGraph:
     min_total: int
 
     @classmethod
-    def of(cls, listed: DataFrame, bundles: Bundles | None, min_total: int) -> Self:
-        """Combine stored pairs of members, which have their exact points, with settled pairs of bundles.
-
-        A listed pair can also lie within bundles, which know nothing of the rare keys that it shares. It is then marked
-        with their points, so that it counts once at every total.
-        """
-        if bundles is None or bundles.pairs.isEmpty():
-            return cls(listed.selectExpr("*", "int(NULL) AS bundled_base", "-1 AS bundled_total"), None, min_total)
-        placed = listed
-        for side in "ab":
-            placements = bundles.placements.selectExpr(f"member_id AS member_{side}", f"{lineage('bundle')} AS {side}")
-            placed = skew_join(placed, placements, f"member_{side}", "left")
-        # Both bundles of a pair were cut in step, unless one could be cut no further.
-        one, other = "coalesce(one, element_at(a, -1))", "coalesce(other, element_at(b, -1))"
-        candidates = f"zip_with(a, b, (one, other) -> sort_array(array({one}, {other})))"
-        covers = bundles.pairs.selectExpr(
-            f"sort_array(array({', '.join(BUNDLE_PAIR)})) AS cover", "base_points AS base", "total_points AS total"
-        )
-        covered = skew_join(placed.selectExpr(*listed.columns, f"explode_outer({candidates}) cover"), covers, "cover", "left")
-        points = F.expr("max(base) AS bundled_base"), F.expr("coalesce(max(total), -1) AS bundled_total")
-        return cls(materialise(covered.groupBy(*listed.columns).agg(*points)), bundles, min_total)
+    def of(cls, listed: DataFrame, crowd: CrowdLinks | None, min_total: int) -> Self:
+        """Combine stored pairs of members, which have their exact points, with the links of a crowd."""
+        if crowd is None or crowd.bundles.pairs.isEmpty():
+            return cls(listed.selectExpr(*_OUTSIDE_BUNDLES), None, min_total)
+        marked = materialise(_with_bundled_points(listed, crowd.bundles))
+        single, settled = crowd.compared.selectExpr(*_OUTSIDE_BUNDLES), crowd.bundles.where("is_settled")
+        return cls(marked.unionByName(single), None if settled.pairs.isEmpty() else settled, min_total)
 
     def at_least(self, min_total: int) -> Self:
         """The graph at another of the totals for which it was searched."""
@@ -80,9 +78,32 @@ class BundledGraph:
     def count_by_base_points(self) -> DataFrame:
         """``base_points`` and the number of ``links`` that have them."""
         listed = self._listed.where(self._is_link)
-        tallies = listed.selectExpr("base_points", "1L AS links")
+        listed_too = listed.where(f"bundled_total >= {self.min_total}").selectExpr("bundled_base", "-1L")
+        tallies = listed.selectExpr("base_points", "1L AS links").union(listed_too)
         if self.bundles:
             within = "if(bundle_a = bundle_b, size_a * (size_a - 1) div 2, size_a * size_b)"
-            listed_too = listed.where(f"bundled_total >= {self.min_total}").selectExpr("bundled_base", "-1L")
-            tallies = tallies.union(self.bundles.pairs.selectExpr("base_points", within)).union(listed_too)
+            tallies = tallies.union(self.bundles.pairs.selectExpr("base_points", within))
         return tallies.groupBy("base_points").agg(F.expr("sum(links) AS links")).where("links > 0")
+
+
+def _with_bundled_points(listed: DataFrame, bundles: Bundles) -> DataFrame:
+    """Add the points that a listed pair also has within bundles, which know nothing of the rare keys that it shares.
+
+    With these it counts once at every total.
+    """
+    placed = listed
+    for side in "ab":
+        placements = bundles.placements.selectExpr(f"member_id AS member_{side}", f"{lineage('bundle')} AS {side}")
+        placed = skew_join(placed, placements, f"member_{side}", "left")
+    # Both bundles of a pair were cut in step, unless one could be cut no further.
+    one, other = "coalesce(one, element_at(a, -1))", "coalesce(other, element_at(b, -1))"
+    candidates = f"explode_outer(zip_with(a, b, (one, other) -> sort_array(array({one}, {other})))) AS cover"
+    covers = bundles.pairs.selectExpr(
+        f"sort_array(array({', '.join(BUNDLE_PAIR)})) AS cover",
+        "base_points AS base",
+        "if(is_settled, total_points, NULL) AS total",
+    )
+    covered = skew_join(placed.selectExpr(*listed.columns, candidates), covers, "cover", "left")
+    return covered.groupBy(*listed.columns).agg(
+        F.expr("max(base) AS bundled_base"), F.expr("max(coalesce(total, base + bonus_points, -1)) AS bundled_total")
+    )

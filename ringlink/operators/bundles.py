@@ -3,9 +3,9 @@
 A farm of look-alike accounts is a clique whose pairs are too many to list, and two farms that just miss each other are
 as many comparisons in vain. Members who hold the same hubs earn the same base points with anyone, so they start as one
 bundle. The least and greatest value of each trait then bound the bonus of all pairs across two bundles. If both bounds
-give the same answer, that is the answer for every pair. Otherwise the bundles are cut along a trait that leaves it open,
-and only their parts are looked at again: range counting on two trees (Gray and Moore, "N-body problems in statistical
-learning", NIPS 2000).
+give the same answer, that is the answer for every pair. Otherwise the bundles are cut along a trait that leaves it
+open, and only their parts are looked at again: range counting on two trees (Gray and Moore, "N-body problems in
+statistical learning", NIPS 2000).
 
 A bundle's name is that of the bundle it was cut from, plus one character. So the name of a member's smallest bundle
 also tells all its larger ones.
@@ -121,7 +121,8 @@ def settle(members: DataFrame, pairs: DataFrame, scoring: PairScoring, needs: Se
         judged = materialise(_judge(pairs, ranges, scoring, needs))
         cuts = materialise(_choose_cuts(judged.where("NOT is_settled"), ranges, scoring, leaf_size))
         if len(finished) == _MAX_CUTS or cuts.isEmpty():
-            return Bundles(members.select("member_id", "bundle"), materialise(reduce(DataFrame.union, finished, judged)))
+            all_pairs = materialise(reduce(DataFrame.union, finished, judged))
+            return Bundles(members.select("member_id", "bundle"), all_pairs)
         members = materialise(_cut(members, cuts, scoring))
         ranges = materialise(trait_ranges(members, scoring, "parent", "tried"))
         refined = judged

@@ -151,7 +151,8 @@ def _with_bundled_votes(votes: DataFrame, labels: DataFrame, bundles: Bundles) -
     heard = skew_join(cast, listeners, "other").groupBy("smallest", "label").agg(F.expr("sum(count) AS heard"))
     heard = materialise(heard.withColumnRenamed("smallest", "bundle"))
     favourites = heard.groupBy("bundle").agg(F.expr("min(struct(-heard, label)).label"), F.expr("max(heard)"))
-    along_edges = skew_join(skew_join(votes, bundles.placements, "member_id", "left"), heard, ["bundle", "label"], "left")
+    placed = skew_join(votes, bundles.placements, "member_id", "left")
+    along_edges = skew_join(placed, heard, ["bundle", "label"], "left")
     totals = along_edges.selectExpr("member_id", "label", "votes + coalesce(heard, 0) AS votes")
     return totals.union(skew_join(bundles.placements, favourites, "bundle").drop("bundle"))
 

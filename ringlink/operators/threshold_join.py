@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ringlink.concurrency import stage
 from ringlink.operators import bundles
-from ringlink.operators.bundled_graph import BundledGraph
+from ringlink.operators.bundled_graph import BundledGraph, CrowdLinks
 from ringlink.operators.held_keys import KEY, PROBE, HeldKeys, look_up_shared, merge_evidence
 from ringlink.operators.hub_blocks import MEET_HERE, among_about, hub_blocks
 from ringlink.operators.joins import flag_listed, skew_join
@@ -31,6 +31,7 @@ from ringlink.sources.scratch import materialise
 
 _PAIR = ("member_a", "member_b")
 _ENDS = ("least(a.member_id, b.member_id) AS member_a", "greatest(a.member_id, b.member_id) AS member_b")
+_TOTAL = "base_points + bonus_points AS total_points"
 _ANCHORS_PER_ROUND = (32, 256)
 _LEAVES_PER_TILE = 4
 
@@ -71,7 +72,7 @@ class ThresholdJoin:
             return self._pairs(self._all_candidates)
 
     def graph(self, higher_totals: Sequence[int] = ()) -> BundledGraph:
-        """Exactly the links of :meth:`pairs`, with those among crowds in bundles. It also serves the ``higher_totals``."""
+        """Exactly the links of :meth:`pairs`, those among crowds in bundles. It also serves the ``higher_totals``."""
         with scoped_settings(self._traits.sparkSession, _PLANNING):
             return BundledGraph.of(*self._listed_and_bundled([self._min_total, *higher_totals]), self._min_total)
 
@@ -91,13 +92,13 @@ class ThresholdJoin:
                     break
                 found.append(search._pairs(partial(search._anchor_candidates, anchors)))
                 search = search._between_parties(self._components_of(found).where(f"degree >= {min_degree}"))
-            listed, bundled = search._listed_and_bundled([self._min_total])
-            labelled = self._components_of([*found, listed], bundled)
+            listed, crowd = search._listed_and_bundled([self._min_total])
+            labelled = self._components_of([*found, listed], crowd)
         return labelled.selectExpr("member_id", "component_id", f"degree >= {min_degree} AS has_min_degree")
 
-    def _components_of(self, found: list[DataFrame], bundled: bundles.Bundles | None = None) -> DataFrame:
+    def _components_of(self, found: list[DataFrame], crowd: CrowdLinks | None = None) -> DataFrame:
         listed = materialise(reduce(DataFrame.union, found).distinct()) if found[1:] else found[0]
-        return BundledGraph.of(listed, bundled, self._min_total).components()
+        return BundledGraph.of(listed, crowd, self._min_total).components()
 
     @stage
     def _has_crowds(self) -> bool:
@@ -121,8 +122,8 @@ class ThresholdJoin:
     def _anchor_candidates(self, anchors: int) -> DataFrame:
         return self._hub_candidates(self._blocks, f"NOT {self._is_crowded} OR {among_about(anchors)}", str(anchors))
 
-    def _listed_and_bundled(self, totals: Sequence[int]) -> tuple[DataFrame, bundles.Bundles | None]:
-        """The settled pairs of bundles among the crowd, and a listing of at least all other pairs."""
+    def _listed_and_bundled(self, totals: Sequence[int]) -> tuple[DataFrame, CrowdLinks | None]:
+        """The links that the crowd has through its hubs, after a listing of at least all other pairs."""
         if not self._has_crowds:
             return self._pairs(self._all_candidates), None
 
@@ -131,9 +132,8 @@ class ThresholdJoin:
         needs = [f"greatest({self._min_bonus}, {total} - base_points)" for total in sorted(totals)]
         found = bundles.settle(crowd, meeting, self._scoring, needs, max(self._keys.tile_side // _LEAVES_PER_TILE, 1))
         roomy = flag_listed(self._blocks.where(f"NOT {self._is_crowded}"), crowd, "member_id", "in_crowd")
-        others = self._hub_candidates(roomy, chosen="NOT in_crowd", chosen_count="block_size")
-        unsettled = self._bundle_candidates(found.where("NOT is_settled"))
-        return self._pairs(partial(others.union, unsettled)), found.where("is_settled")
+        others = partial(self._hub_candidates, roomy, chosen="NOT in_crowd", chosen_count="block_size")
+        return self._pairs(others), CrowdLinks(found, materialise(self._compared(found.where("NOT is_settled"))))
 
     def _bundled_crowd(self) -> DataFrame:
         """The profiles of all members of crowded blocks, with a first ``bundle`` and as ``team`` a party of several."""
@@ -167,24 +167,27 @@ class ThresholdJoin:
             f"(a.member_id <= b.member_id OR NOT b.is_chosen) AND {MEET_HERE} AND nvl(a.team <> b.team, true) "
             f"AND {bonus} >= {self._bonus_needed(self._scoring.base_points(_may_share))}"
         )
-        met = tiled_join(sides.where("is_chosen"), sides, ["block"], "outsiders", "filed", condition, self._keys.tile_side)
+        chosen = sides.where("is_chosen")
+        met = tiled_join(chosen, sides, ["block"], "outsiders", "filed", condition, self._keys.tile_side)
         return look_up_shared(merge_evidence(met.selectExpr(*_ENDS, PROBE)), self._keys.hubs).selectExpr(
             *(f"{bundles.named_after(f'member_{side}')} AS bundle_{side}" for side in "ab"),
             f"{self._scoring.mask_points('found_kinds')} AS base_points",
         )
 
-    def _bundle_candidates(self, unsettled: bundles.Bundles) -> DataFrame:
-        """The pairs of members across ``unsettled`` bundles that qualify by their hubs."""
+    def _compared(self, unsettled: bundles.Bundles) -> DataFrame:
+        """The pairs of members across ``unsettled`` bundles that qualify by their hubs.
+
+        Each meets in one tile, which knows its base points, so it leaves without a shuffle.
+        """
         members = unsettled.placements.join(self._profiles, "member_id")
         blocks = unsettled.pairs.selectExpr("*", "concat_ws(' ', bundle_a, bundle_b) AS block")
-        a, b = (
-            skew_join(blocks.selectExpr("block", "size_a", "size_b", "base_points", f"{end} AS bundle"), members, "bundle")
-            for end in bundles.BUNDLE_PAIR
-        )
+        carried = ("block", "size_a", "size_b", "base_points")
+        a, b = (skew_join(blocks.selectExpr(*carried, f"bundle_{side} AS bundle"), members, "bundle") for side in "ab")
         qualifies = f"{self._scoring.bonus()} >= {self._bonus_needed('a.base_points')}"
         condition = f"(a.bundle <> b.bundle OR a.member_id < b.member_id) AND {qualifies}"
         met = tiled_join(a, b, ["block"], "size_a", "size_b", condition, self._keys.tile_side)
-        return self._as_evidence(met, kinds="0L")
+        scored = met.selectExpr(*_ENDS, "a.base_points", f"{self._scoring.bonus()} AS bonus_points")
+        return scored.selectExpr("*", _TOTAL)
 
     def _between_parties(self, settled: DataFrame) -> "ThresholdJoin":
         """The search for what is still open: pairs in crowded blocks, unless both are ``settled`` in one component."""
@@ -258,6 +261,6 @@ class ThresholdJoin:
         base_points = f"{self._scoring.mask_points(shared)} AS base_points"
         return (
             pairs.selectExpr(*_PAIR, base_points, "bonus_points")
-            .selectExpr("*", "base_points + bonus_points AS total_points")
+            .selectExpr("*", _TOTAL)
             .where(f"base_points >= greatest({self._min_base}, {self._min_total} - bonus_points)")
         )

@@ -58,9 +58,18 @@ def executed_plan(frame: DataFrame) -> str:
 
 
 def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows all tasks of ``action`` read from files, by Spark's own task metrics."""
+    """How many rows all tasks of ``action`` read from files."""
+    return sum(stage.inputRecords() for stage in _stage_metrics(spark, action))
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all tasks of ``action`` wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stage_metrics(spark, action))
+
+
+def _stage_metrics(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid4().hex
-    context.setJobGroup(group, "count scanned rows")
+    context.setJobGroup(group, "measured by a test")
     try:
         action()
     finally:
@@ -68,7 +77,7 @@ def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [metrics.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 @contextmanager

@@ -4,13 +4,14 @@ import random
 from collections import Counter
 from itertools import count
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from ringlink.operators.graph_walks import page_rank, propagate_labels
 from ringlink.operators.held_keys import HeldKeys
 from ringlink.operators.threshold_join import ThresholdJoin
-from tests.support import assert_rows, smallest_reachable
+from tests.support import assert_rows, rows_shuffled, smallest_reachable
 from tests.test_graphs import plain_labels, plain_page_rank
 from tests.test_pair_search import SCORING, Crowd
 
@@ -77,7 +78,7 @@ def test_twice_the_farm_stores_twice_the_rows_and_keeps_exact_degrees(spark, mon
         written.clear()
         farm = spark.range(members).selectExpr("id", "id AS member_id", f"{degree.format(n=members)} AS degree")
         keys = farm.selectExpr("member_id", "'device' AS dimension", "'one' AS key_value", f"{members}L AS key_size")
-        traits = farm.selectExpr("member_id", f"{joined.format(n=members)} AS joined", "0 AS delay", f"{spent} AS spent")
+        traits = farm.selectExpr("*", f"{joined.format(n=members)} AS joined", "0 AS delay", f"{spent} AS spent")
         graph = ThresholdJoin(HeldKeys(keys, SCORING), traits, min_total=71).graph()
         degrees = [(row.member_id, row.degree) for row in farm.collect()]
         assert_rows(graph.components().drop("component_id"), degrees)
@@ -86,3 +87,16 @@ def test_twice_the_farm_stores_twice_the_rows_and_keeps_exact_degrees(spark, mon
 
     small, large = stored_rows(4000), stored_rows(8000)
     assert large < min(2.1 * small, 25 * 8000)
+
+
+def test_the_links_of_a_farm_too_irregular_for_bundles_are_never_shuffled(spark):
+    farm, ids = spark.range(3000).selectExpr("id", "id AS member_id"), np.arange(3000)
+    keys = farm.selectExpr("member_id", "'device' AS dimension", "'one' AS key_value", "3000L AS key_size")
+    traits = farm.selectExpr("member_id", "id % 11 AS joined", "0 AS delay", "id % 13 / 2 AS spent")
+    search, found = ThresholdJoin(HeldKeys(keys, SCORING), traits, min_total=71), []
+    shuffled = rows_shuffled(spark, lambda: found.append(search.graph()))
+
+    joined, spent = (np.abs(np.subtract.outer(values, values)) for values in (ids % 11, ids % 13 / 2))
+    degrees = ((joined < 5) & (spent < 2.5)).sum(axis=1) - 1
+    assert_rows(found[0].components(), [(member, 0, degree) for member, degree in enumerate(degrees.tolist())])
+    assert shuffled < found[0].edges.count() / 4

@@ -73,7 +73,8 @@ def test_page_rank_stops_all_components_at_the_same_step(spark, tolerance, expec
     edges = random_edges(range(25), 70, seed=4) + slow_small_star + [(n, n + 1) for n in range(200, 240, 2)]
     expected, steps = plain_page_rank(edges, tolerance)
     assert steps == expected_steps
-    assert_rows(page_rank(literal_table(spark, edges, EDGE), tolerance=tolerance, arcs_per_task=arcs_per_task), expected)
+    ranks = page_rank(literal_table(spark, edges, EDGE), tolerance=tolerance, arcs_per_task=arcs_per_task)
+    assert_rows(ranks, expected)
 
 
 @pytest.mark.parametrize("spokes", [0, 300], ids=["without a hub", "with a hub"])

@@ -10,6 +10,8 @@ from ringlink.queries import features, investigation, linkage, publishing, rings
 from ringlink.queries.catalogue import NAMED_QUERIES
 from ringlink.queries.defaults import RUN_DAY
 from ringlink.rules import DEFAULT_RULES
+from ringlink.sources.tables import PERSONAL_RECEIVER_NAMES
+from ringlink.sources.warehouse import Warehouse
 from tests.shop import DEVICE_RING, MARKED, ODD_MEMBER, PHONE_RING, SECOND_DEVICE_RING, TRUSTED, Shop
 from tests.support import assert_matches_definition, assert_rows, rows_of, values_of
 
@@ -46,7 +48,7 @@ def test_whitelist_lines_are_split_but_never_trimmed_or_unquoted(spark, shop_dir
 
 def test_only_marked_members_have_a_dominant_name_and_titles_are_not_stored(spark, shop_dir, tmp_path):
     assert_rows(investigation.dominant_receiver_names(spark, shop_dir, str(tmp_path)), [(MARKED, "乙先生", 1, True)])
-    assert spark.read.parquet(str(tmp_path / "personal_receiver_names")).isEmpty()
+    assert Warehouse(spark, str(tmp_path)).read(PERSONAL_RECEIVER_NAMES).isEmpty()
 
 
 def test_strong_links_need_strictly_more_than_each_bound(spark, tmp_path):
@@ -103,3 +105,10 @@ def test_both_models_give_the_same_answers_when_most_keys_count_as_hubs(spark, d
     assert_matches_definition(snapshot.model(RUN_DAY).strong_links(), data_dir, "strong_edges")
     assert_matches_definition(snapshot.model(RUN_DAY).rings, data_dir, "ring_members")
     assert_matches_definition(snapshot.similarity_rings, data_dir, "similarity_rings")
+
+
+def test_degrees_and_link_counts_are_the_same_when_the_rings_are_kept_as_bundles(spark, data_dir):
+    model = Snapshot(spark, data_dir, replace(DEFAULT_RULES, tile_side=12)).model(RUN_DAY)
+    assert_matches_definition(model.components(), data_dir, "member_components")
+    assert_matches_definition(model.link_histogram(), data_dir, "pair_score_histogram")
+    assert model._strong_graph.bundles.pairs.count() > 0

@@ -17,7 +17,7 @@ from ringlink.sources import tables
 from ringlink.sources.literals import literal_table
 from ringlink.sources.warehouse import Warehouse
 from ringlink.streaming.clusters import DeviceClusters
-from ringlink.streaming.orders import OrderDevices, OrderInterception, PurchaseBursts
+from ringlink.streaming.orders import LiveInterception, OrderDevices, OrderInterception, PurchaseBursts
 from ringlink.streaming.rings import RingRefresh
 from ringlink.streaming.sign_ins import LatestDevices, SharedDeviceAlerts
 
@@ -32,6 +32,7 @@ _STREAMS = {
     OrderInterception.name: lambda warehouse, standing, _: OrderInterception(
         warehouse, warehouse.read(tables.CURRENT_LIST), standing.line_devices
     ),
+    LiveInterception.name: lambda warehouse, standing, _: LiveInterception(warehouse, standing.line_devices),
     RingRefresh.name: RingRefresh,
 }
 
@@ -103,6 +104,12 @@ def _backfill(spark: SparkSession, sources: str, output: str, run_days: list[dat
     detection.backfill(Snapshot.open(spark, sources), Warehouse(spark, output), run_days)
 
 
+def _revise(spark: SparkSession, sources: str, output: str, run_day: date) -> DataFrame:
+    """Run the model for a stored day again, and export the members whom it now places differently."""
+    warehouse = Warehouse(spark, output)
+    return warehouse.export(f"{run_day}/revisions", history.revise(Snapshot.open(spark, sources), warehouse, run_day))
+
+
 def _backtest(spark: SparkSession, sources: str, run_days: list[date], run_day: date) -> DataFrame:
     """Show how the lists of past nights would have done against the rings of the run day."""
     return history.backtest(Snapshot.open(spark, sources), run_days, hindsight_day=run_day)
@@ -129,6 +136,12 @@ def _versions(spark: SparkSession, output: str, table: str) -> DataFrame:
     return warehouse.export(f"versions/{table}", listing.coalesce(1))
 
 
+def _diff(spark: SparkSession, output: str, table: str, version: str) -> DataFrame:
+    """Export the rows that came or went since a version of a table, or of one of its partitions."""
+    warehouse = Warehouse(spark, output)
+    return warehouse.export(f"changes/{table}", warehouse.changes_since(_TABLES[table], version))
+
+
 def _restore(spark: SparkSession, output: str, table: str, version: str) -> None:
     """Make a superseded version of a table, or of one of its partitions, live again."""
     Warehouse(spark, output).restore(_TABLES[table], version)
@@ -203,10 +216,12 @@ _COMMANDS = {
     "publish-standing": _publish_standing,
     "republish": _republish,
     "backfill": _backfill,
+    "revise": _revise,
     "backtest": _backtest,
     "track-rings": _track_rings,
     "list-changes": _list_changes,
     "versions": _versions,
+    "diff": _diff,
     "restore": _restore,
     "look-up": _look_up,
     "load-phones": _load_phones,

@@ -52,7 +52,7 @@ def backfill(snapshot: Snapshot, warehouse: Warehouse, run_days: Sequence[date])
 
 
 def stored_result(warehouse: Warehouse, run_day: date) -> DataFrame:
-    """One run day's result, read from its partition alone."""
+    """One run day's result, read from its partition alone. A later rerun of the day does not change these rows."""
     return warehouse.read(tables.RING_RESULTS, tables.result_partition(run_day))
 
 

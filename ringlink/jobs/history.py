@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from ringlink.concurrency import side_by_side
 from ringlink.functions.parsing import on_days
-from ringlink.jobs.detection import RUN_DAY_OF_RESULT, stored_result, stored_results
+from ringlink.jobs.detection import RUN_DAY_OF_RESULT, backfill, stored_result, stored_results
 from ringlink.jobs.publishing import archived_list
 from ringlink.operators.joins import flag_listed
-from ringlink.plans.lineage import ring_changes
+from ringlink.plans.lineage import member_revisions, ring_changes
 from ringlink.plans.list_changes import PublishedDay, list_changes, trace_listed_rows
 from ringlink.plans.lists import BLOCKING_FLAGS, orders_from_listed_devices, screen_orders
 from ringlink.plans.snapshot import Snapshot
@@ -41,6 +41,16 @@ def track_rings(history: DataFrame, warehouse: Warehouse) -> DataFrame:
         return warehouse.replace(tables.RING_CHANGES, ring_changes(history))
 
 
+def revise(snapshot: Snapshot, warehouse: Warehouse, run_day: date) -> DataFrame:
+    """Run the model for a stored day again, as after late rows or with new rules, and return whom that affects.
+
+    The result that is replaced stays as a superseded version, so an unwanted revision can be undone by restoring it.
+    """
+    before = stored_result(warehouse, run_day)
+    backfill(snapshot, warehouse, [run_day])
+    return member_revisions(before, stored_result(warehouse, run_day))
+
+
 def compare_lists(warehouse: Warehouse, earlier_day: date, later_day: date) -> DataFrame:
     """Who entered or left the list between any two published days, and why. It only reads what those days stored."""
 

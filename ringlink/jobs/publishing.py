@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ringlink.concurrency import side_by_side
-from ringlink.jobs.detection import RUN_DAY_OF_RESULT, stored_result, stored_results
+from ringlink.jobs.detection import RUN_DAY_OF_RESULT, detect_rings, stored_result, stored_results
+from ringlink.jobs.features import build_features
 from ringlink.jobs.whitelists import trusted_phones
 from ringlink.plans import lists
 from ringlink.plans.list_changes import sparing_reasons
@@ -43,6 +44,15 @@ def publish(snapshot: Snapshot, warehouse: Warehouse, run_day: date, entered_bef
         return publication.make_current(suspects, publication.unspared(suspects))
 
 
+def model_and_publish(
+    snapshot: Snapshot, warehouse: Warehouse, run_day: date, entered_before: date | None = None
+) -> DataFrame:
+    """:func:`publish` after the feature and model jobs: a daily run without its retries, check and reports."""
+    build_features(snapshot, warehouse, snapshot.rules.window_start(run_day))
+    detect_rings(warehouse, run_day.year, run_day.month, run_day.day, snapshot.rules)
+    return publish(snapshot, warehouse, run_day, entered_before)
+
+
 def publish_standing(snapshot: Snapshot, warehouse: Warehouse, latest_run_day: date) -> DataFrame:
     """:func:`publish` from every stored run day, so that a ring stays blocked after it has gone quiet.
 

@@ -132,8 +132,13 @@ def trusted_phones(lines: DataFrame) -> DataFrame:
     )
 
 
+def is_known_by(name: str, last_day: date) -> Column:
+    """Whether a row of orders, events or coupons is not known to date from after ``last_day``."""
+    return F.coalesce(F.to_date(time_or_null(_DATED_BY[name])) <= last_day, F.lit(True))
+
+
 def rows_until(name: str, rows: DataFrame, last_day: date) -> DataFrame:
     """Source table ``name`` without the rows known to date from after ``last_day``."""
     if name in _DATED_BY:
-        return rows.where(F.coalesce(F.to_date(time_or_null(_DATED_BY[name])) <= last_day, F.lit(True)))
+        return rows.where(is_known_by(name, last_day))
     return rows.where(f"entry_day <= '{last_day}'") if name == "exemptions" else rows

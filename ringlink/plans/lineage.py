@@ -18,6 +18,12 @@ _CHANGE = """CASE
     WHEN ring_size < previous_ring_size THEN 'shrunk'
     ELSE 'changed' END"""
 
+_REVISION = """CASE
+    WHEN old_ring_id IS NULL THEN 'added'
+    WHEN new_ring_id IS NULL THEN 'dropped'
+    WHEN old_ring_id <> new_ring_id THEN 'moved'
+    WHEN old_ring_size <> new_ring_size THEN 'resized' END"""
+
 
 def ring_changes(history: DataFrame) -> DataFrame:
     """What became of each ring in ``history``, which has ``run_day`` as text, ``ring_id`` and ``member_id``.
@@ -60,6 +66,20 @@ def ring_changes(history: DataFrame) -> DataFrame:
     )
 
 
+def member_revisions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The members whom two results of one run day place differently, with their ring and its size in each.
+
+    The ``revision`` is ``added``, ``dropped``, ``moved`` to a ring with another id, or ``resized`` with the ring.
+    """
+    old, new = (
+        result.selectExpr("member_id", f"ring_id AS {age}_ring_id", f"ring_size AS {age}_ring_size").distinct()
+        for result, age in ((before, "old"), (after, "new"))
+    )
+    compared = old.join(new, "member_id", "full")
+    revised = compared.selectExpr("member_id", f"{_REVISION} AS revision", *compared.columns[1:])
+    return revised.where("revision IS NOT NULL")
+
+
 def _origins(rings: DataFrame, run_count: int) -> DataFrame:
     """Each ring's ``origin``, by pointer jumping: every step doubles how far back a ring's pointer reaches."""
     previous = "named_struct('run', run - 1, 'ring_id', previous_ring_id)"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringlink.concurrency import side_by_side
 from ringlink.jobs import cases, detection, history, publishing, reports, whitelists
 from ringlink.jobs.daily import DAILY_SOURCES, catch_up, run_daily
-from ringlink.jobs.features import build_features, build_population
+from ringlink.jobs.features import build_population
 from ringlink.operators.joins import flag_listed, keep_listed
 from ringlink.plans.identities import IDENTITY
 from ringlink.plans.reports import intercepted_on, intercepted_orders, order_details_on
@@ -49,7 +49,7 @@ def publish_block_list(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, run_day: date = RUN_DAY
 ) -> DataFrame:
     """Run the feature, model and publishing jobs, and return the day's archived block list."""
-    return _model_and_publish(Snapshot.open(spark, source_dir), Warehouse(spark, output_dir), run_day)
+    return publishing.model_and_publish(Snapshot.open(spark, source_dir), Warehouse(spark, output_dir), run_day)
 
 
 def cumulative_block_list(
@@ -107,7 +107,7 @@ def block_list_changes(
     snapshot, warehouse = Snapshot.open(spark, source_dir), Warehouse(spark, output_dir)
     for night in (snapshot.until(earlier_run_day, phones_saved_on=earlier_run_day), snapshot.until(run_day)):
         with scratch_scope(spark):
-            _model_and_publish(night, warehouse, night.last_day)
+            publishing.model_and_publish(night, warehouse, night.last_day)
     return history.compare_lists(warehouse, earlier_run_day, run_day)
 
 
@@ -123,7 +123,7 @@ def case_lookup(
 ) -> DataFrame:
     """Publish the run day, then look up the members, phones and rings of its intercepted orders in what is stored."""
     snapshot, warehouse = Snapshot.open(spark, source_dir), Warehouse(spark, output_dir)
-    _model_and_publish(snapshot, warehouse, run_day)
+    publishing.model_and_publish(snapshot, warehouse, run_day)
     orders = keep_listed(snapshot.orders, intercepted_on(run_day, snapshot.stopped_orders), "order_no")
     rings = keep_listed(detection.stored_result(warehouse, run_day), orders, "member_id")
     asked = cases.cases_in(orders, member="member_id", phone="recept_phone")
@@ -136,21 +136,13 @@ def republish_after_exemptions(
 ) -> DataFrame:
     """Publish with the exemptions entered before the run day, add the later ones, and show which rows stay listed."""
     snapshot, warehouse = Snapshot.open(spark, source_dir), Warehouse(spark, output_dir)
-    archived = _model_and_publish(snapshot, warehouse, run_day, entered_before=run_day)
+    archived = publishing.model_and_publish(snapshot, warehouse, run_day, entered_before=run_day)
     current = publishing.republish(warehouse, run_day, snapshot.exemptions.where(f"entry_day >= '{run_day}'"))
     identity = f"struct({', '.join(IDENTITY)}) AS identity"
     compared = flag_listed(archived.selectExpr("*", identity), current.selectExpr(identity), "identity", "still_listed")
     return compared.drop("identity")
 
 
-def _model_and_publish(
-    snapshot: Snapshot, warehouse: Warehouse, run_day: date, entered_before: date | None = None
-) -> DataFrame:
-    build_features(snapshot, warehouse, snapshot.rules.window_start(run_day))
-    detection.detect_rings(warehouse, run_day.year, run_day.month, run_day.day, snapshot.rules)
-    return publishing.publish(snapshot, warehouse, run_day, entered_before)
-
-
 def daily_order_details(spark: SparkSession, source_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """What modelled members bought on the run day, line by line, with each line's discount."""
     snapshot = Snapshot.open(spark, source_dir)

@@ -11,7 +11,7 @@ from ringlink.jobs import detection, history
 from ringlink.jobs.features import build_model_inputs
 from ringlink.plans.crews import buying_crews
 from ringlink.plans.snapshot import Snapshot
-from ringlink.queries.defaults import RUN_DAY, SWEPT_THRESHOLDS
+from ringlink.queries.defaults import EARLIER_RUN_DAY, RUN_DAY, SWEPT_THRESHOLDS
 from ringlink.sources.warehouse import Warehouse
 
 
@@ -37,6 +37,15 @@ def backfill_ring_partitions(
     )
 
 
+def ring_revisions(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, run_day: date = EARLIER_RUN_DAY
+) -> DataFrame:
+    """Store a night's rings as they were found then, rerun it on all rows, and show whom the new version affects."""
+    snapshot, warehouse = Snapshot.open(spark, source_dir), Warehouse(spark, output_dir)
+    detection.backfill(snapshot.until(run_day), warehouse, [run_day])
+    return history.revise(snapshot, warehouse, run_day)
+
+
 def ring_changes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow every ring through past runs: whether it is new, grew, merged, split or went, and where it began."""
     return history.track_rings(Snapshot.open(spark, source_dir).raw("ring_history"), Warehouse(spark, output_dir))
@@ -70,7 +79,7 @@ def edge_threshold_sweep(
 
 
 def lockstep_buying_groups(spark: SparkSession, source_dir: str, run_day: date = RUN_DAY) -> DataFrame:
-    """Crews that keep buying the same goods within minutes of each other, with the ring of each member who is in one."""
+    """Crews that keep buying the same goods within minutes of each other, with each member's ring, if any."""
     snapshot = Snapshot.open(spark, source_dir)
     crews, rings = side_by_side(
         spark,

@@ -1,17 +1,21 @@
 """Queries that replay a source table through a streaming job and return the table it ends with."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ringlink.jobs.publishing import model_and_publish
 from ringlink.operators.joins import with_group_size
-from ringlink.plans.cleaning import sign_ins
+from ringlink.plans.cleaning import is_known_by, sign_ins
 from ringlink.plans.snapshot import Snapshot
-from ringlink.queries.defaults import RUN_DAY, WINDOW_START
+from ringlink.queries.defaults import EARLIER_RUN_DAY, RUN_DAY, WINDOW_START
+from ringlink.sources.scratch import scratch_scope
+from ringlink.sources.tables import CURRENT_LIST
 from ringlink.sources.warehouse import Warehouse
 from ringlink.streaming.clusters import DeviceClusters
 from ringlink.streaming.job import StreamJob
-from ringlink.streaming.orders import OrderDevices, OrderInterception, PurchaseBursts
+from ringlink.streaming.orders import LiveInterception, OrderDevices, OrderInterception, PurchaseBursts
 from ringlink.streaming.rings import RingRefresh
 from ringlink.streaming.sign_ins import LatestDevices, SharedDeviceAlerts
 
@@ -50,6 +54,26 @@ def stream_order_interception(
     return _replay(job, snapshot)
 
 
+def stream_live_interception(
+    spark: SparkSession, source_dir: str, run_day: date = RUN_DAY, earlier_run_day: date = EARLIER_RUN_DAY
+) -> DataFrame:
+    """Screen all orders in one stream while the list is replaced, and show which night's list stopped each.
+
+    The earlier night's list is in force until the eve of the run day, when the next one is published.
+    """
+    snapshot, warehouse, eve = Snapshot.open(spark, source_dir), Warehouse(spark), run_day - timedelta(days=1)
+    job, arrivals = LiveInterception(warehouse, snapshot.line_devices), warehouse.path("arrivals")
+    is_early = is_known_by(job.source_table, eve)
+    for night, arrives in ((earlier_run_day, is_early), (eve, ~is_early)):
+        with scratch_scope(spark):
+            model_and_publish(snapshot.until(night), warehouse, night)
+        snapshot.raw(job.source_table).where(arrives).write.parquet(arrivals, mode="append")
+        job.drain(arrivals)
+    by_latest = F.col("list_version") == warehouse.live_version(CURRENT_LIST)
+    list_day = F.when(by_latest, eve).otherwise(earlier_run_day)
+    return job.table.read().withColumn("list_day", list_day).drop("list_version")
+
+
 def stream_ring_refresh(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, window_start: date = WINDOW_START
 ) -> DataFrame:

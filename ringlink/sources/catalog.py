@@ -128,7 +128,7 @@ class CatalogTable(VersionedTable):
         return conform(self._pinned(rows) if self.table.partitions else rows, schema)
 
     def _pinned(self, rows: DataFrame) -> DataFrame:
-        """Fix the partitions' folders now. Spark asks for them only when a scan starts, or when it prunes by a filter."""
+        """Fix the partitions' folders now. Spark asks for them only when a scan starts or a filter prunes them."""
         pruned = rows.where(f"hash({self.table.partition_names[0]}) | 1 <> 0")._jdf.queryExecution().optimizedPlan()
         datasets = self.spark._jvm.org.apache.spark.sql.classic.Dataset
         return DataFrame(datasets.ofRows(self.spark._jsparkSession, pruned), self.spark)

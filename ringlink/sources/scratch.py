@@ -33,7 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _new_folder(spark: SparkSession) -> OwnedFolder:
+def scratch_folder(spark: SparkSession) -> OwnedFolder:
+    """A new folder for :func:`scratch_in`, which lasts until it is released or the application ends."""
     return OwnedFolder(spark, f"{shared_folder(spark).rstrip('/')}/ringlink-{uuid4().hex}")
 
 
@@ -43,23 +44,32 @@ def scratch_path(spark: SparkSession) -> str:
     if folder is None:
         application = spark.sparkContext.applicationId, shared_folder(spark)
         if application not in _application_folders:
-            _application_folders[application] = _new_folder(spark)
+            _application_folders[application] = scratch_folder(spark)
         folder = _application_folders[application]
     return f"{folder.path}/{uuid4().hex}"
 
 
+@contextmanager
+def scratch_in(folder: OwnedFolder) -> Iterator[None]:
+    """Put the intermediate tables made inside the block into ``folder``, so that they last as long as it does."""
+    outer = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the intermediate tables made inside the block when it ends, as a long-running stream must.
 
     No DataFrame that reads one of them may be used afterwards.
     """
-    folder = _new_folder(spark)
-    outer = _scoped_folder.set(folder)
+    folder = scratch_folder(spark)
     try:
-        yield
+        with scratch_in(folder):
+            yield
     finally:
-        _scoped_folder.reset(outer)
         folder.release()
 
 
@@ -71,7 +81,7 @@ def materialise(rows: DataFrame, read_in: SparkSession | None = None) -> DataFra
 
 
 def materialise_bucketed(rows: DataFrame, key: Sequence[str], read_in: SparkSession) -> DataFrame:
-    """:func:`materialise` with one bucket per shuffle partition of ``read_in``, whose joins on ``key`` leave it in place.
+    """:func:`materialise` in one bucket per shuffle partition of ``read_in``, whose joins on ``key`` do not move it.
 
     Only the catalog can describe buckets, so the table is entered there until its scan is planned.
     """

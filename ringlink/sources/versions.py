@@ -104,6 +104,11 @@ class VersionedTable(ABC):
     def version_folder(self, unit: str, name: str) -> str:
         return files.join(self.home, VERSIONS, unit, f"version={name}")
 
+    def live_version(self, unit: str) -> str | None:
+        """The name of the version that holds all of the unit's live rows, if there is such a one."""
+        names = [folder.rpartition("/")[2] for folder in self.live_folders(unit)]
+        return names[0].removeprefix("version=") if len(names) == 1 and names[0].startswith("version=") else None
+
     def is_live(self, unit: str, folder: str) -> bool:
         return folder.rpartition("/")[2] in {live.rpartition("/")[2] for live in self.live_folders(unit)}
 
@@ -117,12 +122,12 @@ class VersionedTable(ABC):
         return found
 
     def _folder_name(self, column: str, value: object) -> str:
-        names = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        names = getattr(self.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
         return names.getPartitionPathString(column, str(value))
 
 
 class ManifestTable(VersionedTable):
-    """A Parquet table outside any catalog. Its pointers are in the last of the files ``_manifest/1.json``, ``2.json``...
+    """A Parquet table outside any catalog. Its pointers are in the last of the numbered files ``_manifest/N.json``.
 
     A commit publishes the next number, and is repeated on top of any other that took the number first. Between
     applications this needs a rename that never overwrites, as on HDFS. Plain Parquet folders that the home holds before

@@ -7,6 +7,7 @@ to open, so a new one is renamed into place, and the one that it replaces is kep
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringlink.session import configure
 from ringlink.sources import files
@@ -95,10 +96,27 @@ class Warehouse:
         """The live and the superseded versions of all partitions of a table."""
         return self._open(table).versions()
 
+    def live_version(self, table: Table, partition: Partition | None = None) -> str | None:
+        """The version that :meth:`read` gives now; None unless these rows were all written at once by a warehouse."""
+        stored = self._open(table)
+        return stored.live_version(stored.unit(partition))
+
+    def changes_since(self, table: Table, version: str) -> DataFrame:
+        """What :meth:`restore` would undo: the rows in which the live version of a partition differs from ``version``.
+
+        ``copies_added`` tells how many more times each is there now, and is negative for a row that went.
+        """
+        stored = self._open(table)
+        unit = self._unit_of(stored, version)
+        before = stored.read_folders([self._complete(stored, unit, version)])
+        signed = stored.read(unit).selectExpr("*", "1 AS copies_added").union(before.selectExpr("*", "-1"))
+        balance = F.expr("sum(copies_added) AS copies_added")
+        return signed.groupBy(*table.schema.names).agg(balance).where("copies_added <> 0")
+
     def restore(self, table: Table, version: str) -> None:
         """Make one of a table's :meth:`versions` the live one of its partition again. No row is copied."""
         stored = self._open(table)
-        unit = next((found.partition for found in stored.versions() if found.name == version), "")
+        unit = self._unit_of(stored, version)
         stored.switch(unit, self._complete(stored, unit, version))
 
     def export(self, name: str, rows: DataFrame) -> DataFrame:
@@ -132,6 +150,10 @@ class Warehouse:
             return CatalogTable(self._database, table)
         return ManifestTable(self.spark, table, self.path(table.name))
 
+    @staticmethod
+    def _unit_of(stored: VersionedTable, version: str) -> str:
+        return next((found.partition for found in stored.versions() if found.name == version), "")
+
     def _complete(self, stored: VersionedTable, unit: str, version: str) -> str:
         folder = stored.version_folder(unit, version)
         if not is_complete(self.spark, folder):

@@ -41,7 +41,7 @@ def summed_per(key: Sequence[str], counts: Sequence[str]) -> Merge:
 
 
 class _Folder(NamedTuple):
-    """The merged changes of the batches from ``since`` to ``batch``, and if they are many, a copy per indexed column."""
+    """The merged changes of the batches from ``since`` to ``batch``; if they are many, once per indexed column."""
 
     batch: int
     since: int
@@ -110,7 +110,7 @@ class BatchTable:
             self._expire_before(batch - self._fold_every)
 
     def commit_unseen(self, batch: int, rows: DataFrame) -> None:
-        """Commit the distinct ``rows`` that the table does not hold yet. The first indexed column must have no nulls."""
+        """Commit the distinct ``rows`` that the table lacks so far. The first indexed column must have no nulls."""
         rows = materialise(rows)
         self.commit(batch, rows.subtract(self.read_matching(Keys(rows, self._indexed_by[0]))))
 
@@ -160,7 +160,8 @@ class BatchTable:
             if last not in self._opened:
                 location = self._location(last)
                 marker = json.loads(files.read_text(self._spark, f"{location}/{_MARKER}"))
-                copies = {key: SortedTable(self._spark, f"{location}/by_{key}", self._schema) for key in marker["sorted_by"]}
+                keys = marker["sorted_by"]
+                copies = {key: SortedTable(self._spark, f"{location}/by_{key}", self._schema) for key in keys}
                 self._opened[last] = _Folder(last, marker["since"], copies)
             yield (folder := self._opened[last])
             last = folder.since - 1

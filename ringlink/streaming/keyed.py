@@ -93,9 +93,9 @@ class SortedTable:
         paged.write.option("parquet.block.row.count.limit", page_rows).parquet(f"{folder}/rows")
 
         table = cls(stored.sparkSession, folder, stored.schema)
-        keys = table._paged.selectExpr("_metadata.file_name AS file", "page", f"{_ordered(stored, key)} AS key").dropna()
-        ranges = keys.groupBy("file", "page").agg(F.expr("min(key) AS first_key"), F.expr("max(key) AS last_key"))
-        ranges.write.parquet(f"{folder}/pages")
+        keys = table._paged.selectExpr("_metadata.file_name AS file", "page", f"{_ordered(stored, key)} AS key")
+        ends = F.expr("min(key) AS first_key"), F.expr("max(key) AS last_key")
+        keys.dropna().groupBy("file", "page").agg(*ends).write.parquet(f"{folder}/pages")
         return table
 
     @stage

@@ -1,6 +1,7 @@
 """Streaming jobs on arriving orders."""
 
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,17 +9,23 @@ from pyspark.sql import functions as F
 from ringlink.concurrency import side_by_side
 from ringlink.functions.measures import second_of_day
 from ringlink.functions.moments import Moments
+from ringlink.operators.joins import drop_listed
 from ringlink.plans.cleaning import member_purchases, typed_orders
 from ringlink.plans.devices import order_devices, traceable_orders
 from ringlink.plans.lists import BLOCKING_FLAGS, BLOCKING_MATCHES, orders_from_listed_devices, screen_orders
 from ringlink.rules import DEFAULT_RULES
-from ringlink.sources.scratch import materialise
+from ringlink.sources.files import OwnedFolder
+from ringlink.sources.scratch import materialise, scratch_folder, scratch_in
+from ringlink.sources.tables import CURRENT_LIST
 from ringlink.sources.warehouse import Warehouse
 from ringlink.streaming.batch_table import BatchTable, newest_per
 from ringlink.streaming.job import StreamJob
 from ringlink.streaming.keyed import PAGE_ROWS, Keys, StandingTable
 
 _BURST = ("hour_start", "street")
+_FLAGS = ", ".join(f"{flag} boolean" for flag in BLOCKING_FLAGS)
+_HIT = f"order_no bigint, member_id bigint, sale_time timestamp, {_FLAGS}"
+_IS_HIT = " OR ".join(BLOCKING_FLAGS)
 
 
 class OrderTracer:
@@ -54,36 +61,88 @@ class OrderDevices(StreamJob):
         self.table.commit_unseen(batch, self._tracer.order_devices(materialise(rows)))
 
 
-class OrderInterception(StreamJob):
-    """Appends, once, each online order whose member, phone, address or device is on the ``block_list``.
+class _Screen:
+    """A copy of a block list, stored so that a batch of orders reads only its own part of it."""
 
-    The job works on its own copy of the list, so publishing cannot disturb it; restart it to take up a new list.
-    """
+    def __init__(self, block_list: DataFrame, devices: DataFrame):
+        listed = materialise(block_list)
+        self._from_listed_devices, *self._listed_values = side_by_side(
+            listed.sparkSession,
+            partial(StandingTable, orders_from_listed_devices(devices, listed), "order_no"),
+            *(partial(StandingTable, listed.select(key).distinct(), key) for key in BLOCKING_MATCHES.values()),
+        )
+
+    def hits(self, orders: DataFrame) -> DataFrame:
+        """Those of the stored ``orders`` that match the list, each once, with the ways in which they do."""
+        values = (table.matching(orders) for table in self._listed_values)
+        listed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), values)
+        return screen_orders(orders, listed, self._from_listed_devices.matching(orders)).where(_IS_HIT)
+
+
+class _HeldList(NamedTuple):
+    version: str | None
+    screen: _Screen
+    folder: OwnedFolder
+
+
+def _screened_orders(source: DataFrame) -> DataFrame:
+    return typed_orders(source).where("is_online").selectExpr("order_no", "sale_time", *BLOCKING_MATCHES.values())
+
+
+class OrderInterception(StreamJob):
+    """Appends, once, each online order whose member, phone, address or device is on one fixed ``block_list``."""
 
     name = "order_interception"
     source_table = "order_snap"
 
     def __init__(self, warehouse: Warehouse, block_list: DataFrame, devices: DataFrame):
         super().__init__(warehouse)
-        listed = materialise(block_list)
-        self._from_listed_devices, *self._listed_values = side_by_side(
-            self.spark,
-            partial(StandingTable, orders_from_listed_devices(devices, listed), "order_no"),
-            *(partial(StandingTable, listed.select(key).distinct(), key) for key in BLOCKING_MATCHES.values()),
-        )
-        flags = ", ".join(f"{flag} boolean" for flag in BLOCKING_FLAGS)
-        columns = f"order_no bigint, member_id bigint, sale_time timestamp, {flags}"
-        self.table = BatchTable(self.spark, f"{self.folder}/table", columns)
+        self._screen = _Screen(block_list, devices)
+        self.table = BatchTable(self.spark, f"{self.folder}/table", _HIT)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return typed_orders(source).where("is_online").selectExpr("order_no", "sale_time", *BLOCKING_MATCHES.values())
+        return _screened_orders(source)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        rows = materialise(rows)
-        values = (table.matching(rows) for table in self._listed_values)
-        listed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), values)
-        screened = screen_orders(rows, listed, self._from_listed_devices.matching(rows))
-        self.table.commit_unseen(batch, screened.where(" OR ".join(BLOCKING_FLAGS)))
+        self.table.commit_unseen(batch, self._screen.hits(materialise(rows)))
+
+
+class LiveInterception(StreamJob):
+    """:class:`OrderInterception` by the warehouse's current list, which it takes up anew whenever that is replaced.
+
+    A batch is screened against one version throughout, whatever is published meanwhile. Each hit names that
+    ``list_version``, so a complaint can be answered from the very list that caused it. An order that has been stopped
+    is not reported again, and stays so if a later list would let it pass. The job fails if no list was ever published.
+    """
+
+    name = "live_interception"
+    source_table = "order_snap"
+
+    def __init__(self, warehouse: Warehouse, devices: DataFrame):
+        super().__init__(warehouse)
+        self._warehouse, self._devices = warehouse, devices
+        self._held: _HeldList | None = None
+        self.table = BatchTable(self.spark, f"{self.folder}/table", f"{_HIT}, list_version string")
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return _screened_orders(source)
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        held = self._current_list()
+        hits = materialise(held.screen.hits(materialise(rows)))
+        new = drop_listed(hits, self.table.read_matching(Keys(hits, "order_no")), "order_no")
+        self.table.commit(batch, new.withColumn("list_version", F.lit(held.version)))
+
+    def _current_list(self) -> _HeldList:
+        version = self._warehouse.live_version(CURRENT_LIST)
+        if self._held is None or self._held.version != version:
+            folder = scratch_folder(self.spark)
+            with scratch_in(folder):
+                screen = _Screen(self._warehouse.read(CURRENT_LIST, version=version), self._devices)
+            if self._held:
+                self._held.folder.release()
+            self._held = _HeldList(version, screen, folder)
+        return self._held
 
 
 class PurchaseBursts(StreamJob):

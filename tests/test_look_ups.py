@@ -66,7 +66,8 @@ def test_a_merge_of_clusters_reads_a_small_share_of_the_stored_ones_even_on_a_ho
     clusters = DeviceClusters(Warehouse(spark, str(tmp_path)), page_rows=64)
     device = "if(id < 20000, 'hot', string(id div 2)) AS device_id"
     clusters.merge(0, spark.range(60_000).selectExpr("id AS member_id", device))
-    new = literal_table(spark, [(30_001, "hot"), (50_001, "20000"), (70_000, "new")], "member_id bigint, device_id string")
+    uses = [(30_001, "hot"), (50_001, "20000"), (70_000, "new")]
+    new = literal_table(spark, uses, "member_id bigint, device_id string")
     assert rows_scanned(spark, lambda: clusters.merge(1, new)) < 6000
     moved = clusters.members().subtract(clusters.members(as_of=0))
     assert_rows(moved, [(30_000, 0), (30_001, 0), (50_000, 40_000), (50_001, 40_000), (70_000, 70_000)])

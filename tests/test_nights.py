@@ -65,7 +65,7 @@ def test_each_change_of_the_list_has_its_cause(spark, tmp_path):
     planted.add("exemptions", entry_day="2018-04-09", member_id=203)
     for day, address in [("2018-04-12", "甲路204号"), ("2018-04-10", "甲路202号"), ("2018-04-18", "甲路205号")]:
         planted.add("exemptions", entry_day=day, member_id=204, recept_address_detail=address)
-    # This member's only receiver has no phone until a later order.
+    # This member's only receiver has no phone, so it joins the ring, and renames it, only with a later order.
     planted.buyer(160, datetime(2018, 2, 1, 5), datetime(2018, 3, 17, 23, 58), 500.0, device="old farm")
     planted.tables["order_snap"][-1]["recept_phone"] = None
     for member in (160, *shop.LAPSED_RING[:-1]):
@@ -79,14 +79,14 @@ def test_each_change_of_the_list_has_its_cause(spark, tmp_path):
         [
             *((member, "entered", None, 100, "ring", None, None, None) for member in shop.DEVICE_RING[4:]),
             *((member, "entered", None, 150, "ring", None, None, None) for member in shop.SECOND_DEVICE_RING),
-            (160, "entered", 160, 160, None, None, None, None),
+            (160, "entered", None, 160, "ring", None, None, None),
             (201, "entered", 200, 200, "whitelist", "phone", "m201", None),
             (202, "left", 200, 200, "exemption", "recept_address_detail", "甲路202号", "2018-04-10"),
             (203, "left", 200, 200, "whitelist", "phone", "m203", None),
             (204, "left", 200, 200, "exemption", "member_id", "204", "2018-04-10"),
             (204, "left", 200, 200, "exemption", "recept_address_detail", "甲路204号", "2018-04-12"),
-            *((503, "left", 160, 160, "whitelist", "phone", phone, None) for phone in ("m503", "p503")),
-            (509, "left", 160, None, "ring", None, None, None),
+            *((503, "left", 500, 160, "whitelist", "phone", phone, None) for phone in ("m503", "p503")),
+            (509, "left", 500, None, "ring", None, None, None),
         ],
     )
 

@@ -19,6 +19,7 @@ WITHOUT_DEFINITION = {
 # A drained stream must equal the batch answer over the whole table.
 STREAM_DEFINITIONS = {
     "stream_latest_devices": "latest_tracked_devices",
+    "stream_live_interception": "orders_blocked_by_live_list",
     "stream_order_devices": "order_devices",
     "stream_order_interception": "blocked_orders",
     "stream_purchase_bursts": "purchase_bursts",

@@ -8,15 +8,17 @@ from pyspark.errors import StreamingQueryException
 
 from ringlink.plans.snapshot import Snapshot
 from ringlink.queries.defaults import RUN_DAY, WINDOW_START
+from ringlink.sources.catalog import Database
 from ringlink.sources.literals import literal_table
+from ringlink.sources.tables import CURRENT_LIST
 from ringlink.sources.warehouse import Warehouse
 from ringlink.streaming import rings as streaming_rings
 from ringlink.streaming.batch_table import BatchTable, newest_per, summed_per
 from ringlink.streaming.clusters import DeviceClusters
-from ringlink.streaming.orders import OrderDevices, OrderInterception, PurchaseBursts
+from ringlink.streaming.orders import LiveInterception, OrderDevices, OrderInterception, PurchaseBursts
 from ringlink.streaming.rings import RingRefresh
 from ringlink.streaming.sign_ins import LatestDevices, SharedDeviceAlerts
-from tests.shop import LAPSED_RING, SECOND_DEVICE_RING, STRANGERS, planted_shop, write_table
+from tests.shop import LAPSED_RING, SECOND_DEVICE_RING, STRANGERS, Shop, planted_shop, write_table
 from tests.support import assert_matches_definition, assert_rows, values_of
 
 JOBS = {
@@ -53,6 +55,29 @@ def test_a_stream_that_crashes_after_storing_a_batch_resumes_to_the_batch_answer
     assert_matches_definition(new_job().drain(str(arrivals)), shop_dir, definition)
 
 
+def test_interception_follows_published_and_restored_lists_and_reports_an_order_once(spark, tmp_path):
+    warehouse, shop = Warehouse(spark, Database.create(spark, str(tmp_path / "outputs")).location), Shop()
+    job = LiveInterception(warehouse, literal_table(spark, [(9003, "listed")], "order_no bigint, device_id string"))
+    orders = [shop.order(member, datetime(2018, 4, 17), "n", f"p{member}", None) for member in (1, 2, 1, 3, 1)]
+
+    def publish(**listed):
+        row = tuple(map(listed.get, CURRENT_LIST.schema.names))
+        warehouse.replace(CURRENT_LIST, literal_table(spark, [row], CURRENT_LIST.columns))
+        return warehouse.live_version(CURRENT_LIST)
+
+    def screen(*places):
+        write_table("order_snap", [orders[place] for place in places], tmp_path / "arrivals" / f"{places[-1]}.parquet")
+        return job.drain(str(tmp_path / "arrivals")).select("order_no", "by_member", "by_device", "list_version")
+
+    first = publish(member_id=1)
+    screen(0, 1)
+    second = publish(member_id=2, device_id="listed")
+    screen(1, 2, 3)
+    warehouse.restore(CURRENT_LIST, first)
+    by_first = [(order_no, True, False, first) for order_no in (9000, 9004)]
+    assert_rows(screen(0, 4), [*by_first, (9001, True, False, second), (9003, False, True, second)])
+
+
 def test_upserts_survive_repeats_torn_writes_and_folding(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "k string, v int", merge=newest_per("k"), fold_every=2)
 

@@ -19,8 +19,9 @@ RESULTS = Table("results", "n bigint", "year int, month int, day int, category s
 PLAIN = Table("plain", "n bigint")
 LOG = Table("log", "n bigint", "day string")
 FIRST, SECOND = date(2018, 4, 1), date(2018, 4, 2)
+UNITS = [(PLAIN, None), (RESULTS, result_partition(FIRST))]
 
-whole_or_partition = pytest.mark.parametrize(("table", "partition"), [(PLAIN, None), (RESULTS, result_partition(FIRST))])
+whole_or_partition = pytest.mark.parametrize(("table", "partition"), UNITS)
 
 
 @pytest.fixture
@@ -122,6 +123,19 @@ def test_an_earlier_version_can_be_read_and_made_live_again(warehouse, numbers,
         warehouse.restore(table, "unknown")
 
 
+@whole_or_partition
+def test_the_changes_since_a_version_count_repeated_and_null_rows(warehouse, numbers, table, partition):
+    assert warehouse.live_version(table, partition) is None
+    warehouse.replace(table, numbers(1, 2, 2, 2, 3, None), partition)
+    first = warehouse.live_version(table, partition)
+    warehouse.replace(table, numbers(2, 3, 4, None, None), partition)
+    assert warehouse.live_version(table, partition) > first
+    assert_rows(warehouse.changes_since(table, first), [(1, -1), (2, -2), (4, 1), (None, 1)])
+    warehouse.restore(table, first)
+    assert warehouse.live_version(table, partition) == first
+    assert warehouse.changes_since(table, first).isEmpty()
+
+
 def test_appended_and_replaced_partitions_keep_awkward_values(spark, warehouse, numbers):
     days = ["18/4", "it's {x}=50%", "四月 007", None]
     for _ in range(2):

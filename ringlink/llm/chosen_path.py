@@ -47,6 +47,7 @@ _LEAVES_OF_OUTSIDERS = 8
 # Screening on bitmaps costs about as much as sending each text to so many tiles.
 _TILES_PER_TEXT = 4
 _BITS_PER_SHINGLE = 3
+_IS_OUTSIDER = "component_id <> main_component"
 
 
 @dataclass(frozen=True)
@@ -143,17 +144,23 @@ def _links(docs: DataFrame, sets: DataFrame, join: ChosenPath) -> list[DataFrame
     hopeful = leaves.alias("one").join(leaves.alias("other"), has_partner, "left_semi")
     with_pivots = _bundles(crowds.where("is_near_pivot"), "pivot", "doc_id = pivot")
     links = [compare(_bundles(hopeful, "leaf", "true").union(with_pivots))]
-    if crowds.isEmpty() or (unsettled := _unsettled(crowds, _components(links))).isEmpty():
+    if crowds.isEmpty():
+        return links
+    unsettled = _unsettled(crowds, _components(links))
+    # The nodes of one pivot are compared as one, so their outsiders count together.
+    outsiders = unsettled.where(_IS_OUTSIDER).groupBy("pivot").agg(F.approx_count_distinct("doc_id").alias("count"))
+    if (outsiders := store(outsiders)).isEmpty():
         return links
 
-    is_torn = F.col("outsiders") > _LEAVES_OF_OUTSIDERS * join.leaf_size
-    if not (torn := unsettled.where(is_torn)).isEmpty():
+    if not (torn_pivots := outsiders.where(F.col("count") > _LEAVES_OF_OUTSIDERS * join.leaf_size)).isEmpty():
+        torn_pivots = broadcast_if_small(torn_pivots)
+        torn, others = (unsettled.join(torn_pivots, "pivot", how) for how in ("left_semi", "left_anti"))
         nodes = store_result(docs.sparkSession, lambda: rare_shingle_nodes(_whole_sets(docs, torn, join), join.percent))
         few_leaders = f"leaders <= {join.leaf_size}"
         links.append(compare(_bundles(nodes, "leaders", f"doc_id = pivot OR is_leader AND {few_leaders}")))
-        crowds = unsettled.where(~is_torn).unionByName(nodes.where(f"NOT {few_leaders}"), allowMissingColumns=True)
+        crowds = others.unionByName(nodes.where(f"NOT {few_leaders}"), allowMissingColumns=True)
         unsettled = _unsettled(crowds, _components(links))
-    return [*links, compare(_bundles(unsettled, "outsiders", "component_id <> main_component"))]
+    return [*links, compare(_bundles(unsettled, "outsiders", _IS_OUTSIDER))]
 
 
 def _grow_trees(sets: DataFrame, join: ChosenPath) -> tuple[DataFrame, DataFrame]:
@@ -197,13 +204,13 @@ def _bundles(members: DataFrame, kind: str, is_probe: str) -> DataFrame:
 
 
 def _unsettled(crowds: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of divided crowds, with the ``main_component``, a ``pivot`` from it and the number of ``outsiders``."""
+    """Members of divided crowds, with their node's ``main_component`` and a ``pivot`` from it."""
     labelled = crowds.select("node", "doc_id", "n_shingles").join(broadcast_if_small(components), "doc_id", "left")
     labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     parts = labelled.groupBy("node", "component_id").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot"))
-    summary = map(F.expr, ("max(struct(size, component_id, pivot)) AS main", "sum(size) - max(size) AS outsiders"))
-    nodes = parts.groupBy("node").agg(*summary).where("outsiders > 0")
-    divided = store(nodes.selectExpr("node", "main.component_id AS main_component", "main.pivot", "outsiders"))
+    summary = map(F.expr, ("max(struct(size, component_id, pivot)) AS main", "count(*) > 1 AS is_divided"))
+    nodes = parts.groupBy("node").agg(*summary).where("is_divided")
+    divided = store(nodes.selectExpr("node", "main.component_id AS main_component", "main.pivot"))
     return labelled.join(broadcast_if_small(divided), "node")
 
 

@@ -144,15 +144,12 @@ def _links(docs: DataFrame, sets: DataFrame, join: ChosenPath) -> list[DataFrame
     hopeful = leaves.alias("one").join(leaves.alias("other"), has_partner, "left_semi")
     with_pivots = _bundles(crowds.where("is_near_pivot"), "pivot", "doc_id = pivot")
     links = [compare(_bundles(hopeful, "leaf", "true").union(with_pivots))]
-    if crowds.isEmpty():
+    if crowds.isEmpty() or (unsettled := _unsettled(crowds, _components(links))).isEmpty():
         return links
-    unsettled = _unsettled(crowds, _components(links))
+
     # The nodes of one pivot are compared as one, so their outsiders count together.
     outsiders = unsettled.where(_IS_OUTSIDER).groupBy("pivot").agg(F.approx_count_distinct("doc_id").alias("count"))
-    if (outsiders := store(outsiders)).isEmpty():
-        return links
-
-    if not (torn_pivots := outsiders.where(F.col("count") > _LEAVES_OF_OUTSIDERS * join.leaf_size)).isEmpty():
+    if not (torn_pivots := store(outsiders.where(F.col("count") > _LEAVES_OF_OUTSIDERS * join.leaf_size))).isEmpty():
         torn_pivots = broadcast_if_small(torn_pivots)
         torn, others = (unsettled.join(torn_pivots, "pivot", how) for how in ("left_semi", "left_anti"))
         nodes = store_result(docs.sparkSession, lambda: rare_shingle_nodes(_whole_sets(docs, torn, join), join.percent))
@@ -173,13 +170,14 @@ def _grow_trees(sets: DataFrame, join: ChosenPath) -> tuple[DataFrame, DataFrame
         leaves.append(members.where(F.col("size") <= join.leaf_size))
         large = members.where(F.col("size") > join.leaf_size)
         pivots = broadcast_if_small(large.where("doc_id = pivot")).alias("other")
-        large = large.alias("one").join(pivots, "node").selectExpr("one.*", f"{_may_link(join)} AS is_near_pivot")
+        with_pivots = large.alias("one").join(pivots, "node")
+        large = store(with_pivots.selectExpr("one.*", f"{_may_link(join)} AS is_near_pivot"))
         strangers = large.where("NOT is_near_pivot").groupBy("node").count()
         if depth == _DEPTHS[-1] or (mixed := store(strangers.where(F.col("count") > join.leaf_size))).isEmpty():
             crowds.append(large)
             break
         mixed = broadcast_if_small(mixed)
-        crowds.append(large.join(mixed, "node", "left_anti"))
+        crowds.append(store(large.join(mixed, "node", "left_anti")))
         nodes = large.join(mixed, "node").groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
         frontier = store(sets.join(nodes, "doc_id"))
     return reduce(DataFrame.union, leaves), reduce(DataFrame.unionByName, crowds)
@@ -204,14 +202,14 @@ def _bundles(members: DataFrame, kind: str, is_probe: str) -> DataFrame:
 
 
 def _unsettled(crowds: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of divided crowds, with their node's ``main_component`` and a ``pivot`` from it."""
+    """The stored members of divided crowds, with their node's ``main_component`` and a ``pivot`` from it."""
     labelled = crowds.select("node", "doc_id", "n_shingles").join(broadcast_if_small(components), "doc_id", "left")
     labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     parts = labelled.groupBy("node", "component_id").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot"))
     summary = map(F.expr, ("max(struct(size, component_id, pivot)) AS main", "count(*) > 1 AS is_divided"))
     nodes = parts.groupBy("node").agg(*summary).where("is_divided")
     divided = store(nodes.selectExpr("node", "main.component_id AS main_component", "main.pivot"))
-    return labelled.join(broadcast_if_small(divided), "node")
+    return store(labelled.join(broadcast_if_small(divided), "node"))
 
 
 def _links_in(bundles: DataFrame, docs: DataFrame, join: ChosenPath) -> DataFrame:

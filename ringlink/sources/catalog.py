@@ -3,18 +3,21 @@
 import json
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import Any, Self
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ringlink.sources import files
 from ringlink.sources.literals import literal_table
-from ringlink.sources.scratch import scratch_path
+from ringlink.sources.scratch import materialise, scratch_path, scratch_scope
 from ringlink.sources.tables import Table, conform
-from ringlink.sources.versions import VERSIONS, Partition, VersionedTable, write_complete
+from ringlink.sources.versions import VERSIONS, Partition, VersionedTable, new_version_name, write_complete
 
 _PREFIX = "catalog:"
 
@@ -72,6 +75,11 @@ class Database:
         return self.spark.table(f"{self.name}.{name}")
 
 
+def _has_values(values: Partition) -> Column:
+    tests = (F.col(name).isNull() if value is None else F.col(name) == str(value) for name, value in values.items())
+    return reduce(and_, tests, F.lit(True))
+
+
 class CatalogTable(VersionedTable):
     """A table whose pointers are the locations that the catalog holds for it and for each partition.
 
@@ -106,9 +114,17 @@ class CatalogTable(VersionedTable):
             self._run("ALTER TABLE {table} ADD {partition} LOCATION {{folder}}", unit, folder=folder)
 
     def append(self, rows: DataFrame) -> None:
+        """A pointer names one folder, so a partition that lies in a version gets a new one with all its rows."""
         self._database.declare(self.table, self.home)
-        rows = conform(rows, self.table.full_schema).hint("rebalance", *self.table.partition_names)
-        self._as_declared(rows, self._declared).write.insertInto(self._name)
+        columns = self.table.partition_names
+        with scratch_scope(self.spark):
+            rest = rows = materialise(conform(rows, self.table.full_schema))
+            for partition in rows.select(*columns).distinct().collect():
+                unit, belongs = self.unit(partition.asDict()), _has_values(partition.asDict())
+                if files.exists(self.spark, files.join(self.home, VERSIONS, unit)) and self.live_version(unit):
+                    self.replace(unit, self.read(unit).union(rows.where(belongs).drop(*columns)))
+                    rest = rest.where(~belongs.eqNullSafe(True))
+            self._as_declared(rest.hint("rebalance", *columns), self._declared).write.insertInto(self._name)
 
     def read(self, unit: str) -> DataFrame:
         return super().read(unit) if unit or not self.exists() else self.read_partitions({})
@@ -122,9 +138,7 @@ class CatalogTable(VersionedTable):
         if not self.exists():
             return literal_table(self.spark, [], schema.toDDL())
         self.spark.catalog.refreshTable(self._name)
-        rows = self.spark.table(self._name)
-        for column, value in values.items():
-            rows = rows.where(F.col(column) == str(value))
+        rows = self.spark.table(self._name).where(_has_values(values))
         return conform(self._pinned(rows) if self.table.partitions else rows, schema)
 
     def _pinned(self, rows: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ class VersionedTable(ABC):
 
     @abstractmethod
     def append(self, rows: DataFrame) -> None:
-        """Add rows to the partitions that their partition columns name."""
+        """Add rows to the partitions that their partition columns name, without altering any version."""
 
     @abstractmethod
     def read_folders(self, folders: list[str]) -> DataFrame:
@@ -90,6 +90,17 @@ class VersionedTable(ABC):
     def read_partitions(self, values: Partition) -> DataFrame:
         """The live rows of all partitions with these values, with their partition columns."""
 
+    def replace(self, unit: str, rows: DataFrame) -> files.OwnedFolder:
+        """Write ``rows`` as a new version and make it live. A failed write leaves nothing behind."""
+        version = files.OwnedFolder(self.spark, self.version_folder(unit, new_version_name()), lasting=True)
+        try:
+            self.write(rows, version.path)
+        except BaseException:
+            version.release()
+            raise
+        self.switch(unit, version.path)
+        return version
+
     def read(self, unit: str) -> DataFrame:
         if not (folders := self.live_folders(unit)):
             raise IncompleteTableError(f"{files.join(self.table.name, unit)} has not been written completely")
@@ -123,7 +134,7 @@ class VersionedTable(ABC):
 
     def _folder_name(self, column: str, value: object) -> str:
         names = getattr(self.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
-        return names.getPartitionPathString(column, str(value))
+        return names.getPartitionPathString(column, None if value is None else str(value))
 
 
 class ManifestTable(VersionedTable):

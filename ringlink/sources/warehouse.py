@@ -60,13 +60,7 @@ class Warehouse:
         """
         stored = self._open(table)
         unit = stored.unit(partition)
-        version = files.OwnedFolder(self.spark, stored.version_folder(unit, new_version_name()), lasting=True)
-        try:
-            stored.write(rows, version.path)
-        except BaseException:
-            version.release()
-            raise
-        stored.switch(unit, version.path)
+        version = stored.replace(unit, rows)
 
         own = self._own_versions[files.join(table.name, unit)]
         for surplus in self._take_surplus(own):
@@ -76,7 +70,7 @@ class Warehouse:
         return stored.read(unit)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the partitions that their partition columns name."""
+        """Add rows to the partitions that their partition columns name. Existing :meth:`versions` keep their rows."""
         self._open(table).append(rows)
 
     def read(self, table: Table, partition: Partition | None = None, version: str | None = None) -> DataFrame:

@@ -145,6 +145,37 @@ def test_appended_and_replaced_partitions_keep_awkward_values(spark, warehouse,
     assert_rows(warehouse.read(LOG, {"day": days[0]}), [(0,), (0,)])
 
 
+def test_an_append_alters_no_version_and_can_be_undone(spark, warehouse, numbers):
+    day = {"day": "a"}
+    warehouse.replace(LOG, numbers(1, 1), day)
+    first = warehouse.live_version(LOG, day)
+    for n in (2, 3):
+        warehouse.append(LOG, literal_table(spark, [(n, "a"), (-n, "b")], "n bigint, day string"))
+    assert_rows(warehouse.read_partitions(LOG), [(1, "a"), (1, "a"), (2, "a"), (3, "a"), (-2, "b"), (-3, "b")])
+    assert_rows(warehouse.read(LOG, day, first), [(1,), (1,)])
+    assert warehouse.live_version(LOG, day) != first
+    assert_rows(warehouse.changes_since(LOG, first), [(2, 1), (3, 1)])
+    warehouse.restore(LOG, first)
+    assert_rows(warehouse.read_partitions(LOG), [(1, "a"), (1, "a"), (-2, "b"), (-3, "b")])
+
+
+def test_an_append_to_a_table_without_partitions_alters_no_version(warehouse, numbers):
+    warehouse.replace(PLAIN, numbers(1))
+    first = warehouse.live_version(PLAIN)
+    warehouse.append(PLAIN, numbers(2))
+    assert_rows(warehouse.read(PLAIN), [(1,), (2,)])
+    assert_rows(warehouse.read(PLAIN, version=first), [(1,)])
+
+
+def test_a_null_partition_value_is_not_the_text_none(spark, warehouse, numbers):
+    warehouse.append(LOG, literal_table(spark, [(1, None), (2, "None")], "n bigint, day string"))
+    assert_rows(warehouse.read(LOG, {"day": None}), [(1,)])
+    warehouse.replace(LOG, numbers(3), {"day": None})
+    warehouse.append(LOG, literal_table(spark, [(4, None)], "n bigint, day string"))
+    assert_rows(warehouse.read_partitions(LOG, day=None), [(3, None), (4, None)])
+    assert_rows(warehouse.read_partitions(LOG, day="None"), [(2, "None")])
+
+
 def test_retention_bounds_this_run_s_copies_and_spares_live_partitions_and_earlier_runs(spark, warehouse, numbers):
     warehouse.replace(LOG, numbers(0), {"day": "a"})
     warehouse.export("report", numbers(0))

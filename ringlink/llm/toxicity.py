@@ -6,6 +6,7 @@ text around it. A logistic layer turns these responses into the score. Languages
 its own threshold afterwards.
 """
 
+import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -34,6 +35,14 @@ _THRESHOLD_STEPS = 200
 # Maps every ASCII byte that is neither letter nor digit to a space.
 _WITHOUT_MARKS = np.array([byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)], np.uint8)
 
+# Patterns beyond ASCII and what takes their place: invisible characters go; pictographs and the letters of scripts that
+# are written without spaces become words of their own; all other marks and spaces part words.
+_REWRITES = (
+    (r"[\p{Cf}\x{FE00}-\x{FE0F}]+", ""),
+    (r"[\p{So}\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*", r" \0 "),
+    (r"[^\x00-\x7F\p{L}\p{M}\p{N}\p{So}]+", " "),
+)
+
 
 @dataclass(frozen=True)
 class Training:
@@ -57,7 +66,15 @@ DEFAULT_TRAINING = Training()
 
 
 def word_hashes(texts: pa.Array) -> pa.ListArray:
-    """For each word of each text in turn, a 31-bit hash of it and one of its stem. Case and ASCII marks are ignored."""
+    """For each word of each text in turn, a 31-bit hash of it and one of its stem.
+
+    A word is the same in any case, between any marks, with invisible characters in it, and in any compatible form of
+    its letters (NFKC), such as full-width or bold. In a script without spaces each letter is a word, so that the wider
+    filters find the real ones.
+    """
+    texts = pa.array([unicodedata.normalize("NFKC", text or "") for text in texts.to_pylist()], pa.large_string())
+    for pattern, replacement in _REWRITES:
+        texts = pc.replace_substring_regex(texts, pattern, replacement)
     lowered = Bytes(pc.utf8_lower(texts))
     words = Words(binary_array(_WITHOUT_MARKS[lowered.data], lowered.offsets))
     hashes = np.stack([words.hashes(), words.stem_hashes(_STEM_BYTES)], axis=1) >> 33

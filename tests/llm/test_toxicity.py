@@ -72,6 +72,41 @@ def test_wide_filters_learn_that_word_order_matters():
     assert held_out_accuracy(1, 2, 3) > 0.95 > 0.65 > held_out_accuracy(1)
 
 
+@pytest.mark.parametrize(
+    "disguised",
+    # "Gröbble" is an insult made up for this test, as are its disguises.
+    [
+        "you «GRÖBBLE»…",
+        "you\u00a0“gröbble”",
+        "¡you—gröbble!",
+        "you gro\u0308bble",
+        "you gr\u200bö\u00adbb\u2060le",
+        "ｙｏｕ\u3000ｇｒöｂｂｌｅ！",
+        "you 𝐆𝐫ö𝐛𝐛𝐥𝐞",
+    ],
+)
+def test_a_word_is_the_same_under_marks_invisible_characters_and_other_letter_forms(disguised):
+    plain, found = word_hashes(pa.array(["you gröbble", disguised])).to_pylist()
+    assert len(plain) == 4
+    assert found == plain
+
+
+def test_a_pictograph_is_a_word_of_its_own():
+    joined, spaced = word_hashes(pa.array(["bad☠\ufe0f☠day", "bad ☠ ☠ day"])).to_pylist()
+    assert len(joined) == 8
+    assert joined == spaced
+
+
+def test_a_word_is_learnt_in_a_script_without_spaces():
+    chance, labels = random.Random(4), np.arange(900) % 2
+    # The texts are random ideographs, and "山羊" (goat) is made an insult for this test. Both labels have its letters.
+    letters = [chr(0x4E00 + n) for n in range(200)]
+    texts = [("山羊" if toxic else "羊山").join("".join(chance.choices(letters, k=4)) for _ in "ab") for toxic in labels]
+    hashes = word_hashes(pa.array(texts))
+    model = toxicity.fit_network(hashes[:700], labels[:700], Training(min_updates=400))
+    assert np.mean((model.probabilities(model.rows_of(hashes[700:])) >= 0.5) == labels[700:]) > 0.95
+
+
 def test_odd_rows_get_scores_and_one_word_at_the_end_of_a_long_text_counts(spark):
     chance = random.Random(3)
     # "Grobble" is an insult made up for this test.

@@ -1,5 +1,6 @@
 """A graph whose dense parts are kept as a weighted quotient, so that its size follows its members and not its edges."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from ringlink.operators.bundles import BUNDLE_PAIR, Bundles, lineage
 from ringlink.operators.components import connected_components
 from ringlink.operators.joins import skew_join
+from ringlink.operators.unlisted_links import UnlistedLinks
 from ringlink.sources.scratch import materialise
 
 _PAIR = ("member_a", "member_b")
@@ -18,12 +20,12 @@ _OUTSIDE_BUNDLES = ("*", "int(NULL) AS bundled_base", "-1 AS bundled_total")
 class CrowdLinks(NamedTuple):
     """The links that a crowd has through its hubs alone.
 
-    A pair of ``bundles`` that ``is_settled`` links everyone in it. The members of the others were ``compared``, and
-    their links are stored with these points.
+    A pair of ``bundles`` that ``is_settled`` links everyone in it. The members of the others, if there are any, are
+    ``compared`` one by one.
     """
 
     bundles: Bundles
-    compared: DataFrame
+    compared: UnlistedLinks | None
 
 
 @dataclass(frozen=True)
@@ -32,24 +34,36 @@ class BundledGraph:
 
     _listed: DataFrame
     _bundles: Bundles | None
+    _compared: UnlistedLinks | None
+    _totals: Sequence[int]
     min_total: int
 
     @classmethod
-    def of(cls, listed: DataFrame, crowd: CrowdLinks | None, min_total: int) -> Self:
-        """Combine stored pairs of members, which have their exact points, with the links of a crowd."""
+    def of(cls, listed: DataFrame, crowd: CrowdLinks | None, totals: Sequence[int]) -> Self:
+        """Combine stored pairs of members, which have their exact points, with the links of a crowd.
+
+        Both were searched for ``totals``, and the graph is that at the least of them.
+        """
         if crowd is None or crowd.bundles.pairs.isEmpty():
-            return cls(listed.selectExpr(*_OUTSIDE_BUNDLES), None, min_total)
-        marked = materialise(_with_bundled_points(listed, crowd.bundles))
-        single, settled = crowd.compared.selectExpr(*_OUTSIDE_BUNDLES), crowd.bundles.where("is_settled")
-        return cls(marked.unionByName(single), None if settled.pairs.isEmpty() else settled, min_total)
+            return cls(listed.selectExpr(*_OUTSIDE_BUNDLES), None, None, totals, min(totals))
+        marked, settled = materialise(_with_bundled_points(listed, crowd.bundles)), crowd.bundles.where("is_settled")
+        return cls(marked, None if settled.pairs.isEmpty() else settled, crowd.compared, totals, min(totals))
 
     def at_least(self, min_total: int) -> Self:
         """The graph at another of the totals for which it was searched."""
+        if min_total not in self._totals:
+            raise ValueError(f"The graph was searched for the totals {list(self._totals)}, not for {min_total}")
         return replace(self, min_total=min_total)
 
     @property
     def edges(self) -> DataFrame:
-        """``member_a`` and ``member_b`` of the links outside the bundles."""
+        """``member_a`` and ``member_b`` of the links outside the bundles. Only this stores the compared ones."""
+        if self._compared is None:
+            return self._listed_edges
+        return self._listed_edges.union(self._compared.listed.where(self._is_link).select(*_PAIR))
+
+    @property
+    def _listed_edges(self) -> DataFrame:
         return self._listed.where(f"{self._is_link} AND bundled_total < {self.min_total}").select(*_PAIR)
 
     @property
@@ -65,13 +79,21 @@ class BundledGraph:
         """``member_id``, ``component_id`` and exact ``degree`` of every linked member.
 
         A pair of bundles connects all their members, for which a star in each and one edge between them stand in.
+        Compared links come folded into stars too.
         """
-        if self.bundles is None:
-            return connected_components(self.edges)
-        reach = self.bundles.arcs.groupBy("bundle", "head").agg(F.expr("sum(partners) AS degree"))
-        spokes = materialise(skew_join(self.bundles.memberships, reach, "bundle").select("member_id", "head", "degree"))
-        skeleton = self.edges.union(spokes.drop("degree")).union(self.bundles.pairs.select("head_a", "head_b"))
-        ends = spokes.drop("head").union(self.edges.selectExpr("explode(array(member_a, member_b))", "1L"))
+        skeleton = self._listed_edges
+        if self.bundles is None and self._compared is None:
+            return connected_components(skeleton)
+        ends, stars = skeleton.selectExpr("explode(array(member_a, member_b)) AS member_id", "1L AS degree"), []
+        if self.bundles:
+            reach = self.bundles.arcs.groupBy("bundle", F.expr("head AS centre")).agg(F.expr("sum(partners) AS degree"))
+            stars.append(materialise(skew_join(self.bundles.memberships, reach, "bundle").drop("bundle", "smallest")))
+            skeleton = skeleton.union(self.bundles.pairs.select("head_a", "head_b"))
+        if self._compared:
+            stars.append(self._compared.stars.where(f"min_total = {self.min_total}"))
+        for spokes in stars:
+            skeleton = skeleton.union(spokes.select("member_id", "centre"))
+            ends = ends.union(spokes.select("member_id", "degree"))
         degrees = ends.groupBy("member_id").agg(F.expr("sum(degree) AS degree"))
         return connected_components(materialise(skeleton)).drop("degree").join(degrees, "member_id")
 
@@ -83,6 +105,8 @@ class BundledGraph:
         if self.bundles:
             within = "if(bundle_a = bundle_b, size_a * (size_a - 1) div 2, size_a * size_b)"
             tallies = tallies.union(self.bundles.pairs.selectExpr("base_points", within))
+        if self._compared:
+            tallies = tallies.union(self._compared.tallies.where(self._is_link).drop("total_points"))
         return tallies.groupBy("base_points").agg(F.expr("sum(links) AS links")).where("links > 0")
 
 

@@ -6,7 +6,7 @@ alone. The random pick shrinks even a sorted chain by a constant factor per leve
 "In-database connected component analysis", ICDE 2020). No step groups the edges of a vertex, so hubs need no care.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -59,23 +59,34 @@ def _edges_between_groups(stars: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _star_forests(edges: DataFrame, edges_per_task: int) -> DataFrame:
-    """Solve each run of edges on its own, by hooking roots to smaller neighbours and compressing the paths.
+def root_finder() -> Callable[[np.ndarray, int], np.ndarray]:
+    """A function for tasks: from two rows of edge ``ends`` to the smallest of the ``vertices`` that each one reaches.
 
-    The task's code is nested so that it is shipped by value and executors need not have this package installed.
+    It hooks roots to smaller neighbours and compresses the paths. Like all code for tasks it is nested, so that it is
+    shipped by value and executors need not have this package installed.
     """
 
-    def solve(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        endpoints = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
-        ids, ends, degree = np.unique(endpoints, return_inverse=True, return_counts=True)
-        parent = np.arange(len(ids))
-        ends = ends.reshape(2, -1)
+    def roots(ends: np.ndarray, vertices: int) -> np.ndarray:
+        parent = np.arange(vertices)
         while ends.size:
             np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
             while not np.array_equal(grandparent := parent[parent], parent):
                 parent = grandparent
             ends = parent[ends]
             ends = ends[:, ends[0] != ends[1]]
+        return parent
+
+    return roots
+
+
+def _star_forests(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """Solve each run of edges on its own."""
+    roots = root_finder()
+
+    def solve(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        endpoints = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
+        ids, ends, degree = np.unique(endpoints, return_inverse=True, return_counts=True)
+        parent = roots(ends.reshape(2, -1), len(ids))
         return pa.record_batch({"member_id": ids, "component_id": ids[parent], "degree": degree})
 
     def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

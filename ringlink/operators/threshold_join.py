@@ -26,6 +26,7 @@ from ringlink.operators.held_keys import KEY, PROBE, HeldKeys, look_up_shared, m
 from ringlink.operators.hub_blocks import MEET_HERE, among_about, hub_blocks
 from ringlink.operators.joins import flag_listed, skew_join
 from ringlink.operators.tiles import spread_join, tiled_join
+from ringlink.operators.unlisted_links import UnlistedLinks
 from ringlink.session import scoped_settings
 from ringlink.sources.scratch import materialise
 
@@ -73,8 +74,9 @@ class ThresholdJoin:
 
     def graph(self, higher_totals: Sequence[int] = ()) -> BundledGraph:
         """Exactly the links of :meth:`pairs`, those among crowds in bundles. It also serves the ``higher_totals``."""
+        totals = sorted({self._min_total, *higher_totals})
         with scoped_settings(self._traits.sparkSession, _PLANNING):
-            return BundledGraph.of(*self._listed_and_bundled([self._min_total, *higher_totals]), self._min_total)
+            return BundledGraph.of(*self._listed_and_bundled(totals), totals)
 
     def components(self, min_degree: int = 1) -> DataFrame:
         """``member_id``, ``component_id`` and ``has_min_degree`` in the graph of :meth:`pairs`.
@@ -98,7 +100,7 @@ class ThresholdJoin:
 
     def _components_of(self, found: list[DataFrame], crowd: CrowdLinks | None = None) -> DataFrame:
         listed = materialise(reduce(DataFrame.union, found).distinct()) if found[1:] else found[0]
-        return BundledGraph.of(listed, crowd, self._min_total).components()
+        return BundledGraph.of(listed, crowd, [self._min_total]).components()
 
     @stage
     def _has_crowds(self) -> bool:
@@ -129,11 +131,13 @@ class ThresholdJoin:
 
         crowd = self._bundled_crowd()
         meeting = self._meeting_bundles(crowd).where(f"base_points >= {self._min_base}")
-        needs = [f"greatest({self._min_bonus}, {total} - base_points)" for total in sorted(totals)]
+        needs = [f"greatest({self._min_bonus}, {total} - base_points)" for total in totals]
         found = bundles.settle(crowd, meeting, self._scoring, needs, max(self._keys.tile_side // _LEAVES_PER_TILE, 1))
         roomy = flag_listed(self._blocks.where(f"NOT {self._is_crowded}"), crowd, "member_id", "in_crowd")
         others = partial(self._hub_candidates, roomy, chosen="NOT in_crowd", chosen_count="block_size")
-        return self._pairs(others), CrowdLinks(found, materialise(self._compared(found.where("NOT is_settled"))))
+        unsettled = found.where("NOT is_settled")
+        compared = None if unsettled.pairs.isEmpty() else UnlistedLinks(self._compared(unsettled), totals, _PLANNING)
+        return self._pairs(others), CrowdLinks(found, compared)
 
     def _bundled_crowd(self) -> DataFrame:
         """The profiles of all members of crowded blocks, with a first ``bundle`` and as ``team`` a party of several."""

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrameWriter
 from ringlink.operators.graph_walks import page_rank, propagate_labels
 from ringlink.operators.held_keys import HeldKeys
 from ringlink.operators.threshold_join import ThresholdJoin
-from tests.support import assert_rows, rows_shuffled, smallest_reachable
+from ringlink.operators.unlisted_links import fold_into_stars
+from ringlink.sources.literals import literal_table
+from tests.support import assert_rows, rows_shuffled, settings, smallest_reachable
 from tests.test_graphs import plain_labels, plain_page_rank
 from tests.test_pair_search import SCORING, Crowd
 
@@ -40,6 +42,14 @@ def components_of(edges):
     return [(member, label, degrees[member]) for member, label in smallest_reachable(edges).items()]
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The paths of the intermediate tables that a test stores."""
+    paths, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: paths.append(path) or write(writer, path))
+    return paths
+
+
 @pytest.mark.parametrize(("seed", "tile_side", "min_bonus", "totals"), [(1, 24, 6, (56, 71, 86)), (2, 8, 0, (46,))])
 def test_components_degrees_and_counts_equal_brute_force_at_every_total(spark, seed, tile_side, min_bonus, totals):
     farms = Farms(seed)
@@ -49,6 +59,8 @@ def test_components_degrees_and_counts_equal_brute_force_at_every_total(spark, s
         assert 0 < at_total.edges.count() < len(pairs) / 2
         assert_rows(at_total.components(), components_of([pair[:2] for pair in pairs]))
         assert_rows(at_total.count_by_base_points(), Counter(base for _, _, base, _, _ in pairs).items())
+    with pytest.raises(ValueError, match="was searched for"):
+        graph.at_least(totals[0] + 1)
 
 
 def test_ranks_and_labels_through_bundles_equal_those_along_every_link(spark):
@@ -70,10 +82,7 @@ def test_ranks_and_labels_through_bundles_equal_those_along_every_link(spark):
     ],
     ids=["identical", "jittered", "two that just miss", "sliding"],
 )
-def test_twice_the_farm_stores_twice_the_rows_and_keeps_exact_degrees(spark, monkeypatch, joined, spent, degree):
-    written, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: written.append(path) or write(writer, path))
-
+def test_twice_the_farm_stores_twice_the_rows_and_keeps_exact_degrees(spark, written, joined, spent, degree):
     def stored_rows(members):
         written.clear()
         farm = spark.range(members).selectExpr("id", "id AS member_id", f"{degree.format(n=members)} AS degree")
@@ -94,9 +103,50 @@ def test_the_links_of_a_farm_too_irregular_for_bundles_are_never_shuffled(spark)
     keys = farm.selectExpr("member_id", "'device' AS dimension", "'one' AS key_value", "3000L AS key_size")
     traits = farm.selectExpr("member_id", "id % 11 AS joined", "0 AS delay", "id % 13 / 2 AS spent")
     search, found = ThresholdJoin(HeldKeys(keys, SCORING), traits, min_total=71), []
-    shuffled = rows_shuffled(spark, lambda: found.append(search.graph()))
+    shuffled = rows_shuffled(spark, lambda: (found.append(search.graph()), found[0].components(), found[0].edges))
 
     joined, spent = (np.abs(np.subtract.outer(values, values)) for values in (ids % 11, ids % 13 / 2))
     degrees = ((joined < 5) & (spent < 2.5)).sum(axis=1) - 1
     assert_rows(found[0].components(), [(member, 0, degree) for member, degree in enumerate(degrees.tolist())])
     assert shuffled < found[0].edges.count() / 4
+
+
+def test_twice_an_irregular_farm_stores_about_twice_the_rows_and_stays_exact_at_every_total(spark, written):
+    def stored_rows_and_links(members):
+        written.clear()
+        farm, ids = spark.range(members).selectExpr("id", "id AS member_id"), np.arange(members)
+        keys = farm.selectExpr("member_id", "'device' AS dimension", "'one' AS key_value", f"{members}L AS key_size")
+        traits = farm.selectExpr("member_id", "id % 11 AS joined", "0 AS delay", "id % 13 / 2 AS spent")
+        graph = ThresholdJoin(HeldKeys(keys, SCORING), traits, min_total=61).graph([71])
+
+        values = {"joined": ids % 11, "delay": ids * 0, "spent": ids % 13 / 2}
+        points = np.full((members, members), 40, np.int16)
+        for test in SCORING.tests:
+            trait = values[test.column].astype(np.float32)
+            points[np.abs(np.subtract.outer(trait, trait)) < test.distance] += test.points
+        for total in (71, 61):
+            degrees = ((points >= total).sum(axis=1) - 1).tolist()
+            assert_rows(graph.at_least(total).components(), [(member, 0, ends) for member, ends in enumerate(degrees)])
+            assert_rows(graph.at_least(total).count_by_base_points(), [(40, sum(degrees) // 2)])
+        return spark.read.schema("member_id bigint").parquet(*written).count(), graph.edges.count()
+
+    (small, _), (large, compared_links) = stored_rows_and_links(2000), stored_rows_and_links(4000)
+    assert large < min(2.3 * small, compared_links / 5)
+
+
+@pytest.mark.parametrize("rows_held", [1, 700, 100_000])
+def test_stars_keep_the_components_and_degrees_of_their_links_however_few_rows_a_task_holds(spark, rows_held):
+    chance, members = random.Random(5), [*range(-100, 100), 2**63 - 1, -(2**63) + 1]
+    pairs = {tuple(sorted(chance.sample(members, 2))) for _ in range(2500)}
+    links = [(*pair, chance.randrange(100)) for pair in sorted(pairs)]
+    table = literal_table(spark, links, "member_a bigint, member_b bigint, total_points int").repartition(2)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        spokes = fold_into_stars(table, [0, 95, 100], rows_held).collect()
+        assert fold_into_stars(table.where("total_points > 100"), [0], rows_held).isEmpty()
+    for total in (0, 95, 100):
+        at_total, degrees = [spoke for spoke in spokes if spoke.min_total == total], Counter()
+        for spoke in at_total:
+            degrees[spoke.member_id] += spoke.degree
+        labels = smallest_reachable((spoke.member_id, spoke.centre) for spoke in at_total)
+        expected = components_of([link[:2] for link in links if link[2] >= total])
+        assert sorted((member, label, degrees[member]) for member, label in labels.items()) == sorted(expected)

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -17,7 +17,7 @@ from ringlink.sources import files
 from ringlink.sources.literals import literal_table
 from ringlink.sources.scratch import materialise, scratch_path, scratch_scope
 from ringlink.sources.tables import Table, conform
-from ringlink.sources.versions import VERSIONS, Partition, VersionedTable, new_version_name, write_complete
+from ringlink.sources.versions import MARK_COMPLETE, VERSIONS, Partition, VersionedTable, write_complete
 
 _PREFIX = "catalog:"
 
@@ -80,17 +80,32 @@ def _has_values(values: Partition) -> Column:
     return reduce(and_, tests, F.lit(True))
 
 
+class _Buckets(NamedTuple):
+    """What a table's ``CLUSTERED BY`` clause declares."""
+
+    number: int
+    columns: list[str]
+    sorted_by: list[str]
+
+    def gather(self, rows: DataFrame, *partitions: str) -> DataFrame:
+        """Bring each bucket's rows together, so that it gets one file. Only a bucket too large for a task gets more."""
+        name = f"bucket_{uuid4().hex}"
+        numbered = rows.withColumn(name, F.pmod(F.hash(*self.columns), F.lit(self.number)))
+        return numbered.hint("rebalance", *partitions, name).drop(name)
+
+
 class CatalogTable(VersionedTable):
     """A table whose pointers are the locations that the catalog holds for it and for each partition.
 
-    A table that was declared beforehand keeps its home, file format, column order and types, and its further columns
-    stay null. Otherwise the first write declares it in the database's folder.
+    A table that was declared beforehand keeps its home, file format, buckets, column order and types, and its further
+    columns stay null. Otherwise the first write declares it in the database's folder.
     """
 
     def __init__(self, database: Database, table: Table):
         super().__init__(database.spark, table, f"{database.folder}/{table.name}")
         self._database, self._name = database, f"{database.name}.{table.name}"
         self._format, self._options, self._declared = "parquet", {}, table.full_schema
+        self._buckets: _Buckets | None = None
         if self.exists():
             self._follow_declaration(self._description())
 
@@ -104,7 +119,22 @@ class CatalogTable(VersionedTable):
 
     def write(self, rows: DataFrame, folder: str) -> None:
         stored = self._as_declared(conform(rows, self.table.schema), self._stored_schema)
-        write_complete(stored, folder, self._format, **self._options)
+        if self._buckets:
+            self._write_buckets(stored, folder, self._buckets)
+        else:
+            write_complete(stored, folder, self._format, **self._options)
+
+    def _write_buckets(self, rows: DataFrame, folder: str, buckets: _Buckets) -> None:
+        """Spark writes buckets only into a table, so the folder is an external one meanwhile. Its files outlast it."""
+        name = f"{self._database.name}.ringlink_{uuid4().hex}"
+        writer = buckets.gather(rows).write.options(**self._options, **MARK_COMPLETE)
+        writer = writer.bucketBy(buckets.number, buckets.columns)
+        if buckets.sorted_by:
+            writer = writer.sortBy(buckets.sorted_by)
+        try:
+            writer.saveAsTable(name, self._format, path=folder)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def switch(self, unit: str, folder: str) -> None:
         self._database.declare(self.table, self.home if unit else folder)
@@ -124,7 +154,9 @@ class CatalogTable(VersionedTable):
                 if files.exists(self.spark, files.join(self.home, VERSIONS, unit)) and self.live_version(unit):
                     self.replace(unit, self.read(unit).union(rows.where(belongs).drop(*columns)))
                     rest = rest.where(~belongs.eqNullSafe(True))
-            self._as_declared(rest.hint("rebalance", *columns), self._declared).write.insertInto(self._name)
+            rest = self._as_declared(rest, self._declared)
+            gathered = self._buckets.gather(rest, *columns) if self._buckets else rest.hint("rebalance", *columns)
+            gathered.write.insertInto(self._name)
 
     def read(self, unit: str) -> DataFrame:
         return super().read(unit) if unit or not self.exists() else self.read_partitions({})
@@ -165,8 +197,12 @@ class CatalogTable(VersionedTable):
             raise TableDeclarationError(f"{self._name} lacks the columns {', '.join(absent)}")
         if set(partitions) != set(self.table.partition_names):
             raise TableDeclarationError(f"{self._name} must be partitioned by {self.table.partition_names}")
-        if kind not in _FORMATS or "num_buckets" in described:
-            raise TableDeclarationError(f"{self._name} must be a Parquet, ORC, JSON or CSV table without buckets")
+        if kind not in _FORMATS:
+            raise TableDeclarationError(f"{self._name} must be a Parquet, ORC, JSON or CSV table")
+        if number := described.get("num_buckets"):
+            if provider == "hive":
+                raise TableDeclarationError(f"{self._name} has Hive's buckets; declare it with USING to get Spark's")
+            self._buckets = _Buckets(number, described["bucket_columns"], described.get("sort_columns", []))
         self._format = _FORMATS[kind]
         self._options = {key: value for key, value in described.get("storage_properties", {}).items() if key != "path"}
         self.home = described["location"].rsplit(f"/{VERSIONS}/version=", 1)[0]

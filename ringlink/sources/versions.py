@@ -22,6 +22,7 @@ from ringlink.sources.literals import literal_table
 from ringlink.sources.tables import Table, conform
 
 VERSIONS = "_versions"
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 Partition = Mapping[str, object]
 
@@ -42,8 +43,7 @@ class Version(NamedTuple):
 
 def write_complete(rows: DataFrame, path: str, file_format: str = "parquet", **options: object) -> None:
     """Add ``rows`` to an empty or new folder, and leave the marker that :func:`is_complete` looks for."""
-    writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.options(**options).format(file_format).save(path)
+    rows.write.mode("append").options(**options, **MARK_COMPLETE).format(file_format).save(path)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

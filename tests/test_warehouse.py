@@ -13,7 +13,7 @@ from ringlink.sources.literals import literal_table
 from ringlink.sources.tables import Table, result_partition
 from ringlink.sources.versions import IncompleteTableError, ManifestTable
 from ringlink.sources.warehouse import Warehouse
-from tests.support import assert_rows, values_of
+from tests.support import assert_rows, executed_plan, settings, values_of
 
 RESULTS = Table("results", "n bigint", "year int, month int, day int, category string")
 PLAIN = Table("plain", "n bigint")
@@ -224,12 +224,52 @@ def test_a_declared_format_column_order_and_types_are_followed(spark, database,
     assert_rows(database.read("pairs"), [(None, "2", 1)])
 
 
+def test_declared_buckets_are_kept_so_that_consumers_join_without_a_shuffle(spark, database, numbers):
+    buckets = "CLUSTERED BY (N) SORTED BY (N) INTO 4 BUCKETS"
+    spark.sql(f"CREATE TABLE {database.name}.plain (N int) USING parquet {buckets}")
+    spark.sql(f"CREATE TABLE {database.name}.log (N int, day string) USING orc PARTITIONED BY (day) {buckets}")
+    warehouse = Warehouse(spark, database.location)
+    assert warehouse.replace(PLAIN, numbers()).isEmpty()
+    warehouse.replace(PLAIN, numbers(*range(40), None))
+    wanted = warehouse.live_version(PLAIN)
+    warehouse.replace(PLAIN, numbers(1))
+    warehouse.restore(PLAIN, wanted)
+    warehouse.replace(LOG, numbers(*range(30, 50)), {"day": "a"})
+    warehouse.append(LOG, literal_table(spark, [(7, "a"), (8, "b")], "n bigint, day string"))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = database.read("plain").join(database.read("log"), "n")
+        assert "Exchange" not in executed_plan(joined)
+    assert_rows(joined, [(7, "a"), (8, "b"), *((n, "a") for n in range(30, 40))])
+    assert len(database.read("plain").inputFiles()) == 4
+    declared = spark.sql(f"SHOW TABLES IN {database.name}").where("NOT isTemporary")
+    assert values_of(declared, "tableName") == {"plain", "log"}
+
+
+def test_a_hot_bucket_is_written_by_several_tasks(spark, database):
+    spark.sql(f"CREATE TABLE {database.name}.pairs (a bigint, b bigint) USING parquet CLUSTERED BY (a) INTO 2 BUCKETS")
+    rows = spark.range(0, 40_000, numPartitions=4).selectExpr("7L AS a", "xxhash64(id) AS b")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        Warehouse(spark, database.location).replace(Table("pairs", "a bigint, b bigint"), rows)
+    assert len(database.read("pairs").inputFiles()) == 4
+    assert database.read("pairs").where("a = 7").count() == 40_000
+
+
+def test_hive_s_buckets_are_refused_since_they_hash_differently(spark, database, monkeypatch):
+    spark.sql(f"CREATE TABLE {database.name}.plain (n bigint) USING orc CLUSTERED BY (n) INTO 2 BUCKETS")
+    # Made up for the test: what a Hive metastore would add to the description.
+    hive = {"provider": "hive", "serde_library": "org.apache.hadoop.hive.ql.io.orc.OrcSerde"}
+    described = CatalogTable._description
+    monkeypatch.setattr(CatalogTable, "_description", lambda table: described(table) | hive)
+    with pytest.raises(TableDeclarationError, match="Hive's buckets"):
+        CatalogTable(database, PLAIN)
+
+
 @pytest.mark.parametrize(
     ("declaration", "problem"),
     [
         ("TABLE {} (m bigint) USING parquet", "lacks the columns n"),
         ("TABLE {} (n bigint, day int) USING parquet PARTITIONED BY (day)", "must be partitioned by"),
-        ("TABLE {} (n bigint) USING parquet CLUSTERED BY (n) INTO 2 BUCKETS", "without buckets"),
         ("VIEW {} AS SELECT 1L AS n", "must be a Parquet"),
     ],
 )

@@ -13,7 +13,7 @@ from ringlink.concurrency import side_by_side
 from ringlink.jobs import reports
 from ringlink.jobs.detection import detect_rings
 from ringlink.jobs.features import build_features
-from ringlink.jobs.publishing import archived_list, publish, publish_standing
+from ringlink.jobs.publishing import Publication, archived_list
 from ringlink.plans.snapshot import Snapshot
 from ringlink.rules import DEFAULT_RULES, RingRules
 from ringlink.sources import tables
@@ -127,8 +127,10 @@ def run_night(
     with _RunLog(warehouse, run_day) as log:
         features = log.run("features", partial(build_features, snapshot, warehouse, rules.window_start(run_day)))
         model = partial(detect_rings, warehouse, run_day.year, run_day.month, run_day.day, rules)
-        result = log.run("model", model, retries)
-        log.run("publish", partial(publish_standing if standing else publish, snapshot, warehouse, run_day), retries)
+        publication = Publication(snapshot, warehouse, run_day)
+        steps = partial(log.run, "model", model, retries), partial(_prepare_early, publication)
+        result, _ = side_by_side(snapshot.spark, *steps)
+        log.run("publish", publication.of_all_days if standing else publication.of_run_day, retries)
         listed = archived_list(warehouse, run_day)
         outputs = {
             "build_member_features": features,
@@ -147,6 +149,14 @@ def run_night(
         return _row_counts(outputs).union(log.run("reports", partial(_export_reports, snapshot, warehouse, run_day)))
 
 
+def _prepare_early(publication: Publication) -> None:
+    """A failure here is left to the publishing stage, which prepares again and has the retries."""
+    try:
+        publication.prepare()
+    except Exception as error:
+        logger.warning("The publication could not be prepared beside the model: %s", error)
+
+
 def _export_reports(snapshot: Snapshot, warehouse: Warehouse, run_day: date) -> DataFrame:
     exports = {
         "daily_flagged_report": partial(reports.export_flagged_members, warehouse, run_day),

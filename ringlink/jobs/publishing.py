@@ -2,10 +2,11 @@
 
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ringlink.concurrency import side_by_side
+from ringlink.concurrency import computed_once, side_by_side
 from ringlink.jobs.detection import RUN_DAY_OF_RESULT, detect_rings, stored_result, stored_results
 from ringlink.jobs.features import build_features
 from ringlink.jobs.whitelists import trusted_phones
@@ -19,6 +20,12 @@ from ringlink.sources.scratch import materialise, scratch_scope
 from ringlink.sources.warehouse import Warehouse
 
 
+class _SparingLists(NamedTuple):
+    phones: DataFrame
+    whitelist: DataFrame
+    exemptions: DataFrame
+
+
 def archived_exemptions(warehouse: Warehouse) -> DataFrame:
     return warehouse.read_partitions(tables.LIST_ARCHIVE, special=tables.EXEMPTED)
 
@@ -31,73 +38,72 @@ def add_exemptions(warehouse: Warehouse, exemptions: DataFrame) -> None:
     warehouse.append(tables.LIST_ARCHIVE, as_archived.subtract(archived))
 
 
-def publish(snapshot: Snapshot, warehouse: Warehouse, run_day: date, entered_before: date | None = None) -> DataFrame:
-    """Turn the run day's stored result into its block list: archive it, make it current, and return it as archived.
+class Publication:
+    """The block list of one run day, made from the model's stored results and the lists that spare suspects.
 
     The sources' exemptions join those of earlier runs in the archive, and all of them apply; with ``entered_before``,
     only those of earlier entry days. Why suspects were spared, and the day's order lines, are stored too.
     """
-    rows = lists.suspect_rows(stored_result(warehouse, run_day), snapshot.orders, snapshot.members)
-    with scratch_scope(snapshot.spark):
-        prepare = partial(_Publication, snapshot, warehouse, run_day, entered_before)
-        suspects, publication = side_by_side(snapshot.spark, partial(materialise, rows), prepare)
-        return publication.make_current(suspects, publication.unspared(suspects))
-
-
-def model_and_publish(
-    snapshot: Snapshot, warehouse: Warehouse, run_day: date, entered_before: date | None = None
-) -> DataFrame:
-    """:func:`publish` after the feature and model jobs: a daily run without its retries, check and reports."""
-    build_features(snapshot, warehouse, snapshot.rules.window_start(run_day))
-    detect_rings(warehouse, run_day.year, run_day.month, run_day.day, snapshot.rules)
-    return publish(snapshot, warehouse, run_day, entered_before)
-
-
-def publish_standing(snapshot: Snapshot, warehouse: Warehouse, latest_run_day: date) -> DataFrame:
-    """:func:`publish` from every stored run day, so that a ring stays blocked after it has gone quiet.
-
-    Also replaces the table of all suspects with their scores, and the standing list, which is returned. A snapshot
-    that ends on a past day sees no later result, so replaying a night gives the list that it gave then.
-    """
-    results = stored_results(warehouse).selectExpr("*", f"{RUN_DAY_OF_RESULT} AS run_day")
-    if snapshot.last_day:
-        results = results.where(f"run_day <= DATE '{snapshot.last_day}'")
-    scored = lists.suspect_rows(results, snapshot.orders, snapshot.members, "run_day", *SCORES)
-    suspects, publication = side_by_side(
-        snapshot.spark,
-        partial(warehouse.replace, tables.SCORED_SUSPECTS, scored),
-        partial(_Publication, snapshot, warehouse, latest_run_day),
-    )
-    standing = warehouse.replace(tables.STANDING_LIST, lists.standing_list(publication.unspared(suspects)))
-    publication.make_current(suspects, standing)
-    return standing
-
-
-class _Publication:
-    """The lists that spare suspects on one run day. Making one archives new exemptions and stores the order lines."""
 
     def __init__(self, snapshot: Snapshot, warehouse: Warehouse, run_day: date, entered_before: date | None = None):
-        def in_time(day: str) -> str:
-            bounds = {"<": entered_before, "<=": snapshot.last_day}
-            tests = (f"coalesce({day}, '') {sign} '{bound}'" for sign, bound in bounds.items() if bound)
-            return " AND ".join(tests) or "true"
-
-        details = order_details_on(run_day, snapshot.orders, snapshot.lines)
+        self._snapshot = snapshot
+        self._warehouse = warehouse
+        self._run_day = run_day
+        self._entered_before = entered_before
+
+    @computed_once
+    def prepare(self) -> None:
+        """Archive new exemptions and store the order lines. Neither needs the model, so this may run beside it."""
+        snapshot, warehouse = self._snapshot, self._warehouse
+        details = order_details_on(self._run_day, snapshot.orders, snapshot.lines)
         side_by_side(
             snapshot.spark,
-            partial(add_exemptions, warehouse, snapshot.exemptions.where(in_time("entry_day"))),
+            partial(add_exemptions, warehouse, snapshot.exemptions.where(self._in_time("entry_day"))),
             partial(warehouse.replace, tables.DAILY_ORDER_DETAILS, details),
         )
-        self._warehouse, self._run_day = warehouse, run_day
-        self._phones, self._whitelist = trusted_phones(snapshot, warehouse), warehouse.read(tables.MEMBER_WHITELIST)
-        self._exemptions = archived_exemptions(warehouse).where(in_time("day"))
 
-    def unspared(self, suspects: DataFrame) -> DataFrame:
-        return lists.block_list(suspects, self._phones, self._whitelist, self._exemptions)
+    def of_run_day(self) -> DataFrame:
+        """Turn the run day's result into its block list: archive it, make it current, and return it as archived."""
+        snapshot = self._snapshot
+        rows = lists.suspect_rows(stored_result(self._warehouse, self._run_day), snapshot.orders, snapshot.members)
+        with scratch_scope(snapshot.spark):
+            suspects, sparing = side_by_side(snapshot.spark, partial(materialise, rows), self._sparing_lists)
+            return self._make_current(suspects, lists.block_list(suspects, *sparing), sparing)
+
+    def of_all_days(self) -> DataFrame:
+        """:meth:`of_run_day` from every stored result, so that a ring stays blocked after it has gone quiet.
+
+        Also replaces the table of all suspects with their scores, and the standing list, which is returned. A snapshot
+        that ends on a past day sees no later result, so replaying a night gives the list that it gave then.
+        """
+        snapshot, replace = self._snapshot, self._warehouse.replace
+        results = stored_results(self._warehouse).selectExpr("*", f"{RUN_DAY_OF_RESULT} AS run_day")
+        if snapshot.last_day:
+            results = results.where(f"run_day <= DATE '{snapshot.last_day}'")
+        scored = lists.suspect_rows(results, snapshot.orders, snapshot.members, "run_day", *SCORES)
+        store_suspects = partial(replace, tables.SCORED_SUSPECTS, scored)
+        suspects, sparing = side_by_side(snapshot.spark, store_suspects, self._sparing_lists)
+        standing = replace(tables.STANDING_LIST, lists.standing_list(lists.block_list(suspects, *sparing)))
+        self._make_current(suspects, standing, sparing)
+        return standing
+
+    def _in_time(self, day: str) -> str:
+        bounds = {"<": self._entered_before, "<=": self._snapshot.last_day}
+        tests = (f"coalesce({day}, '') {sign} '{bound}'" for sign, bound in bounds.items() if bound)
+        return " AND ".join(tests) or "true"
+
+    def _sparing_lists(self) -> _SparingLists:
+        """As they stand now, with any exemption that was archived while the model ran."""
+        self.prepare()
+        return _SparingLists(
+            trusted_phones(self._snapshot, self._warehouse),
+            self._warehouse.read(tables.MEMBER_WHITELIST),
+            archived_exemptions(self._warehouse).where(self._in_time("day")),
+        )
 
-    def make_current(self, suspects: DataFrame, listed: DataFrame) -> DataFrame:
-        exemptions = self._exemptions.selectExpr("*", "coalesce(day, '') AS entry_day")
-        reasons, replace = sparing_reasons(suspects, self._whitelist, exemptions), self._warehouse.replace
+    def _make_current(self, suspects: DataFrame, listed: DataFrame, sparing: _SparingLists) -> DataFrame:
+        exemptions = sparing.exemptions.selectExpr("*", "coalesce(day, '') AS entry_day")
+        reasons, replace = sparing_reasons(suspects, sparing.whitelist, exemptions), self._warehouse.replace
         archived, _ = side_by_side(
             self._warehouse.spark,
             partial(replace, tables.LIST_ARCHIVE, listed, tables.published_partition(self._run_day)),
@@ -107,6 +113,25 @@ class _Publication:
         return archived
 
 
+def publish(snapshot: Snapshot, warehouse: Warehouse, run_day: date, entered_before: date | None = None) -> DataFrame:
+    """Publish the run day's stored result; see :meth:`Publication.of_run_day`."""
+    return Publication(snapshot, warehouse, run_day, entered_before).of_run_day()
+
+
+def model_and_publish(
+    snapshot: Snapshot, warehouse: Warehouse, run_day: date, entered_before: date | None = None
+) -> DataFrame:
+    """:func:`publish` after the feature and model jobs: a daily run without its retries, check and reports."""
+    build_features(snapshot, warehouse, snapshot.rules.window_start(run_day))
+    detect_rings(warehouse, run_day.year, run_day.month, run_day.day, snapshot.rules)
+    return publish(snapshot, warehouse, run_day, entered_before)
+
+
+def publish_standing(snapshot: Snapshot, warehouse: Warehouse, latest_run_day: date) -> DataFrame:
+    """Publish the results of all stored days; see :meth:`Publication.of_all_days`."""
+    return Publication(snapshot, warehouse, latest_run_day).of_all_days()
+
+
 def archived_list(warehouse: Warehouse, run_day: date) -> DataFrame:
     """The block list as it was published on ``run_day``."""
     return warehouse.read(tables.LIST_ARCHIVE, tables.published_partition(run_day))

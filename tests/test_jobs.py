@@ -66,7 +66,8 @@ def test_the_block_list_spares_trusted_marked_and_exempted_members(finished_run)
 
 def test_a_second_run_with_a_flaky_stage_leaves_the_same_outputs(spark, shop_dir, warehouse, monkeypatch):
     before = rows_of(warehouse.read_partitions(tables.LIST_ARCHIVE))
-    monkeypatch.setattr(daily, "publish", failing(2, then=daily.publish))
+    monkeypatch.setattr(publishing.Publication, "of_run_day", failing(2, then=publishing.Publication.of_run_day))
+    monkeypatch.setattr(publishing, "add_exemptions", failing(1, then=publishing.add_exemptions))
     counts = daily.run_daily(spark, RUN_DAY, shop_dir, warehouse.folder, retries=AT_ONCE)
     assert_matches_definition(counts, shop_dir, "daily_run")
     assert_rows(warehouse.read_partitions(tables.LIST_ARCHIVE), before)
@@ -124,6 +125,15 @@ def test_republishing_applies_new_exemptions_once_and_keeps_the_archived_day(spa
     assert values_of(publishing.archived_list(warehouse, RUN_DAY), "member_id") == LISTED
 
 
+def test_an_exemption_made_while_the_model_runs_still_spares_its_member(spark, shop_dir, warehouse, tmp_path):
+    publication = publishing.Publication(Snapshot.open(spark, shop_dir), warehouse, RUN_DAY)
+    publication.prepare()
+    complaints = shop.Shop()
+    complaints.add("exemptions", entry_day="2018-04-18", member_id=min(LISTED))
+    publishing.add_exemptions(warehouse, Snapshot.open(spark, complaints.write(tmp_path / "complaints")).exemptions)
+    assert values_of(publication.of_run_day(), "member_id") == LISTED - {min(LISTED)}
+
+
 def test_phones_loaded_from_a_text_file_are_spared_by_the_next_publication(shop_dir, warehouse, tmp_path):
     text_file = tmp_path / "phones.txt"
     text_file.write_bytes(f"p{shop.SECOND_DEVICE_RING[0]} a remark\r\n p{shop.SECOND_DEVICE_RING[1]}\r\n".encode())

@@ -76,6 +76,7 @@ def backtest(snapshot: Snapshot, run_days: Sequence[date], hindsight_day: date)
     Each list is made without any later source row. An order is *flagged* if its member is in a ring on
     ``hindsight_day``, given all rows, and *caught* if it is both flagged and stopped.
     """
+    snapshot = snapshot.for_many_nights()
     rings = snapshot.model(hindsight_day).rings
     outcomes = side_by_side(snapshot.spark, *(partial(_replay, snapshot, day, rings) for day in run_days))
     counts = ", ".join(f"{name} bigint" for name in ("listed_members", *_ORDER_COUNTS))

@@ -17,7 +17,6 @@ def top_rows(rows: DataFrame, by: Sequence[str], order: str, places: int = 1) ->
 
 
 def latest_rows(rows: DataFrame, by: str, time: str) -> DataFrame:
-    """The distinct rows at each group's greatest ``time``. Repeats are folded map-side before ranking."""
+    """The distinct rows at each group's greatest ``time``, in one shuffle: ranking leaves a group in one place."""
     others = [column for column in rows.columns if column != time]
-    last_seen = rows.groupBy(*others).agg(F.expr(f"max({time}) AS {time}"))
-    return top_rows(last_seen, [by], f"{time} DESC")
+    return top_rows(rows, [by], f"{time} DESC").select(*others, time).distinct()

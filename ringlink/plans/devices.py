@@ -44,11 +44,26 @@ def latest_order_devices(ordered: DataFrame) -> DataFrame:
     return latest_rows(with_device.select("member_id", "ip", "device_id", "sale_time"), "member_id", "sale_time")
 
 
+def orders_with_devices(traceable: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``traceable`` orders of members, once per line that names a ``device_id``."""
+    named = lines.selectExpr("order_no", "device_no AS device_id").where("device_id IS NOT NULL")
+    return skew_join(traceable.where("member_id IS NOT NULL"), named, "order_no")
+
+
+def with_checkout_ips(orders: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """Member, ip, device and sale time of :func:`orders_with_devices`, with repeats; the ip is null where unknown."""
+    located = skew_join(orders, checkouts.where("ip IS NOT NULL"), "parent_order_no", "left")
+    return located.select("member_id", "ip", "device_id", "sale_time")
+
+
 def member_devices(tracked: DataFrame, ordered: DataFrame) -> DataFrame:
-    """Each tracked member's current ips and devices. The last order with a device overrides the last sign-in."""
+    """Each tracked member's current ips and devices. The last order with a device overrides the last sign-in.
+
+    Both sides hold only a member's last second, so no member is hot and they are joined where they were ranked.
+    """
     last_ordered = latest_order_devices(ordered).selectExpr("member_id", "ip AS order_ip", "device_id AS order_device")
     return (
-        skew_join(tracked, last_ordered, "member_id", "left")
+        tracked.join(last_ordered, "member_id", "left")
         .selectExpr("member_id", "coalesce(order_ip, ip) AS ip", "coalesce(order_device, device_id) AS device_id")
         .distinct()
     )

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from ringlink.functions.moments import Moments
 from ringlink.functions.parsing import on_days
-from ringlink.operators.joins import keep_listed, skew_join
+from ringlink.operators.joins import keep_listed
 from ringlink.operators.scaling import sample_deviations
+from ringlink.operators.shared_keys import HOT_ROWS, shared_rows
 from ringlink.plans.behaviour import BEHAVIOUR_DEFAULTS, with_behaviour
 from ringlink.plans.cleaning import ORDER_AMOUNTS, RECEIVER, member_purchases
 from ringlink.plans.identities import (
     COMPOSITES,
     DIMENSIONS,
     IDENTITY,
+    PLAIN_DIMENSIONS,
     has_value,
-    key_member_counts,
     key_rows,
     with_composites,
 )
@@ -40,27 +41,50 @@ def counted_dimension(dimension: str) -> str:
     return f"CASE {' '.join(f'WHEN {has_value(name)} THEN {name!r}' for name in (dimension, *_STAND_INS))} END"
 
 
-def store_shared_values(identities: DataFrame) -> DataFrame:
-    """The ``member_count`` of the values with several members: a small part of all values, the same for any window."""
-    return materialise(key_member_counts(identities).where("member_count > 1"))
+def store_shared_values(identities: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Per ``identity_id``, as ``shared_<dimension>``, the members on those of its values that have several.
+
+    These are the same for any window. An identity travels once per plain value, and its composites are only spelt out
+    where their first part is counted. Equal composites agree up to their first ``|``, even if a part holds one itself.
+    """
+    carried = [name for name in PLAIN_DIMENSIONS if any(dimension.endswith(f"_{name}") for dimension in DIMENSIONS)]
+
+    def pack(plain: str) -> str:
+        seconds = (PLAIN_DIMENSIONS[name] if f"{plain}_{name}" in DIMENSIONS else "string(NULL)" for name in carried)
+        return f"'{plain}', {PLAIN_DIMENSIONS[plain]}, {', '.join(seconds)}"
+
+    packs = ", ".join(map(pack, PLAIN_DIMENSIONS))
+    packed = identities.selectExpr(
+        "member_id", "identity_id", f"stack({len(PLAIN_DIMENSIONS)}, {packs}) AS (plain, head, {', '.join(carried)})"
+    )
+    composites = ", ".join(f"plain || '_{name}', head || '|' || {name}" for name in carried)
+
+    def unpack(rows: DataFrame) -> DataFrame:
+        keys = rows.selectExpr("*", f"stack({len(carried) + 1}, plain, head, {composites}) AS (dimension, key_value)")
+        return keys.where("key_value IS NOT NULL").drop("plain", "head", *carried)
+
+    shared = shared_rows(
+        packed.where("head IS NOT NULL"),
+        ["key_value", "dimension"],
+        packed_by="plain, substring_index(head, '|', 1)",
+        unpack=unpack,
+        hot_rows=hot_rows,
+    )
+    counts = (F.expr(f"max(if(dimension = '{name}', member_count, NULL)) AS shared_{name}") for name in DIMENSIONS)
+    return materialise(shared.groupBy("identity_id").agg(*counts))
 
 
 def with_key_counts(identities: DataFrame, shared: DataFrame, window_start: date) -> DataFrame:
     """The active identities with ``n_<dimension>``: how many members, active or not, share each of their values.
 
-    Where a value is missing, the count of the device stands in, or else that of the phone. All dimensions are
-    looked up among the ``shared`` values in one narrow join, and come back to their rows by ``identity_id``.
+    Where a value is missing, the count of the device stands in, or else that of the phone. ``shared`` comes from
+    :func:`store_shared_values` of the same identities.
     """
     active = identities.where(is_active(window_start))
-    found = (
-        skew_join(key_rows(active, DIMENSIONS, "identity_id"), shared, ["key_value", "dimension"])
-        .groupBy("identity_id")
-        .agg(*(F.expr(f"max(if(dimension = '{name}', member_count, NULL)) AS shared_{name}") for name in DIMENSIONS))
-    )
     own = {name: f"if({has_value(name)}, coalesce(shared_{name}, 1), NULL)" for name in DIMENSIONS}
     counts = (f"coalesce({own[name]}, stand_in) AS n_{name}" for name in DIMENSIONS)
     return (
-        active.join(found, "identity_id", "left")
+        active.join(shared, "identity_id", "left")
         .selectExpr("*", f"coalesce({', '.join(own[name] for name in _STAND_INS)}) AS stand_in")
         .selectExpr(*IDENTITY, "street", *counts)
     )

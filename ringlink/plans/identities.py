@@ -54,15 +54,19 @@ def last_use_of_receivers(purchases: DataFrame) -> DataFrame:
 
 
 def identities_of(receivers: DataFrame, devices: DataFrame) -> DataFrame:
-    """:func:`last_use_of_receivers` crossed with each buyer's devices, with ``street`` and ``last_sale_time``."""
-    located = receivers.withColumn("street", street_of("recept_address_detail"))
-    crossed = skew_join(located, devices, "member_id", "left")
-    return crossed.selectExpr(*IDENTITY, "street", "sale_time AS last_sale_time")
+    """Each buyer's distinct receivers crossed with their devices, with ``street`` and ``last_sale_time``.
+
+    ``receivers`` can be purchases or their :func:`last_use_of_receivers`. Repeats are folded after the join, where a
+    member's rows already lie together, so that addresses are shuffled once.
+    """
+    crossed = skew_join(receivers.select("member_id", *RECEIVER, "sale_time"), devices, "member_id", "left")
+    last_used = crossed.groupBy(*IDENTITY).agg(F.expr("max(sale_time) AS last_sale_time"))
+    return last_used.select(*IDENTITY, street_of("recept_address_detail").alias("street"), "last_sale_time")
 
 
 def store_identities(purchases: DataFrame, devices: DataFrame) -> DataFrame:
     """All identities, stored both because many stages read them and because that fixes their unique ``identity_id``."""
-    identities = identities_of(last_use_of_receivers(purchases), devices)
+    identities = identities_of(purchases, devices)
     return materialise(identities.selectExpr("*", "monotonically_increasing_id() AS identity_id"))
 
 

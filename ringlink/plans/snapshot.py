@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlink.concurrency import computed_once, side_by_side, stage
+from ringlink.operators.ranking import latest_rows
 from ringlink.operators.threshold_join import ThresholdJoin
 from ringlink.plans import cleaning, devices, features, identities, lists, similarity
 from ringlink.plans.legacy_scoring import LegacyScoring
@@ -36,6 +37,7 @@ class Snapshot:
         self.rules = rules
         self.last_day = last_day
         self._phones_saved_on = phones_saved_on
+        self._stored_history: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, rules: RingRules = DEFAULT_RULES) -> Self:
@@ -47,7 +49,19 @@ class Snapshot:
 
         With ``phones_saved_on``, the copy of the trusted phones that was saved that day replaces the present list.
         """
-        return type(self)(self.spark, self.source_dir, self.rules, last_day, phones_saved_on)
+        night = type(self)(self.spark, self.source_dir, self.rules, last_day, phones_saved_on)
+        if self.last_day is None:
+            night._stored_history = self._stored_history
+        return night
+
+    def for_many_nights(self) -> Self:
+        """The same sources, with orders joined to their devices and ips now, and not again by each :meth:`until`.
+
+        The copy reads a table of the present scratch scope, and must not be used after that.
+        """
+        shared = type(self)(self.spark, self.source_dir, self.rules, self.last_day, self._phones_saved_on)
+        shared._stored_history = materialise(self._with_ips(self._orders_with_devices().distinct()))
+        return shared
 
     @computed_once
     def raw(self, name: str) -> DataFrame:
@@ -112,7 +126,19 @@ class Snapshot:
 
     @stage
     def member_devices(self) -> DataFrame:
-        return devices.member_devices(self.tracked_devices, self.order_devices)
+        return devices.member_devices(self.tracked_devices, self._device_history())
+
+    def _device_history(self) -> DataFrame:
+        """At least each member's last orders with a device, with their ips."""
+        if self._stored_history is None:
+            return self._with_ips(latest_rows(self._orders_with_devices().drop("order_no"), "member_id", "sale_time"))
+        return self._stored_history.where(f"date(sale_time) <= DATE '{self.last_day or date.max}'")
+
+    def _orders_with_devices(self) -> DataFrame:
+        return devices.orders_with_devices(devices.traceable_orders(self.orders), self.lines)
+
+    def _with_ips(self, orders: DataFrame) -> DataFrame:
+        return devices.with_checkout_ips(orders, cleaning.typed_checkouts(self.raw("parent_orders")))
 
     @stage
     def identities(self) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringlink.queries.definitions import definition_sql
 from ringlink.sources.raw import SOURCE_SCHEMAS
+from ringlink.sources.literals import literal_table
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -38,6 +39,14 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
             assert got == tuple(pytest.approx(cell, 1e-9, 1e-9) if isinstance(cell, float) else cell for cell in wanted)
 
 
+def identity_table(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Recently used identities from their member, ip, device, name, phone, address and street."""
+    texts = ("ip", "device_id", "recept_name", "recept_phone", "recept_address_detail", "street")
+    columns = ", ".join(["member_id bigint", *(f"{text} string" for text in texts), "identity_id bigint"])
+    numbered = literal_table(spark, [(*row, number) for number, row in enumerate(rows)], columns)
+    return numbered.selectExpr("*", "timestamp'2018-04-01' AS last_sale_time")
+
+
 def run_sql(source_dir: str, statement: str):
     database = duckdb.connect()
     for table in SOURCE_SCHEMAS:

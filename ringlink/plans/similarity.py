@@ -9,6 +9,7 @@ from ringlink.functions.measures import LINE_DISCOUNT, cents, floor_mean
 from ringlink.operators.held_keys import HeldKeys
 from ringlink.operators.joins import skew_join, with_group_size
 from ringlink.operators.pair_scoring import Closeness, KeyKind, PairScoring
+from ringlink.operators.shared_keys import HOT_ROWS, shared_rows
 from ringlink.operators.threshold_join import ThresholdJoin
 from ringlink.operators.tiles import TILE_SIDE
 from ringlink.plans.behaviour import CLAIM_SECONDS
@@ -21,6 +22,8 @@ EQUAL_VALUE_POINTS = {
     "receiver": {"recept_address_detail": 10, "recept_name": 10, "recept_phone": 10, "street": 5},
     "account": {"mobile": 10},
 }
+_IDENTITY_PARTS = ("device", "receiver")
+_IDENTITY_COLUMNS = [column for part in _IDENTITY_PARTS for column in EQUAL_VALUE_POINTS[part]]
 # Points for close values. All are whole seconds or cents, so "at most 10 apart" is a distance of 11.
 CLOSE_VALUE_TESTS = (
     Closeness("register_time", distance=11, points=2),
@@ -65,9 +68,11 @@ def spend_profiles(orders: DataFrame, lines: DataFrame, members: DataFrame, coup
     )
     priced = lines.selectExpr(
         "order_no", "order_detail_no", f"{cents('sale_price')} AS price", f"{cents(LINE_DISCOUNT)} AS discount"
-    ).distinct()
+    )
     spending = (
-        skew_join(priced, purchases.drop("ticket"), "order_no")
+        skew_join(priced, purchases, "order_no")
+        .distinct()
+        .drop("ticket")
         .unionByName(purchases, allowMissingColumns=True)
         .groupBy("member_id")
         .agg(*(F.expr(f"{floor_mean(amount)} AS {amount}_cents") for amount in ("price", "discount", "ticket")))
@@ -95,55 +100,77 @@ def spend_profiles(orders: DataFrame, lines: DataFrame, members: DataFrame, coup
     )
 
 
-def _set_value(columns: tuple[str, ...]) -> str:
-    """SQL for text that is equal exactly where all ``columns`` are; lengths keep the parts from running together."""
-    value = " || ".join(f"octet_length({column}) || ':' || {column}" for column in columns)
-    if "recept_address_detail" in columns and "street" not in columns:
-        # Equal addresses have equal streets, so the set with the street covers every address that has one.
-        return f"if(street IS NULL, {value}, NULL)"
-    return value
+def _value_ids(identities: DataFrame, hot_rows: int) -> DataFrame:
+    """Each identity's compared columns as numbers, stored, with null for a value that no other member has.
+
+    A set of columns can only be equal between two members if each of them is, so this rules out most sets. A value's
+    number is the first identity that holds it, so no text travels any further.
+    """
+    texts = f"posexplode(array({', '.join(_IDENTITY_COLUMNS)})) AS (place, text)"
+    values = identities.selectExpr("member_id", "identity_id", texts)
+    shared = shared_rows(values.dropna(), ["text", "place"], {"value_id": "min(identity_id)"}, hot_rows=hot_rows)
+    ids = (F.expr(f"max(if(place = {n}, value_id, NULL)) AS {name}") for n, name in enumerate(_IDENTITY_COLUMNS))
+    return materialise(shared.groupBy("member_id", "identity_id").agg(*ids))
+
 
+def _shared_sets(ids: DataFrame, hot_rows: int) -> DataFrame:
+    """The keys for the sets of columns in which identities of several members agree.
 
-def _shared_columns(identities: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each member's distinct rows of compared columns, with null for a value that no other member has.
+    A set is left out if all its holders also agree in a further column: the larger set links the same members for more
+    points. So a crew with one receiver holds one key, not one for each combination of its four columns.
 
-    A set of columns can only be equal between two members if each of them is, so this rules out most sets, and most
-    long addresses, before any set is written out.
+    An identity travels once per column, and stands there for all the sets that begin with that column.
     """
-    columns = [column for points in EQUAL_VALUE_POINTS.values() for column in points]
-    accounts = profiles.selectExpr("member_id", "-1L AS identity_id", "mobile")
-    rows = identities.unionByName(accounts, allowMissingColumns=True)
-    digests = ", ".join(f"nvl2({column}, xxhash64('{column}', {column}), NULL)" for column in columns)
-    values = rows.selectExpr("member_id", "identity_id", f"posexplode(array({digests})) AS (place, digest)").dropna()
-    holders = values.groupBy("digest").agg(F.expr("min(member_id) < max(member_id) AS is_shared"))
-    masks = (
-        skew_join(values, holders.where("is_shared"), "digest")
-        .groupBy("member_id", "identity_id")
-        .agg(F.expr("bit_or(shiftleft(1, place)) AS mask"))
+    every, slots = _IDENTITY_COLUMNS, range(max(len(EQUAL_VALUE_POINTS[part]) for part in _IDENTITY_PARTS))
+    inside, outside = [f"inside_{slot}" for slot in slots], [f"outside_{slot}" for slot in slots]
+
+    def filed(number: int, part: str, columns: tuple[str, ...]) -> str:
+        others = [column for column in EQUAL_VALUE_POINTS[part] if column not in columns]
+        is_held = " AND ".join([f"leader = {every.index(columns[0])}", *(f"{name} IS NOT NULL" for name in columns)])
+        if "recept_address_detail" in columns and "street" not in columns:
+            # Equal addresses have equal streets, so the set with the street covers every address that has one.
+            is_held += " AND street IS NULL"
+        own, further = [*columns, *["0L"] * len(slots)], [*others, *["bigint(NULL)"] * len(slots)]
+        return ", ".join([f"if({is_held}, {number}, NULL)", *own[: len(slots)], *further[: len(slots)]])
+
+    sets = [filed(number, *pair) for number, pair in enumerate(_COLUMN_SETS) if pair[0] in _IDENTITY_PARTS]
+    stacked = f"stack({len(sets)}, {', '.join(sets)}) AS (kind, {', '.join([*inside, *outside])})"
+
+    def unpack(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", stacked).where("kind IS NOT NULL").drop("leader", *every)
+
+    packs = ", ".join(
+        ", ".join([str(every.index(first)), *(name if name in columns else "bigint(NULL)" for name in every)])
+        for columns in (EQUAL_VALUE_POINTS[part] for part in _IDENTITY_PARTS)
+        for first in columns
+    )
+    packed = ids.selectExpr("member_id", "identity_id", f"stack({len(every)}, {packs}) AS (leader, {', '.join(every)})")
+    leading_id = f"array({', '.join(every)})[leader]"
+    packed, packed_by = packed.where(f"{leading_id} IS NOT NULL"), f"leader, {leading_id}"
+
+    aggregates = {"set_id": "min(identity_id)", "holders": "count(*)"}
+    aggregates |= {f"{how}_{column}": f"{how}({column})" for column in outside for how in ("min", "max", "count")}
+    is_implied = " OR ".join(f"(count_{column} = holders AND min_{column} = max_{column})" for column in outside)
+    return (
+        shared_rows(packed, ["kind", *inside], aggregates, packed_by=packed_by, unpack=unpack, hot_rows=hot_rows)
+        .where(f"NOT ({is_implied})")
+        .selectExpr("member_id", "kind", "string(set_id) AS key_value", "member_count AS key_size")
     )
-    kept = (f"if(getbit(mask, {place}) = 1, {column}, NULL) AS {column}" for place, column in enumerate(columns))
-    return materialise(rows.join(masks, ["member_id", "identity_id"]).selectExpr("member_id", *kept).distinct())
+
+
+def similarity_keys(identities: DataFrame, profiles: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """The keys of ``SIMILARITY_SCORING`` that can decide a pair's points, as :class:`HeldKeys` takes them."""
+    mobiles = shared_rows(profiles.select("member_id", "mobile").dropna(), ["mobile"], hot_rows=hot_rows)
+    kind = _COLUMN_SETS.index(("account", ("mobile",)))
+    accounts = mobiles.selectExpr("member_id", f"{kind} AS kind", "mobile", "member_count")
+    keys = _shared_sets(_value_ids(identities, hot_rows), hot_rows).union(accounts).distinct()
+    return keys.selectExpr("member_id", f"{SIMILARITY_SCORING.kind_name('kind')} AS dimension", "key_value", "key_size")
 
 
 def similarity_search(identities: DataFrame, profiles: DataFrame, tile_side: int = TILE_SIDE) -> ThresholdJoin:
-    """The search for all pairs of buyers with more than ``POINTS_ABOVE``. ``profiles`` should be a stored table."""
-    names = [kind.name for kind in SIMILARITY_SCORING.kinds]
-    values = (f"{_set_value(columns)} AS {name}" for name, (_, columns) in zip(names, _COLUMN_SETS))
-    held = (
-        _shared_columns(identities, profiles)
-        .selectExpr("member_id", *values)
-        .unpivot("member_id", names, "dimension", "key_value")
-        .where("key_value IS NOT NULL")
-        .selectExpr("*", "xxhash64(dimension, key_value) AS digest")
-    )
-    # Many sets still belong to one member. Digests weed these out cheaply; a collision merely lets one through.
-    sizes = (
-        held.groupBy("digest")
-        .agg(F.expr("count(*) AS key_size"), F.expr("min(member_id) < max(member_id) AS is_shared"))
-        .where("is_shared")
-    )
-    shared = skew_join(held, sizes, "digest").select("member_id", "dimension", "key_value", "key_size").distinct()
-    return ThresholdJoin(HeldKeys(shared, SIMILARITY_SCORING, tile_side), profiles, min_total=POINTS_ABOVE + 1)
+    """The search for all pairs of buyers with more than ``POINTS_ABOVE``. Both inputs should be stored tables."""
+    keys = HeldKeys(similarity_keys(identities, profiles), SIMILARITY_SCORING, tile_side)
+    return ThresholdJoin(keys, profiles, min_total=POINTS_ABOVE + 1)
 
 
 def similarity_rings(search: ThresholdJoin) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ringlink.jobs.features import build_model_inputs
+from ringlink.jobs.features import WidestWindow, build_model_inputs
 from ringlink.plans.ring_model import RingModel
 from ringlink.plans.snapshot import Snapshot
 from ringlink.rules import DEFAULT_RULES, RingRules
@@ -41,14 +42,18 @@ def backfill(snapshot: Snapshot, warehouse: Warehouse, run_days: Sequence[date])
     """Run the model job for each run day in turn, leaving the current feature table alone.
 
     A day is stored, and its intermediate tables are freed, before the next begins; so a failure loses only that day.
-    The days share just the identities and their key counts, which no activity window changes.
+    Several days share the inputs of their widest window, from which each takes the members that are active in its own.
     """
     snapshot.store_common_stages()
-    for run_day in run_days:
-        with scratch_scope(snapshot.spark):
-            inputs = Warehouse(snapshot.spark)
-            build_model_inputs(snapshot, inputs, snapshot.rules.window_start(run_day))
-            detect_rings(warehouse, run_day.year, run_day.month, run_day.day, snapshot.rules, inputs)
+    window_start = snapshot.rules.window_start
+    with scratch_scope(snapshot.spark):
+        widest = WidestWindow(snapshot, window_start(min(run_days))) if len(run_days) > 1 else None
+        build_inputs = widest.build_model_inputs if widest else partial(build_model_inputs, snapshot)
+        for run_day in run_days:
+            with scratch_scope(snapshot.spark):
+                inputs = Warehouse(snapshot.spark)
+                build_inputs(inputs, window_start(run_day))
+                detect_rings(warehouse, run_day.year, run_day.month, run_day.day, snapshot.rules, inputs)
 
 
 def stored_result(warehouse: Warehouse, run_day: date) -> DataFrame:

@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame
 
 from ringlink.concurrency import side_by_side
 from ringlink.jobs.whitelists import build_member_whitelist
-from ringlink.plans.features import is_active, modelled_orders
-from ringlink.plans.identities import with_composites
+from ringlink.plans.behaviour import BEHAVIOUR_DEFAULTS
+from ringlink.plans.features import (
+    COUNT_COLUMNS,
+    dated_modelled_orders,
+    is_active,
+    member_features,
+    modelled_orders,
+    with_key_counts,
+)
+from ringlink.plans.identities import COMPOSITES, with_composites
 from ringlink.plans.reports import members_per_period
 from ringlink.plans.snapshot import Snapshot
 from ringlink.sources import tables
+from ringlink.sources.scratch import materialise_all
 from ringlink.sources.warehouse import Warehouse
 
 
@@ -25,6 +34,30 @@ def build_model_inputs(snapshot: Snapshot, warehouse: Warehouse, window_start: d
     return features
 
 
+class WidestWindow:
+    """The model's inputs for the earliest of several windows, stored once. A later window only leaves out rows."""
+
+    def __init__(self, snapshot: Snapshot, window_start: date):
+        self._window_start = window_start
+        counted = with_key_counts(snapshot.identities, snapshot.shared_values, window_start, "last_sale_time")
+        features = member_features(counted, snapshot.members, snapshot.coupons, "last_sale_time")
+        orders = dated_modelled_orders(snapshot.orders, snapshot.identities.where(is_active(window_start)))
+        self._features, self._orders = materialise_all(features.drop(*COMPOSITES), orders)
+
+    def build_model_inputs(self, warehouse: Warehouse, window_start: date) -> DataFrame:
+        """:func:`build_model_inputs` for this window or a later one, without any join."""
+        if window_start < self._window_start:
+            raise ValueError(f"The stored inputs only cover windows from {self._window_start} on")
+        features, orders = (rows.where(is_active(window_start)) for rows in (self._features, self._orders))
+        features = with_composites(features, *BEHAVIOUR_DEFAULTS, *COUNT_COLUMNS)
+        stored, _ = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.replace(tables.MEMBER_FEATURES, features),
+            lambda: warehouse.replace(tables.MODELLED_ORDERS, orders.drop("last_sale_time")),
+        )
+        return stored
+
+
 def build_population(snapshot: Snapshot, warehouse: Warehouse) -> DataFrame:
     """Replace the table of members per period, which the statistics report divides by."""
     return warehouse.replace(tables.MEMBERS_PER_PERIOD, members_per_period(snapshot.orders, snapshot.members))

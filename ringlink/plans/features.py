@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringlink.functions.moments import Moments
 from ringlink.functions.parsing import on_days
-from ringlink.operators.joins import keep_listed
+from ringlink.operators.joins import keep_listed, skew_join
 from ringlink.operators.scaling import sample_deviations
 from ringlink.operators.shared_keys import HOT_ROWS, shared_rows
 from ringlink.plans.behaviour import BEHAVIOUR_DEFAULTS, with_behaviour
@@ -26,6 +26,7 @@ from ringlink.sources.scratch import materialise
 COUNT_COLUMNS = tuple(f"n_{dimension}" for dimension in DIMENSIONS)
 
 _HAS_RECEIVER = " AND ".join(f"{column} IS NOT NULL" for column in RECEIVER)
+_MODELLED_ORDER = ("order_no", "member_id", *RECEIVER, "sale_time", "is_settled", *ORDER_AMOUNTS)
 
 # Where an identity lacks a value, the count of the first of these that it has stands in.
 _STAND_INS = ("device", "phone")
@@ -74,7 +75,7 @@ def store_shared_values(identities: DataFrame, hot_rows: int = HOT_ROWS) -> Data
     return materialise(shared.groupBy("identity_id").agg(*counts))
 
 
-def with_key_counts(identities: DataFrame, shared: DataFrame, window_start: date) -> DataFrame:
+def with_key_counts(identities: DataFrame, shared: DataFrame, window_start: date, *carried: str) -> DataFrame:
     """The active identities with ``n_<dimension>``: how many members, active or not, share each of their values.
 
     Where a value is missing, the count of the device stands in, or else that of the phone. ``shared`` comes from
@@ -86,13 +87,13 @@ def with_key_counts(identities: DataFrame, shared: DataFrame, window_start: date
     return (
         active.join(shared, "identity_id", "left")
         .selectExpr("*", f"coalesce({', '.join(own[name] for name in _STAND_INS)}) AS stand_in")
-        .selectExpr(*IDENTITY, "street", *counts)
+        .selectExpr(*IDENTITY, "street", *counts, *carried)
     )
 
 
-def member_features(counted: DataFrame, members: DataFrame, coupons: DataFrame) -> DataFrame:
+def member_features(counted: DataFrame, members: DataFrame, coupons: DataFrame, *carried: str) -> DataFrame:
     """The feature rows: ``counted`` identities with their composite keys and their member's behaviour."""
-    return with_composites(with_behaviour(counted, members, coupons), *BEHAVIOUR_DEFAULTS, *COUNT_COLUMNS)
+    return with_composites(with_behaviour(counted, members, coupons), *BEHAVIOUR_DEFAULTS, *COUNT_COLUMNS, *carried)
 
 
 def recent_purchases(orders: DataFrame, window_start: date) -> DataFrame:
@@ -103,7 +104,14 @@ def recent_purchases(orders: DataFrame, window_start: date) -> DataFrame:
 def modelled_orders(orders: DataFrame, active: DataFrame) -> DataFrame:
     """The whole history of valid orders of each member and receiver in ``active``: recent purchases or identities."""
     history = keep_listed(member_purchases(orders), active, "member_id", *RECEIVER)
-    return history.selectExpr("order_no", "member_id", *RECEIVER, "sale_time", "is_settled", *ORDER_AMOUNTS).distinct()
+    return history.select(*_MODELLED_ORDER).distinct()
+
+
+def dated_modelled_orders(orders: DataFrame, active: DataFrame) -> DataFrame:
+    """:func:`modelled_orders` of ``active`` identities, each with the ``last_sale_time`` of its member and receiver."""
+    receivers = active.select("member_id", *RECEIVER, "last_sale_time").distinct()
+    history = skew_join(member_purchases(orders), receivers, ["member_id", *RECEIVER])
+    return history.select(*_MODELLED_ORDER, "last_sale_time").distinct()
 
 
 def scaled_key_counts(counted: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ def stream_live_interception(
 
     The earlier night's list is in force until the eve of the run day, when the next one is published.
     """
-    snapshot, warehouse, eve = Snapshot.open(spark, source_dir), Warehouse(spark), run_day - timedelta(days=1)
+    snapshot = Snapshot.open(spark, source_dir).for_many_nights()
+    warehouse, eve = Warehouse(spark), run_day - timedelta(days=1)
     job, arrivals = LiveInterception(warehouse, snapshot.line_devices), warehouse.path("arrivals")
     is_early = is_known_by(job.source_table, eve)
     for night, arrives in ((earlier_run_day, is_early), (eve, ~is_early)):

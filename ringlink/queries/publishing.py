@@ -104,7 +104,7 @@ def block_list_changes(
     earlier_run_day: date = EARLIER_RUN_DAY,
 ) -> DataFrame:
     """Publish two nights as they were, and show who entered or left the list through which ring, phone or exemption."""
-    snapshot, warehouse = Snapshot.open(spark, source_dir), Warehouse(spark, output_dir)
+    snapshot, warehouse = Snapshot.open(spark, source_dir).for_many_nights(), Warehouse(spark, output_dir)
     for night in (snapshot.until(earlier_run_day, phones_saved_on=earlier_run_day), snapshot.until(run_day)):
         with scratch_scope(spark):
             publishing.model_and_publish(night, warehouse, night.last_day)

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringlink.operators.joins import skew_join
+from ringlink.operators.joins import keep_listed, skew_join
 from ringlink.operators.pair_scoring import PairScoring
 from ringlink.sources.scratch import materialise
 
@@ -42,13 +42,14 @@ def hub_blocks(holders: DataFrame, traits: DataFrame, scoring: PairScoring, tile
         traits = traits.selectExpr("*", "member_id AS party")
 
     def cut(rows: DataFrame) -> DataFrame:
-        filed = _file_by_next_test(rows, traits, scoring)
+        filed = materialise(_file_by_next_test(rows, traits, scoring).drop("parent"))
         sizes = _block_summaries(filed).selectExpr("block", "block_size", "mean_needed > 0 AS needs_more")
-        return materialise(skew_join(filed.drop("parent", "party"), sizes, "block"))
+        return materialise(skew_join(filed.drop("party"), sizes, "block"))
 
     blocks = cut(holders.selectExpr("*", "hub AS block", "0 AS next_test", "0L AS guest_tests", "0L AS failed_tests"))
     finished = []
     while not (crowded := blocks.where(f"needs_more AND block_size > {tile_side}")).isEmpty():
+        traits = materialise(keep_listed(traits, crowded, "member_id"))
         replaced = materialise(_worth_cutting(crowded, traits, scoring))
         if replaced.isEmpty():
             break

@@ -226,13 +226,18 @@ class ThresholdJoin:
             *self._scoring.trait_columns,
         )
 
+    @property
+    def _hub_profiles(self) -> DataFrame:
+        """The profiles that blocks can need. Joins would otherwise shuffle everyone's, for each cut again."""
+        return self._profiles.where("hubs_held > 0")
+
     @stage
     def _blocks(self) -> DataFrame:
         reach = self._scoring.base_points(lambda kind: f"largest_{kind} >= key_size")
-        holders = skew_join(self._keys.hubs, self._profiles, "member_id").selectExpr(
+        holders = skew_join(self._keys.hubs, self._hub_profiles, "member_id").selectExpr(
             "member_id", "xxhash64(kind, key_value) AS hub", f"{self._bonus_needed(reach)} AS needed"
         )
-        return hub_blocks(holders, self._profiles, self._scoring, self._keys.tile_side)
+        return hub_blocks(holders, self._hub_profiles, self._scoring, self._keys.tile_side)
 
     def _small_key_evidence(self) -> DataFrame:
         holders = skew_join(self._keys.small, self._profiles, "member_id")
@@ -241,7 +246,7 @@ class ThresholdJoin:
 
     def _hub_candidates(self, blocks: DataFrame, chosen: str, chosen_count: str) -> DataFrame:
         """The hopeful pairs in ``blocks`` with a ``chosen`` member, unless they belong to another block."""
-        members = skew_join(blocks, self._profiles, "member_id").selectExpr("*", f"{chosen} AS is_chosen")
+        members = skew_join(blocks, self._hub_profiles, "member_id").selectExpr("*", f"{chosen} AS is_chosen")
         is_hopeful = self._is_hopeful(self._scoring.bonus(forbidden="a.failed_tests"))
         condition = f"(a.member_id < b.member_id OR NOT b.is_chosen) AND {MEET_HERE} AND {is_hopeful}"
         met = tiled_join(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ringlink.operators.components import connected_components
 from ringlink.operators.joins import skew_join, with_group_size
 from ringlink.operators.ranking import top_rows
+from ringlink.operators.shared_keys import shared_rows
 from ringlink.operators.tiles import TILE_SIDE, group_product
 from ringlink.sources.scratch import materialise
 
@@ -50,16 +51,19 @@ def _visits(events: DataFrame, width: int) -> DataFrame:
     """Each member's best reach in the slots where it may meet someone, if these lie on several dates."""
     start, reach = f"second - pmod(second, {width})", f"int(pmod(second, {width}) + 1)"
     both = f"stack(2, {start}, {reach}, {start} - {width}, -{reach}) AS (slot, reach)"
-    visits = events.selectExpr("member_id", "item", both).groupBy("member_id", *_SLOT)
-    visits = materialise(visits.agg(F.expr("max(reach) AS reach")))
-    slots = visits.groupBy(*_SLOT).agg(F.expr("count(*) - 1 AS others"), F.expr("max(reach) AS best"))
-    hopeful = skew_join(visits, slots.where("others > 0 AND best > 0"), _SLOT).where("reach + best > 0")
-    hopeful = materialise(hopeful.selectExpr(*visits.columns, "others", f"slot - pmod(slot, {_DAY_SECONDS}) AS day"))
+    events = materialise(events.select("member_id", "item", "second"))
+    shared = shared_rows(events.selectExpr("member_id", "item", both), _SLOT, {"best": "max(reach)"})
+    hopeful = (
+        shared.where("best > 0 AND reach + best > 0")
+        .groupBy("member_id", *_SLOT, F.expr("member_count - 1 AS others"))
+        .agg(F.expr("max(reach) AS reach"))
+    )
+    hopeful = materialise(hopeful.selectExpr("*", f"slot - pmod(slot, {_DAY_SECONDS}) AS day"))
     members = hopeful.groupBy("member_id").agg(
         F.expr("min(day) < max(day) AS comes_again"), F.expr("sum(others) <= pow(count(*), 2) AS is_direct")
     )
     kept = skew_join(hopeful, members.where("comes_again"), "member_id")
-    return materialise(kept.select(*visits.columns, "day", "is_direct"))
+    return materialise(kept.select("member_id", *_SLOT, "reach", "day", "is_direct"))
 
 
 def _direct_links(visits: DataFrame, tile_side: int) -> DataFrame:

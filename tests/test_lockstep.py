@@ -9,7 +9,7 @@ import pytest
 from ringlink.operators import lockstep
 from ringlink.operators.lockstep import lockstep_components, lockstep_links
 from ringlink.sources.literals import literal_table
-from tests.support import assert_rows, smallest_reachable
+from tests.support import assert_rows, rows_shuffled, settings, smallest_reachable
 
 EVENT = "member_id bigint, item string, second bigint"
 DAY = 86_400
@@ -66,3 +66,9 @@ def test_twice_the_crowd_in_a_flash_sale_and_twice_the_crew_cost_about_twice(spa
         return sum(rows.count() for rows in products[-2:]), lockstep_links(events, 300, min_degree=6).count()
 
     assert all(more < 2.5 * less for less, more in zip(cost(4000), cost(8000)))
+
+
+def test_visits_to_slots_without_company_are_shuffled_once(spark):
+    events = spark.range(300).selectExpr("id AS member_id", "string(id) AS item", "id * 7 AS second")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_shuffled(spark, lambda: lockstep_links(events, 300, min_degree=1)) < 3 * 300

@@ -76,7 +76,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialise(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table, of their own session unless another is named."""
     path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path, compression="zstd")
+    rows.write.option("compression", "zstd").parquet(path)
     return (read_in or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 

@@ -40,7 +40,7 @@ class WidestWindow:
     def __init__(self, snapshot: Snapshot, window_start: date):
         self._window_start = window_start
         counted = with_key_counts(snapshot.identities, snapshot.shared_values, window_start, "last_sale_time")
-        features = member_features(counted, snapshot.members, snapshot.coupons, "last_sale_time")
+        features = member_features(counted, *snapshot.behaviour_sources(window_start), "last_sale_time")
         orders = dated_modelled_orders(snapshot.orders, snapshot.identities.where(is_active(window_start)))
         self._features, self._orders = materialise_all(features.drop(*COMPOSITES), orders)
 

@@ -8,6 +8,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 BROADCAST_BYTES = 32 << 20
 
+# Words of 64 bits in the bitmap of `sift`. This many rows stay below `BROADCAST_BYTES`.
+_SIEVE_WORDS = 1 << 19
+
 
 def bytes_in_memory(rows: DataFrame) -> str:
     """Aggregate SQL for an upper bound on the bytes of a table's rows when it is broadcast."""
@@ -67,6 +70,19 @@ def narrow_to(rows: DataFrame, stored: DataFrame, *on: str) -> DataFrame:
     return keep_listed(rows, listed, *on)
 
 
+def sift(rows: DataFrame, stored: DataFrame, *on: str) -> DataFrame:
+    """At least the rows whose values in ``on`` occur together in ``stored``, found without a shuffle of ``rows``.
+
+    The values are hashed into a bitmap of fixed size, which can be broadcast however many they are. The more they are,
+    the more other rows pass as well, so an exact join must follow.
+    """
+    digest = f"xxhash64({', '.join(on)})"
+    word, bit = f"pmod(shiftright({digest}, 6), {_SIEVE_WORDS})", f"shiftleft(1L, int({digest} & 63))"
+    listed = stored.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in on))
+    sieve = listed.groupBy(F.expr(f"{word} AS sieve_word")).agg(F.expr(f"bit_or({bit}) AS sieve_bits"))
+    return rows.join(F.broadcast(sieve), F.expr(f"sieve_word = {word} AND (sieve_bits & {bit}) <> 0"), "left_semi")
+
+
 def drop_listed(rows: DataFrame, listed: DataFrame, *on: str) -> DataFrame:
     """The rows whose values in ``on`` do not occur together in ``listed``."""
     return skew_join(rows, listed.selectExpr(*on).distinct(), on, "left_anti")

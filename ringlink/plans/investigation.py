@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringlink.functions.measures import LINE_DISCOUNT, cents
 from ringlink.functions.parsing import is_honorific
-from ringlink.operators.joins import drop_listed, flag_listed, keep_listed, skew_join, with_group_size
+from ringlink.operators.joins import drop_listed, flag_listed, keep_listed, sift, skew_join, with_group_size
 from ringlink.operators.ranking import top_rows
 from ringlink.operators.reach import count_reached
 from ringlink.plans.behaviour import BEHAVIOUR_DEFAULTS, with_behaviour
@@ -152,7 +152,8 @@ def version_overlap(old_rings: DataFrame, new_rings: DataFrame, features: DataFr
     old = old_rings.selectExpr("member_id", "ring_id AS old_ring_id")
     both = old.join(new_rings.selectExpr("member_id", "ring_id AS new_ring_id"), "member_id", "full")
     outcome = "CASE WHEN new_ring_id IS NULL THEN 'lost' WHEN old_ring_id IS NULL THEN 'gained' ELSE 'both' END"
-    return flag_listed(both.selectExpr("*", f"{outcome} AS outcome"), features, "member_id", "is_modelled")
+    modelled = sift(features, old_rings.select("member_id").union(new_rings.select("member_id")), "member_id")
+    return flag_listed(both.selectExpr("*", f"{outcome} AS outcome"), modelled, "member_id", "is_modelled")
 
 
 def lost_features(old_rings: DataFrame, new_rings: DataFrame, features: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """One state of the source tables, and the stages that several jobs and analyses derive from it."""
 
 from datetime import date
-from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ringlink.concurrency import computed_once, side_by_side, stage
+from ringlink.operators.joins import sift
 from ringlink.operators.ranking import latest_rows
 from ringlink.operators.threshold_join import ThresholdJoin
 from ringlink.plans import cleaning, devices, features, identities, lists, similarity
@@ -155,9 +155,13 @@ class Snapshot:
     def counted_identities(self, window_start: date) -> DataFrame:
         return features.with_key_counts(self.identities, self.shared_values, window_start)
 
+    def behaviour_sources(self, window_start: date) -> list[DataFrame]:
+        """Members and coupons, without most of those who are not active from ``window_start`` on."""
+        active = self.identities.where(features.is_active(window_start))
+        return [sift(rows, active, "member_id") for rows in (self.members, self.coupons)]
+
     def features(self, window_start: date) -> DataFrame:
-        counted = partial(self.counted_identities, window_start)
-        return features.member_features(*side_by_side(self.spark, counted, lambda: self.members, lambda: self.coupons))
+        return features.member_features(self.counted_identities(window_start), *self.behaviour_sources(window_start))
 
     def modelled_orders(self, window_start: date) -> DataFrame:
         return features.modelled_orders(self.orders, features.recent_purchases(self.orders, window_start))

@@ -77,11 +77,12 @@ def with_composites(identities: DataFrame, *carried: str) -> DataFrame:
 
 
 def key_rows(identities: DataFrame, dimensions: Iterable[str], *carried: str) -> DataFrame:
-    """One row per identity and dimension: the ``carried`` columns, ``dimension`` and ``key_value``, maybe null."""
-    values = {f"{key_value(dimension)} AS {dimension}": dimension for dimension in dimensions}
-    return identities.selectExpr(*carried, *values).unpivot(
-        list(carried), list(values.values()), "dimension", "key_value"
-    )
+    """One row per identity and dimension: the ``carried`` columns, ``dimension`` and ``key_value``, maybe null.
+
+    Unlike ``unpivot``, ``stack`` keeps the partitioning, so rows that lie together by member need no new shuffle.
+    """
+    values = [f"'{dimension}', {key_value(dimension)}" for dimension in dimensions]
+    return identities.selectExpr(*carried, f"stack({len(values)}, {', '.join(values)}) AS (dimension, key_value)")
 
 
 def count_members(keys: DataFrame) -> DataFrame:

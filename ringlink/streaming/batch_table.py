@@ -92,8 +92,11 @@ class BatchTable:
         last = max((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), default=0)
         return last + files.exists(self._spark, f"{self._location(last)}/{_MARKER}")
 
-    def commit(self, batch: int, rows: DataFrame) -> None:
-        """Store ``rows`` as the changes of the next ``batch``, unless it is stored already."""
+    def commit(self, batch: int, rows: DataFrame, is_stored: bool = False) -> None:
+        """Store ``rows`` as the changes of the next ``batch``, unless it is stored already.
+
+        If ``rows`` only scan a table that ``is_stored``, they are sorted from there, without a copy in between.
+        """
         expected = self.next_batch()
         if batch > expected:
             raise ValueError(f"{self._path} needs batch {expected} before batch {batch}")
@@ -103,7 +106,7 @@ class BatchTable:
         if since < batch:
             rows = self._merge(self._changes(batch - 1, since).union(rows.selectExpr("*", f"{batch}L")))
             rows = conform(rows if since else rows.where(self._visible), self._schema)
-        sorted_by = self._store(batch, rows)
+        sorted_by = self._store(batch, rows, is_stored and since == batch)
         marker = json.dumps({"since": since, "sorted_by": list(sorted_by)})
         files.publish_text(self._spark, f"{self._location(batch)}/{_MARKER}", marker)
         if since < batch:
@@ -120,9 +123,14 @@ class BatchTable:
 
     def read_matching(self, keys: Keys, as_of: int | None = None) -> DataFrame:
         """The part of :meth:`read` with these ``keys``, which merging must not change. Only that part is merged."""
-        if keys.on[0] not in self._indexed_by:
+        return self._merged(self.read_unmerged(keys, as_of))
+
+    def read_unmerged(self, keys: Keys | None = None, as_of: int | None = None) -> DataFrame:
+        """All changes, or those with these ``keys``, for a reader whose own grouping does the work of merging."""
+        if keys and keys.on[0] not in self._indexed_by:
             raise ValueError(f"{self._path} is not indexed by {keys.on[0]}")
-        return self._merged(keys.find_in(self._changes(as_of, keys=keys)))
+        changes = self._changes(as_of, keys=keys)
+        return keys.find_in(changes) if keys else changes
 
     def _merged(self, changes: DataFrame) -> DataFrame:
         return conform(self._merge(changes).where(self._visible), self._schema)
@@ -136,22 +144,29 @@ class BatchTable:
             span *= self._fold_every
         return 0 if batch == span > 1 else batch - span + 1
 
-    def _store(self, batch: int, rows: DataFrame) -> Sequence[str]:
+    def _store(self, batch: int, rows: DataFrame, is_stored: bool) -> Sequence[str]:
         """Write the batch's folder, without its marker, and return the columns by which it is sorted."""
         location = self._location(batch)
         if files.exists(self._spark, location):
             files.move(self._spark, location, f"{self._path}/_unfinished/{new_version_name()}")
+        if is_stored and needs_index(row_count := rows.count(), self._page_rows):
+            return self._store_sorted(batch, rows, row_count)
         staging = files.OwnedFolder(self._spark, f"{self._path}/_staging-{new_version_name()}")
-        rows.write.parquet(staging.path, mode="append")
+        rows.write.option("compression", "zstd").parquet(staging.path, mode="append")
         stored = self._spark.read.schema(self._schema).parquet(f"{staging.path}/*.parquet")
         if not needs_index(row_count := stored.count(), self._page_rows):
             staging.keep_as(location)
             self._written[batch] = staging
             return ()
+        sorted_by = self._store_sorted(batch, stored, row_count)
+        staging.release()
+        return sorted_by
+
+    def _store_sorted(self, batch: int, stored: DataFrame, row_count: int) -> Sequence[str]:
+        location = self._location(batch)
         self._written[batch] = files.OwnedFolder(self._spark, location, lasting=True)
         sort = partial(SortedTable.write, stored, row_count, page_rows=self._page_rows)
         side_by_side(self._spark, *(partial(sort, key, f"{location}/by_{key}") for key in self._indexed_by))
-        staging.release()
         return self._indexed_by
 
     def _folders(self, last: int, since: int = 0) -> Iterator[_Folder]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ringlink.concurrency import computed_once, stage
-from ringlink.operators.joins import is_small, keep_listed
+from ringlink.operators.joins import is_small, keep_listed, sift
 from ringlink.sources.scratch import materialise, scratch_path
 
 PAGE_ROWS = 1024
@@ -45,14 +45,14 @@ class Keys:
         self._values = stored.select(*on)
 
     @stage
-    def _is_small(self) -> bool:
+    def are_few(self) -> bool:
         return is_small(self._values)
 
     @stage
     def _intervals(self) -> tuple[np.ndarray, np.ndarray]:
         """The lower and the upper ends, in order, of intervals that hold all values of the first column."""
         values = self._values.selectExpr(f"{_ordered(self._values, self.on[0])} AS key").dropna()
-        if self._is_small:
+        if self.are_few:
             keys = np.sort(values.toArrow()["key"].unique().to_numpy(zero_copy_only=False))
             return keys, keys
         lowest, highest = values.selectExpr("min(key)", "max(key)").dropna().toArrow().columns
@@ -65,9 +65,13 @@ class Keys:
 
     def find_in(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that have one of the keys."""
-        if self._is_small:
+        if self.are_few:
             return rows.join(F.broadcast(self._values), list(self.on), "left_semi")
-        return keep_listed(rows, self._values, *self.on)
+        return keep_listed(self.near_in(rows), self._values, *self.on)
+
+    def near_in(self, rows: DataFrame) -> DataFrame:
+        """At least those of ``rows`` that have one of the keys, without a shuffle of ``rows``."""
+        return self.find_in(rows) if self.are_few else sift(rows, self._values, *self.on)
 
 
 def needs_index(row_count: int, page_rows: int) -> bool:
@@ -90,7 +94,8 @@ class SortedTable:
         # The lower 33 bits of this id count the rows of a task. A page is named by the id of its first row.
         numbered = ordered.withColumn("page", F.monotonically_increasing_id())
         paged = numbered.withColumn("page", F.expr(f"page - page % {1 << 33} % {page_rows}"))
-        paged.write.option("parquet.block.row.count.limit", page_rows).parquet(f"{folder}/rows")
+        writer = paged.write.option("compression", "zstd").option("parquet.block.row.count.limit", page_rows)
+        writer.parquet(f"{folder}/rows")
 
         table = cls(stored.sparkSession, folder, stored.schema)
         keys = table._paged.selectExpr("_metadata.file_name AS file", "page", f"{_ordered(stored, key)} AS key")
@@ -138,4 +143,12 @@ class StandingTable:
     def matching(self, wanted: DataFrame | Keys) -> DataFrame:
         """The rows whose key is among ``wanted``, or occurs in it if it is a stored table."""
         keys = wanted if isinstance(wanted, Keys) else Keys(wanted, self._key)
-        return keys.find_in(keys.pages_of(self._sorted) if self._sorted else self._stored)
+        return keys.find_in(self._pages(keys))
+
+    def near(self, wanted: DataFrame) -> DataFrame:
+        """At least the rows of :meth:`matching`. Where a join on the key follows, this saves a shuffle."""
+        keys = Keys(wanted, self._key)
+        return keys.near_in(self._pages(keys))
+
+    def _pages(self, keys: Keys) -> DataFrame:
+        return keys.pages_of(self._sorted) if self._sorted else self._stored

@@ -39,7 +39,7 @@ class OrderTracer:
         )
 
     def order_devices(self, traceable: DataFrame) -> DataFrame:
-        return order_devices(traceable, self._ips.matching(traceable), self._devices.matching(traceable))
+        return order_devices(traceable, self._ips.near(traceable), self._devices.near(traceable))
 
 
 class OrderDevices(StreamJob):

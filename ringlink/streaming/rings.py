@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringlink.concurrency import side_by_side
-from ringlink.operators.joins import drop_listed, skew_join
+from ringlink.operators.joins import drop_listed, sift, skew_join
 from ringlink.plans import devices
 from ringlink.plans.behaviour import with_behaviour
 from ringlink.plans.cleaning import RECEIVER, member_purchases, typed_orders
@@ -93,27 +93,52 @@ class RingRefresh(StreamJob):
         held = _after_and_before(partial(self._holdings, Keys(rows, "member_id")), batch)
         signed = held.withColumns({tally: F.expr(f"sign * {tally}") for tally in self._tallies})
         changes = materialise(summed_per([*_KEY, "member_id"], self._tallies)(signed))
-        self._commit(
-            batch,
-            (self._holders, changes.where("active <> 0")),
-            (self._values, summed_per(_KEY, self._tallies)(changes)),
-        )
-        values = materialise(_after_and_before(partial(self._values.read_matching, Keys(changes, *_KEY)), batch))
+        touched = Keys(changes, *_KEY)
+        recounted = self._recount(changes, touched if touched.are_few else None, batch)
+        changed = recounted.where(self._is_changed)
+        self._commit(batch, (self._holders, changes.where("active <> 0")), (self._values, changed), is_stored=True)
+        values = self._tallies_after_and_before(changed)
         self._moments.commit(batch, self._moment_changes(values))
 
         bars = self._bars(batch)
         if batch and bars == self._bars(batch - 1):
-            examined = self._affected(changes, values, bars, batch)
+            examined = Keys(self._affected(changes, values, bars, batch), "member_id")
+            link_keys = self._link_keys(examined, bars, batch)
         else:
-            examined = _members_of(self._receivers.read(batch))
-        self._find_rings(Keys(examined, "member_id"), bars, batch)
+            examined = Keys(_members_of(self._receivers.read_unmerged(as_of=batch)), "member_id")
+            counts = recounted.withColumn("members", F.expr("old_members + members"))
+            link_keys = self._all_link_keys(self._values.read(batch) if touched.are_few else counts, bars, batch)
+        self._find_rings(examined, link_keys, batch)
+
+    def _commit(self, batch: int, *changes: tuple[BatchTable, DataFrame], is_stored: bool = False) -> None:
+        side_by_side(self.spark, *(partial(table.commit, batch, rows, is_stored) for table, rows in changes))
+
+    @property
+    def _is_changed(self) -> str:
+        return " OR ".join(f"{tally} <> 0" for tally in self._tallies)
 
-    def _commit(self, batch: int, *changes: tuple[BatchTable, DataFrame]) -> None:
-        side_by_side(self.spark, *(partial(table.commit, batch, rows) for table, rows in changes))
+    def _recount(self, changes: DataFrame, among: Keys | None, batch: int) -> DataFrame:
+        """Per changed or shared value, stored: the change in each tally, and as ``old_<tally>`` what it was before.
+
+        One grouping sums up the changes and merges the ledger: all of it, unless ``among`` names the changed values.
+        """
+        before = self._values.read_unmerged(among, batch - 1).selectExpr(*_KEY, *self._tallies, "false AS is_new")
+        rows = before.union(changes.selectExpr(*_KEY, *self._tallies, "true"))
+        sums = rows.groupBy(*_KEY).agg(
+            *(F.expr(f"sum(if(is_new, {tally}, 0)) AS {tally}") for tally in self._tallies),
+            *(F.expr(f"sum(if(is_new, 0, {tally})) AS old_{tally}") for tally in self._tallies),
+        )
+        return materialise(sums.where(f"{self._is_changed} OR old_members > 1"))
+
+    def _tallies_after_and_before(self, recounted: DataFrame) -> DataFrame:
+        """Each value's tallies as of the batch, with the ``sign`` 1, and as of the one before, with -1."""
+        after = ", ".join(f"old_{tally} + {tally}" for tally in self._tallies)
+        before = ", ".join(f"old_{tally}" for tally in self._tallies)
+        return recounted.selectExpr(*_KEY, f"stack(2, 1, {after}, -1, {before}) AS (sign, {', '.join(self._tallies)})")
 
     def _holdings(self, members: Keys, as_of: int) -> DataFrame:
         """The tallies of each value of each of these members."""
-        receivers, ordered = (table.read_matching(members, as_of) for table in (self._receivers, self._ordered))
+        receivers, ordered = (table.read_unmerged(members, as_of) for table in (self._receivers, self._ordered))
         common = self._rules.common_dimensions
         identities = identities_of(receivers, devices.member_devices(self._tracked.matching(members), ordered))
         identities = identities.selectExpr(
@@ -185,8 +210,14 @@ class RingRefresh(StreamJob):
         linking = self._values.read_matching(Keys(held, *_KEY), batch).where(_is_above(bars))
         return skew_join(held, linking.selectExpr(*_KEY, "members AS key_size"), _KEY)
 
-    def _find_rings(self, members: Keys, bars: _Bars, batch: int) -> None:
-        linked = linked_members(self._link_keys(members, bars, batch), self._traits.matching(members), self._rules)
+    def _all_link_keys(self, counts: DataFrame, bars: _Bars, batch: int) -> DataFrame:
+        """Everyone's link keys, from the ledger of holders. ``counts`` has the ``members`` of every shared value."""
+        linking = materialise(counts.where(_is_above(bars)).selectExpr(*_KEY, "members AS key_size"))
+        held = skew_join(sift(self._holders.read_unmerged(as_of=batch), linking, *_KEY), linking, _KEY)
+        return summed_per([*_KEY, "key_size", "member_id"], ["active"])(held)
+
+    def _find_rings(self, members: Keys, link_keys: DataFrame, batch: int) -> None:
+        linked = linked_members(link_keys, self._traits.matching(members), self._rules)
         left = self._components.read_matching(members, batch - 1).withColumn("members", F.lit(-1))
         self._commit(
             batch,

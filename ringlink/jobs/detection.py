@@ -10,6 +10,7 @@ from ringlink.jobs.features import WidestWindow, build_model_inputs
 from ringlink.plans.ring_model import RingModel
 from ringlink.plans.snapshot import Snapshot
 from ringlink.rules import DEFAULT_RULES, RingRules
+from ringlink.session import scoped_settings
 from ringlink.sources import tables
 from ringlink.sources.scratch import scratch_scope
 from ringlink.sources.warehouse import Warehouse
@@ -17,6 +18,8 @@ from ringlink.sources.warehouse import Warehouse
 RUN_DAY_OF_RESULT = "make_date(year, month, day)"
 
 _REQUIRED_FEATURES = ["member_id", "ecp_ind", "online_total_need_amt"]
+# The inputs of a backfilled day are intermediate tables, and are compressed like those.
+_INTERMEDIATE = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def detect_rings(
@@ -52,7 +55,8 @@ def backfill(snapshot: Snapshot, warehouse: Warehouse, run_days: Sequence[date])
         for run_day in run_days:
             with scratch_scope(snapshot.spark):
                 inputs = Warehouse(snapshot.spark)
-                build_inputs(inputs, window_start(run_day))
+                with scoped_settings(snapshot.spark, _INTERMEDIATE):
+                    build_inputs(inputs, window_start(run_day))
                 detect_rings(warehouse, run_day.year, run_day.month, run_day.day, snapshot.rules, inputs)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ringlink.functions.measures import second_of_day
 from ringlink.functions.moments import Moments
-from ringlink.operators.joins import skew_join
+from ringlink.operators.joins import sift, skew_join
 from ringlink.operators.ranking import top_rows
 from ringlink.operators.scaling import scale_min_max
 from ringlink.plans.cleaning import RECEIVER
@@ -35,6 +35,7 @@ def ring_orders(rings: DataFrame, features: DataFrame, orders: DataFrame) -> Dat
     """The rows that rings are scored on: ring members' valid ``orders`` to active receivers, per ip and device."""
     member = (*IDENTITY, "street", "register_time")
     order = ("order_no", "is_settled", "sale_time", "need_money", "ticket_money", "discount_money_sum")
+    features, orders = (sift(rows, rings, "member_id") for rows in (features, orders))
     identities = skew_join(features.selectExpr(*member), rings, "member_id")
     placed = skew_join(orders.selectExpr("member_id", *RECEIVER, *order), identities, ["member_id", *RECEIVER])
     return placed.selectExpr(*RING, *member, *order).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ringlink.concurrency import stage
 from ringlink.functions.measures import PAID_SHARE, second_of_day
 from ringlink.functions.moments import Moments
-from ringlink.operators.joins import skew_join
+from ringlink.operators.joins import sift, skew_join
 from ringlink.operators.scaling import scale_min_max
 from ringlink.operators.tiles import group_product
 from ringlink.plans.cleaning import member_purchases
@@ -34,6 +34,9 @@ class LegacyScoring:
     def __init__(
         self, rings: DataFrame, identities: DataFrame, orders: DataFrame, members: DataFrame, coupons: DataFrame
     ):
+        identities, orders, members, coupons = (
+            sift(rows, rings, "member_id") for rows in (identities, orders, members, coupons)
+        )
         self._ring_members = rings.join(members.select("member_id", "register_time", "mobile"), "member_id", "left")
         self._identities = identities
         self._orders = orders

@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringlink.operators.joins import skew_join
+from ringlink.operators.joins import sift, skew_join
 from ringlink.operators.pair_scoring import PairScoring
+from ringlink.operators.shared_keys import HOT_ROWS
 from ringlink.sources.scratch import materialise
 
 # Whether sides ``a`` and ``b`` of a block are not also together in the neighbouring cell of one of its tests.
@@ -21,6 +22,16 @@ MEET_HERE = "(a.guest_tests & b.guest_tests) = 0"
 _TRIAL_MEMBERS = 64
 _TOLERATED_GROWTH = 1.5
 
+_SUMMARY = {
+    "block_size": "count(*)",
+    "all_guests": "bit_and(guest_tests)",
+    "mean_needed": "avg(needed)",
+    "first_party": "min(party)",
+    "last_party": "max(party)",
+}
+# A pair can only meet in a block that has several parties, and where not all are guests.
+_CAN_MEET = "first_party < last_party AND all_guests = 0"
+
 
 def among_about(count: int) -> str:
     """SQL that picks about ``count`` members of each block, by hash."""
@@ -31,6 +42,8 @@ def hub_blocks(holders: DataFrame, traits: DataFrame, scoring: PairScoring, tile
     """The blocks of ``holders``, which has ``member_id``, ``hub`` and the bonus ``needed`` by any pair with it there.
 
     Two members with the same ``party`` in ``traits`` need not meet; without that column each is a party of their own.
+    Where ``holders`` has a ``hub_size``, at least the rows of the hub, all but the largest hubs are cut in one shuffle.
+    Where it has the ``party`` and the tested columns, these are not fetched from ``traits`` for the first cut.
 
     Returns ``member_id``, ``block``, ``block_size`` and two bit masks: ``guest_tests``, see :data:`MEET_HERE`, and
     ``failed_tests``, any of which sends a pair that passes it to another block.
@@ -42,42 +55,45 @@ def hub_blocks(holders: DataFrame, traits: DataFrame, scoring: PairScoring, tile
         traits = traits.selectExpr("*", "member_id AS party")
 
     def cut(rows: DataFrame) -> DataFrame:
-        filed = _file_by_next_test(rows, traits, scoring)
-        sizes = _block_summaries(filed).selectExpr("block", "block_size", "mean_needed > 0 AS needs_more")
-        return materialise(skew_join(filed.drop("parent", "party"), sizes, "block"))
+        return materialise(_with_block_sizes(_file_by_next_test(rows, scoring))).drop("party")
 
-    blocks = cut(holders.selectExpr("*", "hub AS block", "0 AS next_test", "0L AS guest_tests", "0L AS failed_tests"))
+    size = "hub_size" if "hub_size" in holders.columns else "bigint(NULL)"
+    uncut = ("hub AS block", f"{size} AS block_size", "0 AS next_test", "0L AS guest_tests", "0L AS failed_tests")
+    described = holders if "party" in holders.columns else skew_join(holders, traits, "member_id")
+    blocks = cut(described.selectExpr("*", *uncut))
     finished = []
     while not (crowded := blocks.where(f"needs_more AND block_size > {tile_side}")).isEmpty():
         replaced = materialise(_worth_cutting(crowded, traits, scoring))
         if replaced.isEmpty():
             break
         finished.append(skew_join(blocks, replaced, "block", "left_anti"))
-        blocks = cut(skew_join(crowded, replaced, "block", "left_semi"))
+        rows = skew_join(crowded, replaced, "block", "left_semi")
+        blocks = cut(skew_join(rows, sift(traits, crowded, "member_id"), "member_id"))
     blocks = reduce(DataFrame.union, finished, blocks)
     blocks = blocks.select("member_id", "block", "block_size", "guest_tests", "failed_tests")
     return materialise(blocks) if finished else blocks
 
 
-def _file_by_next_test(rows: DataFrame, traits: DataFrame, scoring: PairScoring) -> DataFrame:
+def _file_by_next_test(rows: DataFrame, scoring: PairScoring) -> DataFrame:
     """File each member under every test that could be the next one that a qualifying pair with it passes.
 
-    An extra last test, with one cell and no points, serves the members who may need no further bonus.
+    ``rows`` carry their member's traits. An extra last test, with one cell and no points, serves the members who may
+    need no further bonus.
     """
     tests = [*((test.cell, test.points) for test in scoring.tests), ("0L", 0)]
     cells = ", ".join(
-        f"if({number} >= next_test AND {scoring.best_bonus(number)} >= needed, {cell}, NULL)"
+        f"if({number} >= next_test AND {scoring.own_best_bonus(number)} >= needed, {cell}, NULL)"
         for number, (cell, _) in enumerate(tests)
     )
     return (
-        skew_join(rows, traits, "member_id")
-        .selectExpr(*rows.columns, "party", f"posexplode(array({cells})) AS (test, cell)")
+        rows.selectExpr("*", f"posexplode(array({cells})) AS (test, cell)")
         .where("cell IS NOT NULL")
         .selectExpr("*", "explode(array(0L, 1L)) AS away")
         .selectExpr(
             "member_id",
             "party",
             "block AS parent",
+            "block_size AS parent_size",
             "xxhash64(block, test, cell + away) AS block",
             f"least(test + 1, {len(scoring.tests)}) AS next_test",
             f"needed - array({', '.join(str(points) for _, points in tests)})[test] AS needed",
@@ -87,15 +103,21 @@ def _file_by_next_test(rows: DataFrame, traits: DataFrame, scoring: PairScoring)
     )
 
 
-def _block_summaries(filed: DataFrame) -> DataFrame:
-    """One row per block in which a pair can meet: it has several parties, and not all are guests."""
-    summaries = filed.groupBy("block").agg(
-        F.expr("count(*) AS block_size"),
-        F.expr("bit_and(guest_tests) AS all_guests"),
-        F.expr("avg(needed) AS mean_needed"),
-        F.expr("min(party) < max(party) AS is_mixed"),
-    )
-    return summaries.where("is_mixed AND all_guests = 0")
+def _with_block_sizes(filed: DataFrame) -> DataFrame:
+    """The rows of the blocks in which a pair can meet, with ``block_size`` and whether the block ``needs_more``.
+
+    No block is larger than its parent. So the parts of a moderate one go through a window, in one shuffle, and only
+    those of a very large one are counted and joined.
+    """
+    is_moderate = f"nvl(parent_size <= {HOT_ROWS}, false)"
+    windows = (f"{value} OVER (PARTITION BY block) AS {name}" for name, value in _SUMMARY.items())
+    moderate = filed.where(is_moderate).selectExpr("*", *windows).where(_CAN_MEET)
+    large = filed.where(f"NOT {is_moderate}")
+    summaries = large.groupBy("block").agg(*(F.expr(f"{value} AS {name}") for name, value in _SUMMARY.items()))
+    sized = moderate.unionByName(skew_join(large, summaries.where(_CAN_MEET), "block"))
+    # With the party kept, all three readers of ``filed`` need the same columns and share the shuffles behind it.
+    placed = ("member_id", "party", "block", "next_test", "needed", "guest_tests", "failed_tests")
+    return sized.selectExpr(*placed, "block_size", "mean_needed > 0 AS needs_more")
 
 
 def _worth_cutting(crowded: DataFrame, traits: DataFrame, scoring: PairScoring) -> DataFrame:
@@ -104,8 +126,9 @@ def _worth_cutting(crowded: DataFrame, traits: DataFrame, scoring: PairScoring)
     A trial on a few members decides. Either decision keeps every pair.
     """
     trial = crowded.where(among_about(_TRIAL_MEMBERS))
-    before = _comparisons(skew_join(trial, traits.select("member_id", "party"), "member_id"), "block")
-    filed = _file_by_next_test(trial, traits, scoring)
+    trial = skew_join(trial, sift(traits, trial, "member_id"), "member_id")
+    before = _comparisons(trial, "block")
+    filed = _file_by_next_test(trial, scoring)
     parts = _comparisons(filed, "parent", "block").where("all_guests = 0")
     after = parts.groupBy(F.expr("parent AS block")).agg(F.expr("sum(comparisons) AS cut"))
     worthwhile = before.join(after, "block", "left").where(f"coalesce(cut, 0) < {_TOLERATED_GROWTH} * comparisons")

@@ -87,6 +87,11 @@ class PairScoring:
         """The greatest bonus of a pair that fails every test before number ``first_passed``."""
         return sum(test.points for test in self.tests[first_passed:])
 
+    def own_best_bonus(self, first_passed: int = 0) -> str:
+        """SQL for :meth:`best_bonus` of the pairs with one member, who cannot pass a test for which it has no cell."""
+        earned = (f"if({test.cell} IS NULL, 0, {test.points})" for test in self.tests[first_passed:])
+        return f"({' + '.join(earned) or 0})"
+
     @property
     def trait_columns(self) -> list[str]:
         """SQL that selects the tested columns in the form that the tests expect: doubles, with NaN for null."""

@@ -235,7 +235,12 @@ class ThresholdJoin:
     def _blocks(self) -> DataFrame:
         reach = self._scoring.base_points(lambda kind: f"largest_{kind} >= key_size")
         holders = skew_join(self._keys.hubs, self._hub_profiles, "member_id").selectExpr(
-            "member_id", "xxhash64(kind, key_value) AS hub", f"{self._bonus_needed(reach)} AS needed"
+            "member_id",
+            "xxhash64(kind, key_value) AS hub",
+            "key_size AS hub_size",
+            f"{self._bonus_needed(reach)} AS needed",
+            "party",
+            *(test.column for test in self._scoring.tests),
         )
         return hub_blocks(holders, self._hub_profiles, self._scoring, self._keys.tile_side)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringlink.functions.moments import Moments
 from ringlink.functions.parsing import on_days
-from ringlink.operators.joins import keep_listed, skew_join
+from ringlink.operators.joins import keep_listed, sift, skew_join
 from ringlink.operators.scaling import sample_deviations
 from ringlink.operators.shared_keys import HOT_ROWS, shared_rows
 from ringlink.plans.behaviour import BEHAVIOUR_DEFAULTS, with_behaviour
@@ -110,7 +110,8 @@ def modelled_orders(orders: DataFrame, active: DataFrame) -> DataFrame:
 def dated_modelled_orders(orders: DataFrame, active: DataFrame) -> DataFrame:
     """:func:`modelled_orders` of ``active`` identities, each with the ``last_sale_time`` of its member and receiver."""
     receivers = active.select("member_id", *RECEIVER, "last_sale_time").distinct()
-    history = skew_join(member_purchases(orders), receivers, ["member_id", *RECEIVER])
+    purchases = sift(member_purchases(orders), active, "member_id", *RECEIVER)
+    history = skew_join(purchases, receivers, ["member_id", *RECEIVER])
     return history.select(*_MODELLED_ORDER, "last_sale_time").distinct()
 
 

@@ -1,6 +1,7 @@
 """Link members through the values that they share."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ringlink.operators.held_keys import KEY, HeldKeys
 from ringlink.operators.joins import skew_join, with_group_size
@@ -36,8 +37,12 @@ def link_keys(features: DataFrame, rules: RingRules) -> DataFrame:
 
 
 def member_traits(features: DataFrame, rules: RingRules) -> DataFrame:
-    """One row per linkable member with the values that the behaviour bonus compares."""
-    return features.where(_IS_DATED).selectExpr("member_id", *(test.column for test in rules.scoring.tests)).distinct()
+    """One row per linkable member with the values that the behaviour bonus compares.
+
+    Repeats are folded in a grouping by member, which leaves the rows where a join on the member needs them.
+    """
+    traits = F.expr(f"collect_set(struct({', '.join(test.column for test in rules.scoring.tests)})) AS traits")
+    return features.where(_IS_DATED).groupBy("member_id").agg(traits).selectExpr("member_id", "inline(traits)")
 
 
 def explain_links(links: DataFrame, rings: DataFrame, keys: HeldKeys, traits: DataFrame) -> DataFrame:

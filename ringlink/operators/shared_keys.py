@@ -39,11 +39,12 @@ def shared_rows(
     is_hot = f"{digest} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
 
     width = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lots = stored.where(f"NOT {is_hot}").selectExpr("*", f"pmod({digest}, {width * _LOTS_PER_PARTITION}) AS lot")
-    key = f"PARTITION BY lot, {', '.join(on)}"
-    ranked = unpack(lots.repartition(width, "lot")).selectExpr(
-        "*", f"dense_rank() OVER ({key} ORDER BY member_id) AS member_rank"
-    )
+    usual, key = stored.where(f"NOT {is_hot}"), f"PARTITION BY {'lot, ' if packed_by else ''}{', '.join(on)}"
+    if packed_by:
+        usual = usual.selectExpr("*", f"pmod({digest}, {width * _LOTS_PER_PARTITION}) AS lot").repartition(width, "lot")
+    else:
+        usual = usual.repartition(width, *on)
+    ranked = unpack(usual).selectExpr("*", f"dense_rank() OVER ({key} ORDER BY member_id) AS member_rank")
     measures = {"member_count": "max(bigint(member_rank))", **aggregates}
     measured = ranked.selectExpr("*", *(f"{value} OVER ({key}) AS {name}" for name, value in measures.items()))
     shared = measured.where("member_count > 1").drop("lot", "member_rank")

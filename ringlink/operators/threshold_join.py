@@ -266,12 +266,17 @@ class ThresholdJoin:
         return f"a.party <> b.party AND {bonus} >= {self._bonus_needed(self._scoring.base_points(_may_share))}"
 
     def _as_evidence(self, met: DataFrame, kinds: str) -> DataFrame:
-        return met.selectExpr(*_ENDS, PROBE, f"{self._scoring.bonus()} AS bonus_points", f"{kinds} AS kinds")
+        """A pair has no ``probe`` unless both members hold a hub."""
+        probe = "CASE WHEN a.hubs_held > b.hubs_held AND b.hubs_held > 0 THEN b.member_id "
+        probe += "WHEN a.hubs_held > 0 AND b.hubs_held > 0 THEN a.member_id END AS probe"
+        return met.selectExpr(*_ENDS, probe, f"{self._scoring.bonus()} AS bonus_points", f"{kinds} AS kinds")
 
     def _qualifying(self, evidence: DataFrame) -> DataFrame:
         pairs, shared = merge_evidence(evidence), "kinds"
         if self._keys.has_hubs:
-            pairs, shared = look_up_shared(pairs, self._keys.hubs), "(kinds | found_kinds)"
+            looked_up = look_up_shared(pairs.where("probe IS NOT NULL"), self._keys.hubs)
+            pairs = looked_up.unionByName(pairs.where("probe IS NULL").selectExpr("*", "0L AS found_kinds"))
+            shared = "(kinds | found_kinds)"
         base_points = f"{self._scoring.mask_points(shared)} AS base_points"
         return (
             pairs.selectExpr(*_PAIR, base_points, "bonus_points")

@@ -66,11 +66,13 @@ class ThresholdJoin:
         self._min_total = min_total
         self._min_bonus = min_bonus
         self._min_base = min_base
+        self._listed: DataFrame | None = None
 
     def pairs(self) -> DataFrame:
         """Every such pair, stored: ``member_a`` < ``member_b``, ``base_points``, ``bonus_points``, ``total_points``."""
         with scoped_settings(self._traits.sparkSession, _PLANNING):
-            return self._pairs(self._all_candidates)
+            self._listed = self._pairs(self._all_candidates)
+        return self._listed
 
     def graph(self, higher_totals: Sequence[int] = ()) -> BundledGraph:
         """Exactly the links of :meth:`pairs`, those among crowds in bundles. It also serves the ``higher_totals``."""
@@ -86,18 +88,23 @@ class ThresholdJoin:
         nothing to learn from each other: they become one party. The search is repeated between parties, without the
         keys that only one of them holds and with blocks cut by the tests that tell them apart. Parties that still crowd
         a block, because they only just miss each other, are kept apart by the ranges of their traits.
+
+        Once :meth:`pairs` has listed the links, they are not searched again.
         """
         with scoped_settings(self._traits.sparkSession, _PLANNING):
-            search, found = self, []
-            for anchors in sorted({min(count, self._keys.tile_side) for count in _ANCHORS_PER_ROUND}):
-                if not search._has_crowds:
-                    break
-                found.append(search._pairs(partial(search._anchor_candidates, anchors)))
-                search = search._between_parties(self._components_of(found).where(f"degree >= {min_degree}"))
-            listed, crowd = search._listed_and_bundled([self._min_total])
-            labelled = self._components_of([*found, listed], crowd)
+            labelled = self._components_of([self._listed]) if self._listed else self._searched_components(min_degree)
         return labelled.selectExpr("member_id", "component_id", f"degree >= {min_degree} AS has_min_degree")
 
+    def _searched_components(self, min_degree: int) -> DataFrame:
+        search, found = self, []
+        for anchors in sorted({min(count, self._keys.tile_side) for count in _ANCHORS_PER_ROUND}):
+            if not search._has_crowds:
+                break
+            found.append(search._pairs(partial(search._anchor_candidates, anchors)))
+            search = search._between_parties(self._components_of(found).where(f"degree >= {min_degree}"))
+        listed, crowd = search._listed_and_bundled([self._min_total])
+        return self._components_of([*found, listed], crowd)
+
     def _components_of(self, found: list[DataFrame], crowd: CrowdLinks | None = None) -> DataFrame:
         listed = materialise(reduce(DataFrame.union, found).distinct()) if found[1:] else found[0]
         return BundledGraph.of(listed, crowd, [self._min_total]).components()

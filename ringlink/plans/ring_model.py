@@ -18,14 +18,11 @@ from ringlink.rules import DEFAULT_RULES, RingRules
 from ringlink.sources.scratch import materialise
 
 
-def _linked_members(keys: HeldKeys, traits: DataFrame, rules: RingRules) -> DataFrame:
-    search = ThresholdJoin(keys, traits, rules.total_above + 1, rules.bonus_above + 1, rules.min_base_points)
-    return search.components(min_degree=rules.degree_above + 1)
-
-
 def linked_members(link_keys: DataFrame, traits: DataFrame, rules: RingRules) -> DataFrame:
     """:attr:`LinkGraph.linked_members` for those who keep link keys and traits in place of feature rows."""
-    return _linked_members(HeldKeys(link_keys, rules.scoring, rules.tile_side), traits, rules)
+    keys = HeldKeys(link_keys, rules.scoring, rules.tile_side)
+    search = ThresholdJoin(keys, traits, rules.total_above + 1, rules.bonus_above + 1, rules.min_base_points)
+    return search.components(min_degree=rules.degree_above + 1)
 
 
 def rings_among(linked: DataFrame, rules: RingRules) -> DataFrame:
@@ -87,7 +84,7 @@ class LinkGraph:
     @stage
     def linked_members(self) -> DataFrame:
         """``member_id``, ``component_id`` and ``has_min_degree``, found without listing the links in large cliques."""
-        return _linked_members(self._keys, self._traits, self.rules)
+        return self._strong_search.components(min_degree=self.rules.degree_above + 1)
 
     @stage
     def rings(self) -> DataFrame:
@@ -100,8 +97,9 @@ class LinkGraph:
 
     def explained_links(self) -> DataFrame:
         """The shared values and behaviour tests behind every strong link of a ring member."""
-        links, rings = side_by_side(self.features.sparkSession, self.strong_links, lambda: self.rings)
-        return linkage.explain_links(links, rings, self._keys, self._traits)
+        # The links come first, so that the rings are read off them.
+        links = self.strong_links()
+        return linkage.explain_links(links, self.rings, self._keys, self._traits)
 
     def communities(self, steps: int) -> DataFrame:
         """Split components into densely linked crews by ``steps`` of label propagation."""

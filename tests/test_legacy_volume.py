@@ -10,7 +10,7 @@ from tests.support import rows_shuffled, settings
 def test_members_outside_the_rings_stay_out_of_the_shuffles(spark, result):
     times = (f"timestamp_seconds(id) AS {name}" for name in ("register_time", "sale_time", "acquire_time"))
     others = ("string(id) AS device_id", "string(id) AS mobile", "true AS is_valid", "2D AS need_money")
-    everyone = spark.range(3000).selectExpr("id AS member_id", *times, *others, "1D AS ticket_money")
+    everyone = spark.range(0, 3000, 1, 2).selectExpr("id AS member_id", *times, *others, "1D AS ticket_money")
     rings = spark.range(10).selectExpr("0L AS ring_id", "10L AS ring_size", "id AS member_id")
     scoring, found = LegacyScoring(rings, everyone, everyone, everyone, everyone), []
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

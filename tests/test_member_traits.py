@@ -10,4 +10,4 @@ def test_repeats_are_folded_by_member_and_differing_rows_stay(spark):
     values = (f"if(id = 1, 99, id div 2) AS {column}" for column in columns)
     traits = member_traits(spark.range(0, 20, 1, 2).selectExpr("id div 2 AS member_id", *values), DEFAULT_RULES)
     assert_rows(traits, [(0, *[99] * len(columns)), *((n, *[n] * len(columns)) for n in range(10))])
-    assert rows_shuffled(spark, traits.groupBy("member_id").max().collect) == 10
+    assert rows_shuffled(spark, traits.groupBy("member_id").count().collect) == 10

@@ -36,7 +36,7 @@ def shared_rows(
     """
     aggregates, digest = aggregates or {}, f"xxhash64({packed_by or ', '.join(on)})"
     hot = _hot_digests(stored, digest, hot_rows)
-    is_hot = f"{digest} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
+    is_hot = _is_among(digest, hot)
 
     width = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     usual, key = stored.where(f"NOT {is_hot}"), f"PARTITION BY {'lot, ' if packed_by else ''}{', '.join(on)}"
@@ -57,6 +57,30 @@ def shared_rows(
     return shared.unionByName(skew_join(crowded, keys.where("member_count > 1"), on))
 
 
+def with_member_profile(
+    stored: DataFrame, aggregates: Mapping[str, str], traits: DataFrame, hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """The rows of the members in ``traits``, each with those traits and with SQL ``aggregates`` over its member's rows.
+
+    Both tables are shuffled once. Only the rows of hot members are aggregated and joined, which spreads them.
+    """
+    digest = "xxhash64(member_id)"
+    hot = _hot_digests(stored, digest, hot_rows)
+    is_hot = _is_among(digest, hot)
+    windows = (f"{value} OVER (PARTITION BY member_id) AS {name}" for name, value in aggregates.items())
+    usual = stored.where(f"NOT {is_hot}").selectExpr("*", *windows).join(traits, "member_id")
+    if not hot:
+        return usual
+
+    crowded = stored.where(is_hot)
+    measured = crowded.groupBy("member_id").agg(*(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
+    return usual.unionByName(skew_join(crowded, measured.join(traits.where(is_hot), "member_id"), "member_id"))
+
+
+def _is_among(digest: str, values: Sequence[int]) -> str:
+    return f"{digest} IN ({', '.join(f'{value}L' for value in values)})" if values else "false"
+
+
 def _hot_digests(stored: DataFrame, digest: str, hot_rows: int) -> list[int]:
     """The values of ``digest`` that seem to have at least ``hot_rows`` rows, the hottest first."""
     share = min(_SAMPLED_PER_HOT_KEY / hot_rows, 1.0)

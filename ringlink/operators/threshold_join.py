@@ -5,8 +5,8 @@ Holders of a small key are compared directly. For a hub, such as a carrier gatew
 1. A pair that shares only hubs is looked for in the smallest of them. There, its base points cannot exceed what
    either member holds in hubs at least as large, which fixes the least bonus it needs.
 2. The hub is cut into blocks of members who could earn that bonus; see :mod:`ringlink.operators.hub_blocks`.
-3. Fixed-size fingerprints of each member's keys discard hopeless pairs inside the join. The few that remain have
-   their shared hubs looked up exactly.
+3. Fixed-size fingerprints of each member's hubs discard hopeless pairs inside the join. The few that remain have
+   their shared hubs looked up exactly. Small keys play no part in this: a pair that shares one is found there.
 4. Where a block stays too crowded for one tile, its members can be dealt with in bundles instead of one by one; see
    :mod:`ringlink.operators.bundles`.
 
@@ -24,7 +24,8 @@ from ringlink.operators import bundles
 from ringlink.operators.bundled_graph import BundledGraph, CrowdLinks
 from ringlink.operators.held_keys import KEY, PROBE, HeldKeys, look_up_shared, merge_evidence
 from ringlink.operators.hub_blocks import MEET_HERE, among_about, hub_blocks
-from ringlink.operators.joins import flag_listed, skew_join
+from ringlink.operators.joins import flag_listed, sift, skew_join
+from ringlink.operators.shared_keys import with_member_profile
 from ringlink.operators.tiles import spread_join, tiled_join
 from ringlink.operators.unlisted_links import UnlistedLinks
 from ringlink.session import scoped_settings
@@ -148,7 +149,7 @@ class ThresholdJoin:
 
     def _bundled_crowd(self) -> DataFrame:
         """The profiles of all members of crowded blocks, with a first ``bundle`` and as ``team`` a party of several."""
-        crowd = self._profiles.join(self._crowd, "member_id")
+        crowd = self._hub_profiles.join(self._crowd, "member_id")
         teams = crowd.groupBy("party").count().where("count > 1").selectExpr("party", "party AS team")
         crowd = materialise(skew_join(crowd, teams, "party", "left"))
         return materialise(crowd.join(bundles.first_bundles(crowd, self._keys.hubs), "member_id"))
@@ -190,7 +191,7 @@ class ThresholdJoin:
 
         Each meets in one tile, which knows its base points, so it leaves without a shuffle.
         """
-        members = unsettled.placements.join(self._profiles, "member_id")
+        members = unsettled.placements.join(self._hub_profiles, "member_id")
         blocks = unsettled.pairs.selectExpr("*", "concat_ws(' ', bundle_a, bundle_b) AS block")
         carried = ("block", "size_a", "size_b", "base_points")
         a, b = (skew_join(blocks.selectExpr(*carried, f"bundle_{side} AS bundle"), members, "bundle") for side in "ab")
@@ -205,38 +206,32 @@ class ThresholdJoin:
         names = settled.groupBy("component_id").agg(F.expr("min(member_id) AS party"))
         named = skew_join(settled, names, "component_id")
         parties = self._crowd.join(named, "member_id", "left").selectExpr("member_id", "nvl(party, member_id) AS party")
-        traits = materialise(parties.join(self._profiles.drop("party"), "member_id"))
+        traits = materialise(parties.join(self._hub_profiles.drop("party"), "member_id"))
         keys = self._keys.between(traits.select("member_id", "party"))
         return ThresholdJoin(keys, traits, self._min_total, self._min_bonus, self._min_base)
 
-    @stage
-    def _profiles(self) -> DataFrame:
-        """Per member: its traits, its keys' fingerprint, its number of hubs and its largest key size per kind."""
-        kinds = range(len(self._scoring.kinds))
-        bit = f"kind % {_FIELDS_PER_WORD} * {_FIELD_BITS} + pmod(hash(key_value), {_FIELD_BITS})"
-        marks = {f"marks_{word}": word for word in range(kinds[-1] // _FIELDS_PER_WORD + 1)}
-        profiles = (
-            self._keys.rows.selectExpr("*", f"kind div {_FIELDS_PER_WORD} AS word", f"shiftleft(1L, {bit}) AS mark")
-            .groupBy("member_id")
-            .agg(
-                F.expr(f"sum(int({self._keys.is_hub})) AS hubs_held"),
-                *(F.expr(f"bit_or(if(word = {word}, mark, 0)) AS {name}") for name, word in marks.items()),
-                *(F.expr(f"max(if(kind = {kind}, key_size, 0)) AS largest_{kind}") for kind in kinds),
-            )
-            .join(self._traits, "member_id")
-        )
-        # Columns that cannot be null keep the generated comparison loop small enough for the JVM to compile.
-        return (materialise(profiles) if self._keys.has_hubs else profiles).selectExpr(
-            "member_id",
-            *(f"coalesce({column}, 0) AS {column}" for column in ("party", "hubs_held", *marks)),
-            *(f"largest_{kind}" for kind in kinds),
-            *self._scoring.trait_columns,
-        )
+    @property
+    def _key_summary(self) -> dict[str, str]:
+        """Aggregate SQL over keys of one member: its number of hubs and the words of the keys' fingerprint."""
+        mark = f"shiftleft(1L, kind % {_FIELDS_PER_WORD} * {_FIELD_BITS} + pmod(hash(key_value), {_FIELD_BITS}))"
+        words = range((len(self._scoring.kinds) - 1) // _FIELDS_PER_WORD + 1)
+        marks = {f"marks_{word}": f"bit_or(if(kind div {_FIELDS_PER_WORD} = {word}, {mark}, 0))" for word in words}
+        return {"hubs_held": f"sum(int({self._keys.is_hub}))", **marks}
 
     @property
+    def _compared_columns(self) -> list[str]:
+        """Columns that cannot be null keep the generated comparison loop small enough for the JVM to compile."""
+        summary = (f"coalesce({column}, 0) AS {column}" for column in ("party", *self._key_summary))
+        return ["member_id", *summary, *self._scoring.trait_columns]
+
+    @stage
     def _hub_profiles(self) -> DataFrame:
-        """The profiles that blocks can need. Joins would otherwise shuffle everyone's, for each cut again."""
-        return self._profiles.where("hubs_held > 0")
+        """Per holder of a hub: its traits, and the number, fingerprint and largest size per kind of its hubs."""
+        hubs, kinds = self._keys.hubs, range(len(self._scoring.kinds))
+        largest = {f"largest_{kind}": f"max(if(kind = {kind}, key_size, 0))" for kind in kinds}
+        measures = (F.expr(f"{value} AS {name}") for name, value in (self._key_summary | largest).items())
+        profiles = hubs.groupBy("member_id").agg(*measures).join(sift(self._traits, hubs, "member_id"), "member_id")
+        return materialise(profiles).selectExpr(*self._compared_columns, *largest)
 
     @stage
     def _blocks(self) -> DataFrame:
@@ -252,7 +247,8 @@ class ThresholdJoin:
         return hub_blocks(holders, self._hub_profiles, self._scoring, self._keys.tile_side)
 
     def _small_key_evidence(self) -> DataFrame:
-        holders = skew_join(self._keys.small, self._profiles, "member_id")
+        held = with_member_profile(self._keys.rows, self._key_summary, self._traits)
+        holders = held.where(f"NOT {self._keys.is_hub}").selectExpr(*KEY, *self._compared_columns)
         condition = f"a.member_id < b.member_id AND {self._is_hopeful(self._scoring.bonus())}"
         return self._as_evidence(spread_join(holders, holders, KEY, condition), kinds="shiftleft(1L, a.kind)")
 

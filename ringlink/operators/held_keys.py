@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringlink.operators.joins import skew_join
+from ringlink.operators.joins import sift, skew_join
 from ringlink.operators.pair_scoring import PairScoring
 from ringlink.operators.tiles import TILE_SIDE
 from ringlink.sources.scratch import materialise
@@ -42,8 +42,8 @@ class HeldKeys:
         return self.rows.where(self.is_hub)
 
     def between(self, parties: DataFrame) -> "HeldKeys":
-        """The keys of the members of ``parties`` that are held in more than one ``party``."""
-        held = skew_join(self.rows.drop("key_size"), parties, "member_id")
+        """The keys of the members of ``parties``, a stored table, that are held in more than one ``party``."""
+        held = skew_join(sift(self.rows.drop("key_size"), parties, "member_id"), parties, "member_id")
         sizes = held.groupBy(*KEY).agg(F.expr("count(*) AS key_size"), F.expr("min(party) < max(party) AS is_shared"))
         shared = skew_join(held, sizes.where("is_shared"), KEY)
         named = shared.selectExpr("*", f"{self.scoring.kind_name('kind')} AS dimension")

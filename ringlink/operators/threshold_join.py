@@ -206,7 +206,8 @@ class ThresholdJoin:
         names = settled.groupBy("component_id").agg(F.expr("min(member_id) AS party"))
         named = skew_join(settled, names, "component_id")
         parties = self._crowd.join(named, "member_id", "left").selectExpr("member_id", "nvl(party, member_id) AS party")
-        traits = materialise(parties.join(self._hub_profiles.drop("party"), "member_id"))
+        profiles = sift(self._hub_profiles, self._crowd, "member_id")
+        traits = materialise(parties.join(profiles.drop("party"), "member_id"))
         keys = self._keys.between(traits.select("member_id", "party"))
         return ThresholdJoin(keys, traits, self._min_total, self._min_bonus, self._min_base)
 
@@ -253,14 +254,29 @@ class ThresholdJoin:
         return self._as_evidence(spread_join(holders, holders, KEY, condition), kinds="shiftleft(1L, a.kind)")
 
     def _hub_candidates(self, blocks: DataFrame, chosen: str, chosen_count: str) -> DataFrame:
-        """The hopeful pairs in ``blocks`` with a ``chosen`` member, unless they belong to another block."""
-        members = skew_join(blocks, self._hub_profiles, "member_id").selectExpr("*", f"{chosen} AS is_chosen")
-        is_hopeful = self._is_hopeful(self._scoring.bonus(forbidden="a.failed_tests"))
-        condition = f"(a.member_id < b.member_id OR NOT b.is_chosen) AND {MEET_HERE} AND {is_hopeful}"
+        """The hopeful pairs in ``blocks`` with a ``chosen`` member, unless they belong to another block.
+
+        A block that fits a tile is joined to itself. Both sides need the same columns, so they share one shuffle.
+        """
+        profiles = self._hub_profiles.selectExpr(*self._compared_columns)
+        bonus = self._scoring.bonus(forbidden="a.failed_tests & b.failed_tests")
+        is_hopeful = f"{MEET_HERE} AND {self._is_hopeful(bonus)}"
+
+        def members(rows: DataFrame) -> DataFrame:
+            return skew_join(rows, profiles, "member_id").selectExpr("*", f"{chosen} AS is_chosen")
+
+        roomy = members(blocks.where(f"NOT {self._is_crowded}"))
+        condition = f"a.member_id < b.member_id AND (a.is_chosen OR b.is_chosen) AND {is_hopeful}"
+        evidence = self._as_evidence(spread_join(roomy, roomy, ["block"], condition), kinds="0L")
+        if not self._has_crowds:
+            return evidence
+
+        crowded = members(blocks.where(self._is_crowded))
+        condition = f"(a.member_id < b.member_id OR NOT b.is_chosen) AND {is_hopeful}"
         met = tiled_join(
-            members.where("is_chosen"), members, ["block"], chosen_count, "block_size", condition, self._keys.tile_side
+            crowded.where("is_chosen"), crowded, ["block"], chosen_count, "block_size", condition, self._keys.tile_side
         )
-        return self._as_evidence(met, kinds="0L")
+        return evidence.union(self._as_evidence(met, kinds="0L"))
 
     def _bonus_needed(self, base_points: str) -> str:
         return f"greatest({self._min_bonus}, {self._min_total} - {base_points})"

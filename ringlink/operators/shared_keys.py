@@ -26,13 +26,15 @@ def shared_rows(
     *,
     packed_by: str | None = None,
     unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    once_per_member: bool = False,
     hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """The rows whose key ``on`` has several members, with its ``member_count`` and its SQL ``aggregates``.
 
     ``stored`` is read up to four times, and neither a key nor a ``member_id`` may be null. To move less, a row can
     stand for several keys: ``unpack`` then lists them after the shuffle, passing on any column that it does not know,
-    and ``packed_by`` is SQL that is equal on any two rows with a common key.
+    and ``packed_by`` is SQL that is equal on any two rows with a common key. With ``once_per_member``, any one of
+    a member's rows with a key stands for the others; the aggregates still cover them all.
     """
     aggregates, digest = aggregates or {}, f"xxhash64({packed_by or ', '.join(on)})"
     hot = _hot_digests(stored, digest, hot_rows)
@@ -47,6 +49,9 @@ def shared_rows(
     ranked = unpack(usual).selectExpr("*", f"dense_rank() OVER ({key} ORDER BY member_id) AS member_rank")
     measures = {"member_count": "max(bigint(member_rank))", **aggregates}
     measured = ranked.selectExpr("*", *(f"{value} OVER ({key}) AS {name}" for name, value in measures.items()))
+    if once_per_member:
+        is_first = f"rank() OVER ({key} ORDER BY member_id) = row_number() OVER ({key} ORDER BY member_id)"
+        measured = measured.selectExpr("*", f"{is_first} AS is_first").where("is_first").drop("is_first")
     shared = measured.where("member_count > 1").drop("lot", "member_rank")
     if not hot:
         return shared
@@ -54,6 +59,8 @@ def shared_rows(
     crowded = unpack(stored.where(is_hot))
     measures["member_count"] = "count(DISTINCT member_id)"
     keys = crowded.groupBy(*on).agg(*(F.expr(f"{value} AS {name}") for name, value in measures.items()))
+    if once_per_member:
+        crowded = crowded.dropDuplicates(["member_id", *on])
     return shared.unionByName(skew_join(crowded, keys.where("member_count > 1"), on))
 
 

@@ -151,8 +151,9 @@ def _shared_sets(ids: DataFrame, hot_rows: int) -> DataFrame:
     aggregates = {"set_id": "min(identity_id)", "holders": "count(*)"}
     aggregates |= {f"{how}_{column}": f"{how}({column})" for column in outside for how in ("min", "max", "count")}
     is_implied = " OR ".join(f"(count_{column} = holders AND min_{column} = max_{column})" for column in outside)
+    on = ["kind", *inside]
     return (
-        shared_rows(packed, ["kind", *inside], aggregates, packed_by=packed_by, unpack=unpack, hot_rows=hot_rows)
+        shared_rows(packed, on, aggregates, packed_by=packed_by, unpack=unpack, once_per_member=True, hot_rows=hot_rows)
         .where(f"NOT ({is_implied})")
         .selectExpr("member_id", "kind", "string(set_id) AS key_value", "member_count AS key_size")
     )
@@ -160,10 +161,11 @@ def _shared_sets(ids: DataFrame, hot_rows: int) -> DataFrame:
 
 def similarity_keys(identities: DataFrame, profiles: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """The keys of ``SIMILARITY_SCORING`` that can decide a pair's points, as :class:`HeldKeys` takes them."""
-    mobiles = shared_rows(profiles.select("member_id", "mobile").dropna(), ["mobile"], hot_rows=hot_rows)
+    registered = profiles.select("member_id", "mobile").dropna()
+    mobiles = shared_rows(registered, ["mobile"], once_per_member=True, hot_rows=hot_rows)
     kind = _COLUMN_SETS.index(("account", ("mobile",)))
     accounts = mobiles.selectExpr("member_id", f"{kind} AS kind", "mobile", "member_count")
-    keys = _shared_sets(_value_ids(identities, hot_rows), hot_rows).union(accounts).distinct()
+    keys = _shared_sets(_value_ids(identities, hot_rows), hot_rows).union(accounts)
     return keys.selectExpr("member_id", f"{SIMILARITY_SCORING.kind_name('kind')} AS dimension", "key_value", "key_size")
 
 
